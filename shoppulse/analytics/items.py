@@ -54,7 +54,7 @@ def item_view_counts(behavior: DataFrame, windows: Sliding = ITEM_WINDOWS) -> Da
 
 def rank_items(view_spans: DataFrame, n: int, windows: Sliding) -> DataFrame:
     """Rank spans of view counts per window. The smaller item id wins a tie."""
-    ranked = windows.rank(windows.runs(view_spans, ["item_id"]), [F.desc("cnt"), "item_id"], n)
+    ranked = windows.rank(windows.runs(view_spans, ["item_id"]), "item_id", n)
     return ranked.select("window_end", "rank", "item_id", "cnt")
 
 
@@ -78,7 +78,7 @@ def hot_items_by_category(
     views = item_views(behavior).where(present("user_id", "category_id"))
     keys = ["category_id", "item_id"]
     runs = windows.runs(windows.distinct_spans(views, keys, "epoch_s", "user_id"), keys)
-    ranked = windows.rank(runs, [F.desc("cnt"), "item_id"], n, within=["category_id"])
+    ranked = windows.rank(runs, "item_id", n, within=["category_id"])
     return ranked.select(
         "window_end", "category_id", "rank", "item_id", F.col("cnt").alias("viewers")
     )
@@ -121,5 +121,5 @@ def rising_items(behavior: DataFrame, n: int = 5, windows: Sliding = ITEM_WINDOW
         .withColumn("gain", F.col("cnt") - F.col("previous_cnt"))
         .where(F.col("gain") > 0)
     )
-    ranked = windows.rank(gains, [F.desc("gain"), "item_id"], n)
+    ranked = windows.rank(gains, "item_id", n, by="gain")
     return ranked.select("window_end", "rank", "item_id", "cnt", "previous_cnt", "gain")

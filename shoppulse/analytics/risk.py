@@ -36,7 +36,7 @@ def hot_items_without_fraud(
         removed_cnt=F.count("blacklisted"),
     )
     runs = windows.runs(spans, ["item_id"], ["cnt", "removed_cnt"])
-    ranked = windows.rank(runs, [F.desc("cnt"), "item_id"], n)
+    ranked = windows.rank(runs, "item_id", n)
     return ranked.select("window_end", "rank", "item_id", "cnt", "removed_cnt")
 
 

@@ -59,7 +59,8 @@ def unique_visitors(behavior: DataFrame, size_s: int = HOUR) -> DataFrame:
     return windows.agg(F.count_distinct("user_id").alias("cnt"))
 
 
-def _positions(behavior: DataFrame, size_s: int, bits: int) -> DataFrame:
+def visitor_positions(behavior: DataFrame, size_s: int, bits: int) -> DataFrame:
+    """Each visitor event's window and bitmap position: `(seq, window_end, position)`."""
     return visitor_events(behavior).select(
         "seq", window_end("epoch_s", size_s), bitmap_position("user_id", bits)
     )
@@ -74,7 +75,7 @@ def unique_visitors_bitmap(
     """
     bit = F.expr("shiftleft(1L, CAST(position % 64 AS INT))")
     return (
-        _positions(behavior, size_s, bits)
+        visitor_positions(behavior, size_s, bits)
         .groupBy("window_end", F.shiftright("position", 6))
         .agg(F.bit_or(bit).alias("word"))
         .groupBy("window_end")
@@ -86,8 +87,17 @@ def unique_visitors_running(
     behavior: DataFrame, size_s: int = HOUR, bits: int = POSITION_BITS
 ) -> DataFrame:
     """What a live bitmap counter shows after each arriving event: `(seq, window_end, cnt)`."""
-    events = _positions(behavior, size_s, bits)
-    firsts = events.groupBy("window_end", "position").agg(F.min("seq").alias("seq"))
+    events = visitor_positions(behavior, size_s, bits)
+    return running_counts(events, first_arrivals(events))
+
+
+def first_arrivals(events: DataFrame) -> DataFrame:
+    """Of `visitor_positions`, those that were the first to set their bit."""
+    return events.groupBy("window_end", "position").agg(F.min("seq").alias("seq"))
+
+
+def running_counts(events: DataFrame, firsts: DataFrame) -> DataFrame:
+    """For each event, the number of `firsts` in its window up to and including its own `seq`."""
     readings = events.select("window_end", "seq", F.lit(True).alias("is_reading"))
     increments = firsts.select("window_end", "seq", F.lit(False).alias("is_reading"))
     timeline = Timeline.of(

@@ -107,7 +107,7 @@ def counts_with_lateness(spans: DataFrame, windows: Sliding = URL_WINDOWS) -> Da
 
 def hot_urls(spans: DataFrame, n: int = 5, windows: Sliding = URL_WINDOWS) -> DataFrame:
     """Each window's `n` most requested urls in `accepted_spans`; ties go by code point order."""
-    ranked = windows.rank(windows.runs(spans, ["url"]), [F.desc("cnt"), "url"], n)
+    ranked = windows.rank(windows.runs(spans, ["url"]), "url", n)
     return ranked.select("window_end", "rank", "url", "cnt")
 
 
@@ -118,9 +118,9 @@ def hot_url_corrections(spans: DataFrame, n: int = 5, windows: Sliding = URL_WIN
         F.struct(F.lit("final").alias("stage"), F.col("cnt")),
     )
     runs = windows.runs(spans, ["url"], ["cnt", "late_cnt"]).select(
-        "url", "first_end", "last_end", F.inline(stages)
+        "url", "block", "first_end", "last_end", F.inline(stages)
     )
-    ranked = windows.rank(runs.where("cnt > 0"), [F.desc("cnt"), "url"], n, within=["stage"])
+    ranked = windows.rank(runs.where("cnt > 0"), "url", n, within=["stage"])
     entries = (
         F.max(F.when(F.col("stage") == stage, F.col(name))).alias(f"{stage}_{name}")
         for stage in ("first", "final")
@@ -171,8 +171,8 @@ def _contender_additions(spans: DataFrame, runs: DataFrame, n: int, windows: Sli
 
     Those are the urls with late requests, and the `n` leaders among the others.
     """
-    leaders = windows.rank(runs.where("late_cnt = 0"), [F.desc("cnt"), "url"], n).drop("rank")
-    revised = windows.expand(runs.where("late_cnt > 0 AND cnt > late_cnt"))
+    leaders = windows.rank(runs.where("late_cnt = 0"), "url", n).drop("rank")
+    revised = windows.expand(runs.where("late_cnt > 0 AND cnt > late_cnt")).drop("block")
     at_closing = leaders.unionByName(revised).selectExpr(
         "window_end", "url", "window_end AS added_at", "cnt - late_cnt AS cnt"
     )

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from shoppulse.functions.fields import present
 from shoppulse.functions.time import HOUR, window_end
-from shoppulse.session import cached
 from shoppulse.sinks.folders import Folder
 from shoppulse.sinks.tables import KeyedTable, batch_ids
 
@@ -39,11 +38,8 @@ def merge_delivery(behavior: DataFrame, target: str, through_seq: int) -> None:
     if any(applied >= through_seq for applied in batch_ids(folder)):
         return
     delivery = _unapplied(behavior, folder).where(F.col("seq") <= through_seq)
-    combine = [F.sum(name).alias(name) for name in COUNTED_BEHAVIORS]
-    with cached(item_activity(delivery)) as additions:
-        KeyedTable(folder, ACTIVITY_KEY).merge(
-            additions, through_seq, [*combine, F.max("last_seq").alias("last_seq")]
-        )
+    table = KeyedTable(folder, ACTIVITY_KEY)
+    table.add(item_activity(delivery), through_seq, last_seq=F.max("last_seq"))
 
 
 def merge_item_activity(behavior: DataFrame, target: str, *, deliveries: int = 3) -> DataFrame:

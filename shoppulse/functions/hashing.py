@@ -7,21 +7,36 @@ from pyspark.sql import functions as F
 POSITION_BASE = 31
 POSITION_BITS = 29
 
-MAX_POSITION_BITS = 48
-LONGEST_ID_TEXT = len(str(-(2**63)))
+MAX_POSITION_BITS = 31
+_LONGEST_ID = len(str(-(2**63)))
+_HALF = _LONGEST_ID // 2
 
 
 def bitmap_position(user_id: str, bits: int = POSITION_BITS) -> Column:
     """The base-31 polynomial of the ASCII codes in an id's decimal text, modulo 2^bits.
 
-    The powers are reduced beforehand, so the sum is one generated expression that cannot
-    overflow. Places beyond the start of the text are empty and have code zero.
+    A loop over the characters would be interpreted for every row. But a digit's code is that of '0'
+    plus its value. So the polynomial is that of an all-zero text of the same length and sign, plus
+    the digits read as a base-31 number, which is done in two halves to stay within 64 bits.
     """
     if not 1 <= bits <= MAX_POSITION_BITS:
         raise ValueError(f"bits must be from 1 to {MAX_POSITION_BITS}, got {bits}")
-    text = F.col(user_id).cast("string")
-    terms = (
-        F.ascii(F.substring(text, -1 - place, 1)).cast("long") * pow(POSITION_BASE, place, 2**bits)
-        for place in range(LONGEST_ID_TEXT)
-    )
-    return (sum(terms) % 2**bits).alias("position")
+    size = 2**bits
+
+    def of_zeros(sign: str) -> Column:
+        texts = (sign.ljust(length, "0") for length in range(1, _LONGEST_ID + 1))
+        return F.lit([_polynomial(text) % size for text in texts])
+
+    def of_digits(number: Column) -> Column:
+        return F.conv(F.abs(number).cast("string"), POSITION_BASE, 10).cast("long") % size
+
+    number = F.col(user_id)
+    by_length = F.when(number < 0, of_zeros("-")).otherwise(of_zeros(""))
+    zeros = F.element_at(by_length, F.length(number.cast("string")))
+    low = of_digits(number % 10**_HALF)
+    high = of_digits(F.call_function("div", number, F.lit(10**_HALF)))
+    return ((zeros + low + high * pow(POSITION_BASE, _HALF, size)) % size).alias("position")
+
+
+def _polynomial(text: str) -> int:
+    return sum(ord(letter) * POSITION_BASE**power for power, letter in enumerate(reversed(text)))

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from shoppulse.functions.time import floor_div
 from shoppulse.operators.timeline import Timeline, last_before
 
+# The width of an interval join's time buckets, in intervals. Wider ones copy fewer rows into a
+# second bucket; narrower ones compare fewer rows that turn out to be too far apart.
+BUCKET_SPANS = 4
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -43,7 +47,7 @@ def interval_join(
         raise ValueError(f"time bounds cannot be negative, got {before_s} and {after_s}")
     left_time, right_time = map(F.col, times)
     earliest, latest = left_time - before_s, left_time + after_s
-    width = before_s + after_s + 1
+    width = BUCKET_SPANS * (before_s + after_s + 1)
     buckets = F.sequence(floor_div(earliest, width), floor_div(latest, width))
     probes = left.withColumn("_bucket", F.explode(buckets))
     targets = right.withColumnRenamed(key, "_right_key").withColumn(

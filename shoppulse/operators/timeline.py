@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from shoppulse.session import shuffle_partitions
+
 MIN_PIECE_ROWS = 4096
 PIECES_PER_PARTITION = 2
 PROBES_PER_PIECE = 32
@@ -88,6 +90,7 @@ class Timeline:
     frame: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    is_hot: Column | None = None
 
     @classmethod
     def of(
@@ -102,9 +105,17 @@ class Timeline:
         Choosing the cuts takes two narrow passes without a shuffle. If `rows` is costly to
         compute, `spread_like` names a cheaper frame with similar keys and order to use for them.
         """
-        piece = _piece_number(rows if spread_like is None else spread_like, keys, order)
-        frame = rows if piece is None else rows.withColumn(_PIECE, piece)
-        return cls(frame, tuple(keys), tuple(order))
+        timeline = cls(rows, tuple(keys), tuple(order))
+        key = F.xxhash64(*keys) if keys else F.lit(0)
+        place = F.struct(key.alias("_key"), *order)
+        places = (rows if spread_like is None else spread_like).select(place.alias("place"))
+        cuts = _choose_cuts(places)
+        if not cuts:
+            return timeline
+        is_hot = key.isin(*{cut["_key"] for cut in cuts})
+        cut_list = F.from_json(F.lit(json.dumps(cuts)), ArrayType(places.schema["place"].dataType))
+        unplaced = rows.withColumns({"_place": place, _PIECE: F.when(is_hot, 0)})
+        return replace(timeline, frame=_find_pieces(unplaced, cut_list, len(cuts)), is_hot=is_hot)
 
     @property
     def rows(self) -> DataFrame:
@@ -113,7 +124,7 @@ class Timeline:
 
     def scan(self, **scans: Scan) -> Timeline:
         """Add one column per scan. Chained calls share a shuffle and can use earlier results."""
-        if _PIECE in self.frame.columns:
+        if self.is_hot is not None:
             return replace(self, frame=self._scan_pieces(scans))
         columns = {
             name: scan.merge(self._running(scan, self.keys), F.lit(None))
@@ -128,7 +139,7 @@ class Timeline:
         piece = (*self.keys, _PIECE)
         place = F.struct(*self.order)
         totals = (
-            self.frame.where(F.col(_PIECE).isNotNull())
+            self.frame.where(self.is_hot)
             .groupBy(*piece)
             .agg(*(scan.total(scan.value, place).alias(name) for name, scan in scans.items()))
         )
@@ -157,28 +168,13 @@ def _passed_rows(group: Sequence[str], order: Sequence[str], reverse: bool) -> W
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _piece_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """A number that rises along each hot key and is null elsewhere; None without hot keys."""
-    row_count = rows.count()
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = min(partitions * PIECES_PER_PARTITION, MAX_PIECES)
+def _choose_cuts(places: DataFrame) -> list[dict]:
+    """The estimated quantiles of `places` that follow at least a piece's worth of their own key."""
+    row_count = places.count()
+    pieces = min(shuffle_partitions(places.sparkSession) * PIECES_PER_PARTITION, MAX_PIECES)
     piece_rows = max(row_count // pieces, MIN_PIECE_ROWS)
     if row_count <= piece_rows:
-        return None
-
-    key = F.xxhash64(*keys) if keys else F.lit(0)
-    place = F.struct(key.alias("_key"), *order)
-    places = rows.select(place.alias("place"))
-    cuts_json = _choose_cuts(places, piece_rows)
-    cut_keys = [cut["_key"] for cut in json.loads(cuts_json)]
-    if not cut_keys:
-        return None
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(places.schema["place"].dataType))
-    return F.when(key.isin(*set(cut_keys)), _count_at_most(cuts, len(cut_keys), place))
-
-
-def _choose_cuts(places: DataFrame, piece_rows: int) -> str:
-    """Quantiles of `places` that follow at least a piece's worth of their own key, as JSON."""
+        return []
     stride = min(PROBES_PER_PIECE, piece_rows)
     probes = places.sample(stride / piece_rows, seed=0).agg(
         F.sort_array(F.collect_list("place")).alias("probes")
@@ -187,15 +183,16 @@ def _choose_cuts(places: DataFrame, piece_rows: int) -> str:
     def is_cut(probe: Column, index: Column) -> Column:
         return (index % stride == 0) & (F.get("probes", index - stride)["_key"] == probe["_key"])
 
-    return probes.select(F.to_json(F.filter("probes", is_cut))).first()[0]
-
+    return json.loads(probes.select(F.to_json(F.filter("probes", is_cut))).first()[0])
 
-def _count_at_most(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most `value`, by binary search."""
 
-    def advance(count: Column, step: Column) -> Column:
-        fits = F.try_element_at(ascending, count + step) <= value
-        return F.when(fits, count + step).otherwise(count)
+def _find_pieces(rows: DataFrame, cuts: Column, cut_count: int) -> DataFrame:
+    """Raise each hot row's piece from zero to the number of cuts at or before its place.
 
-    steps = [1 << power for power in reversed(range(length.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+    This is a binary search with one projection per step, so that it runs as generated code.
+    """
+    for power in reversed(range(cut_count.bit_length())):
+        further = F.col(_PIECE) + (1 << power)
+        is_passed = F.try_element_at(cuts, further) <= F.col("_place")
+        rows = rows.withColumn(_PIECE, F.when(is_passed, further).otherwise(F.col(_PIECE)))
+    return rows.drop("_place")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from shoppulse.functions.time import epoch_seconds, floor_to, window_end
 from shoppulse.operators.ranking import top_n
+from shoppulse.session import shuffle_partitions
 
 
 @dataclass(frozen=True)
@@ -38,13 +39,17 @@ class Sliding:
         """The end of the latest window that holds `time`."""
         return (floor_to(time, self.slide_s) + self.size_s).alias("last_end")
 
+    def from_slides(self, slides: DataFrame) -> DataFrame:
+        """Turn totals per tumbling window of one slide into spans of the windows that hold it."""
+        spans = slides.withColumnRenamed("window_end", "first_end")
+        return spans.withColumn("last_end", F.col("first_end") + (self.size_s - self.slide_s))
+
     def spans(
         self, rows: DataFrame, keys: Sequence[str], time: str, **measures: Column
     ) -> DataFrame:
         """Aggregate additive `measures` per key and slide, with the windows each applies to."""
-        slides = rows.where(F.col(time).isNotNull()).groupBy(*keys, self.first_end(time))
-        totals = slides.agg(*(measure.alias(name) for name, measure in measures.items()))
-        return totals.withColumn("last_end", F.col("first_end") + (self.size_s - self.slide_s))
+        slides = rows.where(F.col(time).isNotNull()).groupBy(*keys, window_end(time, self.slide_s))
+        return self.from_slides(slides.agg(*(value.alias(name) for name, value in measures.items())))
 
     def distinct_spans(
         self, rows: DataFrame, keys: Sequence[str], time: str, member: str
@@ -69,30 +74,31 @@ class Sliding:
     ) -> DataFrame:
         """Add up each key's overlapping spans into disjoint ones with a positive first measure.
 
-        The running sum restarts once per window length, so the rows sorted together are bounded
-        by the overlap, however hot a key is and however long the data runs.
+        The running sum restarts in each `block` of one window length, so the rows sorted together
+        are bounded by the overlap, however hot a key is and however long the data runs.
         """
         stop = F.col("last_end") + self.slide_s
-        restart = window_end("first_end", self.size_s)
+        next_block = window_end("first_end", self.size_s)
         edges = F.array(
             _edge(F.col("first_end"), 1),
-            _edge(F.when(stop > restart, restart), 1),
-            _edge(F.when(stop != restart, stop), -1),
+            _edge(F.when(stop > next_block, next_block), 1),
+            _edge(F.when(stop != next_block, stop), -1),
         )
         changes = (
             spans.select(*keys, *measures, F.inline(edges))
             .where(F.col("_at").isNotNull())
-            .withColumn("_restart", window_end("_at", self.size_s))
+            .withColumn("block", window_end("_at", self.size_s))
         )
-        in_order = Window.partitionBy(*keys, "_restart").orderBy("_at")
+        in_order = Window.partitionBy(*keys, "block").orderBy("_at")
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        next_change = F.coalesce(F.lead("_at").over(in_order), F.col("_restart"))
-        return changes.select(
-            *keys,
-            F.col("_at").alias("first_end"),
-            (next_change - self.slide_s).alias("last_end"),
-            *(F.sum(F.col(name) * F.col("_sign")).over(so_far).alias(name) for name in measures),
-        ).where((F.col("first_end") <= F.col("last_end")) & (F.col(measures[0]) > 0))
+        next_change = F.coalesce(F.lead("_at").over(in_order), F.col("block"))
+        sums = (F.sum(F.col(name) * F.col("_sign")).over(so_far).alias(name) for name in measures)
+        ends = F.col("_at").alias("first_end"), (next_change - self.slide_s).alias("last_end")
+        return (
+            _spread(changes, *keys, "block")
+            .select(*keys, "block", *ends, *sums)
+            .where((F.col("first_end") <= F.col("last_end")) & (F.col(measures[0]) > 0))
+        )
 
     def clip(self, spans: DataFrame, after: int, through: int) -> DataFrame:
         """The parts of `spans` whose windows end after `after` and no later than `through`."""
@@ -114,21 +120,46 @@ class Sliding:
         return self.expand(self.runs(spans, keys, measures)).select(*keys, "window_end", *measures)
 
     def rank(
-        self, runs: DataFrame, order: Sequence[Column | str], n: int, within: Sequence[str] = ()
+        self, runs: DataFrame, key: str, n: int, by: str = "cnt", within: Sequence[str] = ()
     ) -> DataFrame:
-        """The first `n` keys of every window, separately for each value of `within`.
+        """The `n` keys with the greatest `by` in every window and value of `within`.
 
-        A run beaten by `n` others over exactly the same windows can place in none of them, so it
-        is dropped before it is expanded. What remains no longer grows with the number of keys.
+        The smaller key wins a tie. Two kinds of run can place nowhere and are dropped unexpanded:
+        one beaten by `n` others over exactly the same windows, and one that is below the weakest
+        showing of `n` keys present throughout its block. After the first of these steps, the size
+        of a block no longer depends on the number of keys.
         """
+        order = [F.desc(by), key]
+        group = [*within, "block"]
+        standing = F.struct((-F.col(by)).alias("deficit"), key)
+        own_runs = Window.partitionBy(*within, key, "block")
+        seconds_covered = F.sum(F.col("last_end") - F.col("first_end") + self.slide_s)
+        is_steady = seconds_covered.over(own_runs) == self.size_s
+        runs = runs.withColumn("_least", F.when(is_steady, F.min(by).over(own_runs)))
         contenders = top_n(runs, [*within, "first_end", "last_end"], order, n).drop("rank")
-        return top_n(self.expand(contenders), ["window_end", *within], order, n)
+
+        block = Window.partitionBy(*group)
+        is_nth_steady = F.dense_rank().over(block.orderBy(F.desc("_least"), key)) == n
+        weakest = F.struct((-F.col("_least")).alias("deficit"), key)
+        survivors = (
+            _spread(contenders, *group)
+            .withColumn("_bar", F.when(is_nth_steady & F.col("_least").isNotNull(), weakest))
+            .withColumn("_bar", F.max("_bar").over(block))
+            .where(F.col("_bar").isNull() | (standing <= F.col("_bar")))
+            .drop("_least", "_bar")
+        )
+        return top_n(self.expand(survivors), ["window_end", *group], order, n).drop("block")
 
 
 def _edge(at: Column, sign: int) -> Column:
     return F.struct(at.alias("_at"), F.lit(sign).alias("_sign"))
 
 
+def _spread(rows: DataFrame, *columns: str) -> DataFrame:
+    # Adaptive execution would merge partitions by their size now, before their rows are expanded.
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *columns)
+
+
 def sliding_counts(
     rows: DataFrame, keys: Sequence[str], time: str, size_s: int, slide_s: int
 ) -> DataFrame:

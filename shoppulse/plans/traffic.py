@@ -73,6 +73,11 @@ def unique_visitors_running(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.unique_visitors_running(BEHAVIOR.read(spark, data_dir))
 
 
+def unique_visitors_running_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visitor count after every event as the streaming job writes it."""
+    return replay(spark, data_dir, jobs.unique_visitors_running, BEHAVIOR).result("readings")
+
+
 def bitmap_undercount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visitors per hour that hash collisions hide at several bitmap sizes."""
     return traffic.bitmap_undercount(BEHAVIOR.read(spark, data_dir))
@@ -113,7 +118,7 @@ def category_reach_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_behavior_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The behavior feed without redelivered events."""
-    return replay(spark, data_dir, jobs.dedup_behavior, BEHAVIOR).result("events")
+    return replay(spark, data_dir, jobs.dedup_behavior, BEHAVIOR).result("events").drop("day")
 
 
 def keyed_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:

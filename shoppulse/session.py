@@ -26,6 +26,11 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and read that back, cutting the lineage."""
     spark = rows.sparkSession

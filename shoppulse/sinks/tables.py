@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.operators.ranking import top_n
+from shoppulse.session import cached
 from shoppulse.sinks.folders import Folder
 
 BATCH = "batch"
@@ -69,6 +70,17 @@ class AppendTable:
             return reader.parquet(self.folder.path).drop(BATCH)
         return reader.schema(like.schema).parquet(self.folder.path).select(*like.columns)
 
+    def read_near(self, rows: DataFrame, before: int) -> DataFrame:
+        """What the batches before `before` wrote to the time partitions that `rows` fall in."""
+        if not any(batch_id < before for batch_id in batch_ids(self.folder)):
+            return rows.limit(0)
+        (period,) = self.partition_by
+        periods = rows.agg(F.collect_set(period)).first()[0]
+        schema = rows.withColumn(BATCH, F.lit(before)).schema
+        stored = self.folder.spark.read.schema(schema).parquet(self.folder.path)
+        is_near = (F.col(BATCH) < before) & F.col(period).isin(periods)
+        return stored.where(is_near).select(*rows.columns)
+
 
 class KeyedTable:
     """A table with one current row per key. A batch holds the changed rows; the newest wins."""
@@ -89,15 +101,20 @@ class KeyedTable:
                 draft.write_note(_COMPLETE_NOTE, "")
             changes.write.mode("append").parquet(draft.path)
 
-    def merge(self, additions: DataFrame, batch_id: int, combine: Sequence[Column]) -> None:
-        """Upsert `additions`, folding each into its key's stored row with the aggregates `combine`.
+    def add(self, additions: DataFrame, batch_id: int, **other_folds: Column) -> None:
+        """Upsert `additions`, each summed with the stored row of its non-null key.
 
-        Keys must not be null. `additions` is read twice, so it should be cached.
+        `other_folds` gives the aggregates for columns that are not to be summed.
         """
-        if batch_ids(self.folder):
-            stored = self.read().join(additions, self.keys, "left_semi")
-            additions = stored.unionByName(additions).groupBy(*self.keys).agg(*combine)
-        self.upsert(additions, batch_id)
+        if not batch_ids(self.folder):
+            self.upsert(additions, batch_id)
+            return
+        values = [name for name in additions.columns if name not in self.keys]
+        folds = (other_folds.get(name, F.sum(name)).alias(name) for name in values)
+        with cached(additions):
+            versions = self._versions(self._live_batches()).join(additions, self.keys, "left_semi")
+            both = self._newest_per_key(versions).unionByName(additions)
+            self.upsert(both.groupBy(*self.keys).agg(*folds), batch_id)
 
     def read(self) -> DataFrame:
         """The current rows. A filter on key columns reaches the files."""

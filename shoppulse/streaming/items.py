@@ -3,8 +3,9 @@
 from shoppulse.analytics.items import ITEM_WINDOWS, item_views, rank_items
 from shoppulse.operators.windows import Sliding
 from shoppulse.sources.feeds import BEHAVIOR
+from shoppulse.streaming.carry import Batch
 from shoppulse.streaming.job import Source, StreamJob
-from shoppulse.streaming.ordered import Batch, in_closing_windows
+from shoppulse.streaming.ordered import in_closing_windows
 
 
 def hot_items(

@@ -12,8 +12,9 @@ from shoppulse.operators.joins import lookup_join
 from shoppulse.operators.ranking import top_n
 from shoppulse.sources.feeds import LOGINS
 from shoppulse.streaming import clock
+from shoppulse.streaming.carry import Batch
 from shoppulse.streaming.job import Source, StreamJob
-from shoppulse.streaming.ordered import Batch, in_arrival_order, in_time_order
+from shoppulse.streaming.ordered import in_arrival_order, in_time_order
 
 
 def _attempts(job: StreamJob, logins: Source) -> DataFrame:

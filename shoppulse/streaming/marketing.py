@@ -13,8 +13,9 @@ from shoppulse.analytics.marketing import (
 from shoppulse.functions.time import DAY, day_start, floor_div
 from shoppulse.operators.windows import Sliding
 from shoppulse.sources.feeds import AD_CLICKS, MARKET_EVENTS
+from shoppulse.streaming.carry import Batch
 from shoppulse.streaming.job import Source, StreamJob
-from shoppulse.streaming.ordered import Batch, in_closing_windows, in_time_order
+from shoppulse.streaming.ordered import in_closing_windows, in_time_order
 
 
 def ingest_market_events(job: StreamJob, events: Source) -> None:

@@ -1,16 +1,15 @@
 """Run batch rules incrementally, on micro-batches that come in a known order.
 
-The rules that look along a key's events (failure runs, deadlines, matching, caps) exist once, as
-DataFrame functions that split hot keys. A streaming job reuses them: each micro-batch is joined by
-the few rows *carried* from the one before, the rule runs, settled results are written, and the
-rows whose outcome is still open are carried on. Nothing is gathered per key, as it would be in a
-keyed state function, and no row passes through Python.
+Streams support neither rankings nor window functions. So those rules (top-n, failure runs,
+deadlines, matching, caps) exist once, as DataFrame functions that split hot keys, and a streaming
+job applies them in a *step* under `foreachBatch`: it adds the few rows carried from the batch
+before, runs the rule, writes what is settled and carries what is still open. Nothing is gathered
+per key, as it would be in a keyed state function, and no row passes through Python.
 """
 
-import json
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
-from dataclasses import dataclass
+from collections.abc import Sequence
+from contextlib import nullcontext
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -19,186 +18,116 @@ from pyspark.sql import functions as F
 from shoppulse.operators.arrival import END_OF_TIME, START_OF_TIME
 from shoppulse.operators.windows import Sliding
 from shoppulse.session import cached
-from shoppulse.sinks.datasets import route_outputs
-from shoppulse.sinks.folders import Folder
-from shoppulse.sinks.tables import AppendTable, KeyedTable, batch_ids, batch_name
+from shoppulse.sinks.tables import AppendTable
 from shoppulse.streaming import clock
+from shoppulse.streaming.carry import Batch, Handovers, Step
 from shoppulse.streaming.job import StreamJob
 
-_PROGRESS_NOTE = "progress.json"
 
+def in_closing_windows(
+    job: StreamJob, rows: DataFrame, keys: Sequence[str], windows: Sliding, step: Step
+) -> None:
+    """Call `step` with spans of `cnt` per key, cut down to the windows that have just closed.
 
-@dataclass
-class Batch:
-    """One micro-batch, its place in event time, and the means to write and carry rows.
-
-    Event time moves from `since` to `until` with it. When the input finishes, `until` is
-    `END_OF_TIME`. A retry sees the same rows and carries, and its writes change nothing.
+    A watermarked aggregation does the counting. Its state holds one count per key and slide, not
+    one per key and overlapping window.
     """
+    handovers = _handovers(job)
+
+    def close_windows(batch: Batch) -> None:
+        step(replace(batch, rows=batch.closed_spans(batch.rows, windows)))
+
+    def handle(closed_slides: DataFrame, batch_id: int) -> None:
+        with cached(closed_slides):
+            closed_at = closed_slides.agg(F.max(F.unix_seconds("window.end"))).first()[0]
+            if closed_at is None:
+                return
+            spans = windows.from_slides(closed_slides.drop("window").where("window_end IS NOT NULL"))
+            until = END_OF_TIME if closed_at > clock.END_S else closed_at - 1
+            with handovers.turn(batch_id) as turn:
+                turn.advance(close_windows, spans, until)
 
-    rows: DataFrame
-    since: int
-    until: int
-    _id: int
-    _output: Folder
-    _received: Folder | None
-    _handed_on: Folder
-    _caches: ExitStack
-
-    def cache(self, rows: DataFrame) -> DataFrame:
-        """Cache `rows` until this batch is done."""
-        return self._caches.enter_context(cached(rows))
-
-    def carried(self, name: str, like: DataFrame) -> DataFrame:
-        """The rows that the batch before carried as `name`, with the columns of `like`."""
-        if self._received is None:
-            return like.limit(0)
-        return like.sparkSession.read.schema(like.schema).parquet((self._received / name).path)
-
-    def resume(self, name: str, rows: DataFrame) -> DataFrame:
-        """`rows` together with those that the batch before carried as `name`."""
-        return rows.unionByName(self.carried(name, like=rows))
-
-    def carry(self, name: str, rows: DataFrame) -> None:
-        """Hand `rows` to the next batch, if there can be one."""
-        if self.until != END_OF_TIME:
-            rows.write.parquet((self._handed_on / name).path)
-
-    def append(self, label: str, rows: DataFrame) -> None:
-        """Add final rows to the job's output `label`."""
-        AppendTable(self._output / label).commit(rows, self._id)
-
-    def route(self, rows: DataFrame, statuses: Sequence[str]) -> None:
-        """Add each row to the output named by its `status`. `rows` should come from a cache."""
-        for label, routed in route_outputs(rows, statuses).items():
-            self.append(label, routed)
-
-    def upsert(self, label: str, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert or replace rows by key in the job's output `label`."""
-        KeyedTable(self._output / label, keys).upsert(rows, self._id)
-
-    def add_to(self, label: str, counts: DataFrame, keys: Sequence[str]) -> None:
-        """Add cached `counts` to those that the job's output `label` holds for the same keys."""
-        sums = [F.sum(name).alias(name) for name in counts.columns if name not in keys]
-        KeyedTable(self._output / label, keys).merge(counts, self._id, sums)
-
-    def closed_spans(self, spans: DataFrame, windows: Sliding) -> DataFrame:
-        """Of these spans and the earlier ones, the parts whose windows this batch completes."""
-        live = self.resume("spans", spans)
-        self.carry("spans", live.where(F.col("last_end") > self.until + 1))
-        return windows.clip(live, after=self.since + 1, through=self.until + 1)
-
-
-Step = Callable[[Batch], None]
-
-
-class _Stepper:
-    """Applies a step to successive micro-batches, keeping the carries beside the checkpoint."""
-
-    def __init__(self, job: StreamJob, step: Step) -> None:
-        self._job = job
-        self._step = step
-        self._carries = job.checkpoint / "carried"
-        self._written: list[Folder] = []
-
-    def handle_released(self, released: DataFrame, batch_id: int) -> None:
-        """Take the rows that the watermark released, each with the last second it completes."""
-        with cached(released):
-            until = released.agg(F.max("_complete")).first()[0]
-            if until is not None:
-                rows = released.where(F.col("_complete") < clock.END_S).drop("_complete")
-                self._apply(rows, batch_id, until if until < clock.END_S else END_OF_TIME)
-
-    def handle_arrived(self, arrived: DataFrame, batch_id: int) -> None:
-        """Take newly arrived rows, which must all follow those of earlier batches in `seq`."""
-        with cached(arrived):
-            until, first_seq, last_seq = arrived.agg(
-                F.max("_reached"), F.min("seq"), F.max("seq")
-            ).first()
-            if until is not None:
-                check_arrival_order(self._progress(batch_id)["last_seq"], first_seq)
-                rows = arrived.where("seq IS NOT NULL").drop("_reached")
-                self._apply(rows, batch_id, until, last_seq)
-
-    def _before(self, batch_id: int) -> Folder | None:
-        earlier = [number for number in batch_ids(self._carries) if number < batch_id]
-        return self._carries / batch_name(earlier[-1]) if earlier else None
-
-    def _progress(self, batch_id: int) -> dict[str, int | None]:
-        before = self._before(batch_id)
-        if before is None:
-            return {"until": START_OF_TIME, "last_seq": None}
-        return json.loads(before.read_note(_PROGRESS_NOTE))
-
-    def _apply(
-        self, rows: DataFrame, batch_id: int, until: int, last_seq: int | None = None
-    ) -> None:
-        since = self._progress(batch_id)["until"]
-        until = max(since, until)
-        own = self._carries / batch_name(batch_id)
-        is_retry = own.exists()
-        with self._carries.publishing(batch_name(batch_id)) as draft, ExitStack() as caches:
-            received = self._before(batch_id)
-            self._step(Batch(rows, since, until, batch_id, self._job.output, received, draft, caches))
-            draft.write_note(_PROGRESS_NOTE, json.dumps({"until": until, "last_seq": last_seq}))
-        if not is_retry:
-            self._written.append(own)
-        # Only the newest batch can be retried, and it needs just the carry before its own.
-        while len(self._written) > 2:
-            self._written.pop(0).discard()
-
-
-def check_arrival_order(last_seen: int | None, first_new: int | None) -> None:
-    """Fail if a micro-batch starts at a `seq` that earlier ones have already passed."""
-    if last_seen is not None and first_new is not None and first_new <= last_seen:
-        raise ValueError(f"files must arrive in seq order, but {first_new} came after {last_seen}")
+    timed = clock.watermarked(rows, "epoch_s", job.max_delay_s, job.end_markers())
+    slides = timed.groupBy(*keys, *clock.tumbling(windows.slide_s)).agg(F.count("*").alias("cnt"))
+    job.for_each_batch("step", slides, handle)
 
 
 def in_time_order(job: StreamJob, streams: Sequence[DataFrame], step: Step) -> None:
     """Call `step` with batches that hold exactly the events with `since < epoch_s <= until`.
 
-    An append-mode aggregation keeps each event in Spark's state store until the watermark of
-    every stream has passed it. It groups by all columns, so no key is hot.
+    Time advances to the job's maximum delay behind the slowest stream. Newer events wait in Parquet
+    files, written once, which costs far less per event than the state store. Events older than a
+    time already passed go to the output `too_late`.
     """
-    timed = reduce(DataFrame.unionByName, (_with_end(job, rows) for rows in streams))
-    released = timed.groupBy(*timed.columns).count()
-    complete = F.unix_seconds(clock.EVENT_TIME).alias("_complete")
-    events = released.select(*streams[0].columns, complete)
-    job.for_each_batch("ordered", events, _Stepper(job, step).handle_released)
+    handovers = _handovers(job)
+
+    def handle(arrived: DataFrame, batch_id: int) -> None:
+        events, time = arrived.select(*streams[0].columns), F.col("epoch_s")
+        with handovers.turn(batch_id) as turn:
+            newest = _newest_times(arrived, turn.before.newest or [START_OF_TIME] * len(streams))
+            turn.note(newest=newest)
+            since = turn.before.time
+            until = max(since, _complete_through(min(newest), job.max_delay_s))
+            if since != START_OF_TIME:
+                AppendTable(job.output / "too_late").commit(events.where(time <= since), batch_id)
+            if until != END_OF_TIME:
+                turn.hold(events.where(time > until), released_by=max(newest))
+            if until > since:
+                due = turn.with_held(events).where(time.between(since + 1, until))
+                turn.advance(step, due, until)
+
+    tagged = (
+        _with_end(job, rows, "epoch_s").withColumn("_stream", F.lit(number))
+        for number, rows in enumerate(streams)
+    )
+    job.for_each_batch("step", reduce(DataFrame.unionByName, tagged), handle)
 
 
-def in_closing_windows(
-    job: StreamJob, rows: DataFrame, keys: Sequence[str], windows: Sliding, step: Step
+def in_arrival_order(
+    job: StreamJob, rows: DataFrame, step: Step, time: str = "epoch_s", cache: bool = False
 ) -> None:
-    """Call `step` with the spans of `cnt` per key, cut down to the windows that have just closed.
+    """Call `step` with rows as soon as they arrive; `until` is the greatest `time` seen so far.
 
-    Spark's state holds one count per key and slide, not one per key and overlapping window.
+    Files must come in `seq` order, though the order of rows within a micro-batch does not matter.
+    `cache` suits rows that are costly to compute, such as parsed lines.
     """
+    handovers = _handovers(job)
 
-    def close_windows(batch: Batch) -> None:
-        batch.rows = batch.closed_spans(batch.rows, windows)
-        step(batch)
-
-    slides = _with_end(job, rows).groupBy(*keys, *clock.tumbling(windows.slide_s))
-    spans = slides.agg(F.count("*").alias("cnt")).select(
-        *keys,
-        "cnt",
-        F.col("window_end").alias("first_end"),
-        (F.col("window_end") + (windows.size_s - windows.slide_s)).alias("last_end"),
-        (F.unix_seconds("window.end") - 1).alias("_complete"),
-    )
-    job.for_each_batch("ordered", spans, _Stepper(job, close_windows).handle_released)
+    def handle(arrived: DataFrame, batch_id: int) -> None:
+        with cached(arrived) if cache else nullcontext(), handovers.turn(batch_id) as turn:
+            newest, first, last = arrived.agg(F.max("_time"), F.min("seq"), F.max("seq")).first()
+            if first is not None:
+                seen = turn.before.last_seq
+                if seen is not None and first <= seen:
+                    raise ValueError(f"files must come in seq order, but {first} came after {seen}")
+                turn.note(last_seq=last)
+            if newest is not None:
+                events = arrived.where("seq IS NOT NULL").drop("_time")
+                turn.advance(step, events, max(newest, turn.before.time))
 
+    job.for_each_batch("step", _with_end(job, rows, time), handle)
 
-def in_arrival_order(job: StreamJob, rows: DataFrame, step: Step, time: str = "epoch_s") -> None:
-    """Call `step` with rows as soon as they arrive; `until` is the greatest `time` seen so far.
 
-    Files must come in `seq` order. The order of rows within a micro-batch does not matter.
-    """
-    end = job.end_markers().select(F.lit(END_OF_TIME).alias("_reached"))
-    arrived = rows.withColumn("_reached", F.col(time)).unionByName(end, allowMissingColumns=True)
-    job.for_each_batch("ordered", arrived, _Stepper(job, step).handle_arrived)
+def _handovers(job: StreamJob) -> Handovers:
+    return Handovers(job.checkpoint / "carried", job.output)
+
+
+def _with_end(job: StreamJob, rows: DataFrame, time: str) -> DataFrame:
+    """Add `_time`, and otherwise empty rows at the end of time once the input has finished."""
+    end = job.end_markers().select(F.lit(END_OF_TIME).alias("_time"))
+    return rows.withColumn("_time", F.col(time)).unionByName(end, allowMissingColumns=True)
+
+
+def _newest_times(arrived: DataFrame, before: list[int]) -> list[int]:
+    newest = (
+        F.greatest(F.max(F.when(F.col("_stream") == number, F.col("_time"))), F.lit(time))
+        for number, time in enumerate(before)
+    )
+    return list(arrived.agg(*newest).first())
 
 
-def _with_end(job: StreamJob, rows: DataFrame) -> DataFrame:
-    return clock.watermarked(rows, "epoch_s", job.max_delay_s, job.end_markers())
+def _complete_through(newest: int, max_delay_s: int | None) -> int:
+    """The last second for which no further event is expected."""
+    if newest == END_OF_TIME:
+        return END_OF_TIME
+    return START_OF_TIME if max_delay_s is None else newest - max_delay_s - 1

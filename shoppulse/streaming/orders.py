@@ -10,8 +10,9 @@ from shoppulse.analytics.payments import USUAL_WAITS, Waits
 from shoppulse.functions.fields import filled, holds
 from shoppulse.sources.feeds import ORDERS, RECEIPTS
 from shoppulse.streaming import clock
+from shoppulse.streaming.carry import Batch
 from shoppulse.streaming.job import Source, StreamJob
-from shoppulse.streaming.ordered import Batch, in_time_order
+from shoppulse.streaming.ordered import in_time_order
 
 
 def _order_events(job: StreamJob, orders: Source) -> DataFrame:

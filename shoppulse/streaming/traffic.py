@@ -9,19 +9,23 @@ from shoppulse.analytics.traffic import (
     PAGE_VIEW,
     PURCHASE,
     filter_page_views,
+    first_arrivals,
+    running_counts,
     shard_of_view,
     shard_totals,
+    visitor_positions,
 )
 from shoppulse.functions.fields import holds
 from shoppulse.functions.hashing import POSITION_BITS, bitmap_position
-from shoppulse.functions.time import HOUR, window_end
+from shoppulse.functions.time import HOUR, local_day, window_end
 from shoppulse.operators.arrival import with_time_reached
-from shoppulse.session import cached
-from shoppulse.sinks.tables import AppendTable
+from shoppulse.operators.joins import lookup_join
+from shoppulse.sinks.tables import AppendTable, KeyedTable
 from shoppulse.sources.feeds import BEHAVIOR
 from shoppulse.streaming import clock
+from shoppulse.streaming.carry import Batch
 from shoppulse.streaming.job import Source, StreamJob
-from shoppulse.streaming.ordered import Batch, check_arrival_order, in_arrival_order
+from shoppulse.streaming.ordered import in_arrival_order
 
 
 def _views(job: StreamJob, behavior: Source) -> DataFrame:
@@ -71,7 +75,7 @@ def page_views_on_time(job: StreamJob, behavior: Source, *, size_s: int = HOUR)
         added = views.groupBy(window_end("epoch_s", size_s)).agg(
             F.count_if(~is_late).alias("cnt"), F.count_if(is_late).alias("late_cnt")
         )
-        batch.add_to("counts", batch.cache(added), ["window_end"])
+        KeyedTable(job.output / "counts", ["window_end"]).add(added, batch.id)
 
     events = job.read(BEHAVIOR, behavior, needed=["epoch_s"])
     in_arrival_order(job, events.select("seq", "behavior", "epoch_s"), count)
@@ -115,14 +119,42 @@ def unique_visitors_bitmap(
 
     `counts` holds the current count per window and is updated by every micro-batch.
     """
-    events = job.on_event_time(_visitor_events(job, behavior))
-    counts = (
-        events.select(*clock.tumbling(size_s), bitmap_position("user_id", bits))
-        .dropDuplicates()
-        .groupBy("window", "window_end")
-        .agg(F.count("*").alias("cnt"))
+    counts = KeyedTable(job.output / "counts", ["window_end"])
+
+    def count_new_positions(touched: DataFrame, batch_id: int) -> None:
+        counts.add(touched.groupBy("window_end").agg(F.count_if("is_new").alias("cnt")), batch_id)
+
+    # All rows of a micro-batch share its time, so a position is new while it has seen just one.
+    # `dropDuplicates` would do the same, but it shuffles every event of a hot visitor to one task.
+    positions = (
+        job.on_event_time(_visitor_events(job, behavior))
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*clock.tumbling(size_s), bitmap_position("user_id", bits))
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
     )
-    job.upsert("counts", counts.drop("window"), ["window_end"])
+    job.for_each_batch("counts", positions, count_new_positions, "update")
+
+
+def unique_visitors_running(
+    job: StreamJob, behavior: Source, *, size_s: int = HOUR, bits: int = POSITION_BITS
+) -> None:
+    """Write, for every arriving event, its window's bitmap count so far to `readings`.
+
+    Files must come in `seq` order. A late event still updates its own window.
+    """
+    bitmap = AppendTable(job.output / "positions", partition_by=["window_end"])
+
+    def read_counter(batch: Batch) -> None:
+        events = visitor_positions(batch.rows, size_s, bits)
+        known = bitmap.read_near(events.drop("seq"), before=batch.id)
+        firsts = batch.cache(first_arrivals(events).join(known, known.columns, "left_anti"))
+        starts = known.groupBy("window_end").agg(F.count("*").alias("start"))
+        readings = lookup_join(running_counts(events, firsts), starts, ["window_end"], "left")
+        total = F.col("cnt") + F.coalesce("start", F.lit(0))
+        batch.append("readings", readings.select("seq", "window_end", total.alias("cnt")))
+        bitmap.commit(firsts.drop("seq"), batch.id)
+
+    in_arrival_order(job, _visitor_events(job, behavior), read_counter)
 
 
 def visit_sessions(job: StreamJob, behavior: Source, *, gap_s: int = VISIT_GAP_S) -> None:
@@ -151,21 +183,14 @@ def dedup_behavior(job: StreamJob, behavior: Source) -> None:
 
     Appends each event's first arrival to `events` at once. Files must come in `seq` order.
     """
-    clean = AppendTable(job.output / "events")
-
-    def append_first_arrivals(touched: DataFrame, batch_id: int) -> None:
-        last_seen = clean.mark_before(batch_id)
-        with cached(touched):
-            oldest, newest = touched.agg(F.min("latest_seq"), F.max("latest_seq")).first()
-            check_arrival_order(last_seen, oldest)
-            is_new = F.lit(True) if last_seen is None else F.col("seq") > last_seen
-            firsts = touched.where(is_new).select(*BEHAVIOR.columns)
-            clean.commit(firsts, batch_id, mark=last_seen if newest is None else newest)
-
-    # `dropDuplicates` would keep any one of the copies in a micro-batch, not the first.
-    arrivals = (
-        job.read(BEHAVIOR, behavior, needed=["epoch_s"])
-        .groupBy(*BEHAVIOR.fields)
-        .agg(F.min("seq").alias("seq"), F.max("seq").alias("latest_seq"))
-    )
-    job.for_each_batch("events", arrivals, append_first_arrivals, "update")
+    clean = AppendTable(job.output / "events", partition_by=["day"])
+
+    # The clean table is its own memory. State that never expires would be a second copy of it.
+    def append_first_arrivals(batch: Batch) -> None:
+        events = batch.rows.withColumn("day", local_day("epoch_s"))
+        firsts = events.groupBy(*BEHAVIOR.fields, "day").agg(F.min("seq").alias("seq"))
+        known = clean.read_near(events, before=batch.id).select(*BEHAVIOR.fields)
+        new = lookup_join(firsts, known, BEHAVIOR.fields, "left_anti")
+        clean.commit(new.select(*events.columns), batch.id)
+
+    in_arrival_order(job, job.read(BEHAVIOR, behavior, needed=["epoch_s"]), append_first_arrivals)

@@ -8,8 +8,9 @@ from shoppulse.analytics.urls import DELAY_S, LATENESS_S, URL_WINDOWS
 from shoppulse.operators.windows import Sliding
 from shoppulse.sources.access_log import parse_access_log, scan_access_log
 from shoppulse.sources.feeds import ACCESS_LOG
+from shoppulse.streaming.carry import Batch
 from shoppulse.streaming.job import Source, StreamJob
-from shoppulse.streaming.ordered import Batch, in_arrival_order
+from shoppulse.streaming.ordered import in_arrival_order
 
 
 def _requests(job: StreamJob, log: Source, log_zone: str) -> DataFrame:
@@ -71,7 +72,7 @@ def hot_urls(
         )
         batch.upsert("rankings", urls.hot_urls(closed, n, windows), ["window_end", "rank"])
 
-    in_arrival_order(job, _requests(job, log, log_zone), publish, time="ts")
+    in_arrival_order(job, _requests(job, log, log_zone), publish, time="ts", cache=True)
 
 
 def url_counts(
@@ -92,7 +93,8 @@ def url_counts(
         requests = urls.with_watermark(batch.rows, delay_s, batch.since)
         _upsert_counts(batch, _live_spans(batch, requests, windows, delay_s, lateness_s), windows)
 
-    in_arrival_order(job, _requests(job, log, log_zone).drop("ip", "user_id"), count, time="ts")
+    requests = _requests(job, log, log_zone).drop("ip", "user_id")
+    in_arrival_order(job, requests, count, time="ts", cache=True)
 
 
 def late_requests(
@@ -110,7 +112,7 @@ def late_requests(
         requests = urls.with_watermark(batch.rows, delay_s, batch.since)
         batch.append("late", urls.late_requests(requests, windows, lateness_s))
 
-    in_arrival_order(job, _requests(job, log, log_zone), collect_late, time="ts")
+    in_arrival_order(job, _requests(job, log, log_zone), collect_late, time="ts", cache=True)
 
 
 def hot_url_revisions(
@@ -137,4 +139,5 @@ def hot_url_revisions(
         revisions = urls.ranking_revisions(closed, n, windows, reuse=batch.cache)
         batch.append("revisions", revisions.where(F.col("published_at").between(since + 1, until)))
 
-    in_arrival_order(job, _requests(job, log, log_zone).drop("ip", "user_id"), publish, time="ts")
+    requests = _requests(job, log, log_zone).drop("ip", "user_id")
+    in_arrival_order(job, requests, publish, time="ts", cache=True)
