@@ -3,16 +3,17 @@
 A line is known by its file name and `seq`, so loading a delivery again adds nothing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.functions.fields import present
 from shoppulse.operators.joins import lookup_join
 from shoppulse.session import cached
+from shoppulse.sinks.datasets import replace_table
 from shoppulse.sinks.folders import Folder
 from shoppulse.sinks.tables import AppendTable
 from shoppulse.sources.access_log import REQUEST_COLUMNS, parse_access_log
-from shoppulse.sources.csv_lines import CSV_FEEDS, check_delivered_lines, parse_csv
+from shoppulse.sources.csv_lines import CSV_FEEDS, check_delivered_lines, parse_csv, read_delivery
 
 LINE_KEY = ("file_name", "seq")
 FILE_KEY = ("feed", "file_name")
@@ -32,16 +33,21 @@ def _refuse_invalid(invalid: DataFrame) -> None:
         raise InvalidLineError(f"nothing was loaded; the first invalid line is {first.asDict()}")
 
 
+def receive_files(spark: SparkSession, path: str, target: str, *, feed_name: str) -> DataFrame:
+    """Store the raw text files of one feed as a delivery table, which the other loads take."""
+    return replace_table(read_delivery(spark, path, feed_name), f"{target}/lines")
+
+
 def load_csv_feed(
     delivery: DataFrame, target: str, *, feed_name: str, strict: bool = False
 ) -> DataFrame:
     """Load one feed's lines of a delivery, and return the typed table.
 
-    Valid lines go to `<target>/<table>` and the others to `<target>/quarantine/<table>`. A strict
-    load fails on an invalid line, before it writes anything.
+    Valid lines go to `<target>/<table>.parquet` and the others to `<target>/quarantine/<table>`. A
+    strict load fails on an invalid line, before it writes anything.
     """
     feed = CSV_FEEDS[feed_name]
-    typed = _table(delivery, target, feed.table)
+    typed = AppendTable(Folder(delivery.sparkSession, feed.path(target)))
     lines = delivery.where(F.col("feed") == feed_name).distinct()
     with cached(parse_csv(lines, feed)) as parsed:
         invalid = parsed.where(present("reason")).select(*lines.columns, "reason", "bad_field")
@@ -75,9 +81,9 @@ def load_access_log(
 def quarantine_lines(delivery: DataFrame, target: str) -> DataFrame:
     """Store every line of a delivery that cannot be loaded, by feed, and return that table."""
     invalid = check_delivered_lines(delivery).where(present("reason")).distinct()
-    quarantine = AppendTable(Folder(delivery.sparkSession, target), partition_by=["feed"])
+    quarantine = AppendTable(Folder(delivery.sparkSession, target), partition_by="feed")
     quarantine.add_missing(invalid, LINE_KEY)
-    return quarantine.read(like=invalid)
+    return quarantine.read()
 
 
 def gate_files(delivery: DataFrame, target: str) -> DataFrame:

@@ -17,6 +17,8 @@ from shoppulse.session import materialize
 
 TRAITS = ("hour", "address", "pace")
 DAY_PART_S = 3 * HOUR
+# Any longer gap between attempts, or none before a first one, is the same unhurried pace.
+UNHURRIED_S = HOUR
 # The shop's habits weigh as much as this many of an account's own sign-ins.
 SHOP_HABIT_WEIGHT = 3
 
@@ -50,13 +52,14 @@ def login_anomaly_scores(logins: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
 
 
 def _with_traits(logins: DataFrame, zone: str) -> DataFrame:
-    """Pace is the order of magnitude of the time since the account's last attempt, if any."""
+    """Pace is the order of magnitude of the time since the account's last attempt."""
+    gap = F.least(F.col("epoch_s") - F.col("previous_s"), F.lit(UNHURRIED_S))
     timeline = Timeline.of(attempts(logins), ["user_id"], EVENT_ORDER)
     return timeline.scan(previous_s=last_before(F.col("epoch_s"))).rows.withColumns(
         {
             "hour": floor_div(F.col("epoch_s") - day_start("epoch_s", zone), DAY_PART_S),
             "address": F.coalesce("ip", F.lit("")),
-            "pace": F.floor(F.log(4.0, F.col("epoch_s") - F.col("previous_s") + 1)),
+            "pace": F.floor(F.log(4.0, gap + 1)),
             "own": holds("event_type", SUCCESS).cast("long"),
         }
     )

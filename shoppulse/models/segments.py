@@ -30,10 +30,12 @@ def segment_visitors(behavior: DataFrame, target: str, *, segments: int = 4) ->
     Writes `<target>/members`, and each segment's centre and size to `<target>/centres`.
     """
     users = materialize(behavior_shares(behavior))
-    if users.isEmpty():
+    # Most users share their point with others, so each distinct point is fitted once, weighted.
+    points = materialize(users.groupBy(*SHARES).count())
+    if points.count() < 2:
         assigned = users.withColumn("prediction", F.lit(0))
     else:
-        assigned = _fit(users, segments).transform(_with_features(users))
+        assigned = _fit(_with_features(points), segments).transform(_with_features(users))
     members = assigned.select(*users.columns, F.col("prediction").cast("long").alias("segment"))
     members = replace_table(members, f"{target}/members")
     centres = members.groupBy("segment").agg(
@@ -47,9 +49,7 @@ def _with_features(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*SHARES)))
 
 
-def _fit(users: DataFrame, segments: int) -> KMeansModel:
-    """Most users share their point with others, so each distinct point is fitted once, weighted."""
-    points = _with_features(materialize(users.groupBy(*SHARES).count()))
+def _fit(points: DataFrame, segments: int) -> KMeansModel:
     clustering = KMeans(k=segments, weightCol="count", maxIter=MAX_ITERATIONS)
     models = [clustering.setSeed(start).fit(points) for start in range(STARTS)]
     return min(models, key=lambda model: model.summary.trainingCost)

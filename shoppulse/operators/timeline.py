@@ -19,9 +19,12 @@ from pyspark.sql.types import ArrayType
 
 from shoppulse.session import shuffle_partitions
 
-MIN_PIECE_ROWS = 4096
-PIECES_PER_PARTITION = 2
-PROBES_PER_PIECE = 32
+# A key is hot from half a shuffle partition's worth of rows. Its pieces are smaller than that, so
+# that they still spread evenly when several hash to the same partition.
+PIECES_PER_PARTITION = 8
+HOT_FROM_PIECES = 4
+MIN_PIECE_ROWS = 1024
+PROBES_PER_PIECE = 16
 # Bounds the probe rows, the list of cuts and the broadcast piece totals, whatever the input size.
 MAX_PIECES = 32768
 
@@ -169,11 +172,11 @@ def _passed_rows(group: Sequence[str], order: Sequence[str], reverse: bool) -> W
 
 
 def _choose_cuts(places: DataFrame) -> list[dict]:
-    """The estimated quantiles of `places` that follow at least a piece's worth of their own key."""
+    """Those estimated quantiles of `places` that lie inside a hot key, in ascending order."""
     row_count = places.count()
     pieces = min(shuffle_partitions(places.sparkSession) * PIECES_PER_PARTITION, MAX_PIECES)
     piece_rows = max(row_count // pieces, MIN_PIECE_ROWS)
-    if row_count <= piece_rows:
+    if row_count <= piece_rows * HOT_FROM_PIECES:
         return []
     stride = min(PROBES_PER_PIECE, piece_rows)
     probes = places.sample(stride / piece_rows, seed=0).agg(
@@ -181,7 +184,9 @@ def _choose_cuts(places: DataFrame) -> list[dict]:
     )
 
     def is_cut(probe: Column, index: Column) -> Column:
-        return (index % stride == 0) & (F.get("probes", index - stride)["_key"] == probe["_key"])
+        reach = stride * HOT_FROM_PIECES
+        far_keys = (F.get("probes", index + offset)["_key"] for offset in (-reach, reach))
+        return (index % stride == 0) & probe["_key"].isin(*far_keys)
 
     return json.loads(probes.select(F.to_json(F.filter("probes", is_cut))).first()[0])
 

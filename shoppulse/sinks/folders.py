@@ -27,6 +27,9 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._location)
 
+    def is_local(self) -> bool:
+        return self._files.getUri().getScheme() == "file"
+
     def create(self) -> None:
         self._files.mkdirs(self._location)
 

@@ -8,10 +8,10 @@ atomic renames and one writer at a time.
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shoppulse.operators.ranking import top_n
 from shoppulse.session import cached
 from shoppulse.sinks.folders import Folder
 
@@ -19,9 +19,9 @@ BATCH = "batch"
 # A keyed table is written out in full after this many batches, which bounds what readers merge.
 COMPACT_AFTER = 32
 
+_TABLE_NOTE = "_table.json"
 _MARK_NOTE = "_mark"
-_KEYS_NOTE = "_keys.json"
-_COMPLETE_NOTE = "_COMPLETE"
+_COMPLETE_NOTE = "_complete"
 
 
 def batch_name(batch_id: int) -> str:
@@ -34,20 +34,33 @@ def batch_ids(folder: Folder) -> list[int]:
     return sorted(int(number) for column, _, number in parts if column == BATCH)
 
 
+def _declare(folder: Folder, rows: DataFrame, keys: Sequence[str] = ()) -> None:
+    if not (folder / _TABLE_NOTE).exists():
+        folder.write_note(_TABLE_NOTE, json.dumps({"schema": rows.schema.jsonValue(), "keys": keys}))
+
+
+def _read_batches(folder: Folder, parts: Sequence[Folder]) -> DataFrame:
+    """The rows under `parts` of the table in `folder`, with their batch."""
+    schema = StructType.fromJson(json.loads(folder.read_note(_TABLE_NOTE))["schema"])
+    reader = folder.spark.read.schema(schema.add(BATCH, "long")).option("basePath", folder.path)
+    return reader.parquet(*(part.path for part in parts)).select(*schema.names)
+
+
 class AppendTable:
     """A table whose rows never change once they are written."""
 
-    def __init__(self, folder: Folder, partition_by: Sequence[str] = ()) -> None:
+    def __init__(self, folder: Folder, partition_by: str | None = None) -> None:
         self.folder = folder
-        self.partition_by = list(partition_by)
+        self.partition_by = partition_by
 
     def commit(self, rows: DataFrame, batch_id: int, mark: int | None = None) -> None:
         """Add `rows` as batch `batch_id`, unless that batch is there already.
 
         `mark` records, in the same rename, how far the writer has got through its input.
         """
+        _declare(self.folder, rows)
         with self.folder.publishing(batch_name(batch_id)) as draft:
-            rows.write.parquet(draft.path, mode="append", partitionBy=self.partition_by or None)
+            rows.write.parquet(draft.path, mode="append", partitionBy=self.partition_by)
             if mark is not None:
                 draft.write_note(_MARK_NOTE, str(mark))
 
@@ -60,26 +73,19 @@ class AppendTable:
         """Add those of `rows` whose non-null `keys` the table does not hold yet."""
         committed = batch_ids(self.folder)
         if committed:
-            rows = rows.join(self.read(like=rows), list(keys), "left_anti").select(*rows.columns)
+            rows = rows.join(self.read(), list(keys), "left_anti").select(*rows.columns)
         self.commit(rows, max(committed, default=-1) + 1)
 
-    def read(self, like: DataFrame | None = None) -> DataFrame:
-        """All rows. `like` supplies the columns of a partitioned table that may have no file."""
-        reader = self.folder.spark.read
-        if like is None:
-            return reader.parquet(self.folder.path).drop(BATCH)
-        return reader.schema(like.schema).parquet(self.folder.path).select(*like.columns)
+    def read(self) -> DataFrame:
+        return _read_batches(self.folder, [self.folder]).drop(BATCH)
 
     def read_near(self, rows: DataFrame, before: int) -> DataFrame:
         """What the batches before `before` wrote to the time partitions that `rows` fall in."""
         if not any(batch_id < before for batch_id in batch_ids(self.folder)):
             return rows.limit(0)
-        (period,) = self.partition_by
-        periods = rows.agg(F.collect_set(period)).first()[0]
-        schema = rows.withColumn(BATCH, F.lit(before)).schema
-        stored = self.folder.spark.read.schema(schema).parquet(self.folder.path)
-        is_near = (F.col(BATCH) < before) & F.col(period).isin(periods)
-        return stored.where(is_near).select(*rows.columns)
+        periods = rows.agg(F.collect_set(self.partition_by)).first()[0]
+        is_near = (F.col(BATCH) < before) & F.col(self.partition_by).isin(periods)
+        return _read_batches(self.folder, [self.folder]).where(is_near).select(*rows.columns)
 
 
 class KeyedTable:
@@ -91,38 +97,36 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply `changes`, one row per key, as batch `batch_id`. Ids must rise."""
-        if not (self.folder / _KEYS_NOTE).exists():
-            self.folder.write_note(_KEYS_NOTE, json.dumps(self.keys))
+        _declare(self.folder, changes, self.keys)
         live = self._live_batches()
         with self.folder.publishing(batch_name(batch_id)) as draft:
             if len(live) >= COMPACT_AFTER:
                 newest = changes.withColumn(BATCH, F.lit(batch_id))
-                changes = self._newest_per_key(newest.unionByName(self._versions(live)))
+                changes = self._current(newest.unionByName(_read_batches(self.folder, live)))
                 draft.write_note(_COMPLETE_NOTE, "")
-            changes.write.mode("append").parquet(draft.path)
+            changes.write.parquet(draft.path, mode="append")
 
     def add(self, additions: DataFrame, batch_id: int, **other_folds: Column) -> None:
         """Upsert `additions`, each summed with the stored row of its non-null key.
 
         `other_folds` gives the aggregates for columns that are not to be summed.
         """
-        if not batch_ids(self.folder):
+        live = self._live_batches()
+        if not live:
             self.upsert(additions, batch_id)
             return
         values = [name for name in additions.columns if name not in self.keys]
         folds = (other_folds.get(name, F.sum(name)).alias(name) for name in values)
         with cached(additions):
-            versions = self._versions(self._live_batches()).join(additions, self.keys, "left_semi")
-            both = self._newest_per_key(versions).unionByName(additions)
+            touched = _read_batches(self.folder, live).join(additions, self.keys, "left_semi")
+            both = self._current(touched).unionByName(additions)
             self.upsert(both.groupBy(*self.keys).agg(*folds), batch_id)
 
     def read(self) -> DataFrame:
         """The current rows. A filter on key columns reaches the files."""
         live = self._live_batches()
-        if not live:
-            raise FileNotFoundError(f"no batch has been written to {self.folder.path} yet")
-        versions = self._versions(live)
-        return versions.drop(BATCH) if len(live) == 1 else self._newest_per_key(versions)
+        versions = _read_batches(self.folder, live or [self.folder])
+        return versions.drop(BATCH) if len(live) == 1 else self._current(versions)
 
     def _live_batches(self) -> list[Folder]:
         """The batches back to the last one that holds the whole table."""
@@ -133,17 +137,15 @@ class KeyedTable:
                 break
         return live
 
-    def _versions(self, batches: list[Folder]) -> DataFrame:
-        reader = self.folder.spark.read.option("basePath", self.folder.path)
-        return reader.parquet(*(batch.path for batch in batches))
-
-    def _newest_per_key(self, versions: DataFrame) -> DataFrame:
-        return top_n(versions, self.keys, [F.desc(BATCH)], 1).drop("rank", BATCH)
+    def _current(self, versions: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
+        return versions.withColumn("_age", age).where("_age = 1").drop("_age", BATCH)
 
 
 def read_output(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of any table that a job writes. Safe to call while the job runs."""
     folder = Folder(spark, path)
-    if (folder / _KEYS_NOTE).exists():
-        return KeyedTable(folder, json.loads(folder.read_note(_KEYS_NOTE))).read()
-    return AppendTable(folder).read()
+    if folder.is_file() or not (folder / _TABLE_NOTE).exists():
+        return spark.read.parquet(path)
+    keys = json.loads(folder.read_note(_TABLE_NOTE))["keys"]
+    return (KeyedTable(folder, keys) if keys else AppendTable(folder)).read()

@@ -28,8 +28,16 @@ STREAM_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# On a local disk, Spark's usual checkpoint writer starts a process for every file it renames.
+LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 _END_NOTE = "markers.txt"
 _FINISHED_NOTE = "finished"
@@ -197,7 +205,8 @@ class StreamJob:
         return rows.writeStream.option("checkpointLocation", f"{self.checkpoint.path}/query/{name}")
 
     def _run(self, writers: list[DataStreamWriter], **trigger: str | bool) -> None:
-        defaults = {key: self.spark.conf.get(key, value) for key, value in STREAM_DEFAULTS.items()}
+        wanted = STREAM_DEFAULTS | (LOCAL_DISK_DEFAULTS if self.output.is_local() else {})
+        defaults = {key: self.spark.conf.get(key, value) for key, value in wanted.items()}
         queries: list[StreamingQuery] = []
         try:
             with settings(self.spark, defaults):

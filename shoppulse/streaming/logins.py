@@ -76,7 +76,7 @@ def login_fail_pattern(
 def login_pattern_on_time(
     job: StreamJob, logins: Source, *, disorder_s: int = 3, times: int = 2, within_s: int = 5
 ) -> None:
-    """Alert like login-fail-pattern, discarding events that arrive `disorder_s` or more behind."""
+    """Alert like `login_fail_pattern`, but discard events `disorder_s` or more behind."""
 
     def detect(batch: Batch) -> None:
         arrived = with_time_reached(batch.rows, "epoch_s", since=batch.since)

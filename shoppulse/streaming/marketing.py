@@ -52,7 +52,7 @@ def channel_behavior(job: StreamJob, events: Source, *, windows: Sliding = CHANN
 def channel_behavior_wall_clock(
     job: StreamJob, events: Source, *, windows: Sliding = CHANNEL_WINDOWS
 ) -> None:
-    """Count promotion events like channel-behavior, but by the cluster's clock.
+    """Count promotion events like `channel_behavior`, but by the cluster's clock.
 
     An event's time is that of its micro-batch, which Spark checkpoints and reuses in a retry.
     That clock never runs backwards, so a maximum delay of zero loses nothing.

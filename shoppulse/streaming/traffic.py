@@ -142,7 +142,7 @@ def unique_visitors_running(
 
     Files must come in `seq` order. A late event still updates its own window.
     """
-    bitmap = AppendTable(job.output / "positions", partition_by=["window_end"])
+    bitmap = AppendTable(job.output / "positions", partition_by="window_end")
 
     def read_counter(batch: Batch) -> None:
         events = visitor_positions(batch.rows, size_s, bits)
@@ -183,7 +183,7 @@ def dedup_behavior(job: StreamJob, behavior: Source) -> None:
 
     Appends each event's first arrival to `events` at once. Files must come in `seq` order.
     """
-    clean = AppendTable(job.output / "events", partition_by=["day"])
+    clean = AppendTable(job.output / "events", partition_by="day")
 
     # The clean table is its own memory. State that never expires would be a second copy of it.
     def append_first_arrivals(batch: Batch) -> None:
