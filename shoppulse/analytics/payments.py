@@ -91,19 +91,23 @@ def match_entries(entries: DataFrame, waits: Waits = USUAL_WAITS, **scans: Scan)
     Sides alternate along a chain of entries that could each match the one before. So the matches
     are made by exactly those entries whose side differs from that of the chain's first.
     """
-    entry = F.struct("seq", "epoch_s", "is_receipt", "order_id", "pay_channel", waits.expiry)
+    entry = F.struct("epoch_s", "is_receipt", waits.expiry)
+    details = F.struct("seq", "epoch_s", "order_id", "pay_channel")
     continues_chain = _could_match(F.col("previous"), entry)
     timeline = (
         Timeline.of(entries.where(filled("tx_id")), ["tx_id"], ["epoch_s", "is_receipt", "seq"])
         .scan(previous=last_before(entry), following=first_after(entry), **scans)
-        .scan(chain_side=last_before(F.when(~continues_chain, F.col("is_receipt"))))
+        .scan(
+            chain_side=last_before(F.when(~continues_chain, F.col("is_receipt"))),
+            previous_details=last_before(details),
+        )
     )
     makes_match = continues_chain & (F.col("is_receipt") != F.col("chain_side"))
     is_taken = ~makes_match & _could_match(entry, F.col("following"))
     judged = timeline.rows.where(~is_taken).select(
         *LEDGER_COLUMNS,
         *scans,
-        F.when(makes_match, F.col("previous")).alias("partner"),
+        F.when(makes_match, F.col("previous_details")).alias("partner"),
         F.col("following").isNull().alias("is_last"),
     )
     nameless = entries.where(~filled("tx_id")).withColumn("is_last", F.lit(False))

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from shoppulse.functions.fields import holds, present
 from shoppulse.functions.hashing import POSITION_BITS, bitmap_position
 from shoppulse.functions.time import HOUR, MINUTE, SHOP_ZONE, day_start, floor_to, window_end
-from shoppulse.operators.timeline import Timeline, count_before
+from shoppulse.operators.arrival import START_OF_TIME
+from shoppulse.operators.joins import lookup_join
+from shoppulse.operators.timeline import Timeline, count_before, min_before
 from shoppulse.operators.windows import Sliding, tumbling_counts
+from shoppulse.session import materialize
 
 PAGE_VIEW = "pv"
 PURCHASE = "buy"
@@ -32,6 +35,28 @@ def page_views(behavior: DataFrame, size_s: int = HOUR) -> DataFrame:
     return tumbling_counts(filter_page_views(behavior), [], "epoch_s", size_s)
 
 
+def page_views_on_time(
+    behavior: DataFrame, size_s: int = HOUR, since: int = START_OF_TIME
+) -> DataFrame:
+    """Per window, the views that came while it was open (`cnt`) and after it closed (`late_cnt`).
+
+    A window is closed by the first arrival, of any behavior, at or beyond its end, or already by
+    the time `since`. Finding that arrival per window spares sorting the events.
+    """
+    events = behavior.where(present("epoch_s"))
+    openings = events.groupBy(window_end("epoch_s", size_s)).agg(F.min("seq").alias("opened_by"))
+    openings = materialize(openings.withColumn("age", -F.col("window_end")))
+    newest_first = Timeline.of(openings, [], ["age"])
+    closings = newest_first.scan(closed_by=min_before(F.col("opened_by"))).rows
+    views = filter_page_views(events).select("seq", window_end("epoch_s", size_s))
+    late_cnt = F.count_if((F.col("window_end") <= since) | (F.col("closed_by") < F.col("seq")))
+    return (
+        lookup_join(views, closings, ["window_end"])
+        .groupBy("window_end")
+        .agg((F.count("*") - late_cnt).alias("cnt"), late_cnt.alias("late_cnt"))
+    )
+
+
 def shard_of_view(shards: int) -> Column:
     """One of `shards` even shares. It hashes `seq`, so a retried task makes the same choice."""
     return F.pmod(F.xxhash64("seq"), F.lit(shards)).alias("shard")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shoppulse.functions.fields import present
 from shoppulse.functions.time import HOUR, window_end
 from shoppulse.sinks.folders import Folder
-from shoppulse.sinks.tables import KeyedTable, batch_ids
+from shoppulse.sinks.tables import KeyedTable
 
 COUNTED_BEHAVIORS = {"views": "pv", "carts": "cart", "favs": "fav", "buys": "buy"}
 ACTIVITY_KEY = ("window_end", "item_id")
@@ -28,14 +28,14 @@ def item_activity(behavior: DataFrame) -> DataFrame:
 
 
 def _unapplied(behavior: DataFrame, folder: Folder) -> DataFrame:
-    applied = batch_ids(folder)
+    applied = folder.batch_ids()
     return behavior.where(F.col("seq") > applied[-1]) if applied else behavior
 
 
 def merge_delivery(behavior: DataFrame, target: str, through_seq: int) -> None:
     """Merge the events up to `through_seq` that the table has not seen, all or nothing."""
     folder = Folder(behavior.sparkSession, target)
-    if any(applied >= through_seq for applied in batch_ids(folder)):
+    if any(applied >= through_seq for applied in folder.batch_ids()):
         return
     delivery = _unapplied(behavior, folder).where(F.col("seq") <= through_seq)
     table = KeyedTable(folder, ACTIVITY_KEY)
@@ -52,4 +52,4 @@ def merge_item_activity(behavior: DataFrame, target: str, *, deliveries: int = 3
     if first is not None:
         for step in range(1, deliveries + 1):
             merge_delivery(behavior, target, first + (last - first) * step // deliveries)
-    return KeyedTable(folder, ACTIVITY_KEY).read() if batch_ids(folder) else item_activity(behavior)
+    return KeyedTable(folder, ACTIVITY_KEY).read() if folder.batch_ids() else item_activity(behavior)

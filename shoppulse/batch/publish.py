@@ -14,12 +14,7 @@ from shoppulse.batch.ingest import quarantine_lines
 from shoppulse.functions.time import SHOP_ZONE, local_day
 from shoppulse.operators.windows import Sliding
 from shoppulse.session import cached, materialize
-from shoppulse.sinks.datasets import (
-    replace_days,
-    replace_within_days,
-    route_outputs,
-    write_labelled,
-)
+from shoppulse.sinks.datasets import replace_by_day, route_outputs, write_labelled
 from shoppulse.sinks.folders import Folder
 from shoppulse.sinks.tables import AppendTable
 from shoppulse.sources.csv_lines import scan_feed
@@ -39,13 +34,11 @@ def route_order_outputs(orders: DataFrame, receipts: DataFrame, target: str) ->
     Returns an account of each dataset that has rows: `(label, cnt, first_ts, last_ts)`.
     """
     with cached(order_payment_status(orders)) as statuses:
-        write_labelled(route_outputs(statuses, PAYMENT_STATUSES), target)
-    with cached(payments.reconcile_payments(orders, receipts)) as reconciled:
-        write_labelled(route_outputs(reconciled, payments.RECONCILIATION_STATUSES), target)
+        tables = write_labelled(route_outputs(statuses, PAYMENT_STATUSES), target)
+    with cached(payments.reconcile_payments(orders, receipts)) as matches:
+        tables |= write_labelled(route_outputs(matches, payments.RECONCILIATION_STATUSES), target)
     written = (
-        orders.sparkSession.read.schema(f"status string, {time} bigint")
-        .parquet(f"{target}/{label}")
-        .toDF("label", "ts")
+        tables[label].select("status", time).toDF("label", "ts")
         for label, time in LABEL_TIMES.items()
     )
     return (
@@ -71,14 +64,18 @@ def backfill_hot_items(
     rankings = hot_items(scan_feed(delivery, "behavior"), n, windows).select(
         "window_end", "rank", local_day("window_end", zone), "item_id", "cnt"
     )
-    return replace_within_days(rankings, f"{target}/rankings", key="window_end")
+    return replace_by_day(rankings, f"{target}/rankings", keys=["day", "window_end"])
 
 
 def publish_ranking_report(ranking: DataFrame, target: str, *, key: str = "item_id") -> DataFrame:
-    """Write a ranking of items or urls as UTF-8 text, one block per window, in time order."""
+    """Write a ranking of items or urls as UTF-8 text, one block per window, in time order.
+
+    Each run adds a new edition under `target`.
+    """
     report = materialize(reports.ranking_report(ranking, key))
-    blocks = report.orderBy("window_end").select("report")
-    blocks.write.mode("overwrite").text(target, lineSep="\n\n")
+    with Folder(ranking.sparkSession, target).new_batch() as edition:
+        blocks = report.orderBy("window_end").select("report")
+        blocks.write.mode("append").text(edition.path, lineSep="\n\n")
     return report
 
 
@@ -86,9 +83,8 @@ def publish_alerts(
     logins: DataFrame, clicks: DataFrame, orders: DataFrame, receipts: DataFrame, target: str
 ) -> DataFrame:
     """Add the sign-in, click flood and reconciliation alerts that one table does not hold yet."""
-    alerts = reports.alert_feed(
-        login_fail_bursts(logins), ad_blacklist(clicks), payments.reconcile_payments(orders, receipts)
-    )
+    reconciled = payments.reconcile_payments(orders, receipts)
+    alerts = reports.alert_feed(login_fail_bursts(logins), ad_blacklist(clicks), reconciled)
     table = AppendTable(Folder(logins.sparkSession, target))
     table.add_missing(alerts, ["kind", "seq"])
     return table.read()
@@ -99,9 +95,11 @@ def close_books(
 ) -> DataFrame:
     """Write each day's matched and unmatched counts per channel, replacing the days covered."""
     reconciled = payments.reconcile_payments(orders, receipts)
-    return replace_days(payments.reconciliation_daily_summary(reconciled, zone), target)
+    summary = payments.reconciliation_daily_summary(reconciled, zone)
+    return replace_by_day(summary, target, keys=["day"])
 
 
 def store_audiences(behavior: DataFrame, target: str, *, zone: str = SHOP_ZONE) -> DataFrame:
     """Store a small audience summary per category and hour, replacing the hours covered."""
-    return replace_within_days(sketches.audience_summaries(behavior, zone), target, "window_end")
+    summaries = sketches.audience_summaries(behavior, zone)
+    return replace_by_day(summaries, target, keys=["day", "window_end", "category_id"])

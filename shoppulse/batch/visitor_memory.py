@@ -18,7 +18,6 @@ from shoppulse.analytics.traffic import visitor_events
 from shoppulse.functions.time import SHOP_ZONE, local_day
 from shoppulse.session import materialize
 from shoppulse.sinks.folders import Folder
-from shoppulse.sinks.tables import batch_ids, batch_name
 
 WORDS = tuple(f"word_{index}" for index in range(8))
 VISITORS_PER_BLOCK = 32
@@ -72,7 +71,7 @@ def mark_returning_visitors(behavior: DataFrame, target: str, *, zone: str = SHO
 
     filters.room -= marked.where("NOT seen_before").count()
     blocks = stored_bits.unionByName(daily_bits.drop("day")).groupBy(*_BLOCK).agg(*_merged_words())
-    with memory.publishing(batch_name(_day_number(last_day))) as draft:
+    with memory.new_batch(_day_number(last_day)) as draft:
         blocks.write.mode("append").parquet(draft.path)
         draft.write_note(_FILTERS_NOTE, json.dumps(asdict(filters)))
     return marked
@@ -83,8 +82,8 @@ def _day_number(day: date) -> int:
 
 
 def _memory_before(memory: Folder, day: date) -> Folder | None:
-    earlier = [number for number in batch_ids(memory) if number < _day_number(day)]
-    return memory / batch_name(earlier[-1]) if earlier else None
+    earlier = [number for number in memory.batch_ids() if number < _day_number(day)]
+    return memory.batch(earlier[-1]) if earlier else None
 
 
 def _block_of(filter_blocks: int) -> Column:

@@ -5,10 +5,11 @@ Examples carry a `features` array of numbers and, where it is known, a boolean `
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.operators.timeline import Timeline, sum_before
+from shoppulse.sinks.folders import Folder
 
 REGULARIZATION = 0.01
 TOLERANCE = 1e-4
@@ -19,7 +20,7 @@ def _vectorized(rows: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame, feature_count: int, path: str) -> LogisticRegressionModel:
-    """Fit a logistic regression and save it at `path`.
+    """Fit a logistic regression and save it as the newest version under `path`.
 
     One blank example of each label is added, so the fit is defined even if a label never occurs.
     """
@@ -28,13 +29,14 @@ def train(examples: DataFrame, feature_count: int, path: str) -> LogisticRegress
     )
     training = examples.select("features", F.col("label").cast("double")).union(blanks)
     model = LogisticRegression(regParam=REGULARIZATION, tol=TOLERANCE).fit(_vectorized(training))
-    model.write().overwrite().save(path)
+    with Folder(examples.sparkSession, path).new_batch() as version:
+        model.save((version / "fitted").path)
     return model
 
 
-def load(path: str) -> LogisticRegressionModel:
-    """The model that `train` saved at `path`."""
-    return LogisticRegressionModel.load(path)
+def load(spark: SparkSession, path: str) -> LogisticRegressionModel:
+    """The model that `train` saved last under `path`."""
+    return LogisticRegressionModel.load((Folder(spark, path).newest_batch() / "fitted").path)
 
 
 def score(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:

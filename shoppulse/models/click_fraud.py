@@ -74,5 +74,5 @@ def train_click_fraud(clicks: DataFrame, verdicts: DataFrame, target: str) -> Da
 
 def score_click_fraud(clicks: DataFrame, target: str) -> DataFrame:
     """Score clickers with the model saved under `target`, and replace `<target>/scores`."""
-    scores = classifier.score(classifier.load(f"{target}/model"), clicker_features(clicks))
-    return replace_table(scores, f"{target}/scores")
+    model = classifier.load(clicks.sparkSession, f"{target}/model")
+    return replace_table(classifier.score(model, clicker_features(clicks)), f"{target}/scores")

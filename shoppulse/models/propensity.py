@@ -72,6 +72,6 @@ def train_purchase_propensity(behavior: DataFrame, target: str, *, cutoff_s: int
 
 def score_purchase_propensity(behavior: DataFrame, target: str, *, cutoff_s: int) -> DataFrame:
     """Score visitors with the model saved under `target`, and replace `<target>/scores`."""
-    model = classifier.load(f"{target}/model")
+    model = classifier.load(behavior.sparkSession, f"{target}/model")
     scores = classifier.score(model, visitor_features(behavior, cutoff_s))
     return replace_table(scores, f"{target}/scores")

@@ -1,4 +1,4 @@
-"""Iterative graph algorithms. Each iteration is stored, so a lost executor repeats only that."""
+"""Iterative graph algorithms. Their progress is stored, so a lost executor repeats little."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from shoppulse.operators.joins import lookup_join
 from shoppulse.session import materialize
 
+# PageRank stores its scores after this many iterations, which also share one shuffle of the edges.
+STORE_EVERY = 5
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Map nodes to the smallest node of their component: `(a, b)` links to `(node, root)`.
@@ -72,29 +75,46 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame, max_hops: int) -
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Weighted PageRank of `(node, target, weight)` edges, as `(node, score)` summing to 1.
 
-    A node without outgoing edges spreads its score evenly over all nodes.
+    The score that travels along no edge, which for a dead end is all of it, is spread evenly over
+    the nodes. It is kept in one extra *pool* node, with a null id, that moves like the average node
+    and is shared out only at the end. An iteration is then one join and needs no global total.
     """
-    outflow = edges.groupBy("node").agg(F.sum("weight").alias("outflow"))
-    shares = lookup_join(edges, outflow, ["node"]).select(
-        "node", "target", (damping * F.col("weight") / F.col("outflow")).alias("share")
-    )
-    # An empty edge from each node to itself keeps nodes that nothing points to in every sum.
-    nodes = edges.select(F.explode(F.array("node", "target")).alias("node")).distinct()
-    moves = materialize(shares.union(nodes.select("node", "node", F.lit(0.0))))
-
-    received = moves.where(F.col("share") == 0).select("node", F.col("share").alias("received"))
-    scores = _with_even_remainder(received)
-    for _ in range(iterations):
-        received = (
-            lookup_join(moves, scores, ["node"])
+    edges = materialize(edges)
+    nodes = materialize(edges.select(F.explode(F.array("node", "target")).alias("node")).distinct())
+    node_count = nodes.count()
+    moves = materialize(_moves(edges, nodes, node_count, damping))
+
+    held = _pool(nodes).withColumn("held", F.lit(1.0))
+    for done in range(1, iterations + 1):
+        held = (
+            lookup_join(moves, held, ["node"])
             .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("score") * F.col("share")).alias("received"))
+            .agg(F.sum(F.col("held") * F.col("share")).alias("held"))
         )
-        scores = _with_even_remainder(materialize(received))
-    return scores
+        if done % STORE_EVERY == 0 or done == iterations:
+            held = materialize(held)
+
+    pooled = held.where("node IS NULL").agg(F.sum("held")).first()[0]
+    score = F.coalesce("held", F.lit(0.0)) + F.try_divide(F.lit(pooled), F.lit(node_count))
+    return nodes.join(held, "node", "left").select("node", score.alias("score"))
+
 
+def _pool(nodes: DataFrame) -> DataFrame:
+    no_id = F.lit(None).cast(nodes.schema["node"].dataType)
+    return nodes.sparkSession.range(1, numPartitions=1).select(no_id.alias("node"))
 
-def _with_even_remainder(received: DataFrame) -> DataFrame:
-    """Share out equally the part of the total score that travelled along no edge."""
-    remainder = received.agg(F.try_divide(1 - F.sum("received"), F.count("*"))).first()[0]
-    return received.select("node", (F.col("received") + F.lit(remainder)).alias("score"))
+
+def _moves(edges: DataFrame, nodes: DataFrame, node_count: int, damping: float) -> DataFrame:
+    """The `share` of what it holds that each node, and the pool, passes to each `target`."""
+    outflow = edges.groupBy("node").agg(F.sum("weight").alias("outflow"))
+    from_nodes = lookup_join(edges, outflow, ["node"]).select(
+        "node", "target", (damping * F.col("weight") / F.col("outflow")).alias("share")
+    )
+    from_pool = from_nodes.groupBy("target").agg((F.sum("share") / node_count).alias("share"))
+    along_edges = from_nodes.unionByName(from_pool, allowMissingColumns=True)
+    to_pool = (
+        along_edges.unionByName(nodes.union(_pool(nodes)), allowMissingColumns=True)
+        .groupBy("node")
+        .agg((1 - F.coalesce(F.sum("share"), F.lit(0.0))).alias("share"))
+    )
+    return along_edges.unionByName(to_pool, allowMissingColumns=True)

@@ -36,49 +36,71 @@ class Scan:
     """An associative summary of `value` over the rows before, or after, the current one."""
 
     value: Column
-    running: Callable[[Column], Column]
-    """Summarises values over an ordered window frame."""
+    running: Callable[[Column, WindowSpec], Column]
+    """Summarises the values on one side of each row of an ordered window."""
     total: Callable[[Column, Column], Column]
     """Summarises a whole piece, given each row's value and its place in the order."""
     merge: Callable[[Column, Column], Column]
     """Joins the summaries of nearer and of farther rows, either of which may be null."""
-    looks_ahead: bool = False
 
 
-def _nearest(value: Column) -> Column:
-    return F.last(value, ignorenulls=True)
-
-
-def _latest(value: Column, place: Column) -> Column:
-    return F.max_by(value, F.when(value.isNotNull(), place))
-
-
-def _earliest(value: Column, place: Column) -> Column:
-    return F.min_by(value, F.when(value.isNotNull(), place))
-
-
-def _add(near: Column, far: Column) -> Column:
-    return F.coalesce(near, F.lit(0)) + F.coalesce(far, F.lit(0))
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
 def last_before(value: Column) -> Scan:
     """The nearest non-null `value` on an earlier row; null if there is none."""
-    return Scan(value, _nearest, _latest, F.coalesce)
+    return Scan(
+        value,
+        running=lambda values, window: F.last(values, ignorenulls=True).over(_earlier(window)),
+        total=lambda values, place: F.max_by(values, F.when(values.isNotNull(), place)),
+        merge=F.coalesce,
+    )
 
 
 def first_after(value: Column) -> Scan:
     """The nearest non-null `value` on a later row; null if there is none."""
-    return Scan(value, _nearest, _earliest, F.coalesce, looks_ahead=True)
+
+    # This is `lead(values) IGNORE NULLS`. A frame of all later rows would be recomputed per row.
+    def next_value(values: Column, window: WindowSpec) -> Column:
+        return F.call_function("lead", values, F.lit(1), F.lit(None), F.lit(True)).over(window)
+
+    return Scan(
+        value,
+        running=next_value,
+        total=lambda values, place: F.min_by(values, F.when(values.isNotNull(), place)),
+        merge=F.coalesce,
+    )
 
 
 def max_before(value: Column) -> Scan:
     """The greatest `value` on earlier rows; null if there is none."""
-    return Scan(value, F.max, lambda values, _: F.max(values), F.greatest)
+    return Scan(
+        value,
+        running=lambda values, window: F.max(values).over(_earlier(window)),
+        total=lambda values, _: F.max(values),
+        merge=F.greatest,
+    )
+
+
+def min_before(value: Column) -> Scan:
+    """The least `value` on earlier rows; null if there is none."""
+    return Scan(
+        value,
+        running=lambda values, window: F.min(values).over(_earlier(window)),
+        total=lambda values, _: F.min(values),
+        merge=F.least,
+    )
 
 
 def sum_before(value: Column) -> Scan:
     """The sum of `value` on earlier rows; zero if there are none."""
-    return Scan(value, F.sum, lambda values, _: F.sum(values), _add)
+    return Scan(
+        value,
+        running=lambda values, window: F.sum(values).over(_earlier(window)),
+        total=lambda values, _: F.sum(values),
+        merge=lambda near, far: F.coalesce(near, F.lit(0)) + F.coalesce(far, F.lit(0)),
+    )
 
 
 def count_before(condition: Column) -> Scan:
@@ -116,8 +138,10 @@ class Timeline:
         if not cuts:
             return timeline
         is_hot = key.isin(*{cut["_key"] for cut in cuts})
-        cut_list = F.from_json(F.lit(json.dumps(cuts)), ArrayType(places.schema["place"].dataType))
-        unplaced = rows.withColumns({"_place": place, _PIECE: F.when(is_hot, 0)})
+        # Both get the very same type, or each comparison would start by converting one of them.
+        place_type = places.schema["place"].dataType.toNullable()
+        cut_list = F.from_json(F.lit(json.dumps(cuts)), ArrayType(place_type))
+        unplaced = rows.withColumns({"_place": place.cast(place_type), _PIECE: F.when(is_hot, 0)})
         return replace(timeline, frame=_find_pieces(unplaced, cut_list, len(cuts)), is_hot=is_hot)
 
     @property
@@ -127,48 +151,31 @@ class Timeline:
 
     def scan(self, **scans: Scan) -> Timeline:
         """Add one column per scan. Chained calls share a shuffle and can use earlier results."""
+        group = self.keys if self.is_hot is None else (_PIECE, *self.keys)
+        in_order = Window.partitionBy(*group).orderBy(*self.order)
+        frame = self.frame.withColumns(
+            {name: scan.running(scan.value, in_order) for name, scan in scans.items()}
+        )
+        beyond = dict.fromkeys(scans, F.lit(None))
         if self.is_hot is not None:
-            return replace(self, frame=self._scan_pieces(scans))
-        columns = {
-            name: scan.merge(self._running(scan, self.keys), F.lit(None))
-            for name, scan in scans.items()
-        }
-        return replace(self, frame=self.frame.withColumns(columns))
-
-    def _running(self, scan: Scan, group: Sequence[str]) -> Column:
-        return scan.running(scan.value).over(_passed_rows(group, self.order, scan.looks_ahead))
-
-    def _scan_pieces(self, scans: dict[str, Scan]) -> DataFrame:
-        piece = (*self.keys, _PIECE)
+            edges = F.broadcast(self._beyond_each_piece(scans))
+            frame = frame.join(edges, F.struct(*group) == F.col("_of"), "left")
+            beyond = {name: F.col("_beyond")[name] for name in scans}
+        merged = {name: scan.merge(F.col(name), beyond[name]) for name, scan in scans.items()}
+        return replace(self, frame=frame.withColumns(merged).drop("_of", "_beyond"))
+
+    def _beyond_each_piece(self, scans: dict[str, Scan]) -> DataFrame:
+        """One row per piece of a hot key, with what each scan finds in the key's other pieces."""
+        piece = (_PIECE, *self.keys)
         place = F.struct(*self.order)
         totals = (
             self.frame.where(self.is_hot)
             .groupBy(*piece)
             .agg(*(scan.total(scan.value, place).alias(name) for name, scan in scans.items()))
         )
-        other_pieces = (
-            scan.running(F.col(name))
-            .over(_passed_rows(self.keys, [_PIECE], scan.looks_ahead))
-            .alias(name)
-            for name, scan in scans.items()
-        )
-        edges = totals.select(F.struct(*piece).alias("_of"), F.struct(*other_pieces).alias("_far"))
-        columns = {
-            name: scan.merge(self._running(scan, piece), F.col("_far")[name])
-            for name, scan in scans.items()
-        }
-        return (
-            self.frame.join(F.broadcast(edges), F.struct(*piece) == F.col("_of"), "left")
-            .withColumns(columns)
-            .drop("_of", "_far")
-        )
-
-
-def _passed_rows(group: Sequence[str], order: Sequence[str], reverse: bool) -> WindowSpec:
-    # Looking ahead sorts in reverse, because Spark recomputes a shrinking frame for every row.
-    direction = F.desc if reverse else F.asc
-    window = Window.partitionBy(*group).orderBy(*map(direction, order))
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+        pieces = Window.partitionBy(*self.keys).orderBy(_PIECE)
+        beyond = (scan.running(F.col(name), pieces).alias(name) for name, scan in scans.items())
+        return totals.select(F.struct(*piece).alias("_of"), F.struct(*beyond).alias("_beyond"))
 
 
 def _choose_cuts(places: DataFrame) -> list[dict]:

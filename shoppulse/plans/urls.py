@@ -30,8 +30,13 @@ def url_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return urls.url_view_counts(_requests(spark, data_dir))
 
 
+def counts_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-url counts that take lines for a minute after a window closes, with their late part."""
+    return urls.counts_with_lateness(_accepted_spans(spark, data_dir))
+
+
 def url_counts_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live table of per-url counts, which takes lines for a minute after a window closes."""
+    """The live table of per-url counts as the streaming job finally leaves it."""
     return replay(spark, data_dir, jobs.url_counts, ACCESS_LOG).result("counts")
 
 

@@ -10,6 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def is_one_machine(spark: SparkSession) -> bool:
+    """Whether Spark runs in local mode, inside a single process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """Name a new folder that every executor can reach and that outlives any one of them."""
     return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
@@ -20,7 +25,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_one_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="shoppulse-"))
     return context.getCheckpointDir()

@@ -1,12 +1,26 @@
-"""Plain Parquet datasets that a later run replaces: whole, by label or by day."""
+"""Outputs of batch jobs that a later run replaces: whole, by label or by key."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.session import materialize
 from shoppulse.sinks.folders import Folder
+from shoppulse.sinks.tables import KeyedTable, SnapshotTable
+
+
+def replace_table(rows: DataFrame, target: str) -> DataFrame:
+    """Make `rows` the whole content of the table at `target`, and return that table."""
+    table = SnapshotTable(Folder(rows.sparkSession, target))
+    table.replace(rows)
+    return table.read()
+
+
+def replace_by_day(rows: DataFrame, target: str, keys: Sequence[str]) -> DataFrame:
+    """Store `rows` by their `day`, replacing only the `keys` they cover, and return the table."""
+    table = KeyedTable(Folder(rows.sparkSession, target), keys, partition_by="day")
+    table.upsert(rows.hint("rebalance", "day"))
+    return table.read()
 
 
 def route_outputs(
@@ -16,40 +30,9 @@ def route_outputs(
     return {label: rows.where(F.col(by) == label) for label in labels}
 
 
-def write_labelled(outputs: Mapping[str, DataFrame], target: str) -> None:
-    """Write each output to `<target>/<label>`, replacing that label's earlier rows.
+def write_labelled(outputs: Mapping[str, DataFrame], target: str) -> dict[str, DataFrame]:
+    """Replace the table `<target>/<label>` with each output, and return those tables.
 
     An empty output is written too, so that nothing stale stays under its label.
     """
-    for label, rows in outputs.items():
-        replace_table(rows, f"{target}/{label}")
-
-
-def replace_table(rows: DataFrame, target: str) -> DataFrame:
-    """Make `rows` the whole content of the table at `target`, and return that table."""
-    rows.write.mode("overwrite").parquet(target)
-    return _read_like(rows, target)
-
-
-def replace_days(rows: DataFrame, target: str) -> DataFrame:
-    """Replace the `day` partitions that `rows` cover, keep the others, and return the table."""
-    writer = rows.hint("rebalance", "day").write.partitionBy("day").mode("overwrite")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(target)
-    return _read_like(rows, target)
-
-
-def replace_within_days(rows: DataFrame, target: str, key: str) -> DataFrame:
-    """Replace only the values of `key` that `rows` cover, in a table partitioned by `day`."""
-    if Folder(rows.sparkSession, target).names():
-        rows = materialize(rows)
-        kept = (
-            _read_like(rows, target)
-            .join(rows.select("day").distinct(), "day", "left_semi")
-            .join(rows.select(key).distinct(), key, "left_anti")
-        )
-        rows = rows.unionByName(materialize(kept))
-    return replace_days(rows, target)
-
-
-def _read_like(rows: DataFrame, target: str) -> DataFrame:
-    return rows.sparkSession.read.schema(rows.schema).parquet(target).select(*rows.columns)
+    return {label: replace_table(rows, f"{target}/{label}") for label, rows in outputs.items()}

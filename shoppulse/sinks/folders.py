@@ -1,4 +1,4 @@
-"""Folders on whichever Hadoop file system a path names."""
+"""Folders on whichever Hadoop file system a path names, and the numbered batches inside them."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+BATCH = "batch"
+
 
 class Folder:
     """A folder that may not exist yet. `folder / name` is a folder inside it."""
@@ -27,9 +29,6 @@ class Folder:
     def is_file(self) -> bool:
         return self._files.isFile(self._location)
 
-    def is_local(self) -> bool:
-        return self._files.getUri().getScheme() == "file"
-
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
@@ -57,12 +56,28 @@ class Folder:
         finally:
             stream.close()
 
+    def batch(self, batch_id: int) -> Folder:
+        return self / f"{BATCH}={batch_id}"
+
+    def batch_ids(self) -> list[int]:
+        """The ids of the published batches, ascending."""
+        parts = (name.partition("=") for name in self.names())
+        return sorted(int(number) for column, _, number in parts if column == BATCH)
+
+    def newest_batch(self) -> Folder:
+        published = self.batch_ids()
+        if not published:
+            raise FileNotFoundError(f"nothing has been written to {self.path} yet")
+        return self.batch(published[-1])
+
     @contextmanager
-    def publishing(self, name: str) -> Iterator[Folder]:
-        """Yield a hidden folder to fill, then give it `name` in one rename.
+    def new_batch(self, batch_id: int | None = None) -> Iterator[Folder]:
+        """Yield a hidden folder to fill, then publish it in one rename, by default as the next id.
 
-        If an earlier attempt already published `name`, that stays and the new copy is dropped.
+        If an earlier attempt already published `batch_id`, that stays and the new copy is dropped.
         """
+        if batch_id is None:
+            batch_id = max(self.batch_ids(), default=-1) + 1
         draft = self._draft()
         draft.create()
         try:
@@ -70,7 +85,7 @@ class Folder:
         except BaseException:
             draft.discard()
             raise
-        self._publish(draft, self / name)
+        self._publish(draft, self.batch(batch_id))
 
     def discard(self) -> None:
         """Remove a folder that this run made."""

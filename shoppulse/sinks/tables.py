@@ -1,8 +1,8 @@
 """Parquet tables that grow by numbered batches, each in a partition folder `batch=<id>`.
 
 A batch becomes visible in a single rename, so readers never see half of one, and committing the
-same id again changes nothing. Like Spark's streaming checkpoints, this needs a file system with
-atomic renames and one writer at a time.
+same id again changes nothing. Nothing is overwritten: rows are replaced by newer batches. Like
+Spark's streaming checkpoints, this needs a file system with atomic renames and a single writer.
 """
 
 import json
@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoppulse.session import cached
-from shoppulse.sinks.folders import Folder
+from shoppulse.sinks.folders import BATCH, Folder
 
-BATCH = "batch"
 # A keyed table is written out in full after this many batches, which bounds what readers merge.
 COMPACT_AFTER = 32
 
@@ -24,87 +23,86 @@ _MARK_NOTE = "_mark"
 _COMPLETE_NOTE = "_complete"
 
 
-def batch_name(batch_id: int) -> str:
-    return f"{BATCH}={batch_id}"
-
-
-def batch_ids(folder: Folder) -> list[int]:
-    """The ids of the batches committed in `folder`, ascending."""
-    parts = (name.partition("=") for name in folder.names())
-    return sorted(int(number) for column, _, number in parts if column == BATCH)
-
-
-def _declare(folder: Folder, rows: DataFrame, keys: Sequence[str] = ()) -> None:
-    if not (folder / _TABLE_NOTE).exists():
-        folder.write_note(_TABLE_NOTE, json.dumps({"schema": rows.schema.jsonValue(), "keys": keys}))
+class _Table:
+    def __init__(
+        self, folder: Folder, keys: Sequence[str] = (), partition_by: str | None = None
+    ) -> None:
+        self.folder = folder
+        self.keys = list(keys)
+        self.partition_by = partition_by
 
+    def _commit(self, rows: DataFrame, batch_id: int | None, notes: dict[str, str]) -> None:
+        if not (self.folder / _TABLE_NOTE).exists():
+            about = {"kind": type(self).__name__, "keys": self.keys}
+            self.folder.write_note(_TABLE_NOTE, json.dumps(about | rows.schema.jsonValue()))
+        with self.folder.new_batch(batch_id) as draft:
+            rows.write.parquet(draft.path, mode="append", partitionBy=self.partition_by)
+            for name, text in notes.items():
+                draft.write_note(name, text)
 
-def _read_batches(folder: Folder, parts: Sequence[Folder]) -> DataFrame:
-    """The rows under `parts` of the table in `folder`, with their batch."""
-    schema = StructType.fromJson(json.loads(folder.read_note(_TABLE_NOTE))["schema"])
-    reader = folder.spark.read.schema(schema.add(BATCH, "long")).option("basePath", folder.path)
-    return reader.parquet(*(part.path for part in parts)).select(*schema.names)
+    def _scan(self, parts: Sequence[Folder] = ()) -> DataFrame:
+        """The rows of some batches, or of all, each with its batch id."""
+        schema = StructType.fromJson(json.loads(self.folder.read_note(_TABLE_NOTE)))
+        reader = self.folder.spark.read.schema(schema.add(BATCH, "long"))
+        paths = (part.path for part in parts or [self.folder])
+        return reader.option("basePath", self.folder.path).parquet(*paths).select(*schema.names)
 
 
-class AppendTable:
+class AppendTable(_Table):
     """A table whose rows never change once they are written."""
 
-    def __init__(self, folder: Folder, partition_by: str | None = None) -> None:
-        self.folder = folder
-        self.partition_by = partition_by
-
-    def commit(self, rows: DataFrame, batch_id: int, mark: int | None = None) -> None:
-        """Add `rows` as batch `batch_id`, unless that batch is there already.
+    def commit(self, rows: DataFrame, batch_id: int | None = None, mark: int | None = None) -> None:
+        """Add `rows` as the next batch, or as batch `batch_id` unless that is there already.
 
         `mark` records, in the same rename, how far the writer has got through its input.
         """
-        _declare(self.folder, rows)
-        with self.folder.publishing(batch_name(batch_id)) as draft:
-            rows.write.parquet(draft.path, mode="append", partitionBy=self.partition_by)
-            if mark is not None:
-                draft.write_note(_MARK_NOTE, str(mark))
+        self._commit(rows, batch_id, {} if mark is None else {_MARK_NOTE: str(mark)})
 
     def mark_before(self, batch_id: int) -> int | None:
         """The mark committed with the batch before `batch_id`, if there is one."""
-        before = self.folder / batch_name(batch_id - 1)
+        before = self.folder.batch(batch_id - 1)
         return int(before.read_note(_MARK_NOTE)) if (before / _MARK_NOTE).exists() else None
 
     def add_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add those of `rows` whose non-null `keys` the table does not hold yet."""
-        committed = batch_ids(self.folder)
-        if committed:
+        if self.folder.batch_ids():
             rows = rows.join(self.read(), list(keys), "left_anti").select(*rows.columns)
-        self.commit(rows, max(committed, default=-1) + 1)
+        self.commit(rows)
 
     def read(self) -> DataFrame:
-        return _read_batches(self.folder, [self.folder]).drop(BATCH)
+        return self._scan().drop(BATCH)
 
     def read_near(self, rows: DataFrame, before: int) -> DataFrame:
         """What the batches before `before` wrote to the time partitions that `rows` fall in."""
-        if not any(batch_id < before for batch_id in batch_ids(self.folder)):
+        if not any(batch_id < before for batch_id in self.folder.batch_ids()):
             return rows.limit(0)
         periods = rows.agg(F.collect_set(self.partition_by)).first()[0]
         is_near = (F.col(BATCH) < before) & F.col(self.partition_by).isin(periods)
-        return _read_batches(self.folder, [self.folder]).where(is_near).select(*rows.columns)
+        return self._scan().where(is_near).select(*rows.columns)
 
 
-class KeyedTable:
-    """A table with one current row per key. A batch holds the changed rows; the newest wins."""
+class SnapshotTable(_Table):
+    """A table that each batch replaces as a whole."""
 
-    def __init__(self, folder: Folder, keys: Sequence[str]) -> None:
-        self.folder = folder
-        self.keys = list(keys)
+    def replace(self, rows: DataFrame) -> None:
+        self._commit(rows, None, {_COMPLETE_NOTE: ""})
+
+    def read(self) -> DataFrame:
+        return self._scan([self.folder.newest_batch()]).drop(BATCH)
 
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Apply `changes`, one row per key, as batch `batch_id`. Ids must rise."""
-        _declare(self.folder, changes, self.keys)
+
+class KeyedTable(_Table):
+    """A table in which a key's current rows are those of the newest batch that holds the key."""
+
+    def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
+        """Insert or replace the rows of the keys in `changes`. Batch ids must rise."""
         live = self._live_batches()
-        with self.folder.publishing(batch_name(batch_id)) as draft:
-            if len(live) >= COMPACT_AFTER:
-                newest = changes.withColumn(BATCH, F.lit(batch_id))
-                changes = self._current(newest.unionByName(_read_batches(self.folder, live)))
-                draft.write_note(_COMPLETE_NOTE, "")
-            changes.write.parquet(draft.path, mode="append")
+        if len(live) < COMPACT_AFTER:
+            self._commit(changes, batch_id, {})
+            return
+        newest = changes.withColumn(BATCH, F.lit(self.folder.batch_ids()[-1] + 1))
+        whole = self._current(newest.unionByName(self._scan(live)))
+        self._commit(whole, batch_id, {_COMPLETE_NOTE: ""})
 
     def add(self, additions: DataFrame, batch_id: int, **other_folds: Column) -> None:
         """Upsert `additions`, each summed with the stored row of its non-null key.
@@ -118,34 +116,38 @@ class KeyedTable:
         values = [name for name in additions.columns if name not in self.keys]
         folds = (other_folds.get(name, F.sum(name)).alias(name) for name in values)
         with cached(additions):
-            touched = _read_batches(self.folder, live).join(additions, self.keys, "left_semi")
-            both = self._current(touched).unionByName(additions)
-            self.upsert(both.groupBy(*self.keys).agg(*folds), batch_id)
+            if additions.count() > 0:
+                touched = self._scan(live).join(additions, self.keys, "left_semi")
+                both = self._current(touched).unionByName(additions)
+                self.upsert(both.groupBy(*self.keys).agg(*folds), batch_id)
 
     def read(self) -> DataFrame:
         """The current rows. A filter on key columns reaches the files."""
         live = self._live_batches()
-        versions = _read_batches(self.folder, live or [self.folder])
+        versions = self._scan(live)
         return versions.drop(BATCH) if len(live) == 1 else self._current(versions)
 
     def _live_batches(self) -> list[Folder]:
         """The batches back to the last one that holds the whole table."""
         live = []
-        for batch_id in reversed(batch_ids(self.folder)):
-            live.append(self.folder / batch_name(batch_id))
+        for batch_id in reversed(self.folder.batch_ids()):
+            live.append(self.folder.batch(batch_id))
             if (live[-1] / _COMPLETE_NOTE).exists():
                 break
         return live
 
     def _current(self, versions: DataFrame) -> DataFrame:
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
         return versions.withColumn("_age", age).where("_age = 1").drop("_age", BATCH)
 
 
+_KINDS = {kind.__name__: kind for kind in (AppendTable, SnapshotTable, KeyedTable)}
+
+
 def read_output(spark: SparkSession, path: str) -> DataFrame:
     """The current rows of any table that a job writes. Safe to call while the job runs."""
     folder = Folder(spark, path)
     if folder.is_file() or not (folder / _TABLE_NOTE).exists():
         return spark.read.parquet(path)
-    keys = json.loads(folder.read_note(_TABLE_NOTE))["keys"]
-    return (KeyedTable(folder, keys) if keys else AppendTable(folder)).read()
+    about = json.loads(folder.read_note(_TABLE_NOTE))
+    return _KINDS[about["kind"]](folder, about["keys"]).read()

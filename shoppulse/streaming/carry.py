@@ -17,7 +17,7 @@ from shoppulse.operators.windows import Sliding
 from shoppulse.session import cached
 from shoppulse.sinks.datasets import route_outputs
 from shoppulse.sinks.folders import Folder
-from shoppulse.sinks.tables import AppendTable, KeyedTable, batch_ids, batch_name
+from shoppulse.sinks.tables import AppendTable, KeyedTable
 
 _PROGRESS_NOTE = "progress.json"
 
@@ -120,7 +120,7 @@ class Handover:
 
     def with_held(self, events: DataFrame) -> DataFrame:
         """`events` with all those in the files that earlier micro-batches still hold."""
-        paths = [f"{self._root.path}/{batch_name(number)}/held" for number, _ in self.before.held]
+        paths = [(self._root.batch(number) / "held").path for number, _ in self.before.held]
         if not paths:
             return events
         return events.unionByName(events.sparkSession.read.schema(events.schema).parquet(*paths))
@@ -128,7 +128,7 @@ class Handover:
     def advance(self, step: Step, rows: DataFrame, until: int) -> None:
         """Run a job's step on `rows`, moving event time on to `until`."""
         carried_by = self.before.carried_by
-        received = None if carried_by is None else self._root / batch_name(carried_by)
+        received = None if carried_by is None else self._root.batch(carried_by)
         with ExitStack() as caches:
             times = self.before.time, until
             step(Batch(self._id, rows, *times, self._output, received, self._draft, caches))
@@ -147,20 +147,20 @@ class Handovers:
     @contextmanager
     def turn(self, batch_id: int) -> Iterator[Handover]:
         """Give a micro-batch its turn, and publish what it hands on if it succeeds."""
-        published = batch_ids(self._root)
+        published = self._root.batch_ids()
         previous = max((number for number in published if number < batch_id), default=None)
         before = Progress()
         if previous is not None:
-            note = (self._root / batch_name(previous)).read_note(_PROGRESS_NOTE)
+            note = self._root.batch(previous).read_note(_PROGRESS_NOTE)
             before = Progress(**json.loads(note))
-        with self._root.publishing(batch_name(batch_id)) as draft:
+        with self._root.new_batch(batch_id) as draft:
             handover = Handover(self._root, draft, self._output, batch_id, before)
             yield handover
             draft.write_note(_PROGRESS_NOTE, json.dumps(asdict(handover.after)))
 
         needed_by_a_retry = {previous, before.carried_by, *(number for number, _ in before.held)}
         for spent in self._made_in_this_run - needed_by_a_retry:
-            (self._root / batch_name(spent)).discard()
+            self._root.batch(spent).discard()
         self._made_in_this_run &= needed_by_a_retry
         if batch_id not in published:
             self._made_in_this_run.add(batch_id)

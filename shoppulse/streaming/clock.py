@@ -46,6 +46,20 @@ def watermarked(
     return timed.withWatermark(name, f"{delay_s} seconds")
 
 
+def on_wall_clock(rows: DataFrame, markers: DataFrame, slide_s: int) -> DataFrame:
+    """Stamp rows with the time of their micro-batch, which Spark checkpoints for retries.
+
+    That time is never late. Even without events, each micro-batch has two ticks that work like the
+    end markers: one moves the watermark, and the other lies in the last slide that this closes.
+    """
+    now = F.unix_seconds(F.current_timestamp())
+    source = rows.sparkSession.readStream.format("rate-micro-batch")
+    ticks = source.load(rowsPerBatch=1, numPartitions=1).select(
+        F.explode(F.array(F.timestamp_seconds(now), F.timestamp_seconds(now - slide_s - 1)))
+    )
+    return watermarked(rows.withColumn("epoch_s", now), "epoch_s", 0, markers.union(ticks))
+
+
 def is_event() -> Column:
     """True on the rows that are not markers."""
     return F.unix_seconds(EVENT_TIME) <= LAST_S

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from shoppulse.functions.fields import present
-from shoppulse.session import settings
+from shoppulse.session import is_one_machine, settings
 from shoppulse.sinks.folders import Folder
 from shoppulse.sinks.tables import KeyedTable, read_output
 from shoppulse.sources.csv_lines import parse_csv
@@ -31,18 +31,25 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
-# On a local disk, Spark's usual checkpoint writer starts a process for every file it renames.
-LOCAL_DISK_DEFAULTS = {
+# On one machine, Spark's usual checkpoint writer starts a process for every file that it renames,
+# and its usual 200 partitions would each open a state store.
+ONE_MACHINE_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"
         ".FileSystemBasedCheckpointFileManager"
     ),
+    "spark.sql.shuffle.partitions": "8",
 }
 
 _END_NOTE = "markers.txt"
 _FINISHED_NOTE = "finished"
 
 
+def _query_settings(spark: SparkSession) -> dict[str, str]:
+    defaults = STREAM_DEFAULTS | (ONE_MACHINE_DEFAULTS if is_one_machine(spark) else {})
+    return {key: spark.conf.get(key, value) for key, value in defaults.items()}
+
+
 class Mode(StrEnum):
     """How a run of a job ends."""
 
@@ -205,11 +212,9 @@ class StreamJob:
         return rows.writeStream.option("checkpointLocation", f"{self.checkpoint.path}/query/{name}")
 
     def _run(self, writers: list[DataStreamWriter], **trigger: str | bool) -> None:
-        wanted = STREAM_DEFAULTS | (LOCAL_DISK_DEFAULTS if self.output.is_local() else {})
-        defaults = {key: self.spark.conf.get(key, value) for key, value in wanted.items()}
         queries: list[StreamingQuery] = []
         try:
-            with settings(self.spark, defaults):
+            with settings(self.spark, _query_settings(self.spark)):
                 for writer in writers:
                     queries.append(writer.trigger(**trigger).start())
             running = queries

@@ -1,6 +1,6 @@
 """Streaming jobs for app promotion events and ad clicks."""
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.analytics.ads import AD_WINDOWS, CLICK_KEY, DAILY_CAP, ClickCap, leading_clicks
@@ -33,12 +33,11 @@ def ingest_market_events(job: StreamJob, events: Source) -> None:
     job.append("events", valid)
 
 
-def _count_channels(job: StreamJob, events: Source, time: Column, windows: Sliding) -> None:
+def _count_channels(job: StreamJob, rows: DataFrame, windows: Sliding, by_wall_clock: bool) -> None:
     def count(batch: Batch) -> None:
         batch.append("counts", windows.totals(batch.rows, CHANNEL_KEYS))
 
-    kept = filter_not_uninstall(job.read(MARKET_EVENTS, events)).withColumn("epoch_s", time)
-    in_closing_windows(job, kept, CHANNEL_KEYS, windows, count)
+    in_closing_windows(job, filter_not_uninstall(rows), CHANNEL_KEYS, windows, count, by_wall_clock)
 
 
 def channel_behavior(job: StreamJob, events: Source, *, windows: Sliding = CHANNEL_WINDOWS) -> None:
@@ -46,18 +45,18 @@ def channel_behavior(job: StreamJob, events: Source, *, windows: Sliding = CHANN
 
     Uninstalls are left out. Writes a window's rows to `counts` once, when the window closes.
     """
-    _count_channels(job, events, floor_div("received_ms", 1000), windows)
+    timed = job.read(MARKET_EVENTS, events).withColumn("epoch_s", floor_div("received_ms", 1000))
+    _count_channels(job, timed, windows, by_wall_clock=False)
 
 
 def channel_behavior_wall_clock(
     job: StreamJob, events: Source, *, windows: Sliding = CHANNEL_WINDOWS
 ) -> None:
-    """Count promotion events like `channel_behavior`, but by the cluster's clock.
+    """Count promotion events like `channel_behavior`, but by the time the cluster reads them.
 
-    An event's time is that of its micro-batch, which Spark checkpoints and reuses in a retry.
-    That clock never runs backwards, so a maximum delay of zero loses nothing.
+    It needs no time in the events, and its windows close on time even while the feed is silent.
     """
-    _count_channels(job, events, F.unix_seconds(F.current_timestamp()), windows)
+    _count_channels(job, job.read(MARKET_EVENTS, events), windows, by_wall_clock=True)
 
 
 def province_ad_clicks(

@@ -25,12 +25,18 @@ from shoppulse.streaming.job import StreamJob
 
 
 def in_closing_windows(
-    job: StreamJob, rows: DataFrame, keys: Sequence[str], windows: Sliding, step: Step
+    job: StreamJob,
+    rows: DataFrame,
+    keys: Sequence[str],
+    windows: Sliding,
+    step: Step,
+    by_wall_clock: bool = False,
 ) -> None:
     """Call `step` with spans of `cnt` per key, cut down to the windows that have just closed.
 
     A watermarked aggregation does the counting. Its state holds one count per key and slide, not
-    one per key and overlapping window.
+    one per key and overlapping window. A window closes with its last slide or, if that is empty,
+    with the next slide that is not. `by_wall_clock` times rows by the cluster, not by `epoch_s`.
     """
     handovers = _handovers(job)
 
@@ -42,12 +48,15 @@ def in_closing_windows(
             closed_at = closed_slides.agg(F.max(F.unix_seconds("window.end"))).first()[0]
             if closed_at is None:
                 return
-            spans = windows.from_slides(closed_slides.drop("window").where("window_end IS NOT NULL"))
+            with_events = closed_slides.where("window_end IS NOT NULL").drop("window")
             until = END_OF_TIME if closed_at > clock.END_S else closed_at - 1
             with handovers.turn(batch_id) as turn:
-                turn.advance(close_windows, spans, until)
+                turn.advance(close_windows, windows.from_slides(with_events), until)
 
-    timed = clock.watermarked(rows, "epoch_s", job.max_delay_s, job.end_markers())
+    if by_wall_clock:
+        timed = clock.on_wall_clock(rows, job.end_markers())
+    else:
+        timed = clock.watermarked(rows, "epoch_s", job.max_delay_s, job.end_markers())
     slides = timed.groupBy(*keys, *clock.tumbling(windows.slide_s)).agg(F.count("*").alias("cnt"))
     job.for_each_batch("step", slides, handle)
 

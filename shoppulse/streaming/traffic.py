@@ -3,22 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoppulse.analytics import traffic
 from shoppulse.analytics.journeys import VISIT_GAP_S
 from shoppulse.analytics.sketches import audience_sketch
-from shoppulse.analytics.traffic import (
-    PAGE_VIEW,
-    PURCHASE,
-    filter_page_views,
-    first_arrivals,
-    running_counts,
-    shard_of_view,
-    shard_totals,
-    visitor_positions,
-)
 from shoppulse.functions.fields import holds
 from shoppulse.functions.hashing import POSITION_BITS, bitmap_position
-from shoppulse.functions.time import HOUR, local_day, window_end
-from shoppulse.operators.arrival import with_time_reached
+from shoppulse.functions.time import HOUR, local_day
 from shoppulse.operators.joins import lookup_join
 from shoppulse.sinks.tables import AppendTable, KeyedTable
 from shoppulse.sources.feeds import BEHAVIOR
@@ -29,7 +19,7 @@ from shoppulse.streaming.ordered import in_arrival_order
 
 
 def _views(job: StreamJob, behavior: Source) -> DataFrame:
-    return job.on_event_time(filter_page_views(job.read(BEHAVIOR, behavior, needed=["epoch_s"])))
+    return job.on_event_time(traffic.filter_page_views(job.read(BEHAVIOR, behavior, needed=["epoch_s"])))
 
 
 def _visitor_events(job: StreamJob, behavior: Source) -> DataFrame:
@@ -54,10 +44,10 @@ def page_views_sharded(
     """
     counts = (
         _views(job, behavior)
-        .groupBy(*clock.tumbling(size_s), shard_of_view(shards))
+        .groupBy(*clock.tumbling(size_s), traffic.shard_of_view(shards))
         .agg(F.count("*").alias("cnt"))
         .groupBy("window", "window_end")
-        .agg(*shard_totals(shards))
+        .agg(*traffic.shard_totals(shards))
     )
     job.append("counts", counts.drop("window"))
 
@@ -70,11 +60,7 @@ def page_views_on_time(job: StreamJob, behavior: Source, *, size_s: int = HOUR)
     """
 
     def count(batch: Batch) -> None:
-        views = filter_page_views(with_time_reached(batch.rows, "epoch_s", since=batch.since))
-        is_late = F.col("time_reached") >= window_end("epoch_s", size_s)
-        added = views.groupBy(window_end("epoch_s", size_s)).agg(
-            F.count_if(~is_late).alias("cnt"), F.count_if(is_late).alias("late_cnt")
-        )
+        added = traffic.page_views_on_time(batch.rows, size_s, batch.since)
         KeyedTable(job.output / "counts", ["window_end"]).add(added, batch.id)
 
     events = job.read(BEHAVIOR, behavior, needed=["epoch_s"])
@@ -145,11 +131,11 @@ def unique_visitors_running(
     bitmap = AppendTable(job.output / "positions", partition_by="window_end")
 
     def read_counter(batch: Batch) -> None:
-        events = visitor_positions(batch.rows, size_s, bits)
+        events = traffic.visitor_positions(batch.rows, size_s, bits)
         known = bitmap.read_near(events.drop("seq"), before=batch.id)
-        firsts = batch.cache(first_arrivals(events).join(known, known.columns, "left_anti"))
+        firsts = batch.cache(traffic.first_arrivals(events).join(known, known.columns, "left_anti"))
         starts = known.groupBy("window_end").agg(F.count("*").alias("start"))
-        readings = lookup_join(running_counts(events, firsts), starts, ["window_end"], "left")
+        readings = lookup_join(traffic.running_counts(events, firsts), starts, ["window_end"], "left")
         total = F.col("cnt") + F.coalesce("start", F.lit(0))
         batch.append("readings", readings.select("seq", "window_end", total.alias("cnt")))
         bitmap.commit(firsts.drop("seq"), batch.id)
@@ -171,8 +157,8 @@ def visit_sessions(job: StreamJob, behavior: Source, *, gap_s: int = VISIT_GAP_S
             F.min("epoch_s").alias("start_ts"),
             F.max("epoch_s").alias("end_ts"),
             F.count("*").alias("event_cnt"),
-            F.count_if(holds("behavior", PAGE_VIEW)).alias("views"),
-            F.count_if(holds("behavior", PURCHASE)).alias("buys"),
+            F.count_if(holds("behavior", traffic.PAGE_VIEW)).alias("views"),
+            F.count_if(holds("behavior", traffic.PURCHASE)).alias("buys"),
         )
     )
     job.append("visits", visits.drop("session_window"))

@@ -94,11 +94,12 @@ def test_a_backfill_replaces_the_windows_it_covers_and_keeps_the_rest(spark, tmp
 def test_routing_again_replaces_every_label_even_after_a_broken_write(spark, tmp_path):
     receipts = events(spark, RECEIPTS, [("t", "card", 6)])
     publish.route_order_outputs(events(spark, ORDERS, [(1, "create", "", 0)]), receipts, str(tmp_path))
-    (tmp_path / "payed" / "part-99.parquet").write_text("half a file")
+    (tmp_path / "payed/_draft-cut-short").mkdir()
+    (tmp_path / "payed/_draft-cut-short/part-0.parquet").write_text("half a file")
     orders = events(spark, ORDERS, [(1, "create", "", 0), (1, "pay", "t", 5)])
     account = publish.route_order_outputs(orders, receipts, str(tmp_path))
     assert rows_of(account) == [("payAndReceipt", 1, 5, 5), ("payed", 1, 5, 5)]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/payed")) == [(2, 1, "payed", 5)]
+    assert rows_of(read_output(spark, f"{tmp_path}/payed")) == [(2, 1, "payed", 5)]
 
 
 def test_closing_a_day_again_leaves_other_days_alone(spark, tmp_path):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shoppulse.models import classifier, click_fraud, forecast, propensity, recommendations, segments
 from shoppulse.models.login_anomaly import login_anomaly_scores
 from shoppulse.plans.learned import CUTOFF_S
+from shoppulse.sinks.tables import read_output
 from shoppulse.sources.feeds import AD_CLICKS, BEHAVIOR, CLICK_VERDICTS, LOGINS
 from tests.awkward import make_tables
 from tests.support import events, frame, rows_of
@@ -31,7 +32,7 @@ def auc_by_pairs(scored: list[tuple[float, bool]]) -> float:
 
 
 def reported(spark, target):
-    return spark.read.parquet(f"{target}/quality").first()
+    return read_output(spark, f"{target}/quality").first()
 
 
 def scores_of(result) -> dict[int, float]:
@@ -144,7 +145,7 @@ def test_segments_are_tight_and_each_user_is_in_the_nearest(spark, sample, tmp_p
     spread = ((points - points.mean(axis=0)) ** 2).sum()
     assert ((points - centres[assigned]) ** 2).sum() <= 0.5 * spread
     assert (distances.argmin(axis=1) == assigned).mean() >= 0.99
-    stored = np.array(rows_of(spark.read.parquet(f"{tmp_path}/centres")))
+    stored = np.array(rows_of(read_output(spark, f"{tmp_path}/centres")))
     assert np.allclose(stored[:, 1:4], centres) and list(stored[:, 4]) == list(np.bincount(assigned))
 
 

@@ -56,6 +56,7 @@ STATEMENTS = {
     traffic.keyed_window_counts: traffic_sql.KEYED_WINDOW_COUNTS,
     urls.filter_get_requests: urls_sql.GET_REQUESTS,
     urls.url_view_counts: urls_sql.URL_VIEW_COUNTS,
+    urls.counts_with_lateness: urls_sql.URL_COUNTS_WITH_LATENESS,
     urls.url_counts_with_lateness: urls_sql.URL_COUNTS_WITH_LATENESS,
     urls.hot_urls: urls_sql.HOT_URLS,
     urls.hot_urls_job: urls_sql.HOT_URLS,

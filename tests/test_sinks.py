@@ -41,7 +41,7 @@ def test_a_failed_write_leaves_no_trace(spark, folder, counts, tmp_path):
 
 def test_readers_do_not_see_a_batch_that_is_being_written(spark, folder, counts):
     KeyedTable(folder, ["key"]).upsert(counts((1, 1)), 0)
-    with folder.publishing("batch=1") as draft:
+    with folder.new_batch(1) as draft:
         counts((1, 2)).write.parquet(draft.path, mode="append")
         assert rows_of(read_output(spark, folder.path)) == [(1, 1)]
     assert rows_of(read_output(spark, folder.path)) == [(1, 2)]

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from shoppulse.operators.windows import Sliding, sliding_counts, tumbling_counts
 from shoppulse.sinks.tables import AppendTable
-from shoppulse.sources.feeds import ACCESS_LOG, BEHAVIOR, LOGINS, MARKET_EVENTS, ORDERS, RECEIPTS
+from shoppulse.sources.feeds import BEHAVIOR, LOGINS, MARKET_EVENTS, ORDERS, RECEIPTS
 from shoppulse.streaming import items, logins, marketing, orders, traffic, urls
 from shoppulse.streaming.job import Mode, Source, StreamJob
 from tests.support import add_file, numbered, rows_of
@@ -221,6 +221,15 @@ def test_the_wall_clock_job_windows_events_by_the_time_it_reads_them(run, tmp_pa
     ]
 
 
+def test_wall_clock_windows_close_while_the_feed_is_silent(run, tmp_path):
+    add_file(tmp_path, MARKET_EVENTS, [(1, 1, "CLICK", "store", None, 0)])
+    for pause in (0, 4):
+        time.sleep(pause)
+        define, windows = marketing.channel_behavior_wall_clock, Sliding(2, 1)
+        job = run(define, MARKET_EVENTS, mode=Mode.CATCH_UP, windows=windows)
+    assert rows_of(job.result("counts").drop("window_end")) == [("store", "CLICK", 1)] * 2
+
+
 @pytest.mark.parametrize("time_type", ["bigint", "timestamp"])
 def test_window_counts_take_a_stream_as_well_as_a_table(spark, tmp_path, time_type):
     add_file(tmp_path, BEHAVIOR, [view(1, 1, 9), view(2, 1, 10), view(3, None, 14), view(4, 1, None)])
