@@ -156,7 +156,7 @@ def _closer(before: str, after: str) -> Column:
 def payments_without_receipt(
     orders: DataFrame, receipts: DataFrame, waits: Waits = USUAL_WAITS
 ) -> DataFrame:
-    """The unmatched payments, each with the signed distance to its transaction's closest receipt."""
+    """The unmatched payments, each with the signed time to its transaction's closest receipt."""
     receipt = F.when(F.col("is_receipt"), F.struct("epoch_s"))
     matched = match_entries(
         ledger(orders, receipts), waits, before=last_before(receipt), after=first_after(receipt)
@@ -279,8 +279,9 @@ def receipt_lag_quantiles(
     shares = {"p50_s": 0.5, "p90_s": 0.9, "p99_s": 0.99}
     lag = F.col("epoch_s") - F.col("pay_ts")
     quantiles = F.percentile_approx(lag, list(shares.values()), accuracy)
+    named = (quantiles[place].alias(name) for place, name in enumerate(shares))
     return (
         lookup_join(_named_receipts(receipts), first_paid, ["tx_id"])
         .groupBy("pay_channel")
-        .agg(F.count("*").alias("cnt"), *(quantiles[i].alias(name) for i, name in enumerate(shares)))
+        .agg(F.count("*").alias("cnt"), *named)
     )

@@ -13,7 +13,7 @@ CANDIDATE_WAITS_S = (0, 1, 2, 3, 60)
 
 
 def feed_quality_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For each column but `seq` of each named table, its null, distinct, empty and padded values."""
+    """Count the null, distinct, empty and padded values in each field of each named table."""
     profiles = (
         rows.agg(
             F.array(

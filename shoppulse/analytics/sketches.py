@@ -34,8 +34,8 @@ def audience_summaries(behavior: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
 
 def category_reach(summaries: DataFrame) -> DataFrame:
     """Each category's estimated distinct users per day, and overall where `day` is null."""
-    periods = summaries.groupingSets([["category_id", "day"], ["category_id"]], "category_id", "day")
-    return periods.agg(
+    daily = ["category_id", "day"]
+    return summaries.groupingSets([daily, ["category_id"]], *daily).agg(
         F.sum("event_cnt").alias("event_cnt"),
         F.hll_sketch_estimate(F.hll_union_agg("audience")).alias("reach"),
     )

@@ -35,7 +35,7 @@ def _refuse_invalid(invalid: DataFrame) -> None:
 
 def receive_files(spark: SparkSession, path: str, target: str, *, feed_name: str) -> DataFrame:
     """Store the raw text files of one feed as a delivery table, which the other loads take."""
-    return replace_table(read_delivery(spark, path, feed_name), f"{target}/lines")
+    return replace_table(read_delivery(spark, path, feed_name), target)
 
 
 def load_csv_feed(

@@ -18,10 +18,10 @@ ACTIVITY_KEY = ("window_end", "item_id")
 
 def item_activity(behavior: DataFrame) -> DataFrame:
     """Per hour and item, the number of each behavior and the `last_seq` among them."""
-    behaviors = F.col("behavior")
-    counts = (F.count_if(behaviors == value).alias(name) for name, value in COUNTED_BEHAVIORS.items())
+    kind = F.col("behavior")
+    counts = (F.count_if(kind == value).alias(name) for name, value in COUNTED_BEHAVIORS.items())
     return (
-        behavior.where(present("item_id", "epoch_s") & behaviors.isin(*COUNTED_BEHAVIORS.values()))
+        behavior.where(present("item_id", "epoch_s") & kind.isin(*COUNTED_BEHAVIORS.values()))
         .groupBy(window_end("epoch_s", HOUR), "item_id")
         .agg(*counts, F.max("seq").alias("last_seq"))
     )
@@ -52,4 +52,6 @@ def merge_item_activity(behavior: DataFrame, target: str, *, deliveries: int = 3
     if first is not None:
         for step in range(1, deliveries + 1):
             merge_delivery(behavior, target, first + (last - first) * step // deliveries)
-    return KeyedTable(folder, ACTIVITY_KEY).read() if folder.batch_ids() else item_activity(behavior)
+    if not folder.batch_ids():
+        return item_activity(behavior)
+    return KeyedTable(folder, ACTIVITY_KEY).read()

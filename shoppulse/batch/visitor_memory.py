@@ -41,7 +41,9 @@ class _Filters:
             self.room = self.sizes[-1] * VISITORS_PER_BLOCK
 
 
-def mark_returning_visitors(behavior: DataFrame, target: str, *, zone: str = SHOP_ZONE) -> DataFrame:
+def mark_returning_visitors(
+    behavior: DataFrame, target: str, *, zone: str = SHOP_ZONE
+) -> DataFrame:
     """Mark each day's visitors as seen before or not, and extend the memory stored at `target`.
 
     Give it whole days, in order. A run starts from the memory as it stood before its first day, so

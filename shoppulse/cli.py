@@ -109,7 +109,7 @@ def _stream_options() -> argparse.ArgumentParser:
 
 def _result_options() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--output", help="write the result to this new folder instead of showing it")
+    shared.add_argument("--output", help="a new folder for the result, which is otherwise shown")
     return shared
 
 

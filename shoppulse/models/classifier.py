@@ -3,9 +3,11 @@
 Examples carry a `features` array of numbers and, where it is known, a boolean `label`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.operators.timeline import Timeline, sum_before
@@ -15,6 +17,11 @@ REGULARIZATION = 0.01
 TOLERANCE = 1e-4
 
 
+def features(expressions: Sequence[str]) -> Column:
+    """The `features` column made of these SQL expressions."""
+    return F.array(*map(F.expr, expressions)).alias("features")
+
+
 def _vectorized(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.col("features")))
 

@@ -50,11 +50,7 @@ def clicker_features(clicks: DataFrame) -> DataFrame:
             F.max("clicks").alias("top_ad_clicks"),
             *(F.sum(name).alias(name) for name in tallies),
         )
-        .select(
-            "user_id",
-            F.col("clicks").alias("click_cnt"),
-            F.array(*map(F.expr, FEATURES)).alias("features"),
-        )
+        .select("user_id", F.col("clicks").alias("click_cnt"), classifier.features(FEATURES))
     )
 
 

@@ -22,7 +22,7 @@ def forecast_page_views(
     """Forecast the 24 hours from the cut-off for each category seen before it.
 
     Returns `(category_id, window_end, actual, day_before, forecast)`. Writes that to
-    `<target>/forecast`, and its error beside that of repeating the day before to `<target>/quality`.
+    `<target>/forecast`, and the errors of the forecast and the day before to `<target>/quality`.
     """
     if cutoff_s % HOUR:
         raise ValueError(f"the cut-off must lie on a full hour, got {cutoff_s}")

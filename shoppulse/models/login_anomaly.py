@@ -40,15 +40,16 @@ def login_anomaly_scores(logins: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
 
     scored = with_count(scored, ["user_id"], "account_total")
     for trait in TRAITS:
-        scored = with_count(with_count(scored, [trait], "in_shop"), ["user_id", trait], "in_account")
+        scored = with_count(scored, [trait], "in_shop")
+        scored = with_count(scored, ["user_id", trait], "in_account")
         shop_share = (F.col("in_shop") + 1) / (shop_total - F.col("own") + 1)
         expected = F.col("in_account") + SHOP_HABIT_WEIGHT * shop_share
         surprise = F.log2((F.col("account_total") + SHOP_HABIT_WEIGHT) / expected)
         scored = scored.withColumn(f"{trait}_bits", surprise).drop("in_shop", "in_account")
 
     bits = [F.col(f"{trait}_bits") for trait in TRAITS]
-    time = F.col("epoch_s").alias("ts")
-    return scored.select("seq", "user_id", "ip", "event_type", time, *bits, sum(bits).alias("score"))
+    attempt = ["seq", "user_id", "ip", "event_type", F.col("epoch_s").alias("ts")]
+    return scored.select(*attempt, *bits, sum(bits).alias("score"))
 
 
 def _with_traits(logins: DataFrame, zone: str) -> DataFrame:

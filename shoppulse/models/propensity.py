@@ -53,7 +53,7 @@ def visitor_features(behavior: DataFrame, cutoff_s: int) -> DataFrame:
             F.bool_or(~is_history & holds("behavior", PURCHASE)).alias("bought"),
         )
         .where("history_cnt > 0")
-        .select("user_id", "history_cnt", "bought", F.array(*map(F.expr, FEATURES)).alias("features"))
+        .select("user_id", "history_cnt", "bought", classifier.features(FEATURES))
     )
 
 

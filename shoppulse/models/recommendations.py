@@ -82,8 +82,9 @@ def _shelves(catalogue: DataFrame) -> DataFrame:
         )
     ]
     stocked = catalogue.select("*", F.inline(F.array(*spots)))
-    timeline = Timeline.of(stocked, _SHELF, ["key", "item_id"]).scan(ahead=count_before(F.lit(True)))
-    return lookup_join(timeline.rows, categories, ["category_id"]).select(
+    timeline = Timeline.of(stocked, _SHELF, ["key", "item_id"])
+    placed = timeline.scan(ahead=count_before(F.lit(True))).rows
+    return lookup_join(placed, categories, ["category_id"]).select(
         *_SHELF,
         (F.col("ahead") + 1).alias("place"),
         "item_id",

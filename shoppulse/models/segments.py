@@ -19,7 +19,8 @@ MAX_ITERATIONS = 50
 def behavior_shares(behavior: DataFrame) -> DataFrame:
     """Each user's favourites, carts and buys as shares of those and their views together."""
     kind = F.col("behavior")
-    shares = ((F.count_if(kind == value) / F.count("*")).alias(name) for name, value in SHARES.items())
+    total = F.count("*")
+    shares = ((F.count_if(kind == value) / total).alias(name) for name, value in SHARES.items())
     counted = behavior.where(present("user_id") & kind.isin(PAGE_VIEW, *SHARES.values()))
     return counted.groupBy("user_id").agg(*shares)
 

@@ -49,7 +49,8 @@ class Sliding:
     ) -> DataFrame:
         """Aggregate additive `measures` per key and slide, with the windows each applies to."""
         slides = rows.where(F.col(time).isNotNull()).groupBy(*keys, window_end(time, self.slide_s))
-        return self.from_slides(slides.agg(*(value.alias(name) for name, value in measures.items())))
+        totals = slides.agg(*(value.alias(name) for name, value in measures.items()))
+        return self.from_slides(totals)
 
     def distinct_spans(
         self, rows: DataFrame, keys: Sequence[str], time: str, member: str

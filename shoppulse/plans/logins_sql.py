@@ -14,6 +14,7 @@ SELECT * FROM ({_ATTEMPTS}) QUALIFY max(epoch_s) OVER (ORDER BY seq) < epoch_s +
 """
 
 _IN_TIME_ORDER = "(PARTITION BY user_id ORDER BY epoch_s, seq)"
+_NUMBERED = f"SELECT *, row_number() OVER {_IN_TIME_ORDER} AS turn FROM ({_ATTEMPTS})"
 
 
 def _adjacent_failures(attempts: str, order: str, gap_test: str) -> str:
@@ -32,7 +33,7 @@ FAIL_PATTERN = _adjacent_failures(_ATTEMPTS, "epoch_s, seq", "< 5")
 FAIL_PATTERN_ON_TIME = _adjacent_failures(_ON_TIME_ATTEMPTS, "epoch_s, seq", "< 5")
 
 FAIL_PERIODS = f"""
-WITH RECURSIVE numbered AS (SELECT *, row_number() OVER {_IN_TIME_ORDER} AS turn FROM ({_ATTEMPTS})),
+WITH RECURSIVE numbered AS ({_NUMBERED}),
 walk(user_id, turn, epoch_s, failed, first_seq, first_ts) AS (
     SELECT user_id, turn, epoch_s, failed, seq, epoch_s FROM numbered WHERE turn = 1
     UNION ALL
@@ -77,7 +78,7 @@ HAVING account_cnt >= 5
 """
 
 TAKEOVER_SUSPECTS = f"""
-WITH numbered AS (SELECT *, row_number() OVER {_IN_TIME_ORDER} AS turn FROM ({_ATTEMPTS})),
+WITH numbered AS ({_NUMBERED}),
 judged AS (
     SELECT *, epoch_s - lag(epoch_s) OVER {_IN_TIME_ORDER} AS gap,
            turn - 1 - coalesce(max(turn) FILTER (NOT failed) OVER earlier, 0) AS fail_cnt,

@@ -18,7 +18,8 @@ def land_lines(folder: Folder, lines: DataFrame, batch_id: int) -> None:
     first_seq = table.mark_before(batch_id) or 0
     with cached(with_place(lines)) as placed:
         next_seq = first_seq + placed.count()
-        table.commit(number_lines(placed, ["file_time", "file_name"], first_seq), batch_id, next_seq)
+        numbered = number_lines(placed, ["file_time", "file_name"], first_seq)
+        table.commit(numbered, batch_id, mark=next_seq)
 
 
 def read_landed_lines(folder: Folder) -> DataFrame:

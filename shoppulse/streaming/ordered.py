@@ -54,7 +54,7 @@ def in_closing_windows(
                 turn.advance(close_windows, windows.from_slides(with_events), until)
 
     if by_wall_clock:
-        timed = clock.on_wall_clock(rows, job.end_markers())
+        timed = clock.on_wall_clock(rows, job.end_markers(), windows.slide_s)
     else:
         timed = clock.watermarked(rows, "epoch_s", job.max_delay_s, job.end_markers())
     slides = timed.groupBy(*keys, *clock.tumbling(windows.slide_s)).agg(F.count("*").alias("cnt"))

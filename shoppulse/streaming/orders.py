@@ -30,7 +30,8 @@ def order_timeouts(job: StreamJob, orders: Source, *, within_s: int = PAY_WITHIN
     """
 
     def decide(batch: Batch) -> None:
-        outcomes = batch.cache(order_rules.order_outcomes(batch.resume("open", batch.rows), within_s))
+        events = batch.resume("open", batch.rows)
+        outcomes = batch.cache(order_rules.order_outcomes(events, within_s))
         is_open = F.col("pay_ts").isNull() & (F.col("deadline") > batch.until)
         batch.route(outcomes.where(~is_open), order_rules.OUTCOMES)
         creates = outcomes.where(is_open).select(

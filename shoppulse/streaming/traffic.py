@@ -19,7 +19,8 @@ from shoppulse.streaming.ordered import in_arrival_order
 
 
 def _views(job: StreamJob, behavior: Source) -> DataFrame:
-    return job.on_event_time(traffic.filter_page_views(job.read(BEHAVIOR, behavior, needed=["epoch_s"])))
+    events = job.read(BEHAVIOR, behavior, needed=["epoch_s"])
+    return job.on_event_time(traffic.filter_page_views(events))
 
 
 def _visitor_events(job: StreamJob, behavior: Source) -> DataFrame:
@@ -135,7 +136,8 @@ def unique_visitors_running(
         known = bitmap.read_near(events.drop("seq"), before=batch.id)
         firsts = batch.cache(traffic.first_arrivals(events).join(known, known.columns, "left_anti"))
         starts = known.groupBy("window_end").agg(F.count("*").alias("start"))
-        readings = lookup_join(traffic.running_counts(events, firsts), starts, ["window_end"], "left")
+        gains = traffic.running_counts(events, firsts)
+        readings = lookup_join(gains, starts, ["window_end"], "left")
         total = F.col("cnt") + F.coalesce("start", F.lit(0))
         batch.append("readings", readings.select("seq", "window_end", total.alias("cnt")))
         bitmap.commit(firsts.drop("seq"), batch.id)

@@ -16,7 +16,9 @@ MIDNIGHT = 1709654400
 MAX_DISORDER_S = 700
 RESET_CLOCK_TIMES = (-86401, -3600, -1, 0, 0, 1, 946684800)
 
-GENERAL_EVENTS = Feed("events", {"event_id": "bigint", "event_type": "string", "ts": "timestamp_ntz"})
+GENERAL_EVENTS = Feed(
+    "events", {"event_id": "bigint", "event_type": "string", "ts": "timestamp_ntz"}
+)
 
 
 class _Maker:
@@ -54,7 +56,9 @@ class _Maker:
         return user, ad, self.pick(["north", "south"], "North", ""), self.pick(["a", "b"], ""), time
 
     def market_event(self, time: int | None) -> tuple:
-        behavior = self.pick(["CLICK", "CLICK", "DOWNLOAD", "INSTALL", "UNINSTALL"], "uninstall", "")
+        behavior = self.pick(
+            ["CLICK", "CLICK", "DOWNLOAD", "INSTALL", "UNINSTALL"], "uninstall", ""
+        )
         millis = None if time is None else time * 1000 + self.random.choice([0, 0, 1, 999])
         received = self.now * 1000 + self.random.choice([-5, 0, 4999])
         return self.key(30), behavior, self.pick(["store", "chat"], "Chat", ""), millis, received
@@ -85,10 +89,14 @@ class _Maker:
     def log_line(self, time: int | None) -> tuple:
         moment = datetime.fromtimestamp(time or 0, UTC).strftime("%d/%m/%Y:%H:%M:%S")
         broken = ["30/02/2024:10:00:00", "04/Mar/2024:10:00:00", "05/03/2024:24:00:00"]
-        moment = self.pick([moment], *broken, "5/3/2024:1:00:00", "05/03/2024:15:59:60", moment + "x")
+        moment = self.pick(
+            [moment], *broken, "5/3/2024:1:00:00", "05/03/2024:15:59:60", moment + "x"
+        )
         pages = ["/"] * 5 + ["/a", "/A", "/a?q=1", "/b#top", "/c", "/～", "/\U0001f600", "/x.CSS"]
         fields = [self.pick(["10.0.0.1", "10.0.0.2"]), "-", "-", moment, "+0800"]
-        fields += [self.pick(["GET"] * 6 + ["POST"], "get"), self.pick(pages, "", "?q", "/a HTTP/1.1")]
+        fields += [
+            self.pick(["GET"] * 6 + ["POST"], "get"), self.pick(pages, "", "?q", "/a HTTP/1.1")
+        ]
         return (" ".join(field for field in fields if field is not None),)
 
     def delivered_lines(self, tables: dict[str, list[tuple]]) -> list[tuple]:
@@ -106,7 +114,7 @@ class _Maker:
 
 
 def make_tables(seed: int = 1, reset_clocks: bool = True) -> dict[Feed, list[tuple]]:
-    """Every feed's rows. Without `reset_clocks`, none is much over `MAX_DISORDER_S` out of order."""
+    """Every feed's rows. Without `reset_clocks`, none is much over `MAX_DISORDER_S` late."""
     make = _Maker(seed, reset_clocks)
     behavior = make.log(700, [0, 0, 1, 60, 299, 300, 300, 1500, 1800], make.behavior)
     clicks = make.log(500, [0, 0, 1, 5, 100], make.ad_click)
@@ -127,7 +135,9 @@ def make_tables(seed: int = 1, reset_clocks: bool = True) -> dict[Feed, list[tup
         feeds.RECEIPTS: receipts,
         feeds.ACCESS_LOG: make.log(400, [0, 1, 2, 5, 20], make.log_line),
         feeds.DELIVERED_LINES: make.delivered_lines(csv_feeds),
-        feeds.CLICK_VERDICTS: [(7, True, False), (1, False, False), (2, False, True), (99, True, True)],
+        feeds.CLICK_VERDICTS: [
+            (7, True, False), (1, False, False), (2, False, True), (99, True, True)
+        ],
         GENERAL_EVENTS: [(1, make.pick(["view", "click"], ""), moment) for moment in moments],
     }
 

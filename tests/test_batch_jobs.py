@@ -93,7 +93,9 @@ def test_a_backfill_replaces_the_windows_it_covers_and_keeps_the_rest(spark, tmp
 
 def test_routing_again_replaces_every_label_even_after_a_broken_write(spark, tmp_path):
     receipts = events(spark, RECEIPTS, [("t", "card", 6)])
-    publish.route_order_outputs(events(spark, ORDERS, [(1, "create", "", 0)]), receipts, str(tmp_path))
+    publish.route_order_outputs(
+        events(spark, ORDERS, [(1, "create", "", 0)]), receipts, str(tmp_path)
+    )
     (tmp_path / "payed/_draft-cut-short").mkdir()
     (tmp_path / "payed/_draft-cut-short/part-0.parquet").write_text("half a file")
     orders = events(spark, ORDERS, [(1, "create", "", 0), (1, "pay", "t", 5)])

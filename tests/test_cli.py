@@ -15,7 +15,8 @@ def run(command: str) -> None:
 
 def test_every_job_and_query_explains_its_options(capsys):
     parser = cli.build_parser()
-    for command, jobs in {"stream": cli.STREAM_JOBS, "batch": cli.BATCH_JOBS, "query": all_plans()}.items():
+    commands = {"stream": cli.STREAM_JOBS, "batch": cli.BATCH_JOBS, "query": all_plans()}
+    for command, jobs in commands.items():
         for arguments in [[], *([job.__name__] for job in jobs)]:
             with pytest.raises(SystemExit, match="0"):
                 parser.parse_args([command, *arguments, "--help"])
@@ -28,18 +29,20 @@ def test_a_streaming_job_takes_csv_files_and_parameters(spark, tmp_path):
         f"stream province_ad_clicks --clicks {tmp_path}/clicks.csv --format text"
         f" --output {tmp_path}/out --limit 3 --size-s 10 --slide-s 5"
     )
-    assert rows_of(read_output(spark, f"{tmp_path}/out/counts")) == [("north", 5, 2), ("north", 10, 2)]
-    assert rows_of(read_output(spark, f"{tmp_path}/out/blacklist").select("ad_id", "ts")) == [(2, 3)]
+    counts = read_output(spark, f"{tmp_path}/out/counts")
+    assert rows_of(counts) == [("north", 5, 2), ("north", 10, 2)]
+    blacklist = read_output(spark, f"{tmp_path}/out/blacklist")
+    assert rows_of(blacklist.select("ad_id", "ts")) == [(2, 3)]
 
 
 def test_raw_files_are_received_loaded_and_streamed(spark, tmp_path):
     (tmp_path / "views.csv").write_text("1,2,3,pv,4\nbroken\n1,2,3,pv,5\n")
-    feed = "--feed-name behavior"
-    run(f"batch receive_files --path {tmp_path}/views.csv --target {tmp_path}/delivery {feed}")
-    run(f"batch load_csv_feed --delivery {tmp_path}/delivery/lines --target {tmp_path}/typed {feed}")
-    run(f"stream page_views --behavior {tmp_path}/typed/user_behavior.parquet --output {tmp_path}/out")
+    delivery, typed = tmp_path / "delivery", tmp_path / "typed"
+    run(f"batch receive_files --path {tmp_path}/views.csv --target {delivery} --feed-name behavior")
+    run(f"batch load_csv_feed --delivery {delivery} --target {typed} --feed-name behavior")
+    run(f"stream page_views --behavior {typed}/user_behavior.parquet --output {tmp_path}/out")
     assert rows_of(read_output(spark, f"{tmp_path}/out/counts")) == [(3600, 2)]
-    run(f"query page_views --data-dir {tmp_path}/typed --output {tmp_path}/result")
+    run(f"query page_views --data-dir {typed} --output {tmp_path}/result")
     assert rows_of(read_output(spark, f"{tmp_path}/result")) == [(3600, 2)]
 
 

@@ -26,7 +26,9 @@ def watermarked(spark, lines):
 
 def disordered_requests() -> list[tuple[int, str]]:
     choose = random.Random(4).choice
-    return [(place // 2 - choose([0] * 6 + [3, 9, 15, 40]), choose("aabbcdefg")) for place in range(240)]
+    return [
+        (place // 2 - choose([0] * 6 + [3, 9, 15, 40]), choose("aabbcdefg")) for place in range(240)
+    ]
 
 
 def revisions_by_replay(requests, n):
@@ -50,7 +52,9 @@ def revisions_by_replay(requests, n):
 
 
 def test_a_line_is_too_late_only_when_its_last_window_is_final(spark):
-    lines = [line(1000, "/first"), line(1661, "/", "POST"), line(1004, "/lost"), line(1005, "/kept")]
+    lines = [
+        line(1000, "/first"), line(1661, "/", "POST"), line(1004, "/lost"), line(1005, "/kept")
+    ]
     requests = watermarked(spark, lines)
     assert rows_of(urls.late_requests(requests).select("url", "watermark")) == [("/lost", 1660)]
     counts = urls.counts_with_lateness(urls.accepted_spans(requests)).where("url <> '/first'")

@@ -8,7 +8,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoppulse.models import classifier, click_fraud, forecast, propensity, recommendations, segments
+from shoppulse.models import (
+    classifier,
+    click_fraud,
+    forecast,
+    propensity,
+    recommendations,
+    segments,
+)
 from shoppulse.models.login_anomaly import login_anomaly_scores
 from shoppulse.plans.learned import CUTOFF_S
 from shoppulse.sinks.tables import read_output
@@ -47,11 +54,13 @@ def test_auc_counts_ties_half(spark, tiny_pieces):
     assert classifier.quality(rows.where("label"), "label").first().auc is None
 
 
-def test_click_fraud_is_found_in_held_out_verdicts_that_never_reach_a_score(spark, sample, tmp_path):
+def test_click_fraud_scores_predict_held_out_verdicts_without_them(spark, sample, tmp_path):
     clicks, verdicts = sample(AD_CLICKS), sample(CLICK_VERDICTS)
     scores = scores_of(click_fraud.train_click_fraud(clicks, verdicts, f"{tmp_path}/a"))
     held_out = rows_of(verdicts.where("held_out"))
-    auc = auc_by_pairs([(scores[user], is_fraud) for user, is_fraud, _ in held_out if user in scores])
+    auc = auc_by_pairs(
+        [(scores[user], is_fraud) for user, is_fraud, _ in held_out if user in scores]
+    )
     assert auc >= 0.9 and reported(spark, f"{tmp_path}/a").auc == pytest.approx(auc)
     assert scores_of(click_fraud.score_click_fraud(clicks, f"{tmp_path}/a")) == scores
 
@@ -72,7 +81,9 @@ def test_every_clicker_is_scored_even_without_both_verdicts(spark, tmp_path, ver
 
 def test_buyers_are_predicted_from_history_alone(spark, sample, tmp_path):
     def train(behavior, name):
-        return propensity.train_purchase_propensity(behavior, f"{tmp_path}/{name}", cutoff_s=CUTOFF_S)
+        return propensity.train_purchase_propensity(
+            behavior, f"{tmp_path}/{name}", cutoff_s=CUTOFF_S
+        )
 
     result = train(sample(BEHAVIOR), "a")
     scores, auc = scores_of(result), auc_by_pairs(rows_of(result.select("score", "bought")))
@@ -87,7 +98,9 @@ def test_buyers_are_predicted_from_history_alone(spark, sample, tmp_path):
 def test_a_purchase_counts_in_the_day_that_starts_at_the_cutoff(spark, tmp_path):
     made = [(1, None, -1), (1, "buy", 0), (2, "buy", -1), (2, "buy", -1), (2, "buy", DAY)]
     made += [(3, "buy", 5), (None, "pv", -1), (4, "pv", None)]
-    behavior = events(spark, BEHAVIOR, [(user, None, None, kind, time) for user, kind, time in made])
+    behavior = events(
+        spark, BEHAVIOR, [(user, None, None, kind, time) for user, kind, time in made]
+    )
     result = propensity.train_purchase_propensity(behavior, str(tmp_path), cutoff_s=0)
     assert rows_of(result) == [(1, 1, True, 0.5), (2, 2, False, 0.5)]
 
@@ -102,7 +115,9 @@ def test_recommendations_beat_popularity_on_the_next_day(spark, sample, tmp_path
             later.add((user, item))
     audience = Counter(item for items in met.values() for item in items)
     popular = sorted(audience, key=lambda item: (-audience[item], item))
-    baseline = {(user, item) for user in met for item in [i for i in popular if i not in met[user]][:5]}
+    baseline = {
+        (user, item) for user in met for item in [i for i in popular if i not in met[user]][:5]
+    }
 
     result = recommendations.recommend_items(sample(BEHAVIOR), str(tmp_path), cutoff_s=CUTOFF_S)
     offered = set(rows_of(result.select("user_id", "item_id")))
@@ -114,7 +129,9 @@ def test_recommendations_beat_popularity_on_the_next_day(spark, sample, tmp_path
 def test_recommendations_equal_scoring_every_unmet_item(spark, tmp_path, tiny_pieces):
     source = random.Random(2)
     category = {item: source.choice([1, 2, 3, None]) for item in range(-3, 27)}
-    met = {user: set(source.choices(list(category), range(1, 31), k=1 + user)) for user in range(25)}
+    met = {
+        user: set(source.choices(list(category), range(1, 31), k=1 + user)) for user in range(25)
+    }
     met |= {100: set(category), 101: set(category) - {4, 5}}
     history = [(user, item, category[item], None, -1) for user in met for item in met[user]]
     odd = [(None, 77, 1, "pv", -1), (1, None, 1, "pv", -1), (1, 78, 1, "pv", 0), *history[:9]]
@@ -146,7 +163,8 @@ def test_segments_are_tight_and_each_user_is_in_the_nearest(spark, sample, tmp_p
     assert ((points - centres[assigned]) ** 2).sum() <= 0.5 * spread
     assert (distances.argmin(axis=1) == assigned).mean() >= 0.99
     stored = np.array(rows_of(read_output(spark, f"{tmp_path}/centres")))
-    assert np.allclose(stored[:, 1:4], centres) and list(stored[:, 4]) == list(np.bincount(assigned))
+    assert np.allclose(stored[:, 1:4], centres)
+    assert list(stored[:, 4]) == list(np.bincount(assigned))
 
 
 @pytest.mark.parametrize("kinds", [["pv"], ["pv", "fav", "cart", "buy"]])
@@ -184,7 +202,8 @@ def test_an_intrusion_scores_above_every_habitual_sign_in(spark):
         for user in range(20)
         for day in range(8)
     ]
-    intrusion = [(3, "10.9.9.9", kind, 4 * DAY - 5 * HOUR + at) for at, kind in enumerate(["fail", "success"])]
+    night = 4 * DAY - 5 * HOUR
+    intrusion = [(3, "10.9.9.9", "fail", night), (3, "10.9.9.9", "success", night + 1)]
     odd = [(50, None, None, 0), (None, "a", "fail", 0), (3, "a", "fail", None)]
     scored = rows_of(login_anomaly_scores(events(spark, LOGINS, habits + intrusion + odd)))
     scores = [row[-1] for row in scored]
@@ -195,7 +214,9 @@ def test_an_intrusion_scores_above_every_habitual_sign_in(spark):
 
 
 def test_attacks_in_the_sample_score_above_ordinary_typos(sample):
-    scored = rows_of(login_anomaly_scores(sample(LOGINS)).select("ip", "user_id", "event_type", "score"))
+    scored = rows_of(
+        login_anomaly_scores(sample(LOGINS)).select("ip", "user_id", "event_type", "score")
+    )
     victims = defaultdict(set)
     for address, user, kind, _ in scored:
         victims[address, kind].add(user)

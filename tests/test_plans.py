@@ -168,7 +168,9 @@ def test_empty_tables_give_no_findings(plan, empty_tables, side_by_side):
     side_by_side(check)
 
 
-@pytest.mark.parametrize("plan", [traffic.page_views_salted, traffic.page_views_sharded_job], ids=_name)
+@pytest.mark.parametrize(
+    "plan", [traffic.page_views_salted, traffic.page_views_sharded_job], ids=_name
+)
 def test_shards_are_even_and_add_up(spark, plan, sample_tables):
     folder = sample_tables / "sf0.01"
     result = plan(spark, str(folder))

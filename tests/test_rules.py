@@ -15,13 +15,17 @@ LOCAL_MIDNIGHT = 16 * 3600
 def attempts(spark, script: str):
     """One user's sign-ins in arrival order: 'f10 s11' is a failure at 10, then a success at 11."""
     kinds = {"f": "fail", "s": "success", "n": None}
-    return events(spark, LOGINS, [(1, "a", kinds[step[0]], int(step[1:])) for step in script.split()])
+    return events(
+        spark, LOGINS, [(1, "a", kinds[step[0]], int(step[1:])) for step in script.split()]
+    )
 
 
 def order(spark, script: str):
     """One order's events in arrival order: 'c0 p5' is a create at 0, then a pay at 5."""
     kinds = {"c": "create", "p": "pay", "m": "modify"}
-    return events(spark, ORDERS, [(1, kinds[step[0]], "", int(step[1:])) for step in script.split()])
+    return events(
+        spark, ORDERS, [(1, kinds[step[0]], "", int(step[1:])) for step in script.split()]
+    )
 
 
 def money(spark, pay_times, receipt_times):

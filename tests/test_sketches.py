@@ -72,7 +72,8 @@ def test_lag_quantiles_are_close_in_rank(spark):
     ((channel, count, *quantiles),) = rows_of(payments.receipt_lag_quantiles(orders, receipts))
     assert (channel, count) == (None, len(lags))
     for share, value in zip((0.5, 0.9, 0.99), quantiles):
-        assert value in lags[math.floor((share - 0.001) * count) : math.ceil((share + 0.001) * count)]
+        low, high = math.floor((share - 0.001) * count), math.ceil((share + 0.001) * count)
+        assert value in lags[low:high]
 
 
 def test_the_visitor_memory_forgets_nobody_and_grows_with_the_audience(spark, tmp_path):

@@ -68,7 +68,9 @@ def test_a_burst_waits_for_its_period_and_too_late_events_are_kept_apart(run, tm
 
 
 def test_a_displaced_payment_does_not_wait_on_into_the_next_batch(run, tmp_path):
-    add_file(tmp_path, ORDERS, numbered([(1, "pay", "t", 10), (2, "pay", "t", 10), (3, "pay", "u", 12)]))
+    add_file(
+        tmp_path, ORDERS, numbered([(1, "pay", "t", 10), (2, "pay", "t", 10), (3, "pay", "u", 12)])
+    )
     add_file(tmp_path, RECEIPTS, numbered([("t", "card", 11), ("v", "card", 12)]))
     run(orders.reconcile_payments, ORDERS, RECEIPTS, mode=Mode.CATCH_UP, max_delay_s=0)
     add_file(tmp_path, RECEIPTS, [(3, "t", "card", 13), (4, "u", "card", 17)])
@@ -87,7 +89,9 @@ def test_rows_that_lack_a_needed_field_are_set_aside(run, tmp_path):
 
 
 def test_a_failure_between_two_outputs_loses_and_doubles_nothing(run, tmp_path, monkeypatch):
-    add_file(tmp_path, ORDERS, numbered([(1, "create", "", 0), (1, "pay", "t", 5), (2, "create", "", 9)]))
+    add_file(
+        tmp_path, ORDERS, numbered([(1, "create", "", 0), (1, "pay", "t", 5), (2, "create", "", 9)])
+    )
     commit = AppendTable.commit
 
     def fail_on_timeouts(table, rows, batch_id):
@@ -188,9 +192,12 @@ def test_following_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
     job = StreamJob(session, str(tmp_path / "out"), Mode.FOLLOW, max_delay_s=60, trigger_s=1)
     traffic.unique_visitors_bitmap(job, Source(BEHAVIOR.path(str(tmp_path))))
 
+    def live_counts():
+        return rows_of(job.result("counts")) if (job.output / "counts").batch_ids() else []
+
     def wait_for(count):
         deadline = time.monotonic() + 90
-        while not (job.output / "counts").names() or rows_of(job.result("counts")) != [(3600, count)]:
+        while live_counts() != [(3600, count)]:
             assert time.monotonic() < deadline
             time.sleep(0.5)
 
@@ -232,7 +239,9 @@ def test_wall_clock_windows_close_while_the_feed_is_silent(run, tmp_path):
 
 @pytest.mark.parametrize("time_type", ["bigint", "timestamp"])
 def test_window_counts_take_a_stream_as_well_as_a_table(spark, tmp_path, time_type):
-    add_file(tmp_path, BEHAVIOR, [view(1, 1, 9), view(2, 1, 10), view(3, None, 14), view(4, 1, None)])
+    add_file(
+        tmp_path, BEHAVIOR, [view(1, 1, 9), view(2, 1, 10), view(3, None, 14), view(4, 1, None)]
+    )
     path = BEHAVIOR.path(str(tmp_path))
 
     def counted(rows):

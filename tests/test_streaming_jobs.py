@@ -48,7 +48,9 @@ CASES = [
     Case(traffic.page_views_on_time, [BEHAVIOR], {("counts",): traffic_sql.PAGE_VIEWS_ON_TIME}),
     Case(traffic.unique_visitors, [BEHAVIOR], {("counts",): traffic_sql.UNIQUE_VISITORS}),
     Case(traffic.unique_visitors_bitmap, [BEHAVIOR], {("counts",): traffic_sql.UNIQUE_POSITIONS}),
-    Case(traffic.unique_visitors_running, [BEHAVIOR], {("readings",): traffic_sql.RUNNING_POSITIONS}),
+    Case(
+        traffic.unique_visitors_running, [BEHAVIOR], {("readings",): traffic_sql.RUNNING_POSITIONS}
+    ),
     Case(traffic.visit_sessions, [BEHAVIOR], {("visits",): traffic_sql.VISIT_SESSIONS}),
     Case(traffic.dedup_behavior, [BEHAVIOR], {("events",): traffic_sql.FIRST_ARRIVALS}),
     Case(urls.ingest_access_log, [ACCESS_LOG], {("requests",): feeds_sql.PARSED_REQUESTS}),
@@ -68,7 +70,9 @@ CASES = [
     Case(urls.url_counts, [ACCESS_LOG], {("counts",): urls_sql.URL_COUNTS_WITH_LATENESS}),
     Case(urls.late_requests, [ACCESS_LOG], {("late",): urls_sql.LATE_REQUESTS}),
     Case(
-        marketing.ingest_market_events, [MARKET_EVENTS], {("events",): feeds_sql.VALID_MARKET_EVENTS}
+        marketing.ingest_market_events,
+        [MARKET_EVENTS],
+        {("events",): feeds_sql.VALID_MARKET_EVENTS},
     ),
     Case(
         marketing.channel_behavior,
