@@ -44,13 +44,9 @@ def filter_payments(orders: DataFrame) -> DataFrame:
 
 
 def pay_receipt_interval_join(
-    orders: DataFrame, receipts: DataFrame, waits: Waits = USUAL_WAITS, also: Column | None = None
+    orders: DataFrame, receipts: DataFrame, waits: Waits = USUAL_WAITS
 ) -> DataFrame:
-    """Every pair of a payment and a receipt of one transaction that lie within the waits.
-
-    Takes tables or streams. `also` is a further join condition, such as a bound on watermarked
-    columns that lets a streaming join drop its state.
-    """
+    """Every pair of a payment and a receipt of one transaction that lie within the waits."""
     pairs = interval_join(
         filter_payments(orders).withColumnsRenamed({"seq": "pay_seq", "epoch_s": "pay_ts"}),
         receipts.withColumnsRenamed({"seq": "receipt_seq", "epoch_s": "receipt_ts"}),
@@ -58,7 +54,6 @@ def pay_receipt_interval_join(
         times=("pay_ts", "receipt_ts"),
         before_s=waits.receipt_wait_s,
         after_s=waits.pay_wait_s,
-        also=also,
     )
     return pairs.select("pay_seq", "receipt_seq", *PAIR_COLUMNS)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.functions.time import floor_div
@@ -35,7 +35,6 @@ def interval_join(
     before_s: int,
     after_s: int,
     how: str = "inner",
-    also: Column | None = None,
 ) -> DataFrame:
     """Pair rows of equal `key` where the right time is within the bounds of the left, inclusive.
 
@@ -58,8 +57,7 @@ def interval_join(
         & (F.col("_bucket") == F.col("_right_bucket"))
         & right_time.between(earliest, latest)
     )
-    pairs = probes.join(targets, condition if also is None else condition & also, how)
-    return pairs.drop("_bucket", "_right_key", "_right_bucket")
+    return probes.join(targets, condition, how).drop("_bucket", "_right_key", "_right_bucket")
 
 
 def as_of_join(

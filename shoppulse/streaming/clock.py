@@ -30,20 +30,15 @@ def read_markers(spark: SparkSession, path: str) -> DataFrame:
 
 
 def watermarked(
-    rows: DataFrame,
-    time: Column | str,
-    max_delay_s: int | None,
-    markers: DataFrame | None = None,
-    name: str = EVENT_TIME,
+    rows: DataFrame, time: Column | str, max_delay_s: int | None, markers: DataFrame
 ) -> DataFrame:
-    """Add `time` as a timestamp whose watermark lets through rows up to `max_delay_s` late."""
+    """Add the markers, and `time` as a timestamp that admits rows up to `max_delay_s` late."""
     on_clock = F.least(F.greatest(time, F.lit(FIRST_S)), F.lit(LAST_S))
-    timed = rows.withColumn(name, F.timestamp_seconds(on_clock))
-    if markers is not None:
-        timed = timed.unionByName(markers, allowMissingColumns=True)
+    timed = rows.withColumn(EVENT_TIME, F.timestamp_seconds(on_clock))
+    marked = timed.unionByName(markers, allowMissingColumns=True)
     # Spark counts a row exactly on the watermark as late, hence the extra second.
     delay_s = LAST_S if max_delay_s is None else max_delay_s + 1
-    return timed.withWatermark(name, f"{delay_s} seconds")
+    return marked.withWatermark(EVENT_TIME, f"{delay_s} seconds")
 
 
 def on_wall_clock(rows: DataFrame, markers: DataFrame, slide_s: int) -> DataFrame:

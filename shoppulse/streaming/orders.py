@@ -9,7 +9,6 @@ from shoppulse.analytics.orders import CREATE, PAY, PAY_WITHIN_S
 from shoppulse.analytics.payments import USUAL_WAITS, Waits
 from shoppulse.functions.fields import filled, holds
 from shoppulse.sources.feeds import ORDERS, RECEIPTS
-from shoppulse.streaming import clock
 from shoppulse.streaming.carry import Batch
 from shoppulse.streaming.job import Source, StreamJob
 from shoppulse.streaming.ordered import in_time_order
@@ -86,26 +85,31 @@ def order_state(job: StreamJob, orders: Source) -> None:
     job.upsert("orders", states, ["order_id"])
 
 
+def _ledger_sides(job: StreamJob, orders: Source, receipts: Source) -> list[DataFrame]:
+    return [
+        payments.payment_entries(job.read(ORDERS, orders, needed=["epoch_s"])),
+        payments.receipt_entries(job.read(RECEIPTS, receipts, needed=["epoch_s"])),
+    ]
+
+
 def pay_receipt_join(
     job: StreamJob, orders: Source, receipts: Source, *, waits: Waits = USUAL_WAITS
 ) -> None:
     """Pair payments with every receipt of the same transaction that lies within the waits.
 
-    Writes a pair to `pairs` as soon as both of its rows have arrived.
+    Writes a pair to `pairs` once, when time reaches the later of its two rows.
     """
-    paid = payments.filter_payments(job.read(ORDERS, orders, needed=["epoch_s"]))
-    received = job.read(RECEIPTS, receipts, needed=["epoch_s"]).where(filled("tx_id"))
-    bounds_state = F.expr(
-        f"receipt_time >= pay_time - INTERVAL {waits.receipt_wait_s:d} SECONDS"
-        f" AND receipt_time <= pay_time + INTERVAL {waits.pay_wait_s:d} SECONDS"
-    )
-    pairs = payments.pay_receipt_interval_join(
-        clock.watermarked(paid, "epoch_s", job.max_delay_s, name="pay_time"),
-        clock.watermarked(received, "epoch_s", job.max_delay_s, name="receipt_time"),
-        waits,
-        also=bounds_state,
-    )
-    job.append("pairs", pairs)
+
+    # A stream-stream join could not split a transaction that is repeated many times in one second.
+    def join(batch: Batch) -> None:
+        entries = batch.resume("waiting", batch.rows)
+        paid = entries.where("NOT is_receipt").select("seq", "order_id", "tx_id", "epoch_s")
+        received = entries.where("is_receipt").select(*RECEIPTS.columns)
+        pairs = payments.pay_receipt_interval_join(paid, received, waits)
+        batch.append("pairs", pairs.where(F.greatest("pay_ts", "receipt_ts") > batch.since))
+        batch.carry("waiting", entries.where(waits.expiry > batch.until))
+
+    in_time_order(job, _ledger_sides(job, orders, receipts), join)
 
 
 def reconcile_payments(
@@ -123,8 +127,4 @@ def reconcile_payments(
         batch.route(settled, payments.RECONCILIATION_STATUSES)
         batch.carry("waiting", matched.where(is_waiting).select(*payments.LEDGER_COLUMNS))
 
-    sides = [
-        payments.payment_entries(job.read(ORDERS, orders, needed=["epoch_s"])),
-        payments.receipt_entries(job.read(RECEIPTS, receipts, needed=["epoch_s"])),
-    ]
-    in_time_order(job, sides, match)
+    in_time_order(job, _ledger_sides(job, orders, receipts), match)
