@@ -1,6 +1,6 @@
 """Which items are hot: sliding view counts, rankings and how they move."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.analytics.traffic import filter_page_views
@@ -9,14 +9,20 @@ from shoppulse.functions.time import HOUR, MINUTE
 from shoppulse.operators.windows import Sliding
 
 ITEM_WINDOWS = Sliding(size_s=HOUR, slide_s=5 * MINUTE)
-BEHAVIOR_VIEW = "user_behavior"
 
-HOT_ITEMS_STATEMENT = """
+HOT_ITEMS_FUNCTION = f"""
+CREATE OR REPLACE TEMPORARY FUNCTION hot_items(
+    n INT DEFAULT 5,
+    size_s BIGINT DEFAULT {ITEM_WINDOWS.size_s},
+    slide_s BIGINT DEFAULT {ITEM_WINDOWS.slide_s}
+)
+RETURNS TABLE (window_end BIGINT, rank BIGINT, item_id BIGINT, cnt BIGINT)
+RETURN
 WITH slides AS (
     SELECT item_id, first_end, count(*) AS views
     FROM (
-        SELECT item_id, epoch_s - pmod(epoch_s, :slide_s) + :slide_s AS first_end
-        FROM IDENTIFIER(:behavior)
+        SELECT item_id, epoch_s - pmod(epoch_s, slide_s) + slide_s AS first_end
+        FROM user_behavior
         WHERE behavior = 'pv' AND item_id IS NOT NULL AND epoch_s IS NOT NULL
     )
     GROUP BY item_id, first_end
@@ -24,17 +30,16 @@ WITH slides AS (
 counts AS (
     SELECT window_end, item_id, sum(views) AS cnt
     FROM slides
-    LATERAL VIEW explode(sequence(first_end, first_end + :size_s - :slide_s, :slide_s))
-        AS window_end
+    LATERAL VIEW explode(sequence(first_end, first_end + size_s - slide_s, slide_s)) AS window_end
     GROUP BY window_end, item_id
 ),
 ranked AS (
     SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS place
     FROM counts
 )
-SELECT window_end, CAST(place AS BIGINT) AS rank, item_id, cnt
+SELECT window_end, place, item_id, cnt
 FROM ranked
-WHERE place <= :n
+WHERE place <= n
 """
 
 
@@ -63,12 +68,19 @@ def hot_items(behavior: DataFrame, n: int = 5, windows: Sliding = ITEM_WINDOWS)
     return rank_items(_view_spans(behavior, windows), n, windows)
 
 
-def hot_items_sql(
-    spark: SparkSession, view: str = BEHAVIOR_VIEW, n: int = 5, windows: Sliding = ITEM_WINDOWS
-) -> DataFrame:
-    """The ranking of `hot_items` as one SQL statement over the table or view named `view`."""
-    arguments = {"behavior": view, "n": n, "size_s": windows.size_s, "slide_s": windows.slide_s}
-    return spark.sql(HOT_ITEMS_STATEMENT, args=arguments)
+def offer_to_sql(behavior: DataFrame) -> None:
+    """Give the session's SQL users the view `user_behavior` and the table function `hot_items`.
+
+    They can then run `SELECT * FROM hot_items(10)`, or `hot_items(n => 3, slide_s => 60)`.
+    """
+    behavior.createOrReplaceTempView("user_behavior")
+    behavior.sparkSession.sql(HOT_ITEMS_FUNCTION)
+
+
+def hot_items_sql(behavior: DataFrame, n: int = 5) -> DataFrame:
+    """The ranking of `hot_items`, through the SQL table function."""
+    offer_to_sql(behavior)
+    return behavior.sparkSession.sql("SELECT * FROM hot_items(:n)", args={"n": n})
 
 
 def hot_items_by_category(

@@ -12,7 +12,7 @@ from shoppulse.operators.arrival import START_OF_TIME
 from shoppulse.operators.joins import lookup_join
 from shoppulse.operators.timeline import Timeline, count_before, min_before
 from shoppulse.operators.windows import Sliding, tumbling_counts
-from shoppulse.session import materialize
+from shoppulse.session import Reuse, materialize
 
 PAGE_VIEW = "pv"
 PURCHASE = "buy"
@@ -36,7 +36,7 @@ def page_views(behavior: DataFrame, size_s: int = HOUR) -> DataFrame:
 
 
 def page_views_on_time(
-    behavior: DataFrame, size_s: int = HOUR, since: int = START_OF_TIME
+    behavior: DataFrame, size_s: int = HOUR, since: int = START_OF_TIME, reuse: Reuse = materialize
 ) -> DataFrame:
     """Per window, the views that came while it was open (`cnt`) and after it closed (`late_cnt`).
 
@@ -45,7 +45,7 @@ def page_views_on_time(
     """
     events = behavior.where(present("epoch_s"))
     openings = events.groupBy(window_end("epoch_s", size_s)).agg(F.min("seq").alias("opened_by"))
-    openings = materialize(openings.withColumn("age", -F.col("window_end")))
+    openings = reuse(openings.withColumn("age", -F.col("window_end")))
     newest_first = Timeline.of(openings, [], ["age"])
     closings = newest_first.scan(closed_by=min_before(F.col("opened_by"))).rows
     views = filter_page_views(events).select("seq", window_end("epoch_s", size_s))

@@ -5,8 +5,6 @@ small delay. A window has *closed* once the watermark reaches its end, and takes
 `lateness_s` more. After that it is final.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from shoppulse.operators.arrival import START_OF_TIME, with_time_reached
 from shoppulse.operators.joins import lookup_join
 from shoppulse.operators.ranking import top_n
 from shoppulse.operators.windows import Sliding, sliding_counts
-from shoppulse.session import materialize
+from shoppulse.session import Reuse, materialize
 
 URL_WINDOWS = Sliding(size_s=10 * MINUTE, slide_s=5)
 DELAY_S = 1
@@ -131,17 +129,13 @@ def hot_url_corrections(spans: DataFrame, n: int = 5, windows: Sliding = URL_WIN
 
 
 def ranking_revisions(
-    spans: DataFrame,
-    n: int = 5,
-    windows: Sliding = URL_WINDOWS,
-    reuse: Callable[[DataFrame], DataFrame] = materialize,
+    spans: DataFrame, n: int = 5, windows: Sliding = URL_WINDOWS, reuse: Reuse = materialize
 ) -> DataFrame:
     """Every version of each window's ranking, numbered by `revision` from 0.
 
     The first is `published_at` the window's end. Late requests that arrive at one watermark are
     published together a second later, if they change the ranking. All times are on the
     watermark's clock, so the log does not depend on how fast the lines are processed.
-    `reuse` stores or caches the intermediate results that are read twice.
     """
     runs = reuse(windows.runs(spans, ["url"], ["cnt", "late_cnt"]))
     additions = reuse(_contender_additions(spans, runs, n, windows))

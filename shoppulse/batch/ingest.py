@@ -79,11 +79,15 @@ def load_access_log(
 
 
 def quarantine_lines(delivery: DataFrame, target: str) -> DataFrame:
-    """Store every line of a delivery that cannot be loaded, by feed, and return that table."""
+    """Store every line of a delivery that cannot be loaded, by feed, and return that table.
+
+    Unknown feeds share one partition, since their names may be anything.
+    """
     invalid = check_delivered_lines(delivery).where(present("reason")).distinct()
-    quarantine = AppendTable(Folder(delivery.sparkSession, target), partition_by="feed")
-    quarantine.add_missing(invalid, LINE_KEY)
-    return quarantine.read()
+    known_feed = F.when(F.col("feed").isin(*CSV_FEEDS), F.col("feed")).otherwise("unknown")
+    quarantine = AppendTable(Folder(delivery.sparkSession, target), partition_by="known_feed")
+    quarantine.add_missing(invalid.withColumn("known_feed", known_feed), LINE_KEY)
+    return quarantine.read().drop("known_feed")
 
 
 def gate_files(delivery: DataFrame, target: str) -> DataFrame:

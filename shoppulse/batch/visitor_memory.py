@@ -9,7 +9,6 @@ a visitor and mistakes about one new visitor in a thousand for a returning one.
 
 import json
 from dataclasses import asdict, dataclass, field
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,7 +54,7 @@ def mark_returning_visitors(
         .agg(F.count("*").alias("event_cnt"))
     )
     first_day, last_day, visitors = visits.agg(
-        F.min("day"), F.max("day"), F.count_distinct("user_id")
+        F.min(F.unix_date("day")), F.max(F.unix_date("day")), F.count_distinct("user_id")
     ).first()
     if not visitors:
         return visits.withColumn("seen_before", F.lit(False))
@@ -73,18 +72,15 @@ def mark_returning_visitors(
 
     filters.room -= marked.where("NOT seen_before").count()
     blocks = stored_bits.unionByName(daily_bits.drop("day")).groupBy(*_BLOCK).agg(*_merged_words())
-    with memory.new_batch(_day_number(last_day)) as draft:
+    with memory.new_batch(last_day) as draft:
         blocks.write.mode("append").parquet(draft.path)
         draft.write_note(_FILTERS_NOTE, json.dumps(asdict(filters)))
     return marked
 
 
-def _day_number(day: date) -> int:
-    return int(day.strftime("%Y%m%d"))
-
-
-def _memory_before(memory: Folder, day: date) -> Folder | None:
-    earlier = [number for number in memory.batch_ids() if number < _day_number(day)]
+def _memory_before(memory: Folder, day: int) -> Folder | None:
+    """Each version of the memory is numbered by the last day in it, counted from the epoch."""
+    earlier = [number for number in memory.batch_ids() if number < day]
     return memory.batch(earlier[-1]) if earlier else None
 
 

@@ -13,7 +13,7 @@ from shoppulse.models import click_fraud, forecast, propensity, recommendations,
 from shoppulse.plans.catalog import all_plans
 from shoppulse.sinks.tables import read_output
 from shoppulse.streaming import items, logins, marketing, orders, traffic, urls
-from shoppulse.streaming.job import Mode, Source, StreamJob
+from shoppulse.streaming.job import SOURCE_FORMATS, Mode, Source, StreamJob
 
 STREAM_JOBS = (
     items.hot_items,
@@ -99,7 +99,7 @@ def _stream_options() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     add = shared.add_argument
     add("--output", required=True, help="folder for the job's tables and checkpoint")
-    add("--format", choices=["parquet", "text"], default="parquet", help="format of the inputs")
+    add("--format", choices=SOURCE_FORMATS, default="parquet", help="format of the inputs")
     add("--mode", choices=list(map(str, Mode)), default=Mode.FINISH, help="how the run ends")
     add("--max-delay-s", type=int, help="wait this long for late events, not until the input ends")
     add("--files-per-batch", type=int, help="read at most this many files in a micro-batch")

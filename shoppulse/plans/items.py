@@ -26,9 +26,8 @@ def hot_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hot_items_sql_job(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """The hot-item rankings in SQL. Leaves the view `user_behavior` for further statements."""
-    BEHAVIOR.read(spark, data_dir).createOrReplaceTempView(items.BEHAVIOR_VIEW)
-    return items.hot_items_sql(spark, n=n)
+    """The hot-item rankings in SQL. Leaves `user_behavior` and `hot_items(n)` in the session."""
+    return items.hot_items_sql(BEHAVIOR.read(spark, data_dir), n)
 
 
 def hot_items_report(spark: SparkSession, data_dir: str) -> DataFrame:

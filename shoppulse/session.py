@@ -2,13 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Reuse = Callable[[DataFrame], DataFrame]
+"""Stores or caches a result that is read more than once. A stream caches, to leave no files."""
+
 
 def is_one_machine(spark: SparkSession) -> bool:
     """Whether Spark runs in local mode, inside a single process."""
@@ -54,6 +57,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def caching() -> Iterator[Reuse]:
+    """Yield a function that caches any number of frames until the block ends."""
+    with ExitStack() as caches:
+        yield lambda rows: caches.enter_context(cached(rows))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a block, and leave the session as it was afterwards."""

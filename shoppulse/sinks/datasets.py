@@ -12,7 +12,7 @@ from shoppulse.sinks.tables import KeyedTable, SnapshotTable
 def replace_table(rows: DataFrame, target: str) -> DataFrame:
     """Make `rows` the whole content of the table at `target`, and return that table."""
     table = SnapshotTable(Folder(rows.sparkSession, target))
-    table.replace(rows)
+    table.commit(rows)
     return table.read()
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 BATCH = "batch"
@@ -17,8 +19,14 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @cached_property
+    def _location(self) -> JavaObject:
+        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+
+    @cached_property
+    def _files(self) -> JavaObject:
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
@@ -32,11 +40,19 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
+    def size(self) -> int:
+        """The bytes in all files below this folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def names(self) -> list[str]:
         """The names of the entries, leaving out those that Spark's readers treat as hidden."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        # Fetched as one string, as a call to the JVM per entry would slow down a long-running job.
+        jvm = self.spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._location))
+        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return [name for name in names if not name.startswith(("_", "."))]
 
     def write_note(self, name: str, text: str) -> None:

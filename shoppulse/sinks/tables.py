@@ -6,6 +6,7 @@ Spark's streaming checkpoints, this needs a file system with atomic renames and
 """
 
 import json
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,12 +16,14 @@ from pyspark.sql.types import StructType
 from shoppulse.session import cached
 from shoppulse.sinks.folders import BATCH, Folder
 
-# A keyed table is written out in full after this many batches, which bounds what readers merge.
-COMPACT_AFTER = 32
+# At every multiple of this many batches, a keyed table is written out whole if its changes have
+# outgrown the last whole copy. Readers then merge few versions, and rewriting at most doubles the
+# work of writing.
+COMPACT_EVERY = 32
 
 _TABLE_NOTE = "_table.json"
 _MARK_NOTE = "_mark"
-_COMPLETE_NOTE = "_complete"
+_WHOLE_COPIES = "_whole"
 
 
 class _Table:
@@ -31,14 +34,18 @@ class _Table:
         self.keys = list(keys)
         self.partition_by = partition_by
 
-    def _commit(self, rows: DataFrame, batch_id: int | None, notes: dict[str, str]) -> None:
+    def commit(self, rows: DataFrame, batch_id: int | None = None, mark: int | None = None) -> None:
+        """Write `rows` as the next batch, or as batch `batch_id` unless that is there already.
+
+        `mark` records, in the same rename, how far the writer has got through its input.
+        """
         if not (self.folder / _TABLE_NOTE).exists():
             about = {"kind": type(self).__name__, "keys": self.keys}
             self.folder.write_note(_TABLE_NOTE, json.dumps(about | rows.schema.jsonValue()))
         with self.folder.new_batch(batch_id) as draft:
             rows.write.parquet(draft.path, mode="append", partitionBy=self.partition_by)
-            for name, text in notes.items():
-                draft.write_note(name, text)
+            if mark is not None:
+                draft.write_note(_MARK_NOTE, str(mark))
 
     def _scan(self, parts: Sequence[Folder] = ()) -> DataFrame:
         """The rows of some batches, or of all, each with its batch id."""
@@ -51,13 +58,6 @@ class _Table:
 class AppendTable(_Table):
     """A table whose rows never change once they are written."""
 
-    def commit(self, rows: DataFrame, batch_id: int | None = None, mark: int | None = None) -> None:
-        """Add `rows` as the next batch, or as batch `batch_id` unless that is there already.
-
-        `mark` records, in the same rename, how far the writer has got through its input.
-        """
-        self._commit(rows, batch_id, {} if mark is None else {_MARK_NOTE: str(mark)})
-
     def mark_before(self, batch_id: int) -> int | None:
         """The mark committed with the batch before `batch_id`, if there is one."""
         before = self.folder.batch(batch_id - 1)
@@ -76,17 +76,15 @@ class AppendTable(_Table):
         """What the batches before `before` wrote to the time partitions that `rows` fall in."""
         if not any(batch_id < before for batch_id in self.folder.batch_ids()):
             return rows.limit(0)
-        periods = rows.agg(F.collect_set(self.partition_by)).first()[0]
-        is_near = (F.col(BATCH) < before) & F.col(self.partition_by).isin(periods)
+        period = F.col(self.partition_by).cast("string")
+        periods = rows.agg(F.collect_set(period)).first()[0]
+        is_near = (F.col(BATCH) < before) & period.isin(periods)
         return self._scan().where(is_near).select(*rows.columns)
 
 
 class SnapshotTable(_Table):
     """A table that each batch replaces as a whole."""
 
-    def replace(self, rows: DataFrame) -> None:
-        self._commit(rows, None, {_COMPLETE_NOTE: ""})
-
     def read(self) -> DataFrame:
         return self._scan([self.folder.newest_batch()]).drop(BATCH)
 
@@ -97,12 +95,15 @@ class KeyedTable(_Table):
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Insert or replace the rows of the keys in `changes`. Batch ids must rise."""
         live = self._live_batches()
-        if len(live) < COMPACT_AFTER:
-            self._commit(changes, batch_id, {})
+        if not _is_due_for_compaction(live):
+            self.commit(changes, batch_id)
             return
-        newest = changes.withColumn(BATCH, F.lit(self.folder.batch_ids()[-1] + 1))
-        whole = self._current(newest.unionByName(self._scan(live)))
-        self._commit(whole, batch_id, {_COMPLETE_NOTE: ""})
+        last_id = self.folder.batch_ids()[-1]
+        newest = changes.withColumn(BATCH, F.lit(last_id + 1))
+        self.commit(self._current(newest.unionByName(self._scan(live))), batch_id)
+        written_id = self.folder.batch_ids()[-1]
+        if written_id > last_id:
+            (self.folder / _WHOLE_COPIES).write_note(str(written_id), "")
 
     def add(self, additions: DataFrame, batch_id: int, **other_folds: Column) -> None:
         """Upsert `additions`, each summed with the stored row of its non-null key.
@@ -128,19 +129,22 @@ class KeyedTable(_Table):
         return versions.drop(BATCH) if len(live) == 1 else self._current(versions)
 
     def _live_batches(self) -> list[Folder]:
-        """The batches back to the last one that holds the whole table."""
-        live = []
-        for batch_id in reversed(self.folder.batch_ids()):
-            live.append(self.folder.batch(batch_id))
-            if (live[-1] / _COMPLETE_NOTE).exists():
-                break
-        return live
+        """The last batch that holds the whole table, and those after it."""
+        whole = max(map(int, (self.folder / _WHOLE_COPIES).names()), default=-math.inf)
+        return [self.folder.batch(number) for number in self.folder.batch_ids() if number >= whole]
 
     def _current(self, versions: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
         return versions.withColumn("_age", age).where("_age = 1").drop("_age", BATCH)
 
 
+def _is_due_for_compaction(live: Sequence[Folder]) -> bool:
+    if not live or len(live) % COMPACT_EVERY:
+        return False
+    whole, *changes = (batch.size() for batch in live)
+    return sum(changes) >= whole
+
+
 _KINDS = {kind.__name__: kind for kind in (AppendTable, SnapshotTable, KeyedTable)}
 
 

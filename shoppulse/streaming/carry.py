@@ -6,7 +6,7 @@ earlier ones. A retry therefore starts from the same point as the attempt that f
 
 import json
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoppulse.operators.arrival import END_OF_TIME, START_OF_TIME
 from shoppulse.operators.windows import Sliding
-from shoppulse.session import cached
+from shoppulse.session import Reuse, caching
 from shoppulse.sinks.datasets import route_outputs
 from shoppulse.sinks.folders import Folder
 from shoppulse.sinks.tables import AppendTable, KeyedTable
@@ -50,14 +50,11 @@ class Batch:
     rows: DataFrame
     since: int
     until: int
+    cache: Reuse
+    """Caches a frame until this batch is done."""
     _output: Folder
     _received: Folder | None
     _handed_on: Folder
-    _caches: ExitStack
-
-    def cache(self, rows: DataFrame) -> DataFrame:
-        """Cache `rows` until this batch is done."""
-        return self._caches.enter_context(cached(rows))
 
     def carried(self, name: str, like: DataFrame) -> DataFrame:
         """The rows that the batch before carried as `name`, with the columns of `like`."""
@@ -129,9 +126,9 @@ class Handover:
         """Run a job's step on `rows`, moving event time on to `until`."""
         carried_by = self.before.carried_by
         received = None if carried_by is None else self._root.batch(carried_by)
-        with ExitStack() as caches:
-            times = self.before.time, until
-            step(Batch(self._id, rows, *times, self._output, received, self._draft, caches))
+        since = self.before.time
+        with caching() as cache:
+            step(Batch(self._id, rows, since, until, cache, self._output, received, self._draft))
         held = [(number, time) for number, time in self.after.held if time > until]
         self.note(time=until, carried_by=self._id, held=held)
 

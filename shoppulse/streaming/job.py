@@ -41,6 +41,8 @@ ONE_MACHINE_DEFAULTS = {
     "spark.sql.shuffle.partitions": "8",
 }
 
+SOURCE_FORMATS = ("parquet", "text")
+
 _END_NOTE = "markers.txt"
 _FINISHED_NOTE = "finished"
 
@@ -69,6 +71,10 @@ class Source:
     format: str = "parquet"
     files_per_batch: int | None = None
 
+    def __post_init__(self) -> None:
+        if self.format not in SOURCE_FORMATS:
+            raise ValueError(f"a source's format is one of {SOURCE_FORMATS}, got {self.format!r}")
+
 
 class StreamJob:
     """A set of streaming queries that share an output folder and run together.

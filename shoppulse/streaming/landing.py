@@ -6,20 +6,19 @@ Parquet. The job proper streams that table.
 
 from pyspark.sql import DataFrame
 
-from shoppulse.session import cached
+from shoppulse.session import caching
 from shoppulse.sinks.folders import Folder
 from shoppulse.sinks.tables import AppendTable
-from shoppulse.sources.text_files import number_lines, with_place
+from shoppulse.sources.text_files import number_lines
 
 
 def land_lines(folder: Folder, lines: DataFrame, batch_id: int) -> None:
     """Store a micro-batch of lines, numbered on from the last batch, older files first."""
     table = AppendTable(folder)
     first_seq = table.mark_before(batch_id) or 0
-    with cached(with_place(lines)) as placed:
-        next_seq = first_seq + placed.count()
-        numbered = number_lines(placed, ["file_time", "file_name"], first_seq)
-        table.commit(numbered, batch_id, mark=next_seq)
+    with caching() as cache:
+        numbered = number_lines(lines, ["file_time", "file_name"], first_seq, reuse=cache)
+        table.commit(numbered, batch_id, mark=first_seq + numbered.count())
 
 
 def read_landed_lines(folder: Folder) -> DataFrame:

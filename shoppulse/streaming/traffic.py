@@ -61,7 +61,7 @@ def page_views_on_time(job: StreamJob, behavior: Source, *, size_s: int = HOUR)
     """
 
     def count(batch: Batch) -> None:
-        added = traffic.page_views_on_time(batch.rows, size_s, batch.since)
+        added = traffic.page_views_on_time(batch.rows, size_s, batch.since, reuse=batch.cache)
         KeyedTable(job.output / "counts", ["window_end"]).add(added, batch.id)
 
     events = job.read(BEHAVIOR, behavior, needed=["epoch_s"])

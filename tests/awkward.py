@@ -122,7 +122,7 @@ def make_tables(seed: int = 1, reset_clocks: bool = True) -> dict[Feed, list[tup
     orders = make.log(600, [0, 0, 0, 0, 1, 1, 2, 450, 899, 900], make.order_event)
     receipts = make.receipts(orders)
     csv_feeds = {"behavior": behavior, "ad_clicks": clicks, "logins": logins, "orders": orders}
-    csv_feeds |= {"receipts": receipts, "Orders": orders[:5]}
+    csv_feeds |= {"receipts": receipts, "Orders": orders[:5], "": orders[:2]}
     # These straddle the hour that daylight saving skips in the test session's zone.
     moments = [datetime(2024, 3, 10, 1) + timedelta(seconds=149.75 * n) for n in range(80)]
     moments += [None, datetime(1969, 12, 31, 23, 59, 59, 500000)]

@@ -19,6 +19,7 @@ from shoppulse.plans import (
     urls_sql,
 )
 from shoppulse.plans.catalog import all_plans
+from shoppulse.sources.feeds import BEHAVIOR
 from tests.awkward import make_tables, write_tables
 from tests.support import assert_same, rows_of, run_sql
 
@@ -171,8 +172,9 @@ def test_empty_tables_give_no_findings(plan, empty_tables, side_by_side):
 @pytest.mark.parametrize(
     "plan", [traffic.page_views_salted, traffic.page_views_sharded_job], ids=_name
 )
-def test_shards_are_even_and_add_up(spark, plan, sample_tables):
-    folder = sample_tables / "sf0.01"
+def test_shards_are_even_and_add_up(spark, plan, tmp_path):
+    one_viewer = [(10_000 + 4 * place, 1, 1, 1, "pv", 5) for place in range(1000)]
+    folder = write_tables(tmp_path, {BEHAVIOR: make_tables()[BEHAVIOR] + one_viewer})
     result = plan(spark, str(folder))
     assert_same(result.select("window_end", "cnt"), run_sql(folder, traffic_sql.PAGE_VIEWS))
     rows = rows_of(result)

@@ -38,8 +38,10 @@ def test_a_view_at_a_windows_end_belongs_to_later_ones_and_ties_go_to_the_smalle
     behavior, windows = events(spark, BEHAVIOR, views), Sliding(10, 5)
     expected = [(10, 1, 20, 1), (15, 1, 10, 1), (20, 1, 10, 1)]
     assert rows_of(items.hot_items(behavior, 1, windows)) == expected
-    behavior.createOrReplaceTempView("few_views")
-    assert rows_of(items.hot_items_sql(spark, "few_views", 1, windows)) == expected
+    for table in (behavior.limit(0), behavior):
+        items.offer_to_sql(table)
+    in_sql = spark.sql("SELECT * FROM hot_items(1, size_s => 10, slide_s => 5)")
+    assert rows_of(in_sql) == expected
 
 
 def test_colliding_visitors_count_once_in_the_bitmap(spark):

@@ -48,15 +48,25 @@ def test_readers_do_not_see_a_batch_that_is_being_written(spark, folder, counts)
 
 
 def test_compaction_keeps_the_rows_and_frees_readers_of_old_batches(folder, counts, monkeypatch):
-    monkeypatch.setattr(tables, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(tables, "COMPACT_EVERY", 3)
     table = KeyedTable(folder, ["key"])
     table.upsert(counts((1, 1), (None, 1)), 0)
-    table.upsert(counts((2, 1), (None, 2)), 1)
-    table.add(counts((1, 4)), 2)
-    table.add(counts((2, 6), (3, 1)), 10)
-    table.add(counts((2, 6), (3, 1)), 10)
+    table.upsert(counts((2, 1)), 1)
+    for _ in range(2):
+        table.upsert(counts((None, 2)), 2)
+    for batch_id, additions in 2 * [(3, [(1, 4)])] + 2 * [(10, [(2, 6), (3, 1)])]:
+        table.add(counts(*additions), batch_id)
     assert rows_of(table.read()) == [(None, 2), (1, 5), (2, 7), (3, 1)]
-    assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"batch=2", "batch=10"}
+    assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"batch=3", "batch=10"}
+
+
+def test_a_large_table_is_not_rewritten_for_small_changes(spark, folder, counts, monkeypatch):
+    monkeypatch.setattr(tables, "COMPACT_EVERY", 2)
+    table = KeyedTable(folder, ["key"])
+    table.upsert(spark.range(10_000).selectExpr("id AS key", "id AS cnt"))
+    for count in (1, 2):
+        table.upsert(counts((0, count)))
+    assert rows_of(spark.read.parquet(folder.newest_batch().path)) == [(0, 2)]
 
 
 def test_scratch_space_is_the_folder_that_the_cluster_names():

@@ -55,6 +55,14 @@ def test_a_window_is_written_once_the_delay_has_passed(run, tmp_path):
     assert rows_of(job.result("counts")) == [(3600, 2), (7200, 2)]
 
 
+def test_a_late_event_joins_two_visits_at_exactly_the_gap(run, tmp_path):
+    add_file(tmp_path, BEHAVIOR, [view(1, 1, 100), view(2, 1, 3700), view(3, 1, 5501)])
+    run(traffic.visit_sessions, BEHAVIOR, mode=Mode.CATCH_UP)
+    add_file(tmp_path, BEHAVIOR, [(4, 1, None, None, "buy", 1900)])
+    visits = run(traffic.visit_sessions, BEHAVIOR).result("visits")
+    assert rows_of(visits) == [(1, 100, 3700, 3, 2, 1), (1, 5501, 5501, 1, 1, 0)]
+
+
 def test_a_burst_waits_for_its_period_and_too_late_events_are_kept_apart(run, tmp_path):
     def after(*rows):
         add_file(tmp_path, LOGINS, rows)
