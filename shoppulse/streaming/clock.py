@@ -16,10 +16,12 @@ EVENT_TIME = "event_time"
 # The range of the clock in epoch seconds. Spark's watermark starts at zero, so it would drop
 # anything earlier. Events outside the range keep their own time and are only released at its edge.
 FIRST_S = 1
-LAST_S = 10**12
+LAST_S = 4 * 10**12
 
-END_S = 2 * LAST_S
-_RELEASE_S = 4 * LAST_S
+# The end marker lies beyond every window. The other releases it even if the delay is the whole
+# range, and still fits a timestamp.
+END_S = LAST_S + 10**11
+_RELEASE_S = 2 * END_S
 MARKER_LINES = f"{END_S}\n{_RELEASE_S}\n"
 
 
