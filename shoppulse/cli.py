@@ -148,31 +148,38 @@ def _flag(name: str) -> str:
     return f"--{name.replace('_', '-')}"
 
 
-def _call(spark: SparkSession, options: argparse.Namespace, job: StreamJob | None = None):
-    def argument(parameter: Parameter) -> object:
-        kind = parameter.annotation
-        if kind in (SparkSession, StreamJob):
-            return spark if kind is SparkSession else job
-        if kind is Source:
-            return Source(getattr(options, parameter.name), options.format, options.files_per_batch)
+def _arguments(spark: SparkSession, options: argparse.Namespace) -> dict[str, object]:
+    """The values for the chosen job's parameters, other than a `StreamJob` and its sources."""
+
+    def value(name: str, kind: type) -> object:
+        if kind is SparkSession:
+            return spark
         if kind is DataFrame:
-            return read_output(spark, getattr(options, parameter.name))
+            return read_output(spark, getattr(options, name))
         if dataclasses.is_dataclass(kind):
             return kind(*(getattr(options, field.name) for field in dataclasses.fields(kind)))
-        return getattr(options, parameter.name)
+        return getattr(options, name)
+
+    kinds = _parameter_types(options.job).items()
+    return {name: value(name, kind) for name, kind in kinds if kind not in (StreamJob, Source)}
+
 
-    parameters = inspect.signature(options.job).parameters
-    return options.job(**{name: argument(parameter) for name, parameter in parameters.items()})
+def _parameter_types(job: Callable) -> dict[str, type]:
+    return {name: given.annotation for name, given in inspect.signature(job).parameters.items()}
 
 
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    sources = (
+        Source(getattr(options, name), options.format, options.files_per_batch)
+        for name, kind in _parameter_types(options.job).items()
+        if kind is Source
+    )
     job = StreamJob(spark, options.output, options.mode, options.max_delay_s, options.trigger_s)
-    _call(spark, options, job)
-    job.run()
+    job.run(options.job, *sources, **_arguments(spark, options))
 
 
 def _run_batch(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = _call(spark, options)
+    result = options.job(**_arguments(spark, options))
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -19,6 +19,9 @@ from shoppulse.functions.time import epoch_seconds, floor_to, window_end
 from shoppulse.operators.ranking import top_n
 from shoppulse.session import shuffle_partitions
 
+# With more windows than this per event, a second pass to prune a ranking pays for itself.
+LONG_OVERLAP = 16
+
 
 @dataclass(frozen=True)
 class Sliding:
@@ -125,31 +128,41 @@ class Sliding:
     ) -> DataFrame:
         """The `n` keys with the greatest `by` in every window and value of `within`.
 
-        The smaller key wins a tie. Two kinds of run can place nowhere and are dropped unexpanded:
-        one beaten by `n` others over exactly the same windows, and one that is below the weakest
-        showing of `n` keys present throughout its block. After the first of these steps, the size
-        of a block no longer depends on the number of keys.
+        The smaller key wins a tie. A run beaten by `n` others over exactly the same windows can
+        place in none of them, so it is dropped unexpanded, before the shuffle. What remains of a
+        block no longer depends on the number of keys.
         """
-        order = [F.desc(by), key]
-        group = [*within, "block"]
-        standing = F.struct((-F.col(by)).alias("deficit"), key)
-        own_runs = Window.partitionBy(*within, key, "block")
-        seconds_covered = F.sum(F.col("last_end") - F.col("first_end") + self.slide_s)
-        is_steady = seconds_covered.over(own_runs) == self.size_s
-        runs = runs.withColumn("_least", F.when(is_steady, F.min(by).over(own_runs)))
+        order, block = [F.desc(by), key], [*within, "block"]
+        is_costly_to_expand = self.size_s // self.slide_s > LONG_OVERLAP
+        if is_costly_to_expand:
+            runs = runs.withColumn("_low", self._low_in_block([*within, key], by))
         contenders = top_n(runs, [*within, "first_end", "last_end"], order, n).drop("rank")
+        contenders = _spread(contenders, *block)
+        if is_costly_to_expand:
+            contenders = _clearing_the_bar(contenders, block, key, by, n)
+        return top_n(self.expand(contenders), ["window_end", *block], order, n).drop("block")
 
-        block = Window.partitionBy(*group)
-        is_nth_steady = F.dense_rank().over(block.orderBy(F.desc("_least"), key)) == n
-        weakest = F.struct((-F.col("_least")).alias("deficit"), key)
-        survivors = (
-            _spread(contenders, *group)
-            .withColumn("_bar", F.when(is_nth_steady & F.col("_least").isNotNull(), weakest))
-            .withColumn("_bar", F.max("_bar").over(block))
-            .where(F.col("_bar").isNull() | (standing <= F.col("_bar")))
-            .drop("_least", "_bar")
-        )
-        return top_n(self.expand(survivors), ["window_end", *group], order, n).drop("block")
+    def _low_in_block(self, keys: Sequence[str], by: str) -> Column:
+        """A key's least value in the windows of its block; null if it is missing from any."""
+        own_runs = Window.partitionBy(*keys, "block")
+        covered_s = F.sum(F.col("last_end") - F.col("first_end") + self.slide_s).over(own_runs)
+        return F.when(covered_s == self.size_s, F.min(by).over(own_runs))
+
+
+def _clearing_the_bar(runs: DataFrame, block: list[str], key: str, by: str, n: int) -> DataFrame:
+    """Drop the runs that rank below `n` keys even when each of those is at its `_low`."""
+
+    def standing(value: str) -> Column:
+        return F.struct((-F.col(value)).alias("shortfall"), key)
+
+    whole_block = Window.partitionBy(*block)
+    is_nth_low = F.dense_rank().over(whole_block.orderBy(F.desc("_low"), key)) == n
+    return (
+        runs.withColumn("_bar", F.when(is_nth_low & F.col("_low").isNotNull(), standing("_low")))
+        .withColumn("_bar", F.max("_bar").over(whole_block))
+        .where(F.col("_bar").isNull() | (standing(by) <= F.col("_bar")))
+        .drop("_low", "_bar")
+    )
 
 
 def _edge(at: Column, sign: int) -> Column:

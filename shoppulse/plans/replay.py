@@ -14,6 +14,4 @@ def replay(
 ) -> StreamJob:
     """Stream the tables of `feeds` through the job that `define` sets up, and return it done."""
     job = StreamJob(spark, scratch_path(spark, define.__name__))
-    define(job, *(Source(feed.path(data_dir)) for feed in feeds))
-    job.run()
-    return job
+    return job.run(define, *(Source(feed.path(data_dir)) for feed in feeds))

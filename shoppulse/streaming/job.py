@@ -1,10 +1,13 @@
 """The inputs, clock and outputs that every streaming job is assembled from."""
 
+import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 from functools import partial, reduce
+from itertools import chain
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +47,7 @@ ONE_MACHINE_DEFAULTS = {
 SOURCE_FORMATS = ("parquet", "text")
 
 _END_NOTE = "markers.txt"
-_FINISHED_NOTE = "finished"
+_RULES_NOTE = "rules.txt"
 
 
 def _query_settings(spark: SparkSession) -> dict[str, str]:
@@ -85,6 +88,8 @@ class StreamJob:
     `max_delay_s` is how far behind the newest event another may arrive and still be sure to count.
     Results are written once that wait is over. With None, no event is ever too late, and results
     that depend on event time are written when the input finishes.
+
+    Callers use `run` and `result`. The other methods serve the functions that define jobs.
     """
 
     def __init__(
@@ -107,7 +112,33 @@ class StreamJob:
         self._end.create()
         self._landings: list[DataStreamWriter] = []
         self._writers: list[DataStreamWriter] = []
-        self._is_throttled = False
+
+    def run(self, define: Callable[..., None], *sources: Source, **parameters: object) -> Self:
+        """Run the job that `define(self, *sources, **parameters)` sets up, as the mode says.
+
+        If one of its queries fails, the others are stopped too.
+        """
+        self._check_unchanged(define, sources, parameters)
+        if self._has_ended():
+            log.warning("the input of %s has finished; any new event is too late", self.output.path)
+        set_up = partial(self._set_up, define, sources, parameters)
+        if self.mode is Mode.FOLLOW:
+            self._run_together(chain(*set_up()), processingTime=f"{self.trigger_s} seconds")
+            return self
+        # The end markers may share a micro-batch with the last events, but must not overtake any.
+        if self.mode is Mode.CATCH_UP or any(source.files_per_batch for source in sources):
+            for stage in set_up():
+                self._run_together(stage, availableNow=True)
+        if self.mode is Mode.FINISH:
+            self._end.write_note(_END_NOTE, clock.MARKER_LINES)
+            for stage in set_up():
+                self._run_together(stage, availableNow=True)
+        return self
+
+    def result(self, *labels: str) -> DataFrame:
+        """The rows that the outputs `labels` hold now."""
+        outputs = (read_output(self.spark, (self.output / label).path) for label in labels)
+        return reduce(DataFrame.unionByName, outputs)
 
     def read(self, feed: Feed, source: Source, needed: Sequence[str] = ()) -> DataFrame:
         """Stream a feed's events, setting aside bad lines and rows that lack a `needed` field."""
@@ -165,27 +196,24 @@ class StreamJob:
         writer = self._writer(name, rows).outputMode(output_mode)
         self._writers.append(writer.foreachBatch(handle_adaptively))
 
-    def run(self) -> None:
-        """Run all outputs as the job's mode says. If one fails, the others are stopped too."""
-        if (self.checkpoint / _FINISHED_NOTE).exists():
-            log.warning("the job in %s has finished; no further input is read", self.output.path)
-            return
-        if self.mode is Mode.FOLLOW:
-            self._run(self._landings + self._writers, processingTime=f"{self.trigger_s} seconds")
-            return
-        self._run(self._landings, availableNow=True)
-        # The end markers may share a micro-batch with the last events, but must not overtake any.
-        if self.mode is Mode.CATCH_UP or self._is_throttled:
-            self._run(self._writers, availableNow=True)
-        if self.mode is Mode.FINISH:
-            self._end.write_note(_END_NOTE, clock.MARKER_LINES)
-            self._run(self._writers, availableNow=True)
-            self.checkpoint.write_note(_FINISHED_NOTE, "")
-
-    def result(self, *labels: str) -> DataFrame:
-        """The rows that the outputs `labels` hold now."""
-        outputs = (read_output(self.spark, (self.output / label).path) for label in labels)
-        return reduce(DataFrame.unionByName, outputs)
+    def _set_up(self, define: Callable, sources: tuple, parameters: dict) -> list[list]:
+        """The writers of the job's two stages: those that land text files, and all the others."""
+        self._landings, self._writers = [], []
+        define(self, *sources, **parameters)
+        return [self._landings, self._writers]
+
+    def _check_unchanged(self, define: Callable, sources: tuple, parameters: dict) -> None:
+        """Refuse to resume under other rules, which would mix with the results so far."""
+        call = inspect.signature(define).bind(self, *sources, **parameters)
+        call.apply_defaults()
+        rules = f"{define.__name__} with {call.kwargs | {'max_delay_s': self.max_delay_s}}"
+        self.checkpoint.write_note(_RULES_NOTE, rules)
+        started_as = self.checkpoint.read_note(_RULES_NOTE)
+        if started_as != rules:
+            raise ValueError(f"{self.output.path} was started as {started_as}, not {rules}")
+
+    def _has_ended(self) -> bool:
+        return (self._end / _END_NOTE).exists()
 
     def _read_text(self, feed: Feed, source: Source) -> DataFrame:
         landed = self.checkpoint / f"landed/{feed.table}"
@@ -201,10 +229,10 @@ class StreamJob:
         return parsed.where("reason IS NULL").select(*feed.columns)
 
     def _reader(self, source: Source) -> DataStreamReader:
-        reader = self.spark.readStream.format(source.format)
-        if source.files_per_batch is None or (self._end / _END_NOTE).exists():
+        # By default Spark skips new files dated a week before the newest, as copies may be.
+        reader = self.spark.readStream.format(source.format).option("maxFileAge", "36500d")
+        if source.files_per_batch is None or self._has_ended():
             return reader
-        self._is_throttled = True
         return reader.option("maxFilesPerTrigger", source.files_per_batch)
 
     def _pattern(self, path: str) -> str:
@@ -217,7 +245,7 @@ class StreamJob:
     def _writer(self, name: str, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.option("checkpointLocation", f"{self.checkpoint.path}/query/{name}")
 
-    def _run(self, writers: list[DataStreamWriter], **trigger: str | bool) -> None:
+    def _run_together(self, writers: Iterable[DataStreamWriter], **trigger: str | bool) -> None:
         queries: list[StreamingQuery] = []
         try:
             with settings(self.spark, _query_settings(self.spark)):

@@ -1,6 +1,5 @@
 """Streaming jobs for app promotion events and ad clicks."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.analytics.ads import AD_WINDOWS, CLICK_KEY, DAILY_CAP, ClickCap, leading_clicks
@@ -13,9 +12,9 @@ from shoppulse.analytics.marketing import (
 from shoppulse.functions.time import DAY, day_start, floor_div
 from shoppulse.operators.windows import Sliding
 from shoppulse.sources.feeds import AD_CLICKS, MARKET_EVENTS
-from shoppulse.streaming.carry import Batch
+from shoppulse.streaming.carry import Batch, Step
 from shoppulse.streaming.job import Source, StreamJob
-from shoppulse.streaming.ordered import in_closing_windows, in_time_order
+from shoppulse.streaming.ordered import in_closing_windows, in_time_order, in_wall_clock_windows
 
 
 def ingest_market_events(job: StreamJob, events: Source) -> None:
@@ -33,11 +32,8 @@ def ingest_market_events(job: StreamJob, events: Source) -> None:
     job.append("events", valid)
 
 
-def _count_channels(job: StreamJob, rows: DataFrame, windows: Sliding, by_wall_clock: bool) -> None:
-    def count(batch: Batch) -> None:
-        batch.append("counts", windows.totals(batch.rows, CHANNEL_KEYS))
-
-    in_closing_windows(job, filter_not_uninstall(rows), CHANNEL_KEYS, windows, count, by_wall_clock)
+def _write_channel_counts(windows: Sliding) -> Step:
+    return lambda batch: batch.append("counts", windows.totals(batch.rows, CHANNEL_KEYS))
 
 
 def channel_behavior(job: StreamJob, events: Source, *, windows: Sliding = CHANNEL_WINDOWS) -> None:
@@ -45,8 +41,9 @@ def channel_behavior(job: StreamJob, events: Source, *, windows: Sliding = CHANN
 
     Uninstalls are left out. Writes a window's rows to `counts` once, when the window closes.
     """
-    timed = job.read(MARKET_EVENTS, events).withColumn("epoch_s", floor_div("received_ms", 1000))
-    _count_channels(job, timed, windows, by_wall_clock=False)
+    kept = filter_not_uninstall(job.read(MARKET_EVENTS, events))
+    timed = kept.withColumn("epoch_s", floor_div("received_ms", 1000))
+    in_closing_windows(job, timed, CHANNEL_KEYS, windows, _write_channel_counts(windows))
 
 
 def channel_behavior_wall_clock(
@@ -56,7 +53,8 @@ def channel_behavior_wall_clock(
 
     It needs no time in the events, and its windows close on time even while the feed is silent.
     """
-    _count_channels(job, job.read(MARKET_EVENTS, events), windows, by_wall_clock=True)
+    kept = filter_not_uninstall(job.read(MARKET_EVENTS, events))
+    in_wall_clock_windows(job, kept, CHANNEL_KEYS, windows, _write_channel_counts(windows))
 
 
 def province_ad_clicks(

@@ -25,19 +25,37 @@ from shoppulse.streaming.job import StreamJob
 
 
 def in_closing_windows(
-    job: StreamJob,
-    rows: DataFrame,
-    keys: Sequence[str],
-    windows: Sliding,
-    step: Step,
-    by_wall_clock: bool = False,
+    job: StreamJob, rows: DataFrame, keys: Sequence[str], windows: Sliding, step: Step
 ) -> None:
     """Call `step` with spans of `cnt` per key, cut down to the windows that have just closed.
 
     A watermarked aggregation does the counting. Its state holds one count per key and slide, not
-    one per key and overlapping window. A window closes with its last slide or, if that is empty,
-    with the next slide that is not. `by_wall_clock` times rows by the cluster, not by `epoch_s`.
+    one per key and overlapping window. Without a maximum delay that state could never be dropped,
+    so the events wait in files instead.
     """
+    if job.max_delay_s is not None:
+        timed = clock.watermarked(rows, "epoch_s", job.max_delay_s, job.end_markers())
+        _count_slides(job, timed, keys, windows, step)
+        return
+
+    def count_at_the_end(batch: Batch) -> None:
+        step(replace(batch, rows=windows.spans(batch.rows, keys, "epoch_s", cnt=F.count("*"))))
+
+    in_time_order(job, [rows.select(*keys, "epoch_s")], count_at_the_end)
+
+
+def in_wall_clock_windows(
+    job: StreamJob, rows: DataFrame, keys: Sequence[str], windows: Sliding, step: Step
+) -> None:
+    """Like `in_closing_windows`, with each row timed by the cluster's clock as it is read."""
+    timed = clock.on_wall_clock(rows, job.end_markers(), windows.slide_s)
+    _count_slides(job, timed, keys, windows, step)
+
+
+def _count_slides(
+    job: StreamJob, timed: DataFrame, keys: Sequence[str], windows: Sliding, step: Step
+) -> None:
+    """A window closes with its last slide or, if that is empty, with the next one that is not."""
     handovers = _handovers(job)
 
     def close_windows(batch: Batch) -> None:
@@ -53,10 +71,6 @@ def in_closing_windows(
             with handovers.turn(batch_id) as turn:
                 turn.advance(close_windows, windows.from_slides(with_events), until)
 
-    if by_wall_clock:
-        timed = clock.on_wall_clock(rows, job.end_markers(), windows.slide_s)
-    else:
-        timed = clock.watermarked(rows, "epoch_s", job.max_delay_s, job.end_markers())
     slides = timed.groupBy(*keys, *clock.tumbling(windows.slide_s)).agg(F.count("*").alias("cnt"))
     job.for_each_batch("step", slides, handle)
 
@@ -78,7 +92,7 @@ def in_time_order(job: StreamJob, streams: Sequence[DataFrame], step: Step) -> N
             since = turn.before.time
             until = max(since, _complete_through(min(newest), job.max_delay_s))
             if since != START_OF_TIME:
-                AppendTable(job.output / "too_late").commit(events.where(time <= since), batch_id)
+                _too_late(job).commit(events.where(time <= since), batch_id)
             if until != END_OF_TIME:
                 turn.hold(events.where(time > until), released_by=max(newest))
             if until > since:
@@ -110,8 +124,10 @@ def in_arrival_order(
                 if seen is not None and first <= seen:
                     raise ValueError(f"files must come in seq order, but {first} came after {seen}")
                 turn.note(last_seq=last)
-            if newest is not None:
-                events = arrived.where("seq IS NOT NULL").drop("_time")
+            events = arrived.where("seq IS NOT NULL").drop("_time")
+            if turn.before.time == END_OF_TIME:
+                _too_late(job).commit(events, batch_id)
+            elif newest is not None:
                 turn.advance(step, events, max(newest, turn.before.time))
 
     job.for_each_batch("step", _with_end(job, rows, time), handle)
@@ -121,6 +137,10 @@ def _handovers(job: StreamJob) -> Handovers:
     return Handovers(job.checkpoint / "carried", job.output)
 
 
+def _too_late(job: StreamJob) -> AppendTable:
+    return AppendTable(job.output / "too_late")
+
+
 def _with_end(job: StreamJob, rows: DataFrame, time: str) -> DataFrame:
     """Add `_time`, and otherwise empty rows at the end of time once the input has finished."""
     end = job.end_markers().select(F.lit(END_OF_TIME).alias("_time"))

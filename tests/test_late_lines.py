@@ -82,8 +82,7 @@ def test_the_change_log_is_published_as_it_goes_and_survives_restarts(spark, tmp
     def run(mode):
         job = StreamJob(spark, str(tmp_path / "out"), mode)
         source = Source(ACCESS_LOG.path(str(tmp_path)))
-        hot_url_revisions(job, source, n=3, windows=WINDOWS, lateness_s=LATENESS_S)
-        job.run()
+        job.run(hot_url_revisions, source, n=3, windows=WINDOWS, lateness_s=LATENESS_S)
         return rows_of(job.result("revisions"))
 
     requests = disordered_requests()

@@ -27,9 +27,7 @@ def run(spark, tmp_path):
             for given in inputs
         ]
         job = StreamJob(session, str(tmp_path / "out"), mode, max_delay_s)
-        define(job, *sources, **parameters)
-        job.run()
-        return job
+        return job.run(define, *sources, **parameters)
 
     return run_job
 
@@ -88,6 +86,16 @@ def test_a_displaced_payment_does_not_wait_on_into_the_next_batch(run, tmp_path)
     assert rows_of(job.result("receiptButNoPay").select("receipt_seq")) == [(2,), (3,)]
 
 
+def test_the_join_pairs_rows_across_batches_up_to_its_bounds(run, tmp_path):
+    add_file(tmp_path, ORDERS, numbered([(1, "pay", "t", 10), (2, "pay", "other", 15)]))
+    add_file(tmp_path, RECEIPTS, numbered([("t", "card", 12), ("another", "card", 15)]))
+    run(orders.pay_receipt_join, ORDERS, RECEIPTS, mode=Mode.CATCH_UP, max_delay_s=0)
+    add_file(tmp_path, ORDERS, [(3, 3, "pay", "t", 15)])
+    add_file(tmp_path, RECEIPTS, [(3, "t", "card", 15)])
+    pairs = run(orders.pay_receipt_join, ORDERS, RECEIPTS, max_delay_s=0).result("pairs")
+    assert rows_of(pairs.select("pay_seq", "receipt_seq")) == [(1, 1), (1, 3), (3, 1), (3, 3)]
+
+
 def test_rows_that_lack_a_needed_field_are_set_aside(run, tmp_path):
     add_file(tmp_path, BEHAVIOR, [view(1, None, 5), view(2, 1, None), (3, 1, None, 1, "pv", 5)])
     job = run(items.hot_items, BEHAVIOR, n=1, windows=Sliding(10, 5))
@@ -143,10 +151,33 @@ def test_a_finished_job_stays_as_it_is(run, tmp_path, caplog):
     add_file(tmp_path, LOGINS, [failure(1, 1), failure(2, 2)])
     run(logins.login_fail_pairs, LOGINS)
     add_file(tmp_path, LOGINS, [failure(3, 3)])
-    assert rows_of(run(logins.login_fail_pairs, LOGINS).result("alerts")) == [(1, 1, 2, 1, 2)]
+    job = run(logins.login_fail_pairs, LOGINS)
+    assert rows_of(job.result("alerts")) == [(1, 1, 2, 1, 2)]
+    assert rows_of(job.result("too_late").select("seq")) == [(3,)]
     assert "has finished" in caplog.text
 
 
+def test_a_job_resumes_only_under_the_rules_it_started_with(run, tmp_path):
+    add_file(tmp_path, LOGINS, [failure(1, 1)])
+    run(logins.login_fail_pattern, LOGINS, mode=Mode.CATCH_UP)
+    for define, changes in [
+        (logins.login_fail_pattern, {"times": 3}),
+        (logins.login_fail_pattern, {"max_delay_s": 5}),
+        (logins.login_fail_bursts, {}),
+    ]:
+        with pytest.raises(ValueError, match="was started as login_fail_pattern"):
+            run(define, LOGINS, **changes)
+    run(logins.login_fail_pattern, LOGINS, times=2)
+
+
+def test_a_file_copied_in_with_an_old_date_is_still_read(run, tmp_path):
+    add_file(tmp_path, LOGINS, [failure(1, 1)])
+    run(logins.login_fail_pairs, LOGINS, mode=Mode.CATCH_UP)
+    add_file(tmp_path, LOGINS, [failure(2, 2)])
+    os.utime(max((tmp_path / "login_events.parquet").iterdir()), (1e9, 1e9))
+    assert rows_of(run(logins.login_fail_pairs, LOGINS).result("alerts")) == [(1, 1, 2, 1, 2)]
+
+
 def test_a_fresh_run_refuses_the_outputs_of_another(spark, tmp_path):
     (tmp_path / "counts").mkdir()
     with pytest.raises(FileExistsError):
@@ -198,7 +229,7 @@ def test_following_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
     session = spark.newSession()
     add_file(tmp_path, BEHAVIOR, [view(1, 1, 5)])
     job = StreamJob(session, str(tmp_path / "out"), Mode.FOLLOW, max_delay_s=60, trigger_s=1)
-    traffic.unique_visitors_bitmap(job, Source(BEHAVIOR.path(str(tmp_path))))
+    source = Source(BEHAVIOR.path(str(tmp_path)))
 
     def live_counts():
         return rows_of(job.result("counts")) if (job.output / "counts").batch_ids() else []
@@ -210,7 +241,7 @@ def test_following_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
             time.sleep(0.5)
 
     with ThreadPoolExecutor(1) as pool:
-        following = pool.submit(job.run)
+        following = pool.submit(job.run, traffic.unique_visitors_bitmap, source)
         try:
             wait_for(1)
             add_file(tmp_path, BEHAVIOR, [view(2, 1, 6), view(3, 2, 7)])

@@ -112,9 +112,7 @@ def deliver_in_parts(spark, case, tables, folder, max_delay_s) -> int:
 
     def run(mode: Mode) -> StreamJob:
         job = StreamJob(spark, str(folder / "out"), mode, max_delay_s)
-        case.define(job, *(Source(feed.path(str(folder))) for feed in case.feeds))
-        job.run()
-        return job
+        return job.run(case.define, *(Source(feed.path(str(folder))) for feed in case.feeds))
 
     spark.conf.set("spark.sql.shuffle.partitions", "2")
     for parts in zip(*(chunks(tables[feed], 3) for feed in case.feeds)):
