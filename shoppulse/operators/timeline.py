@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from shoppulse.session import shuffle_partitions
 
@@ -26,7 +26,7 @@ HOT_FROM_PIECES = 4
 MIN_PIECE_ROWS = 1024
 PROBES_PER_PIECE = 16
 # Bounds the probe rows, the list of cuts and the broadcast piece totals, whatever the input size.
-MAX_PIECES = 32768
+MAX_PIECES = 8192
 
 _PIECE = "_piece"
 
@@ -138,11 +138,10 @@ class Timeline:
         if not cuts:
             return timeline
         is_hot = key.isin(*{cut["_key"] for cut in cuts})
-        # Both get the very same type, or each comparison would start by converting one of them.
+        # With the very type of the cuts, a place is not converted again for each comparison.
         place_type = places.schema["place"].dataType.toNullable()
-        cut_list = F.from_json(F.lit(json.dumps(cuts)), ArrayType(place_type))
         unplaced = rows.withColumns({"_place": place.cast(place_type), _PIECE: F.when(is_hot, 0)})
-        return replace(timeline, frame=_find_pieces(unplaced, cut_list, len(cuts)), is_hot=is_hot)
+        return replace(timeline, frame=_find_pieces(unplaced, cuts, place_type), is_hot=is_hot)
 
     @property
     def rows(self) -> DataFrame:
@@ -198,13 +197,15 @@ def _choose_cuts(places: DataFrame) -> list[dict]:
     return json.loads(probes.select(F.to_json(F.filter("probes", is_cut))).first()[0])
 
 
-def _find_pieces(rows: DataFrame, cuts: Column, cut_count: int) -> DataFrame:
+def _find_pieces(rows: DataFrame, cuts: list[dict], place_type: DataType) -> DataFrame:
     """Raise each hot row's piece from zero to the number of cuts at or before its place.
 
-    This is a binary search with one projection per step, so that it runs as generated code.
+    This is a binary search with one projection per bit, so that it runs as generated code. Each
+    holds only the cuts that it can meet, which keeps the plan that is sent to every task small.
     """
-    for power in reversed(range(cut_count.bit_length())):
-        further = F.col(_PIECE) + (1 << power)
-        is_passed = F.try_element_at(cuts, further) <= F.col("_place")
-        rows = rows.withColumn(_PIECE, F.when(is_passed, further).otherwise(F.col(_PIECE)))
+    for bit in reversed(range(len(cuts).bit_length())):
+        met_here = json.dumps(cuts[(1 << bit) - 1 :: 2 << bit])
+        cut = F.get(F.from_json(F.lit(met_here), ArrayType(place_type)), _PIECE)
+        is_passed = F.when(cut <= F.col("_place"), 1).otherwise(0)
+        rows = rows.withColumn(_PIECE, 2 * F.col(_PIECE) + is_passed)
     return rows.drop("_place")

@@ -20,15 +20,19 @@ def with_origin(text: DataFrame) -> DataFrame:
     )
 
 
+def with_place(lines: DataFrame) -> DataFrame:
+    """Add a `place` that counts up through each split, which a task reads from top to bottom."""
+    return lines.withColumn("place", F.monotonically_increasing_id())
+
+
 def number_lines(
-    lines: DataFrame, file_order: Sequence[str], first_seq: int = 0, reuse: Reuse = materialize
+    placed: DataFrame, file_order: Sequence[str], first_seq: int = 0, reuse: Reuse = materialize
 ) -> DataFrame:
-    """Number the result of `with_origin` through all its files: `(seq, file_name, line)`.
+    """Number lines with an origin and a place through all files: `(seq, file_name, line)`.
 
-    A task reads a split from top to bottom, which gives each line its place there. Only the
-    splits' line counts are sorted and summed, so the lines of a large file stay spread out.
+    Only the splits' line counts are sorted and summed, so a large file's lines stay spread out.
+    `placed` is read twice, so it must be stored or, like a micro-batch, have fixed partitions.
     """
-    placed = reuse(lines.withColumn("place", F.monotonically_increasing_id()))
     split = [*file_order, "split_start"]
     sizes = placed.groupBy(*split).agg(F.count("*").alias("size"), F.min("place").alias("top"))
     starts = Timeline.of(reuse(sizes), [], split).scan(lines_before=sum_before(F.col("size"))).rows
@@ -38,4 +42,4 @@ def number_lines(
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the files under `path`, numbered in the order of the file names."""
-    return number_lines(with_origin(spark.read.text(path)), ["file_name"])
+    return number_lines(materialize(with_place(with_origin(spark.read.text(path)))), ["file_name"])

@@ -17,11 +17,11 @@ from shoppulse.functions.fields import present
 from shoppulse.session import is_one_machine, settings
 from shoppulse.sinks.folders import Folder
 from shoppulse.sinks.tables import KeyedTable, read_output
-from shoppulse.sources.csv_lines import parse_csv
+from shoppulse.sources.csv_lines import CSV_FEEDS
 from shoppulse.sources.feeds import ACCESS_LOG, Feed
 from shoppulse.sources.text_files import with_origin
 from shoppulse.streaming import clock
-from shoppulse.streaming.landing import land_lines, read_landed_lines
+from shoppulse.streaming.landing import FAULT_COLUMNS, land_lines, read_landed
 
 log = logging.getLogger(__name__)
 
@@ -216,17 +216,16 @@ class StreamJob:
         return (self._end / _END_NOTE).exists()
 
     def _read_text(self, feed: Feed, source: Source) -> DataFrame:
+        if feed not in (ACCESS_LOG, *CSV_FEEDS.values()):
+            raise ValueError(f"{feed.table} has no text format")
         landed = self.checkpoint / f"landed/{feed.table}"
         text = with_origin(self._reader(source).load(self._pattern(source.path)))
         landing = self._writer(f"landing/{feed.table}", text)
-        self._landings.append(landing.foreachBatch(partial(land_lines, landed)))
-        lines = read_landed_lines(landed)
-        if feed is ACCESS_LOG:
-            return lines.select(*feed.columns)
-        parsed = parse_csv(lines, feed)
-        invalid = parsed.where("reason IS NOT NULL")
-        self.set_aside(feed, invalid.select(*lines.columns, "reason", "bad_field"))
-        return parsed.where("reason IS NULL").select(*feed.columns)
+        self._landings.append(landing.foreachBatch(partial(land_lines, landed, feed)))
+        rows = read_landed(landed, feed)
+        if feed is not ACCESS_LOG:
+            self.set_aside(feed, rows.where(present("reason")).select("seq", *FAULT_COLUMNS))
+        return rows.where(~present("reason")).select(*feed.columns)
 
     def _reader(self, source: Source) -> DataStreamReader:
         # By default Spark skips new files dated a week before the newest, as copies may be.

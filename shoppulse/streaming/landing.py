@@ -1,28 +1,38 @@
-"""A first stage for text feeds that gives each line its arrival position.
+"""A first stage for text feeds that gives each line its arrival position and its types.
 
 A streaming plan cannot number lines, so new files are numbered per micro-batch and stored as
 Parquet. The job proper streams that table.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shoppulse.functions.fields import present
 from shoppulse.session import caching
 from shoppulse.sinks.folders import Folder
 from shoppulse.sinks.tables import AppendTable
-from shoppulse.sources.text_files import number_lines
+from shoppulse.sources.csv_lines import parse_csv
+from shoppulse.sources.feeds import ACCESS_LOG, Feed
+from shoppulse.sources.text_files import number_lines, with_place
 
+# What is kept of an invalid CSV line, besides its `seq`.
+FAULT_COLUMNS = {"file_name": "string", "line": "string", "reason": "string", "bad_field": "bigint"}
 
-def land_lines(folder: Folder, lines: DataFrame, batch_id: int) -> None:
+
+def land_lines(folder: Folder, feed: Feed, lines: DataFrame, batch_id: int) -> None:
     """Store a micro-batch of lines, numbered on from the last batch, older files first."""
     table = AppendTable(folder)
     first_seq = table.mark_before(batch_id) or 0
     with caching() as cache:
-        numbered = number_lines(lines, ["file_time", "file_name"], first_seq, reuse=cache)
-        table.commit(numbered, batch_id, mark=first_seq + numbered.count())
+        rows = number_lines(with_place(lines), ["file_time", "file_name"], first_seq, reuse=cache)
+        if feed is not ACCESS_LOG:
+            if_invalid = F.when(present("reason"), F.col("line"))
+            rows = parse_csv(rows, feed).withColumn("line", if_invalid)
+        table.commit(rows, batch_id, mark=first_seq + lines.count())
 
 
-def read_landed_lines(folder: Folder) -> DataFrame:
-    """The stream of lines that `land_lines` stores. A batch arrives whole."""
+def read_landed(folder: Folder, feed: Feed) -> DataFrame:
+    """The stream of rows that `land_lines` stores. A batch arrives whole."""
     folder.create()
-    reader = folder.spark.readStream.schema("seq bigint, file_name string, line string")
-    return reader.option("recursiveFileLookup", True).parquet(folder.path)
+    schema = Feed(feed.table, feed.columns | FAULT_COLUMNS).schema
+    return folder.spark.readStream.schema(schema).parquet(folder.path, recursiveFileLookup=True)
