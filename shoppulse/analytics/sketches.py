@@ -2,26 +2,19 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.analytics.traffic import visitor_events
+from shoppulse.analytics.traffic import audience_sketch, visitor_events
 from shoppulse.analytics.urls import filter_get_requests
 from shoppulse.functions.fields import present
 from shoppulse.functions.time import HOUR, SHOP_ZONE, local_day, window_end
 
-# HyperLogLog sketches of 2^14 registers: at most 16 KB, with a standard error of 0.8%.
-AUDIENCE_PRECISION = 14
 # A frequent-items sketch of c counters undercounts by at most 3.5/c of all rows. This many for
 # each possible heavy hitter keep that well under a quarter of the threshold.
 COUNTERS_PER_HITTER = 20
 
 
-def audience_sketch() -> Column:
-    """An aggregate that sketches a group's distinct users."""
-    return F.hll_sketch_agg("user_id", AUDIENCE_PRECISION)
-
-
 def audience_summaries(behavior: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
     """One `audience` sketch and an exact `event_cnt` for each category and hour."""
     return (

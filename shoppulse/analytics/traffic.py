@@ -18,6 +18,8 @@ PAGE_VIEW = "pv"
 PURCHASE = "buy"
 VISITOR_WINDOWS = Sliding(size_s=HOUR, slide_s=5 * MINUTE)
 BITMAP_SIZES = (8, 16, 24, 29)
+# HyperLogLog sketches of 2^14 registers: at most 16 KB, with a standard error of 0.8%.
+AUDIENCE_PRECISION = 14
 
 
 def filter_page_views(behavior: DataFrame) -> DataFrame:
@@ -78,10 +80,15 @@ def page_views_salted(behavior: DataFrame, size_s: int = HOUR, shards: int = 4)
     return partial.groupBy("window_end").agg(*shard_totals(shards))
 
 
-def unique_visitors(behavior: DataFrame, size_s: int = HOUR) -> DataFrame:
-    """The exact number of distinct users per window: `(window_end, cnt)`."""
-    windows = visitor_events(behavior).groupBy(window_end("epoch_s", size_s))
-    return windows.agg(F.count_distinct("user_id").alias("cnt"))
+def audience_sketch() -> Column:
+    """An aggregate that sketches a group's distinct users."""
+    return F.hll_sketch_agg("user_id", AUDIENCE_PRECISION)
+
+
+def unique_visitors(behavior: DataFrame, size_s: int = HOUR, approx: bool = False) -> DataFrame:
+    """Distinct users per window: `(window_end, cnt)`. `approx` shuffles sketches, not users."""
+    count = F.hll_sketch_estimate(audience_sketch()) if approx else F.count_distinct("user_id")
+    return visitor_events(behavior).groupBy(window_end("epoch_s", size_s)).agg(count.alias("cnt"))
 
 
 def visitor_positions(behavior: DataFrame, size_s: int, bits: int) -> DataFrame:

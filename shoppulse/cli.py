@@ -92,6 +92,10 @@ def build_parser() -> argparse.ArgumentParser:
     queries = commands.add_parser("query", help="run a ready-made query on a folder of tables")
     queries.set_defaults(run=_run_batch)
     _add_jobs(queries, all_plans(), _result_options())
+
+    show = commands.add_parser("show", parents=[_result_options()], help="show a job's output")
+    show.add_argument("path", help="the folder of one output table")
+    show.set_defaults(run=_run_batch, job=read_output)
     return parser
 
 

@@ -15,6 +15,8 @@ from shoppulse.sinks.folders import Folder
 
 REGULARIZATION = 0.01
 TOLERANCE = 1e-4
+# Beyond this, digits depend on the order in which tasks finished, and would differ between runs.
+SCORE_DIGITS = 10
 
 
 def features(expressions: Sequence[str]) -> Column:
@@ -49,7 +51,7 @@ def load(spark: SparkSession, path: str) -> LogisticRegressionModel:
 def score(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
     """Replace `features` by `score`, the model's probability of a true label."""
     kept = [name for name in rows.columns if name != "features"]
-    probability = vector_to_array(F.col("probability"))[1]
+    probability = F.bround(vector_to_array(F.col("probability"))[1], SCORE_DIGITS)
     return model.transform(_vectorized(rows)).select(*kept, probability.alias("score"))
 
 

@@ -51,6 +51,6 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
 
 def _fit(points: DataFrame, segments: int) -> KMeansModel:
-    clustering = KMeans(k=segments, weightCol="count", maxIter=MAX_ITERATIONS)
+    clustering = KMeans(k=segments, weightCol="count", initSteps=segments, maxIter=MAX_ITERATIONS)
     models = [clustering.setSeed(start).fit(points) for start in range(STARTS)]
     return min(models, key=lambda model: model.summary.trainingCost)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from shoppulse.analytics import traffic
 from shoppulse.analytics.journeys import VISIT_GAP_S
-from shoppulse.analytics.sketches import audience_sketch
 from shoppulse.functions.fields import holds
 from shoppulse.functions.hashing import POSITION_BITS, bitmap_position
 from shoppulse.functions.time import HOUR, local_day
@@ -93,7 +92,7 @@ def unique_visitors_approx(job: StreamJob, behavior: Source, *, size_s: int = HO
         .groupBy(*clock.tumbling(size_s))
         .agg(
             F.count("*").alias("event_cnt"),
-            F.hll_sketch_estimate(audience_sketch()).alias("visitors"),
+            F.hll_sketch_estimate(traffic.audience_sketch()).alias("visitors"),
         )
     )
     job.append("counts", counts.drop("window"))
@@ -140,7 +139,7 @@ def unique_visitors_running(
         readings = lookup_join(gains, starts, ["window_end"], "left")
         total = F.col("cnt") + F.coalesce("start", F.lit(0))
         batch.append("readings", readings.select("seq", "window_end", total.alias("cnt")))
-        bitmap.commit(firsts.drop("seq"), batch.id)
+        bitmap.commit(firsts.drop("seq").hint("rebalance", "window_end"), batch.id)
 
     in_arrival_order(job, _visitor_events(job, behavior), read_counter)
 

@@ -50,3 +50,5 @@ def test_a_query_is_shown_unless_it_has_an_output(spark, tmp_path, capsys):
     add_file(tmp_path, BEHAVIOR, [(1, 1, 1, 1, "pv", 5)])
     run(f"query unique_visitors --data-dir {tmp_path}")
     assert "3600" in capsys.readouterr().out
+    run(f"show {BEHAVIOR.path(str(tmp_path))}")
+    assert "category_id" in capsys.readouterr().out

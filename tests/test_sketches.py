@@ -2,16 +2,19 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from shoppulse.analytics import payments, sketches
+from shoppulse.analytics.traffic import unique_visitors
 from shoppulse.batch.publish import store_audiences
 from shoppulse.batch.visitor_memory import mark_returning_visitors
-from shoppulse.plans import traffic
+from shoppulse.plans import traffic, urls
 from shoppulse.sources.feeds import BEHAVIOR, ORDERS, RECEIPTS
+from tests.awkward import make_tables, write_tables
 from tests.support import events, rows_of
 
 DAY = 86400
@@ -33,6 +36,44 @@ def is_near(estimate: int, exact: int) -> bool:
     return estimate >= 1 and abs(estimate - exact) <= max(2, 0.05 * exact)
 
 
+def shop_day(time: int) -> date:
+    return date(1970, 1, 1) + timedelta(days=(time + 8 * 3600) // DAY)
+
+
+def test_on_a_few_dirty_events_reach_and_return_visits_are_exact(spark, tmp_path):
+    rows = make_tables()[BEHAVIOR]
+    folder = str(write_tables(tmp_path, {BEHAVIOR: rows}))
+    audiences, user_days = defaultdict(list), Counter()
+    for _, user, _, category, _, time in rows:
+        if user is not None and time is not None:
+            user_days[shop_day(time), user] += 1
+            for day in (None, shop_day(time)):
+                audiences[category, day].append(user)
+
+    assert rows_of(traffic.category_reach_summaries(spark, folder)) == in_order(
+        (category, day, len(users), len(set(users)))
+        for (category, day), users in audiences.items()
+        if category is not None
+    )
+    assert rows_of(traffic.returning_visitor_filter(spark, folder)) == in_order(
+        (day, user, count, any(other == user and past < day for past, other in user_days))
+        for (day, user), count in user_days.items()
+    )
+
+
+def test_on_a_few_dirty_lines_heavy_hitters_are_exact(spark, tmp_path):
+    folder = str(write_tables(tmp_path, make_tables()))
+    requests = rows_of(urls.filter_get_requests(spark, folder).select("ts", "url"))
+    totals = Counter(shop_day(time) for time, _ in requests)
+    counts = Counter((shop_day(time), url) for time, url in requests)
+    exact = {(day, url, count, totals[day]) for (day, url), count in counts.items()}
+
+    def taking(share: float) -> set:
+        return {row for row in exact if row[2] >= share * row[3]}
+
+    assert taking(0.01) <= set(rows_of(urls.heavy_hitter_urls(spark, folder))) <= taking(0.005)
+
+
 def test_hourly_visitor_estimates_hold_for_small_and_large_audiences(spark, tmp_path):
     audiences = [1, 40, 3000, 200_000]
     for day, users in enumerate(audiences):
@@ -40,6 +81,8 @@ def test_hourly_visitor_estimates_hold_for_small_and_large_audiences(spark, tmp_
     rows = rows_of(traffic.unique_visitors_approx(spark, str(tmp_path)))
     assert [event_cnt for _, event_cnt, _ in rows] == sorted(audiences * 2)
     assert all(is_near(visitors, event_cnt) for _, event_cnt, visitors in rows)
+    stored = rows_of(unique_visitors(BEHAVIOR.read(spark, str(tmp_path)), approx=True))
+    assert all(map(is_near, (visitors for _, visitors in stored), sorted(audiences * 2)))
 
 
 def test_reach_comes_from_small_stored_summaries_and_counts_a_user_once(spark, tmp_path):
