@@ -10,7 +10,7 @@ a visitor and mistakes about one new visitor in a thousand for a returning one.
 import json
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.analytics.traffic import visitor_events
@@ -41,92 +41,87 @@ class _Filters:
 
 
 def mark_returning_visitors(
-    behavior: DataFrame, target: str, *, zone: str = SHOP_ZONE
+    behavior: DataFrame, target: str, *, zone: str = SHOP_ZONE, open_days: int = 3
 ) -> DataFrame:
     """Mark each day's visitors as seen before or not, and extend the memory stored at `target`.
 
-    Give it whole days, in order. A run starts from the memory as it stood before its first day, so
-    it can be repeated. Returns `(day, user_id, event_cnt, seen_before)`.
+    The memory keeps the bits of its last `open_days` days apart, so those can be run again or get
+    late events. On older days, stragglers may be taken for returning visitors. Returns
+    `(day, user_id, event_cnt, seen_before)`.
     """
     visits = materialize(
         visitor_events(behavior)
         .groupBy(local_day("epoch_s", zone), "user_id")
         .agg(F.count("*").alias("event_cnt"))
     )
-    first_day, last_day, visitors = visits.agg(
-        F.min(F.unix_date("day")), F.max(F.unix_date("day")), F.count_distinct("user_id")
-    ).first()
+    last_day, visitors = visits.agg(F.max(F.unix_date("day")), F.count_distinct("user_id")).first()
     if not visitors:
         return visits.withColumn("seen_before", F.lit(False))
 
     memory = Folder(behavior.sparkSession, target)
-    stored = _memory_before(memory, first_day)
+    stored = memory.newest_batch() if memory.batch_ids() else None
     filters = _Filters(**json.loads(stored.read_note(_FILTERS_NOTE))) if stored else _Filters()
     filters.make_room(visitors)
 
-    daily_bits = _bits_of(visits, filters.sizes[-1]).groupBy(*_BLOCK, "day").agg(*_merged_words())
-    stored_bits = daily_bits.drop("day").limit(0)
+    probes = _probes(visits, filters.sizes)
+    bits = _bits_to_set(probes, newest_filter=filters.sizes[-1])
     if stored:
-        stored_bits = behavior.sparkSession.read.parquet(stored.path)
-    marked = materialize(_look_up(visits, daily_bits, stored_bits, filters.sizes))
+        bits = bits.unionByName(behavior.sparkSession.read.parquet(stored.path))
+    days = materialize(_blocks_by_day(bits))
+    marked = materialize(_look_up(probes, days))
 
     filters.room -= marked.where("NOT seen_before").count()
-    blocks = stored_bits.unionByName(daily_bits.drop("day")).groupBy(*_BLOCK).agg(*_merged_words())
-    with memory.new_batch(last_day) as draft:
-        blocks.write.mode("append").parquet(draft.path)
+    with memory.new_batch() as draft:
+        _folded(days, through_day=last_day - open_days).write.mode("append").parquet(draft.path)
         draft.write_note(_FILTERS_NOTE, json.dumps(asdict(filters)))
     return marked
 
 
-def _memory_before(memory: Folder, day: int) -> Folder | None:
-    """Each version of the memory is numbered by the last day in it, counted from the epoch."""
-    earlier = [number for number in memory.batch_ids() if number < day]
-    return memory.batch(earlier[-1]) if earlier else None
-
-
-def _block_of(filter_blocks: int) -> Column:
-    return F.pmod(F.xxhash64("user_id"), F.lit(filter_blocks))
-
-
-def _bit_of(word: str) -> Column:
-    return F.expr(f"shiftleft(1L, CAST(pmod(xxhash64('{word}', user_id), 64) AS INT))")
-
-
-def _bits_of(visits: DataFrame, filter_blocks: int) -> DataFrame:
-    return visits.select(
-        F.lit(filter_blocks).cast("long").alias("filter_blocks"),
-        _block_of(filter_blocks).alias("block"),
-        "day",
-        *(_bit_of(word).alias(word) for word in WORDS),
+def _probes(visits: DataFrame, sizes: list[int]) -> DataFrame:
+    """Each visit with its block in every filter, and its one bit in each word."""
+    bits = {
+        word: F.expr(f"shiftleft(1L, CAST(pmod(xxhash64('{word}', user_id), 64) AS INT))")
+        for word in WORDS
+    }
+    return (
+        visits.withColumn("filter_blocks", F.explode(F.lit(sizes).cast("array<long>")))
+        .withColumn("block", F.pmod(F.xxhash64("user_id"), "filter_blocks"))
+        .withColumns(bits)
     )
 
 
-def _merged_words() -> list[Column]:
-    return [F.bit_or(word).alias(word) for word in WORDS]
+def _bits_to_set(probes: DataFrame, newest_filter: int) -> DataFrame:
+    is_newest = F.col("filter_blocks") == newest_filter
+    words = (F.when(is_newest, F.col(word)).otherwise(0).alias(word) for word in WORDS)
+    return probes.select(*_BLOCK, "day", *words)
 
 
-def _look_up(
-    visits: DataFrame, daily_bits: DataFrame, stored_bits: DataFrame, sizes: list[int]
-) -> DataFrame:
-    """Test visits against the bits set on this run's earlier days, and against stored filters."""
+def _blocks_by_day(bits: DataFrame) -> DataFrame:
+    """The bits that each day set in each block, and those set `before` that day."""
     earlier_days = (
         Window.partitionBy(*_BLOCK).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     )
-    bits_before = daily_bits.select(
-        *_BLOCK, "day", *(F.bit_or(word).over(earlier_days).alias(word) for word in WORDS)
+    before = (F.coalesce(F.bit_or(word).over(earlier_days), F.lit(0)).alias(word) for word in WORDS)
+    days = bits.groupBy(*_BLOCK, "day").agg(*(F.bit_or(word).alias(word) for word in WORDS))
+    return days.withColumn("before", F.struct(*before))
+
+
+def _look_up(probes: DataFrame, days: DataFrame) -> DataFrame:
+    has_all_bits = F.least(*(F.col(word).bitwiseAND(F.col("before")[word]) != 0 for word in WORDS))
+    return (
+        probes.join(days.drop(*WORDS), [*_BLOCK, "day"])
+        .groupBy("day", "user_id", "event_cnt")
+        .agg(F.bool_or(has_all_bits).alias("seen_before"))
     )
-    marked = _test(visits.withColumn("seen_before", F.lit(False)), bits_before, sizes[-1], ["day"])
-    for size in sizes:
-        marked = _test(marked, stored_bits, size, [])
-    return marked
 
 
-def _test(marked: DataFrame, blocks: DataFrame, size: int, also_on: list[str]) -> DataFrame:
-    one_filter = blocks.where(F.col("filter_blocks") == size)
-    has_all_bits = F.least(*(F.col(word).bitwiseAND(_bit_of(word)) != 0 for word in WORDS))
+def _folded(days: DataFrame, through_day: int) -> DataFrame:
+    """The memory to store: each bit once, with a block's closed days merged into its first."""
+    new_bits = (F.expr(f"bit_or({word} & ~before.{word})").alias(word) for word in WORDS)
+    open_day = F.when(F.unix_date("day") > through_day, F.col("day")).alias("open_day")
     return (
-        marked.withColumn("block", _block_of(size))
-        .join(one_filter, ["block", *also_on], "left")
-        .withColumn("seen_before", F.col("seen_before") | has_all_bits.eqNullSafe(True))
-        .select(*marked.columns)
+        days.groupBy(*_BLOCK, open_day)
+        .agg(F.min("day").alias("day"), *new_bits)
+        .where(F.greatest(*(F.col(word) != 0 for word in WORDS)))
+        .drop("open_day")
     )

@@ -4,8 +4,10 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.analytics import payments, sketches
@@ -15,7 +17,7 @@ from shoppulse.batch.visitor_memory import mark_returning_visitors
 from shoppulse.plans import traffic, urls
 from shoppulse.sources.feeds import BEHAVIOR, ORDERS, RECEIPTS
 from tests.awkward import make_tables, write_tables
-from tests.support import events, rows_of
+from tests.support import events, in_order, rows_of
 
 DAY = 86400
 
@@ -119,19 +121,28 @@ def test_lag_quantiles_are_close_in_rank(spark):
         assert value in lags[low:high]
 
 
-def test_the_visitor_memory_forgets_nobody_and_grows_with_the_audience(spark, tmp_path):
-    def mark(*days):
-        behavior = visits(spark, *days[0])
-        for day in days[1:]:
-            behavior = behavior.union(visits(spark, *day))
-        return rows_of(mark_returning_visitors(behavior, str(tmp_path)))
+def marked_days(spark, target, *days):
+    """One run of the visitor memory on `visits` of several days."""
+    behavior = reduce(DataFrame.union, (visits(spark, *day) for day in days))
+    return rows_of(mark_returning_visitors(behavior, str(target)))
+
+
+def test_stragglers_and_reruns_do_not_disturb_the_visitor_memory(spark, tmp_path):
+    marked_days(spark, tmp_path, (100, 1, 2))
+    reset_clock, yesterday, today = (0, 9, 1), (100, 2, 2), (101, 1, 4)
+    for _ in range(2):
+        marked = marked_days(spark, tmp_path, reset_clock, yesterday, today)
+        assert [user for _, user, _, seen_before in marked if not seen_before] == [9, 2, 3, 4]
+    marked = marked_days(spark, tmp_path, (200, 1, 9))
+    assert [user for _, user, _, seen_before in marked if seen_before] == [1, 2, 3, 4, 9]
 
-    marked = mark((0, 0, 500)) + mark((1, 400, 500))
-    last_run = (2, 800, 20_000), (5, 0, 40_000)
-    assert mark(*last_run) == (repeated := mark(*last_run))
+
+def test_the_visitor_memory_forgets_nobody_and_grows_with_the_audience(spark, tmp_path):
+    runs = [[(0, 0, 500)], [(1, 400, 500)], [(2, 800, 20_000), (5, 0, 40_000)], [(30, 0, 1)]]
+    marked = [row for days in runs for row in marked_days(spark, tmp_path, *days)]
 
     first_days, new, mistaken = {}, Counter(), Counter()
-    for day, user, event_cnt, seen_before in marked + repeated:
+    for day, user, event_cnt, seen_before in marked:
         assert event_cnt == 2
         if first_days.setdefault(user, day) < day:
             assert seen_before
