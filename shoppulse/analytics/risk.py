@@ -12,6 +12,7 @@ from shoppulse.functions.time import local_day
 from shoppulse.operators.graphs import nearest_sources
 from shoppulse.operators.joins import lookup_join
 from shoppulse.operators.windows import Sliding
+from shoppulse.session import materialize
 
 
 def _blacklisted_days(clicks: DataFrame, cap: ClickCap) -> DataFrame:
@@ -27,7 +28,8 @@ def hot_items_without_fraud(
 ) -> DataFrame:
     """The hot-item ranking without the views of users who flooded an ad on the same day."""
     views = item_views(behavior).withColumn("day", local_day("epoch_s", cap.zone))
-    blacklist = _blacklisted_days(clicks, cap).withColumn("blacklisted", F.lit(True))
+    # Once it is stored, Spark knows its size, and need not shuffle the views if it is small.
+    blacklist = materialize(_blacklisted_days(clicks, cap)).withColumn("blacklisted", F.lit(True))
     spans = windows.spans(
         lookup_join(views, blacklist, ["user_id", "day"], "left"),
         ["item_id"],

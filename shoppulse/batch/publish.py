@@ -100,6 +100,9 @@ def close_books(
 
 
 def store_audiences(behavior: DataFrame, target: str, *, zone: str = SHOP_ZONE) -> DataFrame:
-    """Store a small audience summary per category and hour, replacing the hours covered."""
+    """Store a small audience summary per category and hour, replacing the hours covered.
+
+    Give it all events of those hours: a summary is replaced, not added to.
+    """
     summaries = sketches.audience_summaries(behavior, zone)
     return replace_by_day(summaries, target, keys=["day", "window_end", "category_id"])

@@ -20,11 +20,12 @@ def lookup_join(
 
     Adaptive execution broadcasts `lookup` if it measures it to be small, and otherwise splits the
     partitions of hot keys. It only splits them when the join has shuffles of its own, shared with
-    no aggregation before or after. Joining on the keys packed into a struct ensures that.
+    no aggregation before or after. Null-safe equality ensures that, as Spark then partitions by
+    expressions derived from the keys.
     """
-    values = [name for name in lookup.columns if name not in keys]
-    packed = lookup.select(F.struct(*keys).alias("_lookup_key"), *values)
-    return rows.join(packed, F.struct(*keys) == F.col("_lookup_key"), how).drop("_lookup_key")
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(lookup.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
 def interval_join(

@@ -119,10 +119,10 @@ class StreamJob:
         If one of its queries fails, the others are stopped too.
         """
         self._check_unchanged(define, sources, parameters)
+        set_up = partial(self._set_up, define, sources, parameters)
         if self._has_ended():
             log.warning("the input of %s has finished; any new event is too late", self.output.path)
-        set_up = partial(self._set_up, define, sources, parameters)
-        if self.mode is Mode.FOLLOW:
+        elif self.mode is Mode.FOLLOW:
             self._run_together(chain(*set_up()), processingTime=f"{self.trigger_s} seconds")
             return self
         # The end markers may share a micro-batch with the last events, but must not overtake any.
