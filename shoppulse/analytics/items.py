@@ -10,6 +10,7 @@ from shoppulse.operators.windows import Sliding
 
 ITEM_WINDOWS = Sliding(size_s=HOUR, slide_s=5 * MINUTE)
 
+# The method of `operators.windows` in SQL. Even a hot item has only two rows per slide to sort.
 HOT_ITEMS_FUNCTION = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION hot_items(
     n INT DEFAULT 5,
@@ -27,15 +28,27 @@ WITH slides AS (
     )
     GROUP BY item_id, first_end
 ),
-counts AS (
-    SELECT window_end, item_id, sum(views) AS cnt
+changes AS (
+    SELECT item_id, changes_at, change
     FROM slides
-    LATERAL VIEW explode(sequence(first_end, first_end + size_s - slide_s, slide_s)) AS window_end
-    GROUP BY window_end, item_id
+    LATERAL VIEW stack(2, first_end, views, first_end + size_s, -views) AS changes_at, change
+),
+runs AS (
+    SELECT item_id, changes_at AS first_end, lead(changes_at - slide_s) OVER in_order AS last_end,
+           sum(change) OVER in_order AS cnt
+    FROM changes
+    WINDOW in_order AS (PARTITION BY item_id ORDER BY changes_at)
+),
+contenders AS (
+    SELECT *, row_number() OVER (PARTITION BY first_end, last_end ORDER BY cnt DESC, item_id) AS nth
+    FROM runs
+    WHERE cnt > 0 AND first_end <= last_end
 ),
 ranked AS (
     SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS place
-    FROM counts
+    FROM contenders
+    LATERAL VIEW explode(sequence(first_end, last_end, slide_s)) AS window_end
+    WHERE nth <= n
 )
 SELECT window_end, place, item_id, cnt
 FROM ranked
