@@ -106,6 +106,8 @@ class StreamJob:
         self.mode = Mode(mode)
         self.max_delay_s = max_delay_s
         self.trigger_s = trigger_s
+        if max_delay_s is not None and max_delay_s < 0:
+            raise ValueError(f"the maximum delay cannot be negative, got {max_delay_s}")
         if self.output.names() and not self.checkpoint.exists():
             raise FileExistsError(f"{output} holds data but no checkpoint; use a new folder")
         self._end = self.checkpoint / "end-of-input"
@@ -164,11 +166,21 @@ class StreamJob:
         timed = clock.watermarked(rows, time, self.max_delay_s, self.end_markers())
         return timed.where(clock.is_event())
 
+    def warn_if_never_due(self) -> None:
+        """Point out a run in which results that wait for event time can never be written."""
+        if self.mode is Mode.FOLLOW and self.max_delay_s is None:
+            log.warning("without a maximum delay, this job writes no results until it is finished")
+
     def append(self, label: str, rows: DataFrame) -> None:
         """Write each final row of a stream exactly once to the output `label`."""
         writer = self._writer(label, rows).format("parquet")
         self._writers.append(writer.option("path", (self.output / label).path))
 
+    def append_closed(self, label: str, rows: DataFrame) -> None:
+        """Write each row of an aggregation `on_event_time` once, when its window closes."""
+        self.warn_if_never_due()
+        self.append(label, rows.drop("window", "session_window"))
+
     def set_aside(self, feed: Feed, rows: DataFrame) -> None:
         """Keep unusable rows of a feed, which carry a `reason`, under `quarantine/<table>`."""
         self.append(f"quarantine/{feed.table}", rows)

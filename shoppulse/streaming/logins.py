@@ -111,4 +111,4 @@ def login_spraying_addresses(
             F.max("last_ts").alias("last_ts"),
         )
     )
-    job.append("alerts", addresses.where(F.col("account_cnt") >= min_accounts).drop("window"))
+    job.append_closed("alerts", addresses.where(F.col("account_cnt") >= min_accounts))

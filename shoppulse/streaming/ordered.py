@@ -82,6 +82,7 @@ def in_time_order(job: StreamJob, streams: Sequence[DataFrame], step: Step) -> N
     files, written once, which costs far less per event than the state store. Events older than a
     time already passed go to the output `too_late`.
     """
+    job.warn_if_never_due()
     handovers = _handovers(job)
 
     def handle(arrived: DataFrame, batch_id: int) -> None:

@@ -32,7 +32,7 @@ def page_views(job: StreamJob, behavior: Source, *, size_s: int = HOUR) -> None:
     Writes a window's total to `counts` once, when the window closes.
     """
     counts = _views(job, behavior).groupBy(*clock.tumbling(size_s)).agg(F.count("*").alias("cnt"))
-    job.append("counts", counts.drop("window"))
+    job.append_closed("counts", counts)
 
 
 def page_views_sharded(
@@ -49,7 +49,7 @@ def page_views_sharded(
         .groupBy("window", "window_end")
         .agg(*traffic.shard_totals(shards))
     )
-    job.append("counts", counts.drop("window"))
+    job.append_closed("counts", counts)
 
 
 def page_views_on_time(job: StreamJob, behavior: Source, *, size_s: int = HOUR) -> None:
@@ -79,7 +79,7 @@ def unique_visitors(job: StreamJob, behavior: Source, *, size_s: int = HOUR) ->
         .groupBy("window", "window_end")
         .agg(F.count("*").alias("cnt"))
     )
-    job.append("counts", counts.drop("window"))
+    job.append_closed("counts", counts)
 
 
 def unique_visitors_approx(job: StreamJob, behavior: Source, *, size_s: int = HOUR) -> None:
@@ -95,7 +95,7 @@ def unique_visitors_approx(job: StreamJob, behavior: Source, *, size_s: int = HO
             F.hll_sketch_estimate(traffic.audience_sketch()).alias("visitors"),
         )
     )
-    job.append("counts", counts.drop("window"))
+    job.append_closed("counts", counts)
 
 
 def unique_visitors_bitmap(
@@ -162,7 +162,7 @@ def visit_sessions(job: StreamJob, behavior: Source, *, gap_s: int = VISIT_GAP_S
             F.count_if(holds("behavior", traffic.PURCHASE)).alias("buys"),
         )
     )
-    job.append("visits", visits.drop("session_window"))
+    job.append_closed("visits", visits)
 
 
 def dedup_behavior(job: StreamJob, behavior: Source) -> None:

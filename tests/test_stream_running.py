@@ -184,6 +184,28 @@ def test_a_fresh_run_refuses_the_outputs_of_another(spark, tmp_path):
         StreamJob(spark, str(tmp_path))
 
 
+def test_settings_that_cannot_work_are_refused(spark, run, tmp_path):
+    with pytest.raises(ValueError, match="negative"):
+        StreamJob(spark, str(tmp_path), max_delay_s=-1)
+    with pytest.raises(ValueError, match="format"):
+        Source(str(tmp_path), "csv")
+    with pytest.raises(ValueError, match="no text format"):
+        run(marketing.channel_behavior, Source(str(tmp_path), "text"))
+
+
+@pytest.mark.parametrize(
+    ("define", "waits"),
+    [(traffic.page_views, True), (items.hot_items, True), (traffic.unique_visitors_bitmap, False)],
+)
+def test_following_without_a_delay_warns_if_results_would_wait(
+    spark, tmp_path, caplog, define, waits
+):
+    add_file(tmp_path, BEHAVIOR, [])
+    job = StreamJob(spark, str(tmp_path / "out"), Mode.FOLLOW)
+    define(job, Source(BEHAVIOR.path(str(tmp_path))))
+    assert ("writes no results" in caplog.text) == waits
+
+
 def test_files_out_of_arrival_order_fail_the_job(run, tmp_path):
     add_file(tmp_path, LOGINS, [failure(5, 1)])
     run(logins.login_fail_pairs, LOGINS, mode=Mode.CATCH_UP)
