@@ -22,7 +22,11 @@ RETURN
 WITH slides AS (
     SELECT item_id, first_end, count(*) AS views
     FROM (
-        SELECT item_id, epoch_s - pmod(epoch_s, slide_s) + slide_s AS first_end
+        SELECT item_id, CASE
+            WHEN slide_s > 0 AND size_s > 0 AND size_s % slide_s = 0
+            THEN epoch_s - pmod(epoch_s, slide_s) + slide_s
+            ELSE raise_error('size_s must be a positive multiple of slide_s')
+        END AS first_end
         FROM user_behavior
         WHERE behavior = 'pv' AND item_id IS NOT NULL AND epoch_s IS NOT NULL
     )
@@ -84,7 +88,8 @@ def hot_items(behavior: DataFrame, n: int = 5, windows: Sliding = ITEM_WINDOWS)
 def offer_to_sql(behavior: DataFrame) -> None:
     """Give the session's SQL users the view `user_behavior` and the table function `hot_items`.
 
-    They can then run `SELECT * FROM hot_items(10)`, or `hot_items(n => 3, slide_s => 60)`.
+    They can then run `SELECT * FROM hot_items(10)`, or `hot_items(n => 3, slide_s => 60)`. A size
+    that is no multiple of the slide is refused.
     """
     behavior.createOrReplaceTempView("user_behavior")
     behavior.sparkSession.sql(HOT_ITEMS_FUNCTION)
@@ -130,6 +135,8 @@ def hot_item_streaks(ranking: DataFrame, windows: Sliding = ITEM_WINDOWS) -> Dat
 
 def rising_items(behavior: DataFrame, n: int = 5, windows: Sliding = ITEM_WINDOWS) -> DataFrame:
     """Each window's `n` items that gained most views on the window one length earlier."""
+    if windows.size_s % windows.slide_s:
+        raise ValueError(f"no window of {windows} ends one length before another")
 
     def shifted(seconds: int, **measures: Column) -> Column:
         ends = ((F.col(end) + seconds).alias(end) for end in ("first_end", "last_end"))

@@ -8,7 +8,7 @@ small delay. A window has *closed* once the watermark reaches its end, and takes
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoppulse.functions.time import HOUR, MINUTE, floor_to, window_end
+from shoppulse.functions.time import HOUR, MINUTE, window_end
 from shoppulse.operators.arrival import START_OF_TIME, with_time_reached
 from shoppulse.operators.joins import lookup_join
 from shoppulse.operators.ranking import top_n
@@ -69,7 +69,7 @@ def late_requests(
 def _late_windows(windows: Sliding, lateness_s: int) -> list[Column]:
     """The span of a request's windows that had closed but were not final when it arrived."""
     first_unfinished = windows.first_end(F.col("watermark") - lateness_s)
-    last_closed = floor_to("watermark", windows.slide_s)
+    last_closed = windows.last_closed("watermark")
     return [
         F.greatest(windows.first_end("ts"), first_unfinished).alias("first_end"),
         F.least(windows.last_end("ts"), last_closed).alias("last_end"),
@@ -105,7 +105,12 @@ def counts_with_lateness(spans: DataFrame, windows: Sliding = URL_WINDOWS) -> Da
 
 def hot_urls(spans: DataFrame, n: int = 5, windows: Sliding = URL_WINDOWS) -> DataFrame:
     """Each window's `n` most requested urls in `accepted_spans`; ties go by code point order."""
-    ranked = windows.rank(windows.runs(spans, ["url"]), "url", n)
+    return rank_urls(windows.runs(spans, ["url"]), n, windows)
+
+
+def rank_urls(runs: DataFrame, n: int, windows: Sliding) -> DataFrame:
+    """The ranking of `hot_urls`, from spans that are already added up into runs."""
+    ranked = windows.rank(runs.select("url", "block", "first_end", "last_end", "cnt"), "url", n)
     return ranked.select("window_end", "rank", "url", "cnt")
 
 

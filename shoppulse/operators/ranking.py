@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoppulse.session import shuffle_partitions
+
 
 def top_n(
     rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], n: int
@@ -12,11 +14,18 @@ def top_n(
     """The first `n` rows of each group, with their position from 1 in a new column `rank`.
 
     Spark applies the limit in every input partition before it shuffles, so a hot group sends at
-    most `n` rows from each. That holds while `n` is within
-    `spark.sql.optimizer.windowGroupLimitThreshold`, 1000 by default.
+    most `n` rows from each. It does so only up to a threshold. For a greater `n`, each group is
+    first spread over the partitions by a hash of its rows, and limited in each.
     """
     if n < 1:
         raise ValueError(f"a ranking has at least one place, got {n}")
-    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
-    ranked = rows.withColumn("rank", position).where(F.col("rank") <= n)
-    return ranked.withColumn("rank", F.col("rank").cast("long"))
+    spark = rows.sparkSession
+
+    def leading(among: DataFrame, *keys: Column | str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return among.withColumn("rank", position).where(F.col("rank") <= n)
+
+    if n > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(spark)))
+        rows = leading(rows, *group, salt)
+    return leading(rows, *group).withColumn("rank", F.col("rank").cast("long"))

@@ -1,6 +1,7 @@
 """Counts and rankings over tumbling and sliding time windows.
 
-Windows are half-open, aligned to the epoch and named by `window_end`, in epoch seconds.
+Windows are half-open, start at the multiples of their slide, and are named by `window_end`, in
+epoch seconds.
 
 With a one-hour window that slides by five seconds, `F.window` would copy each row 720 times
 before aggregating. Here work is done on *spans* instead: rows that apply to every window from
@@ -9,6 +10,7 @@ sum merges the spans into *runs* of windows with equal totals, and only the fina
 run into one row per window. No shuffle grows with the overlap.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,35 +27,53 @@ LONG_OVERLAP = 16
 
 @dataclass(frozen=True)
 class Sliding:
-    """Windows of `size_s` seconds, one ending every `slide_s` seconds."""
+    """Windows of `size_s` seconds, one starting every `slide_s` seconds."""
 
     size_s: int
     slide_s: int
 
     def __post_init__(self) -> None:
-        if not 0 < self.slide_s <= self.size_s or self.size_s % self.slide_s:
-            raise ValueError(f"the size must be a positive multiple of the slide, got {self}")
+        if not 0 < self.slide_s <= self.size_s:
+            raise ValueError(f"the slide must be positive and at most the size, got {self}")
+
+    @property
+    def pane_s(self) -> int:
+        """The longest tumbling *pane* that no window's edge cuts; usually the slide."""
+        return math.gcd(self.size_s, self.slide_s)
+
+    @property
+    def _block_s(self) -> int:
+        return math.ceil(self.size_s / self.slide_s) * self.slide_s
+
+    def _end_at_or_before(self, time: Column | str, step: int) -> Column:
+        offset = self.size_s % self.slide_s
+        if not offset:
+            return floor_to(time, step)
+        return floor_to((F.col(time) if isinstance(time, str) else time) - offset, step) + offset
+
+    def last_closed(self, time: Column | str) -> Column:
+        """The end of the latest window that is over at `time`."""
+        return self._end_at_or_before(time, self.slide_s)
 
     def first_end(self, time: Column | str) -> Column:
         """The end of the earliest window that holds `time`."""
-        return window_end(time, self.slide_s).alias("first_end")
+        return (self.last_closed(time) + self.slide_s).alias("first_end")
 
     def last_end(self, time: Column | str) -> Column:
         """The end of the latest window that holds `time`."""
         return (floor_to(time, self.slide_s) + self.size_s).alias("last_end")
 
-    def from_slides(self, slides: DataFrame) -> DataFrame:
-        """Turn totals per tumbling window of one slide into spans of the windows that hold it."""
-        spans = slides.withColumnRenamed("window_end", "first_end")
-        return spans.withColumn("last_end", F.col("first_end") + (self.size_s - self.slide_s))
+    def from_panes(self, panes: DataFrame) -> DataFrame:
+        """Turn totals per pane, named by its `window_end`, into spans of the windows holding it."""
+        inside = F.col("window_end") - 1
+        return panes.select("*", self.first_end(inside), self.last_end(inside)).drop("window_end")
 
     def spans(
         self, rows: DataFrame, keys: Sequence[str], time: str, **measures: Column
     ) -> DataFrame:
-        """Aggregate additive `measures` per key and slide, with the windows each applies to."""
-        slides = rows.where(F.col(time).isNotNull()).groupBy(*keys, window_end(time, self.slide_s))
-        totals = slides.agg(*(value.alias(name) for name, value in measures.items()))
-        return self.from_slides(totals)
+        """Aggregate additive `measures` per key and pane, with the windows each applies to."""
+        panes = rows.where(F.col(time).isNotNull()).groupBy(*keys, window_end(time, self.pane_s))
+        return self.from_panes(panes.agg(*(value.alias(name) for name, value in measures.items())))
 
     def distinct_spans(
         self, rows: DataFrame, keys: Sequence[str], time: str, member: str
@@ -62,11 +82,11 @@ class Sliding:
 
         A member's span stops where its next one starts, so no window holds it twice.
         """
-        seen = rows.select(*keys, member, self.first_end(time)).distinct()
+        seen = rows.groupBy(*keys, member, self.first_end(time)).agg(F.max(time).alias("_latest"))
         seen_again = F.lead("first_end").over(
             Window.partitionBy(*keys, member).orderBy("first_end")
         )
-        last_end = F.least(seen_again, F.col("first_end") + self.size_s) - self.slide_s
+        last_end = F.least(seen_again - self.slide_s, self.last_end("_latest"))
         return (
             seen.withColumn("last_end", last_end)
             .groupBy(*keys, "first_end", "last_end")
@@ -82,7 +102,7 @@ class Sliding:
         are bounded by the overlap, however hot a key is and however long the data runs.
         """
         stop = F.col("last_end") + self.slide_s
-        next_block = window_end("first_end", self.size_s)
+        next_block = self._end_at_or_before("first_end", self._block_s) + self._block_s
         edges = F.array(
             _edge(F.col("first_end"), 1),
             _edge(F.when(stop > next_block, next_block), 1),
@@ -91,7 +111,7 @@ class Sliding:
         changes = (
             spans.select(*keys, *measures, F.inline(edges))
             .where(F.col("_at").isNotNull())
-            .withColumn("block", window_end("_at", self.size_s))
+            .withColumn("block", self._end_at_or_before("_at", self._block_s) + self._block_s)
         )
         in_order = Window.partitionBy(*keys, "block").orderBy("_at")
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -108,7 +128,7 @@ class Sliding:
         """The parts of `spans` whose windows end after `after` and no later than `through`."""
         bounds = {
             "first_end": F.greatest("first_end", self.first_end(F.lit(after).cast("long"))),
-            "last_end": F.least("last_end", floor_to(F.lit(through).cast("long"), self.slide_s)),
+            "last_end": F.least("last_end", self.last_closed(F.lit(through).cast("long"))),
         }
         return spans.withColumns(bounds).where(F.col("first_end") <= F.col("last_end"))
 
@@ -146,7 +166,7 @@ class Sliding:
         """A key's least value in the windows of its block; null if it is missing from any."""
         own_runs = Window.partitionBy(*keys, "block")
         covered_s = F.sum(F.col("last_end") - F.col("first_end") + self.slide_s).over(own_runs)
-        return F.when(covered_s == self.size_s, F.min(by).over(own_runs))
+        return F.when(covered_s == self._block_s, F.min(by).over(own_runs))
 
 
 def _clearing_the_bar(runs: DataFrame, block: list[str], key: str, by: str, n: int) -> DataFrame:
@@ -175,28 +195,42 @@ def _spread(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def sliding_counts(
-    rows: DataFrame, keys: Sequence[str], time: str, size_s: int, slide_s: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    size_s: int,
+    slide_s: int,
+    max_delay_s: int | None = None,
 ) -> DataFrame:
     """Count the rows of a table or a stream per key and sliding window.
 
-    `time` holds epoch seconds or timestamps; rows without one are skipped. On a stream this is a
-    streaming aggregation, which can run in append mode if `time` carries a watermark.
+    `time` holds epoch seconds or timestamps; rows without one are skipped. A stream is counted per
+    pane, and only closed panes are added to their windows. Spark runs that in append mode, and
+    needs to know how late a row may be: from a watermark on `time`, or from `max_delay_s`.
     """
     windows = Sliding(size_s, slide_s)
     if not rows.isStreaming:
         timed = rows.select(*keys, epoch_seconds(rows, time).alias("_time"))
         return windows.totals(windows.spans(timed, keys, "_time", cnt=F.count("*")), keys)
-    is_instant = rows.schema[time].dataType.typeName() == "timestamp"
-    instant = F.col(time) if is_instant else F.timestamp_seconds(epoch_seconds(rows, time))
-    return (
-        rows.groupBy(*keys, F.window(instant, f"{size_s} seconds", f"{slide_s} seconds"))
-        .agg(F.count("*").alias("cnt"))
-        .select(*keys, F.unix_seconds("window.end").alias("window_end"), "cnt")
-    )
+
+    has_watermark = "spark.watermarkDelayMs" in rows.schema[time].metadata
+    if not has_watermark:
+        rows = rows.select(*keys, F.timestamp_seconds(epoch_seconds(rows, time)).alias("_time"))
+        time = "_time"
+        if max_delay_s is not None:
+            rows = rows.withWatermark(time, f"{max_delay_s} seconds")
+        elif slide_s < size_s:
+            raise ValueError("overlapping windows of a stream need a watermark or max_delay_s")
+    pane = F.window(time, f"{windows.pane_s} seconds")
+    counts = rows.groupBy(*keys, pane).agg(F.count("*").alias("cnt"))
+    if slide_s < size_s:
+        whole = F.window("window", f"{size_s} seconds", f"{slide_s} seconds")
+        counts = counts.groupBy(*keys, whole).agg(F.sum("cnt").alias("cnt"))
+    return counts.select(*keys, F.unix_seconds("window.end").alias("window_end"), "cnt")
 
 
 def tumbling_counts(rows: DataFrame, keys: Sequence[str], time: str, size_s: int) -> DataFrame:
-    """Count the rows of a table or a stream per key and tumbling window."""
+    """Count the rows of a table or a stream per key and tumbling window, in any output mode."""
     if rows.isStreaming:
         return sliding_counts(rows, keys, time, size_s, size_s)
     return (

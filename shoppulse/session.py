@@ -4,6 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,8 +32,12 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_one_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shoppulse-"))
-    return context.getCheckpointDir()
+    return _one_machine_folder()
+
+
+@cache
+def _one_machine_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="shoppulse-")).as_uri()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

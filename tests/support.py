@@ -1,7 +1,9 @@
 """Builders and comparisons shared by the tests."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -93,3 +95,25 @@ def executed_plan(result: DataFrame) -> str:
     """The physical plan after running `result`, with the choices of adaptive execution."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """Counts the rows that Spark's stages have read, shuffled and written within the block."""
+    context, moved = spark._jsc.sc(), Counter()
+
+    def newest_first() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while stages.hasNext():
+            yield stages.next()
+
+    last_before = next((stage.stageId() for stage in newest_first()), -1)
+    yield moved
+    for stage in newest_first():
+        if stage.stageId() <= last_before:
+            break
+        moved["read"] += stage.inputRecords()
+        moved["shuffled"] += stage.shuffleWriteRecords()
+        moved["written"] += stage.outputRecords()
