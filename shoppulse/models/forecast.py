@@ -2,7 +2,8 @@
 
 A forecast is the shop's usual traffic at that hour of day times the category's usual share of the
 traffic. The daily rhythm is pooled over all categories, which averages out their noise. The share
-is a median, so a bestseller that lasted a few hours is not expected back.
+is a median, so a bestseller that lasted a few hours is not expected back. Both are learned from
+all history, in which recent hours weigh more.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -17,32 +18,36 @@ from shoppulse.sinks.datasets import replace_table
 
 
 def forecast_page_views(
-    behavior: DataFrame, target: str, *, cutoff_s: int, learn_from_days: int = 14
+    behavior: DataFrame, target: str, *, cutoff_s: int, fade_days: int = 14
 ) -> DataFrame:
     """Forecast the 24 hours from the cut-off for each category seen before it.
 
+    An hour that is `fade_days` old weighs a quarter of a new one, and no hour ever weighs nothing.
     Returns `(category_id, window_end, actual, day_before, forecast)`. Writes that to
     `<target>/forecast`, and the errors of the forecast and the day before to `<target>/quality`.
     """
     if cutoff_s % HOUR:
         raise ValueError(f"the cut-off must lie on a full hour, got {cutoff_s}")
+    if fade_days < 1:
+        raise ValueError(f"history fades over at least one day, got {fade_days}")
     views = filter_page_views(behavior).where(present("category_id"))
     views = views.where(F.col("epoch_s") < cutoff_s + DAY)
     hourly = materialize(tumbling_counts(views, ["category_id"], "epoch_s", HOUR))
     history = hourly.where(F.col("window_end") <= cutoff_s)
-    recent = history.where(F.col("window_end") > cutoff_s - learn_from_days * DAY)
-    shop = recent.groupBy("window_end").agg(F.sum("cnt").alias("shop_cnt"))
+    weight = F.pow(1 + (cutoff_s - F.col("window_end")) / (fade_days * DAY), -2)
+    shop = history.groupBy("window_end").agg(F.sum("cnt").alias("shop_cnt"), weight.alias("weight"))
 
     # Each past hour stands for the hour at the same time of day after the cut-off.
     same_time_ahead = cutoff_s + DAY - F.pmod(cutoff_s - F.col("window_end"), F.lit(DAY))
-    rhythm = shop.groupBy(same_time_ahead.alias("window_end")).agg(F.avg("shop_cnt").alias("usual"))
+    usual = F.sum(F.col("weight") * F.col("shop_cnt")) / F.sum("weight")
+    rhythm = shop.groupBy(same_time_ahead.alias("window_end")).agg(usual.alias("usual"))
     hours = F.sequence(F.lit(cutoff_s + HOUR).cast("long"), F.lit(cutoff_s + DAY), F.lit(HOUR))
     day_before = hourly.withColumn("window_end", F.col("window_end") + DAY)
     cell = ["category_id", "window_end"]
     forecast = (
         history.select("category_id")
         .distinct()
-        .join(_usual_shares(recent, shop), "category_id", "left")
+        .join(_usual_shares(history, shop), "category_id", "left")
         .withColumn("window_end", F.explode(hours))
         .join(rhythm, "window_end", "left")
         .join(hourly.withColumnRenamed("cnt", "actual"), cell, "left")
@@ -60,14 +65,15 @@ def forecast_page_views(
 
 
 def _usual_shares(hourly: DataFrame, shop: DataFrame) -> DataFrame:
-    """Each category's median share of an hour, weighted by the hour's traffic.
+    """Each category's median share of an hour, weighted by the hour's traffic and age.
 
     That choice gives the least absolute error. It is found from the top down, so the hours in which
     a category had no views need no rows. A category whose median is zero gets no row either.
     """
     share = F.col("cnt") / F.col("shop_cnt")
     from_top = Window.partitionBy("category_id").orderBy(share.desc())
-    covers_half = 2 * F.sum("shop_cnt").over(from_top) >= shop.agg(F.sum("shop_cnt")).scalar()
+    mass = F.sum(F.col("weight") * F.col("shop_cnt"))
+    covers_half = 2 * mass.over(from_top) >= shop.agg(mass).scalar()
     return (
         hourly.join(shop, "window_end")
         .select("category_id", F.when(covers_half, share).alias("share"))

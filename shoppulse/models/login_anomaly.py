@@ -5,12 +5,14 @@ pace. The surprise of a trait is -log2 of its estimated probability, in bits, an
 sum of the three. An account with little history is judged by the habits of the whole shop.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.analytics.logins import EVENT_ORDER, SUCCESS, attempts
 from shoppulse.functions.fields import holds
-from shoppulse.functions.time import HOUR, SHOP_ZONE, day_start, floor_div
+from shoppulse.functions.time import DAY, HOUR, SHOP_ZONE, day_start, floor_div
 from shoppulse.operators.joins import lookup_join
 from shoppulse.operators.timeline import Timeline, last_before
 from shoppulse.session import materialize
@@ -19,6 +21,9 @@ TRAITS = ("hour", "address", "pace")
 DAY_PART_S = 3 * HOUR
 # Any longer gap between attempts, or none before a first one, is the same unhurried pace.
 UNHURRIED_S = HOUR
+PACE_BASE = 4.0
+# The traits with a fixed number of values, which are counted in one column per value.
+TRAIT_VALUES = {"hour": DAY // DAY_PART_S, "pace": int(math.log(UNHURRIED_S + 1, PACE_BASE)) + 1}
 # The shop's habits weigh as much as this many of an account's own sign-ins.
 SHOP_HABIT_WEIGHT = 3
 
@@ -29,27 +34,38 @@ def login_anomaly_scores(logins: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
     A sign-in is left out of the habits it is compared with, so an intruder's success does not
     vouch for itself.
     """
-    scored = described = materialize(_with_traits(logins, zone))
-    successes = described.where("own = 1")
-    shop_total = successes.count()
+    described = materialize(_with_traits(logins, zone))
+    own = F.col("own")
+    tallies = {"total": F.sum(own)} | {
+        f"{trait}_{value}": F.sum(F.when(F.col(trait) == value, own).otherwise(0))
+        for trait, count in TRAIT_VALUES.items()
+        for value in range(count)
+    }
+    pair = ["user_id", "address"]
+    pairs = materialize(described.groupBy(*pair).agg(*(n.alias(k) for k, n in tallies.items())))
+    summed = F.struct(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in tallies))
+    shop = F.struct(*(F.lit(n).alias(k) for k, n in pairs.agg(summed).first()[0].asDict().items()))
+    accounts = pairs.groupBy("user_id").agg(summed.alias("account"))
+    addresses = pairs.groupBy("address").agg(F.sum("total").alias("from_address"))
+    habits = pairs.select(*pair, F.col("total").alias("account_from_address"))
+    habits = lookup_join(lookup_join(habits, addresses, ["address"]), accounts, ["user_id"])
 
-    def with_count(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-        counts = successes.groupBy(*keys).agg(F.count("*").alias(name))
-        others = F.coalesce(name, F.lit(0)) - F.col("own")
-        return lookup_join(rows, counts, keys, "left").withColumn(name, others)
+    def with_own_value(counts: Column, trait: str) -> Column:
+        by_value = F.array(*(counts[f"{trait}_{value}"] for value in range(TRAIT_VALUES[trait])))
+        return F.get(by_value, F.col(trait).cast("int"))
 
-    scored = with_count(scored, ["user_id"], "account_total")
-    for trait in TRAITS:
-        scored = with_count(scored, [trait], "in_shop")
-        scored = with_count(scored, ["user_id", trait], "in_account")
-        shop_share = (F.col("in_shop") + 1) / (shop_total - F.col("own") + 1)
-        expected = F.col("in_account") + SHOP_HABIT_WEIGHT * shop_share
-        surprise = F.log2((F.col("account_total") + SHOP_HABIT_WEIGHT) / expected)
-        scored = scored.withColumn(f"{trait}_bits", surprise).drop("in_shop", "in_account")
+    def surprise(trait: str) -> Column:
+        in_shop, in_account = F.col("from_address"), F.col("account_from_address")
+        if trait in TRAIT_VALUES:
+            in_shop, in_account = (with_own_value(of, trait) for of in (shop, F.col("account")))
+        shop_share = (in_shop - own + 1) / (shop["total"] - own + 1)
+        expected = in_account - own + SHOP_HABIT_WEIGHT * shop_share
+        return F.log2((F.col("account.total") - own + SHOP_HABIT_WEIGHT) / expected)
 
-    bits = [F.col(f"{trait}_bits") for trait in TRAITS]
     attempt = ["seq", "user_id", "ip", "event_type", F.col("epoch_s").alias("ts")]
-    return scored.select(*attempt, *bits, sum(bits).alias("score"))
+    bits = (surprise(trait).alias(f"{trait}_bits") for trait in TRAITS)
+    scored = lookup_join(described, habits, pair).select(*attempt, *bits)
+    return scored.withColumn("score", sum(F.col(f"{trait}_bits") for trait in TRAITS))
 
 
 def _with_traits(logins: DataFrame, zone: str) -> DataFrame:
@@ -60,7 +76,7 @@ def _with_traits(logins: DataFrame, zone: str) -> DataFrame:
         {
             "hour": floor_div(F.col("epoch_s") - day_start("epoch_s", zone), DAY_PART_S),
             "address": F.coalesce("ip", F.lit("")),
-            "pace": F.floor(F.log(4.0, gap + 1)),
+            "pace": F.floor(F.log(PACE_BASE, gap + 1)),
             "own": holds("event_type", SUCCESS).cast("long"),
         }
     )

@@ -21,7 +21,7 @@ from shoppulse.plans.learned import CUTOFF_S
 from shoppulse.sinks.tables import read_output
 from shoppulse.sources.feeds import AD_CLICKS, BEHAVIOR, CLICK_VERDICTS, LOGINS
 from tests.awkward import make_tables
-from tests.support import events, frame, rows_of
+from tests.support import events, frame, rows_moved, rows_of
 
 HOUR = 3600
 DAY = 86400
@@ -195,6 +195,30 @@ def test_the_forecast_ignores_a_spike_a_reset_clock_and_the_future(spark, tmp_pa
     assert [row[2:] for row in rows if row[1] == DAY] == [(0, 2, 2.0), (0, 1, 1.0), (0, 0, 0.0)]
 
 
+def test_the_forecast_learns_from_history_of_any_age_and_most_from_the_newest(spark, tmp_path):
+    def forecast_from(views_by_age):
+        times = (
+            hour * HOUR - age * DAY
+            for age, views in views_by_age.items()
+            for hour in list(range(24)) * views
+        )
+        behavior = events(spark, BEHAVIOR, [(None, None, 1, "pv", time) for time in times])
+        result = forecast.forecast_page_views(behavior, str(tmp_path), cutoff_s=0)
+        return [value for *_, value in rows_of(result)]
+
+    assert forecast_from(dict.fromkeys(range(15, 30), 2)) == pytest.approx([2] * 24)
+    assert all(3 < value < 4 for value in forecast_from({60: 2, 1: 4}))
+
+
+def test_scoring_shuffles_the_sign_ins_at_most_twice(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    habits = [(n % 7, f"10.0.0.{n % 3}", "success", n * 100) for n in range(3000)]
+    with rows_moved(session) as moved:
+        assert len(rows_of(login_anomaly_scores(events(session, LOGINS, habits)))) == len(habits)
+    assert moved["shuffled"] < 2.2 * len(habits)
+
+
 def test_an_intrusion_scores_above_every_habitual_sign_in(spark):
     # Made-up sign-ins: twenty accounts with steady habits, one of which is broken into at night.
     habits = [
