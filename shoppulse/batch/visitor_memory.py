@@ -9,6 +9,7 @@ a visitor and mistakes about one new visitor in a thousand for a returning one.
 
 import json
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,42 +42,50 @@ class _Filters:
 
 
 def mark_returning_visitors(
-    behavior: DataFrame, target: str, *, zone: str = SHOP_ZONE, open_days: int = 3
+    behavior: DataFrame, target: str, *, zone: str = SHOP_ZONE
 ) -> DataFrame:
     """Mark each day's visitors as seen before or not, and extend the memory stored at `target`.
 
-    The memory keeps the bits of its last `open_days` days apart, so those can be run again or get
-    late events. On older days, stragglers may be taken for returning visitors. Returns
-    `(day, user_id, event_cnt, seen_before)`.
+    The memory keeps the day on which each bit was first set. So any day can be run again or get
+    late events, and a stray date affects no other day. Returns `(day, user_id, event_cnt,
+    seen_before)`.
     """
+    spark = behavior.sparkSession
     visits = materialize(
         visitor_events(behavior)
         .groupBy(local_day("epoch_s", zone), "user_id")
         .agg(F.count("*").alias("event_cnt"))
     )
-    last_day, visitors = visits.agg(F.max(F.unix_date("day")), F.count_distinct("user_id")).first()
-    if not visitors:
+    memory = Folder(spark, target)
+    filters, stored, unknown = _Filters(), [], visits
+    if memory.batch_ids():
+        newest = memory.newest_batch()
+        filters = _Filters(**json.loads(newest.read_note(_FILTERS_NOTE)))
+        stored = [spark.read.parquet(newest.path)]
+        unknown = materialize(_not_remembered(visits, stored[0], filters.sizes))
+    visitors = unknown.agg(F.count_distinct("user_id")).first()[0]
+    if not visitors and not stored:
         return visits.withColumn("seen_before", F.lit(False))
-
-    memory = Folder(behavior.sparkSession, target)
-    stored = memory.newest_batch() if memory.batch_ids() else None
-    filters = _Filters(**json.loads(stored.read_note(_FILTERS_NOTE))) if stored else _Filters()
     filters.make_room(visitors)
 
     probes = _probes(visits, filters.sizes)
-    bits = _bits_to_set(probes, newest_filter=filters.sizes[-1])
-    if stored:
-        bits = bits.unionByName(behavior.sparkSession.read.parquet(stored.path))
-    days = materialize(_blocks_by_day(bits))
+    days = materialize(_blocks_by_day(probes, _probes(unknown, filters.sizes[-1:]), *stored))
     marked = materialize(_look_up(probes, days))
-
-    filters.room -= marked.where("NOT seen_before").count()
-    with memory.new_batch() as draft:
-        _folded(days, through_day=last_day - open_days).write.mode("append").parquet(draft.path)
-        draft.write_note(_FILTERS_NOTE, json.dumps(asdict(filters)))
+    if visitors:
+        filters.room -= min(visitors, marked.where("NOT seen_before").count())
+        with memory.new_batch() as draft:
+            _first_set_bits(days).write.parquet(draft.path, mode="append", compression="zstd")
+            draft.write_note(_FILTERS_NOTE, json.dumps(asdict(filters)))
     return marked
 
 
+def _not_remembered(visits: DataFrame, stored: DataFrame, sizes: list[int]) -> DataFrame:
+    """The visits whose visitor the stored memory would not know on the day after."""
+    probes = _probes(visits.withColumn("day", F.date_add("day", 1)), sizes)
+    unknown = _look_up(probes, _blocks_by_day(probes, stored)).where("NOT seen_before")
+    return unknown.withColumn("day", F.date_sub("day", 1))
+
+
 def _probes(visits: DataFrame, sizes: list[int]) -> DataFrame:
     """Each visit with its block in every filter, and its one bit in each word."""
     bits = {
@@ -90,14 +99,11 @@ def _probes(visits: DataFrame, sizes: list[int]) -> DataFrame:
     )
 
 
-def _bits_to_set(probes: DataFrame, newest_filter: int) -> DataFrame:
-    is_newest = F.col("filter_blocks") == newest_filter
-    words = (F.when(is_newest, F.col(word)).otherwise(0).alias(word) for word in WORDS)
-    return probes.select(*_BLOCK, "day", *words)
-
-
-def _blocks_by_day(bits: DataFrame) -> DataFrame:
-    """The bits that each day set in each block, and those set `before` that day."""
+def _blocks_by_day(probes: DataFrame, *set_bits: DataFrame) -> DataFrame:
+    """For each block and day that is probed or set: that day's bits, and those set `before`."""
+    unset = probes.withColumns(dict.fromkeys(WORDS, F.lit(0).cast("long")))
+    parts = (rows.select(*_BLOCK, "day", *WORDS) for rows in (unset, *set_bits))
+    bits = reduce(DataFrame.union, parts)
     earlier_days = (
         Window.partitionBy(*_BLOCK).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -115,13 +121,8 @@ def _look_up(probes: DataFrame, days: DataFrame) -> DataFrame:
     )
 
 
-def _folded(days: DataFrame, through_day: int) -> DataFrame:
-    """The memory to store: each bit once, with a block's closed days merged into its first."""
-    new_bits = (F.expr(f"bit_or({word} & ~before.{word})").alias(word) for word in WORDS)
-    open_day = F.when(F.unix_date("day") > through_day, F.col("day")).alias("open_day")
-    return (
-        days.groupBy(*_BLOCK, open_day)
-        .agg(F.min("day").alias("day"), *new_bits)
-        .where(F.greatest(*(F.col(word) != 0 for word in WORDS)))
-        .drop("open_day")
-    )
+def _first_set_bits(days: DataFrame) -> DataFrame:
+    """The memory to store: each bit once, under the first day that set it."""
+    new_bits = (F.expr(f"{word} & ~before.{word}").alias(word) for word in WORDS)
+    firsts = days.select(*_BLOCK, "day", *new_bits)
+    return firsts.where(F.greatest(*(F.col(word) != 0 for word in WORDS)))

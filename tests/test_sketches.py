@@ -137,6 +137,14 @@ def test_stragglers_and_reruns_do_not_disturb_the_visitor_memory(spark, tmp_path
     assert [user for _, user, _, seen_before in marked if seen_before] == [1, 2, 3, 4, 9]
 
 
+@pytest.mark.parametrize("strays", [[], [(40_000, 5, 1)]], ids=["real days", "a future date"])
+def test_a_week_run_again_gets_the_same_marks(spark, tmp_path, strays):
+    week = [(100 + day, 100 * day, 100) for day in range(7)] + strays
+    first, again = (marked_days(spark, tmp_path, *week) for _ in range(2))
+    assert again == first
+    assert sum(seen_before for *_, seen_before in first) == len(strays)
+
+
 def test_the_visitor_memory_forgets_nobody_and_grows_with_the_audience(spark, tmp_path):
     runs = [[(0, 0, 500)], [(1, 400, 500)], [(2, 800, 20_000), (5, 0, 40_000)], [(30, 0, 1)]]
     marked = [row for days in runs for row in marked_days(spark, tmp_path, *days)]
