@@ -1,8 +1,11 @@
 """Load deliveries of raw lines into typed tables, keeping bad lines apart for repair.
 
-A line is known by its file name and `seq`, so loading a delivery again adds nothing.
+A line is known by its file and its number in that file, so loading a delivery again adds nothing,
+and of a file that has grown only the new lines are added. See `sinks.lines`.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,11 +14,11 @@ from shoppulse.operators.joins import lookup_join
 from shoppulse.session import cached
 from shoppulse.sinks.datasets import replace_table
 from shoppulse.sinks.folders import Folder
-from shoppulse.sinks.tables import AppendTable
+from shoppulse.sinks.lines import load_new_lines
+from shoppulse.sinks.tables import AppendTable, KeyedTable
 from shoppulse.sources.access_log import REQUEST_COLUMNS, parse_access_log
 from shoppulse.sources.csv_lines import CSV_FEEDS, check_delivered_lines, parse_csv, read_delivery
 
-LINE_KEY = ("file_name", "seq")
 FILE_KEY = ("feed", "file_name")
 
 
@@ -27,6 +30,14 @@ def _table(rows: DataFrame, target: str, name: str) -> AppendTable:
     return AppendTable(Folder(rows.sparkSession, target) / name)
 
 
+def _valid(*columns: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda parsed: parsed.where(~present("reason")).select(*columns)
+
+
+def _invalid(*columns: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda parsed: parsed.where(present("reason")).select(*columns)
+
+
 def _refuse_invalid(invalid: DataFrame) -> None:
     first = invalid.orderBy("seq").first()
     if first is not None:
@@ -49,13 +60,12 @@ def load_csv_feed(
     feed = CSV_FEEDS[feed_name]
     typed = AppendTable(Folder(delivery.sparkSession, feed.path(target)))
     lines = delivery.where(F.col("feed") == feed_name).distinct()
+    invalid = _invalid(*lines.columns, "reason", "bad_field")
     with cached(parse_csv(lines, feed)) as parsed:
-        invalid = parsed.where(present("reason")).select(*lines.columns, "reason", "bad_field")
         if strict:
-            _refuse_invalid(invalid)
-        _table(delivery, target, f"quarantine/{feed.table}").add_missing(invalid, LINE_KEY)
-        valid = parsed.where(~present("reason")).select(*feed.columns, "file_name")
-        typed.add_missing(valid, LINE_KEY)
+            _refuse_invalid(invalid(parsed))
+        load_new_lines(_table(delivery, target, f"quarantine/{feed.table}"), parsed, invalid)
+        load_new_lines(typed, parsed, _valid(*feed.columns, "file_name"))
     return typed.read().select(*feed.columns)
 
 
@@ -66,16 +76,14 @@ def load_access_log(
 
     Valid lines go to `<target>/requests` and the others to `<target>/quarantine/access_log`.
     """
-    key = [name for name in LINE_KEY if name in lines.columns]
     requests = _table(lines, target, "requests")
+    invalid = _invalid(*lines.columns, "reason")
     with cached(parse_access_log(lines, log_zone)) as parsed:
-        invalid = parsed.where(present("reason")).select(*lines.columns, "reason")
         if strict:
-            _refuse_invalid(invalid)
-        _table(lines, target, "quarantine/access_log").add_missing(invalid, key)
-        valid = parsed.where(~present("reason"))
-        requests.add_missing(valid.select(*dict.fromkeys([*REQUEST_COLUMNS, *key])), key)
-    return requests.read().select(*REQUEST_COLUMNS)
+            _refuse_invalid(invalid(parsed))
+        load_new_lines(_table(lines, target, "quarantine/access_log"), parsed, invalid)
+        load_new_lines(requests, parsed, _valid(*REQUEST_COLUMNS))
+    return requests.read()
 
 
 def quarantine_lines(delivery: DataFrame, target: str) -> DataFrame:
@@ -83,10 +91,10 @@ def quarantine_lines(delivery: DataFrame, target: str) -> DataFrame:
 
     Unknown feeds share one partition, since their names may be anything.
     """
-    invalid = check_delivered_lines(delivery).where(present("reason")).distinct()
     known_feed = F.when(F.col("feed").isin(*CSV_FEEDS), F.col("feed")).otherwise("unknown")
     quarantine = AppendTable(Folder(delivery.sparkSession, target), partition_by="known_feed")
-    quarantine.add_missing(invalid.withColumn("known_feed", known_feed), LINE_KEY)
+    with cached(check_delivered_lines(delivery).where(present("reason")).distinct()) as invalid:
+        load_new_lines(quarantine, invalid, lambda new: new.withColumn("known_feed", known_feed))
     return quarantine.read().drop("known_feed")
 
 
@@ -94,17 +102,18 @@ def gate_files(delivery: DataFrame, target: str) -> DataFrame:
     """Accept or reject each file of a delivery as a whole, and return the manifest of verdicts.
 
     The lines of faultless files go to `<target>/accepted`, and all lines of the others to
-    `<target>/held`. `<target>/manifest` is written last, so it lists only files already stored.
+    `<target>/held`, once for each content that a file is rejected with. `<target>/manifest` has a
+    file's latest verdict. It is written last, so it lists only files already stored.
     """
     copies = delivery.groupBy(*delivery.columns).agg(F.count("*").alias("copies"))
-    manifest = _table(delivery, target, "manifest")
+    manifest = KeyedTable(Folder(delivery.sparkSession, target) / "manifest", FILE_KEY)
     with cached(check_delivered_lines(copies)) as lines, cached(_verdicts(lines)) as verdicts:
-        judged = lookup_join(lines, verdicts.select(*FILE_KEY, "accepted"), FILE_KEY)
-        accepted = judged.where("accepted").select(*delivery.columns)
-        held = judged.where("NOT accepted").select(*delivery.columns, "reason", "bad_field")
-        _table(delivery, target, "accepted").add_missing(accepted, LINE_KEY)
-        _table(delivery, target, "held").add_missing(held, LINE_KEY)
-        manifest.add_missing(verdicts, [*FILE_KEY, "line_cnt", "bad_cnt"])
+        judged = lookup_join(lines, verdicts.select(*FILE_KEY, "accepted", "edition"), FILE_KEY)
+        accepted = judged.where("accepted").drop("edition")
+        load_new_lines(_table(delivery, target, "accepted"), accepted, _valid(*delivery.columns))
+        held = judged.where("NOT accepted").drop("accepted", "copies")
+        load_new_lines(_table(delivery, target, "held"), held, lambda new: new.drop("edition"))
+        manifest.upsert(verdicts.drop("edition"))
     return manifest.read()
 
 
@@ -115,4 +124,5 @@ def _verdicts(lines: DataFrame) -> DataFrame:
         F.min(F.when(present("reason"), F.col("seq"))).alias("first_bad_seq"),
         F.sum(F.col("copies") - 1).alias("repeated_cnt"),
         (F.count("reason") == 0).alias("accepted"),
+        F.sum(F.hash("line")).alias("edition"),
     )

@@ -1,19 +1,20 @@
 """A stored table of hourly item activity that deliveries of behavior events keep current.
 
 A delivery is a consecutive range of `seq`, committed as the batch numbered by the range's end. The
-table's newest batch therefore says how far the feed has been applied.
+table's newest batch therefore says how far the feed has been applied. Rows lie in folders by
+`day_start`, the first second of their day, and a merge reads only the days that it touches.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.functions.fields import present
-from shoppulse.functions.time import HOUR, window_end
+from shoppulse.functions.time import HOUR, day_start, window_end
 from shoppulse.sinks.folders import Folder
 from shoppulse.sinks.tables import KeyedTable
 
 COUNTED_BEHAVIORS = {"views": "pv", "carts": "cart", "favs": "fav", "buys": "buy"}
-ACTIVITY_KEY = ("window_end", "item_id")
+ACTIVITY_KEY = ("day_start", "window_end", "item_id")
 
 
 def item_activity(behavior: DataFrame) -> DataFrame:
@@ -38,8 +39,9 @@ def merge_delivery(behavior: DataFrame, target: str, through_seq: int) -> None:
     if any(applied >= through_seq for applied in folder.batch_ids()):
         return
     delivery = _unapplied(behavior, folder).where(F.col("seq") <= through_seq)
-    table = KeyedTable(folder, ACTIVITY_KEY)
-    table.add(item_activity(delivery), through_seq, last_seq=F.max("last_seq"))
+    additions = item_activity(delivery).withColumn("day_start", day_start(F.col("window_end") - 1))
+    table = KeyedTable(folder, ACTIVITY_KEY, partition_by="day_start")
+    table.add(additions, through_seq, last_seq=F.max("last_seq"))
 
 
 def merge_item_activity(behavior: DataFrame, target: str, *, deliveries: int = 3) -> DataFrame:
@@ -54,4 +56,4 @@ def merge_item_activity(behavior: DataFrame, target: str, *, deliveries: int = 3
             merge_delivery(behavior, target, first + (last - first) * step // deliveries)
     if not folder.batch_ids():
         return item_activity(behavior)
-    return KeyedTable(folder, ACTIVITY_KEY).read()
+    return KeyedTable(folder, ACTIVITY_KEY).read().drop("day_start")

@@ -1,5 +1,6 @@
 """Jobs that compute a result and store it. Each returns what it reads back from its target."""
 
+import operator
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -86,7 +87,15 @@ def publish_alerts(
     reconciled = payments.reconcile_payments(orders, receipts)
     alerts = reports.alert_feed(login_fail_bursts(logins), ad_blacklist(clicks), reconciled)
     table = AppendTable(Folder(logins.sparkSession, target))
-    table.add_missing(alerts, ["kind", "seq"])
+    if not table.folder.batch_ids():
+        table.commit(alerts)
+        return table.read()
+    with cached(alerts):
+        # Only the stored alerts within each kind's range of `seq` are read.
+        ranges = alerts.groupBy("kind").agg(F.min("seq"), F.max("seq")).collect()
+        near = ((F.col("kind") == kind) & F.col("seq").between(*ends) for kind, *ends in ranges)
+        known = table.read().where(reduce(operator.or_, near, F.lit(False)))
+        table.commit(alerts.join(known, ["kind", "seq"], "left_anti").select(*alerts.columns))
     return table.read()
 
 

@@ -7,12 +7,13 @@ Spark's streaming checkpoints, this needs a file system with atomic renames and
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoppulse.operators.joins import lookup_join
 from shoppulse.session import cached
 from shoppulse.sinks.folders import BATCH, Folder
 
@@ -34,16 +35,25 @@ class _Table:
         self.keys = list(keys)
         self.partition_by = partition_by
 
-    def commit(self, rows: DataFrame, batch_id: int | None = None, mark: int | None = None) -> None:
+    def commit(
+        self,
+        rows: DataFrame,
+        batch_id: int | None = None,
+        mark: int | None = None,
+        beside: Mapping[str, DataFrame] | None = None,
+    ) -> None:
         """Write `rows` as the next batch, or as batch `batch_id` unless that is there already.
 
-        `mark` records, in the same rename, how far the writer has got through its input.
+        `mark` records, in the same rename, how far the writer has got through its input. So may
+        small tables `beside` the rows, in hidden folders of the batch.
         """
         if not (self.folder / _TABLE_NOTE).exists():
             about = {"kind": type(self).__name__, "keys": self.keys}
             self.folder.write_note(_TABLE_NOTE, json.dumps(about | rows.schema.jsonValue()))
         with self.folder.new_batch(batch_id) as draft:
             rows.write.parquet(draft.path, mode="append", partitionBy=self.partition_by)
+            for name, record in (beside or {}).items():
+                record.write.parquet((draft / name).path)
             if mark is not None:
                 draft.write_note(_MARK_NOTE, str(mark))
 
@@ -63,24 +73,9 @@ class AppendTable(_Table):
         before = self.folder.batch(batch_id - 1)
         return int(before.read_note(_MARK_NOTE)) if (before / _MARK_NOTE).exists() else None
 
-    def add_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Add those of `rows` whose non-null `keys` the table does not hold yet."""
-        if self.folder.batch_ids():
-            rows = rows.join(self.read(), list(keys), "left_anti").select(*rows.columns)
-        self.commit(rows)
-
     def read(self) -> DataFrame:
         return self._scan().drop(BATCH)
 
-    def read_near(self, rows: DataFrame, before: int) -> DataFrame:
-        """What the batches before `before` wrote to the time partitions that `rows` fall in."""
-        if not any(batch_id < before for batch_id in self.folder.batch_ids()):
-            return rows.limit(0)
-        period = F.col(self.partition_by).cast("string")
-        periods = rows.agg(F.collect_set(period)).first()[0]
-        is_near = (F.col(BATCH) < before) & period.isin(periods)
-        return self._scan().where(is_near).select(*rows.columns)
-
 
 class SnapshotTable(_Table):
     """A table that each batch replaces as a whole."""
@@ -106,9 +101,10 @@ class KeyedTable(_Table):
             (self.folder / _WHOLE_COPIES).write_note(str(written_id), "")
 
     def add(self, additions: DataFrame, batch_id: int, **other_folds: Column) -> None:
-        """Upsert `additions`, each summed with the stored row of its non-null key.
+        """Upsert `additions`, each summed with the stored row of its key.
 
-        `other_folds` gives the aggregates for columns that are not to be summed.
+        `other_folds` gives the aggregates for columns that are not to be summed. Of a table that is
+        partitioned by a period of time, only the periods of the additions are read.
         """
         live = self._live_batches()
         if not live:
@@ -118,7 +114,8 @@ class KeyedTable(_Table):
         folds = (other_folds.get(name, F.sum(name)).alias(name) for name in values)
         with cached(additions):
             if additions.count() > 0:
-                touched = self._scan(live).join(additions, self.keys, "left_semi")
+                stored = self._in_periods_of(additions, self._scan(live))
+                touched = lookup_join(stored, additions.select(*self.keys), self.keys, "left_semi")
                 both = self._current(touched).unionByName(additions)
                 self.upsert(both.groupBy(*self.keys).agg(*folds), batch_id)
 
@@ -128,6 +125,12 @@ class KeyedTable(_Table):
         versions = self._scan(live)
         return versions.drop(BATCH) if len(live) == 1 else self._current(versions)
 
+    def _in_periods_of(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        if self.partition_by is None:
+            return stored
+        periods = rows.agg(F.collect_set(self.partition_by)).first()[0]
+        return stored.where(F.col(self.partition_by).isin(periods))
+
     def _live_batches(self) -> list[Folder]:
         """The last batch that holds the whole table, and those after it."""
         whole = max(map(int, (self.folder / _WHOLE_COPIES).names()), default=-math.inf)

@@ -25,9 +25,9 @@ NARROW_NUMBERS = {"category_id": "int"}
 
 
 def read_delivery(spark: SparkSession, path: str, feed_name: str) -> DataFrame:
-    """The CSV files of one feed under `path`, as `(seq, feed, file_name, line)`."""
+    """The CSV files of one feed under `path`, as `(seq, feed, file_name, line, line_no)`."""
     return read_lines(spark, path).select(
-        "seq", F.lit(feed_name).alias("feed"), "file_name", "line"
+        "seq", F.lit(feed_name).alias("feed"), "file_name", "line", "line_no"
     )
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoppulse.operators.joins import lookup_join
@@ -28,7 +28,9 @@ def with_place(lines: DataFrame) -> DataFrame:
 def number_lines(
     placed: DataFrame, file_order: Sequence[str], first_seq: int = 0, reuse: Reuse = materialize
 ) -> DataFrame:
-    """Number lines with an origin and a place through all files: `(seq, file_name, line)`.
+    """Number lines with an origin and a place through all files, and from 0 within each.
+
+    Returns `(seq, file_name, line, line_no)`.
 
     Only the splits' line counts are sorted and summed, so a large file's lines stay spread out.
     `placed` is read twice, so it must be stored or, like a micro-batch, have fixed partitions.
@@ -36,8 +38,14 @@ def number_lines(
     split = [*file_order, "split_start"]
     sizes = placed.groupBy(*split).agg(F.count("*").alias("size"), F.min("place").alias("top"))
     starts = Timeline.of(reuse(sizes), [], split).scan(lines_before=sum_before(F.col("size"))).rows
-    seq = first_seq + F.col("lines_before") + (F.col("place") - F.col("top"))
-    return lookup_join(placed, starts, split).select(seq.alias("seq"), "file_name", "line")
+    in_earlier_files = F.min("lines_before").over(Window.partitionBy(*file_order))
+    position = F.col("lines_before") + (F.col("place") - F.col("top"))
+    return lookup_join(placed, starts.withColumn("file_start", in_earlier_files), split).select(
+        (first_seq + position).alias("seq"),
+        "file_name",
+        "line",
+        (position - F.col("file_start")).alias("line_no"),
+    )
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -30,12 +30,68 @@ def test_loading_a_delivery_again_adds_nothing_but_another_file_does(spark, tmp_
     first = delivery(spark, "receipts", "a.csv", "007,card,5", "tx_id,channel,time", "007,card,5")
     for lines in (first.union(first), first, delivery(spark, "receipts", "b.csv", "x,,6")):
         table = ingest.load_csv_feed(lines, str(tmp_path), feed_name="receipts")
-    assert rows_of(table) == [(1, "007", "card", 5), (1, "x", "", 6), (3, "007", "card", 5)]
+    assert rows_of(table) == [(1, "007", "card", 5), (3, "007", "card", 5), (4, "x", "", 6)]
     assert rows_of(read_output(spark, f"{tmp_path}/quarantine/receipt_events")) == [
         (2, "receipts", "a.csv", "tx_id,channel,time", "bad_number", 2)
     ]
 
 
+def test_a_folder_that_gains_files_and_lines_is_loaded_without_doubles(spark, tmp_path):
+    def load(name, *numbers):
+        (tmp_path / "in").mkdir(exist_ok=True)
+        (tmp_path / "in" / name).write_text("".join(f"t{n},card,{n}\n" for n in numbers))
+        lines = ingest.receive_files(spark, f"{tmp_path}/in", f"{tmp_path}/d", feed_name="receipts")
+        table = ingest.load_csv_feed(lines, f"{tmp_path}/out", feed_name="receipts")
+        return rows_of(table.select("seq", "epoch_s"))
+
+    load("b.csv", 1, 2, 3)
+    assert load("a.csv", 4, 5) == [(0, 1), (1, 2), (2, 3), (3, 4), (4, 5)]
+    assert load("a.csv", 4, 5, 6) == [(0, 1), (1, 2), (2, 3), (3, 4), (4, 5), (5, 6)]
+
+
+def test_a_file_may_come_in_several_deliveries(spark, tmp_path):
+    lines = delivery(spark, "receipts", "a.csv", *(f"t,card,{n}" for n in range(1, 6)))
+    for part in ("seq <= 2", "seq BETWEEN 2 AND 3", "seq > 3", "true"):
+        table = ingest.load_csv_feed(lines.where(part), str(tmp_path), feed_name="receipts")
+    assert rows_of(table.select("seq", "epoch_s")) == [(n, n) for n in range(1, 6)]
+
+
+def spoil(files):
+    """Overwrite files with made-up junk, so that any read of them fails."""
+    assert [file.write_text("spoiled on purpose") for file in files]
+
+
+def test_a_load_does_not_read_the_stored_rows(spark, tmp_path):
+    def load(name):
+        lines = delivery(spark, "receipts", name, "t,card,5", "broken")
+        return ingest.load_csv_feed(lines, str(tmp_path), feed_name="receipts")
+
+    load("a.csv")
+    spoil(list(tmp_path.glob("**/batch=0/*.parquet")))
+    load("b.csv")
+    added = spark.read.parquet(f"{tmp_path}/receipt_events.parquet/batch=1")
+    assert rows_of(added.select("seq", "file_name")) == [(3, "b.csv")]
+
+
+def test_a_repaired_file_has_one_verdict_and_is_published_once(spark, tmp_path):
+    for last_line in ("u,card", "u,card,x", "u,card,2", "u,card,2"):
+        lines = delivery(spark, "receipts", "a.csv", "t,card,1", last_line)
+        manifest = ingest.gate_files(lines, str(tmp_path))
+    assert rows_of(manifest) == [("receipts", "a.csv", 2, 0, None, 0, True)]
+    assert rows_of(read_output(spark, f"{tmp_path}/accepted").select("seq")) == [(1,), (2,)]
+    faults = read_output(spark, f"{tmp_path}/held").select("reason").dropna()
+    assert rows_of(faults) == [("bad_number",), ("too_few_fields",)]
+
+
+def test_a_merge_reads_only_the_days_that_it_touches(spark, tmp_path):
+    behavior = events(spark, BEHAVIOR, [(1, 1, 1, "pv", time) for time in (0, 5 * DAY, 5 * DAY)])
+    item_activity.merge_delivery(behavior, str(tmp_path), through_seq=2)
+    spoil(list(tmp_path.glob("batch=2/day_start=-*/*.parquet")))
+    item_activity.merge_delivery(behavior, str(tmp_path), through_seq=3)
+    later = read_output(spark, str(tmp_path)).where("day_start > 0")
+    assert rows_of(later.select("window_end", "views")) == [(5 * DAY + 3600, 2)]
+
+
 def test_a_strict_load_fails_before_it_writes(spark, tmp_path):
     lines = delivery(spark, "receipts", "a.csv", "t,card,5", "t,card")
     with pytest.raises(ingest.InvalidLineError, match="too_few_fields"):
@@ -72,7 +128,7 @@ def test_deliveries_merge_to_a_single_pass_however_they_repeat_or_stop(spark, tm
     for through_seq in (-20, 400, 400, 100):
         item_activity.merge_delivery(behavior, str(tmp_path), through_seq)
     so_far = item_activity.item_activity(behavior.where("seq <= 400"))
-    assert rows_of(read_output(spark, str(tmp_path))) == rows_of(so_far)
+    assert rows_of(read_output(spark, str(tmp_path)).drop("day_start")) == rows_of(so_far)
     for _ in range(2):
         table = item_activity.merge_item_activity(behavior, str(tmp_path), deliveries=2)
     assert rows_of(table) == rows_of(item_activity.item_activity(behavior))
