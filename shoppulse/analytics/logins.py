@@ -5,7 +5,7 @@ failures. The three alert rules (bursts, pairs and patterns) differ on purpose i
 whether alerts overlap, and in what a later success does.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.functions.fields import filled, holds, present
@@ -14,7 +14,7 @@ from shoppulse.operators.arrival import START_OF_TIME
 from shoppulse.operators.graphs import connected_components
 from shoppulse.operators.joins import lookup_join
 from shoppulse.operators.timeline import Timeline, count_before, first_after, last_before
-from shoppulse.session import materialize
+from shoppulse.session import Reuse, materialize
 
 FAIL = "fail"
 SUCCESS = "success"
@@ -24,6 +24,7 @@ ARRIVAL_ORDER = ("seq",)
 
 # A run of failures is folded into periods this many seconds at a time, which bounds the arrays.
 _BLOCK_S = 600
+_RUN = ("user_id", "broken_at")
 
 
 def attempts(logins: DataFrame) -> DataFrame:
@@ -83,14 +84,16 @@ def _with_runs(logins: DataFrame) -> DataFrame:
     return timeline.scan(run=count_before(~failed), failure_no=count_before(failed)).rows
 
 
-def login_fail_bursts(logins: DataFrame, period_s: int = 2, min_fails: int = 2) -> DataFrame:
+def login_fail_bursts(
+    logins: DataFrame, period_s: int = 2, min_fails: int = 2, reuse: Reuse = materialize
+) -> DataFrame:
     """The uncancelled periods with at least `min_fails` failures. Periods never overlap.
 
     A failure outside any period opens one, through `period_s` seconds later. Further failures
     join it without extending it. Any other event inside cancels it, even after several failures.
     Returns `(user_id, first_seq, first_ts, last_ts, cnt)`.
     """
-    seconds = _with_period_start(_failing_seconds(logins), period_s)
+    seconds = _with_period_start(_failing_seconds(logins), period_s, reuse)
     is_cancelled = present("broken_at") & (F.col("broken_at") <= F.col("first_ts") + period_s)
     return (
         seconds.where(~is_cancelled)
@@ -120,46 +123,67 @@ def _failing_seconds(logins: DataFrame) -> DataFrame:
     )
 
 
-def _with_period_start(seconds: DataFrame, period_s: int) -> DataFrame:
+def _with_period_start(seconds: DataFrame, period_s: int, reuse: Reuse) -> DataFrame:
     """Add `first_ts`, the start of the period that each failing second belongs to.
 
     Each period starts where the one before it left off, so a run has to be walked in order. It is
-    cut into blocks. Only a period that began up to `period_s` before a block reaches into it, so a
-    block is first walked for each such lead, and the outcomes are then chained along the run.
+    cut into blocks, and each is walked from the period that is open as the block begins.
     """
 
     def period_of(open_start: Column, time: Column) -> Column:
         return F.when(time <= open_start + period_s, open_start).otherwise(time)
 
-    def through_block(open_start: Column, block: Column) -> Column:
-        lead = F.least(block["block"] - open_start, F.lit(period_s + 1))
-        return F.element_at(block["outcomes"], lead.cast("int"))
-
     def with_next(starts: Column, time: Column) -> Column:
         return F.array_append(starts, period_of(F.element_at(starts, -1), time))
 
-    run = ["user_id", "broken_at"]
+    block, block_s = F.col("block"), max(_BLOCK_S, period_s)
+    blocks = reuse(
+        seconds.groupBy(*_RUN, floor_to("epoch_s", block_s).alias("block")).agg(
+            F.sort_array(F.collect_list(F.struct("epoch_s", "seq", "cnt"))).alias("seconds")
+        )
+    )
     times = F.col("seconds.epoch_s")
-    outcomes = F.transform(
-        F.sequence(F.lit(1), F.lit(period_s + 1)),
-        lambda lead: F.aggregate(times, F.col("block") - lead, period_of),
-    )
-    reaches_on = F.element_at(times, -1) + period_s >= F.col("block") + _BLOCK_S
-    earlier_blocks = F.collect_list(
-        F.when(reaches_on, F.struct("block", outcomes.alias("outcomes")))
-    ).over(Window.partitionBy(*run).orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
-    open_at_entry = F.aggregate("earlier", F.lit(START_OF_TIME), through_block)
+    leads = F.sequence(F.lit(1), F.lit(period_s + 1))
+    outcomes = F.transform(leads, lambda lead: F.aggregate(times, block - lead, period_of))
+    crossings = (
+        blocks.where(F.element_at(times, -1) + period_s >= block + block_s)
+        .withColumn("open", outcomes)
+        .select(*_RUN, block.alias("since"), (block + block_s).alias("block"), "open")
+    )
+    entries = _settled(crossings).drop("since")
+    open_at_entry = F.coalesce(F.col("open")[0], F.lit(START_OF_TIME))
     return (
-        seconds.groupBy(*run, floor_to("epoch_s", _BLOCK_S).alias("block"))
-        .agg(F.sort_array(F.collect_list(F.struct("epoch_s", "seq", "cnt"))).alias("seconds"))
-        .withColumn("earlier", earlier_blocks)
+        lookup_join(blocks, entries, [*_RUN, "block"], "left")
         .withColumn("starts", F.aggregate(times, F.array(open_at_entry), with_next))
         .withColumn("first_ts", F.slice("starts", 2, F.size("seconds")))
-        .select(*run, F.inline(F.arrays_zip("seconds", "first_ts")))
-        .select(*run, "seconds.*", "first_ts")
+        .select(*_RUN, F.inline(F.arrays_zip("seconds", "first_ts")))
+        .select(*_RUN, "seconds.*", "first_ts")
     )
 
 
+def _settled(crossings: DataFrame) -> DataFrame:
+    """Extend each crossing back along its run until its outcome no longer depends on the past.
+
+    A crossing lists the period that is `open` at `block`, for each number of seconds by which a
+    period may have begun before `since`; the last entry stands for none. One pause longer than a
+    period makes all entries equal. Otherwise each step doubles the stretch that a crossing covers.
+    """
+
+    def after(start: Column) -> Column:
+        return F.element_at("open", F.least(F.col("since") - start, F.size("open")).cast("int"))
+
+    while not crossings.where(F.size(F.array_distinct("open")) > 1).isEmpty():
+        earlier = crossings.toDF(*_RUN, "earlier_since", "since", "earlier_open")
+        starts = F.coalesce("earlier_open", F.array_repeat(F.lit(START_OF_TIME), F.size("open")))
+        crossings = materialize(
+            lookup_join(crossings, earlier, [*_RUN, "since"], "left")
+            .withColumn("open", F.transform(starts, after))
+            .withColumn("since", F.coalesce("earlier_since", "since"))
+            .select(*crossings.columns)
+        )
+    return crossings
+
+
 def login_fail_incidents(logins: DataFrame, within_s: int = 5) -> DataFrame:
     """The longest runs of two or more failures, each less than `within_s` after the one before."""
     is_quick = F.col("epoch_s") - F.col("previous.epoch_s") < within_s

@@ -55,6 +55,8 @@ class Batch:
     _output: Folder
     _received: Folder | None
     _handed_on: Folder
+    recalled: DataFrame | None = None
+    """What the job's `Memory` holds for the keys of `rows`, and perhaps for others."""
 
     def carried(self, name: str, like: DataFrame) -> DataFrame:
         """The rows that the batch before carried as `name`, with the columns of `like`."""
@@ -71,11 +73,15 @@ class Batch:
         if self.until != END_OF_TIME:
             rows.write.parquet((self._handed_on / name).path)
 
-    def closed_spans(self, spans: DataFrame, windows: Sliding) -> DataFrame:
-        """Of these spans and the earlier ones, the parts whose windows this batch completes."""
+    def closed_spans(self, spans: DataFrame, windows: Sliding, lag_s: int = 0) -> DataFrame:
+        """Of these spans and the earlier ones, the parts whose windows this batch completes.
+
+        A window is complete `lag_s` after time has reached its last second.
+        """
+        after, through = self.since + 1 - lag_s, self.until + 1 - lag_s
         live = self.resume("spans", spans)
-        self.carry("spans", live.where(F.col("last_end") > self.until + 1))
-        return windows.clip(live, after=self.since + 1, through=self.until + 1)
+        self.carry("spans", live.where(F.col("last_end") > through))
+        return windows.clip(live, after, through)
 
     def append(self, label: str, rows: DataFrame) -> None:
         """Add final rows to the job's output `label`."""

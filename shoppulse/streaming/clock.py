@@ -31,28 +31,32 @@ def read_markers(spark: SparkSession, path: str) -> DataFrame:
     return spark.readStream.text(path).select(F.timestamp_seconds(seconds).alias(EVENT_TIME))
 
 
+def within_range(time: Column | str) -> Column:
+    """`time`, or the nearest second that the clock can show."""
+    return F.least(F.greatest(time, F.lit(FIRST_S)), F.lit(LAST_S))
+
+
 def watermarked(
     rows: DataFrame, time: Column | str, max_delay_s: int | None, markers: DataFrame
 ) -> DataFrame:
     """Add the markers, and `time` as a timestamp that admits rows up to `max_delay_s` late."""
-    on_clock = F.least(F.greatest(time, F.lit(FIRST_S)), F.lit(LAST_S))
-    timed = rows.withColumn(EVENT_TIME, F.timestamp_seconds(on_clock))
+    timed = rows.withColumn(EVENT_TIME, F.timestamp_seconds(within_range(time)))
     marked = timed.unionByName(markers, allowMissingColumns=True)
     # Spark counts a row exactly on the watermark as late, hence the extra second.
     delay_s = LAST_S if max_delay_s is None else max_delay_s + 1
     return marked.withWatermark(EVENT_TIME, f"{delay_s} seconds")
 
 
-def on_wall_clock(rows: DataFrame, markers: DataFrame, slide_s: int) -> DataFrame:
+def on_wall_clock(rows: DataFrame, markers: DataFrame, pane_s: int) -> DataFrame:
     """Stamp rows with the time of their micro-batch, which Spark checkpoints for retries.
 
     That time is never late. Even without events, each micro-batch has two ticks that work like the
-    end markers: one moves the watermark, and the other lies in the last slide that this closes.
+    end markers: one moves the watermark, and the other lies in the last pane that this closes.
     """
     now = F.unix_seconds(F.current_timestamp())
     source = rows.sparkSession.readStream.format("rate-micro-batch")
     ticks = source.load(rowsPerBatch=1, numPartitions=1).select(
-        F.explode(F.array(F.timestamp_seconds(now), F.timestamp_seconds(now - slide_s - 1)))
+        F.explode(F.array(F.timestamp_seconds(now), F.timestamp_seconds(now - pane_s - 1)))
     )
     return watermarked(rows.withColumn("epoch_s", now), "epoch_s", 0, markers.union(ticks))
 

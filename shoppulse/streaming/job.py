@@ -1,6 +1,7 @@
 """The inputs, clock and outputs that every streaming job is assembled from."""
 
 import inspect
+import json
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
@@ -9,19 +10,21 @@ from functools import partial, reduce
 from itertools import chain
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from shoppulse.functions.fields import present
+from shoppulse.operators.arrival import END_OF_TIME
 from shoppulse.session import is_one_machine, settings
 from shoppulse.sinks.folders import Folder
-from shoppulse.sinks.tables import KeyedTable, read_output
+from shoppulse.sinks.tables import AppendTable, KeyedTable, read_output
 from shoppulse.sources.csv_lines import CSV_FEEDS
 from shoppulse.sources.feeds import ACCESS_LOG, Feed
 from shoppulse.sources.text_files import with_origin
 from shoppulse.streaming import clock
-from shoppulse.streaming.landing import FAULT_COLUMNS, land_lines, read_landed
+from shoppulse.streaming.landing import FAULT_COLUMNS, admit_events, land_lines, read_landed
+from shoppulse.streaming.memory import Memory
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +48,10 @@ ONE_MACHINE_DEFAULTS = {
 }
 
 SOURCE_FORMATS = ("parquet", "text")
+# The maximum delay of a job that starts by following its input and is given none.
+FOLLOW_DELAY_S = 60
 
+_DELAY_NOTE = "delay.json"
 _END_NOTE = "markers.txt"
 _RULES_NOTE = "rules.txt"
 
@@ -86,8 +92,10 @@ class StreamJob:
     with the same folder resumes, and a new folder starts from nothing.
 
     `max_delay_s` is how far behind the newest event another may arrive and still be sure to count.
-    Results are written once that wait is over. With None, no event is ever too late, and results
-    that depend on event time are written when the input finishes.
+    Results are written once that wait is over, and events that come too late for them go to the
+    output `too_late`. If it is not given, a resumed job keeps its own, and a new one that follows
+    its input takes `FOLLOW_DELAY_S`. For any other, no event is ever too late, and results that
+    depend on event time are written when the input finishes.
 
     Callers use `run` and `result`. The other methods serve the functions that define jobs.
     """
@@ -104,7 +112,8 @@ class StreamJob:
         self.output = Folder(spark, output)
         self.checkpoint = self.output / "checkpoint"
         self.mode = Mode(mode)
-        self.max_delay_s = max_delay_s
+        self.too_late = AppendTable(self.output / "too_late")
+        self.memory_changes = self.checkpoint / "memory"
         self.trigger_s = trigger_s
         if max_delay_s is not None and max_delay_s < 0:
             raise ValueError(f"the maximum delay cannot be negative, got {max_delay_s}")
@@ -112,7 +121,9 @@ class StreamJob:
             raise FileExistsError(f"{output} holds data but no checkpoint; use a new folder")
         self._end = self.checkpoint / "end-of-input"
         self._end.create()
+        self.max_delay_s = self._delay_to_use(max_delay_s)
         self._landings: list[DataStreamWriter] = []
+        self._admissions: list[DataStreamWriter] = []
         self._writers: list[DataStreamWriter] = []
 
     def run(self, define: Callable[..., None], *sources: Source, **parameters: object) -> Self:
@@ -125,16 +136,17 @@ class StreamJob:
         if self._has_ended():
             log.warning("the input of %s has finished; any new event is too late", self.output.path)
         elif self.mode is Mode.FOLLOW:
-            self._run_together(chain(*set_up()), processingTime=f"{self.trigger_s} seconds")
+            every = f"{self.trigger_s} seconds"
+            self._run_together(chain(*set_up()), _await_all, processingTime=every)
             return self
         # The end markers may share a micro-batch with the last events, but must not overtake any.
         if self.mode is Mode.CATCH_UP or any(source.files_per_batch for source in sources):
             for stage in set_up():
-                self._run_together(stage, availableNow=True)
+                self._catch_up(stage)
         if self.mode is Mode.FINISH:
             self._end.write_note(_END_NOTE, clock.MARKER_LINES)
             for stage in set_up():
-                self._run_together(stage, availableNow=True)
+                self._catch_up(stage)
         return self
 
     def result(self, *labels: str) -> DataFrame:
@@ -158,18 +170,44 @@ class StreamJob:
         """A stream that stays empty until the input has finished."""
         return clock.read_markers(self.spark, self._end.path)
 
-    def on_event_time(self, rows: DataFrame, time: Column | str = "epoch_s") -> DataFrame:
-        """Add a watermarked `event_time` that runs to infinity when the input finishes.
+    def with_end(self, rows: DataFrame, time: str) -> DataFrame:
+        """Add `_time`, and otherwise empty rows at the end of time once the input has finished."""
+        end = self.end_markers().select(F.lit(END_OF_TIME).alias("_time"))
+        return rows.withColumn("_time", F.col(time)).unionByName(end, allowMissingColumns=True)
+
+    def on_event_time(self, rows: DataFrame, size_s: int = 1, shift_s: int = 0) -> DataFrame:
+        """Add `epoch_s + shift_s` as a watermarked `event_time` that ends with the input.
+
+        Spark would drop late events without a trace. So under a maximum delay, a first stage moves
+        those whose tumbling window of `size_s` has closed to `too_late`.
 
         Apply filters first: Catalyst would push a later one down, where it stops the end markers.
         """
+        if self.max_delay_s is not None:
+            admitted = self.checkpoint / "admitted"
+            admit = partial(admit_events, admitted, self.too_late, size_s, self.max_delay_s)
+            arrivals = self._writer("admission", self.with_end(rows, "epoch_s"))
+            self._admissions.append(arrivals.foreachBatch(admit))
+            rows = read_landed(admitted, rows.schema)
+        time = F.col("epoch_s") + shift_s
         timed = clock.watermarked(rows, time, self.max_delay_s, self.end_markers())
         return timed.where(clock.is_event())
 
-    def warn_if_never_due(self) -> None:
-        """Point out a run in which results that wait for event time can never be written."""
+    def with_memory(self, arrivals: DataFrame, memory: Memory) -> DataFrame:
+        """Add the memory's answers to a stream, unless all of the input comes in one batch."""
+        if self._has_ended() and not self.memory_changes.exists():
+            return arrivals
+        self.memory_changes.create()
+        answers = memory.answers(arrivals.where(present("seq")))
+        return arrivals.unionByName(answers, allowMissingColumns=True)
+
+    def refuse_if_never_due(self) -> None:
+        """Stop a run in which results that wait for event time could never be written."""
         if self.mode is Mode.FOLLOW and self.max_delay_s is None:
-            log.warning("without a maximum delay, this job writes no results until it is finished")
+            raise ValueError(
+                f"{self.output.path} was started without a maximum delay, so following it would"
+                " write no results; finish it, or start anew in another folder"
+            )
 
     def append(self, label: str, rows: DataFrame) -> None:
         """Write each final row of a stream exactly once to the output `label`."""
@@ -178,7 +216,7 @@ class StreamJob:
 
     def append_closed(self, label: str, rows: DataFrame) -> None:
         """Write each row of an aggregation `on_event_time` once, when its window closes."""
-        self.warn_if_never_due()
+        self.refuse_if_never_due()
         self.append(label, rows.drop("window", "session_window"))
 
     def set_aside(self, feed: Feed, rows: DataFrame) -> None:
@@ -209,10 +247,15 @@ class StreamJob:
         self._writers.append(writer.foreachBatch(handle_adaptively))
 
     def _set_up(self, define: Callable, sources: tuple, parameters: dict) -> list[list]:
-        """The writers of the job's two stages: those that land text files, and all the others."""
-        self._landings, self._writers = [], []
+        """The job's writers in three stages: landing text, admitting events, and all others."""
+        self._landings, self._admissions, self._writers = [], [], []
         define(self, *sources, **parameters)
-        return [self._landings, self._writers]
+        return [self._landings, self._admissions, self._writers]
+
+    def _delay_to_use(self, given: int | None) -> int | None:
+        first = FOLLOW_DELAY_S if given is None and self.mode is Mode.FOLLOW else given
+        self.checkpoint.write_note(_DELAY_NOTE, json.dumps(first))
+        return json.loads(self.checkpoint.read_note(_DELAY_NOTE)) if given is None else given
 
     def _check_unchanged(self, define: Callable, sources: tuple, parameters: dict) -> None:
         """Refuse to resume under other rules, which would mix with the results so far."""
@@ -234,7 +277,7 @@ class StreamJob:
         text = with_origin(self._reader(source).load(self._pattern(source.path)))
         landing = self._writer(f"landing/{feed.table}", text)
         self._landings.append(landing.foreachBatch(partial(land_lines, landed, feed)))
-        rows = read_landed(landed, feed)
+        rows = read_landed(landed, Feed(feed.table, feed.columns | FAULT_COLUMNS).schema)
         if feed is not ACCESS_LOG:
             self.set_aside(feed, rows.where(present("reason")).select("seq", *FAULT_COLUMNS))
         return rows.where(~present("reason")).select(*feed.columns)
@@ -256,15 +299,35 @@ class StreamJob:
     def _writer(self, name: str, rows: DataFrame) -> DataStreamWriter:
         return rows.writeStream.option("checkpointLocation", f"{self.checkpoint.path}/query/{name}")
 
-    def _run_together(self, writers: Iterable[DataStreamWriter], **trigger: str | bool) -> None:
+    def _catch_up(self, writers: Iterable[DataStreamWriter]) -> None:
+        # `availableNow` lists the files just once, and so would miss changes to the memory.
+        if self.memory_changes.exists():
+            self._run_together(writers, _drain_all, processingTime="0 seconds")
+        else:
+            self._run_together(writers, _await_all, availableNow=True)
+
+    def _run_together(
+        self,
+        writers: Iterable[DataStreamWriter],
+        wait: Callable[[list[StreamingQuery]], None],
+        **trigger: str | bool,
+    ) -> None:
         queries: list[StreamingQuery] = []
         try:
             with settings(self.spark, _query_settings(self.spark)):
                 for writer in writers:
                     queries.append(writer.trigger(**trigger).start())
-            running = queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+            wait(queries)
         finally:
             for query in queries:
                 query.stop()
+
+
+def _await_all(running: list[StreamingQuery]) -> None:
+    while running:
+        running = [query for query in running if not query.awaitTermination(1)]
+
+
+def _drain_all(queries: list[StreamingQuery]) -> None:
+    for query in queries:
+        query.processAllAvailable()

@@ -14,6 +14,7 @@ from shoppulse.sources.feeds import LOGINS
 from shoppulse.streaming import clock
 from shoppulse.streaming.carry import Batch
 from shoppulse.streaming.job import Source, StreamJob
+from shoppulse.streaming.memory import Memory
 from shoppulse.streaming.ordered import in_arrival_order, in_time_order
 
 
@@ -28,7 +29,7 @@ def login_fail_bursts(
 
     def detect(batch: Batch) -> None:
         attempts = batch.resume("attempts", batch.rows)
-        periods = batch.cache(rules.login_fail_bursts(attempts, period_s, min_fails=1))
+        periods = batch.cache(rules.login_fail_bursts(attempts, period_s, 1, reuse=batch.cache))
         is_open = F.col("first_ts") + period_s > batch.until
         batch.append("alerts", periods.where(~is_open & (F.col("cnt") >= min_fails)))
 
@@ -43,14 +44,14 @@ def login_fail_bursts(
 
 def login_fail_pairs(job: StreamJob, logins: Source, *, max_gap_s: int = 2) -> None:
     """Alert at once when a failure arrives right after another, at most `max_gap_s` later."""
+    latest = Memory(job.memory_changes, ["user_id"], "seq long, event_type string, epoch_s long")
 
     def detect(batch: Batch) -> None:
-        attempts = batch.resume("failures", batch.rows)
+        attempts = batch.rows.unionByName(batch.recalled)
         batch.append("alerts", rules.login_fail_pairs(attempts, max_gap_s, ARRIVAL_ORDER))
-        newest = top_n(attempts, ["user_id"], [F.desc("seq")], 1).drop("rank")
-        batch.carry("failures", newest.where(holds("event_type", FAIL)))
+        latest.write(batch, top_n(batch.rows, ["user_id"], [F.desc("seq")], 1).drop("rank"))
 
-    in_arrival_order(job, _attempts(job, logins), detect)
+    in_arrival_order(job, _attempts(job, logins), detect, memory=latest)
 
 
 def _match_pattern(batch: Batch, rows: DataFrame, times: int, within_s: int, lag_s: int) -> None:
@@ -94,7 +95,7 @@ def login_spraying_addresses(
     attempts = job.read(LOGINS, logins, needed=["user_id", "ip", "epoch_s"]).where(filled("ip"))
     fail_time = F.when(holds("event_type", FAIL), F.col("epoch_s"))
     addresses = (
-        job.on_event_time(attempts)
+        job.on_event_time(attempts, size_s)
         .groupBy("ip", *clock.tumbling(size_s), "user_id")
         .agg(
             F.count(fail_time).alias("fail_cnt"),

@@ -9,11 +9,13 @@ from shoppulse.analytics.marketing import (
     check_market_events,
     filter_not_uninstall,
 )
-from shoppulse.functions.time import DAY, day_start, floor_div
+from shoppulse.functions.time import DAY, day_start, floor_div, local_day
 from shoppulse.operators.windows import Sliding
 from shoppulse.sources.feeds import AD_CLICKS, MARKET_EVENTS
+from shoppulse.streaming import clock
 from shoppulse.streaming.carry import Batch, Step
 from shoppulse.streaming.job import Source, StreamJob
+from shoppulse.streaming.memory import Memory
 from shoppulse.streaming.ordered import in_closing_windows, in_time_order, in_wall_clock_windows
 
 
@@ -65,15 +67,16 @@ def province_ad_clicks(
     Writes a window's rows to `counts` when it closes, and one row per user, ad and day to
     `blacklist` at the first dropped click.
     """
+    midnight = F.timestamp_seconds(clock.within_range(day_start("epoch_s", cap.zone)))
+    day = [local_day("epoch_s", cap.zone), midnight.alias("midnight")]
+    keep_s = 2 * DAY + (job.max_delay_s or 0)
+    tallies = Memory(job.memory_changes, ["user_id", "ad_id", *day], "tally long", keep_s)
+    key = [*CLICK_KEY, "midnight"]
 
     def count(batch: Batch) -> None:
-        leading = leading_clicks(batch.rows, cap).withColumn(
-            "day_end", day_start("epoch_s", cap.zone) + DAY
-        )
-        key = [*CLICK_KEY, "day_end"]
-        earlier = batch.carried("tallies", like=leading.select(*key, F.col("rank").alias("tally")))
+        leading = leading_clicks(batch.rows, cap).withColumn("midnight", midnight)
         numbered = batch.cache(
-            leading.join(earlier, key, "left").withColumn(
+            leading.join(batch.recalled, key, "left").withColumn(
                 "tally", F.col("rank") + F.coalesce("tally", F.lit(0))
             )
         )
@@ -83,10 +86,7 @@ def province_ad_clicks(
         kept = numbered.where(F.col("tally") < cap.first_dropped)
         spans = windows.spans(kept, ["province"], "epoch_s", cnt=F.count("*"))
         batch.append("counts", windows.totals(batch.closed_spans(spans, windows), ["province"]))
-
-        tallies = earlier.unionByName(numbered.select(*earlier.columns))
-        today = tallies.where(F.col("day_end") > batch.until)
-        batch.carry("tallies", today.groupBy(*key).agg(F.max("tally").alias("tally")))
+        tallies.write(batch, numbered.groupBy(*key).agg(F.max("tally").alias("tally")))
 
     usable = job.read(AD_CLICKS, clicks, needed=["user_id", "ad_id", "epoch_s"])
-    in_time_order(job, [usable.drop("city")], count)
+    in_time_order(job, [usable.drop("city")], count, memory=tallies)

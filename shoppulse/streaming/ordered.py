@@ -7,7 +7,7 @@ before, runs the rule, writes what is settled and carries what is still open. No
 per key, as it would be in a keyed state function, and no row passes through Python.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import replace
 from functools import reduce
@@ -15,13 +15,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoppulse.functions.fields import present
 from shoppulse.operators.arrival import END_OF_TIME, START_OF_TIME
+from shoppulse.operators.joins import lookup_join
 from shoppulse.operators.windows import Sliding
 from shoppulse.session import cached
 from shoppulse.sinks.tables import AppendTable
 from shoppulse.streaming import clock
-from shoppulse.streaming.carry import Batch, Handovers, Step
+from shoppulse.streaming.carry import Batch, Handover, Handovers, Step
 from shoppulse.streaming.job import StreamJob
+from shoppulse.streaming.memory import RECALLED, Memory
 
 
 def in_closing_windows(
@@ -29,125 +32,161 @@ def in_closing_windows(
 ) -> None:
     """Call `step` with spans of `cnt` per key, cut down to the windows that have just closed.
 
-    A watermarked aggregation does the counting. Its state holds one count per key and slide, not
-    one per key and overlapping window. Without a maximum delay that state could never be dropped,
-    so the events wait in files instead.
+    Open windows are carried as one count per key and slide, not per key and overlapping window.
     """
-    if job.max_delay_s is not None:
-        timed = clock.watermarked(rows, "epoch_s", job.max_delay_s, job.end_markers())
-        _count_slides(job, timed, keys, windows, step)
-        return
 
-    def count_at_the_end(batch: Batch) -> None:
-        step(replace(batch, rows=windows.spans(batch.rows, keys, "epoch_s", cnt=F.count("*"))))
+    def count(batch: Batch) -> None:
+        spans = windows.spans(batch.rows, keys, "epoch_s", cnt=F.count("*"))
+        step(replace(batch, rows=batch.closed_spans(spans, windows)))
 
-    in_time_order(job, [rows.select(*keys, "epoch_s")], count_at_the_end)
+    in_time_order(job, [rows.select("seq", *keys, "epoch_s")], count, stops=windows)
 
 
 def in_wall_clock_windows(
     job: StreamJob, rows: DataFrame, keys: Sequence[str], windows: Sliding, step: Step
 ) -> None:
     """Like `in_closing_windows`, with each row timed by the cluster's clock as it is read."""
-    timed = clock.on_wall_clock(rows, job.end_markers(), windows.slide_s)
-    _count_slides(job, timed, keys, windows, step)
-
-
-def _count_slides(
-    job: StreamJob, timed: DataFrame, keys: Sequence[str], windows: Sliding, step: Step
-) -> None:
-    """A window closes with its last slide or, if that is empty, with the next one that is not."""
     handovers = _handovers(job)
 
     def close_windows(batch: Batch) -> None:
         step(replace(batch, rows=batch.closed_spans(batch.rows, windows)))
 
-    def handle(closed_slides: DataFrame, batch_id: int) -> None:
-        with cached(closed_slides):
-            closed_at = closed_slides.agg(F.max(F.unix_seconds("window.end"))).first()[0]
+    def handle(closed_panes: DataFrame, batch_id: int) -> None:
+        with cached(closed_panes):
+            closed_at = closed_panes.agg(F.max(F.unix_seconds("window.end"))).first()[0]
             if closed_at is None:
                 return
-            with_events = closed_slides.where("window_end IS NOT NULL").drop("window")
+            with_events = closed_panes.where("window_end IS NOT NULL").drop("window")
             until = END_OF_TIME if closed_at > clock.END_S else closed_at - 1
             with handovers.turn(batch_id) as turn:
-                turn.advance(close_windows, windows.from_slides(with_events), until)
+                turn.advance(close_windows, windows.from_panes(with_events), until)
 
-    slides = timed.groupBy(*keys, *clock.tumbling(windows.slide_s)).agg(F.count("*").alias("cnt"))
-    job.for_each_batch("step", slides, handle)
+    timed = clock.on_wall_clock(rows, job.end_markers(), windows.pane_s)
+    panes = timed.groupBy(*keys, *clock.tumbling(windows.pane_s)).agg(F.count("*").alias("cnt"))
+    job.for_each_batch("step", panes, handle)
 
 
-def in_time_order(job: StreamJob, streams: Sequence[DataFrame], step: Step) -> None:
+def in_time_order(
+    job: StreamJob,
+    streams: Sequence[DataFrame],
+    step: Step,
+    stops: Sliding = Sliding(1, 1),
+    memory: Memory | None = None,
+    cache: bool = False,
+) -> None:
     """Call `step` with batches that hold exactly the events with `since < epoch_s <= until`.
 
-    Time advances to the job's maximum delay behind the slowest stream. Newer events wait in Parquet
-    files, written once, which costs far less per event than the state store. Events older than a
-    time already passed go to the output `too_late`.
+    Time advances to the job's maximum delay behind the slowest stream, and only to the last second
+    of a window of `stops`. Newer events wait in Parquet files, written once, which costs far less
+    per event than the state store. Events older than a time already passed go to the output
+    `too_late`. `cache` suits a step that reads its rows many times.
     """
-    job.warn_if_never_due()
-    handovers = _handovers(job)
+    job.refuse_if_never_due()
 
-    def handle(arrived: DataFrame, batch_id: int) -> None:
+    def take_turn(turn: Handover, arrived: DataFrame, batch_id: int) -> None:
         events, time = arrived.select(*streams[0].columns), F.col("epoch_s")
-        with handovers.turn(batch_id) as turn:
-            newest = _newest_times(arrived, turn.before.newest or [START_OF_TIME] * len(streams))
-            turn.note(newest=newest)
-            since = turn.before.time
-            until = max(since, _complete_through(min(newest), job.max_delay_s))
-            if since != START_OF_TIME:
-                _too_late(job).commit(events.where(time <= since), batch_id)
-            if until != END_OF_TIME:
-                turn.hold(events.where(time > until), released_by=max(newest))
-            if until > since:
-                due = turn.with_held(events).where(time.between(since + 1, until))
-                turn.advance(step, due, until)
+        newest = _newest_times(arrived, turn.before.newest or [START_OF_TIME] * len(streams))
+        turn.note(newest=newest)
+        since = turn.before.time
+        until = max(since, _complete_through(min(newest), job.max_delay_s, stops))
+        if since != START_OF_TIME:
+            job.too_late.commit(events.where(time <= since), batch_id)
+        if until != END_OF_TIME:
+            turn.hold(events.where(time > until), released_by=max(newest))
+        pending = turn.with_held(events)
+        due = pending.where(time.between(since + 1, until))
+        if memory and (until > since or RECALLED in arrived.columns):
+            waiting = pending.where(time > until).select(*memory.keys)
+            turn.advance(_recalling(step, memory.recalled(arrived), waiting), due, until)
+        elif until > since:
+            turn.advance(step, due, until)
 
     tagged = (
-        _with_end(job, rows, "epoch_s").withColumn("_stream", F.lit(number))
+        job.with_end(rows, "epoch_s").withColumn("_stream", F.lit(number))
         for number, rows in enumerate(streams)
     )
-    job.for_each_batch("step", reduce(DataFrame.unionByName, tagged), handle)
+    # Without a maximum delay the step runs just once, and so has nothing to recall.
+    needed = None if job.max_delay_s is None else memory
+    _in_turns(job, reduce(DataFrame.unionByName, tagged), take_turn, needed, cache)
+
+
+def _recalling(step: Step, recalled: DataFrame, waiting: DataFrame) -> Step:
+    """`step` with a memory. Events ask as they arrive, so answers are carried while they wait."""
+    keys = waiting.columns
+    latest = F.max(F.struct(*recalled.drop(*keys).columns)).alias("_value")
+
+    def recall(batch: Batch) -> None:
+        answers = batch.resume("recalled", recalled).groupBy(*keys).agg(latest)
+        known = answers.select(*keys, "_value.*")
+        batch.carry("recalled", lookup_join(known, waiting.distinct(), keys, "left_semi"))
+        step(replace(batch, recalled=known))
+
+    return recall
 
 
 def in_arrival_order(
-    job: StreamJob, rows: DataFrame, step: Step, time: str = "epoch_s", cache: bool = False
+    job: StreamJob,
+    rows: DataFrame,
+    step: Step,
+    time: str = "epoch_s",
+    memory: Memory | None = None,
+    cache: bool = False,
 ) -> None:
     """Call `step` with rows as soon as they arrive; `until` is the greatest `time` seen so far.
 
-    Files must come in `seq` order, though the order of rows within a micro-batch does not matter.
-    `cache` suits rows that are costly to compute, such as parsed lines.
+    The order of rows within a micro-batch does not matter. Rows whose `seq` an earlier micro-batch
+    has passed go to the output `out_of_order`. `cache` suits rows that are costly to compute, such
+    as parsed lines.
     """
+
+    def take_turn(turn: Handover, arrived: DataFrame, batch_id: int) -> None:
+        events = arrived.where(present("seq")).select(*rows.columns)
+        if turn.before.time == END_OF_TIME:
+            job.too_late.commit(events, batch_id)
+            return
+        seen = turn.before.last_seq
+        is_passed = (F.col("seq") <= F.lit(seen)).eqNullSafe(True)
+        newest, last, passed = arrived.agg(
+            F.greatest(F.max(F.when(~is_passed, F.col("_time"))), F.lit(turn.before.time)),
+            F.greatest(F.max("seq"), F.lit(seen)),
+            F.count_if(is_passed),
+        ).first()
+        turn.note(last_seq=last)
+        if passed:
+            strays = events.where(is_passed).withColumn("reason", F.lit(f"came_after_seq_{seen}"))
+            AppendTable(job.output / "out_of_order").commit(strays, batch_id)
+            events = events.where(~is_passed)
+        if last != seen or newest == END_OF_TIME:
+            recalled = memory and memory.recalled(arrived)
+            turn.advance(lambda batch: step(replace(batch, recalled=recalled)), events, newest)
+
+    _in_turns(job, job.with_end(rows, time), take_turn, memory, cache)
+
+
+def _in_turns(
+    job: StreamJob,
+    arrivals: DataFrame,
+    take_turn: Callable[[Handover, DataFrame, int], None],
+    memory: Memory | None,
+    cache: bool,
+) -> None:
     handovers = _handovers(job)
+    if memory:
+        arrivals = job.with_memory(arrivals, memory)
+    is_stateful = RECALLED in arrivals.columns
 
     def handle(arrived: DataFrame, batch_id: int) -> None:
-        with cached(arrived) if cache else nullcontext(), handovers.turn(batch_id) as turn:
-            newest, first, last = arrived.agg(F.max("_time"), F.min("seq"), F.max("seq")).first()
-            if first is not None:
-                seen = turn.before.last_seq
-                if seen is not None and first <= seen:
-                    raise ValueError(f"files must come in seq order, but {first} came after {seen}")
-                turn.note(last_seq=last)
-            events = arrived.where("seq IS NOT NULL").drop("_time")
-            if turn.before.time == END_OF_TIME:
-                _too_late(job).commit(events, batch_id)
-            elif newest is not None:
-                turn.advance(step, events, max(newest, turn.before.time))
-
-    job.for_each_batch("step", _with_end(job, rows, time), handle)
+        once = cached(arrived) if cache or is_stateful else nullcontext()
+        with once, handovers.turn(batch_id) as turn:
+            take_turn(turn, arrived, batch_id)
+
+    job.for_each_batch("step", arrivals, handle, "update" if is_stateful else "append")
 
 
 def _handovers(job: StreamJob) -> Handovers:
     return Handovers(job.checkpoint / "carried", job.output)
 
 
-def _too_late(job: StreamJob) -> AppendTable:
-    return AppendTable(job.output / "too_late")
-
-
-def _with_end(job: StreamJob, rows: DataFrame, time: str) -> DataFrame:
-    """Add `_time`, and otherwise empty rows at the end of time once the input has finished."""
-    end = job.end_markers().select(F.lit(END_OF_TIME).alias("_time"))
-    return rows.withColumn("_time", F.col(time)).unionByName(end, allowMissingColumns=True)
-
-
 def _newest_times(arrived: DataFrame, before: list[int]) -> list[int]:
     newest = (
         F.greatest(F.max(F.when(F.col("_stream") == number, F.col("_time"))), F.lit(time))
@@ -156,8 +195,11 @@ def _newest_times(arrived: DataFrame, before: list[int]) -> list[int]:
     return list(arrived.agg(*newest).first())
 
 
-def _complete_through(newest: int, max_delay_s: int | None) -> int:
-    """The last second for which no further event is expected."""
+def _complete_through(newest: int, max_delay_s: int | None, stops: Sliding) -> int:
+    """The last second of the last window for which no further event is expected."""
     if newest == END_OF_TIME:
         return END_OF_TIME
-    return START_OF_TIME if max_delay_s is None else newest - max_delay_s - 1
+    if max_delay_s is None:
+        return START_OF_TIME
+    reached = newest - max_delay_s
+    return reached - (reached - stops.size_s) % stops.slide_s - 1

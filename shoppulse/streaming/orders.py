@@ -127,4 +127,4 @@ def reconcile_payments(
         batch.route(settled, payments.RECONCILIATION_STATUSES)
         batch.carry("waiting", matched.where(is_waiting).select(*payments.LEDGER_COLUMNS))
 
-    in_time_order(job, _ledger_sides(job, orders, receipts), match)
+    in_time_order(job, _ledger_sides(job, orders, receipts), match, cache=True)

@@ -7,19 +7,20 @@ from shoppulse.analytics import traffic
 from shoppulse.analytics.journeys import VISIT_GAP_S
 from shoppulse.functions.fields import holds
 from shoppulse.functions.hashing import POSITION_BITS, bitmap_position
-from shoppulse.functions.time import HOUR, local_day
+from shoppulse.functions.time import HOUR, local_day, window_end
 from shoppulse.operators.joins import lookup_join
 from shoppulse.sinks.tables import AppendTable, KeyedTable
 from shoppulse.sources.feeds import BEHAVIOR
 from shoppulse.streaming import clock
 from shoppulse.streaming.carry import Batch
 from shoppulse.streaming.job import Source, StreamJob
+from shoppulse.streaming.memory import Memory
 from shoppulse.streaming.ordered import in_arrival_order
 
 
-def _views(job: StreamJob, behavior: Source) -> DataFrame:
+def _views(job: StreamJob, behavior: Source, size_s: int) -> DataFrame:
     events = job.read(BEHAVIOR, behavior, needed=["epoch_s"])
-    return job.on_event_time(traffic.filter_page_views(events))
+    return job.on_event_time(traffic.filter_page_views(events), size_s)
 
 
 def _visitor_events(job: StreamJob, behavior: Source) -> DataFrame:
@@ -31,8 +32,8 @@ def page_views(job: StreamJob, behavior: Source, *, size_s: int = HOUR) -> None:
 
     Writes a window's total to `counts` once, when the window closes.
     """
-    counts = _views(job, behavior).groupBy(*clock.tumbling(size_s)).agg(F.count("*").alias("cnt"))
-    job.append_closed("counts", counts)
+    windows = _views(job, behavior, size_s).groupBy(*clock.tumbling(size_s))
+    job.append_closed("counts", windows.agg(F.count("*").alias("cnt")))
 
 
 def page_views_sharded(
@@ -43,7 +44,7 @@ def page_views_sharded(
     Writes a window's row to `counts` once, when the window closes.
     """
     counts = (
-        _views(job, behavior)
+        _views(job, behavior, size_s)
         .groupBy(*clock.tumbling(size_s), traffic.shard_of_view(shards))
         .agg(F.count("*").alias("cnt"))
         .groupBy("window", "window_end")
@@ -73,7 +74,7 @@ def unique_visitors(job: StreamJob, behavior: Source, *, size_s: int = HOUR) ->
     Writes a window's count to `counts` once, when the window closes. State is spread by visitor.
     """
     counts = (
-        job.on_event_time(_visitor_events(job, behavior))
+        job.on_event_time(_visitor_events(job, behavior), size_s)
         .groupBy(*clock.tumbling(size_s), "user_id")
         .count()
         .groupBy("window", "window_end")
@@ -88,7 +89,7 @@ def unique_visitors_approx(job: StreamJob, behavior: Source, *, size_s: int = HO
     Writes a window's exact `event_cnt` and estimated `visitors` to `counts` when it closes.
     """
     counts = (
-        job.on_event_time(_visitor_events(job, behavior))
+        job.on_event_time(_visitor_events(job, behavior), size_s)
         .groupBy(*clock.tumbling(size_s))
         .agg(
             F.count("*").alias("event_cnt"),
@@ -107,18 +108,18 @@ def unique_visitors_bitmap(
     """
     counts = KeyedTable(job.output / "counts", ["window_end"])
 
-    def count_new_positions(touched: DataFrame, batch_id: int) -> None:
-        counts.add(touched.groupBy("window_end").agg(F.count_if("is_new").alias("cnt")), batch_id)
+    def count_new_positions(sightings: DataFrame, batch_id: int) -> None:
+        earlier = sightings.groupBy("window_end", "position").agg(F.sum("count").alias("earlier"))
+        new = earlier.where("earlier = 0").groupBy("window_end").agg(F.count("*").alias("cnt"))
+        counts.add(new, batch_id)
 
-    # All rows of a micro-batch share its time, so a position is new while it has seen just one.
+    # A position is new if the state has counted just the events that this micro-batch takes off.
     # `dropDuplicates` would do the same, but it shuffles every event of a hot visitor to one task.
-    positions = (
-        job.on_event_time(_visitor_events(job, behavior))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*clock.tumbling(size_s), bitmap_position("user_id", bits))
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
-    job.for_each_batch("counts", positions, count_new_positions, "update")
+    events = job.on_event_time(_visitor_events(job, behavior), size_s)
+    window, *position = *clock.tumbling(size_s), bitmap_position("user_id", bits)
+    so_far = events.groupBy(window, *position).count().drop("window")
+    taken_off = events.select(*position, F.lit(-1).alias("count"))
+    job.for_each_batch("counts", so_far.union(taken_off), count_new_positions, "update")
 
 
 def unique_visitors_running(
@@ -128,20 +129,24 @@ def unique_visitors_running(
 
     Files must come in `seq` order. A late event still updates its own window.
     """
-    bitmap = AppendTable(job.output / "positions", partition_by="window_end")
+    position = [window_end("epoch_s", size_s), bitmap_position("user_id", bits)]
+    bitmap = Memory(job.memory_changes, position, "seq long")
 
     def read_counter(batch: Batch) -> None:
         events = traffic.visitor_positions(batch.rows, size_s, bits)
-        known = bitmap.read_near(events.drop("seq"), before=batch.id)
+        known = batch.recalled.drop("seq")
         firsts = batch.cache(traffic.first_arrivals(events).join(known, known.columns, "left_anti"))
-        starts = known.groupBy("window_end").agg(F.count("*").alias("start"))
-        gains = traffic.running_counts(events, firsts)
-        readings = lookup_join(gains, starts, ["window_end"], "left")
+        gains = firsts.groupBy("window_end").agg(F.count("*").alias("start"))
+        starts = batch.carried("totals", like=gains)
+        counted = traffic.running_counts(events, firsts)
+        readings = lookup_join(counted, starts, ["window_end"], "left")
         total = F.col("cnt") + F.coalesce("start", F.lit(0))
         batch.append("readings", readings.select("seq", "window_end", total.alias("cnt")))
-        bitmap.commit(firsts.drop("seq").hint("rebalance", "window_end"), batch.id)
+        totals = starts.union(gains).groupBy("window_end").agg(F.sum("start").alias("start"))
+        batch.carry("totals", totals)
+        bitmap.write(batch, firsts.select(*known.columns, "seq"))
 
-    in_arrival_order(job, _visitor_events(job, behavior), read_counter)
+    in_arrival_order(job, _visitor_events(job, behavior), read_counter, memory=bitmap)
 
 
 def visit_sessions(job: StreamJob, behavior: Source, *, gap_s: int = VISIT_GAP_S) -> None:
@@ -152,7 +157,7 @@ def visit_sessions(job: StreamJob, behavior: Source, *, gap_s: int = VISIT_GAP_S
     # Only gaps matter here, so a replay moves to mid-clock, where times before 1970 fit as well.
     shift = clock.LAST_S // 2 if job.max_delay_s is None else 0
     visits = (
-        job.on_event_time(_visitor_events(job, behavior), F.col("epoch_s") + shift)
+        job.on_event_time(_visitor_events(job, behavior), shift_s=shift)
         .groupBy("user_id", F.session_window(clock.EVENT_TIME, f"{gap_s} seconds"))
         .agg(
             F.min("epoch_s").alias("start_ts"),
@@ -171,13 +176,12 @@ def dedup_behavior(job: StreamJob, behavior: Source) -> None:
     Appends each event's first arrival to `events` at once. Files must come in `seq` order.
     """
     clean = AppendTable(job.output / "events", partition_by="day")
+    seen = Memory(clean.folder, BEHAVIOR.fields, "seq long")
 
-    # The clean table is its own memory. State that never expires would be a second copy of it.
     def append_first_arrivals(batch: Batch) -> None:
-        events = batch.rows.withColumn("day", local_day("epoch_s"))
-        firsts = events.groupBy(*BEHAVIOR.fields, "day").agg(F.min("seq").alias("seq"))
-        known = clean.read_near(events, before=batch.id).select(*BEHAVIOR.fields)
-        new = lookup_join(firsts, known, BEHAVIOR.fields, "left_anti")
-        clean.commit(new.select(*events.columns), batch.id)
+        firsts = batch.rows.groupBy(*BEHAVIOR.fields).agg(F.min("seq").alias("seq"))
+        new = lookup_join(firsts, batch.recalled.drop("seq"), BEHAVIOR.fields, "left_anti")
+        clean.commit(new.select(*BEHAVIOR.columns, local_day("epoch_s")), batch.id)
 
-    in_arrival_order(job, job.read(BEHAVIOR, behavior, needed=["epoch_s"]), append_first_arrivals)
+    events = job.read(BEHAVIOR, behavior, needed=["epoch_s"])
+    in_arrival_order(job, events, append_first_arrivals, memory=seen)

@@ -1,23 +1,46 @@
 """Streaming jobs on the web server log. Lateness is judged line by line, in arrival order."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.analytics import urls
 from shoppulse.analytics.urls import DELAY_S, LATENESS_S, URL_WINDOWS
+from shoppulse.functions.fields import present
 from shoppulse.operators.windows import Sliding
-from shoppulse.sources.access_log import parse_access_log, scan_access_log
+from shoppulse.session import cached
+from shoppulse.sinks.tables import AppendTable
+from shoppulse.sources.access_log import REQUEST_COLUMNS, parse_access_log
 from shoppulse.sources.feeds import ACCESS_LOG
-from shoppulse.streaming.carry import Batch
+from shoppulse.streaming.carry import Batch, Step
 from shoppulse.streaming.job import Source, StreamJob
 from shoppulse.streaming.ordered import in_arrival_order
 
 
-def _requests(job: StreamJob, log: Source, log_zone: str) -> DataFrame:
-    lines = job.read(ACCESS_LOG, log)
-    invalid = parse_access_log(lines, log_zone).where("reason IS NOT NULL")
-    job.set_aside(ACCESS_LOG, invalid.select(*lines.columns, "reason"))
-    return scan_access_log(lines, log_zone)
+def _parsed_lines(job: StreamJob, log: Source, log_zone: str) -> DataFrame:
+    """Each line as a request, or as its text and a `reason` without a time."""
+    parsed = parse_access_log(job.read(ACCESS_LOG, log), log_zone)
+    is_bad = present("reason")
+    return parsed.withColumns(
+        {"line": F.when(is_bad, F.col("line")), "ts": F.when(~is_bad, F.col("ts"))}
+    )
+
+
+def _quarantine_bad_lines(job: StreamJob, parsed: DataFrame, batch_id: int) -> DataFrame:
+    """Set the bad lines of a cached micro-batch aside, and return its requests."""
+    bad = parsed.where(present("reason")).select(*ACCESS_LOG.columns, "reason")
+    AppendTable(job.output / f"quarantine/{ACCESS_LOG.table}").commit(bad, batch_id)
+    return parsed.where(~present("reason")).select(*REQUEST_COLUMNS)
+
+
+def _for_requests(job: StreamJob, log: Source, log_zone: str, step: Step) -> None:
+    """Call `step` with the requests in arrival order. Each line is read and parsed once."""
+
+    def with_requests(batch: Batch) -> None:
+        step(replace(batch, rows=_quarantine_bad_lines(job, batch.rows, batch.id)))
+
+    in_arrival_order(job, _parsed_lines(job, log, log_zone), with_requests, time="ts", cache=True)
 
 
 def _live_spans(
@@ -34,14 +57,25 @@ def _live_spans(
     return live
 
 
-def _upsert_counts(batch: Batch, spans: DataFrame, windows: Sliding) -> None:
-    changed = windows.totals(spans, ["url"], ["new_cnt", "cnt", "late_cnt"])
-    batch.upsert("counts", changed.drop("new_cnt"), ["url", "window_end"])
+def _runs(spans: DataFrame, windows: Sliding) -> DataFrame:
+    return windows.runs(spans, ["url"], ["cnt", "late_cnt", "new_cnt"])
+
+
+def _upsert_counts(batch: Batch, runs: DataFrame, windows: Sliding) -> None:
+    key = ["url", "window_end"]
+    changed = windows.expand(runs.where("new_cnt > 0"))
+    batch.upsert("counts", changed.select(*key, "cnt", "late_cnt"), key)
 
 
 def ingest_access_log(job: StreamJob, log: Source, *, log_zone: str = "UTC") -> None:
     """Parse log lines into the table `requests`, and quarantine those that do not parse."""
-    job.append("requests", _requests(job, log, log_zone))
+
+    def load(parsed: DataFrame, batch_id: int) -> None:
+        with cached(parsed):
+            requests = _quarantine_bad_lines(job, parsed, batch_id)
+            AppendTable(job.output / "requests").commit(requests, batch_id)
+
+    job.for_each_batch("requests", _parsed_lines(job, log, log_zone), load)
 
 
 def hot_urls(
@@ -66,13 +100,14 @@ def hot_urls(
         requests = batch.cache(urls.with_watermark(batch.rows, delay_s, batch.since))
         batch.append("late", urls.late_requests(requests, windows, lateness_s))
         spans = _live_spans(batch, requests, windows, delay_s, lateness_s)
-        _upsert_counts(batch, spans, windows)
+        runs = batch.cache(_runs(spans, windows))
+        _upsert_counts(batch, runs, windows)
         closed = windows.clip(
-            spans, after=batch.since - delay_s - lateness_s, through=batch.until - delay_s
+            runs, after=batch.since - delay_s - lateness_s, through=batch.until - delay_s
         )
-        batch.upsert("rankings", urls.hot_urls(closed, n, windows), ["window_end", "rank"])
+        batch.upsert("rankings", urls.rank_urls(closed, n, windows), ["window_end", "rank"])
 
-    in_arrival_order(job, _requests(job, log, log_zone), publish, time="ts", cache=True)
+    _for_requests(job, log, log_zone, publish)
 
 
 def url_counts(
@@ -91,10 +126,10 @@ def url_counts(
 
     def count(batch: Batch) -> None:
         requests = urls.with_watermark(batch.rows, delay_s, batch.since)
-        _upsert_counts(batch, _live_spans(batch, requests, windows, delay_s, lateness_s), windows)
+        spans = _live_spans(batch, requests, windows, delay_s, lateness_s)
+        _upsert_counts(batch, _runs(spans, windows), windows)
 
-    requests = _requests(job, log, log_zone).drop("ip", "user_id")
-    in_arrival_order(job, requests, count, time="ts", cache=True)
+    _for_requests(job, log, log_zone, count)
 
 
 def late_requests(
@@ -112,7 +147,7 @@ def late_requests(
         requests = urls.with_watermark(batch.rows, delay_s, batch.since)
         batch.append("late", urls.late_requests(requests, windows, lateness_s))
 
-    in_arrival_order(job, _requests(job, log, log_zone), collect_late, time="ts", cache=True)
+    _for_requests(job, log, log_zone, collect_late)
 
 
 def hot_url_revisions(
@@ -139,5 +174,4 @@ def hot_url_revisions(
         revisions = urls.ranking_revisions(closed, n, windows, reuse=batch.cache)
         batch.append("revisions", revisions.where(F.col("published_at").between(since + 1, until)))
 
-    requests = _requests(job, log, log_zone).drop("ip", "user_id")
-    in_arrival_order(job, requests, publish, time="ts", cache=True)
+    _for_requests(job, log, log_zone, publish)
