@@ -7,9 +7,17 @@ from pyspark.sql import functions as F
 
 from shoppulse.analytics.orders import PAY, PAY_WITHIN_S, first_payments
 from shoppulse.functions.fields import filled, present
-from shoppulse.functions.time import SHOP_ZONE, local_day
+from shoppulse.functions.time import MINUTE, SHOP_ZONE, local_day, window_end
 from shoppulse.operators.joins import interval_join, lookup_join
-from shoppulse.operators.timeline import Scan, Timeline, first_after, last_before, max_before
+from shoppulse.operators.timeline import (
+    Scan,
+    Timeline,
+    count_before,
+    first_after,
+    last_before,
+    max_before,
+)
+from shoppulse.session import materialize
 
 # Status labels, in the spelling that consumers of the outputs match on.
 MATCHED = "payAndReceipt"
@@ -280,3 +288,46 @@ def receipt_lag_quantiles(
         .groupBy("pay_channel")
         .agg(F.count("*").alias("cnt"), *named)
     )
+
+
+def payment_channel_outages(
+    orders: DataFrame,
+    receipts: DataFrame,
+    waits: Waits = USUAL_WAITS,
+    period_s: int = 5 * MINUTE,
+    min_slow: int = 3,
+) -> DataFrame:
+    """The stretches in which most of a channel's receipts came too late to be matched.
+
+    A transaction counts once, by its first payment and first receipt. A period is bad if more than
+    half of the transactions paid in it are slow. Bad periods with no good one between them are one
+    outage, given `min_slow` slow transactions. Returns `(pay_channel, start_ts, end_ts, tx_cnt,
+    slow_cnt)`.
+    """
+    time = F.col("epoch_s")
+    receipt = F.when(F.col("is_receipt"), F.struct("epoch_s", "seq", "pay_channel"))
+    is_slow = F.col("receipt.epoch_s") - F.col("pay_ts") > waits.pay_wait_s
+    periods = materialize(
+        ledger(orders, receipts)
+        .where(filled("tx_id"))
+        .groupBy("tx_id")
+        .agg(F.min(F.when(receipt.isNull(), time)).alias("pay_ts"), F.min(receipt).alias("receipt"))
+        .where(present("pay_ts", "receipt"))
+        .groupBy("receipt.pay_channel", window_end("pay_ts", period_s))
+        .agg(F.count("*").alias("tx_cnt"), F.count_if(is_slow).alias("slow_cnt"))
+    )
+    is_bad = 2 * F.col("slow_cnt") > F.col("tx_cnt")
+    return (
+        Timeline.of(periods, ["pay_channel"], ["window_end"])
+        .scan(outage=count_before(~is_bad))
+        .rows.where(is_bad)
+        .groupBy("pay_channel", "outage")
+        .agg(
+            (F.min("window_end") - period_s).alias("start_ts"),
+            F.max("window_end").alias("end_ts"),
+            F.sum("tx_cnt").alias("tx_cnt"),
+            F.sum("slow_cnt").alias("slow_cnt"),
+        )
+        .where(F.col("slow_cnt") >= min_slow)
+        .drop("outage")
+    )

@@ -12,7 +12,7 @@ from shoppulse.batch import ingest, item_activity, publish, visitor_memory
 from shoppulse.models import click_fraud, forecast, propensity, recommendations, segments
 from shoppulse.plans.catalog import all_plans
 from shoppulse.sinks.tables import read_output
-from shoppulse.streaming import items, logins, marketing, orders, traffic, urls
+from shoppulse.streaming import items, ledger, logins, marketing, orders, traffic, urls
 from shoppulse.streaming.job import SOURCE_FORMATS, Mode, Source, StreamJob
 
 STREAM_JOBS = (
@@ -35,6 +35,7 @@ STREAM_JOBS = (
     marketing.channel_behavior,
     marketing.channel_behavior_wall_clock,
     marketing.province_ad_clicks,
+    ledger.window_ledger,
     logins.login_fail_bursts,
     logins.login_fail_pairs,
     logins.login_fail_pattern,

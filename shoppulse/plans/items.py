@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoppulse.analytics import items, journeys, risk
+from shoppulse.analytics import baskets, items, journeys, risk
 from shoppulse.batch import item_activity, publish
 from shoppulse.plans.replay import replay
 from shoppulse.session import scratch_path
@@ -82,3 +82,8 @@ def next_viewed_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_browse_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each item is in shoppers' browsing paths."""
     return journeys.item_browse_rank(journeys.browse_steps(BEHAVIOR.read(spark, data_dir)))
+
+
+def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-selling rules from the sets of items that the same shoppers buy."""
+    return baskets.items_bought_together(BEHAVIOR.read(spark, data_dir))

@@ -181,3 +181,26 @@ scores(iteration, item_id, dead_end, score) AS (
 )
 SELECT item_id, score FROM scores WHERE iteration = 20
 """
+
+CROSS_SELLING_RULES = """
+WITH RECURSIVE bought AS (
+    SELECT DISTINCT user_id, item_id FROM user_behavior
+    WHERE behavior = 'buy' AND user_id IS NOT NULL AND item_id IS NOT NULL
+),
+total AS (SELECT count(DISTINCT user_id) AS baskets FROM bought),
+held(user_id, items) AS (
+    SELECT user_id, [item_id] FROM bought
+    UNION ALL
+    SELECT user_id, list_append(items, item_id)
+    FROM held JOIN bought USING (user_id), total
+    WHERE item_id > items[-1]
+    QUALIFY count(*) OVER (PARTITION BY items, item_id) >= greatest(2, baskets / 1000)
+),
+supports AS (SELECT items, count(*) AS cnt FROM held GROUP BY items),
+rules AS (SELECT *, unnest(items) AS item_id FROM supports WHERE len(items) > 1)
+SELECT array_to_string(given.items, ',') AS given_items, item_id, rules.cnt,
+       rules.cnt / given.cnt AS confidence, confidence * baskets / single.cnt AS lift
+FROM rules
+JOIN supports given ON given.items = [item FOR item IN rules.items IF item <> item_id]
+JOIN supports single ON single.items = [item_id], total
+"""

@@ -44,6 +44,11 @@ def login_fail_pattern_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(spark, data_dir, jobs.login_fail_pattern, LOGINS).result("alerts")
 
 
+def login_fail_pattern_of_three(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three consecutive failures in under five seconds, as the streaming job writes them."""
+    return replay(spark, data_dir, jobs.login_fail_pattern, LOGINS, times=3).result("alerts")
+
+
 def login_pattern_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consecutive failures that a job finds if it waits only three seconds for disorder."""
     return replay(spark, data_dir, jobs.login_pattern_on_time, LOGINS).result("alerts")

@@ -32,6 +32,14 @@ FAIL_PAIRS_BY_EVENT_TIME = _adjacent_failures(_ATTEMPTS, "epoch_s, seq", "<= 2")
 FAIL_PATTERN = _adjacent_failures(_ATTEMPTS, "epoch_s, seq", "< 5")
 FAIL_PATTERN_ON_TIME = _adjacent_failures(_ON_TIME_ATTEMPTS, "epoch_s, seq", "< 5")
 
+FAIL_PATTERN_OF_THREE = f"""
+SELECT user_id, lag(seq, 2) OVER turn AS first_seq, seq AS last_seq,
+       lag(epoch_s, 2) OVER turn AS first_ts, epoch_s AS last_ts
+FROM ({_ATTEMPTS})
+WINDOW turn AS {_IN_TIME_ORDER}
+QUALIFY failed AND lag(failed) OVER turn AND lag(failed, 2) OVER turn AND last_ts - first_ts < 5
+"""
+
 FAIL_PERIODS = f"""
 WITH RECURSIVE numbered AS ({_NUMBERED}),
 walk(user_id, turn, epoch_s, failed, first_seq, first_ts) AS (

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoppulse.analytics import ads, marketing
 from shoppulse.plans.replay import replay
 from shoppulse.sources.feeds import AD_CLICKS, BEHAVIOR, MARKET_EVENTS
+from shoppulse.streaming import ledger
 from shoppulse.streaming import marketing as jobs
 
 
@@ -33,6 +34,12 @@ def channel_behavior_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame
     return replay(spark, data_dir, jobs.channel_behavior_wall_clock, MARKET_EVENTS).result("counts")
 
 
+def live_window_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel and window: the arrival that closed it, and the events on time and too late."""
+    job = replay(spark, data_dir, ledger.window_ledger, MARKET_EVENTS)
+    return job.result("windows").drop("day_start")
+
+
 def channel_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the devices that each channel reached first went on."""
     return marketing.channel_funnel(MARKET_EVENTS.read(spark, data_dir))

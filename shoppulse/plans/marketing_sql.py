@@ -117,3 +117,20 @@ SELECT ad_id, count(DISTINCT seq) AS click_cnt, count(credited_seq) AS purchase_
 FROM clicks LEFT JOIN credits ON credited_seq = seq
 GROUP BY ad_id
 """
+
+WINDOW_LEDGER = f"""
+WITH timed AS (
+    SELECT seq, channel, {floor_to("epoch_ms", 1000)} // 1000 AS t
+    FROM market_events WHERE epoch_ms <= received_ms
+),
+reaching AS (SELECT t, min(min(seq)) OVER (ORDER BY t DESC) AS closed_seq FROM timed GROUP BY t),
+placed AS (
+    SELECT seq, channel, unnest(generate_series({floor_to("t", 7)}, t - 3599, -7)) AS window_start
+    FROM timed
+)
+SELECT channel, window_start, window_start + 3600 AS window_end, closed_seq,
+       count(*) - count(*) FILTER (seq > closed_seq) AS cnt,
+       count(*) FILTER (seq > closed_seq) AS late_cnt
+FROM placed ASOF LEFT JOIN reaching ON window_start + 3603 <= t
+GROUP BY ALL
+"""

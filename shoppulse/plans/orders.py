@@ -121,3 +121,8 @@ def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sign-in, click flood and reconciliation alerts in one stored, readable table."""
     feeds = (feed.read(spark, data_dir) for feed in (LOGINS, AD_CLICKS, ORDERS, RECEIPTS))
     return publish.publish_alerts(*feeds, scratch_path(spark, "alerts"))
+
+
+def payment_channel_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of time in which most of a channel's receipts came too late."""
+    return payments.payment_channel_outages(*_both_feeds(spark, data_dir))

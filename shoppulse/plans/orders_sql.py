@@ -223,3 +223,26 @@ SELECT status, coalesce(pay_seq, receipt_seq), tx_id, coalesce(pay_ts, receipt_t
 FROM ({RECONCILIATION})
 WHERE status <> 'payAndReceipt'
 """
+
+CHANNEL_OUTAGES = f"""
+WITH paid AS (SELECT tx_id, min(epoch_s) AS pay_ts FROM order_events GROUP BY tx_id),
+received AS (
+    FROM receipt_events WHERE tx_id <> '' AND epoch_s IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY tx_id ORDER BY epoch_s, seq) = 1
+),
+periods AS (
+    SELECT pay_channel, {floor_to("pay_ts", 300)} AS period, count(*) AS n,
+           count(*) FILTER (epoch_s - pay_ts > 5) AS slow
+    FROM paid JOIN received USING (tx_id) WHERE pay_ts IS NOT NULL
+    GROUP BY ALL
+),
+runs AS (
+    SELECT *, count(*) FILTER (2 * slow <= n) OVER (PARTITION BY pay_channel ORDER BY period) AS run
+    FROM periods
+)
+SELECT pay_channel, min(period) AS start_ts, max(period) + 300 AS end_ts,
+       sum(n)::BIGINT AS tx_cnt, sum(slow)::BIGINT AS slow_cnt
+FROM runs WHERE 2 * slow > n
+GROUP BY pay_channel, run
+HAVING slow_cnt >= 3
+"""

@@ -10,8 +10,8 @@ from shoppulse.streaming.job import Source, StreamJob
 
 
 def replay(
-    spark: SparkSession, data_dir: str, define: Callable[..., None], *feeds: Feed
+    spark: SparkSession, data_dir: str, define: Callable, *feeds: Feed, **parameters: object
 ) -> StreamJob:
     """Stream the tables of `feeds` through the job that `define` sets up, and return it done."""
     job = StreamJob(spark, scratch_path(spark, define.__name__))
-    return job.run(define, *(Source(feed.path(data_dir)) for feed in feeds))
+    return job.run(define, *(Source(feed.path(data_dir)) for feed in feeds), **parameters)

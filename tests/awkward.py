@@ -121,6 +121,10 @@ def make_tables(seed: int = 1, reset_clocks: bool = True) -> dict[Feed, list[tup
     logins = make.log(700, [0, 0, 1, 1, 1, 2, 3, 5] * 12 + [1200], make.login)
     orders = make.log(600, [0, 0, 0, 0, 1, 1, 2, 450, 899, 900], make.order_event)
     receipts = make.receipts(orders)
+    # One channel's receipts are slow for a while, with a quiet period in between.
+    for seq, (later, lag) in enumerate([(0, 6), (1, 9), (2, 5), (700, 6), (1100, 0)], 10_000):
+        orders.append((seq, 100, "pay", f"slow{seq}", make.now + later))
+        receipts.append((seq, f"slow{seq}", "bank", make.now + later + lag))
     csv_feeds = {"behavior": behavior, "ad_clicks": clicks, "logins": logins, "orders": orders}
     csv_feeds |= {"receipts": receipts, "Orders": orders[:5], "": orders[:2]}
     # These straddle the hour that daylight saving skips in the test session's zone.

@@ -37,6 +37,7 @@ STATEMENTS = {
     items.item_counts_merge: items_sql.ITEM_ACTIVITY,
     items.purchase_funnel: items_sql.PURCHASE_FUNNEL,
     items.next_viewed_items: items_sql.NEXT_VIEWED_ITEMS,
+    items.items_bought_together: items_sql.CROSS_SELLING_RULES,
     items.item_browse_rank: items_sql.ITEM_BROWSE_RANK,
     traffic.filter_page_views: traffic_sql.PAGE_VIEW_ROWS,
     traffic.page_views: traffic_sql.PAGE_VIEWS,
@@ -68,6 +69,7 @@ STATEMENTS = {
     marketing.channel_behavior_counts: marketing_sql.CHANNEL_COUNTS_BY_ARRIVAL,
     marketing.channel_behavior_job: marketing_sql.CHANNEL_COUNTS_BY_ARRIVAL,
     marketing.channel_behavior_event_time: marketing_sql.CHANNEL_COUNTS_BY_EVENT_TIME,
+    marketing.live_window_ledger: marketing_sql.WINDOW_LEDGER,
     marketing.channel_funnel: marketing_sql.CHANNEL_FUNNEL,
     marketing.install_attribution: marketing_sql.INSTALL_ATTRIBUTION,
     marketing.cap_ad_clicks: marketing_sql.BILLABLE_CLICKS,
@@ -84,6 +86,7 @@ STATEMENTS = {
     logins.login_fail_pairs_event_time: logins_sql.FAIL_PAIRS_BY_EVENT_TIME,
     logins.login_fail_pattern: logins_sql.FAIL_PATTERN,
     logins.login_fail_pattern_job: logins_sql.FAIL_PATTERN,
+    logins.login_fail_pattern_of_three: logins_sql.FAIL_PATTERN_OF_THREE,
     logins.login_pattern_on_time: logins_sql.FAIL_PATTERN_ON_TIME,
     logins.login_fail_incidents: logins_sql.FAIL_INCIDENTS,
     logins.login_spraying_addresses: logins_sql.SPRAYING_ADDRESSES,
@@ -108,6 +111,7 @@ STATEMENTS = {
     orders.receipts_without_payment: orders_sql.RECEIPTS_WITHOUT_PAYMENT,
     orders.reconciliation_daily_summary: orders_sql.DAILY_RECONCILIATION,
     orders.order_settlement: orders_sql.ORDER_SETTLEMENT,
+    orders.payment_channel_outages: orders_sql.CHANNEL_OUTAGES,
     orders.reused_transactions: orders_sql.REUSED_TRANSACTIONS,
     orders.route_order_outputs: orders_sql.ROUTED_OUTPUTS,
     feeds.ingest_user_behavior: feeds_sql.TYPED_BEHAVIOR,

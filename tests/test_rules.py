@@ -4,10 +4,10 @@ from datetime import date
 
 import pytest
 
-from shoppulse.analytics import ads, items, logins, orders, payments, reports, traffic
+from shoppulse.analytics import ads, baskets, items, logins, orders, payments, reports, traffic
 from shoppulse.operators.windows import Sliding
 from shoppulse.sources.feeds import AD_CLICKS, BEHAVIOR, LOGINS, ORDERS, RECEIPTS
-from tests.support import events, rows_of
+from tests.support import events, executed_plan, rows_of
 
 LOCAL_MIDNIGHT = 16 * 3600
 
@@ -165,3 +165,27 @@ def test_a_report_lists_urls_in_rank_order(spark):
     ranking = spark.createDataFrame(entries, "window_end long, rank long, url string, cnt long")
     text = "Window ending 1970-01-01 00:01:00 UTC\nTOP1 url=/100% views=4\nTOP2 url=/é views=1"
     assert rows_of(reports.ranking_report(ranking, "url")) == [(60, 2, "/100%,/é", text)]
+
+
+def test_an_account_that_fails_for_months_needs_no_list_of_its_past(spark):
+    times = [600 * block + second for block in range(16_000) for second in (599, 600)]
+    bursts = logins.login_fail_bursts(attempts(spark, " ".join(f"f{time}" for time in times)))
+    assert rows_of(bursts.select("first_ts", "cnt")) == [(time, 2) for time in times[::2]]
+    assert "Window" not in executed_plan(bursts)
+
+
+def test_the_sql_ranking_refuses_a_size_that_is_no_multiple_of_the_slide(spark):
+    session = spark.newSession()
+    items.offer_to_sql(events(session, BEHAVIOR, [(1, 1, 1, "pv", 0), (1, 1, 1, "pv", 5)]))
+    ends = session.sql("SELECT window_end, cnt FROM hot_items(5, 8, 4)")
+    assert rows_of(ends) == [(4, 1), (8, 2), (12, 1)]
+    with pytest.raises(Exception, match="multiple of slide_s"):
+        session.sql("SELECT * FROM hot_items(5, 10, 4)").collect()
+
+
+def test_every_member_of_a_frequent_set_of_any_size_gives_a_rule(spark):
+    bought = {1: [2, 10, 30, 30], 2: [2, 10, 30, 40], 3: [2, 10], 4: [2]}
+    purchases = [(user, item, 1, "buy", None) for user, basket in bought.items() for item in basket]
+    rules = rows_of(baskets.items_bought_together(events(spark, BEHAVIOR, purchases)))
+    assert len(rules) == 9
+    assert ("10,30", 2, 2, 1.0, 1.0) in rules and ("2,10", 30, 2, 2 / 3, 4 / 3) in rules

@@ -3,16 +3,26 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shoppulse.analytics.ads import ClickCap
 from shoppulse.operators.windows import Sliding, sliding_counts, tumbling_counts
 from shoppulse.sinks.tables import AppendTable
-from shoppulse.sources.feeds import BEHAVIOR, LOGINS, MARKET_EVENTS, ORDERS, RECEIPTS
-from shoppulse.streaming import items, logins, marketing, orders, traffic, urls
-from shoppulse.streaming.job import Mode, Source, StreamJob
-from tests.support import add_file, numbered, rows_of
+from shoppulse.sources.feeds import (
+    ACCESS_LOG,
+    AD_CLICKS,
+    BEHAVIOR,
+    LOGINS,
+    MARKET_EVENTS,
+    ORDERS,
+    RECEIPTS,
+)
+from shoppulse.streaming import items, ledger, logins, marketing, orders, traffic, urls
+from shoppulse.streaming.job import FOLLOW_DELAY_S, Mode, Source, StreamJob
+from tests.support import add_file, numbered, rows_moved, rows_of
 
 
 @pytest.fixture
@@ -197,21 +207,121 @@ def test_settings_that_cannot_work_are_refused(spark, run, tmp_path):
     ("define", "waits"),
     [(traffic.page_views, True), (items.hot_items, True), (traffic.unique_visitors_bitmap, False)],
 )
-def test_following_without_a_delay_warns_if_results_would_wait(
-    spark, tmp_path, caplog, define, waits
+def test_a_job_started_without_a_delay_is_followed_only_if_it_can_write(
+    spark, tmp_path, define, waits
 ):
     add_file(tmp_path, BEHAVIOR, [])
+    StreamJob(spark, str(tmp_path / "out"), Mode.CATCH_UP)
     job = StreamJob(spark, str(tmp_path / "out"), Mode.FOLLOW)
-    define(job, Source(BEHAVIOR.path(str(tmp_path))))
-    assert ("writes no results" in caplog.text) == waits
+    with pytest.raises(ValueError, match="no results") if waits else nullcontext():
+        define(job, Source(BEHAVIOR.path(str(tmp_path))))
 
 
-def test_files_out_of_arrival_order_fail_the_job(run, tmp_path):
-    add_file(tmp_path, LOGINS, [failure(5, 1)])
-    run(logins.login_fail_pairs, LOGINS, mode=Mode.CATCH_UP)
-    add_file(tmp_path, LOGINS, [failure(4, 1)])
-    with pytest.raises(StreamingQueryException, match="seq order"):
-        run(logins.login_fail_pairs, LOGINS)
+def test_a_new_job_that_follows_has_a_delay_and_keeps_it(spark, tmp_path):
+    for mode in (Mode.FOLLOW, Mode.FINISH):
+        assert StreamJob(spark, str(tmp_path), mode).max_delay_s == FOLLOW_DELAY_S
+
+
+def test_a_file_out_of_arrival_order_is_set_aside_and_the_job_goes_on(run, tmp_path):
+    for rows in ([failure(5, 1)], [failure(4, 1)], [failure(3, 1), failure(6, 2)]):
+        add_file(tmp_path, LOGINS, rows)
+        job = run(logins.login_fail_pairs, LOGINS, mode=Mode.CATCH_UP)
+    assert rows_of(job.result("alerts")) == [(1, 5, 6, 1, 2)]
+    strays = job.result("out_of_order").select("seq", "reason")
+    assert rows_of(strays) == [(3, "came_after_seq_5"), (4, "came_after_seq_5")]
+
+
+@pytest.mark.parametrize(
+    ("define", "label", "events", "parameters"),
+    [
+        (traffic.page_views, "counts", "cnt", {}),
+        (traffic.unique_visitors, "counts", "cnt", {}),
+        (traffic.unique_visitors_bitmap, "counts", "cnt", {}),
+        (traffic.visit_sessions, "visits", "event_cnt", {}),
+        (items.hot_items, "rankings", "cnt", {"windows": Sliding(60, 60)}),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_after_a_future_date_every_event_is_counted_or_kept_apart(
+    tmp_path, side_by_side, define, label, events, parameters
+):
+    def check(spark, define, label, events, parameters):
+        folder = tmp_path / define.__name__
+        spark.conf.set("spark.sql.shuffle.partitions", "2")
+        future = view(2, 2, 10**9)
+        parts = [[view(1, 1, 100), future], [view(3, 3, 200), view(4, 4, 300), view(5, 5, None)]]
+        for rows, mode in zip(parts, [Mode.CATCH_UP, Mode.FINISH]):
+            add_file(folder, BEHAVIOR, rows)
+            job = StreamJob(spark, str(folder / "out"), mode, max_delay_s=60)
+            job.run(define, Source(BEHAVIOR.path(str(folder))), **parameters)
+        assert rows_of(job.result(label).select(events)) == [(1,), (1,)]
+        assert rows_of(job.result("too_late").select("seq")) == [(3,), (4,)]
+        assert rows_of(job.result("quarantine/user_behavior").select("seq")) == [(5,)]
+
+    side_by_side(check)
+
+
+def test_a_due_window_is_written_though_its_last_slide_is_empty(run, tmp_path):
+    add_file(tmp_path, BEHAVIOR, [view(1, 1, 1), view(2, 1, 17)])
+    job = run(items.hot_items, BEHAVIOR, mode=Mode.CATCH_UP, max_delay_s=2, windows=Sliding(20, 5))
+    assert rows_of(job.result("rankings").select("window_end")) == [(5,), (10,), (15,)]
+
+
+@pytest.mark.parametrize(
+    ("define", "feed", "event", "label", "expected"),
+    [
+        (logins.login_fail_pairs, LOGINS, ("10.0.0.1", "fail"), "alerts", 1),
+        (marketing.province_ad_clicks, AD_CLICKS, (1, "north", "a"), "blacklist", 1),
+        (traffic.dedup_behavior, BEHAVIOR, (1, 1, "pv"), "events", 5002),
+        (traffic.unique_visitors_running, BEHAVIOR, (1, 1, "pv"), "readings", 5003),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_small_batch_after_a_large_one_reads_and_writes_few_rows(
+    spark, run, tmp_path, define, feed, event, label, expected
+):
+    is_capped = feed is AD_CLICKS
+    parameters = {"cap": ClickCap(limit=2), "windows": Sliding(5, 5)} if is_capped else {}
+    large = [(user, user, *event, 10) for user in range(5000)] + [(5000, -1, *event, 11)]
+    small = [(5001, 7, *event, 11 if is_capped else 10), (5002, -2, *event, 12)]
+    for rows in (large, small):
+        add_file(tmp_path, feed, rows)
+        with rows_moved(spark) as moved:
+            job = run(define, feed, mode=Mode.CATCH_UP, max_delay_s=0, **parameters)
+    assert sum(moved.values()) < 500
+    assert job.result(label).count() == expected
+
+
+@pytest.mark.parametrize(
+    ("define", "tables", "passes"),
+    [
+        (orders.reconcile_payments, {ORDERS: (1, "pay", "t", 5), RECEIPTS: ("t", "card", 6)}, 2),
+        (urls.late_requests, {ACCESS_LOG: ("a - - 01/01/1970:00:00:05 +0000 GET /",)}, 1),
+    ],
+    ids=["reconciliation", "log lines"],
+)
+def test_a_replay_passes_over_its_input_few_times(spark, run, tmp_path, define, tables, passes):
+    for feed, event in tables.items():
+        add_file(tmp_path, feed, numbered([event] * 10_000))
+    with rows_moved(spark) as moved:
+        run(define, *tables)
+    assert 1 <= round(moved["read"] / (10_000 * len(tables))) <= passes
+
+
+def test_the_ledger_publishes_closed_windows_and_accounts_for_every_event(run, tmp_path):
+    def after(start, *times):
+        rows = [(1, "CLICK", None, time and time * 1000, 10**6) for time in times]
+        add_file(tmp_path, MARKET_EVENTS, numbered(rows, start))
+        return run(ledger.window_ledger, MARKET_EVENTS, mode=Mode.CATCH_UP, windows=Sliding(10, 7))
+
+    columns = ["window_start", "closed_seq", "cnt", "late_cnt"]
+    assert rows_of(after(1, 8, 12, 13).result("windows").select(*columns)) == [(0, 3, 1, 0)]
+    job = after(4, 9, None, 5000, 20, 1)
+    ledger_rows = rows_of(job.result("windows").select(*columns))
+    assert ledger_rows == [(-7, 1, 0, 1), (0, 3, 1, 2), (7, 7, 4, 0)]
+    assert rows_of(job.result("late").select("seq")) == [(8,)]
+    set_aside = job.result("quarantine/market_events").select("seq", "reason")
+    assert rows_of(set_aside) == [(5, "missing_epoch_ms"), (6, "dated_after_arrival")]
 
 
 def test_one_file_per_batch_ends_only_after_the_last_and_drops_spent_carries(run, tmp_path):
@@ -300,18 +410,27 @@ def test_wall_clock_windows_close_while_the_feed_is_silent(run, tmp_path):
 
 @pytest.mark.parametrize("time_type", ["bigint", "timestamp"])
 def test_window_counts_take_a_stream_as_well_as_a_table(spark, tmp_path, time_type):
-    add_file(
-        tmp_path, BEHAVIOR, [view(1, 1, 9), view(2, 1, 10), view(3, None, 14), view(4, 1, None)]
-    )
+    views = [view(1, 1, 9), view(2, 1, 10), view(3, None, 14), view(4, 1, None), view(5, 2, 500)]
+    add_file(tmp_path, BEHAVIOR, views)
     path = BEHAVIOR.path(str(tmp_path))
+    stream, table = (
+        rows.withColumn("at", rows.epoch_s.cast(time_type))
+        for rows in (spark.readStream.schema(BEHAVIOR.schema).parquet(path), spark.read.load(path))
+    )
 
-    def counted(rows):
-        timed = rows.withColumn("at", rows.epoch_s.cast(time_type))
-        keyed = sliding_counts(timed, ["user_id"], "at", 10, 5)
-        return keyed, tumbling_counts(timed, [], "at", 10)
-
-    streams = counted(spark.readStream.schema(BEHAVIOR.schema).parquet(path))
-    for stream, table in zip(streams, counted(spark.read.parquet(path))):
-        writer = stream.writeStream.format("memory").queryName("counted").outputMode("complete")
+    def written(counts, mode):
+        writer = counts.writeStream.format("memory").queryName("counted").outputMode(mode)
         writer.trigger(availableNow=True).start().awaitTermination()
-        assert rows_of(spark.table("counted")) == rows_of(table)
+        return rows_of(spark.table("counted"))
+
+    tumbling = tumbling_counts(table, [], "at", 10)
+    assert written(tumbling_counts(stream, [], "at", 10), "complete") == rows_of(tumbling)
+
+    with pytest.raises(ValueError, match="watermark"):
+        sliding_counts(stream, ["user_id"], "at", 10, 4)
+    marked = stream.withWatermark("at", "5 seconds") if time_type == "timestamp" else stream
+    sliding = sliding_counts(marked, ["user_id"], "at", 10, 4, max_delay_s=5)
+    closed = sliding_counts(table, ["user_id"], "at", 10, 4).where("window_end < 495")
+    assert written(sliding, "append") == rows_of(closed)
+    plan = sliding._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" in plan.partition("Expand")[2]

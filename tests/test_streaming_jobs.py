@@ -26,7 +26,7 @@ from shoppulse.sources.feeds import (
     RECEIPTS,
     Feed,
 )
-from shoppulse.streaming import items, logins, marketing, orders, traffic, urls
+from shoppulse.streaming import items, ledger, logins, marketing, orders, traffic, urls
 from shoppulse.streaming.job import Mode, Source, StreamJob
 from tests.awkward import MAX_DISORDER_S, make_tables
 from tests.support import add_file, assert_same, chunks, rows_of, run_sql
@@ -87,6 +87,7 @@ CASES = [
             ("blacklist",): f"SELECT * EXCLUDE (dropped_cnt) FROM ({marketing_sql.AD_BLACKLIST})",
         },
     ),
+    Case(ledger.window_ledger, [MARKET_EVENTS], {("windows",): marketing_sql.WINDOW_LEDGER}),
     Case(logins.login_fail_bursts, [LOGINS], {("alerts",): logins_sql.FAIL_PERIODS}),
     Case(logins.login_fail_pairs, [LOGINS], {("alerts",): logins_sql.FAIL_PAIRS_BY_ARRIVAL}),
     Case(logins.login_fail_pattern, [LOGINS], {("alerts",): logins_sql.FAIL_PATTERN}),
