@@ -3,7 +3,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -44,6 +44,24 @@ def tiny_pieces(monkeypatch):
     monkeypatch.setattr("shoppulse.operators.timeline.MIN_PIECE_ROWS", 3)
 
 
+@pytest.fixture
+def forgetful_spark(spark, monkeypatch):
+    """A session whose one executor drops its cached blocks and shuffle files again and again."""
+    write = DataFrameWriter.parquet
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def forget_and_write(*arguments, **options):
+        for cached_id in spark._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached_id, True)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        write(*arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", forget_and_write)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return session
+
+
 @pytest.fixture
 def side_by_side(request, spark):
     """Runs `check(session, **parameters)` for all selected cases of a test on a few threads.

@@ -1,7 +1,6 @@
 """Jobs give the same results when all that executors hold is lost before every write."""
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from shoppulse.plans import items_sql, logins, logins_sql, orders_sql, traffic_sql
 from shoppulse.sources.feeds import BEHAVIOR, LOGINS, ORDERS
@@ -11,24 +10,6 @@ from tests.awkward import MAX_DISORDER_S, make_tables
 from tests.support import add_file, assert_same, chunks, run_sql
 
 
-@pytest.fixture
-def forgetful_spark(spark, monkeypatch):
-    """A session whose one executor drops its cached blocks and shuffle files again and again."""
-    write = DataFrameWriter.parquet
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-
-    def forget_and_write(*arguments, **options):
-        for cached_id in spark._jsc.getPersistentRDDs():
-            environment.blockManager().master().removeRdd(cached_id, True)
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        write(*arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", forget_and_write)
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "2")
-    return session
-
-
 @pytest.mark.parametrize(
     ("define", "feed", "labels", "statement"),
     [
