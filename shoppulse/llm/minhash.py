@@ -4,8 +4,9 @@
 2. Signatures are cut into bands. Each bucket of equal bands elects its most central member as
    *pivot*, and all members of a pivot's buckets are its *neighbourhood*.
 3. Every member is compared with its pivot. That joins a group of copies in linear work.
-4. Members outside their neighbourhood's largest component are then compared with all the others,
-   so that no candidate link which could still join two components is lost.
+4. Members outside their neighbourhood's largest linked group are then compared with all the
+   others, so that no candidate link which could still join two components is lost. Where they are
+   many, an exact bound first rules out those that only share a template.
 
 Comparisons run in tiles of bounded size, first on signatures and then on the full sets. A tile
 emits only links that join two of its components, never all its pairs. Components are found by
@@ -20,11 +21,11 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoppulse.llm.arrays import distinct
-from shoppulse.llm.frames import Columns, join_results, map_texts, store, text_key
+from shoppulse.llm.arrays import distinct, runs
+from shoppulse.llm.frames import Columns, map_slices, map_texts, store, text_key
 from shoppulse.llm.words import LOWER_CASE, Words
 from shoppulse.operators.graphs import connected_components
 from shoppulse.operators.joins import lookup_join
@@ -98,6 +99,15 @@ class Similarity:
             "signature": [row.tobytes() for row in (minima >> 32).astype(np.uint16)],
         }
 
+    def postings(self, piece: pa.RecordBatch) -> Columns:
+        """Each shingle of some texts, with the number that have it and the key of one of them."""
+        sets = self.shingle_sets(piece["text"])
+        shingles = np.concatenate(sets).view(np.int64)
+        keys = np.repeat(piece["text_key"].to_numpy(), [len(own) for own in sets])
+        order = np.argsort(shingles)
+        firsts, counts = runs(shingles[order])
+        return {"shingle": shingles[order[firsts]], "n": counts, "text_key": keys[order[firsts]]}
+
     def link_tile(self, tile: pa.Table) -> pa.Table:
         """Links between the components of a tile's probes and those of its other rows."""
         is_probe = tile["is_probe"].to_numpy()
@@ -116,7 +126,8 @@ class Similarity:
                 links += [(names[groups[probe]], name) for name in names[joined]]
                 groups[np.isin(groups, joined)] = groups[probe]
         ends = np.array(links, np.int64).reshape(-1, 2)
-        return pa.table({"a": ends[:, 0], "b": ends[:, 1]})
+        reach = np.full(len(ends), tile["reach"][0].as_py())
+        return pa.table({"a": ends[:, 0], "b": ends[:, 1], "reach": reach})
 
     def _is_similar(self, own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
         sizes, shingles = np.array([len(other) for other in others]), np.concatenate(others)
@@ -139,13 +150,16 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     signed = store(map_texts(texts, similarity.sign, schema))
 
     linkable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
+    classes = linkable.groupBy("set_key", "signature").agg(
+        F.min("doc_id").alias("doc_id"), F.max("weight").alias("weight")
+    )
+    members = store(_neighbourhoods(classes, similarity))
+    near = _link_neighbourhoods(members, _signed_texts(members, docs, similarity), similarity)
     firsts = linkable.groupBy("set_key").agg(F.min("doc_id").alias("first"))
-    classed = lookup_join(linkable, firsts, ["set_key"])
-    members = store(_neighbourhoods(classed.where("doc_id = first"), similarity))
-    near = _link_neighbourhoods(members, _with_texts(members, signed, docs), similarity)
-    equal = classed.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    equal = lookup_join(linkable, firsts, ["set_key"]).select("doc_id", "first")
 
-    roots = connected_components(near.union(equal)).withColumnRenamed("node", "doc_id")
+    links = near.select("a", "b").union(equal)
+    roots = connected_components(links).withColumnRenamed("node", "doc_id")
     return signed.join(roots, "doc_id", "left").select(
         "doc_id",
         "text_key",
@@ -163,62 +177,122 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 def _neighbourhoods(signed: DataFrame, similarity: Similarity) -> DataFrame:
-    """`(pivot, doc_id)` for the members of all buckets that have several, pivots included."""
+    """`(pivot, reach, doc_id, weight)` for the members of all shared buckets, pivots included.
+
+    A document's reach is the summed size of its buckets. The original of many edited copies has
+    the greatest, whatever its id.
+    """
     width = 2 * similarity.band_rows
     buckets = (
         F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
         for band in range(similarity.bands)
     )
-    banded = signed.select("doc_id", F.explode(F.array(*buckets)).alias("bucket"))
+    banded = signed.select("doc_id", "weight", F.explode(F.array(*buckets)).alias("bucket"))
     sizes = banded.groupBy("bucket").count().where("count > 1")
     shared = store(lookup_join(banded, sizes, ["bucket"]))
-    reach = shared.groupBy("doc_id").agg(F.sum("count").alias("reach"))
-    most_central = F.min_by("doc_id", F.struct(-F.col("reach"), "doc_id")).alias("pivot")
-    pivots = shared.join(reach, "doc_id").groupBy("bucket").agg(most_central)
-    return lookup_join(shared, pivots, ["bucket"]).select("pivot", "doc_id").distinct()
+    reaching = shared.withColumn("reach", F.sum("count").over(Window.partitionBy("doc_id")))
+    most_central = F.max(F.struct("reach", F.col("doc_id").alias("pivot"))).alias("elected")
+    pivots = reaching.groupBy("bucket").agg(most_central).select("bucket", "elected.*")
+    members = lookup_join(shared, pivots, ["bucket"])
+    return members.select("pivot", "reach", "doc_id", "weight").distinct()
 
 
-def _with_texts(members: DataFrame, signed: DataFrame, docs: DataFrame) -> DataFrame:
-    """`(doc_id, weight, signature, text)` of the documents that are in some neighbourhood."""
-    wanted = signed.join(members, "doc_id", "left_semi").dropDuplicates(["doc_id", "text_key"])
-    found = join_results(docs.select("doc_id", "text"), wanted, "inner")
-    return store(found.select("result.doc_id", "weight", "signature", "text"))
+def _signed_texts(members: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The text, set size and signature of the documents that are in some neighbourhood."""
+
+    def sign(texts: pa.Array) -> Columns:
+        return {"text": texts, **similarity.sign(texts)}
+
+    wanted = docs.select("doc_id", "text").join(members, "doc_id", "left_semi").distinct()
+    schema = "text string, n_shingles long, signature binary"
+    return store(map_texts(wanted.select("*", text_key()), sign, schema))
 
 
 def _link_neighbourhoods(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """`(a, b)` links that connect exactly what the links within all neighbourhoods connect."""
     is_pivot = F.col("doc_id") == F.col("pivot")
     stars = members.withColumns({"component": F.col("doc_id"), "is_probe": is_pivot})
-    roots = connected_components(_compare(stars, texts, similarity))
+    spokes = store(_compare(stars, texts, similarity))
 
-    placed = members.where(~is_pivot).join(roots, F.col("doc_id") == F.col("node"), "left")
-    placed = placed.select("pivot", "doc_id", F.coalesce("root", "doc_id").alias("component"))
+    # All documents with the same hub are connected, and need not be compared with each other.
+    hub = F.max(F.struct("reach", "a")).a.alias("hub")
+    hubs = spokes.groupBy(F.col("b").alias("doc_id")).agg(hub)
+    placed = members.where(~is_pivot).join(hubs, "doc_id", "left")
+    placed = placed.withColumn("component", F.coalesce("hub", "doc_id")).drop("hub")
     divided = (
         placed.groupBy("pivot", "component")
-        .count()
+        .agg(F.sum("weight").alias("load"))
         .groupBy("pivot")
-        .agg(F.max(F.struct("count", "component")).component.alias("main"), F.count("*").alias("n"))
-        .where("n > 1")
+        .agg(
+            F.max(F.struct("load", "component")).component.alias("main"),
+            (F.sum("load") - F.max("load")).alias("outside_main"),
+        )
+        .where("outside_main > 0")
+    )
+    rest = store(lookup_join(placed, divided, ["pivot"]))
+    return _compare(_with_roles(rest, texts, similarity), texts, similarity).union(spokes)
+
+
+def _with_roles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Make probes of the members outside the `main` component, and pick whom each must meet.
+
+    A text's *oddity* is the ratio of the shingles that it alone has to those that it shares. Two
+    sets can be similar only if their oddities add up to at most `(100 - percent) / percent`. So a
+    member beyond that limit meets nobody, and two beyond half of it never meet each other.
+    """
+
+    def role(meeting: int, is_probe: bool) -> Column:
+        return F.struct(F.lit(meeting).alias("meeting"), F.lit(is_probe).alias("is_probe"))
+
+    is_crowded = F.col("outside_main") > BLOCK_BYTES
+    crowded, oddity = members.where(is_crowded), F.lit(0.0)
+    if not crowded.isEmpty():
+        oddities = _oddities(texts.join(crowded, "doc_id", "left_semi"), similarity)
+        members = store(members.join(oddities, "doc_id", "left"))
+        oddity = F.when(is_crowded, F.col("oddity")).otherwise(oddity)
+
+    limit = (100 - similarity.percent) / similarity.percent + 1e-9
+    is_main, is_plain = F.col("component") == F.col("main"), oddity <= limit / 2
+    # Plain probes meet everyone. In a second meeting, odd probes meet the plain main members.
+    roles = [
+        F.when(~is_main & is_plain, role(1, is_probe=True)),
+        role(1, is_probe=False),
+        F.when(~is_main & ~is_plain, role(2, is_probe=True)),
+        F.when(is_main & is_plain & is_crowded, role(2, is_probe=False)),
+    ]
+    cast = members.where(oddity <= limit).select("*", F.inline(F.array_compact(F.array(*roles))))
+    return cast.withColumn("pivot", F.xxhash64("pivot", "meeting"))
+
+
+def _oddities(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """`(doc_id, oddity)` among `texts`. A document with several texts has their least."""
+    schema = "shingle long, n long, text_key long"
+    alone = (
+        map_slices(texts.select("text_key", "text"), similarity.postings, schema)
+        .groupBy("shingle")
+        .agg(F.sum("n").alias("n"), F.min("text_key").alias("text_key"))
+        .where("n = 1")
+        .groupBy("text_key")
+        .count()
     )
-    is_main = F.col("component") == F.col("main")
-    roles = F.explode(F.when(is_main, F.lit([False])).otherwise(F.lit([False, True])))
-    rest = lookup_join(placed, divided, ["pivot"]).select(*placed.columns, roles.alias("is_probe"))
-    return _compare(store(rest), texts, similarity).union(roots)
+    own = F.coalesce("count", F.lit(0))
+    oddity = F.min(own / F.greatest(F.col("n_shingles") - own, F.lit(1)))
+    return texts.join(alone, "text_key", "left").groupBy("doc_id").agg(oddity.alias("oddity"))
 
 
 def _compare(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """In each neighbourhood, let every block of probes meet every block of the other rows."""
     is_probe = F.col("is_probe")
-    weighed = members.join(texts, "doc_id")
-    blocks = weighed.groupBy("pivot").agg(
+    blocks = members.groupBy("pivot").agg(
         F.ceil(F.sum(F.when(is_probe, F.col("weight"))) / BLOCK_BYTES).alias("probe_blocks"),
         F.ceil(F.sum(F.when(~is_probe, F.col("weight"))) / BLOCK_BYTES).alias("other_blocks"),
     )
-    tiled = lookup_join(members, blocks, ["pivot"]).join(texts, "doc_id")
+    several = blocks.where("probe_blocks > 1 OR other_blocks > 1")
+    tiled = lookup_join(members, several, ["pivot"], "left").join(texts, "doc_id")
     for side, is_own_side in (("probe", is_probe), ("other", ~is_probe)):
-        count = F.col(f"{side}_blocks")
+        count = F.coalesce(f"{side}_blocks", F.lit(1))
         own, every = F.array(F.pmod(F.xxhash64("doc_id"), count)), F.sequence(F.lit(0), count - 1)
         tiled = tiled.withColumn(side, F.explode(F.when(is_own_side, own).otherwise(every)))
-    rows = tiled.select("pivot", "probe", "other", "is_probe", "component", "signature", "text")
-    tiles = rows.groupBy("pivot", "probe", "other")
-    return tiles.applyInArrow(lambda tile: similarity.link_tile(tile), "a long, b long")
+    tile = ["pivot", "probe", "other"]
+    tiles = tiled.select(*tile, "reach", "is_probe", "component", "signature", "text").groupBy(tile)
+    return tiles.applyInArrow(lambda rows: similarity.link_tile(rows), "a long, b long, reach long")
