@@ -1,8 +1,8 @@
 """Judge documents by their own text and by the sites they come from.
 
-A logistic regression per label reads a text's style and its cue words, which are the words that the
-labels tie most strongly to one class. Its odds, less the odds of its training data, are the text's
-evidence. That evidence updates the prior that `site_priors` derives from the whole corpus.
+A logistic regression per label reads a text's style and its *cues*: the words and word stems that
+the labels tie most strongly to one class. Its odds, less the odds of its training data, are the
+text's evidence. That evidence updates the prior that `site_priors` derives from the whole corpus.
 """
 
 import string
@@ -23,10 +23,12 @@ LABELS = ("quality", "toxic")
 # A text's style is described by its shares of these kinds of characters and of repeated n-grams.
 CHARACTER_KINDS = (string.ascii_uppercase, string.digits, string.punctuation, ".,", "!?", "\n")
 REPEAT_WORDS = (1, 2, 5)
-STYLE_MEASURES = 3 + 2 * (len(CHARACTER_KINDS) + 1 + len(REPEAT_WORDS))
-# A cue word's likelihood-ratio statistic must reach what chance gives one word in 50,000.
+MEASURES = 3 + 2 * (len(CHARACTER_KINDS) + 1 + len(REPEAT_WORDS) + len(LABELS))
+# A longer word also counts as its first bytes, so that a cue covers forms that no label has shown.
+STEM_BYTES = 6
+# A cue's likelihood-ratio statistic must reach what chance gives one word in 50,000.
 MIN_CUE_DEVIANCE = 18.0
-FIT_STEPS, FIT_RATE, RIDGE = 400, 0.2, 0.1
+FIT_STEPS, FIT_RATE, RIDGE = 400, 0.2, 1.0
 
 
 @dataclass(frozen=True)
@@ -36,29 +38,48 @@ class Fitting:
     max_labels: int = 50_000
     """If more documents are labelled, so many are drawn by a hash of their id."""
     max_cues: int = 512
-    """The cue words per label."""
+    """The cues per label."""
 
 
 @dataclass(frozen=True)
 class Features:
-    """Some texts' style measures, and their cue words as pairs of a row and a cue's number."""
+    """Some texts' measures, and their cues as pairs of a row and a cue's number."""
 
-    style: np.ndarray
+    measures: np.ndarray
     rows: np.ndarray
     cues: np.ndarray
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        """Each row's weighted sum. Style weights come first."""
-        of_style, of_cues = np.split(weights, [STYLE_MEASURES])
-        return self.style @ of_style + np.bincount(self.rows, of_cues[self.cues], len(self.style))
+        """Each row's weighted sum. The weights of the measures come first."""
+        of_measures, of_cues = np.split(weights, [MEASURES])
+        from_cues = np.bincount(self.rows, of_cues[self.cues], len(self.measures))
+        return self.measures @ of_measures + from_cues
+
+
+@dataclass(frozen=True)
+class Cues:
+    """The fingerprints of all cues, and by label whether each is a cue of it."""
+
+    terms: np.ndarray
+    is_of: dict[str, np.ndarray]
+
+    def describe(self, words: Words) -> Features:
+        """Each text's style, how many and how dense each label's cues are in it, and which."""
+        rows, terms = _terms(words)
+        which = pc.index_in(terms, pa.array(self.terms)).fill_null(-1).to_numpy()
+        rows, which = rows[which >= 0], which[which >= 0]
+        found = [np.bincount(rows, self.is_of[label][which], len(words.counts)) for label in LABELS]
+        densities = np.sqrt(found / np.maximum(words.counts, 1))
+        measures = np.column_stack([_style(words), *np.log1p(found), *densities])
+        pairs = distinct(rows * len(self.terms) + which)
+        return Features(measures, *np.divmod(pairs, max(len(self.terms), 1)))
 
 
 @dataclass(frozen=True)
 class Classifier:
     """What `fit_classifier` learns."""
 
-    cues: np.ndarray
-    """The fingerprints of the cue words."""
+    cues: Cues
     weights: dict[str, np.ndarray]
     """By label, the weights of a text's log-likelihood ratio."""
     shares: dict[str, float]
@@ -67,7 +88,7 @@ class Classifier:
     def evidence(self, texts: pa.Array) -> Columns:
         """Each text's log-likelihood ratios, which are 0 if it has no word."""
         words = Words(texts, ALPHANUMERIC)
-        features, has_words = _describe(words, self.cues), words.counts > 0
+        features, has_words = self.cues.describe(words), words.counts > 0
         ratios = {f"{k}_evidence": has_words * features.times(w) for k, w in self.weights.items()}
         return {"has_words": has_words, **ratios}
 
@@ -89,17 +110,20 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, fitting: Fitting = Fittin
     cues = _choose_cues(examples, fitting.max_cues)
 
     def describe(texts: pa.Array) -> Columns:
-        features = _describe(Words(texts, ALPHANUMERIC), cues)
+        features = cues.describe(Words(texts, ALPHANUMERIC))
         own_cues = lists_by_row(features.rows, len(texts), features.cues)
-        return {"style": list(features.style), "cues": own_cues}
+        return {"measures": list(features.measures), "cues": own_cues}
 
-    schema = "style array<double>, cues array<int>"
+    schema = "measures array<double>, cues array<int>"
     described = map_texts(examples.select("*", text_key()), describe, schema)
     table = described.orderBy("text_key").limit(fitting.max_labels).toArrow()
     found = table["cues"].combine_chunks()
-    style = pc.list_flatten(table["style"]).to_numpy().reshape(-1, STYLE_MEASURES)
-    features = Features(style, pc.list_parent_indices(found).to_numpy(), found.flatten().to_numpy())
-    weights = {label: _fit(features, table[label].to_numpy(), len(cues)) for label in LABELS}
+    features = Features(
+        pc.list_flatten(table["measures"]).to_numpy().reshape(-1, MEASURES),
+        pc.list_parent_indices(found).to_numpy(),
+        found.flatten().to_numpy(),
+    )
+    weights = {label: _fit(features, table[label].to_numpy(), len(cues.terms)) for label in LABELS}
     return Classifier(cues, weights, {label: _share(table[label].to_numpy()) for label in LABELS})
 
 
@@ -145,26 +169,33 @@ def _by_document(labels: DataFrame) -> DataFrame:
     return labels.groupBy("doc_id").agg(*means).dropna(how="all", subset=list(LABELS))
 
 
-def _choose_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
-    """The words that most surely at least double the odds of a label's rarer class."""
+def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the fingerprint of every word, and of every stem."""
+    stemmed, stems = words.stems(STEM_BYTES)
+    terms = np.concatenate([words.hashes, stems]).view(np.int64)
+    return np.concatenate([words.rows, words.rows[stemmed]]), terms
+
+
+def _choose_cues(examples: DataFrame, max_cues: int) -> Cues:
+    """The terms that most surely at least double the odds of a label's rarer class."""
 
     def postings(piece: pa.RecordBatch) -> Columns:
-        words = Words(piece["text"], ALPHANUMERIC)
-        coded = pa.array(words.hashes.view(np.int64)).dictionary_encode()
-        pairs = distinct(coded.indices.to_numpy().astype(np.int64) * len(piece) + words.rows)
-        word, rows = np.divmod(pairs, len(piece))
-        counts = {"word": coded.dictionary}
+        rows, terms = _terms(Words(piece["text"], ALPHANUMERIC))
+        coded = pa.array(terms).dictionary_encode()
+        pairs = distinct(coded.indices.to_numpy().astype(np.int64) * len(piece) + rows)
+        term, rows = np.divmod(pairs, len(piece))
+        counts = {"term": coded.dictionary}
         for label in LABELS:
             values = piece[label].to_numpy(zero_copy_only=False)[rows]
-            counts[f"n_{label}"] = np.bincount(word, ~np.isnan(values))
-            counts[label] = np.bincount(word, np.nan_to_num(values))
+            counts[f"n_{label}"] = np.bincount(term, ~np.isnan(values))
+            counts[label] = np.bincount(term, np.nan_to_num(values))
         return counts
 
     sums = [name for label in LABELS for name in (f"n_{label}", label)]
-    schema = ", ".join(["word long", *(f"{name} double" for name in sums)])
-    per_word = map_slices(examples, postings, schema).groupBy("word")
-    counts = store(per_word.agg(*(F.sum(name).alias(name) for name in sums)))
-    cues = set()
+    schema = ", ".join(["term long", *(f"{name} double" for name in sums)])
+    per_term = map_slices(examples, postings, schema).groupBy("term")
+    counts = store(per_term.agg(*(F.sum(name).alias(name) for name in sums)))
+    cues = dict.fromkeys(LABELS, ())
     for label, share in zip(LABELS, examples.agg(*map(F.avg, LABELS)).first()):
         if not share or share == 1:
             continue
@@ -174,14 +205,9 @@ def _choose_cues(examples: DataFrame, max_cues: int) -> np.ndarray:
         deviance = 2 * n * (seen * F.log(seen / expected) + rest)
         is_doubled = seen * (1 - expected) >= 2 * expected * (1 - seen)
         telling = counts.where(is_doubled & (deviance >= MIN_CUE_DEVIANCE))
-        cues.update(row.word for row in telling.orderBy(-deviance, "word").take(max_cues))
-    return np.array(sorted(cues), np.int64)
-
-
-def _describe(words: Words, cues: np.ndarray) -> Features:
-    which = pc.index_in(words.hashes.view(np.int64), pa.array(cues)).fill_null(-1).to_numpy()
-    pairs = distinct((words.rows * len(cues) + which)[which >= 0])
-    return Features(_style(words), *np.divmod(pairs, max(len(cues), 1)))
+        cues[label] = [row.term for row in telling.orderBy(-deviance, "term").take(max_cues)]
+    terms = np.array(sorted(set().union(*cues.values())), np.int64)
+    return Cues(terms, {label: np.isin(terms, own) for label, own in cues.items()})
 
 
 def _style(words: Words) -> np.ndarray:
@@ -214,19 +240,19 @@ def _share(labels: np.ndarray) -> float:
 def _fit(features: Features, labels: np.ndarray, cue_count: int) -> np.ndarray:
     """Ridge logistic regression, less the log-odds of the labels. NaN labels are ignored."""
     is_known = ~np.isnan(labels)
-    weights = np.zeros(STYLE_MEASURES + cue_count)
+    weights = np.zeros(MEASURES + cue_count)
     if len(np.unique(labels[is_known])) < 2:
         return weights
-    centre, spread = features.style.mean(axis=0), features.style.std(axis=0) + 0.01
+    centre, spread = features.measures.mean(axis=0), features.measures.std(axis=0) + 0.01
     centre[0], spread[0] = 0, 1
-    scaled = Features((features.style - centre) / spread, features.rows, features.cues)
+    scaled = Features((features.measures - centre) / spread, features.rows, features.cues)
     share, optimiser = _share(labels), Adam(weights)
     for step in range(FIT_STEPS):
         log_odds = scaled.times(weights) + np.log(share / (1 - share))
         errors = np.where(is_known, 0.5 + 0.5 * np.tanh(log_odds / 2) - labels, 0)
         of_cues = np.bincount(scaled.cues, errors[scaled.rows], cue_count)
-        gradient = np.concatenate([errors @ scaled.style, of_cues]) + RIDGE * weights
+        gradient = np.concatenate([errors @ scaled.measures, of_cues]) + RIDGE * weights
         optimiser.step(gradient, FIT_RATE * (1 - step / FIT_STEPS))
-    weights[:STYLE_MEASURES] /= spread
-    weights[0] -= weights[:STYLE_MEASURES] @ centre
+    weights[:MEASURES] /= spread
+    weights[0] -= weights[:MEASURES] @ centre
     return weights

@@ -63,6 +63,11 @@ class Words:
         sums[long] = scramble(sums[long] + np.add.reduceat(placed, bounds_of(further)[:-1]))
         return sums
 
+    def stems(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words of over `length` bytes, at most 8, and the fingerprints of so many bytes."""
+        longer = np.flatnonzero(self.ends - self.starts > length)
+        return longer, scramble(self._chunks(self.starts[longer], np.full(len(longer), length)))
+
     def _chunks(self, at: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The first eight of `lengths` bytes from each place, as a number."""
         unaligned = np.ndarray(len(self.normal) - 7, "<u8", self.normal, strides=(1,))

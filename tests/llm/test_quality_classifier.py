@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoppulse.llm.quality_classifier import Fitting, classify_documents, fit_classifier
 from shoppulse.llm.queries import read_table
 from shoppulse.llm.site_priors import url_folder, url_host, with_site_priors
-from tests.llm.corpus import by_id, documents, frame
+from tests.llm.corpus import by_id, documents, frame, prose
 from tests.support import rows_of
 
 
@@ -16,7 +16,17 @@ def test_held_out_junk_and_toxic_documents_are_told_from_clean_ones(spark, sampl
     judged = classify_documents(docs, fit_classifier(docs, labels.where(~is_held_out)))
     shares = judged.join(labels.where(is_held_out), "doc_id").groupBy("quality", "toxic")
     kept = {row[:2]: row[2] for row in rows_of(shares.agg(F.avg(F.col("kept").cast("int"))))}
-    assert kept[1, 0] > 0.99 and kept[0, 0] < 0.05 and kept[1, 1] < 0.15
+    assert kept[1, 0] > 0.99 and kept[0, 0] < 0.05 and kept[1, 1] < 0.03
+
+
+def test_a_cue_covers_forms_of_its_word_that_no_label_has_shown(spark):
+    insults = [f"blockhead{n}" if n % 4 == 0 else "" for n in range(200)]
+    docs = documents(spark, [" ".join([*prose(n, 60), word]) for n, word in enumerate(insults)])
+    labels = frame(spark, "labels", [(n, 1, int(n % 4 == 0)) for n in range(160)])
+    classifier = fit_classifier(docs, labels)
+    assert classifier.cues.is_of["toxic"].tolist() == [True]
+    rejected = classify_documents(docs, classifier).where("NOT kept").select("doc_id")
+    assert rows_of(rejected) == [(n,) for n in range(0, 200, 4)]
 
 
 def test_a_site_counts_as_far_as_its_other_documents_justify(spark):
