@@ -84,7 +84,8 @@ def find_contamination(
             F.collect_set(F.struct("start", "end")).alias("spans"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
-        .select(*ROW, _merged(F.col("spans")).alias("hits"), "item_ids")
+        .withColumns({"starts": F.sort_array("spans.start"), "ends": F.sort_array("spans.end")})
+        .select(*ROW, _merged(F.col("starts"), F.col("ends")).alias("hits"), "item_ids")
     )
     hits = F.coalesce("hits", F.array())
     n_hit = F.aggregate(hits, F.lit(0).cast("long"), lambda n, span: n + span.end - span.start)
@@ -248,14 +249,11 @@ def _verify(
     return contained.select(*ROW, "record", "start", end.alias("end"))
 
 
-def _merged(spans: Column) -> Column:
-    """Join the overlapping and adjacent ones of at least one `(start, end)` span."""
+def _merged(starts: Column, ends: Column) -> Column:
+    """Join spans that overlap or touch, given their starts and their ends, each in sorted order.
 
-    def add(merged: Column, span: Column) -> Column:
-        last = F.element_at(merged, -1)
-        longer = F.struct(last.start.alias("start"), F.greatest(last.end, span.end).alias("end"))
-        extended = F.array_append(F.slice(merged, 1, F.size(merged) - 1), longer)
-        return F.when(span.start <= last.end, extended).otherwise(F.array_append(merged, span))
-
-    first = F.array(F.array_min(spans)).cast("array<struct<start: int, end: int>>")
-    return F.aggregate(F.sort_array(spans), first, add)
+    A gap lies wherever the k-th end comes before the next start.
+    """
+    opening = F.filter(starts, lambda start, k: (k == 0) | (F.get(ends, k - 1) < start))
+    closing = F.filter(ends, lambda end, k: (k + 1 == F.size(ends)) | (end < F.get(starts, k + 1)))
+    return F.arrays_zip(opening, closing).cast("array<struct<start: int, end: int>>")

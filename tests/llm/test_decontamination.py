@@ -64,3 +64,10 @@ def test_a_twentieth_contaminates_and_odd_items_do_no_harm(spark):
     hits = [(found[n]["n_hit"], found[n]["item_ids"]) for n in range(5)]
     assert hits == [(1, [1]), (1, [1]), (0, []), (1, []), (0, [])]
     assert [found[n]["contaminated"] for n in range(5)] == [True, False, False, True, False]
+
+
+def test_a_very_long_text_may_have_a_hit_at_every_other_word(spark):
+    docs = documents(spark, ["hit miss " * 60_000 + "hit hit"])
+    found = by_id(find_contamination(docs, frame(spark, "benchmark", [(1, "hit")])))[0]
+    assert (found["n_hit"], len(found["hits"])) == (60_002, 60_001)
+    assert found["hits"][-1] == {"start": 120_000, "end": 120_002}
