@@ -1,14 +1,23 @@
 """Turn a dialogue of any number of speakers into one training example per speaker."""
 
+import re
+from functools import cache
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoppulse.llm.arrays import bounds_of
+from shoppulse.llm.frames import Columns, map_texts
+from shoppulse.llm.tokenizer import Tokenizer
 from shoppulse.operators.joins import lookup_join
 from shoppulse.operators.timeline import Timeline, sum_before
 
 # The ChatML markers around a message.
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
-SYSTEM = "system"
+MESSAGE = re.compile(f"{re.escape(OPEN)}(.*?)\n(.*?){re.escape(CLOSE)}\n", re.DOTALL)
+ASSISTANT, SYSTEM = "assistant", "system"
 SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -29,7 +38,8 @@ def rotate_perspectives(
     A null text is an empty message. A turn without a speaker is shown as a user without a name and
     has no perspective, so a dialogue of only such and system turns gives no row. Null turn numbers
     come last, equal ones are ordered by a fingerprint of their content, and repeated rows are shown
-    again. Rows with a null `conv_id` form one dialogue. Other columns are ignored.
+    again. Rows with a null `conv_id` form one dialogue. A very long turn stays whole, an empty
+    table gives no row, and other columns are ignored.
     """
     if part_chars < 1:
         raise ValueError(f"part_chars must be positive, got {part_chars}")
@@ -65,11 +75,39 @@ def rotate_perspectives(
     )
 
 
+def encode_views(views: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Add `input_ids` and their `loss_mask` to the rows of `rotate_perspectives`.
+
+    The two markers take the first ids after the vocabulary. A role and its message are encoded
+    apart, so no token is partly masked: the true ones spell exactly the `loss_spans`.
+    """
+
+    def encode(texts: pa.Array) -> Columns:
+        # The views of a dialogue lie together, so each of its messages is encoded about once.
+        tokens = cache(tokenizer.encode)
+        opening, closing = np.arange(tokenizer.size, tokenizer.size + 2).reshape(2, 1)
+        stretches, is_learned, ends = [], [], [0]
+        for text in texts.to_pylist():
+            for role, content in MESSAGE.findall(text):
+                stretches += [opening, tokens(f"{role}\n"), tokens(content), closing, tokens("\n")]
+                is_learned += [False, False, role == ASSISTANT, role == ASSISTANT, False]
+            ends.append(len(stretches))
+        lengths = [len(stretch) for stretch in stretches]
+        bounds = bounds_of(lengths)[ends]
+        return {
+            "text": texts,
+            "input_ids": pa.ListArray.from_arrays(bounds, np.concatenate(stretches)),
+            "loss_mask": pa.ListArray.from_arrays(bounds, np.repeat(is_learned, lengths)),
+        }
+
+    return map_texts(views, encode, "text string, input_ids array<int>, loss_mask array<boolean>")
+
+
 def _frame(message: Column) -> Column:
     """A message as seen from the row's `perspective`."""
     is_own = message.speaker.eqNullSafe(F.col("perspective"))
     role = (
-        F.when(is_own, "assistant")
+        F.when(is_own, ASSISTANT)
         .when(message.speaker == SYSTEM, SYSTEM)
         .otherwise(F.concat_ws(" name=", F.lit("user"), F.url_encode(message.speaker)))
     )

@@ -16,6 +16,7 @@ from shoppulse.llm import (
     token_counts,
 )
 from shoppulse.llm.frames import split_words
+from shoppulse.llm.tokenizer import Tokenizer
 
 SOURCE_WEIGHTS = (1.0, 2.0, 3.0)
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
@@ -66,8 +67,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every conversation as each of its speakers sees it, with the spans to learn from."""
-    return chat.rotate_perspectives(read_table(spark, data_dir, "conversations"))
+    """Every conversation as each of its speakers sees it, as text and as masked tokens."""
+    views = chat.rotate_perspectives(read_table(spark, data_dir, "conversations"))
+    return chat.encode_views(views, Tokenizer(VOCABULARY_FILE))
 
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +98,7 @@ def masked_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokens_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's tokens, in all and per line, by the 50k vocabulary in `TOKENIZER_DIR`."""
     docs = read_table(spark, data_dir, "documents")
-    return token_counts.count_tokens(docs, token_counts.Tokenizer(VOCABULARY_FILE))
+    return token_counts.count_tokens(docs, Tokenizer(VOCABULARY_FILE))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,15 @@
 """Rotated dialogues, read back message by message. All turns are made up for the tests."""
 
+import os
 import re
+from itertools import compress
 from urllib.parse import unquote_plus
 
 import pytest
+import tokenizers
 
-from shoppulse.llm.chat import rotate_perspectives
+from shoppulse.llm.chat import CLOSE, OPEN, encode_views, rotate_perspectives
+from shoppulse.llm.tokenizer import Tokenizer
 from tests.llm.corpus import frame
 
 MESSAGE = re.compile(r"<\|im_start\|>(.*?)\n(.*?)<\|im_end\|>\n", re.DOTALL)
@@ -40,6 +44,23 @@ def test_each_view_reads_back_as_the_dialogue_and_masks_its_speaker(spark, tiny_
         assert read_back == [(speaker, text or "") for speaker, text in DIALOGUE]
 
 
+def test_the_tokens_spell_the_view_and_the_masked_ones_its_loss_spans(spark):
+    other = tokenizers.Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    markers = {50256: OPEN, 50257: CLOSE}
+
+    def spelled(ids) -> str:
+        return other.decoder.decode([markers.get(n) or other.id_to_token(n) for n in ids])
+
+    turns = frame(spark, "conversations", [(1, n, *turn) for n, turn in enumerate(DIALOGUE)])
+    views = rotate_perspectives(turns, part_chars=500)
+    rows = encode_views(views, Tokenizer("byte_bpe_50k.tiktoken")).collect()
+    assert len(rows) == views.count()
+    for row in rows:
+        assert spelled(row.input_ids) == row.text and len(row.loss_mask) == len(row.input_ids)
+        learned = "".join(row.text[start:end] for start, end in row.loss_spans)
+        assert spelled(compress(row.input_ids, row.loss_mask)) == learned
+
+
 def test_null_ids_null_turns_and_repeats_have_their_place(spark):
     rows = [(None, None, "a", "last"), (None, 5, "b", "twice"), (None, 5, "b", "twice")]
     rows += [(2, 0, "system", "nobody speaks"), (2, 1, None, "at all")]

@@ -9,7 +9,8 @@ import tokenizers
 from pyspark.sql import functions as F
 
 from shoppulse.llm.queries import VOCABULARY_FILE
-from shoppulse.llm.token_counts import SECTIONS, Tokenizer, count_tokens, join_fields
+from shoppulse.llm.token_counts import SECTIONS, count_tokens, join_fields
+from shoppulse.llm.tokenizer import Tokenizer
 from tests.llm.corpus import ODD_TEXTS, by_id, documents
 
 TEXTS = ["Unbelievable tokenization\n\n  isn't it?", "naïve 日本語 😀😀 <|endoftext|>"]
