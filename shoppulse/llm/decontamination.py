@@ -66,9 +66,11 @@ def find_contamination(
     `item_ids` (sorted) and `contaminated`: whether some and at least `hit_percent` of the words are
     hit.
 
-    Null and empty texts have no words, on either side. Repeated rows and null ids are treated like
-    any others. An item id is listed once; an item without one causes hits but is not listed. With
-    an empty benchmark nothing is hit. Other columns are ignored.
+    Null and empty texts have no words, on either side, and very long ones are searched to their
+    end. Equally rare shingles are ordered by their text. Repeated rows and null ids are treated
+    like any others. An item id is listed once; an item without one causes hits but is not listed.
+    With an empty benchmark nothing is hit, and without documents there is no row. Other columns are
+    ignored.
     """
     item_records = store(_records(benchmark, rule))
     records = store(_as_sets(item_records.select("record").distinct(), rule))

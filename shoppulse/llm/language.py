@@ -109,8 +109,9 @@ def identify_languages(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
     """`(doc_id, lang_pred, score)` for every row, from its whole text and nothing else.
 
     `score` is the cosine, or 0 if that is negative. Ties go to the first language by name. A text
-    that is null or has no letter gets `und` and 0, as do all texts if no language was learned.
-    Repeated rows and null ids are treated like any others, and other columns are ignored.
+    that is null or has no letter gets `und` and 0, as do all texts if no language was learned. A
+    very long text is read to its end. Repeated rows and null ids are treated like any others, an
+    empty table gives no row, and other columns are ignored.
     """
     names = np.array([*prototypes.languages, UNDETERMINED], object)
     lengths = np.linalg.norm(prototypes.profiles, axis=1)

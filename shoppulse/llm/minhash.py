@@ -140,9 +140,10 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     """`(doc_id, text_key, n_shingles, component_id, kept)` for every row.
 
     Words end at ASCII white space, and A-Z count as a-z. `component_id` is the smallest id that
-    links lead to, and that document is `kept`. A null or empty text has no shingles and no links.
-    Rows that share an id are one document with the links of all its texts. A row with a null id
-    has no links and no component, and is kept. Other columns are ignored.
+    links lead to, and that document is `kept`. A pair exactly at the threshold is linked. A null or
+    empty text has no shingles and no links, and of a very long one all shingles count. Rows that
+    share an id are one document with the links of all its texts. A row with a null id has no links
+    and no component, and is kept. An empty table gives no row, and other columns are ignored.
     """
     weight = F.greatest(F.octet_length("text"), F.lit(MIN_DOCUMENT_BYTES)).alias("weight")
     texts = docs.select(F.col("doc_id").cast("long"), text_key(), weight, "text")

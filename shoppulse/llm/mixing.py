@@ -72,10 +72,11 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
 
     A target stops at `max_epochs` times its source's size, and the excess is shared again by
     weight. A null source is a source of its own. A source without a positive weight gives nothing,
-    and of several weights the greatest counts. Equal quotients are decided by a seeded lot. Rows
-    with null ids and repeated rows all take part; identical rows share what is taken from them
-    evenly. An empty input gives an empty plan, and other columns are ignored. The same rows and
-    recipe give the same plan, however they are partitioned.
+    and of several weights the greatest counts. Equal quotients are decided by a seeded lot. A null
+    or empty text gives nothing, and a very long one spans many blocks. Rows with null ids and
+    repeated rows all take part; identical rows share what is taken from them evenly. An empty input
+    gives an empty plan, and other columns are ignored. The same rows and recipe give the same plan,
+    however they are partitioned.
     """
     sources, total = _targets(sizes, weights, recipe)
     block = max(1, min(recipe.block_tokens, total // recipe.min_blocks))

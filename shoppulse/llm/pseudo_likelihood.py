@@ -97,7 +97,8 @@ class MaskedModel:
 def train_masked_model(docs: DataFrame, training: Training = Training()) -> MaskedModel:
     """Learn from every word of every `text`. Words end at ASCII white space and keep their case.
 
-    Repeated rows count again. Weights depend slightly on how the input is partitioned.
+    Repeated rows count again, and equally frequent words are ranked by their fingerprints. An empty
+    table gives an untrained model. Weights depend slightly on how the input is partitioned.
     """
     texts = docs.select("text")
     counted = map_slices(texts, _count_words, "word long, n long")
@@ -122,8 +123,8 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
     `log_likelihood` sums the natural logarithm of each word's probability given its neighbours. A
     word that training never saw counts as seen once. A null or empty text has no words, 0 and a
-    null perplexity. Repeated rows and null ids are scored like any others, and other columns are
-    ignored.
+    null perplexity, and a very long one passes through the network in batches. Repeated rows and
+    null ids are scored like any others, an empty table gives no row, and other columns are ignored.
     """
     vocabulary, weights, network = model.vocabulary, model.weights, model.vocabulary.network
     log_class_counts = np.log(np.maximum(vocabulary.class_counts, 1))

@@ -141,9 +141,10 @@ def classify_documents(
     For web pages, pass `site_priors.url_host` and `url_folder` of their address. Otherwise any two
     nested groupings do; by default a source is a host, and its languages are its paths.
 
-    A text that is null or has no word gives no evidence and is not kept. A score equal to its limit
-    passes, so a classifier that saw no label keeps all other rows. Repeated rows and null ids are
-    treated like any others, and other columns are ignored.
+    A text that is null or has no word gives no evidence and is not kept, and a very long one is
+    read to its end. A score equal to its limit passes, so a classifier that saw no label keeps all
+    other rows. Null hosts and paths are sites of their own. Repeated rows and null ids are treated
+    like any others, an empty table gives no row, and other columns are ignored.
     """
     placed = docs.select("doc_id", text_key(), host, path, "text")
     placed = placed.toDF("doc_id", "text_key", "host", "path", "text")

@@ -50,8 +50,9 @@ def measure_texts(docs: DataFrame, stratum: str = "lang") -> DataFrame:
 
     `n_dup_lines` counts the lines with a word that equal an earlier line. `n_repeat_words` counts
     the words in any three-word window that occurs twice. `base_failed` marks texts that are too
-    short or too repetitive for any stratum. A null or empty text has all counts 0 and so fails.
-    Repeated rows and null ids are measured like any others, and other columns are ignored.
+    short or too repetitive for any stratum; one exactly at a limit passes. A null or empty text has
+    all counts 0 and so fails, and a very long one is counted whole. Repeated rows and null ids are
+    measured like any others, an empty table gives no row, and other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
     split = docs.select(

@@ -74,9 +74,10 @@ def remove_repeats(
     its columns, plus `n_words`, `n_removed` and `removed`, the maximal half-open spans of removed
     words. These replace any columns of the same names.
 
-    A null text stays null and has no words. Rows with a null id are unchanged and make nothing a
-    repeat. Rows that share an id are ordered by a fingerprint of their text; identical rows get
-    identical results. An empty table stays empty.
+    A null or empty text stays as it is and has no words, and a very long one is searched to its
+    end. Rows with a null id are unchanged and make nothing a repeat. Rows that share an id are
+    ordered by a fingerprint of their text; identical rows get identical results. An empty table
+    stays empty.
     """
     added = StructType.fromDDL(ADDED).names
     return _cut_repeats(docs.drop(*added), min_words, sharding).select("row.*", *added)

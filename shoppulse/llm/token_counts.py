@@ -55,9 +55,10 @@ def count_tokens(
     up to the document's with `n_outside`, the tokens that overlap no section. `n_crossing` counts
     the tokens that reach beyond the section they were given to.
 
-    A null or empty text has no tokens. Spans are clipped to the text, a null bound counts as 0, and
-    spans may overlap. Repeated rows and null ids are counted like any others, and other columns are
-    ignored.
+    A null or empty text has no tokens, and a very long one is encoded whole. Spans are clipped to
+    the text, a null bound counts as 0, and spans may overlap; `crossing` also settles their ties.
+    Repeated rows and null ids are counted like any others, an empty table gives no row, and other
+    columns are ignored.
     """
     if crossing not in get_args(Crossing):
         raise ValueError(f"crossing must be one of {get_args(Crossing)}, got {crossing!r}")
