@@ -1,8 +1,8 @@
 """From raw documents to a training mix: filter, deduplicate twice, decontaminate and mix.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder that also holds the tables
-`labels` and `benchmark`. All stages but the last return the columns of `docs`. Nulls, repeated rows
-and extra columns are treated as each operator describes, and an empty table stays empty.
+`labels` and `benchmark`. All stages but the last return the columns of `docs`, extra ones included,
+whatever their names. Every stage reads whole texts of any length, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,29 +14,47 @@ from shoppulse.llm.queries import SOURCE_WEIGHTS, read_table
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are probably junk or toxic, and those without a word."""
+    """Drop the documents that are probably junk or toxic, and those without a word.
+
+    A document at even odds stays. Repeated rows share their verdict, and nulls outside `text` are
+    values like any other.
+    """
     classifier = quality_classifier.fit_classifier(docs, read_table(spark, sf_dir, "labels"))
     return without(docs, quality_classifier.classify_documents(docs, classifier).where("NOT kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80% of its five-word shingles."""
+    """Keep one document of each group that shares 80% of its five-word shingles.
+
+    The smallest id stays, and a repeated row once. Rows without an id or a word are in no group.
+    """
     return minhash.drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep only the first occurrence of any 20 words. A document that loses all its words goes."""
+    """Keep only the first occurrence of any 20 words, and measure `n_chars` anew.
+
+    A document that loses all its words goes. Rows without an id or a word stay as they are, and
+    repeated rows are cut alike.
+    """
     return substrings.drop_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text."""
+    """Drop the documents of which a twentieth or more is benchmark text.
+
+    Null and empty texts stay. Repeated rows and null ids are judged like any others.
+    """
     found = decontamination.find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     return without(docs, found.where("contaminated"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The text that the mix takes from the documents, piece by piece, with its shard and slot."""
+    """The text that the mix takes from the documents, piece by piece, with its shard and slot.
+
+    A null source is a source of its own, and null and empty texts give no piece. Repeated rows and
+    null ids all take part. Ties are decided by a seeded lot, so reruns agree.
+    """
     sizes = mixing.token_sizes(docs)
     mix = mixing.plan_mix(sizes, mixing.cyclic_weights(sizes, SOURCE_WEIGHTS))
     return mixing.mixed_texts(docs, mix)
