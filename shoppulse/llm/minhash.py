@@ -6,7 +6,7 @@
 3. Every member is compared with its pivot. That joins a group of copies in linear work.
 4. Members outside their neighbourhood's largest linked group are then compared with all the
    others, so that no candidate link which could still join two components is lost. Where they are
-   many, an exact bound first rules out those that only share a template.
+   many, an exact bound on overlaps first picks the blocks of others that each could link to.
 
 Comparisons run in tiles of bounded size, first on signatures and then on the full sets. A tile
 emits only links that join two of its components, never all its pairs. Components are found by
@@ -21,7 +21,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.llm.arrays import distinct, runs
@@ -29,6 +29,7 @@ from shoppulse.llm.frames import Columns, map_slices, map_texts, store, text_key
 from shoppulse.llm.words import LOWER_CASE, Words
 from shoppulse.operators.graphs import connected_components
 from shoppulse.operators.joins import lookup_join
+from shoppulse.operators.timeline import Timeline, sum_before
 
 # Each side of a tile has about this much text, in which a document counts for at least so much.
 BLOCK_BYTES = 1 << 21
@@ -212,7 +213,8 @@ def _signed_texts(members: DataFrame, docs: DataFrame, similarity: Similarity) -
 def _link_neighbourhoods(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """`(a, b)` links that connect exactly what the links within all neighbourhoods connect."""
     is_pivot = F.col("doc_id") == F.col("pivot")
-    stars = members.withColumns({"component": F.col("doc_id"), "is_probe": is_pivot})
+    apart = members.withColumn("component", F.col("doc_id"))
+    stars = _facing(apart.where(is_pivot), apart.where(~is_pivot), ["pivot"])
     spokes = store(_compare(stars, texts, similarity))
 
     # All documents with the same hub are connected, and need not be compared with each other.
@@ -231,42 +233,47 @@ def _link_neighbourhoods(members: DataFrame, texts: DataFrame, similarity: Simil
         .where("outside_main > 0")
     )
     rest = store(lookup_join(placed, divided, ["pivot"]))
-    return _compare(_with_roles(rest, texts, similarity), texts, similarity).union(spokes)
+    is_crowded = F.col("outside_main") > BLOCK_BYTES
+    few, crowd = rest.where(~is_crowded), rest.where(is_crowded)
+    meetings = _facing(few.where("component != main"), few, ["pivot"])
+    if not crowd.isEmpty():
+        meetings = meetings.union(_feasible_meetings(crowd, texts, similarity))
+    return _compare(meetings, texts, similarity).union(spokes)
+
+
+def _facing(probes: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows for `_compare`, with which the probes meet the others that have the same `keys`."""
+    columns = [F.xxhash64(*keys).alias("meeting"), "doc_id", "component", "reach", "weight"]
+    return probes.select(*columns, F.lit(True).alias("is_probe")).union(
+        others.select(*columns, F.lit(False))
+    )
 
 
-def _with_roles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Make probes of the members outside the `main` component, and pick whom each must meet.
+def _feasible_meetings(crowd: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Line the members up by size, and send each probe only to blocks that it could link to.
 
-    A text's *oddity* is the ratio of the shingles that it alone has to those that it shares. Two
-    sets can be similar only if their oddities add up to at most `(100 - percent) / percent`. So a
-    member beyond that limit meets nobody, and two beyond half of it never meet each other.
+    Pages that share just a template, and copies with too many edits, so meet nobody.
     """
+    rooms = _rooms(texts.join(crowd, "doc_id", "left_semi"), similarity)
+    sized = store(crowd.join(rooms, "doc_id"))
+    line = Timeline.of(sized, ["pivot"], ["size", "room", "doc_id"])
+    others = line.scan(ahead=sum_before(F.col("weight"))).rows
+    others = others.withColumn("block", F.floor(F.col("ahead") / BLOCK_BYTES))
+    block, shape = ["pivot", "block"], ["pivot", "size", "room"]
+    extremes = others.groupBy(block).agg(F.min("size").alias("least"), F.max("room").alias("most"))
 
-    def role(meeting: int, is_probe: bool) -> Column:
-        return F.struct(F.lit(meeting).alias("meeting"), F.lit(is_probe).alias("is_probe"))
+    probes = sized.where("component != main")
+    options = lookup_join(probes.select(shape).distinct(), extremes, ["pivot"])
+    feasible = store(options.where("least <= room AND size <= most"))
+    visited = lookup_join(others, feasible.select(block).distinct(), block)
+    return _facing(lookup_join(probes, feasible, shape), visited, block)
 
-    is_crowded = F.col("outside_main") > BLOCK_BYTES
-    crowded, oddity = members.where(is_crowded), F.lit(0.0)
-    if not crowded.isEmpty():
-        oddities = _oddities(texts.join(crowded, "doc_id", "left_semi"), similarity)
-        members = store(members.join(oddities, "doc_id", "left"))
-        oddity = F.when(is_crowded, F.col("oddity")).otherwise(oddity)
-
-    limit = (100 - similarity.percent) / similarity.percent + 1e-9
-    is_main, is_plain = F.col("component") == F.col("main"), oddity <= limit / 2
-    # Plain probes meet everyone. In a second meeting, odd probes meet the plain main members.
-    roles = [
-        F.when(~is_main & is_plain, role(1, is_probe=True)),
-        role(1, is_probe=False),
-        F.when(~is_main & ~is_plain, role(2, is_probe=True)),
-        F.when(is_main & is_plain & is_crowded, role(2, is_probe=False)),
-    ]
-    cast = members.where(oddity <= limit).select("*", F.inline(F.array_compact(F.array(*roles))))
-    return cast.withColumn("pivot", F.xxhash64("pivot", "meeting"))
-
-
-def _oddities(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """`(doc_id, oddity)` among `texts`. A document with several texts has their least."""
+
+def _rooms(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """`(doc_id, size, room)`: no set of more than `room` shingles in `texts` is similar to it.
+
+    An overlap can hold only shingles that occur twice, and a larger partner needs a larger one.
+    """
     schema = "shingle long, n long, text_key long"
     alone = (
         map_slices(texts.select("text_key", "text"), similarity.postings, schema)
@@ -276,24 +283,26 @@ def _oddities(texts: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy("text_key")
         .count()
     )
-    own = F.coalesce("count", F.lit(0))
-    oddity = F.min(own / F.greatest(F.col("n_shingles") - own, F.lit(1)))
-    return texts.join(alone, "text_key", "left").groupBy("doc_id").agg(oddity.alias("oddity"))
+    size = F.col("n_shingles")
+    shared = size - F.coalesce("count", F.lit(0))
+    room = F.floor(shared * (100 + similarity.percent) / similarity.percent) - size
+    by_document = texts.join(alone, "text_key", "left").groupBy("doc_id")
+    return by_document.agg(F.min(size).alias("size"), F.max(room).alias("room"))
 
 
 def _compare(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """In each neighbourhood, let every block of probes meet every block of the other rows."""
+    """In each meeting, let every block of probes meet every block of the other rows."""
     is_probe = F.col("is_probe")
-    blocks = members.groupBy("pivot").agg(
+    blocks = members.groupBy("meeting").agg(
         F.ceil(F.sum(F.when(is_probe, F.col("weight"))) / BLOCK_BYTES).alias("probe_blocks"),
         F.ceil(F.sum(F.when(~is_probe, F.col("weight"))) / BLOCK_BYTES).alias("other_blocks"),
     )
     several = blocks.where("probe_blocks > 1 OR other_blocks > 1")
-    tiled = lookup_join(members, several, ["pivot"], "left").join(texts, "doc_id")
+    tiled = lookup_join(members, several, ["meeting"], "left").join(texts, "doc_id")
     for side, is_own_side in (("probe", is_probe), ("other", ~is_probe)):
         count = F.coalesce(f"{side}_blocks", F.lit(1))
         own, every = F.array(F.pmod(F.xxhash64("doc_id"), count)), F.sequence(F.lit(0), count - 1)
         tiled = tiled.withColumn(side, F.explode(F.when(is_own_side, own).otherwise(every)))
-    tile = ["pivot", "probe", "other"]
+    tile = ["meeting", "probe", "other"]
     tiles = tiled.select(*tile, "reach", "is_probe", "component", "signature", "text").groupBy(tile)
     return tiles.applyInArrow(lambda rows: similarity.link_tile(rows), "a long, b long, reach long")

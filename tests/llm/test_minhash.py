@@ -79,6 +79,18 @@ def test_pages_that_only_share_a_template_are_not_compared_with_each_other(spark
     assert moved["shuffled"] < 400 * len(texts)
 
 
+def test_copies_with_too_many_edits_are_not_compared_with_the_close_ones(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK_BYTES", 2 * minhash.MIN_DOCUMENT_BYTES)
+    base = prose("base", 100)
+    close = [edited(base, [n % 100], n) for n in range(900)]
+    far = [edited(base, range(5 + n % 30, 95, 30), -n - 1) for n in range(900)]
+    texts = [" ".join(words) for words in [base, *close, *far]]
+    with rows_moved(spark) as moved:
+        later = group_near_duplicates(documents(spark, texts)).where("NOT kept")
+        assert rows_of(later.select("doc_id", "component_id")) == [(n, 0) for n in range(1, 901)]
+    assert moved["shuffled"] < 300 * len(texts)
+
+
 def test_one_row_of_each_group_stays_and_rows_without_an_id_are_not_compared(spark):
     rows = [(None, "a b"), (1, "a b"), (1, "a b"), (2, "A  B"), (3, None), (4, None)]
     kept = drop_near_duplicates(frame(spark, "documents", rows)).select("doc_id", "text")
