@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 BATCH = "batch"
@@ -20,9 +20,13 @@ class Folder:
         self.spark = spark
         self.path = path.rstrip("/")
 
+    def _java(self, name: str) -> JavaClass:
+        # Walking to a class through `_jvm` would search the class path once per package.
+        return getattr(self.spark._jvm, name)
+
     @cached_property
     def _location(self) -> JavaObject:
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _files(self) -> JavaObject:
@@ -49,9 +53,9 @@ class Folder:
         if not self.exists():
             return []
         # Fetched as one string, as a call to the JVM per entry would slow down a long-running job.
-        jvm = self.spark._jvm
-        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._location))
-        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        entries = self._files.listStatus(self._location)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
         names = (path.rpartition("/")[2] for path in listing.splitlines())
         return [name for name in names if not name.startswith(("_", "."))]
 
