@@ -58,17 +58,19 @@ class Features:
 
 @dataclass(frozen=True)
 class Cues:
-    """The fingerprints of all cues, and by label whether each is a cue of it."""
+    """The words and stems that tell a label's classes apart."""
 
     terms: np.ndarray
-    is_of: dict[str, np.ndarray]
+    """Their fingerprints."""
+    strengths: dict[str, np.ndarray]
+    """By label, how much each raises the log-odds of the rarer class; 0 for another label's cue."""
 
     def describe(self, words: Words) -> Features:
-        """Each text's style, how many and how dense each label's cues are in it, and which."""
+        """Each text's style, the sum and density of its cues' strengths, and which cues it has."""
         rows, terms = _terms(words)
         which = pc.index_in(terms, pa.array(self.terms)).fill_null(-1).to_numpy()
         rows, which = rows[which >= 0], which[which >= 0]
-        found = [np.bincount(rows, self.is_of[label][which], len(words.counts)) for label in LABELS]
+        found = [np.bincount(rows, of[which], len(words.counts)) for of in self.strengths.values()]
         densities = np.sqrt(found / np.maximum(words.counts, 1))
         measures = np.column_stack([_style(words), *np.log1p(found), *densities])
         pairs = distinct(rows * len(self.terms) + which)
@@ -196,7 +198,7 @@ def _choose_cues(examples: DataFrame, max_cues: int) -> Cues:
     schema = ", ".join(["term long", *(f"{name} double" for name in sums)])
     per_term = map_slices(examples, postings, schema).groupBy("term")
     counts = store(per_term.agg(*(F.sum(name).alias(name) for name in sums)))
-    cues = dict.fromkeys(LABELS, ())
+    cues = {label: {} for label in LABELS}
     for label, share in zip(LABELS, examples.agg(*map(F.avg, LABELS)).first()):
         if not share or share == 1:
             continue
@@ -206,9 +208,12 @@ def _choose_cues(examples: DataFrame, max_cues: int) -> Cues:
         deviance = 2 * n * (seen * F.log(seen / expected) + rest)
         is_doubled = seen * (1 - expected) >= 2 * expected * (1 - seen)
         telling = counts.where(is_doubled & (deviance >= MIN_CUE_DEVIANCE))
-        cues[label] = [row.term for row in telling.orderBy(-deviance, "term").take(max_cues)]
-    terms = np.array(sorted(set().union(*cues.values())), np.int64)
-    return Cues(terms, {label: np.isin(terms, own) for label, own in cues.items()})
+        odds = (n * seen + 0.5) / (n * (1 - seen) + 0.5)
+        surest = telling.orderBy(-deviance, "term").limit(max_cues)
+        cues[label] = dict(surest.select("term", F.log(odds * (1 - expected) / expected)).collect())
+    terms = sorted(set().union(*cues.values()))
+    strengths = {label: np.array([own.get(t, 0.0) for t in terms]) for label, own in cues.items()}
+    return Cues(np.array(terms, np.int64), strengths)
 
 
 def _style(words: Words) -> np.ndarray:

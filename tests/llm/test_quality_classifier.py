@@ -24,7 +24,7 @@ def test_a_cue_covers_forms_of_its_word_that_no_label_has_shown(spark):
     docs = documents(spark, [" ".join([*prose(n, 60), word]) for n, word in enumerate(insults)])
     labels = frame(spark, "labels", [(n, 1, int(n % 4 == 0)) for n in range(160)])
     classifier = fit_classifier(docs, labels)
-    assert classifier.cues.is_of["toxic"].tolist() == [True]
+    assert len(classifier.cues.terms) == 1
     rejected = classify_documents(docs, classifier).where("NOT kept").select("doc_id")
     assert rows_of(rejected) == [(n,) for n in range(0, 200, 4)]
 
