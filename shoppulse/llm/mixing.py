@@ -31,6 +31,7 @@ class Recipe:
     max_epochs: int = 3
     """No token is taken more often."""
     block_tokens: int = 1024
+    """Sources get whole blocks, so keep these well below the smallest target that matters."""
     min_blocks: int = 16384
     """Blocks shrink until the mix has this many, so that a small mix also meets its targets."""
     shard_blocks: int = 4096
@@ -105,7 +106,9 @@ def mixed_texts(docs: DataFrame, mix: Mix) -> DataFrame:
 
     def with_texts(tokens: Column) -> Column:
         def with_text(piece: Column) -> Column:
-            cut = F.slice(tokens, piece.first_token.cast("int") + 1, piece.n_tokens.cast("int"))
+            # Inside a lambda, `slice` would copy all of a document's tokens for each piece.
+            places = F.sequence(piece.first_token, piece.first_token + piece.n_tokens - 1)
+            cut = F.transform(places, lambda at: F.get(tokens, at.cast("int")))
             return piece.withField("text", F.array_join(cut, ""))
 
         return F.transform("pieces", with_text)
