@@ -98,10 +98,12 @@ def test_a_stage_takes_any_rows_and_keeps_their_columns(stage, kind, folders, si
     side_by_side(check)
 
 
-def test_stored_steps_outlive_what_executors_hold(forgetful_spark, sample_tables):
+@pytest.mark.parametrize(
+    "query", [queries.repeated_passages, queries.near_duplicate_groups], ids=_name
+)
+def test_stored_steps_outlive_what_executors_hold(forgetful_spark, sample_tables, query):
     folder = sample_tables / "sf0.001"
-    found = queries.repeated_passages(forgetful_spark, str(folder))
-    assert_same(found, run_sql(folder, queries_sql.REPEATED_PASSAGES))
+    assert_same(query(forgetful_spark, str(folder)), run_sql(folder, STATEMENTS[query]))
 
 
 def test_a_query_runs_from_the_command_line(spark, folders, tmp_path, capsys):
