@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoppulse.llm.arrays import distinct, runs
+from shoppulse.llm.arrays import bounds_of, distinct, runs
 from shoppulse.llm.frames import Columns, map_slices, map_texts, store, text_key
 from shoppulse.llm.words import LOWER_CASE, Words
 from shoppulse.operators.graphs import connected_components
@@ -34,8 +34,6 @@ from shoppulse.operators.timeline import Timeline, sum_before
 # Each side of a tile has about this much text, in which a document counts for at least so much.
 BLOCK_BYTES = 1 << 21
 MIN_DOCUMENT_BYTES = 1 << 11
-# Minima are taken over this many shingles at a time, which stay in the processor's cache.
-SHINGLES_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -82,22 +80,21 @@ class Similarity:
     def sign(self, texts: pa.Array) -> Columns:
         """Each text's set size, set digest and signature.
 
-        The hash functions are Dietzfelbinger's strongly universal multiply-add-shift family. A
-        signature keeps 16 bits of each minimum, which can only make signatures agree more.
+        The hash functions are Dietzfelbinger's universal family `a * x + b` modulo 2^32, with odd
+        `a`. A signature keeps 16 bits of each minimum, which can only make signatures agree more.
         """
-        random, shape = np.random.default_rng(self.seed), (2, self.bands * self.band_rows, 1)
-        factors, offsets = random.integers(1 << 64, size=shape, dtype=np.uint64)
+        random, count = np.random.default_rng(self.seed), self.bands * self.band_rows
         sets = self.shingle_sets(texts)
-        minima = np.full((len(sets), len(factors)), np.iinfo(np.uint64).max, np.uint64)
-        for least, shingles in zip(minima, sets):
-            for first in range(0, len(shingles), SHINGLES_AT_ONCE):
-                hashed = factors * (shingles[first : first + SHINGLES_AT_ONCE] >> 32)
-                hashed += offsets
-                np.minimum(least, hashed.min(axis=1), out=least)
+        sizes = np.array([len(shingles) for shingles in sets])
+        keys, starts = np.concatenate(sets).astype(np.uint32), bounds_of(sizes[sizes > 0])[:-1]
+        functions = random.integers(1 << 32, size=(count, 2), dtype=np.uint32)
+        minima = [np.minimum.reduceat((a | 1) * keys + b, starts) for a, b in functions]
+        signatures = np.zeros((len(sets), count), np.uint16)
+        signatures[sizes > 0] = np.transpose(minima)
         return {
-            "n_shingles": [len(shingles) for shingles in sets],
+            "n_shingles": sizes,
             "set_key": [hashlib.blake2b(shingles, digest_size=16).digest() for shingles in sets],
-            "signature": [row.tobytes() for row in (minima >> 32).astype(np.uint16)],
+            "signature": [row.tobytes() for row in signatures],
         }
 
     def postings(self, piece: pa.RecordBatch) -> Columns:
