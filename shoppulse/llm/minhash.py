@@ -21,7 +21,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.llm.arrays import bounds_of, distinct, runs
@@ -30,9 +30,11 @@ from shoppulse.llm.words import LOWER_CASE, Words
 from shoppulse.operators.graphs import connected_components
 from shoppulse.operators.joins import lookup_join
 from shoppulse.operators.timeline import Timeline, sum_before
+from shoppulse.session import shuffle_partitions
 
 # Each side of a tile has about this much text, in which a document counts for at least so much.
-BLOCK_BYTES = 1 << 21
+# Blocks shrink, down to the second size, where a tile would outweigh an average partition.
+BLOCK_BYTES, MIN_BLOCK_BYTES = 1 << 21, 1 << 16
 MIN_DOCUMENT_BYTES = 1 << 11
 
 
@@ -209,10 +211,14 @@ def _signed_texts(members: DataFrame, docs: DataFrame, similarity: Similarity) -
 
 def _link_neighbourhoods(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """`(a, b)` links that connect exactly what the links within all neighbourhoods connect."""
+    load = members.agg(F.sum("weight")).first()[0] or 0
+    even_share = load // (2 * shuffle_partitions(members.sparkSession))
+    block_bytes = min(BLOCK_BYTES, max(MIN_BLOCK_BYTES, even_share))
+
     is_pivot = F.col("doc_id") == F.col("pivot")
     apart = members.withColumn("component", F.col("doc_id"))
     stars = _facing(apart.where(is_pivot), apart.where(~is_pivot), ["pivot"])
-    spokes = store(_compare(stars, texts, similarity))
+    spokes = store(_compare(stars, texts, similarity, block_bytes))
 
     # All documents with the same hub are connected, and need not be compared with each other.
     hub = F.max(F.struct("reach", "a")).a.alias("hub")
@@ -235,7 +241,7 @@ def _link_neighbourhoods(members: DataFrame, texts: DataFrame, similarity: Simil
     meetings = _facing(few.where("component != main"), few, ["pivot"])
     if not crowd.isEmpty():
         meetings = meetings.union(_feasible_meetings(crowd, texts, similarity))
-    return _compare(meetings, texts, similarity).union(spokes)
+    return _compare(meetings, texts, similarity, block_bytes).union(spokes)
 
 
 def _facing(probes: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
@@ -287,12 +293,17 @@ def _rooms(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return by_document.agg(F.min(size).alias("size"), F.max(room).alias("room"))
 
 
-def _compare(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _compare(
+    members: DataFrame, texts: DataFrame, similarity: Similarity, block_bytes: int
+) -> DataFrame:
     """In each meeting, let every block of probes meet every block of the other rows."""
+
+    def block_count(side: Column) -> Column:
+        return F.least(F.count_if(side), F.ceil(F.sum(F.when(side, F.col("weight"))) / block_bytes))
+
     is_probe = F.col("is_probe")
     blocks = members.groupBy("meeting").agg(
-        F.ceil(F.sum(F.when(is_probe, F.col("weight"))) / BLOCK_BYTES).alias("probe_blocks"),
-        F.ceil(F.sum(F.when(~is_probe, F.col("weight"))) / BLOCK_BYTES).alias("other_blocks"),
+        block_count(is_probe).alias("probe_blocks"), block_count(~is_probe).alias("other_blocks")
     )
     several = blocks.where("probe_blocks > 1 OR other_blocks > 1")
     tiled = lookup_join(members, several, ["meeting"], "left").join(texts, "doc_id")
