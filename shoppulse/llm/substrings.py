@@ -14,6 +14,7 @@ Anchors only route. Matches are found on the words themselves, so the result is
 """
 
 import pickle
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -40,6 +41,7 @@ from shoppulse.llm.frames import (
 )
 from shoppulse.llm.words import AS_WRITTEN, Words
 from shoppulse.operators.joins import lookup_join
+from shoppulse.session import shuffle_partitions
 
 # A passage's place in the corpus. `start` counts the words before it in its document.
 PLACE = ("doc_id", "text_key", "start")
@@ -256,10 +258,11 @@ def _match_in_place(held: DataFrame, passages: DataFrame, min_words: int) -> Dat
     target = arrow_schema(OUTCOME)
 
     def build(rows: pa.Table) -> pa.Table:
-        packed = cloudpickle.dumps(_Shard(rows, min_words))
+        packed = zlib.compress(cloudpickle.dumps(_Shard(rows, min_words)), level=1)
         return pa.table({"shard": rows["shard"][:1], "packed": [packed]})
 
-    built = held.groupBy("shard").applyInArrow(build, "shard long, packed binary")
+    spread = held.repartition(shuffle_partitions(held.sparkSession), "shard")
+    built = spread.groupBy("shard").applyInArrow(build, "shard long, packed binary")
     automata = passages.sparkSession.sparkContext.broadcast(dict(built.collect()))
 
     def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,7 +272,7 @@ def _match_in_place(held: DataFrame, passages: DataFrame, min_words: int) -> Dat
             for start, length in zip(*runs(numbers)):
                 if loaded != numbers[start]:
                     loaded = numbers[start]
-                    shard = pickle.loads(automata.value[loaded])
+                    shard = pickle.loads(zlib.decompress(automata.value[loaded]))
                 yield from shard.match(piece.slice(start, length), target)
 
     return passages.sortWithinPartitions("shard").mapInArrow(stream, OUTCOME)
