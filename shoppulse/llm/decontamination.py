@@ -20,14 +20,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoppulse.llm.arrays import bounds_of, distinct, lists_by_row, runs, structs
+from shoppulse.llm.arrays import bounds_of, lists_by_row, runs, structs
+from shoppulse.llm.bloom import BloomFilter
 from shoppulse.llm.frames import Columns, map_slices, map_texts, store, text_key
 from shoppulse.llm.words import ALPHANUMERIC, Words
 from shoppulse.operators.joins import lookup_join
 
-# The filter grows with the benchmark up to 32 MB. Beyond that it only lets more text into the join.
-FILTER_BITS_PER_SHINGLE = 256
-MAX_FILTER_BITS = 1 << 28
 # One excerpt holds the shingles that start within this many words, and the words around them.
 EXCERPT_WORDS = 64
 
@@ -130,30 +128,20 @@ def _as_sets(records: DataFrame, rule: Containment) -> DataFrame:
 
 
 class _ShingleFilter:
-    """A Bloom filter, with two probes, of the shingles of all records."""
+    """Finds the places in a text that may hold a shingle of some record."""
 
     def __init__(self, records: DataFrame):
         shingles = records.select("width", "length", F.explode("shingles").alias("text"))
         shapes = shingles.groupBy("width").agg(F.max("length"), F.count_distinct("text")).collect()
         self.longest = {width: length for width, length, _ in shapes}
-        wanted = FILTER_BITS_PER_SHINGLE * sum(count for *_, count in shapes)
-        self.size = min(1 << max(wanted, 64).bit_length(), MAX_FILTER_BITS)
+        members = map_slices(shingles.select("text"), self._fingerprints, "fingerprint long")
+        self.filter = BloomFilter(members, sum(count for *_, count in shapes))
 
-        bits = map_slices(shingles.select("text"), self._bits, "bit long")
-        cells = bits.groupBy(F.shiftright("bit", 6)).agg(F.expr("bit_or(1L << int(bit % 64))"))
-        cell, value = (column.to_numpy() for column in cells.toArrow().columns)
-        self.cells = np.zeros(self.size // 64, np.int64)
-        self.cells[cell] = value
-
-    def _probe(self, hashes: np.ndarray, number: int) -> np.ndarray:
-        return ((hashes >> (32 * number)) & (self.size - 1)).view(np.int64)
-
-    def _bits(self, piece: pa.RecordBatch) -> Columns:
+    def _fingerprints(self, piece: pa.RecordBatch) -> Columns:
         words = Words(piece["text"], ALPHANUMERIC)
         firsts = words.bounds[:-1]
         whole = [words.gram_hashes(width)[firsts[words.counts == width]] for width in self.longest]
-        bits = [self._probe(np.concatenate(whole), number) for number in (0, 1)]
-        return {"bit": distinct(np.concatenate(bits))}
+        return {"fingerprint": np.concatenate(whole).view(np.int64)}
 
     def scan(self, texts: pa.Array) -> Columns:
         """Count each text's words, and excerpt those around shingles that pass the filter."""
@@ -168,10 +156,8 @@ class _ShingleFilter:
 
     def _excerpts(self, words: Words, width: int) -> tuple[np.ndarray, pa.Array]:
         """Excerpts with their text's number. `marks` are the places of shingles that passed."""
-        hashes, marks = words.gram_hashes(width), words.gram_starts(width)
-        for number in (0, 1):
-            bits = self._probe(hashes[marks], number)
-            marks = marks[(self.cells[bits >> 6] >> (bits & 63)) & 1 == 1]
+        marks = words.gram_starts(width)
+        marks = marks[self.filter.passing(words.gram_hashes(width)[marks])]
         rows = words.rows[marks]
         places = marks - words.bounds[rows]
         starts, counts = runs(rows, places // EXCERPT_WORDS)
