@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.llm.arrays import bounds_of, distinct, runs
+from shoppulse.llm.bloom import BloomFilter
 from shoppulse.llm.frames import Columns, map_slices, map_texts, store, text_key
 from shoppulse.llm.words import LOWER_CASE, Words
 from shoppulse.operators.graphs import connected_components
@@ -199,12 +200,23 @@ def _neighbourhoods(signed: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _signed_texts(members: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The text, set size and signature of the documents that are in some neighbourhood."""
+    """The text, set size and signature of the documents that are in some neighbourhood.
+
+    A filter of their ids keeps most other texts out of the join's shuffle.
+    """
+    fingerprint = F.xxhash64(F.col("doc_id").cast("long")).alias("fingerprint")
+    ids = BloomFilter(members.select(fingerprint), members.count())
+
+    def sift(piece: pa.RecordBatch) -> Columns:
+        passing = ids.passing(piece["fingerprint"].to_numpy())
+        return {name: piece[name].take(passing) for name in ("doc_id", "text")}
 
     def sign(texts: pa.Array) -> Columns:
         return {"text": texts, **similarity.sign(texts)}
 
-    wanted = docs.select("doc_id", "text").join(members, "doc_id", "left_semi").distinct()
+    rows = docs.select("doc_id", "text")
+    likely = map_slices(rows.select("*", fingerprint), sift, rows.schema)
+    wanted = likely.join(members, "doc_id", "left_semi").distinct()
     schema = "text string, n_shingles long, signature binary"
     return store(map_texts(wanted.select("*", text_key()), sign, schema))
 
