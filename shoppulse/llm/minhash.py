@@ -253,7 +253,7 @@ def _link_neighbourhoods(members: DataFrame, texts: DataFrame, similarity: Simil
     meetings = _facing(few.where("component != main"), few, ["pivot"])
     if not crowd.isEmpty():
         meetings = meetings.union(_feasible_meetings(crowd, texts, similarity))
-    return _compare(meetings, texts, similarity, block_bytes).union(spokes)
+    return store(_compare(meetings, texts, similarity, block_bytes)).union(spokes)
 
 
 def _facing(probes: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
