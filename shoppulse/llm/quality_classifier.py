@@ -1,7 +1,7 @@
 """Judge documents by their own text and by the sites they come from.
 
 A logistic regression per label reads a text's style and its *cues*: the words and word stems that
-the labels tie most strongly to one class. Its odds, less the odds of its training data, are the
+the labels tie significantly to one class. Its odds, less the odds of its training data, are the
 text's evidence. That evidence updates the prior that `site_priors` derives from the whole corpus.
 """
 
@@ -9,6 +9,7 @@ import string
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -16,8 +17,10 @@ from pyspark.sql import functions as F
 
 from shoppulse.llm.arrays import Adam, distinct, lists_by_row, runs
 from shoppulse.llm.frames import Columns, map_slices, map_texts, store, text_key
+from shoppulse.llm.minhash import Similarity, group_near_duplicates
 from shoppulse.llm.site_priors import with_site_priors
 from shoppulse.llm.words import ALPHANUMERIC, Words
+from shoppulse.operators.joins import lookup_join
 
 LABELS = ("quality", "toxic")
 # A text's style is described by its shares of these kinds of characters and of repeated n-grams.
@@ -33,12 +36,12 @@ FIT_STEPS, FIT_RATE, RIDGE = 400, 0.2, 1.0
 
 @dataclass(frozen=True)
 class Fitting:
-    """The bounds on what a classifier is fitted on, in one process."""
+    """What a classifier is fitted on, in one process."""
 
     max_labels: int = 50_000
     """If more documents are labelled, so many are drawn by a hash of their id."""
-    max_cues: int = 512
-    """The cues per label."""
+    similarity: Similarity = Similarity()
+    """When labelled texts are near copies, which together count as one example."""
 
 
 @dataclass(frozen=True)
@@ -60,7 +63,7 @@ class Features:
 class Cues:
     """The words and stems that tell a label's classes apart."""
 
-    terms: np.ndarray
+    terms: pd.Index
     """Their fingerprints."""
     strengths: dict[str, np.ndarray]
     """By label, how much each raises the log-odds of the rarer class; 0 for another label's cue."""
@@ -68,7 +71,7 @@ class Cues:
     def describe(self, words: Words) -> Features:
         """Each text's style, the sum and density of its cues' strengths, and which cues it has."""
         rows, terms = _terms(words)
-        which = pc.index_in(terms, pa.array(self.terms)).fill_null(-1).to_numpy()
+        which = self.terms.get_indexer(terms)
         rows, which = rows[which >= 0], which[which >= 0]
         found = [np.bincount(rows, of[which], len(words.counts)) for of in self.strengths.values()]
         densities = np.sqrt(found / np.maximum(words.counts, 1))
@@ -98,18 +101,20 @@ class Classifier:
 def fit_classifier(docs: DataFrame, labels: DataFrame, fitting: Fitting = Fitting()) -> Classifier:
     """Learn from the whole texts that `(doc_id, quality, toxic)` labels with 0 or 1.
 
-    Null labels are ignored. Copies of a text count once, with the mean of their labels. A label
-    that shows only one class, or none, gives no evidence.
+    Null labels are ignored. Copies of a text count once, with the mean of their labels. Near copies
+    are all read, but share the weight of one example. A label that shows only one class, or none,
+    gives no evidence.
     """
     drawn = _by_document(labels).orderBy(F.xxhash64("doc_id")).limit(fitting.max_labels)
-    examples = store(
+    texts = store(
         docs.select("doc_id", "text")
         .join(F.broadcast(drawn), "doc_id")
         .where(F.length(F.trim("text")) > 0)
         .groupBy("text")
         .agg(*(F.avg(label).alias(label) for label in LABELS))
     )
-    cues = _choose_cues(examples, fitting.max_cues)
+    examples = _with_weights(texts, fitting.similarity)
+    cues = _choose_cues(examples)
 
     def describe(texts: pa.Array) -> Columns:
         features = cues.describe(Words(texts, ALPHANUMERIC))
@@ -117,7 +122,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, fitting: Fitting = Fittin
         return {"measures": list(features.measures), "cues": own_cues}
 
     schema = "measures array<double>, cues array<int>"
-    described = map_texts(examples.select("*", text_key()), describe, schema)
+    described = map_texts(examples, describe, schema)
     table = described.orderBy("text_key").limit(fitting.max_labels).toArrow()
     found = table["cues"].combine_chunks()
     features = Features(
@@ -125,8 +130,9 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, fitting: Fitting = Fittin
         pc.list_parent_indices(found).to_numpy(),
         found.flatten().to_numpy(),
     )
-    weights = {label: _fit(features, table[label].to_numpy(), len(cues.terms)) for label in LABELS}
-    return Classifier(cues, weights, {label: _share(table[label].to_numpy()) for label in LABELS})
+    known = {k: (table[k].to_numpy(), table[f"{k}_weight"].to_numpy()) for k in LABELS}
+    weights = {label: _fit(features, *known[label], len(cues.terms)) for label in LABELS}
+    return Classifier(cues, weights, {label: _share(*known[label]) for label in LABELS})
 
 
 def classify_documents(
@@ -172,6 +178,17 @@ def _by_document(labels: DataFrame) -> DataFrame:
     return labels.groupBy("doc_id").agg(*means).dropna(how="all", subset=list(LABELS))
 
 
+def _with_weights(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add `text_key` and `<label>_weight`. Near copies that have the label share a weight of 1."""
+    keyed = texts.select("*", text_key())
+    groups = group_near_duplicates(keyed.withColumnRenamed("text_key", "doc_id"), similarity)
+    members = store(keyed.drop("text").join(groups.select("text_key", "component_id"), "text_key"))
+    sizes = members.groupBy("component_id").agg(*(F.count(k).alias(f"n_{k}") for k in LABELS))
+    own = {f"{k}_weight": F.when(F.isnull(k), 0.0).otherwise(1 / F.col(f"n_{k}")) for k in LABELS}
+    weights = lookup_join(members, sizes, ["component_id"]).withColumns(own)
+    return keyed.join(F.broadcast(store(weights.select("text_key", *own))), "text_key")
+
+
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The row and the fingerprint of every word, and of every stem."""
     stemmed, stems = words.stems(STEM_BYTES)
@@ -179,8 +196,8 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([words.rows, words.rows[stemmed]]), terms
 
 
-def _choose_cues(examples: DataFrame, max_cues: int) -> Cues:
-    """The terms that most surely at least double the odds of a label's rarer class."""
+def _choose_cues(examples: DataFrame) -> Cues:
+    """All terms that are significant and at least double the odds of a label's rarer class."""
 
     def postings(piece: pa.RecordBatch) -> Columns:
         rows, terms = _terms(Words(piece["text"], ALPHANUMERIC))
@@ -190,16 +207,19 @@ def _choose_cues(examples: DataFrame, max_cues: int) -> Cues:
         counts = {"term": coded.dictionary}
         for label in LABELS:
             values = piece[label].to_numpy(zero_copy_only=False)[rows]
-            counts[f"n_{label}"] = np.bincount(term, ~np.isnan(values))
-            counts[label] = np.bincount(term, np.nan_to_num(values))
+            weights = piece[f"{label}_weight"].to_numpy()[rows]
+            counts[f"n_{label}"] = np.bincount(term, weights)
+            counts[label] = np.bincount(term, weights * np.nan_to_num(values))
         return counts
 
     sums = [name for label in LABELS for name in (f"n_{label}", label)]
     schema = ", ".join(["term long", *(f"{name} double" for name in sums)])
     per_term = map_slices(examples, postings, schema).groupBy("term")
     counts = store(per_term.agg(*(F.sum(name).alias(name) for name in sums)))
-    cues = {label: {} for label in LABELS}
-    for label, share in zip(LABELS, examples.agg(*map(F.avg, LABELS)).first()):
+    cues = {label: pd.Series(np.zeros(0), np.zeros(0, np.int64)) for label in LABELS}
+    weight_of = {label: F.col(f"{label}_weight") for label in LABELS}
+    means = (F.try_divide(F.sum(F.col(k) * w), F.sum(w)) for k, w in weight_of.items())
+    for label, share in zip(LABELS, examples.agg(*means).first()):
         if not share or share == 1:
             continue
         n, expected = F.col(f"n_{label}"), min(share, 1 - share)
@@ -209,11 +229,11 @@ def _choose_cues(examples: DataFrame, max_cues: int) -> Cues:
         is_doubled = seen * (1 - expected) >= 2 * expected * (1 - seen)
         telling = counts.where(is_doubled & (deviance >= MIN_CUE_DEVIANCE))
         odds = (n * seen + 0.5) / (n * (1 - seen) + 0.5)
-        surest = telling.orderBy(-deviance, "term").limit(max_cues)
-        cues[label] = dict(surest.select("term", F.log(odds * (1 - expected) / expected)).collect())
-    terms = sorted(set().union(*cues.values()))
-    strengths = {label: np.array([own.get(t, 0.0) for t in terms]) for label, own in cues.items()}
-    return Cues(np.array(terms, np.int64), strengths)
+        strength = F.log(odds * (1 - expected) / expected).alias("strength")
+        found = telling.select("term", strength).toArrow()
+        cues[label] = pd.Series(found["strength"].to_numpy(), found["term"].to_numpy())
+    terms = pd.Index(distinct(np.concatenate([own.index for own in cues.values()])))
+    return Cues(terms, {k: own.reindex(terms, fill_value=0).to_numpy() for k, own in cues.items()})
 
 
 def _style(words: Words) -> np.ndarray:
@@ -239,23 +259,27 @@ def _style(words: Words) -> np.ndarray:
     return np.column_stack([np.ones(count), *lengths, *shares, *np.sqrt(shares)])
 
 
-def _share(labels: np.ndarray) -> float:
-    return float((np.nansum(labels) + 0.5) / (np.count_nonzero(~np.isnan(labels)) + 1))
+def _share(labels: np.ndarray, counts: np.ndarray) -> float:
+    return float((np.nansum(counts * labels) + 0.5) / (counts.sum() + 1))
 
 
-def _fit(features: Features, labels: np.ndarray, cue_count: int) -> np.ndarray:
-    """Ridge logistic regression, less the log-odds of the labels. NaN labels are ignored."""
+def _fit(features: Features, labels: np.ndarray, counts: np.ndarray, cue_count: int) -> np.ndarray:
+    """Ridge logistic regression, less the log-odds of the labels.
+
+    `counts` says for how much of an example each row stands. NaN labels are ignored.
+    """
     is_known = ~np.isnan(labels)
     weights = np.zeros(MEASURES + cue_count)
     if len(np.unique(labels[is_known])) < 2:
         return weights
-    centre, spread = features.measures.mean(axis=0), features.measures.std(axis=0) + 0.01
+    centre = np.average(features.measures, axis=0, weights=counts)
+    spread = np.average((features.measures - centre) ** 2, axis=0, weights=counts) ** 0.5 + 0.01
     centre[0], spread[0] = 0, 1
     scaled = Features((features.measures - centre) / spread, features.rows, features.cues)
-    share, optimiser = _share(labels), Adam(weights)
+    share, optimiser = _share(labels, counts), Adam(weights)
     for step in range(FIT_STEPS):
         log_odds = scaled.times(weights) + np.log(share / (1 - share))
-        errors = np.where(is_known, 0.5 + 0.5 * np.tanh(log_odds / 2) - labels, 0)
+        errors = counts * np.where(is_known, 0.5 + 0.5 * np.tanh(log_odds / 2) - labels, 0)
         of_cues = np.bincount(scaled.cues, errors[scaled.rows], cue_count)
         gradient = np.concatenate([errors @ scaled.measures, of_cues]) + RIDGE * weights
         optimiser.step(gradient, FIT_RATE * (1 - step / FIT_STEPS))

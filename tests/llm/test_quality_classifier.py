@@ -1,12 +1,14 @@
 """The quality classifier and its site priors. Texts and addresses are made up."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shoppulse.llm.quality_classifier import Fitting, classify_documents, fit_classifier
 from shoppulse.llm.queries import read_table
 from shoppulse.llm.site_priors import url_folder, url_host, with_site_priors
-from tests.llm.corpus import by_id, documents, frame, prose
+from shoppulse.llm.words import ALPHANUMERIC, Words
+from tests.llm.corpus import by_id, documents, edited, frame, prose
 from tests.support import rows_of
 
 
@@ -29,6 +31,28 @@ def test_a_cue_covers_forms_of_its_word_that_no_label_has_shown(spark):
     assert rows_of(rejected) == [(n,) for n in range(0, 200, 4)]
 
 
+def test_every_telling_term_is_a_cue_however_many_there_are(spark):
+    telling = [f"t{n}" for n in range(3000)]
+    texts = [prose(n, 600) + (telling[n % 5 :: 5] if n < 50 else []) for n in range(200)]
+    labels = frame(spark, "labels", [(n, 1, int(n < 50)) for n in range(200)])
+    cues = fit_classifier(documents(spark, [*map(" ".join, texts)]), labels).cues
+    assert cues.describe(Words(pa.array(telling), ALPHANUMERIC)).rows.tolist() == [*range(3000)]
+
+
+def test_many_near_copies_of_a_long_toxic_text_do_not_hide_other_toxic_texts(spark):
+    # The insults and the rant are made up for the test.
+    insults, rant = ["dolt", "depp", "tonto"], [*prose("rant", 900), "dolt"]
+    texts = [prose(n, 60) + ([insults[n % 3]] if n % 5 == 0 else []) for n in range(600)]
+    texts += [edited(rant, [n, n + 400], n) for n in range(200)]
+    docs = documents(spark, [*map(" ".join, texts)])
+    labels = [(n, 1, int(n % 5 == 0 or n >= 600)) for n in range(100, 800)]
+    classifier = fit_classifier(docs, frame(spark, "labels", labels))
+    rejected = classify_documents(docs, classifier).where("NOT kept").select("doc_id")
+    assert rows_of(rejected) == [(n,) for n in [*range(0, 600, 5), *range(600, 800)]]
+    assert len(classifier.cues.terms) == len(insults)
+    assert classifier.shares["toxic"] == pytest.approx((101 + 0.5) / (501 + 1))
+
+
 def test_a_site_counts_as_far_as_its_other_documents_justify(spark):
     sites = [("good", "a", 1.0)] * 200 + [("bad", "a", 0.0)] * 200 + [("bad", "b", 1.0)] * 40
     sites += [("bad", "c", 1.0), ("pair", "a", 0.0), ("pair", "a", 0.0), (None, None, 1.0)]
