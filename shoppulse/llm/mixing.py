@@ -1,9 +1,10 @@
 """Mix sources to target weights by Sainte-Laguë apportionment, in DataFrame operations only.
 
 The mix is a sequence of blocks of equally many tokens. A source's k-th claim on a block has the
-quotient `target / (2k - 1)`, and blocks go to the highest quotients. Shards are consecutive runs of
-that sequence, so each has whole quotas, and the fraction that a source misses in one shard it gets
-in a later one. Which of a source's blocks fill its quotas is then decided by the seed.
+quotient `target / (2k - 1)`, and blocks go to the highest quotients. A source's last block is as
+short as what is left of its target, so sources of any size meet theirs to within a token. Shards
+are consecutive runs of that sequence, so each has whole quotas, and the fraction that a source
+misses in one shard it gets in a later one. The seed decides which of its blocks fill its quotas.
 """
 
 from dataclasses import dataclass
@@ -31,9 +32,9 @@ class Recipe:
     max_epochs: int = 3
     """No token is taken more often."""
     block_tokens: int = 1024
-    """Sources get whole blocks, so keep these well below the smallest target that matters."""
+    """Sources get whole blocks, and one shorter block for the remainder of their target."""
     min_blocks: int = 16384
-    """Blocks shrink until the mix has this many, so that a small mix also meets its targets."""
+    """Blocks shrink until the mix has this many, so that a small mix is also finely mixed."""
     shard_blocks: int = 4096
     seed: int = 0
 
@@ -81,7 +82,7 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     """
     sources, total = _targets(sizes, weights, recipe)
     block = max(1, min(recipe.block_tokens, total // recipe.min_blocks))
-    seats = store(_apportion(sources, block, round(total / block), recipe))
+    seats = store(_apportion(_allot(sources, total, recipe.seed), block, recipe))
     tape = store(_lay_out(sizes, sources, recipe.seed))
     pieces = store(_pieces(tape, _select_blocks(seats, sources, block, recipe), block, recipe))
 
@@ -165,26 +166,35 @@ def _targets(sizes: DataFrame, weights: DataFrame, recipe: Recipe) -> tuple[Data
         level = raised
 
 
-def _capacity(block: int, recipe: Recipe) -> Column:
-    return _div(recipe.max_epochs * F.col("source_size"), block)
+def _blocks_for(tokens: Column, block: int) -> Column:
+    return _div(tokens + block - 1, block)
 
 
-def _apportion(sources: DataFrame, block: int, block_count: int, recipe: Recipe) -> DataFrame:
-    """`(source, claim, shard, slot)` for the `block_count` claims with the highest quotients."""
-    # Whole blocks cost each source at most half a block, which bounds the claims that can win.
-    stretch = 1 + sources.count() / (2 * max(block_count, 1))
-    may_win = F.floor(F.col("target") / block * stretch + 0.5) + 1
-    wanting = sources.where("target > 0")
-    claims = _numbers(wanting, F.least(may_win, _capacity(block, recipe)), "claim").select(
+def _allot(sources: DataFrame, total: int, seed: int) -> DataFrame:
+    """Round the targets to whole `allotted` tokens, the largest fractions up, to sum to `total`."""
+    down, up = F.floor("target"), F.ceil("target")
+    order = {"falling_fraction": down - F.col("target"), "lot": F.xxhash64("source", F.lit(seed))}
+    spare = total - (sources.agg(F.sum(down)).first()[0] or 0)
+    ranked = _running(sources.withColumns(order), [], list(order), place=F.lit(1))
+    allotted = F.when(F.col("place") < spare, up).otherwise(down)
+    return ranked.select("source", "target", allotted.alias("allotted"))
+
+
+def _apportion(sources: DataFrame, block: int, recipe: Recipe) -> DataFrame:
+    """`(source, claim, length, shard, slot)` for the blocks of all allotted tokens, by quotient."""
+    allotted = F.col("allotted")
+    claims = _numbers(sources, _blocks_for(allotted, block), "claim").select(
         "source",
         "claim",
+        F.least(allotted - F.col("claim") * block, F.lit(block)).alias("length"),
         (-F.col("target") / (2 * F.col("claim") + 1)).alias("falling_quotient"),
         F.xxhash64("source", F.lit(recipe.seed)).alias("lot"),
     )
     ranked = _running(store(claims), [], ["falling_quotient", "lot"], place=F.lit(1))
-    return ranked.where(F.col("place") < block_count).select(
+    return ranked.select(
         "source",
         "claim",
+        "length",
         _div(F.col("place"), recipe.shard_blocks).alias("shard"),
         (F.col("place") % recipe.shard_blocks).alias("slot"),
     )
@@ -203,20 +213,22 @@ def _lay_out(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
 def _select_blocks(seats: DataFrame, sources: DataFrame, block: int, recipe: Recipe) -> DataFrame:
     """Give each seat a `block` of its source's tape, which is repeated once per epoch.
 
-    Blocks are drawn in seeded order, and those of one epoch before any of the next.
+    Blocks are drawn in seeded order, and those of one epoch before any of the next. A block that
+    crosses an epoch's end comes between the two, so only a last, short seat gets the tape's end.
     """
-    won = lookup_join(seats.groupBy("source").count(), sources, ["source"])
+    won = seats.groupBy("source").agg(F.sum("length").alias("allotted"))
+    won = lookup_join(won, sources, ["source"])
     size = F.greatest(F.col("source_size"), F.lit(1))
-    epochs = _div(F.col("count") * block + size - 1, size)
-    in_reach = F.least(_div(epochs * size + block - 1, block), _capacity(block, recipe))
-    blocks = _numbers(won, in_reach, "block").select(
+    epochs, start = _div(F.col("allotted") + size - 1, size), F.col("block") * block
+    blocks = _numbers(won, _blocks_for(epochs * size, block), "block").select(
         "source",
         "block",
-        _div(F.col("block") * block, size).alias("epoch"),
+        (_div(start, size) + _div(start + block - 1, size)).alias("turn"),
         F.xxhash64("source", "block", F.lit(recipe.seed)).alias("lot"),
     )
-    drawn = _running(store(blocks), ["source"], ["epoch", "lot", "block"], claim=F.lit(1))
-    return lookup_join(seats, drawn, ["source", "claim"]).select("source", "block", "shard", "slot")
+    drawn = _running(store(blocks), ["source"], ["turn", "lot", "block"], claim=F.lit(1))
+    seated = lookup_join(seats, drawn, ["source", "claim"])
+    return seated.select("source", "block", "length", "shard", "slot")
 
 
 def _pieces(tape: DataFrame, blocks: DataFrame, block: int, recipe: Recipe) -> DataFrame:
@@ -226,11 +238,10 @@ def _pieces(tape: DataFrame, blocks: DataFrame, block: int, recipe: Recipe) -> D
     epochs = tape.where((size > 0) & (F.col("target") > 0)).withColumn("epoch", every_epoch)
     start = F.col("epoch") * source_size + F.col("offset")
     touched = F.sequence(_div(start, block), _div(start + size - 1, block))
-    first = F.greatest(start, F.col("block") * block)
-    end = F.least(start + size, (F.col("block") + 1) * block)
+    first = F.greatest("start", F.col("block") * block)
+    end = F.least(F.col("start") + size, F.col("block") * block + F.col("length"))
     row = ["source", "doc_id", "text_key", "copy"]
-    overlaps = epochs.withColumn("block", F.explode(touched)).select(
-        *row, "block", (first - start).alias("first_token"), (end - first).alias("n_tokens")
-    )
-    placed = lookup_join(overlaps, blocks, ["source", "block"])
-    return placed.select("shard", "slot", *row, "first_token", "n_tokens")
+    overlaps = epochs.select(*row, "size", start.alias("start"), F.explode(touched).alias("block"))
+    placed = lookup_join(overlaps, blocks, ["source", "block"]).where(end > first)
+    span = (first - F.col("start")).alias("first_token"), (end - first).alias("n_tokens")
+    return placed.select("shard", "slot", *row, *span)

@@ -1,8 +1,10 @@
 """Source mixing against a plain apportionment. The texts are made up."""
 
+import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoppulse.llm import mixing
 from tests.llm.corpus import frame, prose, split
@@ -42,15 +44,17 @@ def test_targets_follow_the_weights_up_to_three_epochs(mix):
 def test_every_shard_continues_the_apportionment_by_highest_quotients(mix):
     sources, held = mix.sources.collect(), Counter()
     quotas = mix.quotas.collect()
+    taken = dict(rows_of(mix.documents.groupBy("source").sum("taken")))
     for shard in range(1 + max(row.shard for row in quotas)):
         held.update({row.source: row.blocks for row in quotas if row.shard == shard})
         won = min(row.target / (2 * held[row.source] - 1) for row in sources if held[row.source])
-        below_limit = [row for row in sources if held[row.source] < 3 * row.source_size // 10]
-        assert won >= max(row.target / (2 * held[row.source] + 1) for row in below_limit)
-    assert held.total() == round(sum(row.source_size for row in sources) / 10)
+        below_target = [row for row in sources if 10 * held[row.source] < taken[row.source]]
+        assert all(won >= row.target / (2 * held[row.source] + 1) for row in below_target)
+    assert held == {source: math.ceil(tokens / 10) for source, tokens in taken.items()}
+    assert sum(taken.values()) == sum(row.source_size for row in sources)
 
 
-def test_blocks_are_full_and_hold_the_words_that_the_plan_names(spark, mix):
+def test_blocks_are_full_but_for_remainders_and_hold_the_words_that_the_plan_names(spark, mix):
     words = {doc_id: split(text) for doc_id, text, *_ in rows_of(corpus(spark))}
     texts, filled, taken = mixing.mixed_texts(corpus(spark), mix), Counter(), Counter()
     assert "Python" not in executed_plan(texts)
@@ -58,7 +62,9 @@ def test_blocks_are_full_and_hold_the_words_that_the_plan_names(spark, mix):
         assert split(piece.text) == words[piece.doc_id][piece.first_token :][: piece.n_tokens]
         filled[piece.shard, piece.slot, piece.source] += piece.n_tokens
         taken[piece.doc_id] += piece.n_tokens
-    assert set(filled.values()) == {10}
+    for source in DOCUMENT_COUNTS:
+        *whole, last = (filled[at] for at in sorted(at for at in filled if at[2] == source))
+        assert set(whole) == {10} and 0 < last <= 10
 
     documents = mix.documents.collect()
     assert len(documents) == corpus(spark).count()
@@ -66,10 +72,29 @@ def test_blocks_are_full_and_hold_the_words_that_the_plan_names(spark, mix):
         taken[row.doc_id] -= row.taken
         assert row.taken <= 3 * row.size
         of_source = sum(other.taken for other in documents if other.source == row.source)
-        assert abs(of_source - row.target) <= 15
+        assert abs(of_source - row.target) < 1
     assert set(taken.values()) == {0}
 
 
+def test_small_sources_meet_their_targets_beside_a_large_one(spark):
+    rows = [(n, n, "large", 20_000) for n in range(1000)]
+    rows += [(-size, size, f"of {size}", size) for size in (1, 341, 600)] + [(-2, 2, "light", 900)]
+    sizes = spark.createDataFrame(rows, "doc_id long, text_key long, source string, size long")
+    weight = F.when(F.col("source") == "light", 1e-5).otherwise(1.0).alias("weight")
+    mix = mixing.plan_mix(sizes, sizes.select("source", weight))
+    taken = dict(rows_of(mix.documents.groupBy("source").sum("taken")))
+    assert [taken[name] for name in ("of 1", "of 341", "of 600", "light")] == [3, 1023, 1800, 200]
+    assert sum(taken.values()) == sum(row[-1] for row in rows)
+    blocks = dict(rows_of(mix.quotas.groupBy("source").sum("blocks")))
+    assert blocks == {source: math.ceil(tokens / 1024) for source, tokens in taken.items()}
+
+
+def test_a_mix_of_one_epoch_takes_every_token_once(spark):
+    documents = plan(corpus(spark).where("source = '😀'")).documents.collect()
+    assert documents[0].source_size % RECIPE.block_tokens
+    assert all(row.taken == row.size for row in documents)
+
+
 def test_the_seed_alone_decides_the_selection(spark, mix, tiny_pieces):
     assert rows_of(plan(corpus(spark).repartition(5)).pieces) == rows_of(mix.pieces)
 
