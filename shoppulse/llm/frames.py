@@ -18,12 +18,19 @@ SLICE_BYTES = 1 << 20
 SLICE_ROWS = 2048
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
+Measure = Callable[[pa.RecordBatch], pa.Array]
 
 
-def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches by the size of their `text`, which bounds the memory that task code needs."""
+def _text_bytes(batch: pa.RecordBatch) -> pa.Array:
+    return pc.binary_length(batch["text"])
+
+
+def slices(
+    batches: Iterable[pa.RecordBatch], size: Measure = _text_bytes
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches by the size of their rows, which bounds the memory that task code needs."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        sizes = size(batch).fill_null(0).to_numpy()
         filled = bounds_of(np.maximum(sizes, SLICE_BYTES // SLICE_ROWS))[:-1]
         for start, length in zip(*runs(filled // SLICE_BYTES)):
             yield batch.slice(start, length)
@@ -35,13 +42,16 @@ def arrow_schema(schema: str | StructType) -> pa.Schema:
 
 
 def map_slices(
-    rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str | StructType
+    rows: DataFrame,
+    compute: Callable[[pa.RecordBatch], Columns],
+    schema: str | StructType,
+    size: Measure = _text_bytes,
 ) -> DataFrame:
     """Replace each slice of `rows` by any number of rows computed from it."""
     target = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in slices(batches):
+        for piece in slices(batches, size):
             yield pa.RecordBatch.from_pydict(compute(piece), target)
 
     return rows.mapInArrow(run, schema)
