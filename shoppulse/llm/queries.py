@@ -4,22 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoppulse.llm import (
+    alignment,
     chat,
     decontamination,
+    embeddings,
     language,
     minhash,
     mixing,
+    prefix_trie,
     pseudo_likelihood,
     quality_classifier,
     quality_rules,
     substrings,
     token_counts,
 )
-from shoppulse.llm.frames import split_words
+from shoppulse.llm.frames import split_words, store
 from shoppulse.llm.tokenizer import Tokenizer
+from shoppulse.llm.vocabularies import ByteLevelBpe, SentencePieces
 
 SOURCE_WEIGHTS = (1.0, 2.0, 3.0)
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+BYTE_LEVEL_FILE, PIECES_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -115,3 +120,31 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     similarity = minhash.Similarity(shingle_words=3, percent=85)
     return minhash.group_near_duplicates(docs, similarity).drop("text_key")
+
+
+def shared_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct opening of turns, with the conversations that share it and what that saves."""
+    return prefix_trie.build_prefix_trie(read_table(spark, data_dir, "conversations")).nodes
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level tokens line up with its sentence pieces."""
+    pair = ByteLevelBpe(BYTE_LEVEL_FILE), SentencePieces(PIECES_FILE)
+    encoded = store(alignment.encode_both(read_table(spark, data_dir, "documents"), *pair))
+    aligned = alignment.align_groups(encoded, alignment.count_links(encoded, *pair), *pair)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return aligned.select(
+        "doc_id",
+        F.size("a_ids").cast("long").alias("n_a"),
+        F.size("b_ids").cast("long").alias("n_b"),
+        "n_groups",
+        "n_links",
+        "n_best",
+        "count_sum",
+        digest.alias("groups_sha256"),
+    )
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links of cosine 0.98 or more within its label, and the group they lead to."""
+    return embeddings.group_near_embeddings(read_table(spark, data_dir, "embeddings"))

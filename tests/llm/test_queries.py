@@ -22,6 +22,7 @@ PER_DOCUMENT = [
     queries.masked_scores,
     queries.tokens_by_line,
     queries.quality_scores,
+    queries.aligned_tokens,
 ]
 STAGES = [stage for _, stage in corpus_pipeline.STAGES]
 CLASHING = ["text_key", "kept", "n_words", "removed", "row", "doc", "result", "size", "part", "a.b"]
