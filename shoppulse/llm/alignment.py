@@ -23,6 +23,9 @@ from shoppulse.llm.frames import Columns, map_slices, map_texts
 from shoppulse.llm.merge_path import merge_ends
 from shoppulse.llm.vocabularies import SpacedTexts, Vocabulary, concatenated
 
+# What is written before an id: within a side, at B's first, at a group's first, at a row's first.
+_MARKS = ",", "|", ";", ""
+
 
 def encode_both(docs: DataFrame, a: Vocabulary, b: Vocabulary) -> DataFrame:
     """`(doc_id, a_ids, b_ids)` for every row: both encodings of a space and the whole `text`.
@@ -101,12 +104,14 @@ def align_groups(
     table = link_counts.toArrow()
     a_ids, b_ids, n, is_best = (table[name].to_numpy() for name in ("a_id", "b_id", "n", "is_best"))
     known, counts, bests = pd.Index(_pair(a_ids, b_ids)), np.append(n, 0), np.append(is_best, False)
+    every_id = range(max(len(a.spellings), len(b.spellings)))
+    numerals = pa.array([f"{mark}{n}" for n in every_id for mark in _MARKS], pa.large_binary())
 
     def describe(aligned: _Aligned) -> Columns:
         entries = known.get_indexer(aligned.links)
         link_bounds = np.searchsorted(aligned.a.lasts, aligned.a.bounds)
         return {
-            "groups": aligned.listing(),
+            "groups": aligned.listing(numerals),
             "n_groups": np.diff(aligned.group_bounds),
             "n_links": np.diff(link_bounds),
             "n_best": np.diff(bounds_of(bests[entries])[link_bounds]),
@@ -126,7 +131,9 @@ def _token_lengths(*vocabularies: Vocabulary) -> list[np.ndarray]:
 
 
 def _size(batch: pa.RecordBatch) -> pa.Array:
-    return pc.add(pc.list_value_length(batch["a_ids"]), pc.list_value_length(batch["b_ids"]))
+    """The bytes that each row's ids take."""
+    counts = (pc.list_value_length(batch[name]).cast(pa.int64()) for name in ("a_ids", "b_ids"))
+    return pc.multiply(pc.add(*counts), 4)
 
 
 class _Side:
@@ -152,22 +159,18 @@ class _Aligned:
         first_overlaps = np.searchsorted(path.a, self.a.bounds)
         self.group_bounds = np.append(path.group, len(self.links))[first_overlaps]
 
-    def listing(self) -> pa.Array:
-        """Each row's groups as text."""
+    def listing(self, numerals: pa.Array) -> pa.Array:
+        """Each row's groups as text, given every id behind each of the marks."""
         a, b = self.a, self.b
         sizes = np.column_stack([np.diff(side.lasts, prepend=-1) for side in (a, b)]).ravel()
         is_a = np.repeat(np.arange(len(sizes)) % 2 == 0, sizes)
         ids = np.empty(len(is_a), np.int32)
         ids[is_a], ids[~is_a] = a.ids, b.ids
 
-        # Each id is written behind one of these marks, by what it begins.
-        marks = ",", "|", ";", ""
         starts, row_bounds = bounds_of(sizes), a.bounds + b.bounds
         begins = np.zeros(len(ids) + 1, np.int32)
         begins[starts[1::2]], begins[starts[0::2]], begins[row_bounds] = 1, 2, 3
-        numerals = pa.array(np.arange(ids.max(initial=0) + 1)).cast(pa.string())
-        marked = pa.concat_arrays(pc.binary_join_element_wise(mark, numerals, "") for mark in marks)
-        written = marked.cast(pa.large_binary()).take(begins[:-1] * len(numerals) + ids)
+        written = numerals.take(len(_MARKS) * ids + begins[:-1])
         return concatenated(written, row_bounds).cast(pa.string())
 
 

@@ -1,28 +1,30 @@
 """Published tokenizers whose tokens spell out a text's bytes, in a form that can be sent to tasks.
 
 They encode a space followed by the text, which is how SentencePiece reads any text. No token of
-theirs reaches across the space before a word, so each distinct word is encoded only once.
+theirs reaches across the space before a word, so a batch encodes each distinct word once.
 """
 
 import json
 import os
 from abc import ABC, abstractmethod
-from array import array
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import sentencepiece
-import tokenizers
+import tiktoken
+
+from shoppulse.llm.tokenizer import SPLIT_PATTERN
 
-# A task remembers the tokens of about this many words, each of at most so many characters.
-CACHED_WORDS, CACHED_LENGTH = 1 << 19, 32
 # The bytes that byte-level BPE writes as themselves. The others take U+0100 onwards, in order.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # The first bytes in UTF-8 of all white space beyond ASCII.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+# The splitter of tiktoken runs out of stack on a word much longer than this.
+LONGEST_SPLIT = 100_000
 # What SentencePiece writes for a space.
 SPACE_MARK = "▁"
 
@@ -100,51 +102,47 @@ class Vocabulary(ABC):
         """The bytes of each id."""
         return pa.array(self._token_bytes(), pa.large_binary())
 
-    @cached_property
-    def _known(self) -> dict[str, bytes]:
-        return {}
-
     def encode(self, texts: SpacedTexts) -> tuple[pa.ListArray, np.ndarray]:
         """Each text's ids, and whether their bytes give the text back."""
-        known = self._known
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        new = [word for word in texts.distinct if word not in known]
-        known.update(zip(new, (array("i", ids).tobytes() for ids in self._encode_words(new))))
-        packed = pa.array([known[word] for word in texts.distinct], pa.large_binary())
-        for word in new:
-            if len(word) > CACHED_LENGTH:
-                del known[word]
-        offsets, content = offsets_and_bytes(packed.take(texts.order))
-        ids = content.view(np.int32)
-        bounds = offsets[texts.bounds] // ids.itemsize
+        words = pa.array(self._encode_words(texts.distinct), pa.list_(pa.int32())).take(texts.order)
+        ids, bounds = words.flatten(), words.offsets.to_numpy()[texts.bounds]
         is_exact = pc.equal(concatenated(self.spellings.take(ids), bounds), texts.whole)
         return pa.ListArray.from_arrays(bounds, ids), np.asarray(is_exact)
 
 
 class ByteLevelBpe(Vocabulary):
-    """A byte-level BPE tokenizer, from a JSON file of the `tokenizers` library."""
+    """A byte-level BPE tokenizer of the GPT-2 kind, from a JSON file of the `tokenizers` library.
 
-    @cached_property
-    def _tokenizer(self) -> tokenizers.Tokenizer:
-        tokenizer = tokenizers.Tokenizer.from_buffer(self.file)
-        tokenizer.encode_special_tokens = True
-        return tokenizer
+    Its ids must rise with its merges. They are then ranks, which tiktoken applies far faster.
+    """
 
     def _stops_at_words(self) -> bool:
         settings = json.loads(self.file)
-        splitter = settings["pre_tokenizer"] or {}
-        splits_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        return splits_words and not settings["normalizer"]
+        splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+        if settings["normalizer"] or splitter.get("type") != "ByteLevel":
+            return False
+        merged = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
+        return splitter.get("use_regex", True) and merged == sorted(merged)
 
     def _token_bytes(self) -> list[bytes]:
         moved = dict(enumerate(sorted(set(range(256)) - set(PRINTABLE_BYTES)), 0x100))
-        entries = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
-        return [entry.translate(moved).encode("latin-1", "replace") for entry in entries]
+        ids = json.loads(self.file)["model"]["vocab"]
+        return [entry.translate(moved).encode("latin-1") for entry in sorted(ids, key=ids.get)]
+
+    def _encoding(self, split: str) -> tiktoken.Encoding:
+        ranks = {token: rank for rank, token in enumerate(self.spellings.to_pylist())}
+        return tiktoken.Encoding("", pat_str=split, mergeable_ranks=ranks, special_tokens={})
+
+    @cached_property
+    def _splitting(self) -> tiktoken.Encoding:
+        return self._encoding(SPLIT_PATTERN)
 
     def _encode_words(self, words: list[str]) -> list[list[int]]:
-        # One at a time, since a batch would start a thread for every core of the machine.
-        return [self._tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+        if max(map(len, words), default=0) <= LONGEST_SPLIT:
+            return list(map(self._splitting.encode_ordinary, words))
+        merge = self._encoding(r"(?s).+").encode_ordinary
+        parts = (regex.findall(SPLIT_PATTERN, word) for word in words)
+        return [[token for part in own for token in merge(part)] for own in parts]
 
 
 class SentencePieces(Vocabulary):

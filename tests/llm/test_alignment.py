@@ -17,7 +17,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shoppulse.llm import alignment, queries, vocabularies
+from shoppulse.llm import alignment, queries
 from shoppulse.llm.merge_path import merge_ends, split_diagonals
 from shoppulse.llm.vocabularies import ByteLevelBpe, SentencePieces, SpacedTexts
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, write_tables
@@ -81,7 +81,7 @@ def test_the_query_equals_a_plain_alignment(spark, sample_tables, plain_tokens,
     sample = pq.read_table(sample_tables / "sf0.001/documents.parquet")["text"].to_pylist()
     source = random.Random(0)
     jumbled = ["".join(source.choices(BITS, k=12)) for _ in range(300)]
-    long = [" ".join(prose("long", 250_000)), "z" * 20_000, " " * 5000]
+    long = [" ".join(prose("long", 250_000)), "z" * 20_000, " " * 5000, "a," * 60_000]
     rows = list(enumerate(sample + ODD_TEXTS + AWKWARD + jumbled + long))
     rows += [(3, "x"), (3, "x"), (None, "x")]
     extra = table("documents", rows).append_column("groups", [["mine"] * len(rows)])
@@ -100,15 +100,6 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(pair, plain_tokens, t
         assert is_exact.all()
 
 
-def test_the_memory_of_words_stays_bounded(monkeypatch):
-    monkeypatch.setattr(vocabularies, "CACHED_WORDS", 50)
-    vocabulary = SentencePieces(queries.PIECES_FILE)
-    for seed in range(5):
-        text = " ".join([*prose(seed, 40), "x" * 100])
-        assert vocabulary.encode(SpacedTexts(pa.array([text])))[1].all()
-        assert len(vocabulary._known) <= 90 and max(map(len, vocabulary._known)) < 100
-
-
 ENDS = st.sets(st.integers(1, 39)).map(lambda ends: np.array([*sorted(ends), 40]))
 
 
