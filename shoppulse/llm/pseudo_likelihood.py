@@ -1,16 +1,16 @@
 """Score documents by masked pseudo-likelihood: how well each word is predicted from both sides.
 
-A word's probability is that of its class, from a window network, times the word's share of that
-class in the corpus. The most frequent words are classes of their own. Both parts learn from every
-word: the shares from a table of all word counts, the network in tasks whose weights are averaged.
+Words are hashed into *cells*, the leaves of a hierarchical softmax, and a window network predicts
+each word's cell. Where several words share a cell, which then are nearly always rare but for one,
+a table of all word counts divides its probability among them. Both parts learn from every word.
 See Salazar et al., "Masked Language Model Scoring" (2020).
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,13 +26,14 @@ from shoppulse.llm.frames import (
     sum_vectors,
 )
 from shoppulse.llm.window_network import WindowNetwork
+from shoppulse.llm.word_tree import WordTree
 from shoppulse.llm.words import AS_WRITTEN, Words
 from shoppulse.operators.joins import lookup_join
 
-# The network sees this many words at once.
-BATCH_WORDS = 2048
-# Tasks send their weights in this many parts, which are averaged apart from each other.
+# Groups send their changes in this many parts, which are averaged apart from each other.
 WEIGHT_PARTS = 64
+# Changes travel as whole multiples of this, so that their sum does not depend on their order.
+WEIGHT_STEP = 2.0**-16
 
 
 @dataclass(frozen=True)
@@ -40,85 +41,100 @@ class Training:
     """How a model is learned."""
 
     network: WindowNetwork = WindowNetwork()
-    listed_words: int = 1 << 19
-    """At most so many word counts are sent to the tasks. Rarer words get theirs by a join."""
+    cells: int = 1 << 20
+    """What is sent to the tasks grows with the cells in use, by about 30 bytes each."""
     epochs: int = 1
-    averages_per_epoch: int = 4
-    """Each averaging of the tasks' weights follows another share of the documents."""
-    rate: float = 0.02
+    rounds_per_epoch: int = 8
+    """A round trains on a share of the documents, in groups, and averages the groups' weights."""
+    group_words: int = 1 << 20
+    batch_words: int = 4096
+    layer_rate: float = 0.01
+    vector_rate: float = 0.2
     seed: int = 0
 
 
 class Vocabulary:
-    """The listed words by falling count. One more rank, the last, stands for all other words."""
-
-    def __init__(self, listed: pa.Table, other_count: int, network: WindowNetwork):
-        listed = listed.sort_by([("n", "descending"), ("word", "ascending")])
-        self.network = network
-        self.index = pd.Index(listed["word"].to_numpy())
-        counts = listed["n"].to_numpy()
-        self.log_counts = np.append(np.log(counts), 0).astype(np.float32)
-
-        # Half the classes hold one word each, and the others geometrically more.
-        own = network.classes // 2
-        wider = np.geomspace(own, max(len(counts), 2 * own), network.classes - own)[:-1]
-        firsts = np.concatenate([np.arange(own), wider])
-        classes = np.searchsorted(firsts, np.arange(len(counts)), side="right") - 1
-        self.classes = np.append(classes, network.classes - 1).astype(np.int16)
-        self.class_counts = np.bincount(self.classes, np.append(counts, max(other_count, 1)))
-
-    def ranks(self, words: Words) -> np.ndarray:
-        """Each word's rank."""
-        ranks = self.index.get_indexer(words.hashes.view(np.int64))
-        return np.where(ranks < 0, len(self.index), ranks)
-
-    def contexts(self, words: Words, ranks: np.ndarray) -> np.ndarray:
-        """The network's inputs for the neighbours of each word, which itself is left out.
-
-        Input 0 lies beyond the text. A word too rare for an input of its own has its class's.
-        """
-        radius, first_own = self.network.radius, self.network.classes + 1
-        has_own = ranks < min(self.network.inputs - first_own, len(self.index))
+    """The cells in use, ranked by falling count. One more rank, the last, stands for all others."""
+
+    def __init__(self, cell_counts: pa.Table, training: Training):
+        ranked = cell_counts.sort_by([("n", "descending"), ("cell", "ascending")])
+        self.network = training.network
+        self.counts = np.append(ranked["n"].to_numpy(), 1).astype(np.float32)
+        self.tree = WordTree(self.counts.astype(np.float64))
+        self._ranks = np.full(training.cells, len(ranked), np.int32)
+        self._ranks[ranked["cell"].to_numpy()] = np.arange(len(ranked))
+
+    def ranks(self, fingerprints: np.ndarray) -> np.ndarray:
+        """The rank of each word's cell."""
+        return self._ranks[fingerprints % len(self._ranks)]
+
+    def examples(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """For each word, the table rows of its neighbours without itself, and its rank."""
+        fingerprints, radius = words.hashes.view(np.int64), self.network.radius
+        ranks = self.ranks(fingerprints)
         places = np.arange(len(words)) + radius * (words.rows + 1)
         padded = np.zeros(len(words) + radius * (len(words.counts) + 1), np.int64)
-        padded[places] = np.where(has_own, first_own + ranks, 1 + self.classes[ranks])
-        return padded[places[:, None] + np.delete(np.arange(-radius, radius + 1), radius)]
+        padded[places] = self.network.word_rows(ranks, fingerprints)
+        return padded[places[:, None] + np.delete(np.arange(-radius, radius + 1), radius)], ranks
+
+    def row_uses(self) -> np.ndarray:
+        """About how often a prediction uses each row of the vector table."""
+        network, shares = self.network, self.counts[::-1] / self.counts.sum()
+        ranks = np.arange(len(shares))[::-1]
+        as_neighbours = 2 * network.radius * shares
+        uses = np.bincount(network.word_rows(ranks, ranks), as_neighbours, network.table_rows)
+        for nodes, _ in self.tree.decisions(ranks):
+            uses += np.bincount(network.node_rows(nodes), shares[: len(nodes)], network.table_rows)
+        return uses
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained model. `rare_counts` is a stored table `(word, n)` of the words not listed."""
+    """A trained model."""
 
     vocabulary: Vocabulary
     weights: np.ndarray
-    rare_counts: DataFrame
+    leaders: np.ndarray
+    """By rank, the fingerprint of the cell's most frequent word."""
+    leader_counts: np.ndarray
+    word_counts: DataFrame
+    """The stored table `(word, n)`, from which a cell's other words get their counts by a join."""
 
 
 def train_masked_model(docs: DataFrame, training: Training = Training()) -> MaskedModel:
     """Learn from every word of every `text`. Words end at ASCII white space and keep their case.
 
-    Repeated rows count again, and equally frequent words are ranked by their fingerprints. An empty
-    table gives an untrained model. Weights depend slightly on how the input is partitioned.
+    A hash of `doc_id` and `text` decides each row's round, its group and its place in the group, so
+    the model is the same however the input is partitioned. Repeated rows count again, equally
+    frequent cells are ranked by their numbers, and an empty table gives an untrained model.
     """
-    texts = docs.select("text")
-    counted = map_slices(texts, _count_words, "word long, n long")
+    counted = map_slices(docs.select("text"), _count_words, "word long, n long")
     counts = store(counted.groupBy("word").agg(F.sum("n").alias("n")))
-    is_listed = F.col("n") > _greatest_unlisted_count(counts, training.listed_words)
-    rare = counts.where(~is_listed)
-    rare_total = rare.agg(F.sum("n")).first()[0] or 0
-    vocabulary = Vocabulary(counts.where(is_listed).toArrow(), rare_total, training.network)
-
-    weights = training.network.initial_weights(vocabulary.class_counts, training.seed)
-    shares = training.averages_per_epoch
-    steps = training.epochs * shares
-    for step in range(steps):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(shares)) == step % shares)
-        rate = training.rate * (1 - step / steps)
-        weights = _train_and_average(share, vocabulary, weights, rate, training.seed + step)
-    return MaskedModel(vocabulary, weights, rare)
-
-
-def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
+    cells = (
+        counts.groupBy(F.pmod("word", F.lit(training.cells)).cast("int").alias("cell"))
+        .agg(F.sum("n").alias("n"), F.max_by("word", "n").alias("leader"), F.max("n").alias("most"))
+        .toArrow()
+    )
+    vocabulary = Vocabulary(cells, training)
+    by_rank = np.argsort(vocabulary.ranks(cells["cell"].to_numpy()))
+    leaders, most = (np.append(cells[name].to_numpy()[by_rank], 1) for name in ("leader", "most"))
+
+    shares, words = training.rounds_per_epoch, int(cells["n"].to_numpy().sum())
+    rounds = training.epochs * shares if words else 0
+    groups = math.ceil(words / shares / training.group_words)
+    lot = F.xxhash64("doc_id", "text", F.lit(training.seed))
+    # A vector that a batch uses many times gets the sum of many gradients, and so a smaller step.
+    damping = 1 / (1 + training.batch_words / 8 * vocabulary.row_uses().astype(np.float32))
+    weights = training.network.initial_weights(vocabulary.tree, training.seed)
+    for done in range(rounds):
+        share = docs.select("doc_id", "text").where(F.pmod(lot, F.lit(shares)) == done % shares)
+        grouped = share.repartitionById(groups, F.shiftrightunsigned(lot, 33).cast("int") % groups)
+        lesson = _Lesson(vocabulary, training, weights, damping, 1 - done / rounds)
+        weights = lesson.average(grouped.sortWithinPartitions(lot), words / shares / groups)
+    return MaskedModel(vocabulary, weights, leaders, most.astype(np.float32), counts)
+
+
+def score_documents(docs: DataFrame, model: MaskedModel, batch_words: int = 8192) -> DataFrame:
     """`(doc_id, n_words, log_likelihood, pseudo_perplexity)` for every row, from all its words.
 
     `log_likelihood` sums the natural logarithm of each word's probability given its neighbours. A
@@ -127,34 +143,33 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     null ids are scored like any others, an empty table gives no row, and other columns are ignored.
     """
     vocabulary, weights, network = model.vocabulary, model.weights, model.vocabulary.network
-    log_class_counts = np.log(np.maximum(vocabulary.class_counts, 1))
+    leaders, leader_counts = model.leaders, model.leader_counts
 
     def score(texts: pa.Array) -> Columns:
         words = Words(texts, AS_WRITTEN)
-        ranks = vocabulary.ranks(words)
-        contexts, classes = vocabulary.contexts(words, ranks), vocabulary.classes[ranks]
-        logs = vocabulary.log_counts[ranks] - log_class_counts[classes]
-        for first in range(0, len(words), BATCH_WORDS):
-            here = slice(first, first + BATCH_WORDS)
-            logs[here] += network.log_probabilities(weights, contexts[here], classes[here])
-        rare = np.flatnonzero(ranks == len(vocabulary.index))
+        fingerprints, (contexts, ranks) = words.hashes.view(np.int64), vocabulary.examples(words)
+        is_leader = leaders[ranks] == fingerprints
+        logs = np.log(np.where(is_leader, leader_counts[ranks], 1) / vocabulary.counts[ranks])
+        for first in range(0, len(words), batch_words):
+            at = slice(first, first + batch_words)
+            logs[at] += network.log_probabilities(weights, vocabulary.tree, contexts[at], ranks[at])
         return {
             "n_words": words.counts,
-            "listed_part": np.bincount(words.rows, logs, len(texts)),
-            "rare": lists_by_row(words.rows[rare], len(texts), words.hashes[rare].view(np.int64)),
+            "main_part": np.bincount(words.rows, logs, len(texts)),
+            "others": lists_by_row(words.rows[~is_leader], len(texts), fingerprints[~is_leader]),
         }
 
-    schema = "n_words long, listed_part double, rare array<long>"
+    schema = "n_words long, main_part double, others array<long>"
     scored = map_texts(docs.select("doc_id", "text"), score, schema)
     scored = store(scored.withColumn("row", F.monotonically_increasing_id()))
-    rare_words = scored.select("row", F.explode("rare").alias("word"))
-    rare_parts = (
-        lookup_join(rare_words, model.rare_counts.where("n > 1"), ["word"])
+    other_words = scored.select("row", F.explode("others").alias("word"))
+    other_parts = (
+        lookup_join(other_words, model.word_counts.where("n > 1"), ["word"])
         .groupBy("row")
-        .agg(F.sum(F.log("n")).alias("rare_part"))
+        .agg(F.sum(F.log("n")).alias("other_part"))
     )
-    total = F.col("listed_part") + F.coalesce("rare_part", F.lit(0.0))
-    return scored.join(rare_parts, "row", "left").select(
+    total = F.col("main_part") + F.coalesce("other_part", F.lit(0.0))
+    return scored.join(other_parts, "row", "left").select(
         "doc_id",
         "n_words",
         total.alias("log_likelihood"),
@@ -168,40 +183,53 @@ def _count_words(piece: pa.RecordBatch) -> Columns:
     return {"word": hashes[firsts], "n": counts}
 
 
-def _greatest_unlisted_count(counts: DataFrame, listed_words: int) -> int:
-    """The least count that at most `listed_words` words exceed."""
-    levels = counts.groupBy("n").count().orderBy(F.desc("n")).limit(listed_words + 1).toArrow()
-    overflowing = levels["n"].to_numpy()[np.cumsum(levels["count"].to_numpy()) > listed_words]
-    return int(overflowing.max(initial=0))
-
-
-def _train_and_average(
-    texts: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, rate: float, seed: int
-) -> np.ndarray:
-    """Train a copy of the weights in each task, and average them by the words they saw."""
-    schema = "key long, vector array<double>"
-    target = arrow_schema(schema)
-    network = vocabulary.network
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen = weights.copy(), 0
-        optimiser, random = Adam(own), np.random.default_rng(seed)
-        for piece in slices(batches):
-            words = Words(piece["text"], AS_WRITTEN)
-            ranks = vocabulary.ranks(words)
-            contexts, classes = vocabulary.contexts(words, ranks), vocabulary.classes[ranks]
+@dataclass(frozen=True)
+class _Lesson:
+    """One round of training, from `weights` on and at a `pace` relative to the first round's."""
+
+    vocabulary: Vocabulary
+    training: Training
+    weights: np.ndarray
+    damping: np.ndarray
+    pace: float
+
+    def average(self, groups: DataFrame, usual_words: float) -> np.ndarray:
+        """Train a copy of the weights on each partition, and average them by the words they saw."""
+        schema = "key long, vector array<long>"
+        target = arrow_schema(schema)
+
+        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            learned, seen = self._learn(piece["text"] for piece in slices(batches))
+            if seen:
+                change = np.append(learned - self.weights, 1.0) * (seen / usual_words / WEIGHT_STEP)
+                parts = np.array_split(np.rint(change).astype(np.int64), WEIGHT_PARTS)
+                yield pa.record_batch([range(WEIGHT_PARTS), parts], schema=target)
+
+        sums = sum_vectors(groups.select("text").mapInArrow(train, schema))
+        if not sums:
+            return self.weights
+        total = np.concatenate([sums[part] for part in range(WEIGHT_PARTS)])
+        return self.weights + (total[:-1] / max(total[-1], 1)).astype(np.float32)
+
+    def _learn(self, pieces: Iterable[pa.Array]) -> tuple[np.ndarray, int]:
+        """The weights after these texts, by Adam for the layers and plain steps for the vectors."""
+        training, network, weights = self.training, self.training.network, self.weights.copy()
+        table, seen = network.parts(weights)[0], 0
+        layers, rates = Adam(weights[table.size :]), self.damping * training.vector_rate * self.pace
+
+        def update_rows(rows: np.ndarray, gradients: np.ndarray) -> None:
+            # Read as complex numbers, the columns are scattered two at a time.
+            gradients *= np.repeat(rates.take(rows), network.embedding).reshape(gradients.shape)
+            for column, steps in zip(table.view(np.complex64).T, gradients.view(np.complex64).T):
+                np.subtract.at(column, rows, steps)
+
+        for texts in pieces:
+            contexts, ranks = self.vocabulary.examples(Words(texts, AS_WRITTEN))
             # A batch takes every n-th word, and so has some of every document in the slice.
-            stride = -(-len(words) // BATCH_WORDS)
-            for first in random.permutation(stride):
-                here = slice(first, None, stride)
-                optimiser.step(network.gradient(own, contexts[here], classes[here]), rate)
-            seen += len(words)
-        if seen:
-            parts = np.array_split(seen * np.append(own, 1.0), WEIGHT_PARTS)
-            yield pa.RecordBatch.from_pydict({"key": range(WEIGHT_PARTS), "vector": parts}, target)
-
-    sums = sum_vectors(texts.mapInArrow(train, schema))
-    if not sums:
-        return weights
-    total = np.concatenate([sums[part] for part in range(WEIGHT_PARTS)])
-    return (total[:-1] / total[-1]).astype(np.float32)
+            stride = math.ceil(len(ranks) / training.batch_words)
+            for first in range(stride):
+                batch = contexts[first::stride], ranks[first::stride]
+                slopes = network.backward(weights, self.vocabulary.tree, *batch, update_rows)
+                layers.step(slopes, training.layer_rate * self.pace)
+            seen += len(ranks)
+        return weights, seen

@@ -1,84 +1,136 @@
-"""A small network that predicts a masked word's class from the words on both sides of it."""
+"""A small network that predicts a masked word from the words on both sides of it."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
+from shoppulse.llm.word_tree import WordTree
+
+RowUpdate = Callable[[np.ndarray, np.ndarray], None]
+"""Takes the numbers of some rows of the vector table, which may repeat, and a gradient for each."""
+
 
 @dataclass(frozen=True)
 class WindowNetwork:
-    """Embeddings of the neighbours, one hidden layer and a softmax. Weights are one flat array."""
+    """Embeddings of the neighbours, one hidden layer, and a hierarchical softmax on a `WordTree`.
+
+    The hidden layer gives the logits of the classes and a *query*. Each decision below the class
+    adds the product of that query and its node's vector to the node's odds, so every level sees the
+    context. Weights are one flat array: the table of word and node vectors, then the layers.
+    """
 
     radius: int = 2
     """The words seen on each side."""
-    inputs: int = 4096
+    own_vectors: int = 1 << 14
+    """So many words and nodes, the most frequent, have a vector to themselves."""
+    hashed_vectors: int = 8191
+    """All other words share so many, and all other nodes as many again."""
     embedding: int = 8
+    """The length of those vectors, an even number."""
     hidden: int = 32
-    classes: int = 48
-
-    def layers(self, weights: np.ndarray) -> list[np.ndarray]:
-        """Views of `weights`: the embeddings, then each layer's matrix and bias."""
-        cuts = np.cumsum([rows * columns for rows, columns in self._shapes()])[:-1]
-        return [part.reshape(shape) for part, shape in zip(np.split(weights, cuts), self._shapes())]
-
-    def _shapes(self) -> list[tuple[int, int]]:
-        return [
-            (self.inputs, self.embedding),
-            (self.hidden, 2 * self.radius * self.embedding),
-            (self.hidden, 1),
-            (self.classes, self.hidden),
-            (self.classes, 1),
-        ]
-
-    def initial_weights(self, class_counts: np.ndarray, seed: int) -> np.ndarray:
-        """Weights with which the network predicts the classes' overall shares."""
-        random = np.random.default_rng(seed)
-        weights = np.zeros(sum(rows * columns for rows, columns in self._shapes()), np.float32)
-        embeddings, to_hidden, _, _, class_bias = self.layers(weights)
-        embeddings[:] = random.normal(0, 0.3, embeddings.shape)
-        to_hidden[:] = random.normal(0, (2 / to_hidden.shape[1]) ** 0.5, to_hidden.shape)
-        class_bias[:, 0] = np.log((class_counts + 1e-3) / (class_counts.sum() + 1))
+
+    @property
+    def table_rows(self) -> int:
+        """The number of word and node vectors."""
+        return 2 * (self.own_vectors + self.hashed_vectors)
+
+    def word_rows(self, ranks: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
+        """The table's row for each word as a neighbour. Row 0 stands for the edge of a text."""
+        hashed = self.own_vectors + fingerprints % self.hashed_vectors
+        return np.where(ranks + 1 < self.own_vectors, ranks + 1, hashed)
+
+    def node_rows(self, nodes: np.ndarray) -> np.ndarray:
+        """The table's row for each node of the tree."""
+        hashed = self.own_vectors + nodes % self.hashed_vectors
+        return self.table_rows // 2 + np.where(nodes < self.own_vectors, nodes, hashed)
+
+    def parts(self, weights: np.ndarray) -> list[np.ndarray]:
+        """Views of `weights`: the vector table, then each layer's matrix and bias."""
+        inputs = 2 * self.radius * self.embedding
+        shapes = [(self.table_rows, self.embedding), (self.hidden, inputs), (self.hidden, 1)]
+        outputs = (len(weights) - sum(map(np.prod, shapes))) // (self.hidden + 1)
+        shapes += [(outputs, self.hidden), (outputs, 1)]
+        cuts = np.cumsum([rows * columns for rows, columns in shapes])[:-1]
+        return [part.reshape(shape) for part, shape in zip(np.split(weights, cuts), shapes)]
+
+    def initial_weights(self, tree: WordTree, seed: int) -> np.ndarray:
+        """Weights with which the network predicts the words' overall shares."""
+        random, inputs = np.random.default_rng(seed), 2 * self.radius * self.embedding
+        outputs = self.embedding + len(tree.class_shares)
+        layers = self.hidden * (inputs + 1) + outputs * (self.hidden + 1)
+        weights = np.zeros(self.table_rows * self.embedding + layers, np.float32)
+        table, to_hidden, _, to_output, output_bias = self.parts(weights)
+        table[: len(table) // 2] = random.normal(0, 0.1, (len(table) // 2, self.embedding))
+        to_hidden[:] = random.normal(0, (2 / inputs) ** 0.5, to_hidden.shape)
+        to_output[: self.embedding] = random.normal(0, 0.3, (self.embedding, self.hidden))
+        output_bias[self.embedding :, 0] = np.log(tree.class_shares)
         return weights
 
-    def _forward(self, weights: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The inputs by row, and the hidden units and logits by column, of each context."""
-        embeddings, to_hidden, hidden_bias, to_class, class_bias = self.layers(weights)
-        seen = embeddings.take(contexts, axis=0).reshape(len(contexts), to_hidden.shape[1])
+    def _forward(self, parts: list[np.ndarray], contexts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The inputs and queries by row, and the hidden units and class logits by column."""
+        table, to_hidden, hidden_bias, to_output, output_bias = parts
+        seen = table.take(contexts, axis=0).reshape(len(contexts), to_hidden.shape[1])
         hidden = to_hidden @ seen.T
         hidden += hidden_bias
         np.maximum(hidden, 0, out=hidden)
-        logits = to_class @ hidden
-        logits += class_bias
+        outputs = to_output @ hidden
+        outputs += output_bias
+        logits = outputs[self.embedding :]
         logits -= logits.max(axis=0)
-        return seen, hidden, logits
+        return seen, np.tanh(outputs[: self.embedding]).T.copy(), hidden, logits
 
     def log_probabilities(
-        self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray
+        self, weights: np.ndarray, tree: WordTree, contexts: np.ndarray, ranks: np.ndarray
     ) -> np.ndarray:
-        """The natural logarithm of each target class's probability, given its context."""
-        logits = self._forward(weights, contexts)[-1]
-        chosen = logits[targets, np.arange(len(targets))]
-        return chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
+        """The natural logarithm of each rank's probability, given the rows of its neighbours."""
+        parts, order = self.parts(weights), np.argsort(-ranks)
+        _, queries, _, logits = self._forward(parts, contexts.take(order, axis=0))
+        logs = logits[tree.classes(ranks[order]), np.arange(len(ranks))]
+        divisors = np.exp(logits, out=logits).sum(axis=0).astype(np.float64)
+        for nodes, answers in tree.decisions(ranks[order]):
+            vectors = parts[0].take(self.node_rows(nodes), axis=0)
+            odds = tree.log_odds.take(nodes) + _row_products(vectors, queries)
+            divisors[: len(nodes)] *= 1 + np.exp(odds * (1 - 2 * answers))
+        in_given_order = np.empty_like(divisors)
+        in_given_order[order] = logs - np.log(divisors)
+        return in_given_order
 
-    def gradient(
-        self, weights: np.ndarray, contexts: np.ndarray, targets: np.ndarray
+    def backward(
+        self,
+        weights: np.ndarray,
+        tree: WordTree,
+        contexts: np.ndarray,
+        ranks: np.ndarray,
+        update_rows: RowUpdate,
     ) -> np.ndarray:
-        """The gradient of the summed negative log-probability of the targets."""
-        _, to_hidden, _, to_class, _ = self.layers(weights)
-        seen, hidden, logits = self._forward(weights, contexts)
+        """The layers' gradient of the summed negative log-probability of the ranks.
+
+        The table's gradient is sparse, and is passed to `update_rows` piece by piece.
+        """
+        parts, order = self.parts(weights), np.argsort(-ranks)
+        table, to_hidden, _, to_output, _ = parts
+        contexts, ranks = contexts.take(order, axis=0), ranks[order]
+        seen, queries, hidden, logits = self._forward(parts, contexts)
         at_class = np.exp(logits, out=logits)
         at_class *= 1 / at_class.sum(axis=0)
-        at_class[targets, np.arange(len(targets))] -= 1
-        at_hidden = to_class.T @ at_class
+        at_class[tree.classes(ranks), np.arange(len(ranks))] -= 1
+        at_query = np.zeros_like(queries)
+        for nodes, answers in tree.decisions(ranks):
+            rows = self.node_rows(nodes)
+            vectors = table.take(rows, axis=0)
+            odds = tree.log_odds.take(nodes) + _row_products(vectors, queries)
+            errors = np.repeat(1 / (1 + np.exp(-odds)) - answers, self.embedding)
+            errors = errors.reshape(vectors.shape)
+            at_query[: len(nodes)] += errors * vectors
+            update_rows(rows, errors * queries[: len(nodes)])
+        at_output = np.vstack([(at_query * (1 - queries * queries)).T, at_class])
+        at_hidden = to_output.T @ at_output
         at_hidden *= hidden > 0
-        by_dimension = to_hidden.reshape(self.hidden, -1, self.embedding).T
-        at_seen = (by_dimension.reshape(-1, self.hidden) @ at_hidden).reshape(self.embedding, -1)
-        neighbours = contexts.T.ravel()
-        parts = (
-            np.column_stack([np.bincount(neighbours, row, self.inputs) for row in at_seen]),
-            at_hidden @ seen,
-            at_hidden.sum(axis=1),
-            at_class @ hidden.T,
-            at_class.sum(axis=1),
-        )
-        return np.concatenate([part.ravel() for part in parts], dtype=weights.dtype)
+        update_rows(contexts.ravel(), (at_hidden.T @ to_hidden).reshape(-1, self.embedding))
+        slopes = at_hidden @ seen, at_hidden.sum(1), at_output @ hidden.T, at_output.sum(1)
+        return np.concatenate([slope.ravel() for slope in slopes], dtype=weights.dtype)
+
+
+def _row_products(vectors: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    return (vectors * queries[: len(vectors)]) @ np.ones(vectors.shape[1], vectors.dtype)

@@ -2,28 +2,47 @@
 
 import math
 import random
+from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from shoppulse.llm.pseudo_likelihood import Training, score_documents, train_masked_model
+from shoppulse.llm.queries import read_table
 from shoppulse.llm.window_network import WindowNetwork
+from shoppulse.llm.word_tree import WordTree
 from shoppulse.llm.words import AS_WRITTEN, Words
-from tests.llm.corpus import by_id, documents
+from tests.llm.corpus import by_id, documents, split
 
-NETWORK = WindowNetwork(radius=2, inputs=60, embedding=6, hidden=24, classes=24)
+NETWORK = WindowNetwork(own_vectors=16, hashed_vectors=61, embedding=6, hidden=24)
+TRAINING = Training(NETWORK, cells=512, rounds_per_epoch=3, group_words=15_000, batch_words=256)
+TREE = WordTree(np.arange(77.0, 0, -1))
+
+
+def random_weights(source):
+    return source.normal(0, 0.5, len(NETWORK.initial_weights(TREE, 0)))
 
 
 def test_the_gradient_is_the_slope_of_the_loss():
     source = np.random.default_rng(0)
-    weights = source.normal(0, 0.5, len(NETWORK.initial_weights(np.ones(NETWORK.classes), 0)))
-    contexts, targets = source.integers(60, size=(9, 4)), source.integers(24, size=9)
-    gradient = NETWORK.gradient(weights, contexts, targets)
+    weights = random_weights(source)
+    examples = source.integers(77, size=(9, 4)), source.integers(77, size=9)
+    table = np.zeros_like(NETWORK.parts(weights)[0])
+    layers = NETWORK.backward(weights, TREE, *examples, lambda *rows: np.add.at(table, *rows))
     for step in 1e-7 * source.normal(size=(10, len(weights))):
-        less = NETWORK.log_probabilities(weights + step, contexts, targets)
-        more = NETWORK.log_probabilities(weights - step, contexts, targets)
-        assert gradient @ step == pytest.approx((more - less).sum() / 2, rel=1e-4)
+        less = NETWORK.log_probabilities(weights + step, TREE, *examples)
+        more = NETWORK.log_probabilities(weights - step, TREE, *examples)
+        assert np.append(table, layers) @ step == pytest.approx((more - less).sum() / 2, rel=1e-4)
+
+
+def test_all_words_share_a_probability_of_one_which_starts_as_their_frequencies():
+    examples = np.tile([3, 0, 40, 7], (77, 1)), np.arange(77)
+    trained = NETWORK.log_probabilities(random_weights(np.random.default_rng(1)), TREE, *examples)
+    assert np.exp(trained).sum() == pytest.approx(1)
+    fresh = NETWORK.log_probabilities(NETWORK.initial_weights(TREE, 0), TREE, *examples)
+    assert np.exp(fresh) == pytest.approx(np.arange(77, 0, -1) / 3003, rel=1e-4)
 
 
 def counting(seed: int, length: int = 200) -> list[str]:
@@ -35,13 +54,60 @@ def counting(seed: int, length: int = 200) -> list[str]:
 
 @pytest.fixture(scope="module")
 def corpus():
-    return [counting(seed) for seed in range(600)]
+    return [*(" ".join(counting(seed)) for seed in range(600)), None]
 
 
 @pytest.fixture(scope="module")
 def model(spark, corpus):
-    training = Training(NETWORK, listed_words=10, averages_per_epoch=2, rate=0.05)
-    return train_masked_model(documents(spark, [*map(" ".join, corpus), None]), training)
+    return train_masked_model(documents(spark, corpus).coalesce(1), TRAINING)
+
+
+def plain_score(words: list[str], corpus: list[str], weights: np.ndarray) -> float:
+    """Walks the tree for one word after the other, with ranks and odds counted anew."""
+
+    def fingerprint(word):
+        return int(Words(pa.array([word]), AS_WRITTEN).hashes.view(np.int64)[0])
+
+    counts, cells = Counter(word for text in corpus for word in split(text)), Counter()
+    for word, count in counts.items():
+        cells[fingerprint(word) % TRAINING.cells] += count
+    ranked = sorted(cells, key=lambda cell: (-cells[cell], cell))
+    masses = [0, 0, *(cells[cell] for cell in ranked), 1]
+    table, to_hidden, hidden_bias, to_output, output_bias = NETWORK.parts(weights.astype(float))
+
+    def rank(word):
+        cell = fingerprint(word) % TRAINING.cells
+        return ranked.index(cell) if cell in cells else len(ranked)
+
+    def vector(place):
+        if not 0 <= place < len(words):
+            return table[0]
+        word = words[place]
+        return table[rank(word) + 1 if rank(word) < 15 else 16 + fingerprint(word) % 61]
+
+    total = 0.0
+    for place, word in enumerate(words):
+        seen = np.concatenate([vector(place + step) for step in (-2, -1, 1, 2)])
+        hidden = np.maximum(to_hidden @ seen + hidden_bias[:, 0], 0)
+        outputs = to_output @ hidden + output_bias[:, 0]
+        query, classes, leaf = np.tanh(outputs[:6]), np.exp(outputs[6:]), rank(word) + 2
+        depth = leaf.bit_length() - 2
+        chance = classes[2 * depth + (leaf >> depth) - 2] / classes.sum()
+        low = leaf >> depth << depth
+        for half in (1 << level for level in reversed(range(depth))):
+            node = low + half
+            own = table[77 + (node if node < 16 else 16 + node % 61)]
+            no, yes = sum(masses[low:node]), sum(masses[node : node + half]) * math.exp(own @ query)
+            chance *= (yes if leaf >= node else no) / (yes + no)
+            low = node if leaf >= node else low
+        total += math.log(chance * max(counts[word], 1) / masses[leaf])
+    return total
+
+
+def test_a_score_is_that_of_a_plain_loop_over_the_words(spark, corpus, model):
+    words = [*counting(7, 80), *(f"rare{n}" for n in range(300)), *(f"unseen{n}" for n in range(9))]
+    found = by_id(score_documents(documents(spark, ["n1 n2", " ".join(words)]), model, 50))
+    assert found[1]["log_likelihood"] == pytest.approx(plain_score(words, corpus, model.weights))
 
 
 def test_unseen_text_scores_far_above_the_same_words_shuffled(spark, model):
@@ -53,25 +119,27 @@ def test_unseen_text_scores_far_above_the_same_words_shuffled(spark, model):
         assert list(empty.values())[1:] == [0, 0, None]
 
 
-def test_a_score_adds_up_each_words_probability_also_for_words_not_listed(spark, corpus, model):
-    words = [*counting(7, 80), "rare1", "rare2", "rare3", "never-seen"]
-    everything = [word for text in corpus for word in text]
-    rare_total = sum(word.startswith("rare") for word in everything)
-    split = Words(pa.array([" ".join(words)]), AS_WRITTEN)
-    ranks = model.vocabulary.ranks(split)
-    contexts, classes = model.vocabulary.contexts(split, ranks), model.vocabulary.classes[ranks]
-    unlisted = [word for word in words if "e" in word]
-    expected = NETWORK.log_probabilities(model.weights, contexts, classes).sum()
-    expected += sum(math.log(max(everything.count(word), 1) / rare_total) for word in unlisted)
-    score = by_id(score_documents(documents(spark, ["n1 n2", " ".join(words)]), model))[1]
-    assert score["log_likelihood"] == pytest.approx(expected, rel=1e-4)
-
-
-def test_a_word_is_hidden_from_its_own_context_which_has_both_sides(model):
-    def contexts(text):
-        words = Words(pa.array(["n9 n9", text]), AS_WRITTEN)
-        return model.vocabulary.contexts(words, model.vocabulary.ranks(words))[2:]
-
-    changed = contexts("n1 n2 n3 n4 n5 n6 n7") != contexts("n1 n2 n3 n0 n5 n6 n7")
-    assert changed.any(axis=1).tolist() == [False, True, True, False, True, True, False]
-    assert contexts("n1").tolist() == [[0, 0, 0, 0]]
+def test_the_model_does_not_depend_on_the_partitions(spark, corpus, model):
+    scattered = train_masked_model(documents(spark, corpus).repartition(64), TRAINING)
+    assert np.array_equal(scattered.weights, model.weights)
+
+
+def test_context_beats_counts_on_held_out_text_and_tells_rare_words_apart(spark, sample_tables):
+    docs = read_table(spark, str(sample_tables / "sf0.01"), "documents")
+    model = train_masked_model(docs.where("doc_id % 10 > 0"))
+    counts_only = replace(model, weights=WindowNetwork().initial_weights(model.vocabulary.tree, 0))
+
+    def per_word(scorer):
+        scores = score_documents(docs.where("doc_id % 10 = 0"), scorer)
+        return scores.selectExpr("sum(log_likelihood) / sum(n_words)").first()[0]
+
+    assert per_word(model) > per_word(counts_only) + 0.3
+
+    texts = list(map(split, docs.where("doc_id % 10 > 0").toArrow()["text"].to_pylist()))
+    counts = Counter(word for text in texts for word in text)
+    words = next(text for text in texts if sum(counts[word] == 1 for word in text) > 6)
+    rare = [place for place, word in enumerate(words) if counts[word] == 1][:6]
+    swaps = [{one: other, other: one} for one, other in zip(rare, rare[1:])]
+    variants = [[words[swap.get(at, at)] for at in range(len(words))] for swap in [{}, *swaps]]
+    scores = score_documents(documents(spark, list(map(" ".join, variants))), model)
+    assert len({row.log_likelihood for row in scores.collect()}) == 6
