@@ -1,10 +1,10 @@
-"""Load deliveries of raw lines into typed tables, keeping bad lines apart for repair.
+"""Load deliveries of raw lines into typed tables, keeping bad lines apart until they are repaired.
 
-A line is known by its file and its number in that file, so loading a delivery again adds nothing,
-and of a file that has grown only the new lines are added. See `sinks.lines`.
+Every load goes through a journal under `<target>/journal`, so each line arrives exactly once, in
+whatever order and however often it is delivered. See `sinks.lines`.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +14,17 @@ from shoppulse.operators.joins import lookup_join
 from shoppulse.session import cached
 from shoppulse.sinks.datasets import replace_table
 from shoppulse.sinks.folders import Folder
-from shoppulse.sinks.lines import load_new_lines
-from shoppulse.sinks.tables import AppendTable, KeyedTable
-from shoppulse.sources.access_log import REQUEST_COLUMNS, parse_access_log
-from shoppulse.sources.csv_lines import CSV_FEEDS, check_delivered_lines, parse_csv, read_delivery
+from shoppulse.sinks.lines import LINE_COLUMNS, QUARANTINED, REPAIRED, Copy, LineJournal
+from shoppulse.sinks.tables import REMOVED, AppendTable, KeyedTable, read_output
+from shoppulse.sources.access_log import parse_access_log, scan_access_log
+from shoppulse.sources.csv_lines import (
+    CSV_FEEDS,
+    check_delivered_lines,
+    mend_lines,
+    parse_csv,
+    read_delivery,
+)
+from shoppulse.sources.feeds import DELIVERED_LINES
 
 FILE_KEY = ("feed", "file_name")
 
@@ -26,24 +33,6 @@ class InvalidLineError(ValueError):
     """A strict load met a line that does not fit its feed."""
 
 
-def _table(rows: DataFrame, target: str, name: str) -> AppendTable:
-    return AppendTable(Folder(rows.sparkSession, target) / name)
-
-
-def _valid(*columns: str) -> Callable[[DataFrame], DataFrame]:
-    return lambda parsed: parsed.where(~present("reason")).select(*columns)
-
-
-def _invalid(*columns: str) -> Callable[[DataFrame], DataFrame]:
-    return lambda parsed: parsed.where(present("reason")).select(*columns)
-
-
-def _refuse_invalid(invalid: DataFrame) -> None:
-    first = invalid.orderBy("seq").first()
-    if first is not None:
-        raise InvalidLineError(f"nothing was loaded; the first invalid line is {first.asDict()}")
-
-
 def receive_files(spark: SparkSession, path: str, target: str, *, feed_name: str) -> DataFrame:
     """Store the raw text files of one feed as a delivery table, which the other loads take."""
     return replace_table(read_delivery(spark, path, feed_name), target)
@@ -54,19 +43,15 @@ def load_csv_feed(
 ) -> DataFrame:
     """Load one feed's lines of a delivery, and return the typed table.
 
-    Valid lines go to `<target>/<table>.parquet` and the others to `<target>/quarantine/<table>`. A
-    strict load fails on an invalid line, before it writes anything.
+    Valid lines go to `<target>/<table>.parquet` and the others to `<target>/quarantine/<table>`,
+    which they leave when they come again repaired. A strict load fails on an invalid line, before
+    it writes anything.
     """
-    feed = CSV_FEEDS[feed_name]
-    typed = AppendTable(Folder(delivery.sparkSession, feed.path(target)))
-    lines = delivery.where(F.col("feed") == feed_name).distinct()
-    invalid = _invalid(*lines.columns, "reason", "bad_field")
-    with cached(parse_csv(lines, feed)) as parsed:
-        if strict:
-            _refuse_invalid(invalid(parsed))
-        load_new_lines(_table(delivery, target, f"quarantine/{feed.table}"), parsed, invalid)
-        load_new_lines(typed, parsed, _valid(*feed.columns, "file_name"))
-    return typed.read().select(*feed.columns)
+    feed, root = CSV_FEEDS[feed_name], Folder(delivery.sparkSession, target)
+    tables = _typed_tables(root, [feed_name])
+    lines = delivery.where(F.col("feed") == feed_name)
+    _load(lines, root, feed.table, check_delivered_lines, tables, strict)
+    return read_output(root.spark, feed.path(root.path)).select(*feed.columns)
 
 
 def load_access_log(
@@ -76,25 +61,49 @@ def load_access_log(
 
     Valid lines go to `<target>/requests` and the others to `<target>/quarantine/access_log`.
     """
-    requests = _table(lines, target, "requests")
-    invalid = _invalid(*lines.columns, "reason")
-    with cached(parse_access_log(lines, log_zone)) as parsed:
-        if strict:
-            _refuse_invalid(invalid(parsed))
-        load_new_lines(_table(lines, target, "quarantine/access_log"), parsed, invalid)
-        load_new_lines(requests, parsed, _valid(*REQUEST_COLUMNS))
+    root = Folder(lines.sparkSession, target)
+    requests = AppendTable(root / "requests")
+    tables = {requests: lambda entries: scan_access_log(entries.where("is_valid"), log_zone)}
+    _load(lines, root, "access_log", _check_log_lines, tables, strict)
     return requests.read()
 
 
+def load_delivery(delivery: DataFrame, target: str, *, strict: bool = False) -> DataFrame:
+    """Load a delivery of any mix of feeds, and return where each line ever delivered stands.
+
+    Valid lines go to their feed's `<target>/<table>.parquet` and the others to
+    `<target>/quarantine/feed_lines`. The feeds share one range of `seq`. The result has a row per
+    line, `(seq, feed, file_name, status, line)`, as 'loaded', 'repaired' or 'quarantined'.
+    """
+    root, name = Folder(delivery.sparkSession, target), DELIVERED_LINES.table
+    _load(delivery, root, name, check_delivered_lines, _typed_tables(root, CSV_FEEDS), strict)
+    columns = ["seq", *FILE_KEY, "status", "line"]
+    kept_apart = _quarantine(root, name).read().withColumn("status", F.lit(QUARANTINED))
+    valid = _journal(root, name).read().where("is_valid")
+    return valid.select(columns).union(kept_apart.select(columns))
+
+
+def repair_quarantined(spark: SparkSession, target: str) -> DataFrame:
+    """Mend the lines that `load_delivery` has quarantined, and load those that become valid."""
+    faulty = _quarantine(Folder(spark, target), DELIVERED_LINES.table).read()
+    return load_delivery(mend_lines(faulty.select(*DELIVERED_LINES.columns)), target)
+
+
 def quarantine_lines(delivery: DataFrame, target: str) -> DataFrame:
     """Store every line of a delivery that cannot be loaded, by feed, and return that table.
 
+    This is a record of faults, so it keeps each invalid version of a line, also after a repair.
     Unknown feeds share one partition, since their names may be anything.
     """
     known_feed = F.when(F.col("feed").isin(*CSV_FEEDS), F.col("feed")).otherwise("unknown")
     quarantine = AppendTable(Folder(delivery.sparkSession, target), partition_by="known_feed")
-    with cached(check_delivered_lines(delivery).where(present("reason")).distinct()) as invalid:
-        load_new_lines(quarantine, invalid, lambda new: new.withColumn("known_feed", known_feed))
+
+    def with_faults(entries: DataFrame) -> DataFrame:
+        lines = entries.select(_line_columns(delivery))
+        return check_delivered_lines(lines).withColumn("known_feed", known_feed)
+
+    invalid = check_delivered_lines(delivery).where(present("reason"))
+    LineJournal(quarantine.folder / "_loads/faults").load(invalid, {quarantine: with_faults})
     return quarantine.read().drop("known_feed")
 
 
@@ -105,24 +114,80 @@ def gate_files(delivery: DataFrame, target: str) -> DataFrame:
     `<target>/held`, once for each content that a file is rejected with. `<target>/manifest` has a
     file's latest verdict. It is written last, so it lists only files already stored.
     """
+    root = Folder(delivery.sparkSession, target)
+    manifest = KeyedTable(root / "manifest", FILE_KEY)
+    # Accepted lines have their final `seq`. Without a `line_no`, a later load keeps it.
+    accepted = {AppendTable(root / "accepted"): lambda new: new.select(*DELIVERED_LINES.columns)}
     copies = delivery.groupBy(*delivery.columns).agg(F.count("*").alias("copies"))
-    manifest = KeyedTable(Folder(delivery.sparkSession, target) / "manifest", FILE_KEY)
     with cached(check_delivered_lines(copies)) as lines, cached(_verdicts(lines)) as verdicts:
-        judged = lookup_join(lines, verdicts.select(*FILE_KEY, "accepted", "edition"), FILE_KEY)
-        accepted = judged.where("accepted").drop("edition")
-        load_new_lines(_table(delivery, target, "accepted"), accepted, _valid(*delivery.columns))
-        held = judged.where("NOT accepted").drop("accepted", "copies")
-        load_new_lines(_table(delivery, target, "held"), held, lambda new: new.drop("edition"))
-        manifest.upsert(verdicts.drop("edition"))
+        judged = lookup_join(lines, verdicts.select(*FILE_KEY, "accepted", "digest"), FILE_KEY)
+        _journal(root, "accepted").load(judged.where("accepted"), accepted)
+        _hold(AppendTable(root / "held"), judged.where("NOT accepted").drop("accepted", "copies"))
+        manifest.upsert(verdicts.drop("digest"))
     return manifest.read()
 
 
+def _journal(root: Folder, name: str) -> LineJournal:
+    return LineJournal(root / f"journal/{name}")
+
+
+def _quarantine(root: Folder, name: str) -> KeyedTable:
+    return KeyedTable(root / f"quarantine/{name}", ["seq"])
+
+
+def _line_columns(lines: DataFrame) -> list[str]:
+    return [name for name in lines.columns if name in LINE_COLUMNS]
+
+
+def _check_log_lines(lines: DataFrame) -> DataFrame:
+    return parse_access_log(lines).select(*lines.columns, "reason")
+
+
+def _typed_tables(root: Folder, feed_names: Sequence[str]) -> dict[AppendTable, Copy]:
+    def typed(name: str) -> Copy:
+        feed, is_wanted = CSV_FEEDS[name], F.col("is_valid") & (F.col("feed") == name)
+        return lambda new: parse_csv(new.where(is_wanted), feed).select(*feed.columns, "file_name")
+
+    folders = {name: Folder(root.spark, CSV_FEEDS[name].path(root.path)) for name in feed_names}
+    return {AppendTable(folder): typed(name) for name, folder in folders.items()}
+
+
+def _load(
+    lines: DataFrame,
+    root: Folder,
+    name: str,
+    check: Callable[[DataFrame], DataFrame],
+    tables: dict[AppendTable, Copy],
+    strict: bool,
+) -> None:
+    """Fill `tables` and the quarantine `name`. `check` adds a `reason` to invalid lines."""
+    columns = _line_columns(lines)
+    checked = check(lines.select(columns))
+    first = checked.where(present("reason")).orderBy("seq").first() if strict else None
+    if first is not None:
+        raise InvalidLineError(f"nothing was loaded; the first invalid line is {first.asDict()}")
+
+    def entering_and_leaving(entries: DataFrame) -> DataFrame:
+        moving = entries.where(F.col("status").isin(QUARANTINED, REPAIRED))
+        return check(moving.select(columns)).withColumn(REMOVED, ~present("reason"))
+
+    _journal(root, name).load(checked, tables | {_quarantine(root, name): entering_and_leaving})
+
+
+def _hold(held: AppendTable, rejected: DataFrame) -> None:
+    if held.folder.batch_ids():
+        known = held.read().select("digest").distinct()
+        rejected = lookup_join(rejected, known, ["digest"], "left_anti")
+    held.commit(rejected)
+
+
 def _verdicts(lines: DataFrame) -> DataFrame:
+    number = "line_no" if "line_no" in lines.columns else "seq"
     return lines.groupBy(*FILE_KEY).agg(
         F.count("*").alias("line_cnt"),
         F.count("reason").alias("bad_cnt"),
         F.min(F.when(present("reason"), F.col("seq"))).alias("first_bad_seq"),
         F.sum(F.col("copies") - 1).alias("repeated_cnt"),
         (F.count("reason") == 0).alias("accepted"),
-        F.sum(F.hash("line")).alias("edition"),
+        F.bit_xor(F.xxhash64(*FILE_KEY, number, "line")).alias("digest"),
     )

@@ -1,54 +1,247 @@
-"""Fill a table from delivered lines, taking each line once and giving it a `seq` of its own.
+"""The journal of delivered lines, from which tables are filled with every line exactly once.
 
-A line is known by its file and its number in that file: `line_no`, or else the `seq` that its
-sender gave it. Each batch of the table lists, per file, the range of numbers that it took. A load
-checks only those lists and never reads the stored rows. A delivery must therefore hold consecutive
-lines of each of its files.
+A line is known by its `seq`. A sender's `seq` is kept, so lines may come in any order and with
+gaps. Lines read from files, which have a `line_no`, get theirs here: the one they had if the file
+has been loaded before, and otherwise a new one after all others.
+
+A load first adds the unseen versions of lines to the journal, in one rename, and then copies that
+batch to each table. The next load finishes the copying if it was cut short.
+
+Beside each batch lies an index with a digest of every *chunk* delivered: a file, or a span of
+`seq`. A chunk with a known digest is skipped. For the others the index names the batches to compare
+with, of which only numbers and fingerprints are read. So a load costs what it brings.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.session import cached
-from shoppulse.sinks.tables import AppendTable
+from shoppulse.functions.fields import present
+from shoppulse.operators.joins import lookup_join
+from shoppulse.session import Reuse, caching
+from shoppulse.sinks.folders import Folder
+from shoppulse.sinks.tables import AppendTable, KeyedTable
+
+LOADED = "loaded"
+"""The line was valid when it first came."""
+REPAIRED = "repaired"
+"""The valid version of a line that has also come invalid."""
+QUARANTINED = "quarantined"
+"""The first version of a line, and invalid."""
+SUPERSEDED = "superseded"
+"""A further invalid version of a line, which only the journal keeps."""
+
+# The columns of a delivery. It needs the first two.
+LINE_COLUMNS = {
+    "seq": "long",
+    "line": "string",
+    "feed": "string",
+    "file_name": "string",
+    "line_no": "long",
+}
+# A span holds the values of `seq` that differ only in this many low bits.
+SPAN_BITS = 12
+
+_ENTRY_COLUMNS = LINE_COLUMNS | {
+    "file": "long",
+    "edition": "long",
+    "fingerprint": "long",
+    "is_valid": "boolean",
+    "status": "string",
+}
+_INDEX = "_index/chunks"
+_OWNER_NOTE = "_journal"
+
+Copy = Callable[[DataFrame], DataFrame]
+"""Turns a batch of journal entries into the rows that a table gets for them."""
+
+
+class LineConflictError(ValueError):
+    """A delivery contradicts lines that are already loaded, or itself. Nothing was written."""
+
+
+class LineJournal:
+    """Every distinct version of every line delivered, with the `status` that it came in."""
+
+    def __init__(self, folder: Folder) -> None:
+        self._table = AppendTable(folder)
+        self._folder = folder
+
+    def read(self) -> DataFrame:
+        """All entries."""
+        return self._table.read()
+
+    def load(self, checked: DataFrame, copies: Mapping[AppendTable | KeyedTable, Copy]) -> None:
+        """Record lines, of which the invalid have a `reason`, and bring the tables up to date."""
+        name = self._folder.path.rpartition("/")[2]
+        for table in copies:
+            if table.folder.batch_ids() and _owner(table.folder) != name:
+                raise FileExistsError(f"{table.folder.path} is filled by another kind of load")
+        with caching() as cache:
+            self._record(checked, cache)
+        for table, to_rows in copies.items():
+            table.folder.write_note(_OWNER_NOTE, name)
+            write = table.upsert if isinstance(table, KeyedTable) else table.commit
+            for batch_id in sorted({*self._folder.batch_ids()} - {*table.folder.batch_ids()}):
+                write(to_rows(self._entries([batch_id])), batch_id)
+
+    def _record(self, checked: DataFrame, cache: Reuse) -> None:
+        batch_ids = self._folder.batch_ids()
+        last_seq = self._table.mark_before(batch_ids[-1] + 1) if batch_ids else None
+        lines, new_chunks = cache(_as_entries(checked).distinct()), []
+
+        if "line_no" in checked.columns:
+            # A file is found again by its first valid line, which survives growth and repairs.
+            first_valid = F.min_by("fingerprint", F.when(F.col("is_valid"), F.col("line_no")))
+            lines, files = self._unseen(lines, "file", "line_no", F.xxhash64("file", first_valid))
+            clues = F.explode(F.array(F.xxhash64("file", "fingerprint"), F.xxhash64("file")))
+            lines = _renumber(cache(lines), self._near(lines.select(clues)), last_seq, cache)
+            new_chunks.append(files)
+
+        spanned = lines.withColumn("span", F.shiftright("seq", SPAN_BITS))
+        lines, spans = self._unseen(spanned, "span", "seq", F.col("span"))
+        index = cache(spans.union(*new_chunks) if new_chunks else spans)
+        if batch_ids and index.isEmpty():
+            return
+        entries = cache(_with_status(lines, self._near(index.select("place"))))
+        clash = F.min(F.when(F.col("is_valid") & (F.col("valid_versions") > 1), F.col("seq")))
+        clashing, mark = entries.agg(clash, F.greatest(F.max("seq"), F.lit(last_seq))).first()
+        if clashing is not None:
+            raise LineConflictError(f"two different valid lines have the seq {clashing}")
+        batch_id = max(batch_ids, default=-1) + 1
+        rows = entries.select(*_ENTRY_COLUMNS).hint("rebalance").sortWithinPartitions("feed", "seq")
+        beside = {_INDEX: index.withColumn("batch_id", F.lit(batch_id)).hint("rebalance")}
+        self._table.commit(rows, batch_id, mark, beside)
+
+    def _unseen(
+        self, lines: DataFrame, chunk: str, number: str, place: Column
+    ) -> tuple[DataFrame, DataFrame]:
+        """The lines of the chunks that never came with this content, and the chunks' index rows."""
+        digest = F.bit_xor(F.xxhash64(chunk, number, "fingerprint")).alias("digest")
+        chunks = lines.groupBy(chunk).agg(place.alias("place"), digest)
+        if self._folder.batch_ids():
+            chunks = chunks.join(self._index(), "digest", "left_anti")
+            lines = lookup_join(lines, chunks.select(chunk), [chunk], "left_semi")
+        return lines, chunks.select("place", "digest")
+
+    def _near(self, places: DataFrame) -> DataFrame:
+        """The entries of the batches that have a chunk at one of the places."""
+        if not self._folder.batch_ids():
+            return self._entries([])
+        met = self._index().join(places.toDF("place").distinct(), "place", "left_semi")
+        return self._entries(met.agg(F.collect_set("batch_id")).first()[0])
 
-# Those of these columns that a delivery has name a line's file.
-FILE_COLUMNS = ("feed", "file_name", "edition")
+    def _index(self) -> DataFrame:
+        paths = ((self._folder.batch(number) / _INDEX).path for number in self._folder.batch_ids())
+        reader = self._folder.spark.read.schema("place long, digest long, batch_id int")
+        return reader.parquet(*paths)
 
-_TAKEN = "_taken/ranges"
-_TAKEN_SCHEMA = "taken_file string, first_no long, last_no long"
+    def _entries(self, batch_ids: list[int]) -> DataFrame:
+        schema = ", ".join(f"{name} {kind}" for name, kind in _ENTRY_COLUMNS.items())
+        if not batch_ids:
+            return self._folder.spark.createDataFrame([], schema).limit(0)
+        paths = (self._folder.batch(number).path for number in batch_ids)
+        return self._folder.spark.read.schema(schema).parquet(*paths)
 
 
-def load_new_lines(
-    table: AppendTable, lines: DataFrame, to_rows: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Add `to_rows` of the lines that the table has not been offered yet. Cache `lines` first.
+def _owner(folder: Folder) -> str | None:
+    return folder.read_note(_OWNER_NOTE) if (folder / _OWNER_NOTE).exists() else None
 
-    New lines keep their `seq` if it lies beyond all earlier ones, and are otherwise moved up, in
-    the same order, to follow those.
+
+def _as_entries(checked: DataFrame) -> DataFrame:
+    given = (
+        (F.col(name) if name in checked.columns else F.lit(None)).cast(kind).alias(name)
+        for name, kind in LINE_COLUMNS.items()
+    )
+    return checked.select(*given, (~present("reason")).alias("is_valid")).withColumns(
+        {
+            "file": F.xxhash64("feed", "file_name"),
+            "edition": F.lit(None).cast("long"),
+            "fingerprint": F.xxhash64("feed", "line"),
+        }
+    )
+
+
+def _with_status(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """The versions among `lines` that are not stored, with their seq's `valid_versions` in all."""
+    version, is_valid = ["seq", "fingerprint"], F.col("is_valid")
+    new = lines.join(stored, version, "left_anti")
+    facts = (
+        new.select(*version, is_valid, F.lit(True).alias("is_new"))
+        .union(stored.select(*version, is_valid, F.lit(False)))
+        .groupBy("seq")
+        .agg(
+            F.count_if(is_valid).alias("valid_versions"),
+            F.bool_or(~is_valid).alias("came_invalid"),
+            F.when(F.bool_and(F.col("is_new") & ~is_valid), F.min("fingerprint")).alias("original"),
+        )
+    )
+    status = (
+        F.when(is_valid & F.col("came_invalid"), REPAIRED)
+        .when(is_valid, LOADED)
+        .when(F.col("fingerprint") == F.col("original"), QUARANTINED)
+        .otherwise(SUPERSEDED)
+    )
+    return lookup_join(new, facts, ["seq"]).withColumn("status", status)
+
+
+def _renumber(lines: DataFrame, stored: DataFrame, last_seq: int | None, cache: Reuse) -> DataFrame:
+    """Give the lines of whole files their `edition` and their `seq`.
+
+    An edition is one file under a name, as it grows and is repaired. It is named by the first `seq`
+    of the load that brought it. New lines keep their order and follow `last_seq`.
     """
-    file = F.concat_ws("\n", *(name for name in FILE_COLUMNS if name in lines.columns))
-    number = F.col("line_no" if "line_no" in lines.columns else "seq")
-    earlier = table.folder.batch_ids()
-    if earlier:
-        paths = ((table.folder.batch(batch_id) / _TAKEN).path for batch_id in earlier)
-        taken = lines.sparkSession.read.schema(_TAKEN_SCHEMA).parquet(*paths)
-        is_taken = (file == taken.taken_file) & number.between(taken.first_no, taken.last_no)
-        lines = lines.join(taken, is_taken, "left_anti")
-
-    ranges = lines.groupBy(file.alias("taken_file")).agg(
-        F.min(number).alias("first_no"),
-        F.max(number).alias("last_no"),
-        F.min("seq").alias("first_seq"),
-        F.max("seq").alias("last_seq"),
+    place = ["file", "edition", "line_no"]
+    known = stored.groupBy(place).agg(
+        F.max("seq").alias("known_seq"),
+        F.collect_set("fingerprint").alias("versions"),
+        F.bool_or("is_valid").alias("is_settled"),
     )
-    with cached(ranges):
-        first, last = ranges.agg(F.min("first_seq"), F.max("last_seq")).first()
-        if first is None and earlier:
-            return
-        stored = table.mark_before(earlier[-1] + 1) if earlier else None
-        shift = 0 if stored is None else max(0, stored + 1 - first)
-        rows = to_rows(lines.withColumn("seq", F.col("seq") + shift))
-        table.commit(rows, mark=None if last is None else last + shift, beside={_TAKEN: ranges})
+    editions = _continued_editions(lines.drop("edition"), known)
+    matched = lookup_join(lines.drop("edition"), editions, ["file"], "left")
+    matched = cache(lookup_join(matched, known.select(*place, "known_seq"), place, "left"))
+    _refuse_edited_copies(matched.where(~present("edition")), stored)
+
+    first_new = matched.where(~present("known_seq")).agg(F.min("seq")).first()[0]
+    shift = 0 if None in (last_seq, first_new) else max(0, last_seq + 1 - first_new)
+    numbers = {
+        "seq": F.coalesce("known_seq", F.col("seq") + shift),
+        "edition": F.coalesce("edition", F.lit(first_new) + shift).cast("long"),
+    }
+    return matched.withColumns(numbers).drop("known_seq")
+
+
+def _continued_editions(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """`(file, edition)` where a file repeats or repairs an edition, and changes no valid line."""
+    is_repeat = F.array_contains("versions", F.col("fingerprint"))
+    return (
+        lines.join(known, ["file", "line_no"])
+        .groupBy("file", "edition")
+        .agg(
+            F.count_if(is_repeat).alias("repeats"),
+            F.bool_or(is_repeat | F.col("is_valid")).alias("is_related"),
+            F.bool_or(F.col("is_settled") & ~is_repeat).alias("is_contradicted"),
+        )
+        .where("is_related AND NOT is_contradicted")
+        .groupBy("file")
+        .agg(F.max_by("edition", F.struct("repeats", "edition")).alias("edition"))
+    )
+
+
+def _refuse_edited_copies(new_files: DataFrame, stored: DataFrame) -> None:
+    """Fail on a file that continues no edition, yet mostly has lines loaded under its name."""
+    content = ["file", "fingerprint"]
+    loaded = stored.where("is_valid").select(*content, F.lit(True).alias("is_loaded")).distinct()
+    edited = (
+        lookup_join(new_files.where("is_valid"), loaded, content, "left")
+        .groupBy("feed", "file_name")
+        .agg((2 * F.count("is_loaded") > F.count("*")).alias("is_copy"))
+        .where("is_copy")
+        .first()
+    )
+    if edited is not None:
+        raise LineConflictError(
+            f"{edited.file_name} changes or moves lines that are loaded; repair only its invalid"
+            " lines, in their places, or deliver it under a new name if all its lines are new"
+        )

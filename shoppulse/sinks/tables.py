@@ -21,6 +21,8 @@ from shoppulse.sinks.folders import BATCH, Folder
 # outgrown the last whole copy. Readers then merge few versions, and rewriting at most doubles the
 # work of writing.
 COMPACT_EVERY = 32
+# A row of a keyed table with this flag replaces its key's older rows, but is not read itself.
+REMOVED = "_removed"
 
 _TABLE_NOTE = "_table.json"
 _MARK_NOTE = "_mark"
@@ -123,7 +125,8 @@ class KeyedTable(_Table):
         """The current rows. A filter on key columns reaches the files."""
         live = self._live_batches()
         versions = self._scan(live)
-        return versions.drop(BATCH) if len(live) == 1 else self._current(versions)
+        rows = versions.drop(BATCH) if len(live) == 1 else self._current(versions)
+        return rows.where(~F.col(REMOVED)).drop(REMOVED) if REMOVED in rows.columns else rows
 
     def _in_periods_of(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
         if self.partition_by is None:

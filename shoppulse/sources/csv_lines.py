@@ -52,6 +52,17 @@ def check_delivered_lines(delivery: DataFrame) -> DataFrame:
     return _with_fault(_split(delivery), fault)
 
 
+def mend_lines(delivery: DataFrame) -> DataFrame:
+    """Undo the usual slips in the invalid lines of a delivery; valid lines stay as they are.
+
+    Semicolons become commas, double quotes go, and then each field loses its outer spaces.
+    """
+    fields = F.split(F.translate("line", ';"', ","), ",")
+    mended = F.array_join(F.transform(fields, lambda field: F.trim(field)), ",")
+    line = F.when(F.isnull("reason"), F.col("line")).otherwise(mended)
+    return check_delivered_lines(delivery).withColumn("line", line).select(delivery.columns)
+
+
 def _split(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_fields", once(F.split("line", ",")))
 

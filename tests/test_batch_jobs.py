@@ -17,18 +17,20 @@ from shoppulse.sources.feeds import (
     RECEIPTS,
 )
 from tests.awkward import make_tables
-from tests.support import events, frame, rows_of
+from tests.support import events, frame, numbered, rows_of
 
 DAY = 86400
 
 
-def delivery(spark, feed_name, file_name, *lines):
-    return events(spark, DELIVERED_LINES, [(feed_name, file_name, line) for line in lines])
+def delivery(spark, feed_name, file_name, *lines, start=1):
+    rows = numbered([(feed_name, file_name, line) for line in lines], start)
+    return frame(spark, DELIVERED_LINES, rows)
 
 
 def test_loading_a_delivery_again_adds_nothing_but_another_file_does(spark, tmp_path):
     first = delivery(spark, "receipts", "a.csv", "007,card,5", "tx_id,channel,time", "007,card,5")
-    for lines in (first.union(first), first, delivery(spark, "receipts", "b.csv", "x,,6")):
+    second = delivery(spark, "receipts", "b.csv", "x,,6", start=4)
+    for lines in (first.union(first), first, second):
         table = ingest.load_csv_feed(lines, str(tmp_path), feed_name="receipts")
     assert rows_of(table) == [(1, "007", "card", 5), (3, "007", "card", 5), (4, "x", "", 6)]
     assert rows_of(read_output(spark, f"{tmp_path}/quarantine/receipt_events")) == [
@@ -62,15 +64,16 @@ def spoil(files):
 
 
 def test_a_load_does_not_read_the_stored_rows(spark, tmp_path):
-    def load(name):
-        lines = delivery(spark, "receipts", name, "t,card,5", "broken")
+    def load(name, start):
+        lines = delivery(spark, "receipts", name, "t,card,5", "broken", start=start)
         return ingest.load_csv_feed(lines, str(tmp_path), feed_name="receipts")
 
-    load("a.csv")
+    load("a.csv", 1)
     spoil(list(tmp_path.glob("**/batch=0/*.parquet")))
-    load("b.csv")
+    load("a.csv", 1)
+    load("b.csv", 5000)
     added = spark.read.parquet(f"{tmp_path}/receipt_events.parquet/batch=1")
-    assert rows_of(added.select("seq", "file_name")) == [(3, "b.csv")]
+    assert rows_of(added.select("seq", "file_name")) == [(5000, "b.csv")]
 
 
 def test_a_repaired_file_has_one_verdict_and_is_published_once(spark, tmp_path):
