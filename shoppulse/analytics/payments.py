@@ -331,3 +331,38 @@ def payment_channel_outages(
         .where(F.col("slow_cnt") >= min_slow)
         .drop("outage")
     )
+
+
+def open_transactions(paid: DataFrame, received: DataFrame, days: DataFrame) -> DataFrame:
+    """For each `day` of `days`, the transactions that have been seen on just one side by its end.
+
+    Both sides have a `day` on every row. Returns `(day, tx_id, missing, since_ts, order_id,
+    pay_channel, age_days)`, from the transaction's first row. Sides that are bucketed alike by
+    `tx_id` are matched without a shuffle.
+    """
+
+    def first_rows(side: DataFrame, name: str, detail: str) -> DataFrame:
+        first = F.struct("epoch_s", "seq", F.unix_date("day").alias("day_no"), detail)
+        return side.groupBy("tx_id").agg(F.min(first).alias(name))
+
+    sides = first_rows(paid, "pay", "order_id"), first_rows(received, "receipt", "pay_channel")
+    pay, receipt = F.col("pay"), F.col("receipt")
+    is_paid_first = receipt.isNull() | (pay.day_no < receipt.day_no).eqNullSafe(True)
+    opened = F.least(pay.day_no, receipt.day_no)
+    cleared = F.when(is_paid_first, receipt.day_no).otherwise(pay.day_no)
+    calendar = F.lit(days.agg(F.collect_set(F.unix_date("day"))).first()[0]).cast("array<int>")
+    open_days = F.filter(calendar, lambda day: day.between(opened, F.coalesce(cleared - 1, day)))
+    return (
+        DataFrame.join(*sides, "tx_id", "full")
+        .where(~pay.day_no.eqNullSafe(receipt.day_no))
+        .withColumn("day_no", F.explode(open_days))
+        .select(
+            F.date_from_unix_date("day_no").alias("day"),
+            "tx_id",
+            F.when(is_paid_first, "receipt").otherwise("payment").alias("missing"),
+            F.least(pay.epoch_s, receipt.epoch_s).alias("since_ts"),
+            F.when(is_paid_first, pay.order_id).alias("order_id"),
+            F.when(~is_paid_first, receipt.pay_channel).alias("pay_channel"),
+            (F.col("day_no") - opened).cast("long").alias("age_days"),
+        )
+    )

@@ -246,3 +246,47 @@ FROM runs WHERE 2 * slow > n
 GROUP BY pay_channel, run
 HAVING slow_cnt >= 3
 """
+
+OPEN_TRANSACTIONS = f"""
+WITH entries AS (
+    SELECT *, {shop_day("epoch_s")} AS own_day
+    FROM (
+        SELECT seq, tx_id, epoch_s, 'receipt' AS missing, order_id, NULL AS pay_channel
+        FROM order_events
+        UNION ALL
+        SELECT seq, tx_id, epoch_s, 'payment', NULL, pay_channel FROM receipt_events
+    )
+    WHERE epoch_s IS NOT NULL AND tx_id <> ''
+)
+SELECT day, tx_id, missing, epoch_s AS since_ts, order_id, pay_channel, day - own_day AS age_days
+FROM (SELECT DISTINCT own_day AS day FROM entries) JOIN entries ON own_day <= day
+QUALIFY count(DISTINCT missing) OVER (PARTITION BY day, tx_id) = 1
+    AND row_number() OVER (PARTITION BY day, tx_id ORDER BY epoch_s, seq) = 1
+"""
+
+DEADLINES_AND_SILENCES = f"""
+WITH heard AS (
+    SELECT 'order_events' AS feed, epoch_s FROM order_events WHERE epoch_s IS NOT NULL
+    UNION
+    SELECT 'receipt_events', epoch_s FROM receipt_events WHERE epoch_s IS NOT NULL
+), silences AS (
+    SELECT feed, epoch_s AS silent_since_ts, epoch_s + 301 AS alarm,
+           lead(epoch_s) OVER (PARTITION BY feed ORDER BY epoch_s) AS resumed
+    FROM heard
+    QUALIFY coalesce(resumed > alarm, alarm <= (SELECT max(epoch_s) FROM heard))
+), missed AS (
+    SELECT status AS kind, 'order_events' AS feed, create_seq AS seq, deadline AS ts
+    FROM ({ORDER_OUTCOMES}) WHERE status = 'timeout'
+    UNION ALL
+    SELECT status, CASE WHEN pay_seq IS NULL THEN 'order_events' ELSE 'receipt_events' END,
+           coalesce(pay_seq, receipt_seq), coalesce(pay_ts + 5, receipt_ts + 3)
+    FROM ({RECONCILIATION}) WHERE status <> 'payAndReceipt'
+)
+SELECT m.*, silent_since_ts
+FROM missed m
+LEFT JOIN silences s ON m.feed = s.feed AND ts >= alarm AND ts < coalesce(resumed, ts + 1)
+UNION ALL
+SELECT 'silent', feed, NULL, alarm, silent_since_ts FROM silences
+UNION ALL
+SELECT 'resumed', feed, NULL, resumed, silent_since_ts FROM silences WHERE resumed IS NOT NULL
+"""

@@ -35,6 +35,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The absolute path, with its file system."""
+        return self._files.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._location)
 
@@ -108,7 +113,7 @@ class Folder:
         self._publish(draft, self.batch(batch_id))
 
     def discard(self) -> None:
-        """Remove a folder that this run made."""
+        """Remove a folder or a note that this run made."""
         self._files.delete(self._location, True)
 
     def _draft(self) -> Folder:

@@ -125,6 +125,9 @@ def make_tables(seed: int = 1, reset_clocks: bool = True) -> dict[Feed, list[tup
     for seq, (later, lag) in enumerate([(0, 6), (1, 9), (2, 5), (700, 6), (1100, 0)], 10_000):
         orders.append((seq, 100, "pay", f"slow{seq}", make.now + later))
         receipts.append((seq, f"slow{seq}", "bank", make.now + later + lag))
+    # Two transactions never get their other side.
+    orders.append((10_005, 100, "refund", "only paid", make.now + 1100))
+    receipts.append((10_005, "only received", None, make.now + 1100))
     csv_feeds = {"behavior": behavior, "ad_clicks": clicks, "logins": logins, "orders": orders}
     csv_feeds |= {"receipts": receipts, "Orders": orders[:5], "": orders[:2]}
     # These straddle the hour that daylight saving skips in the test session's zone.
