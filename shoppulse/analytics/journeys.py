@@ -4,17 +4,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoppulse.analytics.items import item_views
-from shoppulse.analytics.traffic import PURCHASE, filter_page_views, visitor_events
+from shoppulse.analytics.traffic import PAGE_VIEW, PURCHASE, filter_page_views, visitor_events
 from shoppulse.functions.fields import present
 from shoppulse.functions.time import MINUTE, SHOP_ZONE, local_day
 from shoppulse.operators.funnels import funnel
 from shoppulse.operators.graphs import page_rank
 from shoppulse.operators.ranking import top_n
+from shoppulse.operators.sequences import Pattern, Step
 from shoppulse.operators.timeline import Timeline, last_before
 
 # A visit ends after this much silence.
 VISIT_GAP_S = 30 * MINUTE
 KEEPING_BEHAVIORS = ("cart", "fav")
+DECIDE_WITHIN_S = 15 * MINUTE
+
+
+def purchase_path(within_s: int = DECIDE_WITHIN_S) -> Pattern:
+    """A shopper views an item, keeps it next, and buys it, all in under `within_s`."""
+    behavior = F.col("behavior")
+    steps = [
+        Step("view", behavior == PAGE_VIEW),
+        Step("keep", behavior.isin(*KEEPING_BEHAVIORS), must_be_next=True),
+        Step("buy", behavior == PURCHASE),
+    ]
+    return Pattern(["user_id", "item_id"], steps, within_s)
 
 
 def purchase_funnel(behavior: DataFrame) -> DataFrame:

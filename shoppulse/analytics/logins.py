@@ -13,13 +13,13 @@ from shoppulse.functions.time import floor_to
 from shoppulse.operators.arrival import START_OF_TIME
 from shoppulse.operators.graphs import connected_components
 from shoppulse.operators.joins import lookup_join
+from shoppulse.operators.sequences import EVENT_ORDER, match_repeats
 from shoppulse.operators.timeline import Timeline, count_before, first_after, last_before
 from shoppulse.session import Reuse, materialize
 
 FAIL = "fail"
 SUCCESS = "success"
 
-EVENT_ORDER = ("epoch_s", "seq")
 ARRIVAL_ORDER = ("seq",)
 
 # A run of failures is folded into periods this many seconds at a time, which bounds the arrays.
@@ -33,16 +33,6 @@ def attempts(logins: DataFrame) -> DataFrame:
     return usable.withColumn("failed", holds("event_type", FAIL))
 
 
-def _alert(first_seq: Column, first_ts: Column) -> list[Column]:
-    return [
-        F.col("user_id"),
-        first_seq.alias("first_seq"),
-        F.col("seq").alias("last_seq"),
-        first_ts.alias("first_ts"),
-        F.col("epoch_s").alias("last_ts"),
-    ]
-
-
 def login_fail_pairs(
     logins: DataFrame, max_gap_s: int = 2, order: tuple[str, ...] = EVENT_ORDER
 ) -> DataFrame:
@@ -50,31 +40,12 @@ def login_fail_pairs(
 
     In `ARRIVAL_ORDER` the gap can be negative, so an older failure that arrives next alerts too.
     """
-    timeline = Timeline.of(attempts(logins), ["user_id"], order)
-    rows = timeline.scan(previous=last_before(F.struct("seq", "epoch_s", "failed"))).rows
-    is_quick = F.col("epoch_s") - F.col("previous.epoch_s") <= max_gap_s
-    pairs = rows.where(F.col("failed") & F.col("previous.failed") & is_quick)
-    return pairs.select(*_alert(F.col("previous.seq"), F.col("previous.epoch_s")))
+    return match_repeats(logins, ["user_id"], holds("event_type", FAIL), 2, max_gap_s + 1, order)
 
 
 def login_fail_pattern(logins: DataFrame, times: int = 2, within_s: int = 5) -> DataFrame:
     """Every `times` consecutive failures of a user that span less than `within_s` seconds."""
-    if times < 2:
-        raise ValueError(f"a pattern needs at least two failures, got {times}")
-    if times == 2:
-        return login_fail_pairs(logins, max_gap_s=within_s - 1)
-    failures = _with_runs(logins).where("failed")
-    openers = failures.select(
-        "user_id",
-        "run",
-        (F.col("failure_no") + (times - 1)).alias("failure_no"),
-        F.struct("seq", "epoch_s").alias("opener"),
-    )
-    return (
-        failures.join(openers, ["user_id", "run", "failure_no"])
-        .where(F.col("epoch_s") - F.col("opener.epoch_s") < within_s)
-        .select(*_alert(F.col("opener.seq"), F.col("opener.epoch_s")))
-    )
+    return match_repeats(logins, ["user_id"], holds("event_type", FAIL), times, within_s)
 
 
 def _with_runs(logins: DataFrame) -> DataFrame:
@@ -85,15 +56,20 @@ def _with_runs(logins: DataFrame) -> DataFrame:
 
 
 def login_fail_bursts(
-    logins: DataFrame, period_s: int = 2, min_fails: int = 2, reuse: Reuse = materialize
+    logins: DataFrame,
+    period_s: int = 2,
+    min_fails: int = 2,
+    reuse: Reuse = materialize,
+    store: Reuse = materialize,
 ) -> DataFrame:
     """The uncancelled periods with at least `min_fails` failures. Periods never overlap.
 
     A failure outside any period opens one, through `period_s` seconds later. Further failures
     join it without extending it. Any other event inside cancels it, even after several failures.
-    Returns `(user_id, first_seq, first_ts, last_ts, cnt)`.
+    Returns `(user_id, first_seq, first_ts, last_ts, cnt)`. Only very long runs need `store`, which
+    must cut the lineage.
     """
-    seconds = _with_period_start(_failing_seconds(logins), period_s, reuse)
+    seconds = _with_period_start(_failing_seconds(logins), period_s, reuse, store)
     is_cancelled = present("broken_at") & (F.col("broken_at") <= F.col("first_ts") + period_s)
     return (
         seconds.where(~is_cancelled)
@@ -123,7 +99,7 @@ def _failing_seconds(logins: DataFrame) -> DataFrame:
     )
 
 
-def _with_period_start(seconds: DataFrame, period_s: int, reuse: Reuse) -> DataFrame:
+def _with_period_start(seconds: DataFrame, period_s: int, reuse: Reuse, store: Reuse) -> DataFrame:
     """Add `first_ts`, the start of the period that each failing second belongs to.
 
     Each period starts where the one before it left off, so a run has to be walked in order. It is
@@ -150,7 +126,7 @@ def _with_period_start(seconds: DataFrame, period_s: int, reuse: Reuse) -> DataF
         .withColumn("open", outcomes)
         .select(*_RUN, block.alias("since"), (block + block_s).alias("block"), "open")
     )
-    entries = _settled(crossings).drop("since")
+    entries = _settled(crossings, store).drop("since")
     open_at_entry = F.coalesce(F.col("open")[0], F.lit(START_OF_TIME))
     return (
         lookup_join(blocks, entries, [*_RUN, "block"], "left")
@@ -161,7 +137,7 @@ def _with_period_start(seconds: DataFrame, period_s: int, reuse: Reuse) -> DataF
     )
 
 
-def _settled(crossings: DataFrame) -> DataFrame:
+def _settled(crossings: DataFrame, store: Reuse) -> DataFrame:
     """Extend each crossing back along its run until its outcome no longer depends on the past.
 
     A crossing lists the period that is `open` at `block`, for each number of seconds by which a
@@ -175,7 +151,7 @@ def _settled(crossings: DataFrame) -> DataFrame:
     while not crossings.where(F.size(F.array_distinct("open")) > 1).isEmpty():
         earlier = crossings.toDF(*_RUN, "earlier_since", "since", "earlier_open")
         starts = F.coalesce("earlier_open", F.array_repeat(F.lit(START_OF_TIME), F.size("open")))
-        crossings = materialize(
+        crossings = store(
             lookup_join(crossings, earlier, [*_RUN, "since"], "left")
             .withColumn("open", F.transform(starts, after))
             .withColumn("since", F.coalesce("earlier_since", "since"))

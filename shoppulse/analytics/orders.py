@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shoppulse.functions.fields import present
 from shoppulse.functions.time import HOUR, MINUTE, window_end
+from shoppulse.operators.sequences import MATCHED, Pattern, Step
 from shoppulse.operators.timeline import Timeline, count_before, first_after, last_before
 
 CREATE = "create"
@@ -36,20 +37,21 @@ def _order_timeline(orders: DataFrame) -> Timeline:
     return Timeline.of(creates_and_pays(orders), ["order_id"], ["epoch_s", "seq"])
 
 
+def payment_pattern(within_s: int = PAY_WITHIN_S) -> Pattern:
+    """A create, and in under `within_s` a pay of the same order."""
+    steps = [Step(kind, F.col("event_type") == kind) for kind in (CREATE, PAY)]
+    return Pattern(["order_id"], steps, within_s)
+
+
+def as_outcomes(attempts: DataFrame) -> DataFrame:
+    """The attempts at `payment_pattern`, with the status 'payed' or 'timeout'."""
+    status = F.when(F.col("status") == MATCHED, PAYED).otherwise(TIMEOUT).alias("status")
+    return attempts.select("create_seq", "order_id", "create_ts", "deadline", status, "pay_ts")
+
+
 def order_outcomes(orders: DataFrame, within_s: int = PAY_WITHIN_S) -> DataFrame:
     """One row per create: 'payed' if the next pay comes before its deadline, else 'timeout'."""
-    pay_time = F.when(F.col("event_type") == PAY, F.col("epoch_s"))
-    rows = _order_timeline(orders).scan(next_pay=first_after(pay_time)).rows
-    deadline = F.col("epoch_s") + within_s
-    in_time = F.col("next_pay") < deadline
-    return rows.where(F.col("event_type") == CREATE).select(
-        F.col("seq").alias("create_seq"),
-        "order_id",
-        F.col("epoch_s").alias("create_ts"),
-        deadline.alias("deadline"),
-        F.when(in_time, PAYED).otherwise(TIMEOUT).alias("status"),
-        F.when(in_time, F.col("next_pay")).alias("pay_ts"),
-    )
+    return as_outcomes(payment_pattern(within_s).match(orders))
 
 
 def orders_paid_in_time(orders: DataFrame, within_s: int = PAY_WITHIN_S) -> DataFrame:

@@ -9,6 +9,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoppulse.sinks.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 Reuse = Callable[[DataFrame], DataFrame]
@@ -47,10 +49,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and read that back, cutting the lineage."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
+    return _through_table(rows, scratch_path(rows.sparkSession, "stage"))
+
+
+def _through_table(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def storing() -> Iterator[Reuse]:
+    """Yield a function like `materialize`, whose scratch tables are removed when the block ends."""
+    with ExitStack() as tables:
+
+        def store(rows: DataFrame) -> DataFrame:
+            folder = Folder(rows.sparkSession, scratch_path(rows.sparkSession, "stage"))
+            tables.callback(folder.discard)
+            return _through_table(rows, folder.path)
+
+        yield store
 
 
 @contextmanager
