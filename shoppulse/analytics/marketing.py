@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from shoppulse.functions.fields import filled, holds, present
 from shoppulse.functions.time import DAY, HOUR, floor_div
 from shoppulse.operators.funnels import funnel
-from shoppulse.operators.joins import as_of_join
+from shoppulse.operators.joins import as_of_join, lookup_join
+from shoppulse.operators.survival import survival_curve
 from shoppulse.operators.windows import Sliding, sliding_counts
 
 # The steps of a device's life, in order.
@@ -78,3 +79,25 @@ def install_attribution(events: DataFrame, within_s: int = DAY) -> DataFrame:
         "click.channel",
         (F.col("epoch_ms") - F.col("click.epoch_ms")).alias("lag_ms"),
     )
+
+
+def install_survival(events: DataFrame, step_s: int = HOUR) -> DataFrame:
+    """Per channel of a device's first install, how many installs outlast each `age` in steps.
+
+    An install ends at the device's next uninstall. One that is still there at the feed's last event
+    counts only for as long as it has been watched. Events dated after their arrival are left out.
+    """
+    credible = events.where(present("user_id") & (F.col("epoch_ms") <= F.col("received_ms")))
+    watched_until = credible.agg(F.max("epoch_ms")).first()[0]
+    first = F.min(F.struct(F.col("epoch_ms").alias("start_ms"), "seq", "channel")).alias("first")
+    installs = _steps(credible, INSTALL).groupBy("user_id").agg(first).select("user_id", "first.*")
+    uninstalls = _steps(credible, UNINSTALL).select("user_id", "epoch_ms")
+    ends = (
+        lookup_join(uninstalls, installs, ["user_id"])
+        .where("epoch_ms >= start_ms")
+        .groupBy("user_id")
+        .agg(F.min("epoch_ms").alias("end_ms"))
+    )
+    length_ms = F.coalesce("end_ms", F.lit(watched_until)) - F.col("start_ms")
+    lives, age = installs.join(ends, "user_id", "left"), floor_div(length_ms, 1000 * step_s)
+    return survival_curve(lives, ["channel"], age, present("end_ms"))

@@ -83,3 +83,9 @@ def ad_fraud_geo_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def ad_click_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ad, the purchases that followed a billable click within the hour."""
     return ads.ad_click_conversions(AD_CLICKS.read(spark, data_dir), BEHAVIOR.read(spark, data_dir))
+
+
+def install_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each channel's installs last, hour by hour."""
+    curves = marketing.install_survival(MARKET_EVENTS.read(spark, data_dir))
+    return curves.withColumnRenamed("age", "age_h")

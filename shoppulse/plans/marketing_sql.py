@@ -134,3 +134,32 @@ SELECT channel, window_start, window_start + 3600 AS window_end, closed_seq,
 FROM placed ASOF LEFT JOIN reaching ON window_start + 3603 <= t
 GROUP BY ALL
 """
+
+INSTALL_SURVIVAL = """
+WITH credible AS (
+    FROM market_events WHERE user_id IS NOT NULL AND epoch_ms <= received_ms
+), installs AS (
+    FROM credible WHERE behavior = 'INSTALL'
+    QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY epoch_ms, seq) = 1
+), lives AS (
+    SELECT channel, epoch_ms AS start_ms, (
+        SELECT min(epoch_ms) FROM credible
+        WHERE behavior = 'UNINSTALL' AND user_id = i.user_id AND epoch_ms >= i.epoch_ms
+    ) AS end_ms
+    FROM installs i
+), ages AS (
+    SELECT channel,
+           (coalesce(end_ms, (SELECT max(epoch_ms) FROM credible)) - start_ms) // 3600000 AS age_h,
+           count(end_ms) AS lost_cnt, count(*) - count(end_ms) AS censored_cnt
+    FROM lives
+    GROUP BY ALL
+)
+SELECT *, product(1 - lost_cnt / at_risk) OVER (PARTITION BY channel ORDER BY age_h) AS survival
+FROM (
+    SELECT channel, age_h,
+           sum(lost_cnt + censored_cnt) OVER (PARTITION BY channel ORDER BY age_h DESC)::BIGINT
+               AS at_risk,
+           lost_cnt, censored_cnt
+    FROM ages
+)
+"""
