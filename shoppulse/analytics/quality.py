@@ -1,4 +1,4 @@
-"""Profiles of the feeds themselves: how dirty they are and how far out of order."""
+"""Profiles of the feeds themselves: how dirty, how far out of order, and when silent."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -7,9 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.functions.fields import present
+from shoppulse.functions.time import floor_div
 from shoppulse.operators.arrival import with_time_reached
+from shoppulse.operators.timeline import Timeline, first_after
 
 CANDIDATE_WAITS_S = (0, 1, 2, 3, 60)
+SILENCE_S = 300
+SILENT, RESUMED = "silent", "resumed"
 
 
 def feed_quality_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -74,3 +78,22 @@ def _event_times(table: str, rows: DataFrame) -> DataFrame:
     time_ms = F.col("epoch_ms") if "epoch_ms" in rows.columns else F.col("epoch_s") * 1000
     timed = rows.select(F.lit(table).alias("table_name"), "seq", time_ms.alias("time_ms"))
     return timed.where(present("time_ms"))
+
+
+def feed_silences(heard: DataFrame, through: int, silence_s: int = SILENCE_S) -> DataFrame:
+    """The alerts on `(feed, epoch_s)` up to the time `through`: `(feed, kind, ts, last_heard_ts)`.
+
+    A feed is 'silent' from the first second more than `silence_s` after an event, unless that has
+    another, and has 'resumed' at its next event. A feed without any event gives no alert.
+    """
+    # No silence fits inside a stretch of its own length, so only the edges of those matter.
+    stretches = heard.groupBy("feed", floor_div("epoch_s", silence_s)).agg(
+        F.min("epoch_s").alias("epoch_s"), F.max("epoch_s").alias("last_heard_ts")
+    )
+    timeline = Timeline.of(stretches, ["feed"], ["epoch_s"])
+    gaps = timeline.scan(next_ts=first_after(F.col("epoch_s"))).rows
+    alarm, resumption = F.col("last_heard_ts") + silence_s + 1, F.col("next_ts")
+    alerts = F.explode(F.create_map(F.lit(SILENT), alarm, F.lit(RESUMED), resumption))
+    silences = gaps.where(resumption.isNull() | (resumption > alarm))
+    listed = silences.select("feed", alerts.alias("kind", "ts"), "last_heard_ts")
+    return listed.where(F.col("ts") <= through)

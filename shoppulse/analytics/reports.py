@@ -5,8 +5,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoppulse.analytics.payments import MATCHED, PAY_ONLY
+from shoppulse.analytics.payments import MATCHED, PAY_ONLY, RECEIPT_ONLY, USUAL_WAITS, Waits
+from shoppulse.analytics.quality import SILENT
 from shoppulse.functions.time import utc_text
+from shoppulse.operators.arrival import END_OF_TIME
+from shoppulse.operators.joins import as_of_join
+from shoppulse.sources.feeds import ORDERS, RECEIPTS, Feed
 
 
 def ranking_report(ranking: DataFrame, key: str = "item_id") -> DataFrame:
@@ -90,3 +94,31 @@ def _money_alerts(reconciled: DataFrame) -> DataFrame:
         F.coalesce("pay_ts", "receipt_ts").alias("ts"),
         message.alias("message"),
     )
+
+
+def deadlines_and_silences(
+    alerts: DataFrame, timeouts: DataFrame, unmatched: DataFrame, waits: Waits = USUAL_WAITS
+) -> DataFrame:
+    """Feed alerts and missed deadlines in one table: `(kind, feed, seq, ts, silent_since_ts)`.
+
+    For a deadline, `feed` is the one that should have answered the row `seq`. If that feed was
+    reported silent at the deadline, `silent_since_ts` is its last event before, and the miss may be
+    the feed's fault rather than the customer's.
+    """
+
+    def missed(rows: DataFrame, awaited: Feed, seq: str, deadline: Column) -> DataFrame:
+        columns = F.lit(awaited.table).alias("feed"), F.col(seq).alias("seq"), deadline.alias("ts")
+        return rows.select(F.col("status").alias("kind"), *columns)
+
+    paid, received = (unmatched.where(F.col("status") == side) for side in (PAY_ONLY, RECEIPT_ONLY))
+    deadlines = (
+        missed(timeouts, ORDERS, "create_seq", F.col("deadline"))
+        .union(missed(paid, RECEIPTS, "pay_seq", F.col("pay_ts") + waits.pay_wait_s))
+        .union(missed(received, ORDERS, "receipt_seq", F.col("receipt_ts") + waits.receipt_wait_s))
+    )
+    states = alerts.withColumn("seq", F.col("ts"))
+    explained = as_of_join(deadlines, states, "feed", "ts", END_OF_TIME, "state")
+    since = F.when(F.col("state.kind") == SILENT, F.col("state.last_heard_ts"))
+    return explained.select(*deadlines.columns, since.alias("silent_since_ts")).union(
+        alerts.select("kind", "feed", F.lit(None), "ts", "last_heard_ts")
+    )

@@ -28,8 +28,6 @@ class Progress:
 
     time: int = START_OF_TIME
     """The event time through which results have been written."""
-    newest: list[int] = field(default_factory=list)
-    """The greatest event time seen on each input stream."""
     last_seq: int | None = None
     """The greatest arrival position seen."""
     carried_by: int | None = None

@@ -1,9 +1,9 @@
 """The event-time clock of a stream, and how it learns that a finite input has ended.
 
-Spark closes a window only when a later event moves the watermark past it, so the last windows of
-a finite input would stay open for ever. A job therefore reads a second, normally empty stream.
-When the input is complete, two markers from beyond all events are written to it. The earlier can
-pass through stateful operators to tell a sink about the end; the later releases it.
+Spark closes a window when the watermark passes it. A job puts that watermark on a stream of *ticks*
+and not on its events, so that no event can move it unchecked. When the input is complete, two
+markers from beyond all events are the last ticks. The earlier can pass through stateful operators
+to tell a sink about the end; the later releases it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,17 +18,21 @@ EVENT_TIME = "event_time"
 FIRST_S = 1
 LAST_S = 4 * 10**12
 
-# The end marker lies beyond every window. The other releases it even if the delay is the whole
-# range, and still fits a timestamp.
+# The end marker lies beyond every window. The other lies beyond that, and still fits a timestamp.
 END_S = LAST_S + 10**11
 _RELEASE_S = 2 * END_S
 MARKER_LINES = f"{END_S}\n{_RELEASE_S}\n"
 
 
-def read_markers(spark: SparkSession, path: str) -> DataFrame:
-    """The stream of `MARKER_LINES` in the folder `path`."""
-    seconds = F.col("value").cast("long")
-    return spark.readStream.text(path).select(F.timestamp_seconds(seconds).alias(EVENT_TIME))
+def as_ticks(lines: DataFrame) -> DataFrame:
+    """Lines of epoch seconds, such as `MARKER_LINES`, as a stream of event times."""
+    seconds = F.greatest(F.col("value").cast("long"), F.lit(0))
+    return lines.select(F.timestamp_seconds(seconds).alias(EVENT_TIME))
+
+
+def heartbeat(spark: SparkSession) -> DataFrame:
+    """A stream of one row per trigger, which makes a query run micro-batches without input."""
+    return spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
 
 
 def within_range(time: Column | str) -> Column:
@@ -36,15 +40,15 @@ def within_range(time: Column | str) -> Column:
     return F.least(F.greatest(time, F.lit(FIRST_S)), F.lit(LAST_S))
 
 
-def watermarked(
-    rows: DataFrame, time: Column | str, max_delay_s: int | None, markers: DataFrame
-) -> DataFrame:
-    """Add the markers, and `time` as a timestamp that admits rows up to `max_delay_s` late."""
+def driven_by(ticks: DataFrame, rows: DataFrame, time: Column | str) -> DataFrame:
+    """Add `time` to `rows` as an `EVENT_TIME` whose watermark is the greatest of the ticks.
+
+    Apply filters first: Catalyst would push a later one down, where it stops the ticks.
+    """
+    # A filter on the event time stays above the watermark, so the ticks move it and then vanish.
+    spent = ticks.withWatermark(EVENT_TIME, "0 seconds").where(F.unix_seconds(EVENT_TIME) < 0)
     timed = rows.withColumn(EVENT_TIME, F.timestamp_seconds(within_range(time)))
-    marked = timed.unionByName(markers, allowMissingColumns=True)
-    # Spark counts a row exactly on the watermark as late, hence the extra second.
-    delay_s = LAST_S if max_delay_s is None else max_delay_s + 1
-    return marked.withWatermark(EVENT_TIME, f"{delay_s} seconds")
+    return spent.unionByName(timed, allowMissingColumns=True)
 
 
 def on_wall_clock(rows: DataFrame, markers: DataFrame, pane_s: int) -> DataFrame:
@@ -54,16 +58,12 @@ def on_wall_clock(rows: DataFrame, markers: DataFrame, pane_s: int) -> DataFrame
     end markers: one moves the watermark, and the other lies in the last pane that this closes.
     """
     now = F.unix_seconds(F.current_timestamp())
-    source = rows.sparkSession.readStream.format("rate-micro-batch")
-    ticks = source.load(rowsPerBatch=1, numPartitions=1).select(
+    ticks = heartbeat(rows.sparkSession).select(
         F.explode(F.array(F.timestamp_seconds(now), F.timestamp_seconds(now - pane_s - 1)))
     )
-    return watermarked(rows.withColumn("epoch_s", now), "epoch_s", 0, markers.union(ticks))
-
-
-def is_event() -> Column:
-    """True on the rows that are not markers."""
-    return F.unix_seconds(EVENT_TIME) <= LAST_S
+    timed = rows.withColumns({"epoch_s": now, EVENT_TIME: F.timestamp_seconds(now)})
+    # Spark counts a row exactly on the watermark as late, hence the extra second.
+    return timed.unionByName(markers.union(ticks), True).withWatermark(EVENT_TIME, "1 second")
 
 
 def tumbling(size_s: int, time: str = "epoch_s") -> list[Column]:

@@ -5,7 +5,7 @@ from shoppulse.operators.windows import Sliding
 from shoppulse.sources.feeds import BEHAVIOR
 from shoppulse.streaming.carry import Batch
 from shoppulse.streaming.job import Source, StreamJob
-from shoppulse.streaming.ordered import in_closing_windows
+from shoppulse.streaming.windowed import in_closing_windows
 
 
 def hot_items(

@@ -10,11 +10,12 @@ from functools import partial, reduce
 from itertools import chain
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from shoppulse.functions.fields import present
+from shoppulse.functions.time import HOUR
 from shoppulse.operators.arrival import END_OF_TIME
 from shoppulse.session import is_one_machine, settings
 from shoppulse.sinks.folders import Folder
@@ -23,8 +24,10 @@ from shoppulse.sources.csv_lines import CSV_FEEDS
 from shoppulse.sources.feeds import ACCESS_LOG, Feed
 from shoppulse.sources.text_files import with_origin
 from shoppulse.streaming import clock
-from shoppulse.streaming.landing import FAULT_COLUMNS, admit_events, land_lines, read_landed
-from shoppulse.streaming.memory import Memory
+from shoppulse.streaming.carry import Handovers
+from shoppulse.streaming.feedback import Feedback
+from shoppulse.streaming.frontier import Frontiers
+from shoppulse.streaming.landing import FAULT_COLUMNS, land_lines, read_landed
 
 log = logging.getLogger(__name__)
 
@@ -35,8 +38,9 @@ STREAM_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# This spreads a hot user's sessions, but would merge a late event into one before it is judged.
+MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 # On one machine, Spark's usual checkpoint writer starts a process for every file that it renames,
 # and its usual 200 partitions would each open a state store.
 ONE_MACHINE_DEFAULTS = {
@@ -50,17 +54,14 @@ ONE_MACHINE_DEFAULTS = {
 SOURCE_FORMATS = ("parquet", "text")
 # The maximum delay of a job that starts by following its input and is given none.
 FOLLOW_DELAY_S = 60
+# The name of a job's one query that keeps time and state.
+STEP_QUERY = "step"
 
 _DELAY_NOTE = "delay.json"
 _END_NOTE = "markers.txt"
 _RULES_NOTE = "rules.txt"
 
 
-def _query_settings(spark: SparkSession) -> dict[str, str]:
-    defaults = STREAM_DEFAULTS | (ONE_MACHINE_DEFAULTS if is_one_machine(spark) else {})
-    return {key: spark.conf.get(key, value) for key, value in defaults.items()}
-
-
 class Mode(StrEnum):
     """How a run of a job ends."""
 
@@ -85,6 +86,17 @@ class Source:
             raise ValueError(f"a source's format is one of {SOURCE_FORMATS}, got {self.format!r}")
 
 
+@dataclass(frozen=True)
+class BatchTimes:
+    """The times that Spark fixes for a micro-batch and keeps for its retries, in epoch seconds."""
+
+    now: int
+    watermark: int
+    """Windows that end by this time close in this micro-batch."""
+    late_through: int
+    """Windows that end by this time had closed before, and Spark drops their events."""
+
+
 class StreamJob:
     """A set of streaming queries that share an output folder and run together.
 
@@ -97,6 +109,10 @@ class StreamJob:
     its input takes `FOLLOW_DELAY_S`. For any other, no event is ever too late, and results that
     depend on event time are written when the input finishes.
 
+    Under a delay, `max_lead_s` guards the job's clock against wrong dates. An event that far ahead
+    of the cluster's clock goes to the output `too_early`. A few that are so far ahead only of their
+    feed count in their own windows, and do not close anyone else's.
+
     Callers use `run` and `result`. The other methods serve the functions that define jobs.
     """
 
@@ -107,23 +123,30 @@ class StreamJob:
         mode: Mode = Mode.FINISH,
         max_delay_s: int | None = None,
         trigger_s: int = 10,
+        max_lead_s: int = HOUR,
     ) -> None:
+        if min(max_delay_s or 0, max_lead_s) < 0:
+            raise ValueError(f"delay and lead cannot be negative, got {max_delay_s}, {max_lead_s}")
         self.spark = spark
         self.output = Folder(spark, output)
         self.checkpoint = self.output / "checkpoint"
-        self.mode = Mode(mode)
-        self.too_late = AppendTable(self.output / "too_late")
-        self.memory_changes = self.checkpoint / "memory"
-        self.trigger_s = trigger_s
-        if max_delay_s is not None and max_delay_s < 0:
-            raise ValueError(f"the maximum delay cannot be negative, got {max_delay_s}")
         if self.output.names() and not self.checkpoint.exists():
             raise FileExistsError(f"{output} holds data but no checkpoint; use a new folder")
+        self.mode = Mode(mode)
+        self.trigger_s = trigger_s
+        self.max_lead_s = max_lead_s
         self._end = self.checkpoint / "end-of-input"
         self._end.create()
         self.max_delay_s = self._delay_to_use(max_delay_s)
+        self.can_meet_late_events = self.max_delay_s is not None or self._has_ended()
+        self.too_late = AppendTable(self.output / "too_late")
+        self.too_early = AppendTable(self.output / "too_early")
+        self.handovers = Handovers(self.checkpoint / "carried", self.output)
+        self.frontiers = Frontiers(self.checkpoint / "frontiers", max_lead_s)
+        self._feedback = self.checkpoint / "feedback"
+        self.memory_changes = Feedback(self._feedback / "memory")
+        self._ticks = Feedback(self._feedback / "ticks")
         self._landings: list[DataStreamWriter] = []
-        self._admissions: list[DataStreamWriter] = []
         self._writers: list[DataStreamWriter] = []
 
     def run(self, define: Callable[..., None], *sources: Source, **parameters: object) -> Self:
@@ -168,38 +191,41 @@ class StreamJob:
 
     def end_markers(self) -> DataFrame:
         """A stream that stays empty until the input has finished."""
-        return clock.read_markers(self.spark, self._end.path)
+        return clock.as_ticks(self.spark.readStream.text(self._end.path))
 
-    def with_end(self, rows: DataFrame, time: str) -> DataFrame:
+    def with_end(self, rows: DataFrame, time: Column | str) -> DataFrame:
         """Add `_time`, and otherwise empty rows at the end of time once the input has finished."""
         end = self.end_markers().select(F.lit(END_OF_TIME).alias("_time"))
-        return rows.withColumn("_time", F.col(time)).unionByName(end, allowMissingColumns=True)
-
-    def on_event_time(self, rows: DataFrame, size_s: int = 1, shift_s: int = 0) -> DataFrame:
-        """Add `epoch_s + shift_s` as a watermarked `event_time` that ends with the input.
-
-        Spark would drop late events without a trace. So under a maximum delay, a first stage moves
-        those whose tumbling window of `size_s` has closed to `too_late`.
-
-        Apply filters first: Catalyst would push a later one down, where it stops the end markers.
-        """
-        if self.max_delay_s is not None:
-            admitted = self.checkpoint / "admitted"
-            admit = partial(admit_events, admitted, self.too_late, size_s, self.max_delay_s)
-            arrivals = self._writer("admission", self.with_end(rows, "epoch_s"))
-            self._admissions.append(arrivals.foreachBatch(admit))
-            rows = read_landed(admitted, rows.schema)
-        time = F.col("epoch_s") + shift_s
-        timed = clock.watermarked(rows, time, self.max_delay_s, self.end_markers())
-        return timed.where(clock.is_event())
-
-    def with_memory(self, arrivals: DataFrame, memory: Memory) -> DataFrame:
-        """Add the memory's answers to a stream, unless all of the input comes in one batch."""
-        if self._has_ended() and not self.memory_changes.exists():
-            return arrivals
-        self.memory_changes.create()
-        answers = memory.answers(arrivals.where(present("seq")))
-        return arrivals.unionByName(answers, allowMissingColumns=True)
+        timed = rows.withColumn("_time", F.col(time) if isinstance(time, str) else time)
+        return timed.unionByName(end, allowMissingColumns=True)
+
+    def ticks(self) -> DataFrame:
+        """The stream of the times given to `tick`, and then of the end markers."""
+        return self.end_markers().union(clock.as_ticks(self._ticks.lines()))
+
+    def tick(self, time: int, batch_id: int) -> None:
+        """Move the watermark that `ticks` drives to `time`, from the second next micro-batch on."""
+        self._ticks.send_line(str(time), batch_id)
+
+    def batch_times(self, batch_id: int) -> BatchTimes:
+        """The times of a running micro-batch of `STEP_QUERY`, from the query's own offset log."""
+        offsets = self.checkpoint / f"query/{STEP_QUERY}/offsets"
+        own, last = (
+            json.loads(offsets.read_note(str(number)).splitlines()[1])
+            for number in (batch_id, max(batch_id - 1, 0))
+        )
+        times_ms = own["batchTimestampMs"], own["batchWatermarkMs"], last["batchWatermarkMs"]
+        return BatchTimes(*(time // 1000 for time in times_ms))
+
+    def is_too_early(self, time: Column, now: Column | int) -> Column:
+        """Whether a time is further ahead of the cluster's than the job allows. Never null."""
+        if self.max_delay_s is None:
+            return F.lit(False)
+        return (time > now + self.max_lead_s).eqNullSafe(True)
+
+    def is_single_batch(self) -> bool:
+        """Whether a job with a memory gets all its input at once, and so has nothing to recall."""
+        return self._has_ended() and not self.memory_changes.folder.exists()
 
     def refuse_if_never_due(self) -> None:
         """Stop a run in which results that wait for event time could never be written."""
@@ -214,10 +240,10 @@ class StreamJob:
         writer = self._writer(label, rows).format("parquet")
         self._writers.append(writer.option("path", (self.output / label).path))
 
-    def append_closed(self, label: str, rows: DataFrame) -> None:
-        """Write each row of an aggregation `on_event_time` once, when its window closes."""
-        self.refuse_if_never_due()
-        self.append(label, rows.drop("window", "session_window"))
+    def add_if_any(self, table: AppendTable, rows: DataFrame, count: int, batch_id: int) -> None:
+        """Add a micro-batch's `count` rows to an output, which gets no empty batch but a first."""
+        if count or not table.folder.batch_ids():
+            table.commit(rows if count else rows.limit(0), batch_id)
 
     def set_aside(self, feed: Feed, rows: DataFrame) -> None:
         """Keep unusable rows of a feed, which carry a `reason`, under `quarantine/<table>`."""
@@ -240,6 +266,8 @@ class StreamJob:
         adaptive = {key: self.spark.conf.get(key)}
 
         def handle_adaptively(batch: DataFrame, batch_id: int) -> None:
+            if name == STEP_QUERY:
+                self._retire_feedback(batch_id)
             with settings(batch.sparkSession, adaptive):
                 handle(batch, batch_id)
 
@@ -247,10 +275,19 @@ class StreamJob:
         self._writers.append(writer.foreachBatch(handle_adaptively))
 
     def _set_up(self, define: Callable, sources: tuple, parameters: dict) -> list[list]:
-        """The job's writers in three stages: landing text, admitting events, and all others."""
-        self._landings, self._admissions, self._writers = [], [], []
+        """The job's writers in two stages: those that land text, and all others."""
+        self._landings, self._writers = [], []
         define(self, *sources, **parameters)
-        return [self._landings, self._admissions, self._writers]
+        return [self._landings, self._writers]
+
+    def _retire_feedback(self, running_batch_id: int | None = None) -> None:
+        for feedback in (self.memory_changes, self._ticks):
+            feedback.retire(running_batch_id)
+
+    def _query_settings(self) -> dict[str, str]:
+        defaults = STREAM_DEFAULTS | (ONE_MACHINE_DEFAULTS if is_one_machine(self.spark) else {})
+        chosen = {key: self.spark.conf.get(key, value) for key, value in defaults.items()}
+        return chosen | {MERGE_SESSIONS_EARLY: str(self.max_delay_s is None)}
 
     def _delay_to_use(self, given: int | None) -> int | None:
         first = FOLLOW_DELAY_S if given is None and self.mode is Mode.FOLLOW else given
@@ -300,9 +337,10 @@ class StreamJob:
         return rows.writeStream.option("checkpointLocation", f"{self.checkpoint.path}/query/{name}")
 
     def _catch_up(self, writers: Iterable[DataStreamWriter]) -> None:
-        # `availableNow` lists the files just once, and so would miss changes to the memory.
-        if self.memory_changes.exists():
+        # `availableNow` lists the files just once, and so would miss what a query feeds back.
+        if self._feedback.exists():
             self._run_together(writers, _drain_all, processingTime="0 seconds")
+            self._retire_feedback()
         else:
             self._run_together(writers, _await_all, availableNow=True)
 
@@ -314,7 +352,7 @@ class StreamJob:
     ) -> None:
         queries: list[StreamingQuery] = []
         try:
-            with settings(self.spark, _query_settings(self.spark)):
+            with settings(self.spark, self._query_settings()):
                 for writer in writers:
                     queries.append(writer.trigger(**trigger).start())
             wait(queries)

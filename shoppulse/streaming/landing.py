@@ -1,17 +1,13 @@
-"""First stages that prepare each micro-batch as Parquet, which the job proper then streams.
+"""A first stage for text files: it numbers their lines, which a streaming plan cannot do.
 
-They do what a streaming plan cannot: number the lines of text files, and tell which events a
-watermark would drop.
+Each micro-batch is stored as Parquet, and the job proper streams that.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shoppulse.functions.fields import present
-from shoppulse.functions.time import window_end
-from shoppulse.operators.arrival import START_OF_TIME
-from shoppulse.session import cached, caching
+from shoppulse.session import caching
 from shoppulse.sinks.folders import Folder
 from shoppulse.sinks.tables import AppendTable
 from shoppulse.sources.csv_lines import parse_csv
@@ -34,27 +30,7 @@ def land_lines(folder: Folder, feed: Feed, lines: DataFrame, batch_id: int) -> N
         table.commit(rows.drop("line_no"), batch_id, mark=first_seq + lines.count())
 
 
-def admit_events(
-    folder: Folder,
-    too_late: AppendTable,
-    size_s: int,
-    max_delay_s: int,
-    arrived: DataFrame,
-    batch_id: int,
-) -> None:
-    """Store the events whose tumbling window the earlier micro-batches have left open."""
-    table = AppendTable(folder)
-    mark = table.mark_before(batch_id)
-    reached = START_OF_TIME if mark is None else mark
-    is_late = window_end("epoch_s", size_s) <= reached - max_delay_s
-    with cached(arrived):
-        newest = arrived.agg(F.greatest(F.max("_time"), F.lit(reached))).first()[0]
-        events = arrived.where(present("epoch_s")).drop("_time")
-        too_late.commit(events.where(is_late), batch_id)
-        table.commit(events.where(~is_late), batch_id, mark=newest)
-
-
-def read_landed(folder: Folder, schema: str | StructType) -> DataFrame:
-    """The stream of rows that a first stage stores. A batch arrives whole."""
+def read_landed(folder: Folder, schema: str) -> DataFrame:
+    """The stream of rows that `land_lines` stores. A batch arrives whole."""
     folder.create()
     return folder.spark.readStream.schema(schema).parquet(folder.path, recursiveFileLookup=True)

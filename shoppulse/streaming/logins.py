@@ -1,21 +1,25 @@
 """Streaming jobs that alert on failed sign-ins. Each writes an alert once, to `alerts`."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.analytics import logins as rules
 from shoppulse.analytics.logins import ARRIVAL_ORDER, EVENT_ORDER, FAIL
 from shoppulse.functions.fields import filled, holds
-from shoppulse.functions.time import HOUR
+from shoppulse.functions.time import HOUR, window_end
 from shoppulse.operators.arrival import with_time_reached
 from shoppulse.operators.joins import lookup_join
 from shoppulse.operators.ranking import top_n
+from shoppulse.session import storing
 from shoppulse.sources.feeds import LOGINS
 from shoppulse.streaming import clock
 from shoppulse.streaming.carry import Batch
 from shoppulse.streaming.job import Source, StreamJob
 from shoppulse.streaming.memory import Memory
 from shoppulse.streaming.ordered import in_arrival_order, in_time_order
+from shoppulse.streaming.windowed import append_tumbling
 
 
 def _attempts(job: StreamJob, logins: Source) -> DataFrame:
@@ -29,7 +33,11 @@ def login_fail_bursts(
 
     def detect(batch: Batch) -> None:
         attempts = batch.resume("attempts", batch.rows)
-        periods = batch.cache(rules.login_fail_bursts(attempts, period_s, 1, reuse=batch.cache))
+        with storing() as store:
+            periods = rules.login_fail_bursts(attempts, period_s, 1, batch.cache, store)
+            settle(batch, attempts, batch.cache(periods))
+
+    def settle(batch: Batch, attempts: DataFrame, periods: DataFrame) -> None:
         is_open = F.col("first_ts") + period_s > batch.until
         batch.append("alerts", periods.where(~is_open & (F.col("cnt") >= min_fails)))
 
@@ -42,14 +50,30 @@ def login_fail_bursts(
     in_time_order(job, [_attempts(job, logins)], detect)
 
 
-def login_fail_pairs(job: StreamJob, logins: Source, *, max_gap_s: int = 2) -> None:
-    """Alert at once when a failure arrives right after another, at most `max_gap_s` later."""
-    latest = Memory(job.memory_changes, ["user_id"], "seq long, event_type string, epoch_s long")
+def login_fail_pairs(
+    job: StreamJob, logins: Source, *, max_gap_s: int = 2, keep_s: int | None = None
+) -> None:
+    """Alert at once when a failure arrives right after another, at most `max_gap_s` later.
+
+    An older failure that arrives next alerts too, so by default every account is remembered. With
+    `keep_s`, an attempt is forgotten when the feed is two to three times that far past it. Attempts
+    more than `keep_s` apart may then not be seen as adjacent.
+    """
+    latest = Memory(job, ["user_id"], "seq long, event_type string, epoch_s long")
+    if keep_s is not None:
+        if keep_s < max_gap_s:
+            raise ValueError(f"attempts must be kept for at least the gap, got {keep_s}")
+        expiry = window_end("epoch_s", keep_s) + 2 * keep_s
+        latest = replace(latest, expiry=expiry, also_ask_s=(-keep_s, keep_s))
+
+    def last_arrivals(attempts: DataFrame) -> DataFrame:
+        return top_n(attempts, ["user_id"], [F.desc("seq")], 1).drop("rank")
 
     def detect(batch: Batch) -> None:
-        attempts = batch.rows.unionByName(batch.recalled)
+        recalled = batch.recalled if keep_s is None else batch.cache(last_arrivals(batch.recalled))
+        attempts = batch.rows.unionByName(recalled)
         batch.append("alerts", rules.login_fail_pairs(attempts, max_gap_s, ARRIVAL_ORDER))
-        latest.write(batch, top_n(batch.rows, ["user_id"], [F.desc("seq")], 1).drop("rank"))
+        latest.write(batch, last_arrivals(batch.rows))
 
     in_arrival_order(job, _attempts(job, logins), detect, memory=latest)
 
@@ -94,22 +118,21 @@ def login_spraying_addresses(
     """Alert on addresses that fail to sign in to many different accounts in a tumbling window."""
     attempts = job.read(LOGINS, logins, needed=["user_id", "ip", "epoch_s"]).where(filled("ip"))
     fail_time = F.when(holds("event_type", FAIL), F.col("epoch_s"))
-    addresses = (
-        job.on_event_time(attempts, size_s)
-        .groupBy("ip", *clock.tumbling(size_s), "user_id")
-        .agg(
+
+    def spraying(timed: DataFrame) -> DataFrame:
+        accounts = timed.groupBy("ip", *clock.tumbling(size_s), "user_id").agg(
             F.count(fail_time).alias("fail_cnt"),
             F.count("*").alias("attempt_cnt"),
             F.min(fail_time).alias("first_ts"),
             F.max(fail_time).alias("last_ts"),
         )
-        .groupBy("ip", "window", "window_end")
-        .agg(
+        addresses = accounts.groupBy("ip", "window", "window_end").agg(
             F.count("first_ts").alias("account_cnt"),
             F.sum("fail_cnt").alias("fail_cnt"),
             F.sum("attempt_cnt").alias("attempt_cnt"),
             F.min("first_ts").alias("first_ts"),
             F.max("last_ts").alias("last_ts"),
         )
-    )
-    job.append_closed("alerts", addresses.where(F.col("account_cnt") >= min_accounts))
+        return addresses.where(F.col("account_cnt") >= min_accounts)
+
+    append_tumbling(job, "alerts", attempts, size_s, spraying)

@@ -9,14 +9,14 @@ from shoppulse.analytics.marketing import (
     check_market_events,
     filter_not_uninstall,
 )
-from shoppulse.functions.time import DAY, day_start, floor_div, local_day
+from shoppulse.functions.time import DAY, day_start, floor_div
 from shoppulse.operators.windows import Sliding
 from shoppulse.sources.feeds import AD_CLICKS, MARKET_EVENTS
-from shoppulse.streaming import clock
 from shoppulse.streaming.carry import Batch, Step
 from shoppulse.streaming.job import Source, StreamJob
 from shoppulse.streaming.memory import Memory
-from shoppulse.streaming.ordered import in_closing_windows, in_time_order, in_wall_clock_windows
+from shoppulse.streaming.ordered import in_time_order
+from shoppulse.streaming.windowed import in_closing_windows, in_wall_clock_windows
 
 
 def ingest_market_events(job: StreamJob, events: Source) -> None:
@@ -67,14 +67,11 @@ def province_ad_clicks(
     Writes a window's rows to `counts` when it closes, and one row per user, ad and day to
     `blacklist` at the first dropped click.
     """
-    midnight = F.timestamp_seconds(clock.within_range(day_start("epoch_s", cap.zone)))
-    day = [local_day("epoch_s", cap.zone), midnight.alias("midnight")]
-    keep_s = 2 * DAY + (job.max_delay_s or 0)
-    tallies = Memory(job.memory_changes, ["user_id", "ad_id", *day], "tally long", keep_s)
-    key = [*CLICK_KEY, "midnight"]
+    key = ["user_id", "ad_id", "midnight"]
+    tallies = Memory(job, key, "tally long", expiry=F.col("midnight") + DAY)
 
     def count(batch: Batch) -> None:
-        leading = leading_clicks(batch.rows, cap).withColumn("midnight", midnight)
+        leading = leading_clicks(batch.rows, cap)
         numbered = batch.cache(
             leading.join(batch.recalled, key, "left").withColumn(
                 "tally", F.col("rank") + F.coalesce("tally", F.lit(0))
@@ -89,4 +86,5 @@ def province_ad_clicks(
         tallies.write(batch, numbered.groupBy(*key).agg(F.max("tally").alias("tally")))
 
     usable = job.read(AD_CLICKS, clicks, needed=["user_id", "ad_id", "epoch_s"])
-    in_time_order(job, [usable.drop("city")], count, memory=tallies)
+    dated = usable.drop("city").withColumn("midnight", day_start("epoch_s", cap.zone))
+    in_time_order(job, [dated], count, memory=tallies)

@@ -2,7 +2,7 @@
 
 A streaming aggregation hands on a key's state only after it has merged the new rows into it, but a
 step needs the value from before them. So events only *ask* for their key, with a null value. The
-step writes the values that it has changed to a folder, which the same query reads in its next
+step sends the values that it has changed back to the same query, which reads them in its next
 micro-batch. An ordinary `max` in update mode keeps them, and adds up the requests of a hot key
 before the shuffle.
 """
@@ -14,46 +14,50 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.operators.arrival import END_OF_TIME
-from shoppulse.sinks.folders import Folder
-from shoppulse.sinks.tables import AppendTable
+from shoppulse.streaming import clock
 from shoppulse.streaming.carry import Batch
+from shoppulse.streaming.job import StreamJob
 
 RECALLED = "_recalled"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Memory:
-    """The greatest value that earlier micro-batches have written for each key."""
+    """The greatest value that earlier micro-batches of a job have written for each key."""
 
-    changes: Folder
-    """The table to which the step writes changed keys and their values."""
-    keys: Sequence[Column | str]
-    """The key that an event asks for."""
+    job: StreamJob
+    keys: Sequence[str]
+    """The columns of an event that name its key."""
     values: str
     """The value's columns and types, the most significant first."""
-    keep_s: int | None = None
-    """If given, the last key is a timestamp, and keys this far behind the newest are dropped."""
+    expiry: Column | None = None
+    """If given, the event time at which Spark drops a value. It is computed alike from an event and
+    from a key with its value, and an event recalls only the values that expire when it would."""
+    also_ask_s: Sequence[int] = ()
+    """An event also recalls the values that expire this much later. A key may then have several."""
 
     def write(self, batch: Batch, changed: DataFrame) -> None:
         """Give keys a new value from the next micro-batch on, if there can be one."""
         # Even an empty file would start another micro-batch.
         if batch.until != END_OF_TIME and not batch.cache(changed).isEmpty():
-            AppendTable(self.changes).commit(changed, batch.id)
+            self.job.memory_changes.send_rows(changed, batch.id)
 
     def answers(self, events: DataFrame) -> DataFrame:
         """A stream with the value, as `RECALLED`, of each key that is asked for or has changed."""
-        asked = self._requests(events)
-        keys, values = asked.columns[: len(self.keys)], asked.columns[len(self.keys) :]
-        self.changes.create()
-        reader = events.sparkSession.readStream.schema(asked.schema)
-        told = reader.parquet(self.changes.path, recursiveFileLookup=True)
-        both = told.select(*keys, F.struct(*values).alias("_value")).unionByName(
-            asked.select(*keys), allowMissingColumns=True
-        )
-        if self.keep_s is not None:
-            both = both.withWatermark(keys[-1], f"{self.keep_s} seconds")
-        known = both.groupBy(*keys).agg(F.max("_value").alias("_value")).where("_value IS NOT NULL")
-        return known.select(F.struct(*keys, "_value.*").alias(RECALLED))
+        entries = self._requests(events)
+        told = self.job.memory_changes.rows(entries.schema)
+        told = told.withColumn("_value", F.struct(*entries.drop(*self.keys).columns))
+        group = list(self.keys)
+        if self.expiry is None:
+            both = told.unionByName(events.select(*self.keys), allowMissingColumns=True)
+        else:
+            expiries = F.explode(F.array(*(self.expiry + later for later in (0, *self.also_ask_s))))
+            asked = events.select(*self.keys, expiries.alias("_expiry"))
+            both = told.withColumn("_expiry", self.expiry).unionByName(asked, True)
+            both = clock.driven_by(self.job.ticks(), both, "_expiry")
+            group.append(clock.EVENT_TIME)
+        known = both.groupBy(group).agg(F.max("_value").alias("_value")).where("_value IS NOT NULL")
+        return known.select(F.struct(*self.keys, "_value.*").alias(RECALLED))
 
     def recalled(self, arrived: DataFrame) -> DataFrame:
         """The keys and values among a micro-batch's rows; none if it has no `answers`."""

@@ -1,6 +1,6 @@
 """Run batch rules incrementally, on micro-batches that come in a known order.
 
-Streams support neither rankings nor window functions. So those rules (top-n, failure runs,
+Streams support no window functions. So the rules that need order (failure runs, sequences,
 deadlines, matching, caps) exist once, as DataFrame functions that split hot keys, and a streaming
 job applies them in a *step* under `foreachBatch`: it adds the few rows carried from the batch
 before, runs the rule, writes what is settled and carries what is still open. Nothing is gathered
@@ -12,102 +12,88 @@ from contextlib import nullcontext
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.functions.fields import present
-from shoppulse.operators.arrival import END_OF_TIME, START_OF_TIME
+from shoppulse.operators.arrival import END_OF_TIME
 from shoppulse.operators.joins import lookup_join
-from shoppulse.operators.windows import Sliding
 from shoppulse.session import cached
 from shoppulse.sinks.tables import AppendTable
 from shoppulse.streaming import clock
-from shoppulse.streaming.carry import Batch, Handover, Handovers, Step
-from shoppulse.streaming.job import StreamJob
+from shoppulse.streaming.carry import Batch, Handover, Step
+from shoppulse.streaming.frontier import summarize, time_reached
+from shoppulse.streaming.job import STEP_QUERY, StreamJob
 from shoppulse.streaming.memory import RECALLED, Memory
 
 
-def in_closing_windows(
-    job: StreamJob, rows: DataFrame, keys: Sequence[str], windows: Sliding, step: Step
-) -> None:
-    """Call `step` with spans of `cnt` per key, cut down to the windows that have just closed.
-
-    Open windows are carried as one count per key and slide, not per key and overlapping window.
-    """
-
-    def count(batch: Batch) -> None:
-        spans = windows.spans(batch.rows, keys, "epoch_s", cnt=F.count("*"))
-        step(replace(batch, rows=batch.closed_spans(spans, windows)))
-
-    in_time_order(job, [rows.select("seq", *keys, "epoch_s")], count, stops=windows)
-
-
-def in_wall_clock_windows(
-    job: StreamJob, rows: DataFrame, keys: Sequence[str], windows: Sliding, step: Step
-) -> None:
-    """Like `in_closing_windows`, with each row timed by the cluster's clock as it is read."""
-    handovers = _handovers(job)
-
-    def close_windows(batch: Batch) -> None:
-        step(replace(batch, rows=batch.closed_spans(batch.rows, windows)))
-
-    def handle(closed_panes: DataFrame, batch_id: int) -> None:
-        with cached(closed_panes):
-            closed_at = closed_panes.agg(F.max(F.unix_seconds("window.end"))).first()[0]
-            if closed_at is None:
-                return
-            with_events = closed_panes.where("window_end IS NOT NULL").drop("window")
-            until = END_OF_TIME if closed_at > clock.END_S else closed_at - 1
-            with handovers.turn(batch_id) as turn:
-                turn.advance(close_windows, windows.from_panes(with_events), until)
-
-    timed = clock.on_wall_clock(rows, job.end_markers(), windows.pane_s)
-    panes = timed.groupBy(*keys, *clock.tumbling(windows.pane_s)).agg(F.count("*").alias("cnt"))
-    job.for_each_batch("step", panes, handle)
-
-
 def in_time_order(
     job: StreamJob,
     streams: Sequence[DataFrame],
     step: Step,
-    stops: Sliding = Sliding(1, 1),
     memory: Memory | None = None,
     cache: bool = False,
+    idle_s: int | None = None,
 ) -> None:
     """Call `step` with batches that hold exactly the events with `since < epoch_s <= until`.
 
-    Time advances to the job's maximum delay behind the slowest stream, and only to the last second
-    of a window of `stops`. Newer events wait in Parquet files, written once, which costs far less
-    per event than the state store. Events older than a time already passed go to the output
-    `too_late`. `cache` suits a step that reads its rows many times.
+    Time advances to the job's maximum delay behind the frontier of the slowest stream. A stream
+    that has brought nothing for `idle_s` seconds holds it back no longer. Newer events wait in
+    Parquet files, written once, which costs far less per event than the state store. Events older
+    than a time already passed go to the output `too_late`, and those dated ahead of the cluster's
+    clock to `too_early`. `cache` suits a step that reads its rows many times.
     """
     job.refuse_if_never_due()
+    if idle_s is not None and (idle_s < 1 or job.max_delay_s is None or memory):
+        raise ValueError("an idle time is positive, and needs a maximum delay and no memory")
+    time = F.col("epoch_s")
 
     def take_turn(turn: Handover, arrived: DataFrame, batch_id: int) -> None:
-        events, time = arrived.select(*streams[0].columns), F.col("epoch_s")
-        newest = _newest_times(arrived, turn.before.newest or [START_OF_TIME] * len(streams))
-        turn.note(newest=newest)
-        since = turn.before.time
-        until = max(since, _complete_through(min(newest), job.max_delay_s, stops))
-        if since != START_OF_TIME:
-            job.too_late.commit(events.where(time <= since), batch_id)
-        if until != END_OF_TIME:
-            turn.hold(events.where(time > until), released_by=max(newest))
+        since, now = turn.before.time, job.batch_times(batch_id).now
+        is_early = job.is_too_early(time, now)
+        is_late = (time <= since) & ~is_early
+        feeds = range(0 if job.max_delay_s is None else len(streams))
+        has_ended, late, early, last, *summaries = arrived.agg(
+            F.bool_or(_is_end()),
+            F.count_if(is_late),
+            F.count_if(is_early),
+            F.max(F.when(~is_early, time)),
+            *(summarize(F.when((F.col("_stream") == feed) & ~is_early, time)) for feed in feeds),
+        ).first()
+        until = END_OF_TIME if has_ended else since
+        if summaries:
+            frontiers = job.frontiers.advance(batch_id, summaries, now)[1]
+            until = max(until, time_reached(frontiers, now, idle_s) - job.max_delay_s - 1)
+
+        events = arrived.select(*streams[0].columns)
+        if job.can_meet_late_events:
+            job.add_if_any(job.too_late, events.where(is_late), late, batch_id)
+            job.add_if_any(job.too_early, events.where(is_early), early, batch_id)
+        if since == END_OF_TIME:
+            return
+        events = events.where(~is_early)
+        if last is not None and last > until:
+            turn.hold(events.where(time > until), released_by=last)
         pending = turn.with_held(events)
         due = pending.where(time.between(since + 1, until))
         if memory and (until > since or RECALLED in arrived.columns):
             waiting = pending.where(time > until).select(*memory.keys)
             turn.advance(_recalling(step, memory.recalled(arrived), waiting), due, until)
+            if memory.expiry is not None and since < until != END_OF_TIME:
+                job.tick(until, batch_id)
         elif until > since:
             turn.advance(step, due, until)
 
-    tagged = (
-        job.with_end(rows, "epoch_s").withColumn("_stream", F.lit(number))
-        for number, rows in enumerate(streams)
-    )
+    tagged = (rows.withColumn("_stream", F.lit(number)) for number, rows in enumerate(streams))
+    arrivals = job.with_end(reduce(DataFrame.unionByName, tagged), time)
+    if idle_s is not None:
+        arrivals = arrivals.unionByName(clock.heartbeat(job.spark).select(), True)
     # Without a maximum delay the step runs just once, and so has nothing to recall.
-    needed = None if job.max_delay_s is None else memory
-    _in_turns(job, reduce(DataFrame.unionByName, tagged), take_turn, needed, cache)
+    _in_turns(job, arrivals, take_turn, None if job.max_delay_s is None else memory, cache)
+
+
+def _is_end() -> Column:
+    return ~present("seq") & (F.col("_time") == END_OF_TIME)
 
 
 def _recalling(step: Step, recalled: DataFrame, waiting: DataFrame) -> Step:
@@ -128,15 +114,16 @@ def in_arrival_order(
     job: StreamJob,
     rows: DataFrame,
     step: Step,
-    time: str = "epoch_s",
+    time: Column | str = "epoch_s",
     memory: Memory | None = None,
     cache: bool = False,
 ) -> None:
     """Call `step` with rows as soon as they arrive; `until` is the greatest `time` seen so far.
 
     The order of rows within a micro-batch does not matter. Rows whose `seq` an earlier micro-batch
-    has passed go to the output `out_of_order`. `cache` suits rows that are costly to compute, such
-    as parsed lines.
+    has passed go to the output `out_of_order`. If the memory expires, it does so by the feed's
+    frontier, and rows that would need an expired value go to `too_late`. `cache` suits rows that
+    are costly to compute, such as parsed lines.
     """
 
     def take_turn(turn: Handover, arrived: DataFrame, batch_id: int) -> None:
@@ -156,6 +143,8 @@ def in_arrival_order(
             strays = events.where(is_passed).withColumn("reason", F.lit(f"came_after_seq_{seen}"))
             AppendTable(job.output / "out_of_order").commit(strays, batch_id)
             events = events.where(~is_passed)
+        if last != seen and memory and memory.expiry is not None:
+            events = _expire(job, events, time, memory.expiry, batch_id)
         if last != seen or newest == END_OF_TIME:
             recalled = memory and memory.recalled(arrived)
             turn.advance(lambda batch: step(replace(batch, recalled=recalled)), events, newest)
@@ -163,6 +152,19 @@ def in_arrival_order(
     _in_turns(job, job.with_end(rows, time), take_turn, memory, cache)
 
 
+def _expire(
+    job: StreamJob, events: DataFrame, time: Column | str, expiry: Column, batch_id: int
+) -> DataFrame:
+    """Move the memory's watermark on, and keep the events whose values it has not yet passed."""
+    summaries, now = events.agg(summarize(time)).first(), job.batch_times(batch_id).now
+    (before,), (after,) = job.frontiers.advance(batch_id, summaries, now)
+    if after.time > before.time:
+        job.tick(after.time, batch_id)
+    forgotten = events.where(expiry <= before.time)
+    job.add_if_any(job.too_late, forgotten, forgotten.count(), batch_id)
+    return events.where(expiry > before.time)
+
+
 def _in_turns(
     job: StreamJob,
     arrivals: DataFrame,
@@ -170,36 +172,14 @@ def _in_turns(
     memory: Memory | None,
     cache: bool,
 ) -> None:
-    handovers = _handovers(job)
-    if memory:
-        arrivals = job.with_memory(arrivals, memory)
-    is_stateful = RECALLED in arrivals.columns
+    is_stateful = memory is not None and not job.is_single_batch()
+    if is_stateful:
+        answers = memory.answers(arrivals.where(present("seq")))
+        arrivals = arrivals.unionByName(answers, allowMissingColumns=True)
 
     def handle(arrived: DataFrame, batch_id: int) -> None:
         once = cached(arrived) if cache or is_stateful else nullcontext()
-        with once, handovers.turn(batch_id) as turn:
+        with once, job.handovers.turn(batch_id) as turn:
             take_turn(turn, arrived, batch_id)
 
-    job.for_each_batch("step", arrivals, handle, "update" if is_stateful else "append")
-
-
-def _handovers(job: StreamJob) -> Handovers:
-    return Handovers(job.checkpoint / "carried", job.output)
-
-
-def _newest_times(arrived: DataFrame, before: list[int]) -> list[int]:
-    newest = (
-        F.greatest(F.max(F.when(F.col("_stream") == number, F.col("_time"))), F.lit(time))
-        for number, time in enumerate(before)
-    )
-    return list(arrived.agg(*newest).first())
-
-
-def _complete_through(newest: int, max_delay_s: int | None, stops: Sliding) -> int:
-    """The last second of the last window for which no further event is expected."""
-    if newest == END_OF_TIME:
-        return END_OF_TIME
-    if max_delay_s is None:
-        return START_OF_TIME
-    reached = newest - max_delay_s
-    return reached - (reached - stops.size_s) % stops.slide_s - 1
+    job.for_each_batch(STEP_QUERY, arrivals, handle, "update" if is_stateful else "append")

@@ -1,4 +1,11 @@
-"""Streaming jobs for orders, payments and receipts."""
+"""Streaming jobs for orders, payments and receipts.
+
+A deadline passes when the feeds' own time does, so a silent feed holds it back. Given `idle_s`, a
+job stops waiting for a feed that has brought nothing for that many seconds. Should the feed come
+back with events from the time that has passed meanwhile, they go to the output `too_late`.
+"""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,11 +14,14 @@ from shoppulse.analytics import orders as order_rules
 from shoppulse.analytics import payments
 from shoppulse.analytics.orders import CREATE, PAY, PAY_WITHIN_S
 from shoppulse.analytics.payments import USUAL_WAITS, Waits
+from shoppulse.analytics.quality import SILENCE_S, feed_silences
 from shoppulse.functions.fields import filled, holds
+from shoppulse.operators.arrival import END_OF_TIME
 from shoppulse.sources.feeds import ORDERS, RECEIPTS
-from shoppulse.streaming.carry import Batch
+from shoppulse.streaming.carry import Batch, Step
 from shoppulse.streaming.job import Source, StreamJob
 from shoppulse.streaming.ordered import in_time_order
+from shoppulse.streaming.sequences import settling
 
 
 def _order_events(job: StreamJob, orders: Source) -> DataFrame:
@@ -22,29 +32,29 @@ def _creates_and_pays(job: StreamJob, orders: Source) -> DataFrame:
     return order_rules.creates_and_pays(_order_events(job, orders)).drop("tx_id")
 
 
-def order_timeouts(job: StreamJob, orders: Source, *, within_s: int = PAY_WITHIN_S) -> None:
+def _timing_out(within_s: int) -> Step:
+    pattern = order_rules.payment_pattern(within_s)
+
+    def write(batch: Batch, attempts: DataFrame) -> None:
+        batch.route(order_rules.as_outcomes(attempts), order_rules.OUTCOMES)
+
+    settle = settling(pattern, write)
+    return lambda batch: settle(replace(batch, rows=pattern.mark(batch.rows)))
+
+
+def order_timeouts(
+    job: StreamJob, orders: Source, *, within_s: int = PAY_WITHIN_S, idle_s: int | None = None
+) -> None:
     """Tell for every order creation whether a payment followed in under `within_s`.
 
     Writes each creation to `payed` or, once its deadline has passed, to `timeout`.
     """
-
-    def decide(batch: Batch) -> None:
-        events = batch.resume("open", batch.rows)
-        outcomes = batch.cache(order_rules.order_outcomes(events, within_s))
-        is_open = F.col("pay_ts").isNull() & (F.col("deadline") > batch.until)
-        batch.route(outcomes.where(~is_open), order_rules.OUTCOMES)
-        creates = outcomes.where(is_open).select(
-            F.col("create_seq").alias("seq"),
-            "order_id",
-            F.lit(CREATE).alias("event_type"),
-            F.col("create_ts").alias("epoch_s"),
-        )
-        batch.carry("open", creates)
-
-    in_time_order(job, [_creates_and_pays(job, orders)], decide)
+    in_time_order(job, [_creates_and_pays(job, orders)], _timing_out(within_s), idle_s=idle_s)
 
 
-def order_payment_status(job: StreamJob, orders: Source, *, within_s: int = PAY_WITHIN_S) -> None:
+def order_payment_status(
+    job: StreamJob, orders: Source, *, within_s: int = PAY_WITHIN_S, idle_s: int | None = None
+) -> None:
     """Report orders paid in time, orders that expired, and payments that found no open order.
 
     Writes them to `payed`, `pay timeout` and `payed timeout`.
@@ -64,7 +74,7 @@ def order_payment_status(job: StreamJob, orders: Source, *, within_s: int = PAY_
         )
         batch.carry("open", creates)
 
-    in_time_order(job, [_creates_and_pays(job, orders)], decide)
+    in_time_order(job, [_creates_and_pays(job, orders)], decide, idle_s=idle_s)
 
 
 def order_state(job: StreamJob, orders: Source) -> None:
@@ -112,14 +122,7 @@ def pay_receipt_join(
     in_time_order(job, _ledger_sides(job, orders, receipts), join)
 
 
-def reconcile_payments(
-    job: StreamJob, orders: Source, receipts: Source, *, waits: Waits = USUAL_WAITS
-) -> None:
-    """Match payments and receipts one to one, and report what is left over on either side.
-
-    Writes them to `payAndReceipt`, `payButNoReceipt` and `receiptButNoPay`.
-    """
-
+def _reconciling(waits: Waits) -> Step:
     def match(batch: Batch) -> None:
         matched = batch.cache(payments.match_entries(batch.resume("waiting", batch.rows), waits))
         is_waiting = F.col("partner").isNull() & F.col("is_last") & (waits.expiry > batch.until)
@@ -127,4 +130,65 @@ def reconcile_payments(
         batch.route(settled, payments.RECONCILIATION_STATUSES)
         batch.carry("waiting", matched.where(is_waiting).select(*payments.LEDGER_COLUMNS))
 
-    in_time_order(job, _ledger_sides(job, orders, receipts), match, cache=True)
+    return match
+
+
+def reconcile_payments(
+    job: StreamJob,
+    orders: Source,
+    receipts: Source,
+    *,
+    waits: Waits = USUAL_WAITS,
+    idle_s: int | None = None,
+) -> None:
+    """Match payments and receipts one to one, and report what is left over on either side.
+
+    Writes them to `payAndReceipt`, `payButNoReceipt` and `receiptButNoPay`.
+    """
+    sides = _ledger_sides(job, orders, receipts)
+    in_time_order(job, sides, _reconciling(waits), cache=True, idle_s=idle_s)
+
+
+def watch_order_feeds(
+    job: StreamJob,
+    orders: Source,
+    receipts: Source,
+    *,
+    silence_s: int = SILENCE_S,
+    within_s: int = PAY_WITHIN_S,
+    waits: Waits = USUAL_WAITS,
+    idle_s: int | None = None,
+) -> None:
+    """Alert when orders or receipts fall silent or resume, and settle deadlines on the same clock.
+
+    Writes `(feed, kind, ts, last_heard_ts)` to `feed_alerts` when a feed has had no event for over
+    `silence_s` and when it has one again. The other outputs are those of `order_timeouts` and
+    `reconcile_payments`. Without `idle_s`, a silence is reported only once it is over.
+    """
+    time_out, reconcile = _timing_out(within_s), _reconciling(waits)
+
+    def watch(batch: Batch) -> None:
+        heard = batch.resume("heard", batch.rows.select("feed", "epoch_s"))
+        latest = batch.cache(heard.groupBy("feed").agg(F.max("epoch_s").alias("epoch_s")))
+        batch.carry("heard", latest)
+        # The end of the input is no silence.
+        through = latest.agg(F.max("epoch_s")).first()[0] if batch.until == END_OF_TIME else None
+        alerts = feed_silences(heard, batch.until if through is None else through, silence_s)
+        batch.append("feed_alerts", alerts.where(F.col("ts") > batch.since))
+
+        placed, received = (batch.rows.where(holds("feed", feed.table)) for feed in sources)
+        time_out(replace(batch, rows=placed))
+        reconcile(replace(batch, rows=payments.ledger(placed, received)))
+
+    sources = {ORDERS: orders, RECEIPTS: receipts}
+    streams = [
+        job.read(feed, source, needed=["epoch_s"]).select(
+            F.lit(feed.table).alias("feed"),
+            *(
+                name if name in feed.columns else F.lit(None).cast(kind).alias(name)
+                for name, kind in (ORDERS.columns | RECEIPTS.columns).items()
+            ),
+        )
+        for feed, source in sources.items()
+    ]
+    in_time_order(job, streams, watch, cache=True, idle_s=idle_s)

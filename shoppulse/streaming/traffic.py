@@ -1,6 +1,6 @@
 """Streaming jobs for page views, visitors and visits."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.analytics import traffic
@@ -16,11 +16,17 @@ from shoppulse.streaming.carry import Batch
 from shoppulse.streaming.job import Source, StreamJob
 from shoppulse.streaming.memory import Memory
 from shoppulse.streaming.ordered import in_arrival_order
+from shoppulse.streaming.windowed import (
+    Results,
+    append_tumbling,
+    appending,
+    on_event_time,
+    tumbling_end,
+)
 
 
-def _views(job: StreamJob, behavior: Source, size_s: int) -> DataFrame:
-    events = job.read(BEHAVIOR, behavior, needed=["epoch_s"])
-    return job.on_event_time(traffic.filter_page_views(events), size_s)
+def _views(job: StreamJob, behavior: Source) -> DataFrame:
+    return traffic.filter_page_views(job.read(BEHAVIOR, behavior, needed=["epoch_s"]))
 
 
 def _visitor_events(job: StreamJob, behavior: Source) -> DataFrame:
@@ -32,8 +38,11 @@ def page_views(job: StreamJob, behavior: Source, *, size_s: int = HOUR) -> None:
 
     Writes a window's total to `counts` once, when the window closes.
     """
-    windows = _views(job, behavior, size_s).groupBy(*clock.tumbling(size_s))
-    job.append_closed("counts", windows.agg(F.count("*").alias("cnt")))
+
+    def count(views: DataFrame) -> DataFrame:
+        return views.groupBy(*clock.tumbling(size_s)).agg(F.count("*").alias("cnt"))
+
+    append_tumbling(job, "counts", _views(job, behavior), size_s, count)
 
 
 def page_views_sharded(
@@ -43,14 +52,16 @@ def page_views_sharded(
 
     Writes a window's row to `counts` once, when the window closes.
     """
-    counts = (
-        _views(job, behavior, size_s)
-        .groupBy(*clock.tumbling(size_s), traffic.shard_of_view(shards))
-        .agg(F.count("*").alias("cnt"))
-        .groupBy("window", "window_end")
-        .agg(*traffic.shard_totals(shards))
-    )
-    job.append_closed("counts", counts)
+
+    def count(views: DataFrame) -> DataFrame:
+        return (
+            views.groupBy(*clock.tumbling(size_s), traffic.shard_of_view(shards))
+            .agg(F.count("*").alias("cnt"))
+            .groupBy("window", "window_end")
+            .agg(*traffic.shard_totals(shards))
+        )
+
+    append_tumbling(job, "counts", _views(job, behavior), size_s, count)
 
 
 def page_views_on_time(job: StreamJob, behavior: Source, *, size_s: int = HOUR) -> None:
@@ -73,14 +84,12 @@ def unique_visitors(job: StreamJob, behavior: Source, *, size_s: int = HOUR) ->
 
     Writes a window's count to `counts` once, when the window closes. State is spread by visitor.
     """
-    counts = (
-        job.on_event_time(_visitor_events(job, behavior), size_s)
-        .groupBy(*clock.tumbling(size_s), "user_id")
-        .count()
-        .groupBy("window", "window_end")
-        .agg(F.count("*").alias("cnt"))
-    )
-    job.append_closed("counts", counts)
+
+    def count(events: DataFrame) -> DataFrame:
+        visitors = events.groupBy(*clock.tumbling(size_s), "user_id").count()
+        return visitors.groupBy("window", "window_end").agg(F.count("*").alias("cnt"))
+
+    append_tumbling(job, "counts", _visitor_events(job, behavior), size_s, count)
 
 
 def unique_visitors_approx(job: StreamJob, behavior: Source, *, size_s: int = HOUR) -> None:
@@ -88,15 +97,14 @@ def unique_visitors_approx(job: StreamJob, behavior: Source, *, size_s: int = HO
 
     Writes a window's exact `event_cnt` and estimated `visitors` to `counts` when it closes.
     """
-    counts = (
-        job.on_event_time(_visitor_events(job, behavior), size_s)
-        .groupBy(*clock.tumbling(size_s))
-        .agg(
+
+    def estimate(events: DataFrame) -> DataFrame:
+        return events.groupBy(*clock.tumbling(size_s)).agg(
             F.count("*").alias("event_cnt"),
             F.hll_sketch_estimate(traffic.audience_sketch()).alias("visitors"),
         )
-    )
-    job.append_closed("counts", counts)
+
+    append_tumbling(job, "counts", _visitor_events(job, behavior), size_s, estimate)
 
 
 def unique_visitors_bitmap(
@@ -108,32 +116,42 @@ def unique_visitors_bitmap(
     """
     counts = KeyedTable(job.output / "counts", ["window_end"])
 
-    def count_new_positions(sightings: DataFrame, batch_id: int) -> None:
-        earlier = sightings.groupBy("window_end", "position").agg(F.sum("count").alias("earlier"))
-        new = earlier.where("earlier = 0").groupBy("window_end").agg(F.count("*").alias("cnt"))
-        counts.add(new, batch_id)
-
-    # A position is new if the state has counted just the events that this micro-batch takes off.
+    # A position is new if all its events came with one micro-batch, which is then this one.
     # `dropDuplicates` would do the same, but it shuffles every event of a hot visitor to one task.
-    events = job.on_event_time(_visitor_events(job, behavior), size_s)
-    window, *position = *clock.tumbling(size_s), bitmap_position("user_id", bits)
-    so_far = events.groupBy(window, *position).count().drop("window")
-    taken_off = events.select(*position, F.lit(-1).alias("count"))
-    job.for_each_batch("counts", so_far.union(taken_off), count_new_positions, "update")
+    def new_positions(events: DataFrame) -> DataFrame:
+        stamped = events.withColumn("batch_time", F.current_timestamp())
+        positions = stamped.groupBy(*clock.tumbling(size_s), bitmap_position("user_id", bits))
+        is_new = F.min("batch_time") == F.max("batch_time")
+        return positions.agg(is_new.alias("is_new")).where("is_new").select("window_end")
+
+    def add(new: Results) -> None:
+        counts.add(new.rows.groupBy("window_end").agg(F.count("*").alias("cnt")), new.batch_id)
+
+    events = _visitor_events(job, behavior)
+    on_event_time(job, events, new_positions, tumbling_end(size_s), add, "update")
+
+
+def _after(time: str, keep_s: int | None) -> Column | None:
+    return None if keep_s is None else F.col(time) + keep_s
 
 
 def unique_visitors_running(
-    job: StreamJob, behavior: Source, *, size_s: int = HOUR, bits: int = POSITION_BITS
+    job: StreamJob,
+    behavior: Source,
+    *,
+    size_s: int = HOUR,
+    bits: int = POSITION_BITS,
+    keep_s: int | None = None,
 ) -> None:
     """Write, for every arriving event, its window's bitmap count so far to `readings`.
 
-    Files must come in `seq` order. A late event still updates its own window.
+    Files must come in `seq` order. A late event still updates its own window. With `keep_s`, a
+    window's bitmap is dropped that long after its end, and its later events go to `too_late`.
     """
-    position = [window_end("epoch_s", size_s), bitmap_position("user_id", bits)]
-    bitmap = Memory(job.memory_changes, position, "seq long")
+    bitmap = Memory(job, ["window_end", "position"], "seq long", _after("window_end", keep_s))
 
     def read_counter(batch: Batch) -> None:
-        events = traffic.visitor_positions(batch.rows, size_s, bits)
+        events = batch.rows.select("seq", *bitmap.keys)
         known = batch.recalled.drop("seq")
         firsts = batch.cache(traffic.first_arrivals(events).join(known, known.columns, "left_anti"))
         gains = firsts.groupBy("window_end").agg(F.count("*").alias("start"))
@@ -146,7 +164,9 @@ def unique_visitors_running(
         batch.carry("totals", totals)
         bitmap.write(batch, firsts.select(*known.columns, "seq"))
 
-    in_arrival_order(job, _visitor_events(job, behavior), read_counter, memory=bitmap)
+    place = window_end("epoch_s", size_s), bitmap_position("user_id", bits)
+    placed = _visitor_events(job, behavior).select("seq", "user_id", "epoch_s", *place)
+    in_arrival_order(job, placed, read_counter, memory=bitmap)
 
 
 def visit_sessions(job: StreamJob, behavior: Source, *, gap_s: int = VISIT_GAP_S) -> None:
@@ -154,33 +174,37 @@ def visit_sessions(job: StreamJob, behavior: Source, *, gap_s: int = VISIT_GAP_S
 
     Writes a visit to `visits` once, when no event can extend it any more.
     """
-    # Only gaps matter here, so a replay moves to mid-clock, where times before 1970 fit as well.
-    shift = clock.LAST_S // 2 if job.max_delay_s is None else 0
-    visits = (
-        job.on_event_time(_visitor_events(job, behavior), shift_s=shift)
-        .groupBy("user_id", F.session_window(clock.EVENT_TIME, f"{gap_s} seconds"))
-        .agg(
+
+    def visits(events: DataFrame) -> DataFrame:
+        visit = F.session_window(clock.EVENT_TIME, f"{gap_s} seconds")
+        return events.groupBy("user_id", visit).agg(
             F.min("epoch_s").alias("start_ts"),
             F.max("epoch_s").alias("end_ts"),
             F.count("*").alias("event_cnt"),
             F.count_if(holds("behavior", traffic.PAGE_VIEW)).alias("views"),
             F.count_if(holds("behavior", traffic.PURCHASE)).alias("buys"),
         )
-    )
-    job.append_closed("visits", visits)
+
+    # Only gaps matter here, so a replay moves to mid-clock, where times before 1970 fit as well.
+    # A live visit stays open for one second more, since an event at its very end extends it.
+    shift_s = clock.LAST_S // 2 if job.max_delay_s is None else 1
+    events, write = _visitor_events(job, behavior), appending(job, "visits")
+    on_event_time(job, events, visits, lambda time: time + gap_s, write, shift_s=shift_s)
 
 
-def dedup_behavior(job: StreamJob, behavior: Source) -> None:
+def dedup_behavior(job: StreamJob, behavior: Source, *, keep_s: int | None = None) -> None:
     """Remove redelivered behavior events, however long after the first they come.
 
-    Appends each event's first arrival to `events` at once. Files must come in `seq` order.
+    Appends each event's first arrival to `events` at once. Files must come in `seq` order. With
+    `keep_s`, an event is forgotten when the feed is that far past it, and then goes to `too_late`.
     """
     clean = AppendTable(job.output / "events", partition_by="day")
-    seen = Memory(clean.folder, BEHAVIOR.fields, "seq long")
+    seen = Memory(job, BEHAVIOR.fields, "seq long", _after("epoch_s", keep_s))
 
     def append_first_arrivals(batch: Batch) -> None:
         firsts = batch.rows.groupBy(*BEHAVIOR.fields).agg(F.min("seq").alias("seq"))
         new = lookup_join(firsts, batch.recalled.drop("seq"), BEHAVIOR.fields, "left_anti")
+        seen.write(batch, new)
         clean.commit(new.select(*BEHAVIOR.columns, local_day("epoch_s")), batch.id)
 
     events = job.read(BEHAVIOR, behavior, needed=["epoch_s"])
