@@ -5,18 +5,32 @@ import dataclasses
 import inspect
 from collections.abc import Callable, Sequence
 from inspect import Parameter
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoppulse.batch import ingest, item_activity, publish, visitor_memory
+from shoppulse.batch import archive, ingest, item_activity, publish, visitor_memory
+from shoppulse.functions.time import HOUR
 from shoppulse.models import click_fraud, forecast, propensity, recommendations, segments
 from shoppulse.plans.catalog import all_plans
 from shoppulse.sinks.tables import read_output
-from shoppulse.streaming import items, ledger, logins, marketing, orders, traffic, urls
+from shoppulse.sources.feeds import TYPED_FEEDS, Feed
+from shoppulse.streaming import (
+    guard,
+    items,
+    ledger,
+    logins,
+    marketing,
+    orders,
+    sequences,
+    traffic,
+    urls,
+)
 from shoppulse.streaming.job import SOURCE_FORMATS, Mode, Source, StreamJob
 
 STREAM_JOBS = (
     items.hot_items,
+    sequences.purchase_paths,
     traffic.page_views,
     traffic.page_views_sharded,
     traffic.page_views_on_time,
@@ -36,6 +50,7 @@ STREAM_JOBS = (
     marketing.channel_behavior_wall_clock,
     marketing.province_ad_clicks,
     ledger.window_ledger,
+    guard.guard_clock,
     logins.login_fail_bursts,
     logins.login_fail_pairs,
     logins.login_fail_pattern,
@@ -46,14 +61,18 @@ STREAM_JOBS = (
     orders.order_state,
     orders.pay_receipt_join,
     orders.reconcile_payments,
+    orders.watch_order_feeds,
 )
 
 BATCH_JOBS = (
     ingest.receive_files,
     ingest.load_csv_feed,
     ingest.load_access_log,
+    ingest.load_delivery,
+    ingest.repair_quarantined,
     ingest.quarantine_lines,
     ingest.gate_files,
+    archive.track_open_transactions,
     item_activity.merge_item_activity,
     publish.backfill_hot_items,
     publish.publish_ranking_report,
@@ -71,6 +90,8 @@ BATCH_JOBS = (
     forecast.forecast_page_views,
 )
 
+FEEDS = {feed.table: feed for feed in TYPED_FEEDS}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in `argv` on the current Spark session, or on a new one."""
@@ -107,6 +128,7 @@ def _stream_options() -> argparse.ArgumentParser:
     add("--format", choices=SOURCE_FORMATS, default="parquet", help="format of the inputs")
     add("--mode", choices=list(map(str, Mode)), default=Mode.FINISH, help="how the run ends")
     add("--max-delay-s", type=int, help="wait this long for late events, not until the input ends")
+    add("--max-lead-s", type=int, default=HOUR, help="distrust events dated this far ahead")
     add("--files-per-batch", type=int, help="read at most this many files in a micro-batch")
     add("--trigger-s", type=int, default=10, help="seconds between micro-batches when following")
     return shared
@@ -138,6 +160,10 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: Parameter) -> No
         return
     if kind in (Source, DataFrame):
         command.add_argument(_flag(parameter.name), required=True, metavar="PATH")
+    elif kind is Feed:
+        command.add_argument(_flag(parameter.name), choices=FEEDS, default=default.table)
+    elif default is None:
+        command.add_argument(_flag(parameter.name), type=get_args(kind)[0])
     elif dataclasses.is_dataclass(kind):
         for name, value in dataclasses.asdict(default).items():
             command.add_argument(_flag(name), type=type(value), default=value, help=f"({value})")
@@ -161,6 +187,8 @@ def _arguments(spark: SparkSession, options: argparse.Namespace) -> dict[str, ob
             return spark
         if kind is DataFrame:
             return read_output(spark, getattr(options, name))
+        if kind is Feed:
+            return FEEDS[getattr(options, name)]
         if dataclasses.is_dataclass(kind):
             return kind(*(getattr(options, field.name) for field in dataclasses.fields(kind)))
         return getattr(options, name)
@@ -179,7 +207,8 @@ def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:
         for name, kind in _parameter_types(options.job).items()
         if kind is Source
     )
-    job = StreamJob(spark, options.output, options.mode, options.max_delay_s, options.trigger_s)
+    timing = options.max_delay_s, options.trigger_s, options.max_lead_s
+    job = StreamJob(spark, options.output, options.mode, *timing)
     job.run(options.job, *sources, **_arguments(spark, options))
 
 

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoppulse.analytics import quality
 from shoppulse.batch import ingest
+from shoppulse.operators.clock_guard import REASONS
 from shoppulse.plans.replay import replay
 from shoppulse.session import scratch_path
 from shoppulse.sources.feeds import ACCESS_LOG, DELIVERED_LINES, MARKET_EVENTS, TYPED_FEEDS
+from shoppulse.streaming import guard
 from shoppulse.streaming import marketing as jobs
 
 
@@ -73,3 +75,10 @@ def feed_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_disorder_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far out of order each feed arrives."""
     return quality.feed_disorder_profile(_typed_tables(spark, data_dir))
+
+
+def event_clock_guard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The promotion events that have no time, are dated ahead of their feed, or come too late."""
+    set_aside = replay(spark, data_dir, guard.guard_clock, MARKET_EVENTS).result(*REASONS)
+    bounds = {"median": "median_ms", "watermark": "watermark_ms"}
+    return set_aside.select("seq", "reason", "epoch_ms", *bounds).withColumnsRenamed(bounds)

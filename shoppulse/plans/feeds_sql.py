@@ -133,3 +133,25 @@ FROM (
 )
 GROUP BY table_name, wait_s
 """
+
+MISTIMED_EVENTS = """
+WITH witnessed AS (
+    SELECT seq, epoch_ms, times[len(times) // 2 + 1] AS median_ms,
+           coalesce(epoch_ms - median_ms > 3000, false) AS is_early
+    FROM (
+        SELECT *, list_sort(
+            list(epoch_ms) OVER (ORDER BY seq ROWS BETWEEN 1 FOLLOWING AND 9 FOLLOWING)
+        ) AS times
+        FROM market_events
+        WHERE epoch_ms IS NOT NULL
+    )
+)
+SELECT seq, CASE WHEN is_early THEN 'too_early' ELSE 'too_late' END AS reason, epoch_ms, median_ms,
+       max(CASE WHEN NOT is_early THEN epoch_ms END)
+           OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3000
+           AS watermark_ms
+FROM witnessed
+QUALIFY is_early OR epoch_ms <= watermark_ms
+UNION ALL
+SELECT seq, 'no_time', NULL, NULL, NULL FROM market_events WHERE epoch_ms IS NULL
+"""

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoppulse.analytics import baskets, items, journeys, risk
 from shoppulse.batch import item_activity, publish
+from shoppulse.operators.sequences import MATCHED, TIMEOUT
 from shoppulse.plans.replay import replay
 from shoppulse.session import scratch_path
 from shoppulse.sources.feeds import AD_CLICKS, BEHAVIOR, DELIVERED_LINES
 from shoppulse.streaming import items as jobs
+from shoppulse.streaming import sequences
 
 
 def item_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +89,11 @@ def item_browse_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-selling rules from the sets of items that the same shoppers buy."""
     return baskets.items_bought_together(BEHAVIOR.read(spark, data_dir))
+
+
+def event_sequence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each view that did or did not lead straight to cart or favourite, and on to a purchase."""
+    attempts = replay(spark, data_dir, sequences.purchase_paths, BEHAVIOR).result(MATCHED, TIMEOUT)
+    columns = ["view_seq", "user_id", "item_id", "deadline", "keep_seq", "buy_seq", "status"]
+    names = {"view_seq": "start_seq", "keep_seq": "second_seq", "buy_seq": "third_seq"}
+    return attempts.select(columns).withColumnsRenamed(names)

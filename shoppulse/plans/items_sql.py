@@ -204,3 +204,25 @@ FROM rules
 JOIN supports given ON given.items = [item FOR item IN rules.items IF item <> item_id]
 JOIN supports single ON single.items = [item_id], total
 """
+
+PURCHASE_PATHS = """
+WITH acts AS (
+    SELECT *, lead({'seq': seq, 'behavior': behavior, 'ts': epoch_s})
+                  OVER (PARTITION BY user_id, item_id ORDER BY epoch_s, seq) AS following
+    FROM user_behavior
+    WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND epoch_s IS NOT NULL
+), attempts AS (
+    SELECT seq AS start_seq, user_id, item_id, epoch_s + 900 AS deadline,
+           CASE WHEN following.ts < epoch_s + 900 THEN following END AS kept
+    FROM acts
+    WHERE behavior = 'pv'
+)
+SELECT start_seq, a.user_id, a.item_id, deadline, kept.seq AS second_seq, b.seq AS third_seq,
+       CASE WHEN b.seq IS NULL THEN 'timeout' ELSE 'matched' END AS status
+FROM attempts a
+LEFT JOIN (FROM acts WHERE behavior = 'buy') b
+    ON a.user_id = b.user_id AND a.item_id = b.item_id AND b.epoch_s < deadline
+    AND (b.epoch_s > kept.ts OR b.epoch_s = kept.ts AND b.seq > kept.seq)
+WHERE kept IS NULL OR kept.behavior IN ('cart', 'fav')
+QUALIFY row_number() OVER (PARTITION BY start_seq ORDER BY b.epoch_s, b.seq) = 1
+"""

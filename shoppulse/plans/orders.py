@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoppulse.analytics import orders, payments
-from shoppulse.batch import publish
+from shoppulse.analytics import orders, payments, reports
+from shoppulse.batch import archive, publish
 from shoppulse.plans.replay import replay
 from shoppulse.session import scratch_path
 from shoppulse.sources.feeds import AD_CLICKS, LOGINS, ORDERS, RECEIPTS
@@ -126,3 +126,16 @@ def alert_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_channel_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of time in which most of a channel's receipts came too late."""
     return payments.payment_channel_outages(*_both_feeds(spark, data_dir))
+
+
+def open_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's transactions that have only a payment or only a receipt, from a new archive."""
+    folders = (scratch_path(spark, purpose) for purpose in ("archive", "open_transactions"))
+    return archive.track_open_transactions(*_both_feeds(spark, data_dir), *folders)
+
+
+def silent_feed_watch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When orders or receipts fell silent and resumed, and every missed deadline."""
+    job = replay(spark, data_dir, jobs.watch_order_feeds, ORDERS, RECEIPTS)
+    missed = job.result(orders.TIMEOUT), job.result(payments.PAY_ONLY, payments.RECEIPT_ONLY)
+    return reports.deadlines_and_silences(job.result("feed_alerts"), *missed)

@@ -5,6 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
+from shoppulse.streaming.job import Mode, Source, StreamJob
+
 pytest.register_assert_rewrite("tests.support")
 
 _outcomes: dict[str, Future] = {}
@@ -38,6 +40,23 @@ def sample_tables() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """Runs a job on the tables in the test's folder, always with the same output folder."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+
+    def run_job(define, *inputs, mode=Mode.FINISH, max_delay_s=None, **parameters) -> StreamJob:
+        sources = [
+            given if isinstance(given, Source) else Source(given.path(str(tmp_path)))
+            for given in inputs
+        ]
+        job = StreamJob(session, str(tmp_path / "out"), mode, max_delay_s)
+        return job.run(define, *sources, **parameters)
+
+    return run_job
+
+
 @pytest.fixture
 def tiny_pieces(monkeypatch):
     """Makes keys of a few rows count as hot, so that small inputs are cut into pieces."""

@@ -26,6 +26,14 @@ def numbered(events: Iterable[tuple], start: int = 1) -> list[tuple]:
     return [(seq, *event) for seq, event in enumerate(events, start)]
 
 
+def view(seq: int, user: int | None, second: int | None) -> tuple:
+    return seq, user, 1, 1, "pv", second
+
+
+def failure(seq: int, second: int, user: int = 1) -> tuple:
+    return seq, user, "10.0.0.1", "fail", second
+
+
 def arrow_table(feed: Feed, rows: Sequence[tuple]) -> pa.Table:
     schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in feed.columns.items()])
     return pa.Table.from_pylist([dict(zip(feed.columns, row, strict=True)) for row in rows], schema)

@@ -39,6 +39,7 @@ STATEMENTS = {
     items.next_viewed_items: items_sql.NEXT_VIEWED_ITEMS,
     items.items_bought_together: items_sql.CROSS_SELLING_RULES,
     items.item_browse_rank: items_sql.ITEM_BROWSE_RANK,
+    items.event_sequence_job: items_sql.PURCHASE_PATHS,
     traffic.filter_page_views: traffic_sql.PAGE_VIEW_ROWS,
     traffic.page_views: traffic_sql.PAGE_VIEWS,
     traffic.page_views_job: traffic_sql.PAGE_VIEWS,
@@ -72,6 +73,7 @@ STATEMENTS = {
     marketing.live_window_ledger: marketing_sql.WINDOW_LEDGER,
     marketing.channel_funnel: marketing_sql.CHANNEL_FUNNEL,
     marketing.install_attribution: marketing_sql.INSTALL_ATTRIBUTION,
+    marketing.install_survival: marketing_sql.INSTALL_SURVIVAL,
     marketing.cap_ad_clicks: marketing_sql.BILLABLE_CLICKS,
     marketing.ad_blacklist: marketing_sql.AD_BLACKLIST,
     marketing.province_ad_clicks: marketing_sql.PROVINCE_AD_CLICKS,
@@ -114,6 +116,8 @@ STATEMENTS = {
     orders.payment_channel_outages: orders_sql.CHANNEL_OUTAGES,
     orders.reused_transactions: orders_sql.REUSED_TRANSACTIONS,
     orders.route_order_outputs: orders_sql.ROUTED_OUTPUTS,
+    orders.open_transactions_job: orders_sql.OPEN_TRANSACTIONS,
+    orders.silent_feed_watch_job: orders_sql.DEADLINES_AND_SILENCES,
     feeds.ingest_user_behavior: feeds_sql.TYPED_BEHAVIOR,
     feeds.ingest_ad_clicks: feeds_sql.TYPED_AD_CLICKS,
     feeds.ingest_logins: feeds_sql.TYPED_LOGINS,
@@ -125,6 +129,7 @@ STATEMENTS = {
     feeds.feed_file_gate: feeds_sql.FILE_VERDICTS,
     feeds.feed_quality_profile: feeds_sql.QUALITY_PROFILE,
     feeds.feed_disorder_profile: feeds_sql.DISORDER_PROFILE,
+    feeds.event_clock_guard_job: feeds_sql.MISTIMED_EVENTS,
 }
 
 

@@ -22,32 +22,7 @@ from shoppulse.sources.feeds import (
 )
 from shoppulse.streaming import items, ledger, logins, marketing, orders, traffic, urls
 from shoppulse.streaming.job import FOLLOW_DELAY_S, Mode, Source, StreamJob
-from tests.support import add_file, numbered, rows_moved, rows_of
-
-
-@pytest.fixture
-def run(spark, tmp_path):
-    """Runs a job on the tables in the test's folder, always with the same output folder."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "2")
-
-    def run_job(define, *inputs, mode=Mode.FINISH, max_delay_s=None, **parameters) -> StreamJob:
-        sources = [
-            given if isinstance(given, Source) else Source(given.path(str(tmp_path)))
-            for given in inputs
-        ]
-        job = StreamJob(session, str(tmp_path / "out"), mode, max_delay_s)
-        return job.run(define, *sources, **parameters)
-
-    return run_job
-
-
-def view(seq, user, second):
-    return seq, user, 1, 1, "pv", second
-
-
-def failure(seq, second, user=1):
-    return seq, user, "10.0.0.1", "fail", second
+from tests.support import add_file, failure, numbered, rows_moved, rows_of, view
 
 
 def test_a_window_is_written_once_the_delay_has_passed(run, tmp_path):
@@ -135,7 +110,7 @@ def test_a_failure_between_two_outputs_loses_and_doubles_nothing(run, tmp_path,
 @pytest.mark.parametrize(
     ("define", "query", "label", "expected"),
     [
-        (traffic.unique_visitors_bitmap, "counts", "counts", [(3600, 3)]),
+        (traffic.unique_visitors_bitmap, "step", "counts", [(3600, 3)]),
         (traffic.page_views_on_time, "step", "counts", [(3600, 5, 0)]),
         (
             traffic.unique_visitors_running,
@@ -231,36 +206,6 @@ def test_a_file_out_of_arrival_order_is_set_aside_and_the_job_goes_on(run, tmp_p
     assert rows_of(strays) == [(3, "came_after_seq_5"), (4, "came_after_seq_5")]
 
 
-@pytest.mark.parametrize(
-    ("define", "label", "events", "parameters"),
-    [
-        (traffic.page_views, "counts", "cnt", {}),
-        (traffic.unique_visitors, "counts", "cnt", {}),
-        (traffic.unique_visitors_bitmap, "counts", "cnt", {}),
-        (traffic.visit_sessions, "visits", "event_cnt", {}),
-        (items.hot_items, "rankings", "cnt", {"windows": Sliding(60, 60)}),
-    ],
-    ids=lambda value: getattr(value, "__name__", ""),
-)
-def test_after_a_future_date_every_event_is_counted_or_kept_apart(
-    tmp_path, side_by_side, define, label, events, parameters
-):
-    def check(spark, define, label, events, parameters):
-        folder = tmp_path / define.__name__
-        spark.conf.set("spark.sql.shuffle.partitions", "2")
-        future = view(2, 2, 10**9)
-        parts = [[view(1, 1, 100), future], [view(3, 3, 200), view(4, 4, 300), view(5, 5, None)]]
-        for rows, mode in zip(parts, [Mode.CATCH_UP, Mode.FINISH]):
-            add_file(folder, BEHAVIOR, rows)
-            job = StreamJob(spark, str(folder / "out"), mode, max_delay_s=60)
-            job.run(define, Source(BEHAVIOR.path(str(folder))), **parameters)
-        assert rows_of(job.result(label).select(events)) == [(1,), (1,)]
-        assert rows_of(job.result("too_late").select("seq")) == [(3,), (4,)]
-        assert rows_of(job.result("quarantine/user_behavior").select("seq")) == [(5,)]
-
-    side_by_side(check)
-
-
 def test_a_due_window_is_written_though_its_last_slide_is_empty(run, tmp_path):
     add_file(tmp_path, BEHAVIOR, [view(1, 1, 1), view(2, 1, 17)])
     job = run(items.hot_items, BEHAVIOR, mode=Mode.CATCH_UP, max_delay_s=2, windows=Sliding(20, 5))

@@ -26,7 +26,17 @@ from shoppulse.sources.feeds import (
     RECEIPTS,
     Feed,
 )
-from shoppulse.streaming import items, ledger, logins, marketing, orders, traffic, urls
+from shoppulse.streaming import (
+    guard,
+    items,
+    ledger,
+    logins,
+    marketing,
+    orders,
+    sequences,
+    traffic,
+    urls,
+)
 from shoppulse.streaming.job import Mode, Source, StreamJob
 from tests.awkward import MAX_DISORDER_S, make_tables
 from tests.support import add_file, assert_same, chunks, rows_of, run_sql
@@ -102,6 +112,42 @@ CASES = [
         [ORDERS, RECEIPTS],
         {RECONCILIATION_STATUSES: orders_sql.RECONCILIATION},
     ),
+    Case(
+        orders.watch_order_feeds,
+        [ORDERS, RECEIPTS],
+        {
+            ("feed_alerts",): (
+                "SELECT feed, kind, ts, silent_since_ts AS last_heard_ts"
+                f" FROM ({orders_sql.DEADLINES_AND_SILENCES}) WHERE seq IS NULL"
+            ),
+            OUTCOMES: orders_sql.ORDER_OUTCOMES,
+            RECONCILIATION_STATUSES: orders_sql.RECONCILIATION,
+        },
+    ),
+    Case(
+        sequences.purchase_paths,
+        [BEHAVIOR],
+        {
+            ("matched", "timeout"): (
+                "SELECT start_seq AS view_seq, second_seq AS keep_seq, third_seq AS buy_seq, status"
+                f" FROM ({items_sql.PURCHASE_PATHS})"
+            )
+        },
+    ),
+    Case(
+        guard.guard_clock,
+        [MARKET_EVENTS],
+        {
+            ("no_time", "too_early", "too_late"): (
+                "SELECT seq, reason, median_ms AS median, watermark_ms AS watermark"
+                f" FROM ({feeds_sql.MISTIMED_EVENTS})"
+            ),
+            ("tally",): (
+                "SELECT coalesce(reason, 'admitted') AS verdict, count(*) AS cnt FROM market_events"
+                f" LEFT JOIN ({feeds_sql.MISTIMED_EVENTS}) USING (seq) GROUP BY ALL"
+            ),
+        },
+    ),
 ]
 
 
