@@ -4,9 +4,20 @@ from datetime import date
 
 import pytest
 
-from shoppulse.analytics import ads, baskets, items, logins, orders, payments, reports, traffic
+from shoppulse.analytics import (
+    ads,
+    baskets,
+    items,
+    logins,
+    marketing,
+    orders,
+    payments,
+    quality,
+    reports,
+    traffic,
+)
 from shoppulse.operators.windows import Sliding
-from shoppulse.sources.feeds import AD_CLICKS, BEHAVIOR, LOGINS, ORDERS, RECEIPTS
+from shoppulse.sources.feeds import AD_CLICKS, BEHAVIOR, LOGINS, MARKET_EVENTS, ORDERS, RECEIPTS
 from tests.support import events, executed_plan, rows_of
 
 LOCAL_MIDNIGHT = 16 * 3600
@@ -189,3 +200,33 @@ def test_every_member_of_a_frequent_set_of_any_size_gives_a_rule(spark):
     rules = rows_of(baskets.items_bought_together(events(spark, BEHAVIOR, purchases)))
     assert len(rules) == 9
     assert ("10,30", 2, 2, 1.0, 1.0) in rules and ("2,10", 30, 2, 2 / 3, 4 / 3) in rules
+
+
+def test_an_outage_spans_empty_periods_and_ends_at_a_half_slow_one(spark):
+    lags = [(0, 6), (1, 6), (2, 5), (900, 60), (1200, 6), (1201, 0), (1500, 9), (1501, 9)]
+    paid = [(1, "pay", f"t{at}", at) for at, _ in lags]
+    received = [(f"t{at}", None, at + lag) for at, lag in lags] + [("t2", "card", 99)]
+    sides = events(spark, ORDERS, paid), events(spark, RECEIPTS, received)
+    assert rows_of(payments.payment_channel_outages(*sides)) == [(None, 0, 1200, 4, 3)]
+
+
+def test_a_silence_begins_one_second_past_its_length(spark):
+    heard = spark.createDataFrame([("a", 0), ("a", 11), ("a", 23), ("b", 19)], ["feed", "epoch_s"])
+    assert rows_of(quality.feed_silences(heard, through=30, silence_s=10)) == [
+        ("a", "resumed", 23, 11),
+        ("a", "silent", 22, 11),
+        ("b", "silent", 30, 19),
+    ]
+
+
+def test_recent_installs_count_only_while_they_were_watched(spark):
+    steps = [(1, "UNINSTALL", 0), (1, "INSTALL", 1), (1, "INSTALL", 2), (1, "UNINSTALL", 4)]
+    steps += [(2, "UNINSTALL", 1), (2, "INSTALL", 1), (3, "INSTALL", 4), (4, "INSTALL", 4)]
+    steps += [(5, "CLICK", 5), (3, "UNINSTALL", 99)]
+    hour_ms = 3_600_000
+    rows = [(device, step, "store", hour * hour_ms, 9 * hour_ms) for device, step, hour in steps]
+    assert rows_of(marketing.install_survival(events(spark, MARKET_EVENTS, rows))) == [
+        ("store", 0, 4, 1, 0, 0.75),
+        ("store", 1, 3, 0, 2, 0.75),
+        ("store", 3, 1, 1, 0, 0.0),
+    ]

@@ -199,3 +199,10 @@ def test_state_ends_when_the_feed_has_moved_on(
         assert 0 < state_size(job) < 15
 
     side_by_side(check)
+
+
+def test_a_long_burst_leaves_no_scratch_tables(run, tmp_path, monkeypatch):
+    monkeypatch.setattr("shoppulse.session._shared_folder", lambda _: str(tmp_path / "scratch"))
+    add_file(tmp_path, LOGINS, [failure(second, second) for second in range(1500)])
+    assert run(logins.login_fail_bursts, LOGINS).result("alerts").count() == 500
+    assert list((tmp_path / "scratch").iterdir()) == []
