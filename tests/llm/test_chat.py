@@ -7,10 +7,12 @@ from urllib.parse import unquote_plus
 
 import pytest
 import tokenizers
+from pyspark.sql import functions as F
 
 from shoppulse.llm.chat import CLOSE, OPEN, encode_views, rotate_perspectives
 from shoppulse.llm.tokenizer import Tokenizer
 from tests.llm.corpus import frame
+from tests.support import rows_of
 
 MESSAGE = re.compile(r"<\|im_start\|>(.*?)\n(.*?)<\|im_end\|>\n", re.DOTALL)
 DIALOGUE = [
@@ -67,3 +69,23 @@ def test_null_ids_null_turns_and_repeats_have_their_place(spark):
     views = rotate_perspectives(frame(spark, "conversations", rows)).collect()
     assert sorted((row.conv_id, row.perspective) for row in views) == [(None, "a"), (None, "b")]
     assert [content for _, content in MESSAGE.findall(views[0].text)] == ["twice", "twice", "last"]
+
+
+def test_views_equal_a_plain_rendering_with_equal_turn_numbers_in_order_of_fingerprint(spark):
+    speakers = ["ana", "bo", "system", "cy", None]
+    rows = [(n % 3, n // 9, speakers[n % 5], f"line {n}") for n in range(40)]
+    turns = frame(spark, "conversations", rows)
+    tie = F.xxhash64("role", F.isnull("role"), "text")
+    ordered = rows_of(turns.select("conv_id", "turn", tie, "role", "text"))
+
+    def rendered(conv_id, me):
+        roles = {me: "assistant", "system": "system", None: "user"}
+        return "".join(
+            f"{OPEN}{roles.get(speaker, f'user name={speaker}')}\n{text}{CLOSE}\n"
+            for own_id, _, _, speaker, text in ordered
+            if own_id == conv_id
+        )
+
+    expected = [(n, me, rendered(n, me)) for n in range(3) for me in ("ana", "bo", "cy")]
+    views = rotate_perspectives(turns.repartition(5))
+    assert rows_of(views.select("conv_id", "perspective", "text")) == expected

@@ -1,9 +1,11 @@
 """Hyperdimensional language identification. The texts are made up."""
 
+import random
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from shoppulse.llm import language, queries
@@ -11,14 +13,20 @@ from tests.llm.corpus import by_id, documents, frame
 from tests.support import rows_of
 
 
-def test_a_profile_is_the_sum_of_its_bound_trigrams():
-    space, text = language.Space(dimensions=200, seed=3), "Ñandú, ñandú! aaaaaaaa 語"
-    spaced = "".join(letter if letter.isalpha() else " " for letter in f" {text.lower()} ")
+def plain_profile(space: language.Space, texts: list[str]) -> np.ndarray:
+    joined = f" {' '.join(texts).lower()} "
+    spaced = "".join(letter if letter.isalpha() else " " for letter in joined)
     counts = Counter(gram for gram in zip(spaced, spaced[1:], spaced[2:]) if gram[1] != " ")
-    expected = np.zeros(space.dimensions)
+    profile = np.zeros(space.dimensions)
     for gram, count in counts.items():
         first, middle, last = space.letter_signs(np.array(list(map(ord, gram))))
-        expected += round(count**0.5) * np.roll(first, 2) * np.roll(middle, 1) * last
+        profile += round(count**0.5) * np.roll(first, 2) * np.roll(middle, 1) * last
+    return profile
+
+
+def test_a_profile_is_the_sum_of_its_bound_trigrams():
+    space, text = language.Space(dimensions=200, seed=3), "Ñandú, ñandú! aaaaaaaa 語"
+    expected = plain_profile(space, [text])
     counted = language.count_trigrams(pa.array([None, text]), np.arange(2))
     assert space.bundle(*counted, 2).tolist() == [[0] * space.dimensions, expected.tolist()]
 
@@ -46,3 +54,25 @@ def test_whole_texts_decide_ties_go_by_name_and_no_letter_means_no_language(spar
 
     nothing = language.learn_languages(labelled.limit(0))
     assert by_id(language.identify_languages(docs, nothing))[0]["lang_pred"] == "und"
+
+
+def test_predictions_and_scores_are_those_of_plain_cosines(spark):
+    space, source = language.Space(dimensions=256), random.Random(0)
+    alphabets = {"one": "aabcé ", "two": "abbxy.", "three": "語語bac "}
+    rows = [
+        (n, "".join(source.choices(alphabets[lang], k=1 + n)) + "a", lang)
+        for n, lang in enumerate([*alphabets] * 10)
+    ]
+    prototypes = {
+        lang: plain_profile(space, [text for _, text, own in rows[:21] if own == lang])
+        for lang in alphabets
+    }
+    learned = language.learn_languages(frame(spark, "documents", rows[:21]), space)
+    found = rows_of(language.identify_languages(frame(spark, "documents", rows), learned))
+    for (doc_id, text, _), row in zip(rows, found, strict=True):
+        own = plain_profile(space, [text])
+        cosine, lang = max(
+            (own @ other / np.linalg.norm(own) / np.linalg.norm(other), name)
+            for name, other in prototypes.items()
+        )
+        assert row == (doc_id, lang, pytest.approx(max(cosine, 0)))

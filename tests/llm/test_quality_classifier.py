@@ -1,5 +1,9 @@
 """The quality classifier and its site priors. Texts and addresses are made up."""
 
+import math
+import random
+from urllib.parse import urlsplit
+
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -94,3 +98,54 @@ def test_without_both_classes_only_texts_without_words_go(labels, side_by_side):
         assert verdicts == [(0, True), (1, True), (2, False), (3, False)]
 
     side_by_side(check)
+
+
+def plain_priors(rows: list[tuple]) -> list[float]:
+    """For `(host, path, belief)` rows, each one's prior from the others, site by site."""
+    overall, hosts, paths = (sum(row[2] for row in rows) + 0.5) / (len(rows) + 1), {}, {}
+    for host, path, belief in rows:
+        hosts.setdefault(host, []).append(belief)
+        paths.setdefault((host, path), []).append(belief)
+
+    def strength(sites):
+        excess = sum((sum(own) - len(own) * p) ** 2 / len(own) - p * (1 - p) for own, p in sites)
+        scale = sum((len(own) - 1) * p * (1 - p) for own, p in sites)
+        return min(max(scale / excess - 1, 1), 1e6) if excess > 0 else 1e6
+
+    def shrunk(site, left_out, parent, weight):
+        return (sum(site) - sum(left_out) + weight * parent) / (len(site) - len(left_out) + weight)
+
+    def of_host(host, left_out):
+        return shrunk(hosts[host], left_out, overall, host_strength)
+
+    host_strength = strength([(own, overall) for own in hosts.values()])
+    divided = [(own, of_host(host, own)) for (host, _), own in paths.items() if own != hosts[host]]
+    path_strength = strength(divided)
+    priors = (shrunk(paths[h, p], [own], of_host(h, [own]), path_strength) for h, p, own in rows)
+    return [min(max(prior, 1e-4), 1 - 1e-4) for prior in priors]
+
+
+def test_scores_on_the_addresses_of_web_pages_are_those_of_plain_bayes(spark, sample_tables):
+    urls = read_table(spark, f"{sample_tables}/sf0.1", "pages").select("url").toArrow()["url"]
+    source, rows, labels = random.Random(0), [], []
+    for doc_id, url in enumerate(urls.to_pylist()):
+        address = urlsplit(url.lower())
+        site = address.netloc.removeprefix("www."), address.path.split("/")[:2]
+        is_good = source.random() < random.Random(site[0]).random() + len(str(site)) % 2 / 2
+        rows.append((doc_id, " ".join(prose(doc_id, 20)) + ("." if is_good else "$$$"), None, url))
+        labels += [(doc_id, int(is_good), 0)] * (doc_id % 3 == 0)
+    docs, url = frame(spark, "documents", rows), F.col("source")
+    classifier = fit_classifier(docs, frame(spark, "labels", labels))
+    found = classify_documents(docs, classifier, url_host(url), url_folder(url)).collect()
+
+    def posterior(row, prior):
+        odds = prior / (1 - prior) * math.exp(row.quality_evidence)
+        return odds / (1 + odds)
+
+    overall = classifier.shares["quality"]
+    priors = plain_priors([(row.host, row.path, posterior(row, overall)) for row in found])
+    scores = list(map(posterior, found, priors))
+    assert max(priors) - min(priors) > 0.3
+    assert [row.quality_prior for row in found] == pytest.approx(priors)
+    assert [row.quality_score for row in found] == pytest.approx(scores)
+    assert [row.kept for row in found] == [score >= 0.5 for score in scores]

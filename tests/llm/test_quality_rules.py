@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,3 +67,55 @@ def test_copies_of_one_good_text_certify_nothing(spark):
     measured = rules.measure_texts(documents(spark, [" ".join(prose(0, 60))] * 500))
     labels = frame(spark, "labels", [(doc_id, 1) for doc_id in range(500)])
     assert rows_of(rules.calibrate(measured, labels).drop("cutoffs")) == []
+
+
+def plain_verdicts(rows: list[dict], is_good: dict[int, bool]) -> list[tuple]:
+    """Tries every cutoff and every multiple on the measured rows of distinct texts."""
+
+    def ratio(row, rule):
+        part, whole = rules.RULES[rule]
+        return row[part] / max(row[whole], 1)
+
+    def is_rejected(row, multiple):
+        return any(ratio(row, rule) > multiple * cutoff for rule, cutoff in proposed.items())
+
+    def is_certified(stratum, multiple):
+        own = [row for row in holdout if row["stratum"] == stratum]
+        rejected = sum(is_rejected(row, multiple) for row in own)
+        return exact_cdf(rejected, len(own), one_in=20) <= 0.05 / len(strata)
+
+    labelled = [row for row in rows if row["doc_id"] in is_good and not row["base_failed"]]
+    holdout = [row for row in labelled if row["text_key"] % 3 and is_good[row["doc_id"]]]
+    proposing, proposed = [row for row in labelled if row["text_key"] % 3 == 0], {}
+    for rule in rules.RULES:
+        votes = [(int(ratio(row, rule) * rules.GRID), is_good[row["doc_id"]]) for row in proposing]
+        options = [
+            (sum(1 - 2 * good for step, good in votes if step >= high), low + high + 1)
+            for low, high in pairwise(sorted({step for step, _ in votes}))
+        ]
+        if options and max(options)[0] > 0:
+            proposed[rule] = max(options)[1] / (2 * rules.GRID)
+    strata = {row["stratum"] for row in holdout}
+    chosen = {s: m for s in strata for m in rules.MULTIPLES[::-1] if is_certified(s, m)}
+    return [
+        (row["doc_id"], not row["base_failed"] and not is_rejected(row, multiple))
+        for row in rows
+        for multiple in [chosen.get(row["stratum"], math.inf)]
+    ]
+
+
+def test_verdicts_are_those_of_a_plain_search(spark):
+    source, rows, is_good = random.Random(5), [], {}
+    for doc_id in range(2400):
+        stratum, good = source.choice(["a"] * 20 + [None] * 20 + ["rare"]), source.random() < 0.7
+        symbols = source.randrange(30 if stratum is None else 12) if good else source.randrange(60)
+        shouted = source.randrange(6 if good else 40)
+        words = [word.upper() for word in prose(doc_id, shouted)] + prose(-doc_id, 48)
+        rows.append((doc_id, " ".join(words) + "#" * symbols, stratum))
+        is_good |= {doc_id: good} if doc_id % 5 else {}
+    labels = frame(spark, "labels", [(doc_id, int(good)) for doc_id, good in is_good.items()])
+    measured = rules.measure_texts(frame(spark, "documents", rows))
+    judged = rules.apply_rules(measured, rules.calibrate(measured, labels))
+    expected = plain_verdicts(measured.orderBy("doc_id").toArrow().to_pylist(), is_good)
+    assert rows_of(judged.select("doc_id", "kept")) == expected
+    assert judged.where("NOT kept AND NOT base_failed").count() > 300
