@@ -1,13 +1,15 @@
 """Mix sources to target weights by Sainte-Laguë apportionment, in DataFrame operations only.
 
-The mix is a sequence of blocks of equally many tokens. A source's k-th claim on a block has the
-quotient `target / (2k - 1)`, and blocks go to the highest quotients. A source's last block is as
-short as what is left of its target, so sources of any size meet theirs to within a token. Shards
-are consecutive runs of that sequence, so each has whole quotas, and the fraction that a source
-misses in one shard it gets in a later one. The seed decides which of its blocks fill its quotas.
+The mix is a sequence of blocks of equally many tokens. A source claims all the blocks that it could
+fill, its k-th with the quotient `weight / (2k - 1)`, and the highest quotients win until the mix is
+full. Only the block in which a source's target falls is claimed in parts, so that its last block
+can be short and sources of any size meet their targets. Shards are consecutive runs of the winners,
+so each has whole quotas, and the fraction that a source misses in one shard it gets in a later one.
+The seed decides which of its blocks fill its quotas.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,9 +34,7 @@ class Recipe:
     max_epochs: int = 3
     """No token is taken more often."""
     block_tokens: int = 1024
-    """Sources get whole blocks, and one shorter block for the remainder of their target."""
-    min_blocks: int = 16384
-    """Blocks shrink until the mix has this many, so that a small mix is also finely mixed."""
+    """Sources get whole blocks, and one shorter block at their end."""
     shard_blocks: int = 4096
     seed: int = 0
 
@@ -81,10 +81,9 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, recipe: Recipe = Recipe()) ->
     however they are partitioned.
     """
     sources, total = _targets(sizes, weights, recipe)
-    block = max(1, min(recipe.block_tokens, total // recipe.min_blocks))
-    seats = store(_apportion(_allot(sources, total, recipe.seed), block, recipe))
+    seats = store(_apportion(sources, total, recipe))
     tape = store(_lay_out(sizes, sources, recipe.seed))
-    pieces = store(_pieces(tape, _select_blocks(seats, sources, block, recipe), block, recipe))
+    pieces = store(_pieces(tape, _select_blocks(seats, sources, recipe), recipe))
 
     row = ["source", "doc_id", "text_key"]
     taken = pieces.groupBy(*row).agg(F.sum("n_tokens").alias("taken"))
@@ -170,28 +169,44 @@ def _blocks_for(tokens: Column, block: int) -> Column:
     return _div(tokens + block - 1, block)
 
 
-def _allot(sources: DataFrame, total: int, seed: int) -> DataFrame:
-    """Round the targets to whole `allotted` tokens, the largest fractions up, to sum to `total`."""
-    down, up = F.floor("target"), F.ceil("target")
-    order = {"falling_fraction": down - F.col("target"), "lot": F.xxhash64("source", F.lit(seed))}
-    spare = total - (sources.agg(F.sum(down)).first()[0] or 0)
-    ranked = _running(sources.withColumns(order), [], list(order), place=F.lit(1))
-    allotted = F.when(F.col("place") < spare, up).otherwise(down)
-    return ranked.select("source", "target", allotted.alias("allotted"))
+def _claims(sources: DataFrame, recipe: Recipe) -> DataFrame:
+    """`(source, claim, length, falling_quotient, lot)` for every block up to the epoch limit.
 
-
-def _apportion(sources: DataFrame, block: int, recipe: Recipe) -> DataFrame:
-    """`(source, claim, length, shard, slot)` for the blocks of all allotted tokens, by quotient."""
-    allotted = F.col("allotted")
-    claims = _numbers(sources, _blocks_for(allotted, block), "claim").select(
+    A claim on the tokens from `start` to `end` has the quotient `weight / (start + end)`, which for
+    whole blocks is Sainte-Laguë's. The block with the target is cut before and after the token that
+    the target falls in, so that this token too is awarded by its quotient.
+    """
+    block, supply = recipe.block_tokens, recipe.max_epochs * F.col("source_size")
+    blocks = _numbers(sources.where("weight > 0"), _blocks_for(supply, block), "claim")
+    first = F.col("claim") * block
+    last = F.least(first + block, supply)
+    around = (F.least(F.greatest(rounded("target"), first), last) for rounded in (F.floor, F.ceil))
+    cuts = [first, *around, last]
+    parts = (F.struct(start.alias("start"), end.alias("end")) for start, end in pairwise(cuts))
+    start, end = F.col("start"), F.col("end")
+    claimed = blocks.select("*", F.inline(F.array(*parts))).where(end > start)
+    return claimed.select(
         "source",
         "claim",
-        F.least(allotted - F.col("claim") * block, F.lit(block)).alias("length"),
-        (-F.col("target") / (2 * F.col("claim") + 1)).alias("falling_quotient"),
+        (end - start).alias("length"),
+        (-F.col("weight") / (start + end)).alias("falling_quotient"),
         F.xxhash64("source", F.lit(recipe.seed)).alias("lot"),
     )
-    ranked = _running(store(claims), [], ["falling_quotient", "lot"], place=F.lit(1))
-    return ranked.select(
+
+
+def _apportion(sources: DataFrame, total: int, recipe: Recipe) -> DataFrame:
+    """`(source, claim, length, shard, slot)` for the highest claims that make `total` tokens."""
+    order, length = ["falling_quotient", "lot"], F.col("length")
+    queued = _running(store(_claims(sources, recipe)), [], order, ahead=length)
+    seats = (
+        queued.where(F.col("ahead") < total)
+        .groupBy("source", "claim", "lot")
+        .agg(
+            F.sum(F.least(length, total - F.col("ahead"))).alias("length"),
+            F.min("falling_quotient").alias("falling_quotient"),
+        )
+    )
+    return _running(store(seats), [], order, place=F.lit(1)).select(
         "source",
         "claim",
         "length",
@@ -210,7 +225,7 @@ def _lay_out(sizes: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     return each.withColumn("offset", F.col("offset") + F.col("copy") * size).drop("lot")
 
 
-def _select_blocks(seats: DataFrame, sources: DataFrame, block: int, recipe: Recipe) -> DataFrame:
+def _select_blocks(seats: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
     """Give each seat a `block` of its source's tape, which is repeated once per epoch.
 
     Blocks are drawn in seeded order, and those of one epoch before any of the next. A block that
@@ -218,7 +233,7 @@ def _select_blocks(seats: DataFrame, sources: DataFrame, block: int, recipe: Rec
     """
     won = seats.groupBy("source").agg(F.sum("length").alias("allotted"))
     won = lookup_join(won, sources, ["source"])
-    size = F.greatest(F.col("source_size"), F.lit(1))
+    size, block = F.greatest(F.col("source_size"), F.lit(1)), recipe.block_tokens
     epochs, start = _div(F.col("allotted") + size - 1, size), F.col("block") * block
     blocks = _numbers(won, _blocks_for(epochs * size, block), "block").select(
         "source",
@@ -231,9 +246,9 @@ def _select_blocks(seats: DataFrame, sources: DataFrame, block: int, recipe: Rec
     return seated.select("source", "block", "length", "shard", "slot")
 
 
-def _pieces(tape: DataFrame, blocks: DataFrame, block: int, recipe: Recipe) -> DataFrame:
+def _pieces(tape: DataFrame, blocks: DataFrame, recipe: Recipe) -> DataFrame:
     """The overlaps of the selected blocks with the documents on the tape."""
-    size, source_size = F.col("size"), F.col("source_size")
+    size, source_size, block = F.col("size"), F.col("source_size"), recipe.block_tokens
     every_epoch = F.explode(F.lit(list(range(recipe.max_epochs))))
     epochs = tape.where((size > 0) & (F.col("target") > 0)).withColumn("epoch", every_epoch)
     start = F.col("epoch") * source_size + F.col("offset")

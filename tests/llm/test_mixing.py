@@ -10,7 +10,7 @@ from shoppulse.llm import mixing
 from tests.llm.corpus import frame, prose, split
 from tests.support import executed_plan, rows_of
 
-RECIPE = mixing.Recipe(block_tokens=10, min_blocks=1, shard_blocks=50)
+RECIPE = mixing.Recipe(block_tokens=10, shard_blocks=50)
 # By code point these sources weigh 1, 2, 3, 1, 2 and, for null, 3.
 DOCUMENT_COUNTS = {"B": 60, "a": 20, "b": 1, "é": 9, "😀": 4, None: 12}
 
@@ -41,17 +41,34 @@ def test_targets_follow_the_weights_up_to_three_epochs(mix):
     assert sum(row.target - row.source_size for row in sources.values()) == pytest.approx(0)
 
 
-def test_every_shard_continues_the_apportionment_by_highest_quotients(mix):
-    sources, held = mix.sources.collect(), Counter()
-    quotas = mix.quotas.collect()
-    taken = dict(rows_of(mix.documents.groupBy("source").sum("taken")))
-    for shard in range(1 + max(row.shard for row in quotas)):
-        held.update({row.source: row.blocks for row in quotas if row.shard == shard})
-        won = min(row.target / (2 * held[row.source] - 1) for row in sources if held[row.source])
-        below_target = [row for row in sources if 10 * held[row.source] < taken[row.source]]
-        assert all(won >= row.target / (2 * held[row.source] + 1) for row in below_target)
-    assert held == {source: math.ceil(tokens / 10) for source, tokens in taken.items()}
-    assert sum(taken.values()) == sum(row.source_size for row in sources)
+def plain_seats(sources, total, block):
+    """`(source, tokens)` of each block, awarded one claim at a time to the highest quotient."""
+    held, seats = Counter(), {}
+
+    def claimed_end(row):
+        start = held[row.source]
+        ends = (start // block + 1) * block, math.floor(row.target), math.ceil(row.target)
+        return min(3 * row.source_size, *(end for end in ends if end > start))
+
+    while held.total() < total:
+        able = (row for row in sources if held[row.source] < 3 * row.source_size)
+        row = max(able, key=lambda it: (it.weight / (held[it.source] + claimed_end(it)), -it.lot))
+        won = min(claimed_end(row) - held[row.source], total - held.total())
+        seat = row.source, held[row.source] // block
+        seats[seat] = seats.get(seat, 0) + won
+        held[row.source] += won
+    return [(source, tokens) for (source, _), tokens in seats.items()]
+
+
+def test_quotas_and_words_taken_are_those_of_awarding_seat_by_seat(mix):
+    sources = mix.sources.withColumn("lot", F.xxhash64("source", F.lit(RECIPE.seed))).collect()
+    seats = plain_seats(sources, sum(row.source_size for row in sources), RECIPE.block_tokens)
+    placed = [(*divmod(place, RECIPE.shard_blocks), *seat) for place, seat in enumerate(seats)]
+    assert rows_of(mix.pieces.groupBy("shard", "slot", "source").sum("n_tokens")) == placed
+    quotas = Counter((shard, source) for shard, _, source, _ in placed)
+    assert {(shard, source): blocks for shard, source, blocks in rows_of(mix.quotas)} == quotas
+    for source, taken in rows_of(mix.documents.groupBy("source").sum("taken")):
+        assert taken == sum(tokens for winner, tokens in seats if winner == source)
 
 
 def test_blocks_are_full_but_for_remainders_and_hold_the_words_that_the_plan_names(spark, mix):
@@ -99,8 +116,9 @@ def test_the_seed_alone_decides_the_selection(spark, mix, tiny_pieces):
     assert rows_of(plan(corpus(spark).repartition(5)).pieces) == rows_of(mix.pieces)
 
 
-def test_a_source_without_a_weight_gives_nothing_and_a_small_mix_gets_small_blocks(spark):
+def test_a_source_without_a_weight_gives_nothing_and_a_small_mix_is_one_short_block(spark):
     weights = spark.createDataFrame([("a", 1.0), ("B", 0.0), ("é", None)], ["source", "weight"])
     recipe = mixing.Recipe(total_tokens=77, seed=5)
     mix = mixing.plan_mix(mixing.token_sizes(corpus(spark)), weights, recipe)
     assert rows_of(mix.pieces.groupBy("source").sum("n_tokens")) == [("a", 77)]
+    assert rows_of(mix.quotas) == [(0, "a", 1)]
