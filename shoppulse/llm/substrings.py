@@ -2,7 +2,8 @@
 
 The corpus is matched against itself, but streaming every document through every shard would be
 quadratic. So each window of words gets an *anchor*, the least fingerprint of the short n-grams in
-it. Equal windows have equal anchors, and the first document with an anchor *owns* it.
+it. Equal windows have equal anchors, and the first *section* with an anchor *owns* it. A section is
+a document, or a stretch of bounded length in a long one.
 
 1. The passages around an owner's recurring anchors go into a reference shard of bounded size.
 2. Every passage with such anchors is streamed through the suffix automaton of that one shard. Its
@@ -58,7 +59,9 @@ class Sharding:
     anchor_words: int = 8
     """Shorter anchors are fewer, and more often recur by chance."""
     shard_bytes: int = 1 << 18
-    """The average text in one automaton. What one document owns is never split."""
+    """The average text in one automaton."""
+    section_words: int = 1 << 15
+    """What one section owns is never split, so this bounds the excess over that average."""
     broadcast_shards: int = 16
     """So many of the busiest automata are broadcast, if at most twice the average size. Passages
     travel to the others."""
@@ -78,8 +81,8 @@ def remove_repeats(
 
     A null or empty text stays as it is and has no words, and a very long one is searched to its
     end. Rows with a null id are unchanged and make nothing a repeat. Rows that share an id are
-    ordered by a fingerprint of their text; identical rows get identical results. An empty table
-    stays empty.
+    ordered, section by section, by a fingerprint of their text; identical rows get identical
+    results. An empty table stays empty.
     """
     added = StructType.fromDDL(ADDED).names
     return _cut_repeats(docs.drop(*added), min_words, sharding).select("row.*", *added)
@@ -115,7 +118,8 @@ def _repeated_spans(docs: DataFrame, min_words: int, sharding: Sharding) -> Data
     # A third step happens only if the fingerprints of two different windows collide.
     for step in count():
         anchor_words = min_words if step else min(sharding.anchor_words, min_words)
-        routed = store(_route(passages, _Anchoring(min_words, anchor_words, step)))
+        anchoring = _Anchoring(min_words, anchor_words, sharding.section_words, step)
+        routed = store(_route(passages, anchoring))
         outcomes = store(_match(routed, min_words, sharding))
         found.append(outcomes.where(F.col("end").isNotNull()))
         passages = outcomes.where(F.col("end").isNull()).drop("end")
@@ -127,6 +131,7 @@ def _repeated_spans(docs: DataFrame, min_words: int, sharding: Sharding) -> Data
 class _Anchoring:
     window_words: int
     anchor_words: int
+    section_words: int
     seed: int
 
     def stretches(self, words: Words, windows: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -144,30 +149,41 @@ class _Anchoring:
         return anchors[firsts].view(np.int64), windows[firsts], lengths
 
     def postings(self, piece: pa.RecordBatch) -> Columns:
-        """Each passage's distinct anchors, with whether it uses them once or more."""
+        """Each passage's distinct anchors, the section of their first use, and if it has more."""
         words = Words(piece["text"], AS_WRITTEN)
         anchors, firsts, _ = self.stretches(words, words.gram_starts(self.window_words))
         order = np.argsort(anchors, kind="stable")
         anchors, rows = anchors[order], words.rows[firsts[order]]
         starts, uses = runs(anchors, rows)
+        rows, first_use = rows[starts], firsts[order[starts]]
+        start = piece["start"].to_numpy()[rows]
         return {
             "anchor": anchors[starts],
-            "doc_id": piece["doc_id"].take(rows[starts]),
-            "start": piece["start"].take(rows[starts]),
+            "doc_id": piece["doc_id"].take(rows),
+            "start": start,
+            "section": (start + first_use - words.bounds[rows]) // self.section_words,
             "uses": np.minimum(uses, 2),
         }
 
     def owned_passages(self, piece: pa.RecordBatch) -> Columns:
-        """The runs of windows whose anchors recur, cut where the anchors' owner changes."""
+        """The runs of windows whose anchors recur, cut where the owner or the section changes."""
         words = Words(piece["text"], AS_WRITTEN)
         windows = words.gram_starts(self.window_words)
         anchors, _, lengths = self.stretches(words, windows)
-        recurring, owners = piece["owners"].flatten().flatten()
+        recurring, *owners = piece["owners"].flatten().flatten()
         entries = np.repeat(pc.index_in(anchors, recurring).fill_null(-1).to_numpy(), lengths)
-        windows, owners = windows[entries >= 0], owners.to_numpy()[entries[entries >= 0]]
-        starts, counts = runs(windows - np.arange(len(windows)), words.rows[windows], owners)
-        texts = words.passages(windows[starts], counts + self.window_words - 1)
-        return {**_places(piece, words, windows[starts]), "text": texts, "owner": owners[starts]}
+        windows, entries = windows[entries >= 0], entries[entries >= 0]
+        owner_id, owner_section = (field.to_numpy()[entries] for field in owners)
+        places = _places(piece, words, windows)
+        section, gaps = places["start"] // self.section_words, windows - np.arange(len(windows))
+        starts, counts = runs(gaps, words.rows[windows], section, owner_id, owner_section)
+        owner = scramble(owner_id[starts].view(np.uint64)).view(np.int64) ^ owner_section[starts]
+        return {
+            **{name: values[starts] for name, values in places.items()},
+            "text": words.passages(windows[starts], counts + self.window_words - 1),
+            "owner": owner,
+            "is_owners": ((owner_id == places["doc_id"]) & (owner_section == section))[starts],
+        }
 
 
 def _places(piece: pa.RecordBatch, words: Words, chosen: np.ndarray) -> dict[str, np.ndarray]:
@@ -178,26 +194,38 @@ def _places(piece: pa.RecordBatch, words: Words, chosen: np.ndarray) -> dict[str
 
 
 def _route(passages: DataFrame, anchoring: _Anchoring) -> DataFrame:
-    """The parts of `passages` that may recur, each with the `owner` of its anchors."""
-    schema = "anchor long, doc_id long, start long, uses long"
+    """The parts of `passages` that may recur, each with a fingerprint of its anchors' `owner`."""
+    schema = "anchor long, doc_id long, start long, section int, uses long"
     postings = map_slices(passages.drop("text_key"), anchoring.postings, schema)
+    # As one number the least pair is found by hashing, whereas a struct would need a sort.
+    first, sections = F.col("first"), F.lit(1 << 31)
+    numbered = F.col("doc_id").cast("decimal(19)") * sections + F.col("section")
+    section = F.pmod(first, sections)
     owners = (
         postings.groupBy("anchor")
-        .agg(F.min("doc_id").alias("owner"), F.sum("uses").alias("n"))
+        .agg(F.min(numbered).alias("first"), F.sum("uses").alias("n"))
         .where("n > 1")
+        .select(
+            "anchor",
+            F.call_function("div", first - section, sections).alias("owner_id"),
+            section.cast("long").alias("owner_section"),
+        )
     )
     owned = lookup_join(postings, owners, ["anchor"]).groupBy("doc_id", "start")
-    per_passage = owned.agg(F.collect_set(F.struct("anchor", "owner")).alias("owners"))
+    per_passage = owned.agg(F.collect_set(F.struct(*owners.columns)).alias("owners"))
     involved = lookup_join(passages, per_passage, ["doc_id", "start"])
-    routed = map_slices(involved, anchoring.owned_passages, f"{PASSAGE}, owner long")
-    return routed.withColumn("size", F.octet_length("text"))
+    schema = f"{PASSAGE}, owner long, is_owners boolean"
+    routed = map_slices(involved, anchoring.owned_passages, schema)
+    own_section = F.floor(F.col("start") / anchoring.section_words)
+    return routed.withColumns({"section": own_section, "size": F.octet_length("text")})
 
 
 class _Shard:
     """The automaton of some owners' passages, in the order of the corpus."""
 
     def __init__(self, passages: pa.Table, min_words: int):
-        passages = passages.sort_by([(name, "ascending") for name in PLACE])
+        order = "doc_id", "section", "text_key", "start"
+        passages = passages.sort_by([(name, "ascending") for name in order])
         # The empty word ends each passage, so that no match reaches into the next.
         texts = [[*text.split(), b""] for text in passages["text"].cast(pa.binary()).to_pylist()]
         self.min_words = min_words
@@ -237,7 +265,7 @@ class _Shard:
 
 def _match(routed: DataFrame, min_words: int, sharding: Sharding) -> DataFrame:
     """Stream each routed passage through the automaton of its owner's shard."""
-    is_owners = F.col("doc_id") == F.col("owner")
+    is_owners = F.col("is_owners")
     held = F.sum(F.when(is_owners, F.col("size")))
     shard_count = (routed.agg(held).first()[0] or 0) // sharding.shard_bytes + 1
     passages = routed.withColumn("shard", F.pmod(F.xxhash64("owner"), F.lit(shard_count)))
@@ -289,7 +317,7 @@ def _match_in_lanes(held: DataFrame, passages: DataFrame, min_words: int) -> Dat
 
     every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane")
     one_lane = F.pmod(F.xxhash64(*PLACE), F.col("lanes")).alias("lane")
-    built = held.select("shard", every_lane, *PLACE, "text").groupBy("shard", "lane")
+    built = held.select("shard", every_lane, "section", *PLACE, "text").groupBy("shard", "lane")
     streamed = passages.select("shard", one_lane, *PLACE, "text")
     renewed = streamed.toDF(*streamed.columns).groupBy("shard", "lane")
     return built.cogroup(renewed).applyInArrow(match, OUTCOME)

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from shoppulse.llm import substrings
 from shoppulse.llm.substrings import Sharding, drop_repeats, remove_repeats
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, frame, prose, split
 from tests.support import rows_of
@@ -12,6 +13,7 @@ SHARDINGS = {
     "all broadcast": Sharding(),
     "none broadcast": Sharding(anchor_words=1, shard_bytes=300, broadcast_shards=0, lane_bytes=900),
     "some broadcast": Sharding(anchor_words=3, shard_bytes=200, broadcast_shards=2, lane_bytes=500),
+    "short sections": Sharding(anchor_words=2, shard_bytes=200, section_words=7, lane_bytes=500),
 }
 
 
@@ -58,3 +60,18 @@ def test_spacing_stays_and_rows_without_an_order_are_left_alone(spark):
     rows += [(3, " x\ta  b c y\n"), (4, "a b c"), (5, "")]
     kept = drop_repeats(frame(spark, "documents", rows), min_words=3).select("doc_id", "text")
     assert rows_of(kept) == [*rows[:3], (3, " x\ty\n"), (5, "")]
+
+
+def test_no_owner_holds_much_of_a_very_long_repeated_text(spark, monkeypatch):
+    held, match = [], substrings._match
+
+    def measure_and_match(routed, *arguments):
+        by_owner = routed.where("is_owners").groupBy("owner").sum("size")
+        held.extend(size for _, size in by_owner.collect())
+        return match(routed, *arguments)
+
+    monkeypatch.setattr(substrings, "_match", measure_and_match)
+    text, sharding = " ".join(prose("long", 300_000)), Sharding()
+    found = remove_repeats(documents(spark, [text, text, "la " * 300_000]), sharding=sharding)
+    assert rows_of(found.select("doc_id", "n_removed")) == [(0, 0), (1, 300_000), (2, 299_999)]
+    assert len(held) >= 10 and max(held) < sharding.shard_bytes
