@@ -136,7 +136,8 @@ def _route(steps: DataFrame, shards: int, sharding: TrieSharding) -> DataFrame:
     depth, length = F.col("depth"), sharding.stretch_turns
     top = depth - depth % length
     tops = F.when((top == depth) & (depth > 0), F.array(top - length, top)).otherwise(F.array(top))
-    cut = lookup_join(named, shared, ["depth", "opening"], "left").withColumn("top", F.explode(tops))
+    cut = lookup_join(named, shared, ["depth", "opening"], "left")
+    cut = cut.withColumn("top", F.explode(tops))
 
     own_opening = F.when(F.isnull("owner"), F.struct("depth", "opening"))
     first_own = F.min(own_opening).over(Window.partitionBy("conv_id", "top"))
