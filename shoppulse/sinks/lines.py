@@ -89,7 +89,7 @@ class LineJournal:
     def _record(self, checked: DataFrame, cache: Reuse) -> None:
         batch_ids = self._folder.batch_ids()
         last_seq = self._table.mark_before(batch_ids[-1] + 1) if batch_ids else None
-        lines, new_chunks = cache(_as_entries(checked).distinct()), []
+        lines, files = cache(_as_entries(checked).distinct()), None
 
         if "line_no" in checked.columns:
             # A file is found again by its first valid line, which survives growth and repairs.
@@ -97,18 +97,21 @@ class LineJournal:
             lines, files = self._unseen(lines, "file", "line_no", F.xxhash64("file", first_valid))
             clues = F.explode(F.array(F.xxhash64("file", "fingerprint"), F.xxhash64("file")))
             lines = _renumber(cache(lines), self._near(lines.select(clues)), last_seq, cache)
-            new_chunks.append(files)
 
         spanned = lines.withColumn("span", F.shiftright("seq", SPAN_BITS))
         lines, spans = self._unseen(spanned, "span", "seq", F.col("span"))
-        index = cache(spans.union(*new_chunks) if new_chunks else spans)
+        index = cache(spans if files is None else spans.union(files))
         if batch_ids and index.isEmpty():
             return
-        entries = cache(_with_status(lines, self._near(index.select("place"))))
-        clash = F.min(F.when(F.col("is_valid") & (F.col("valid_versions") > 1), F.col("seq")))
-        clashing, mark = entries.agg(clash, F.greatest(F.max("seq"), F.lit(last_seq))).first()
+        stored = self._near(index.select("place"))
+        new = cache(lines.join(stored, ["seq", "fingerprint"], "left_anti")) if batch_ids else lines
+        contested = cache(_contested(new, stored))
+        clashing = contested.where("valid_versions > 1").agg(F.min("seq")).first()[0]
         if clashing is not None:
             raise LineConflictError(f"two different valid lines have the seq {clashing}")
+
+        entries = lookup_join(new, contested, ["seq"], "left").withColumn("status", _status())
+        mark = new.agg(F.greatest(F.max("seq"), F.lit(last_seq))).first()[0]
         batch_id = max(batch_ids, default=-1) + 1
         rows = entries.select(*_ENTRY_COLUMNS).hint("rebalance").sortWithinPartitions("feed", "seq")
         beside = {_INDEX: index.withColumn("batch_id", F.lit(batch_id)).hint("rebalance")}
@@ -163,27 +166,31 @@ def _as_entries(checked: DataFrame) -> DataFrame:
     )
 
 
-def _with_status(lines: DataFrame, stored: DataFrame) -> DataFrame:
-    """The versions among `lines` that are not stored, with their seq's `valid_versions` in all."""
+def _contested(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """What is known of the few values of `seq` that have several versions, new or stored."""
     version, is_valid = ["seq", "fingerprint"], F.col("is_valid")
-    new = lines.join(stored, version, "left_anti")
-    facts = (
+    return (
         new.select(*version, is_valid, F.lit(True).alias("is_new"))
         .union(stored.select(*version, is_valid, F.lit(False)))
         .groupBy("seq")
         .agg(
+            F.count("*").alias("versions"),
             F.count_if(is_valid).alias("valid_versions"),
-            F.bool_or(~is_valid).alias("came_invalid"),
             F.when(F.bool_and(F.col("is_new") & ~is_valid), F.min("fingerprint")).alias("original"),
         )
+        .where("versions > 1")
     )
-    status = (
-        F.when(is_valid & F.col("came_invalid"), REPAIRED)
-        .when(is_valid, LOADED)
-        .when(F.col("fingerprint") == F.col("original"), QUARANTINED)
+
+
+def _status() -> Column:
+    """The status of a new version that has been joined to `_contested`."""
+    is_valid, is_alone = F.col("is_valid"), ~present("versions")
+    return (
+        F.when(is_valid & is_alone, LOADED)
+        .when(is_valid, REPAIRED)
+        .when(is_alone | (F.col("fingerprint") == F.col("original")), QUARANTINED)
         .otherwise(SUPERSEDED)
     )
-    return lookup_join(new, facts, ["seq"]).withColumn("status", status)
 
 
 def _renumber(lines: DataFrame, stored: DataFrame, last_seq: int | None, cache: Reuse) -> DataFrame:

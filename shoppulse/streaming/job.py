@@ -242,7 +242,7 @@ class StreamJob:
 
     def add_if_any(self, table: AppendTable, rows: DataFrame, count: int, batch_id: int) -> None:
         """Add a micro-batch's `count` rows to an output, which gets no empty batch but a first."""
-        if count or not table.folder.batch_ids():
+        if count or not table.folder.exists():
             table.commit(rows if count else rows.limit(0), batch_id)
 
     def set_aside(self, feed: Feed, rows: DataFrame) -> None:

@@ -143,7 +143,7 @@ def in_arrival_order(
             strays = events.where(is_passed).withColumn("reason", F.lit(f"came_after_seq_{seen}"))
             AppendTable(job.output / "out_of_order").commit(strays, batch_id)
             events = events.where(~is_passed)
-        if last != seen and memory and memory.expiry is not None:
+        if last != seen and RECALLED in arrived.columns and memory.expiry is not None:
             events = _expire(job, events, time, memory.expiry, batch_id)
         if last != seen or newest == END_OF_TIME:
             recalled = memory and memory.recalled(arrived)

@@ -172,7 +172,8 @@ def unique_visitors_running(
 def visit_sessions(job: StreamJob, behavior: Source, *, gap_s: int = VISIT_GAP_S) -> None:
     """Cut each user's events into visits that end after a silence of more than `gap_s`.
 
-    Writes a visit to `visits` once, when no event can extend it any more.
+    Writes a visit to `visits` once, when no event within the delay can extend it any more. A later
+    one starts a visit of its own, or goes to `too_late` if that would have ended too.
     """
 
     def visits(events: DataFrame) -> DataFrame:
