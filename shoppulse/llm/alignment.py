@@ -25,10 +25,14 @@ from shoppulse.llm.vocabularies import SpacedTexts, Vocabulary, concatenated
 
 # What is written before an id: within a side, at B's first, at a group's first, at a row's first.
 _MARKS = ",", "|", ";", ""
+# All that aligning needs of a vocabulary: how its ids are packed, and each one's length in bytes.
+_Layout = tuple[np.dtype, np.ndarray]
 
 
 def encode_both(docs: DataFrame, a: Vocabulary, b: Vocabulary) -> DataFrame:
-    """`(doc_id, a_ids, b_ids)` for every row: both encodings of a space and the whole `text`.
+    """`(doc_id, n_a, n_b, a_ids, b_ids)` for every row: two encodings of a space and the `text`.
+
+    Ids are packed as their vocabulary's `id_type`, which Spark moves far more cheaply than arrays.
 
     The strings of special tokens are plain text. A null or empty text has no tokens, nor has one
     that either tokenizer does not give back byte for byte. A very long text is encoded word by
@@ -39,13 +43,16 @@ def encode_both(docs: DataFrame, a: Vocabulary, b: Vocabulary) -> DataFrame:
     def encode(texts: pa.Array) -> Columns:
         spaced = SpacedTexts(texts)
         (a_ids, a_is_exact), (b_ids, b_is_exact) = a.encode(spaced), b.encode(spaced)
-        is_exact, nothing = a_is_exact & b_is_exact, pa.scalar([], a_ids.type)
+        a_ids, b_ids = (pc.if_else(a_is_exact & b_is_exact, ids, b"") for ids in (a_ids, b_ids))
         return {
-            "a_ids": pc.if_else(is_exact, a_ids, nothing),
-            "b_ids": pc.if_else(is_exact, b_ids, nothing),
+            "n_a": pc.divide(pc.binary_length(a_ids), a.id_type.itemsize),
+            "n_b": pc.divide(pc.binary_length(b_ids), b.id_type.itemsize),
+            "a_ids": a_ids,
+            "b_ids": b_ids,
         }
 
-    return map_texts(docs.select("doc_id", "text"), encode, "a_ids array<int>, b_ids array<int>")
+    schema = "n_a long, n_b long, a_ids binary, b_ids binary"
+    return map_texts(docs.select("doc_id", "text"), encode, schema)
 
 
 def token_overlaps(encoded: DataFrame, a: Vocabulary, b: Vocabulary) -> DataFrame:
@@ -79,10 +86,10 @@ def count_links(encoded: DataFrame, a: Vocabulary, b: Vocabulary) -> DataFrame:
     Ties are all best. Of two linked tokens, one ends with all bytes of the other. So the rows are
     bounded by the summed token lengths of the two vocabularies, however large the corpus.
     """
-    lengths = _token_lengths(a, b)
+    layouts = _layouts(a, b)
 
     def count(piece: pa.RecordBatch) -> Columns:
-        links = np.sort(_Aligned(piece, *lengths).links)
+        links = np.sort(_Aligned(piece, *layouts).links)
         firsts, counts = runs(links)
         return {"a_id": links[firsts] >> 32, "b_id": links[firsts] & 0xFFFFFFFF, "n": counts}
 
@@ -126,14 +133,12 @@ def _pair(a_ids: np.ndarray, b_ids: np.ndarray) -> np.ndarray:
     return a_ids.astype(np.int64) << 32 | b_ids
 
 
-def _token_lengths(*vocabularies: Vocabulary) -> list[np.ndarray]:
-    return [pc.binary_length(each.spellings).to_numpy().astype(np.int32) for each in vocabularies]
+def _layouts(*vocabularies: Vocabulary) -> list[_Layout]:
+    return [(each.id_type, pc.binary_length(each.spellings).to_numpy()) for each in vocabularies]
 
 
 def _size(batch: pa.RecordBatch) -> pa.Array:
-    """The bytes that each row's ids take."""
-    counts = (pc.list_value_length(batch[name]).cast(pa.int64()) for name in ("a_ids", "b_ids"))
-    return pc.multiply(pc.add(*counts), 4)
+    return pc.add(pc.binary_length(batch["a_ids"]), pc.binary_length(batch["b_ids"]))
 
 
 class _Side:
@@ -142,17 +147,18 @@ class _Side:
     lasts: np.ndarray
     """The last token of each group."""
 
-    def __init__(self, lists: pa.ListArray, token_lengths: np.ndarray):
-        self.ids = lists.flatten().to_numpy()
-        self.bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
-        self.ends = np.cumsum(token_lengths[self.ids])
+    def __init__(self, packed: pa.Array, id_type: np.dtype, token_lengths: np.ndarray):
+        rows = packed.fill_null(b"").to_pylist()
+        self.ids = np.frombuffer(b"".join(rows), id_type)
+        self.bounds = bounds_of([len(row) for row in rows]) // id_type.itemsize
+        self.ends = np.cumsum(token_lengths.take(self.ids))
 
 
 class _Aligned:
     """Several rows aligned at once. Both sides end a token with each row, so no group spans two."""
 
-    def __init__(self, piece: pa.RecordBatch, a_lengths: np.ndarray, b_lengths: np.ndarray):
-        self.a, self.b = _Side(piece["a_ids"], a_lengths), _Side(piece["b_ids"], b_lengths)
+    def __init__(self, piece: pa.RecordBatch, a: _Layout, b: _Layout):
+        self.a, self.b = _Side(piece["a_ids"], *a), _Side(piece["b_ids"], *b)
         self.path = path = merge_ends(self.a.ends, self.b.ends)
         self.a.lasts, self.b.lasts = path.a[path.closes], path.b[path.closes]
         self.links = _pair(self.a.ids[self.a.lasts], self.b.ids[self.b.lasts])
@@ -182,10 +188,10 @@ def _add_columns(
     schema: str,
 ) -> DataFrame:
     """Add the columns that `describe` computes, in place of any with the same names."""
-    lengths, added = _token_lengths(a, b), StructType.fromDDL(schema)
+    layouts, added = _layouts(a, b), StructType.fromDDL(schema)
     kept = encoded.drop(*added.names)
 
     def extend(piece: pa.RecordBatch) -> Columns:
-        return dict(zip(piece.column_names, piece.columns)) | describe(_Aligned(piece, *lengths))
+        return dict(zip(piece.column_names, piece.columns)) | describe(_Aligned(piece, *layouts))
 
     return map_slices(kept, extend, StructType([*kept.schema, *added]), _size)

@@ -133,16 +133,8 @@ def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = store(alignment.encode_both(read_table(spark, data_dir, "documents"), *pair))
     aligned = alignment.align_groups(encoded, alignment.count_links(encoded, *pair), *pair)
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
-    return aligned.select(
-        "doc_id",
-        F.size("a_ids").cast("long").alias("n_a"),
-        F.size("b_ids").cast("long").alias("n_b"),
-        "n_groups",
-        "n_links",
-        "n_best",
-        "count_sum",
-        digest.alias("groups_sha256"),
-    )
+    counts = "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"
+    return aligned.select("doc_id", *counts, digest.alias("groups_sha256"))
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

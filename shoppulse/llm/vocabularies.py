@@ -102,12 +102,18 @@ class Vocabulary(ABC):
         """The bytes of each id."""
         return pa.array(self._token_bytes(), pa.large_binary())
 
-    def encode(self, texts: SpacedTexts) -> tuple[pa.ListArray, np.ndarray]:
-        """Each text's ids, and whether their bytes give the text back."""
+    @property
+    def id_type(self) -> np.dtype:
+        """How an id is packed: in two bytes if all fit, and otherwise in four."""
+        return np.dtype("<u2" if len(self.spellings) <= 1 << 16 else "<u4")
+
+    def encode(self, texts: SpacedTexts) -> tuple[pa.Array, np.ndarray]:
+        """Each text's packed ids, and whether their tokens give the text back."""
         words = pa.array(self._encode_words(texts.distinct), pa.list_(pa.int32())).take(texts.order)
-        ids, bounds = words.flatten(), words.offsets.to_numpy()[texts.bounds]
+        ids, bounds = words.flatten(), words.offsets.to_numpy()[texts.bounds].astype(np.int64)
         is_exact = pc.equal(concatenated(self.spellings.take(ids), bounds), texts.whole)
-        return pa.ListArray.from_arrays(bounds, ids), np.asarray(is_exact)
+        packed = cut_bytes(ids.to_numpy().astype(self.id_type), bounds * self.id_type.itemsize)
+        return packed, np.asarray(is_exact)
 
 
 class ByteLevelBpe(Vocabulary):

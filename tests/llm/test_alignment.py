@@ -95,8 +95,9 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(pair, plain_tokens, t
     texts = [text for text in texts if "▁" not in text]
     spaced = SpacedTexts(pa.array(texts, pa.string()))
     for side, vocabulary in enumerate(pair):
-        ids, is_exact = vocabulary.encode(spaced)
-        assert ids.to_pylist() == [[n for n, _ in plain_tokens(text)[side]] for text in texts]
+        packed, is_exact = vocabulary.encode(spaced)
+        ids = [np.frombuffer(row, vocabulary.id_type).tolist() for row in packed.to_pylist()]
+        assert ids == [[n for n, _ in plain_tokens(text)[side]] for text in texts]
         assert is_exact.all()
 
 
