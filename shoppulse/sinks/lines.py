@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shoppulse.functions.fields import present
 from shoppulse.operators.joins import lookup_join
-from shoppulse.session import Reuse, caching
+from shoppulse.session import Reuse, storing
 from shoppulse.sinks.folders import Folder
 from shoppulse.sinks.tables import AppendTable, KeyedTable
 
@@ -78,34 +78,34 @@ class LineJournal:
         for table in copies:
             if table.folder.batch_ids() and _owner(table.folder) != name:
                 raise FileExistsError(f"{table.folder.path} is filled by another kind of load")
-        with caching() as cache:
-            self._record(checked, cache)
+        with storing() as store:
+            self._record(checked, store)
         for table, to_rows in copies.items():
             table.folder.write_note(_OWNER_NOTE, name)
             write = table.upsert if isinstance(table, KeyedTable) else table.commit
             for batch_id in sorted({*self._folder.batch_ids()} - {*table.folder.batch_ids()}):
                 write(to_rows(self._entries([batch_id])), batch_id)
 
-    def _record(self, checked: DataFrame, cache: Reuse) -> None:
+    def _record(self, checked: DataFrame, store: Reuse) -> None:
         batch_ids = self._folder.batch_ids()
         last_seq = self._table.mark_before(batch_ids[-1] + 1) if batch_ids else None
-        lines, files = cache(_as_entries(checked).distinct()), None
+        lines, files = store(_as_entries(checked).distinct()), None
 
         if "line_no" in checked.columns:
             # A file is found again by its first valid line, which survives growth and repairs.
             first_valid = F.min_by("fingerprint", F.when(F.col("is_valid"), F.col("line_no")))
             lines, files = self._unseen(lines, "file", "line_no", F.xxhash64("file", first_valid))
             clues = F.explode(F.array(F.xxhash64("file", "fingerprint"), F.xxhash64("file")))
-            lines = _renumber(cache(lines), self._near(lines.select(clues)), last_seq, cache)
+            lines = _renumber(store(lines), self._near(lines.select(clues)), last_seq, store)
 
         spanned = lines.withColumn("span", F.shiftright("seq", SPAN_BITS))
         lines, spans = self._unseen(spanned, "span", "seq", F.col("span"))
-        index = cache(spans if files is None else spans.union(files))
+        index = store(spans if files is None else spans.union(files))
         if batch_ids and index.isEmpty():
             return
         stored = self._near(index.select("place"))
-        new = cache(lines.join(stored, ["seq", "fingerprint"], "left_anti")) if batch_ids else lines
-        contested = cache(_contested(new, stored))
+        new = store(lines.join(stored, ["seq", "fingerprint"], "left_anti")) if batch_ids else lines
+        contested = store(_contested(new, stored))
         clashing = contested.where("valid_versions > 1").agg(F.min("seq")).first()[0]
         if clashing is not None:
             raise LineConflictError(f"two different valid lines have the seq {clashing}")
@@ -193,7 +193,7 @@ def _status() -> Column:
     )
 
 
-def _renumber(lines: DataFrame, stored: DataFrame, last_seq: int | None, cache: Reuse) -> DataFrame:
+def _renumber(lines: DataFrame, stored: DataFrame, last_seq: int | None, store: Reuse) -> DataFrame:
     """Give the lines of whole files their `edition` and their `seq`.
 
     An edition is one file under a name, as it grows and is repaired. It is named by the first `seq`
@@ -207,7 +207,7 @@ def _renumber(lines: DataFrame, stored: DataFrame, last_seq: int | None, cache:
     )
     editions = _continued_editions(lines.drop("edition"), known)
     matched = lookup_join(lines.drop("edition"), editions, ["file"], "left")
-    matched = cache(lookup_join(matched, known.select(*place, "known_seq"), place, "left"))
+    matched = store(lookup_join(matched, known.select(*place, "known_seq"), place, "left"))
     _refuse_edited_copies(matched.where(~present("edition")), stored)
 
     first_new = matched.where(~present("known_seq")).agg(F.min("seq")).first()[0]
