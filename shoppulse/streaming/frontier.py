@@ -1,8 +1,9 @@
 """How far a job's feeds have surely got, whatever stray dates they hold or however silent they are.
 
-The greatest time seen would be ruined by one future date. A feed's *frontier* instead starts from
-the median time of a micro-batch, and climbs its higher quantiles only while each lies close to the
-one below. So a minority cannot drag it ahead, while a feed that really jumps is followed at once.
+The greatest time seen would be ruined by one future date. A feed's *frontier* instead starts from a
+time that many events of a micro-batch have reached, and climbs the higher quantiles only while each
+lies close to the one below. So a few strays cannot drag it ahead, while a feed that really jumps is
+followed at once.
 """
 
 import json
@@ -17,7 +18,9 @@ from shoppulse.operators.arrival import START_OF_TIME
 from shoppulse.sinks.folders import Folder
 
 QUANTILES = [percent / 100 for percent in range(50, 101)]
-# The median of fewer events than this counts only as far as the median before it agrees.
+# A time is borne out by this many events that are also this share of their batch, or by half of it.
+WITNESSES, WITNESS_PERCENT = 10, 10
+# A batch of fewer events than this bears out no more than the one before it claimed.
 QUORUM = 3
 
 
@@ -34,19 +37,21 @@ class Frontier:
     heard_at: int
     """When its last event arrived, by the cluster's clock; at first, when the job began."""
     time: int = START_OF_TIME
-    median: int | None = None
+    claimed: int | None = None
+    """The time that its last micro-batch with events spoke for."""
 
     def after(self, summary: Row, now: int, max_lead_s: int) -> Self:
         """The frontier after a micro-batch. It never falls, nor passes the cluster's clock."""
         if not summary.size:
             return self
-        median = summary.upper[0]
-        is_borne_out = summary.size >= QUORUM or self.median is None
-        time = max(self.time, median if is_borne_out else min(median, self.median))
+        percent_beyond = min(max(100 * WITNESSES // summary.size, WITNESS_PERCENT), 50)
+        claimed = summary.upper[-1 - percent_beyond]
+        is_borne_out = summary.size >= QUORUM or self.claimed is None
+        time = max(self.time, claimed if is_borne_out else min(claimed, self.claimed))
         for quantile in summary.upper:
             if time < quantile <= time + max_lead_s:
                 time = quantile
-        return type(self)(now, max(self.time, min(time, now)), median)
+        return type(self)(now, max(self.time, min(time, now)), claimed)
 
 
 def time_reached(frontiers: Sequence[Frontier], now: int, idle_s: int | None = None) -> int:

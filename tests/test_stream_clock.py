@@ -29,10 +29,12 @@ def frontier_after(*batches, now=10**9):
     return frontier.time
 
 
-def test_a_frontier_follows_the_feed_but_not_a_minority():
+def test_a_frontier_follows_the_feed_but_not_a_few_strays():
     assert frontier_after([]) == START_OF_TIME
     assert frontier_after(range(0, 5001, 10)) == 5000
     assert frontier_after([1, 2, 3, 9000, 9001]) == 3
+    assert frontier_after([1] * 950 + [9000] * 50) == 1
+    assert frontier_after([1] * 800 + [9000] * 200) == 9000
     assert frontier_after([1, 2], [9000], [3]) == 3
     assert frontier_after([1, 2], [9000, 9001, 9002]) == 9002
     assert frontier_after([1, 2], [9000], [9050]) == 9050
