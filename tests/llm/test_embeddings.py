@@ -4,12 +4,14 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from shoppulse.llm import embeddings
 from shoppulse.llm.cross_polytope import CrossPolytopeHash, hadamard
 from shoppulse.llm.embeddings import group_near_embeddings
+from shoppulse.llm.queries import near_duplicate_embeddings
 from tests.support import in_order, rows_moved, rows_of
 
 SURE = CrossPolytopeHash(tables=16, polytopes=2)
@@ -75,6 +77,12 @@ def test_stored_steps_outlive_what_executors_hold(forgetful_spark):
     assert rows_of(found) == plain_groups(vectors, 0 * labels)
 
 
+def test_the_query_equals_comparing_all_pairs_of_the_sample_table(spark, sample_tables):
+    sample = pq.read_table(sample_tables / "sf0.01/embeddings.parquet").sort_by("vec_id")
+    expected = plain_groups(np.array(sample["embedding"].to_pylist()), sample["label"].to_numpy())
+    assert rows_of(near_duplicate_embeddings(spark, str(sample_tables / "sf0.01"))) == expected
+
+
 def test_the_fast_transform_is_the_hadamard_matrix():
     matrix = np.ones((1, 1))
     for _ in range(4):

@@ -85,6 +85,12 @@ def test_every_turn_is_rendered(spark, folders, kind, turns):
     assert sum(row.n_turns for row in views) == turns
 
 
+@pytest.mark.parametrize(("kind", "nodes"), [("odd texts", 19), ("empty", 0)])
+def test_one_conversation_is_one_path_from_the_root(spark, folders, kind, nodes):
+    depths = queries.shared_openings(spark, folders[kind]).select("depth", "n_leaves")
+    assert rows_of(depths) == [(depth, 1) for depth in range(nodes)]
+
+
 @pytest.mark.parametrize("kind", ["odd ids", "empty"])
 @pytest.mark.parametrize("stage", STAGES, ids=_name)
 def test_a_stage_takes_any_rows_and_keeps_their_columns(stage, kind, folders, side_by_side):
