@@ -47,9 +47,9 @@ class Training:
     rounds_per_epoch: int = 8
     """A round trains on a share of the documents, in groups, and averages the groups' weights."""
     group_words: int = 1 << 20
-    batch_words: int = 4096
-    layer_rate: float = 0.01
-    vector_rate: float = 0.2
+    batch_words: int = 8192
+    layer_rate: float = 0.02
+    vector_rate: float = 0.3
     seed: int = 0
 
 

@@ -26,9 +26,9 @@ class WindowNetwork:
     """So many words and nodes, the most frequent, have a vector to themselves."""
     hashed_vectors: int = 8191
     """All other words share so many, and all other nodes as many again."""
-    embedding: int = 8
+    embedding: int = 4
     """The length of those vectors, an even number."""
-    hidden: int = 32
+    hidden: int = 16
 
     @property
     def table_rows(self) -> int:
