@@ -170,7 +170,7 @@ def _blocks_for(tokens: Column, block: int) -> Column:
 
 
 def _claims(sources: DataFrame, recipe: Recipe) -> DataFrame:
-    """`(source, claim, length, falling_quotient, lot)` for every block up to the epoch limit.
+    """`(source, claim, length, opens_block, falling_quotient, lot)`, up to the epoch limit.
 
     A claim on the tokens from `start` to `end` has the quotient `weight / (start + end)`, which for
     whole blocks is Sainte-Laguë's. The block with the target is cut before and after the token that
@@ -189,6 +189,7 @@ def _claims(sources: DataFrame, recipe: Recipe) -> DataFrame:
         "source",
         "claim",
         (end - start).alias("length"),
+        (start == first).alias("opens_block"),
         (-F.col("weight") / (start + end)).alias("falling_quotient"),
         F.xxhash64("source", F.lit(recipe.seed)).alias("lot"),
     )
@@ -196,17 +197,12 @@ def _claims(sources: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _apportion(sources: DataFrame, total: int, recipe: Recipe) -> DataFrame:
     """`(source, claim, length, shard, slot)` for the highest claims that make `total` tokens."""
-    order, length = ["falling_quotient", "lot"], F.col("length")
-    queued = _running(store(_claims(sources, recipe)), [], order, ahead=length)
-    seats = (
-        queued.where(F.col("ahead") < total)
-        .groupBy("source", "claim", "lot")
-        .agg(
-            F.sum(F.least(length, total - F.col("ahead"))).alias("length"),
-            F.min("falling_quotient").alias("falling_quotient"),
-        )
-    )
-    return _running(store(seats), [], order, place=F.lit(1)).select(
+    claims, length = store(_claims(sources, recipe)), F.col("length")
+    opens_block = F.col("opens_block").cast("long")
+    queued = _running(claims, [], ["falling_quotient", "lot"], ahead=length, place=opens_block)
+    won = F.sum(F.least(length, total - F.col("ahead"))).alias("length")
+    seats = queued.where(F.col("ahead") < total).groupBy("source", "claim")
+    return seats.agg(won, F.min("place").alias("place")).select(
         "source",
         "claim",
         "length",
