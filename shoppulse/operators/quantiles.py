@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shoppulse.operators.ranking import top_n
 
 # Samples are merged in lanes of at most this many rows, so that no task meets all of them.
-LANE_ROWS = 512
+LANE_ROWS, LANES_PER_TASK = 512, 8
 # A task offers its first rows in full, at least this many, and ever fewer of the later ones.
 MIN_TASK_ROWS = 64
 # `monotonically_increasing_id` counts a task's rows in this many low bits.
@@ -39,4 +39,5 @@ def weighted_sample(rows: DataFrame, size: int) -> DataFrame:
     stays = F.col("rank") <= lane_rows
     rate = F.max(F.when(~stays, lot)).over(Window.partitionBy("_lane"))
     weighted = lowest.withColumn("weight", 1 / F.least(chance, rate))
-    return weighted.where(stays).select(*rows.columns, "weight")
+    sample = weighted.where(stays).select(*rows.columns, "weight")
+    return sample.coalesce(math.ceil(lanes / LANES_PER_TASK))
