@@ -4,139 +4,35 @@
 2. Signatures are cut into bands. Each bucket of equal bands elects its most central member as
    *pivot*, and all members of a pivot's buckets are its *neighbourhood*.
 3. Every member is compared with its pivot. That joins a group of copies in linear work.
-4. Members outside their neighbourhood's largest linked group are then compared with all the
-   others, so that no candidate link which could still join two components is lost. Where they are
-   many, an exact bound on overlaps first picks the blocks of others that each could link to.
+4. Members outside their neighbourhood's largest linked group then face all the others, so that no
+   candidate link which could still join two components is lost. Such a pair meets once at most,
+   and is compared only if its rarest shingles overlap enough (see `outsiders`).
 
 Comparisons run in tiles of bounded size, first on signatures and then on the full sets. A tile
 emits only links that join two of its components, never all its pairs. Components are found by
 alternating large-star and small-star steps.
 """
 
-import hashlib
-import math
-from dataclasses import dataclass
-from functools import cached_property
-from itertools import accumulate
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoppulse.llm.arrays import bounds_of, distinct, runs
+from shoppulse.llm.arrays import distinct
 from shoppulse.llm.bloom import BloomFilter
 from shoppulse.llm.frames import Columns, map_slices, map_texts, store, text_key
-from shoppulse.llm.words import LOWER_CASE, Words
+from shoppulse.llm.outsiders import link_outsiders
+from shoppulse.llm.similarity import Similarity
 from shoppulse.operators.graphs import connected_components
 from shoppulse.operators.joins import lookup_join
-from shoppulse.operators.timeline import Timeline, sum_before
 from shoppulse.session import shuffle_partitions
 
 # Each side of a tile has about this much text, in which a document counts for at least so much.
-# Blocks shrink, down to the second size, where a tile would outweigh an average partition.
+# A pivot's blocks shrink, down to the second size, where one would outweigh an average partition.
 BLOCK_BYTES, MIN_BLOCK_BYTES = 1 << 21, 1 << 16
 MIN_DOCUMENT_BYTES = 1 << 11
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """When two documents are linked, and how surely a link is found."""
-
-    shingle_words: int = 5
-    percent: int = 80
-    """The least Jaccard similarity of two linked sets."""
-    band_rows: int = 6
-    miss_rate: float = 1e-6
-    """The chance that a pair just at `percent` shares no band, and that its signatures fail."""
-    seed: int = 0
-
-    def __post_init__(self) -> None:
-        sizes_fit = min(self.shingle_words, self.band_rows) >= 1 and 0 < self.percent <= 100
-        if not (sizes_fit and 0 < self.miss_rate < 1):
-            raise ValueError(f"{self} describes no similarity")
-
-    @cached_property
-    def bands(self) -> int:
-        """The number of bands that `miss_rate` calls for."""
-        band_differs = 1 - (self.percent / 100) ** self.band_rows
-        return math.ceil(math.log(self.miss_rate, band_differs)) if band_differs else 1
-
-    @cached_property
-    def least_agreement(self) -> int:
-        """Similar sets agree in fewer minima than this with a chance of at most `miss_rate`."""
-        n, p = self.bands * self.band_rows, min(self.percent / 100, 1 - 1e-12)
-        ways = accumulate((math.log((n - k) / (k + 1)) for k in range(n)), initial=0.0)
-        logs = (way + k * math.log(p) + (n - k) * math.log1p(-p) for k, way in enumerate(ways))
-        return sum(below <= self.miss_rate for below in accumulate(map(math.exp, logs)))
-
-    def shingle_sets(self, texts: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
-        """Each text's shingles as sorted 64-bit fingerprints. Too few words are one shingle."""
-        words = Words(texts, LOWER_CASE)
-        widths = np.clip(words.counts, 1, self.shingle_words).tolist()
-        hashes = {width: words.gram_hashes(width) for width in set(widths)}
-        return [
-            distinct(hashes[width][start : end - width + 1])
-            for start, end, width in zip(words.bounds, words.bounds[1:], widths)
-        ]
-
-    def sign(self, texts: pa.Array) -> Columns:
-        """Each text's set size, set digest and signature.
-
-        The hash functions are Dietzfelbinger's universal family `a * x + b` modulo 2^32, with odd
-        `a`. A signature keeps 16 bits of each minimum, which can only make signatures agree more.
-        """
-        random, count = np.random.default_rng(self.seed), self.bands * self.band_rows
-        sets = self.shingle_sets(texts)
-        sizes = np.array([len(shingles) for shingles in sets])
-        keys, starts = np.concatenate(sets).astype(np.uint32), bounds_of(sizes[sizes > 0])[:-1]
-        functions = random.integers(1 << 32, size=(count, 2), dtype=np.uint32)
-        minima = [np.minimum.reduceat((a | 1) * keys + b, starts) for a, b in functions]
-        signatures = np.zeros((len(sets), count), np.uint16)
-        signatures[sizes > 0] = np.transpose(minima)
-        return {
-            "n_shingles": sizes,
-            "set_key": [hashlib.blake2b(shingles, digest_size=16).digest() for shingles in sets],
-            "signature": [row.tobytes() for row in signatures],
-        }
-
-    def postings(self, piece: pa.RecordBatch) -> Columns:
-        """Each shingle of some texts, with the number that have it and the key of one of them."""
-        sets = self.shingle_sets(piece["text"])
-        shingles = np.concatenate(sets).view(np.int64)
-        keys = np.repeat(piece["text_key"].to_numpy(), [len(own) for own in sets])
-        order = np.argsort(shingles)
-        firsts, counts = runs(shingles[order])
-        return {"shingle": shingles[order[firsts]], "n": counts, "text_key": keys[order[firsts]]}
-
-    def link_tile(self, tile: pa.Table) -> pa.Table:
-        """Links between the components of a tile's probes and those of its other rows."""
-        is_probe = tile["is_probe"].to_numpy()
-        names, groups = np.unique(tile["component"].to_numpy(), return_inverse=True)
-        packed = b"".join(tile["signature"].to_pylist())
-        signatures = np.frombuffer(packed, np.uint16).reshape(len(tile), -1)
-        others, sets, links = np.flatnonzero(~is_probe), None, []
-        for probe in np.flatnonzero(is_probe):
-            apart = others[groups[others] != groups[probe]]
-            agreement = (signatures[apart] == signatures[probe]).sum(axis=1, dtype=np.int32)
-            likely = apart[agreement >= self.least_agreement]
-            if len(likely):
-                sets = sets or self.shingle_sets(tile["text"])
-                is_similar = self._is_similar(sets[probe], [sets[other] for other in likely])
-                joined = distinct(groups[likely[is_similar]])
-                links += [(names[groups[probe]], name) for name in names[joined]]
-                groups[np.isin(groups, joined)] = groups[probe]
-        ends = np.array(links, np.int64).reshape(-1, 2)
-        reach = np.full(len(ends), tile["reach"][0].as_py())
-        return pa.table({"a": ends[:, 0], "b": ends[:, 1], "reach": reach})
-
-    def _is_similar(self, own: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
-        sizes, shingles = np.array([len(other) for other in others]), np.concatenate(others)
-        is_shared = own.take(np.searchsorted(own, shingles), mode="clip") == shingles
-        shared = np.add.reduceat(is_shared, np.cumsum(sizes) - sizes, dtype=np.int64)
-        return 100 * shared >= self.percent * (len(own) + sizes - shared)
-
-
 def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """`(doc_id, text_key, n_shingles, component_id, kept)` for every row.
 
@@ -146,8 +42,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     share an id are one document with the links of all its texts. A row with a null id has no links
     and no component, and is kept. An empty table gives no row, and other columns are ignored.
     """
-    weight = F.greatest(F.octet_length("text"), F.lit(MIN_DOCUMENT_BYTES)).alias("weight")
-    texts = docs.select(F.col("doc_id").cast("long"), text_key(), weight, "text")
+    texts = docs.select(F.col("doc_id").cast("long"), text_key(), _weight(), "text")
     schema = "n_shingles long, set_key binary, signature binary"
     signed = store(map_texts(texts, similarity.sign, schema))
 
@@ -160,7 +55,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     firsts = linkable.groupBy("set_key").agg(F.min("doc_id").alias("first"))
     equal = lookup_join(linkable, firsts, ["set_key"]).select("doc_id", "first")
 
-    links = near.select("a", "b").union(equal)
+    links = near.union(equal)
     roots = connected_components(links).withColumnRenamed("node", "doc_id")
     return signed.join(roots, "doc_id", "left").select(
         "doc_id",
@@ -178,6 +73,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.dropDuplicates(["doc_id", "text"])
 
 
+def _weight() -> Column:
+    return F.greatest(F.octet_length("text"), F.lit(MIN_DOCUMENT_BYTES)).alias("weight")
+
+
 def _neighbourhoods(signed: DataFrame, similarity: Similarity) -> DataFrame:
     """`(pivot, reach, doc_id, weight)` for the members of all shared buckets, pivots included.
 
@@ -222,107 +121,60 @@ def _signed_texts(members: DataFrame, docs: DataFrame, similarity: Similarity) -
 
 
 def _link_neighbourhoods(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """`(a, b)` links that connect exactly what the links within all neighbourhoods connect."""
-    load = members.agg(F.sum("weight")).first()[0] or 0
-    even_share = load // (2 * shuffle_partitions(members.sparkSession))
-    block_bytes = min(BLOCK_BYTES, max(MIN_BLOCK_BYTES, even_share))
-
-    is_pivot = F.col("doc_id") == F.col("pivot")
-    apart = members.withColumn("component", F.col("doc_id"))
-    stars = _facing(apart.where(is_pivot), apart.where(~is_pivot), ["pivot"])
-    spokes = store(_compare(stars, texts, similarity, block_bytes))
+    """`(a, b)` links that connect all that the links within neighbourhoods connect."""
+    spokes = store(_link_pivots(members, texts, similarity))
 
     # All documents with the same hub are connected, and need not be compared with each other.
     hub = F.max(F.struct("reach", "a")).a.alias("hub")
     hubs = spokes.groupBy(F.col("b").alias("doc_id")).agg(hub)
-    placed = members.where(~is_pivot).join(hubs, "doc_id", "left")
-    placed = placed.withColumn("component", F.coalesce("hub", "doc_id")).drop("hub")
+    placed = members.where("doc_id != pivot").join(hubs, "doc_id", "left")
+    placed = placed.withColumn("component", F.coalesce("hub", "doc_id"))
     divided = (
         placed.groupBy("pivot", "component")
         .agg(F.sum("weight").alias("load"))
         .groupBy("pivot")
         .agg(
             F.max(F.struct("load", "component")).component.alias("main"),
-            (F.sum("load") - F.max("load")).alias("outside_main"),
+            F.min("component").alias("family"),
+            F.count("*").alias("components"),
         )
-        .where("outside_main > 0")
+        .where("components > 1")
     )
-    rest = store(lookup_join(placed, divided, ["pivot"]))
-    is_crowded = F.col("outside_main") > BLOCK_BYTES
-    few, crowd = rest.where(~is_crowded), rest.where(is_crowded)
-    meetings = _facing(few.where("component != main"), few, ["pivot"])
-    if not crowd.isEmpty():
-        meetings = meetings.union(_feasible_meetings(crowd, texts, similarity))
-    return store(_compare(meetings, texts, similarity, block_bytes)).union(spokes)
-
-
-def _facing(probes: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows for `_compare`, with which the probes meet the others that have the same `keys`."""
-    columns = [F.xxhash64(*keys).alias("meeting"), "doc_id", "component", "reach", "weight"]
-    return probes.select(*columns, F.lit(True).alias("is_probe")).union(
-        others.select(*columns, F.lit(False))
-    )
-
-
-def _feasible_meetings(crowd: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Line the members up by size, and send each probe only to blocks that it could link to.
-
-    Pages that share just a template, and copies with too many edits, so meet nobody.
-    """
-    rooms = _rooms(texts.join(crowd, "doc_id", "left_semi"), similarity)
-    sized = store(crowd.join(rooms, "doc_id"))
-    line = Timeline.of(sized, ["pivot"], ["size", "room", "doc_id"])
-    others = line.scan(ahead=sum_before(F.col("weight"))).rows
-    others = others.withColumn("block", F.floor(F.col("ahead") / BLOCK_BYTES))
-    block, shape = ["pivot", "block"], ["pivot", "size", "room"]
-    extremes = others.groupBy(block).agg(F.min("size").alias("least"), F.max("room").alias("most"))
-
-    probes = sized.where("component != main")
-    options = lookup_join(probes.select(shape).distinct(), extremes, ["pivot"])
-    feasible = store(options.where("least <= room AND size <= most"))
-    visited = lookup_join(others, feasible.select(block).distinct(), block)
-    return _facing(lookup_join(probes, feasible, shape), visited, block)
-
-
-def _rooms(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """`(doc_id, size, room)`: no set of more than `room` shingles in `texts` is similar to it.
-
-    An overlap can hold only shingles that occur twice, and a larger partner needs a larger one.
-    """
-    schema = "shingle long, n long, text_key long"
-    alone = (
-        map_slices(texts.select("text_key", "text"), similarity.postings, schema)
-        .groupBy("shingle")
-        .agg(F.sum("n").alias("n"), F.min("text_key").alias("text_key"))
-        .where("n = 1")
-        .groupBy("text_key")
-        .count()
-    )
-    size = F.col("n_shingles")
-    shared = size - F.coalesce("count", F.lit(0))
-    room = F.floor(shared * (100 + similarity.percent) / similarity.percent) - size
-    by_document = texts.join(alone, "text_key", "left").groupBy("doc_id")
-    return by_document.agg(F.min(size).alias("size"), F.max(room).alias("room"))
-
-
-def _compare(
-    members: DataFrame, texts: DataFrame, similarity: Similarity, block_bytes: int
-) -> DataFrame:
-    """In each meeting, let every block of probes meet every block of the other rows."""
-
-    def block_count(side: Column) -> Column:
-        return F.least(F.count_if(side), F.ceil(F.sum(F.when(side, F.col("weight"))) / block_bytes))
+    is_outsider = (F.col("component") != F.col("main")).alias("is_outsider")
+    undecided = lookup_join(placed, divided, ["pivot"])
+    undecided = store(undecided.select("pivot", "doc_id", "component", is_outsider, "family"))
+    if undecided.isEmpty():
+        return spokes.drop("reach")
+    further = link_outsiders(undecided, texts.select("*", _weight()), similarity, BLOCK_BYTES)
+    return store(further).union(spokes.drop("reach"))
+
+
+def _link_pivots(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """`(a, b, reach)` for each pivot and its similar members, which meet it block by block."""
+
+    def link(tile: pa.Table) -> pa.Table:
+        ids, signatures = tile["doc_id"].to_numpy(), similarity.unpack(tile["signature"])
+        is_pivot = ids == tile["pivot"].to_numpy()
+        is_linked, sets = np.zeros(len(tile), bool), None
+        for row in np.flatnonzero(is_pivot):
+            likely = similarity.agreeing(signatures, row, np.flatnonzero(~is_pivot & ~is_linked))
+            if len(likely):
+                sets = sets or similarity.shingle_sets(tile["text"])
+                is_linked[likely] = similarity.is_similar(sets[row], [sets[at] for at in likely])
+        linked = distinct(ids[is_linked])
+        pivot, reach = (pa.repeat(tile[name][0], len(linked)) for name in ("pivot", "reach"))
+        return pa.table({"a": pivot, "b": linked, "reach": reach})
 
-    is_probe = F.col("is_probe")
-    blocks = members.groupBy("meeting").agg(
-        block_count(is_probe).alias("probe_blocks"), block_count(~is_probe).alias("other_blocks")
-    )
-    several = blocks.where("probe_blocks > 1 OR other_blocks > 1")
-    tiled = lookup_join(members, several, ["meeting"], "left").join(texts, "doc_id")
-    for side, is_own_side in (("probe", is_probe), ("other", ~is_probe)):
-        count = F.coalesce(f"{side}_blocks", F.lit(1))
-        own, every = F.array(F.pmod(F.xxhash64("doc_id"), count)), F.sequence(F.lit(0), count - 1)
-        tiled = tiled.withColumn(side, F.explode(F.when(is_own_side, own).otherwise(every)))
-    tile = ["meeting", "probe", "other"]
-    tiles = tiled.select(*tile, "reach", "is_probe", "component", "signature", "text").groupBy(tile)
-    return tiles.applyInArrow(lambda rows: similarity.link_tile(rows), "a long, b long, reach long")
+    load = members.agg(F.sum("weight")).first()[0] or 0
+    even_share = load // (2 * shuffle_partitions(members.sparkSession))
+    block_bytes = min(BLOCK_BYTES, max(MIN_BLOCK_BYTES, even_share))
+    needed = F.least(F.count("*"), F.ceil(F.sum("weight") / block_bytes)).alias("blocks")
+    several = members.where("doc_id != pivot").groupBy("pivot").agg(needed).where("blocks > 1")
+
+    blocks = F.coalesce("blocks", F.lit(1))
+    own, every = F.array(F.pmod(F.xxhash64("doc_id"), blocks)), F.sequence(F.lit(0), blocks - 1)
+    block = F.explode(F.when(F.col("doc_id") == F.col("pivot"), every).otherwise(own))
+    sized = lookup_join(members, several, ["pivot"], "left")
+    rows = sized.join(texts.where("n_shingles > 0"), "doc_id")
+    tiles = rows.select("pivot", block.alias("block"), "reach", "doc_id", "signature", "text")
+    return tiles.groupBy("pivot", "block").applyInArrow(link, "a long, b long, reach long")

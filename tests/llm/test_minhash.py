@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shoppulse.llm import minhash
+from shoppulse.llm import minhash, outsiders
 from shoppulse.llm.minhash import Similarity, drop_near_duplicates, group_near_duplicates
 from tests.llm.corpus import ODD_TEXTS, documents, edited, frame, prose
 from tests.support import rows_moved, rows_of
@@ -91,6 +91,63 @@ def test_copies_with_too_many_edits_are_not_compared_with_the_close_ones(spark,
     assert moved["shuffled"] < 300 * len(texts)
 
 
+def filled_templates(count: int, values: int = 20) -> list[str]:
+    """Pages of one 300-word template with 15 fields, each holding one of a few values."""
+    source, template = random.Random(count), prose("form", 300)
+    return [
+        " ".join(
+            f"field{at}value{source.randrange(values)}" if at % 20 == 10 else word
+            for at, word in enumerate(template)
+        )
+        for _ in range(count)
+    ]
+
+
+@pytest.fixture
+def tiles(monkeypatch) -> list[pa.Table]:
+    """Receives the rows of every tile in which outsiders are compared."""
+    seen, seat = [], outsiders._seat
+
+    def seat_and_record(*arguments):
+        seated = seat(*arguments)
+        rows = seated.toArrow()
+        by_tile = rows.select(["low", "high"]).to_pandas().groupby(["low", "high"]).indices
+        seen.extend(rows.take(chosen) for chosen in by_tile.values())
+        return seated
+
+    monkeypatch.setattr(outsiders, "_seat", seat_and_record)
+    return seen
+
+
+def compared_pairs(tiles: list[pa.Table], similarity: Similarity) -> list[frozenset]:
+    pairs = []
+    for rows in tiles:
+        ids = rows["doc_id"].to_pylist()
+        for row, others in outsiders.Tile(rows, similarity).candidates():
+            pairs += [frozenset((ids[row], ids[other])) for other in others]
+    return pairs
+
+
+def test_filled_in_templates_are_grouped_exactly_with_few_comparisons(spark, tiles, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK_BYTES", 200 * minhash.MIN_DOCUMENT_BYTES)
+    texts, similarity = filled_templates(700, values=9), Similarity(3, 85)
+    expected = plain_groups(texts, similarity)
+    assert 50 < sum(not kept for *_, kept in expected) < 600
+    found = group_near_duplicates(documents(spark, texts), similarity).drop("text_key")
+    assert rows_of(found) == expected
+    pairs = compared_pairs(tiles, similarity)
+    assert len(tiles) > 5 and len(pairs) == len(set(pairs)) < len(texts)
+
+
+def test_a_document_has_the_links_of_all_its_texts(spark):
+    one, other = prose("one", 200), prose("other", 200)
+    lists = [(1, edited(one, [9], 0)), (2, one), (2, other), (2, []), (3, edited(other, [9], 0))]
+    rows = [(doc_id, " ".join(words)) for doc_id, words in [*lists, (4, prose("apart", 200))]]
+    found = group_near_duplicates(frame(spark, "documents", rows))
+    groups = found.select("doc_id", "component_id").distinct()
+    assert rows_of(groups) == [(1, 1), (2, 1), (3, 1), (4, 4)]
+
+
 def test_one_row_of_each_group_stays_and_rows_without_an_id_are_not_compared(spark):
     rows = [(None, "a b"), (1, "a b"), (1, "a b"), (2, "A  B"), (3, None), (4, None)]
     kept = drop_near_duplicates(frame(spark, "documents", rows)).select("doc_id", "text")
