@@ -1,7 +1,8 @@
 """Load deliveries of raw lines into typed tables, keeping bad lines apart until they are repaired.
 
 Every load goes through a journal under `<target>/journal`, so each line arrives exactly once, in
-whatever order and however often it is delivered. See `sinks.lines`.
+whatever order and however often it is delivered. See `sinks.lines`. The typed tables are stored by
+the day of their events, so `read_output` can fetch one day alone.
 """
 
 from collections.abc import Callable, Sequence
@@ -62,7 +63,7 @@ def load_access_log(
     Valid lines go to `<target>/requests` and the others to `<target>/quarantine/access_log`.
     """
     root = Folder(lines.sparkSession, target)
-    requests = AppendTable(root / "requests")
+    requests = AppendTable(root / "requests", dated_by="ts")
     tables = {requests: lambda entries: scan_access_log(entries.where("is_valid"), log_zone)}
     _load(lines, root, "access_log", _check_log_lines, tables, strict)
     return requests.read()
@@ -148,8 +149,10 @@ def _typed_tables(root: Folder, feed_names: Sequence[str]) -> dict[AppendTable,
         feed, is_wanted = CSV_FEEDS[name], F.col("is_valid") & (F.col("feed") == name)
         return lambda new: parse_csv(new.where(is_wanted), feed).select(*feed.columns, "file_name")
 
-    folders = {name: Folder(root.spark, CSV_FEEDS[name].path(root.path)) for name in feed_names}
-    return {AppendTable(folder): typed(name) for name, folder in folders.items()}
+    def table(name: str) -> AppendTable:
+        return AppendTable(Folder(root.spark, CSV_FEEDS[name].path(root.path)), dated_by="epoch_s")
+
+    return {table(name): typed(name) for name in feed_names}
 
 
 def _load(

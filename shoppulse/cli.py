@@ -4,6 +4,7 @@ import argparse
 import dataclasses
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import date
 from inspect import Parameter
 from typing import get_args
 
@@ -117,6 +118,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     show = commands.add_parser("show", parents=[_result_options()], help="show a job's output")
     show.add_argument("path", help="the folder of one output table")
+    show.add_argument("--day", type=date.fromisoformat, help="only this shop day, as 2024-03-04")
     show.set_defaults(run=_run_batch, job=read_output)
     return parser
 

@@ -3,16 +3,21 @@
 A batch becomes visible in a single rename, so readers never see half of one, and committing the
 same id again changes nothing. Nothing is overwritten: rows are replaced by newer batches. Like
 Spark's streaming checkpoints, this needs a file system with atomic renames and a single writer.
+
+A table that is `dated_by` a time column also has a folder per shop day in each batch. The day is no
+column of the table, but `read(day)` opens the files of that day alone.
 """
 
 import json
 import math
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shoppulse.functions.time import local_day
 from shoppulse.operators.joins import lookup_join
 from shoppulse.session import cached
 from shoppulse.sinks.folders import BATCH, Folder
@@ -23,7 +28,10 @@ from shoppulse.sinks.folders import BATCH, Folder
 COMPACT_EVERY = 32
 # A row of a keyed table with this flag replaces its key's older rows, but is not read itself.
 REMOVED = "_removed"
+# Times from 1970 through 2099 get a folder per day. All others, and missing ones, share one.
+DATED_TIMES = (0, 4_102_415_999)
 
+_DAY = "shop_day"
 _TABLE_NOTE = "_table.json"
 _MARK_NOTE = "_mark"
 _WHOLE_COPIES = "_whole"
@@ -31,11 +39,18 @@ _WHOLE_COPIES = "_whole"
 
 class _Table:
     def __init__(
-        self, folder: Folder, keys: Sequence[str] = (), partition_by: str | None = None
+        self,
+        folder: Folder,
+        keys: Sequence[str] = (),
+        partition_by: str | None = None,
+        dated_by: str | None = None,
     ) -> None:
+        if keys and dated_by and dated_by not in keys:
+            raise ValueError(f"a key's rows could change their day, since {dated_by} is no key")
         self.folder = folder
         self.keys = list(keys)
         self.partition_by = partition_by
+        self.dated_by = dated_by
 
     def commit(
         self,
@@ -50,21 +65,34 @@ class _Table:
         small tables `beside` the rows, in hidden folders of the batch.
         """
         if not (self.folder / _TABLE_NOTE).exists():
-            about = {"kind": type(self).__name__, "keys": self.keys}
+            about = {"kind": type(self).__name__, "keys": self.keys, "dated_by": self.dated_by}
             self.folder.write_note(_TABLE_NOTE, json.dumps(about | rows.schema.jsonValue()))
+        folders = [self.partition_by] if self.partition_by else []
+        # All batches of a table need the same folders, so the first one decides.
+        if time := self._about().get("dated_by"):
+            plausible = F.when(F.col(time).between(*DATED_TIMES), F.col(time))
+            rows, folders = rows.withColumn(_DAY, local_day(plausible)), [*folders, _DAY]
         with self.folder.new_batch(batch_id) as draft:
-            rows.write.parquet(draft.path, mode="append", partitionBy=self.partition_by)
+            rows.write.parquet(draft.path, mode="append", partitionBy=folders or None)
             for name, record in (beside or {}).items():
                 record.write.parquet((draft / name).path)
             if mark is not None:
                 draft.write_note(_MARK_NOTE, str(mark))
 
-    def _scan(self, parts: Sequence[Folder] = ()) -> DataFrame:
+    def _about(self) -> dict:
+        return json.loads(self.folder.read_note(_TABLE_NOTE))
+
+    def _scan(self, parts: Sequence[Folder] = (), day: date | None = None) -> DataFrame:
         """The rows of some batches, or of all, each with its batch id."""
-        schema = StructType.fromJson(json.loads(self.folder.read_note(_TABLE_NOTE)))
-        reader = self.folder.spark.read.schema(schema.add(BATCH, "long"))
+        about = self._about()
+        if day and not about.get("dated_by"):
+            raise ValueError(f"{self.folder.path} is not stored by day")
+        schema = StructType.fromJson(about).add(BATCH, "long")
+        names = schema.fieldNames()
+        reader = self.folder.spark.read.schema(schema.add(_DAY, "date") if day else schema)
         paths = (part.path for part in parts or [self.folder])
-        return reader.option("basePath", self.folder.path).parquet(*paths).select(*schema.names)
+        rows = reader.option("basePath", self.folder.path).parquet(*paths)
+        return (rows.where(F.col(_DAY) == day) if day else rows).select(*names)
 
 
 class AppendTable(_Table):
@@ -75,15 +103,15 @@ class AppendTable(_Table):
         before = self.folder.batch(batch_id - 1)
         return int(before.read_note(_MARK_NOTE)) if (before / _MARK_NOTE).exists() else None
 
-    def read(self) -> DataFrame:
-        return self._scan().drop(BATCH)
+    def read(self, day: date | None = None) -> DataFrame:
+        return self._scan(day=day).drop(BATCH)
 
 
 class SnapshotTable(_Table):
     """A table that each batch replaces as a whole."""
 
-    def read(self) -> DataFrame:
-        return self._scan([self.folder.newest_batch()]).drop(BATCH)
+    def read(self, day: date | None = None) -> DataFrame:
+        return self._scan([self.folder.newest_batch()], day).drop(BATCH)
 
 
 class KeyedTable(_Table):
@@ -121,10 +149,10 @@ class KeyedTable(_Table):
                 both = self._current(touched).unionByName(additions)
                 self.upsert(both.groupBy(*self.keys).agg(*folds), batch_id)
 
-    def read(self) -> DataFrame:
+    def read(self, day: date | None = None) -> DataFrame:
         """The current rows. A filter on key columns reaches the files."""
         live = self._live_batches()
-        versions = self._scan(live)
+        versions = self._scan(live, day)
         rows = versions.drop(BATCH) if len(live) == 1 else self._current(versions)
         return rows.where(~F.col(REMOVED)).drop(REMOVED) if REMOVED in rows.columns else rows
 
@@ -154,10 +182,15 @@ def _is_due_for_compaction(live: Sequence[Folder]) -> bool:
 _KINDS = {kind.__name__: kind for kind in (AppendTable, SnapshotTable, KeyedTable)}
 
 
-def read_output(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of any table that a job writes. Safe to call while the job runs."""
+def read_output(spark: SparkSession, path: str, day: date | None = None) -> DataFrame:
+    """The current rows of any table that a job writes. Safe to call while the job runs.
+
+    With a `day`, only that shop day is read, from a table that is stored by day.
+    """
     folder = Folder(spark, path)
     if folder.is_file() or not (folder / _TABLE_NOTE).exists():
+        if day:
+            raise ValueError(f"{path} is not stored by day")
         return spark.read.parquet(path)
     about = json.loads(folder.read_note(_TABLE_NOTE))
-    return _KINDS[about["kind"]](folder, about["keys"]).read()
+    return _KINDS[about["kind"]](folder, about["keys"]).read(day)

@@ -81,18 +81,20 @@ class Batch:
         self.carry("spans", live.where(F.col("last_end") > through))
         return windows.clip(live, after, through)
 
-    def append(self, label: str, rows: DataFrame) -> None:
+    def append(self, label: str, rows: DataFrame, dated_by: str | None = None) -> None:
         """Add final rows to the job's output `label`."""
-        AppendTable(self._output / label).commit(rows, self.id)
+        AppendTable(self._output / label, dated_by=dated_by).commit(rows, self.id)
 
     def route(self, rows: DataFrame, statuses: Sequence[str]) -> None:
         """Add each row to the output named by its `status`. `rows` should come from a cache."""
         for label, routed in route_outputs(rows, statuses).items():
             self.append(label, routed)
 
-    def upsert(self, label: str, rows: DataFrame, keys: Sequence[str]) -> None:
+    def upsert(
+        self, label: str, rows: DataFrame, keys: Sequence[str], dated_by: str | None = None
+    ) -> None:
         """Insert or replace rows by key in the job's output `label`."""
-        KeyedTable(self._output / label, keys).upsert(rows, self.id)
+        KeyedTable(self._output / label, keys, dated_by=dated_by).upsert(rows, self.id)
 
 
 Step = Callable[[Batch], None]

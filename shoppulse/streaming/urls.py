@@ -1,4 +1,7 @@
-"""Streaming jobs on the web server log. Lateness is judged line by line, in arrival order."""
+"""Streaming jobs on the web server log. Lateness is judged line by line, in arrival order.
+
+Requests are stored by their day, and counts and rankings by the day of their `window_end`.
+"""
 
 from dataclasses import replace
 
@@ -64,7 +67,7 @@ def _runs(spans: DataFrame, windows: Sliding) -> DataFrame:
 def _upsert_counts(batch: Batch, runs: DataFrame, windows: Sliding) -> None:
     key = ["url", "window_end"]
     changed = windows.expand(runs.where("new_cnt > 0"))
-    batch.upsert("counts", changed.select(*key, "cnt", "late_cnt"), key)
+    batch.upsert("counts", changed.select(*key, "cnt", "late_cnt"), key, dated_by="window_end")
 
 
 def ingest_access_log(job: StreamJob, log: Source, *, log_zone: str = "UTC") -> None:
@@ -73,7 +76,7 @@ def ingest_access_log(job: StreamJob, log: Source, *, log_zone: str = "UTC") ->
     def load(parsed: DataFrame, batch_id: int) -> None:
         with cached(parsed):
             requests = _quarantine_bad_lines(job, parsed, batch_id)
-            AppendTable(job.output / "requests").commit(requests, batch_id)
+            AppendTable(job.output / "requests", dated_by="ts").commit(requests, batch_id)
 
     job.for_each_batch("requests", _parsed_lines(job, log, log_zone), load)
 
@@ -96,7 +99,7 @@ def hot_urls(
     """
 
     def publish(batch: Batch) -> None:
-        batch.append("requests", batch.rows)
+        batch.append("requests", batch.rows, dated_by="ts")
         requests = batch.cache(urls.with_watermark(batch.rows, delay_s, batch.since))
         batch.append("late", urls.late_requests(requests, windows, lateness_s))
         spans = _live_spans(batch, requests, windows, delay_s, lateness_s)
@@ -105,7 +108,8 @@ def hot_urls(
         closed = windows.clip(
             runs, after=batch.since - delay_s - lateness_s, through=batch.until - delay_s
         )
-        batch.upsert("rankings", urls.rank_urls(closed, n, windows), ["window_end", "rank"])
+        rankings = urls.rank_urls(closed, n, windows)
+        batch.upsert("rankings", rankings, ["window_end", "rank"], dated_by="window_end")
 
     _for_requests(job, log, log_zone, publish)
 

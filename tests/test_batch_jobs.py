@@ -70,6 +70,7 @@ def test_a_load_does_not_read_the_stored_rows(spark, tmp_path):
 
     load("a.csv", 1)
     spoil(list(tmp_path.glob("**/batch=0/*.parquet")))
+    spoil(list(tmp_path.glob("**/batch=0/shop_day=*/*.parquet")))
     load("a.csv", 1)
     load("b.csv", 5000)
     added = spark.read.parquet(f"{tmp_path}/receipt_events.parquet/batch=1")
