@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from shoppulse.operators.quantiles import quantile_sketch
 from shoppulse.session import shuffle_partitions
 
 # A key is hot from half a shuffle partition's worth of rows. Its pieces are smaller than that, so
@@ -127,8 +128,8 @@ class Timeline:
     ) -> Timeline:
         """Order `rows` per key by the non-null columns `order`; no keys means one global order.
 
-        Choosing the cuts takes two narrow passes without a shuffle. If `rows` is costly to
-        compute, `spread_like` names a cheaper frame with similar keys and order to use for them.
+        Choosing the cuts takes one pass over the keys and the order. If `rows` is costly to
+        compute, `spread_like` names a cheaper frame with similar keys and order to use for it.
         """
         timeline = cls(rows, tuple(keys), tuple(order))
         key = F.xxhash64(*keys) if keys else F.lit(0)
@@ -179,22 +180,16 @@ class Timeline:
 
 def _choose_cuts(places: DataFrame) -> list[dict]:
     """Those estimated quantiles of `places` that lie inside a hot key, in ascending order."""
-    row_count = places.count()
     pieces = min(shuffle_partitions(places.sparkSession) * PIECES_PER_PARTITION, MAX_PIECES)
-    piece_rows = max(row_count // pieces, MIN_PIECE_ROWS)
-    if row_count <= piece_rows * HOT_FROM_PIECES:
-        return []
-    stride = min(PROBES_PER_PIECE, piece_rows)
-    probes = places.sample(stride / piece_rows, seed=0).agg(
-        F.sort_array(F.collect_list("place")).alias("probes")
-    )
+    stride = min(PROBES_PER_PIECE, MIN_PIECE_ROWS)
+    probes = quantile_sketch(places, F.col("place"), pieces * stride, stride / MIN_PIECE_ROWS)
 
     def is_cut(probe: Column, index: Column) -> Column:
         reach = stride * HOT_FROM_PIECES
-        far_keys = (F.get("probes", index + offset)["_key"] for offset in (-reach, reach))
+        far_keys = (F.get("quantiles", index + offset)["_key"] for offset in (-reach, reach))
         return (index % stride == 0) & probe["_key"].isin(*far_keys)
 
-    return json.loads(probes.select(F.to_json(F.filter("probes", is_cut))).first()[0])
+    return json.loads(probes.select(F.to_json(F.filter("quantiles", is_cut))).first()[0])
 
 
 def _find_pieces(rows: DataFrame, cuts: list[dict], place_type: DataType) -> DataFrame:
