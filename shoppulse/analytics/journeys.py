@@ -58,6 +58,24 @@ def visitor_retention(behavior: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
     )
 
 
+def join_visit_parts(parts: DataFrame, gap_s: int = VISIT_GAP_S) -> DataFrame:
+    """Join the parts of each user's visits wherever at most `gap_s` of silence lies between them.
+
+    Parts must not overlap. Like visits, they are `(user_id, start_ts, end_ts, event_cnt, views,
+    buys)`.
+    """
+    in_order = Window.partitionBy("user_id").orderBy("start_ts")
+    continues = F.col("start_ts") <= F.lag("end_ts").over(in_order) + gap_s
+    opened_at = F.when(continues, None).otherwise(F.col("start_ts"))
+    counts = (F.sum(name).alias(name) for name in ("event_cnt", "views", "buys"))
+    return (
+        parts.withColumn("opened_at", opened_at)
+        .withColumn("start_ts", F.max("opened_at").over(in_order))
+        .groupBy("user_id", "start_ts")
+        .agg(F.max("end_ts").alias("end_ts"), *counts)
+    )
+
+
 def browse_steps(behavior: DataFrame, gap_s: int = VISIT_GAP_S) -> DataFrame:
     """How often a user's next view went on to another item: `(item_id, next_item_id, cnt)`."""
     views = item_views(behavior).where(present("user_id"))

@@ -39,7 +39,7 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# This spreads a hot user's sessions, but would merge a late event into one before it is judged.
+# Kept off, since it would merge a late event into a session before the event is judged.
 MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 # On one machine, Spark's usual checkpoint writer starts a process for every file that it renames,
 # and its usual 200 partitions would each open a state store.
@@ -287,7 +287,7 @@ class StreamJob:
     def _query_settings(self) -> dict[str, str]:
         defaults = STREAM_DEFAULTS | (ONE_MACHINE_DEFAULTS if is_one_machine(self.spark) else {})
         chosen = {key: self.spark.conf.get(key, value) for key, value in defaults.items()}
-        return chosen | {MERGE_SESSIONS_EARLY: str(self.max_delay_s is None)}
+        return chosen | {MERGE_SESSIONS_EARLY: "false"}
 
     def _delay_to_use(self, given: int | None) -> int | None:
         first = FOLLOW_DELAY_S if given is None and self.mode is Mode.FOLLOW else given

@@ -1,10 +1,13 @@
 """Streaming jobs for page views, visitors and visits."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoppulse.analytics import traffic
-from shoppulse.analytics.journeys import VISIT_GAP_S
+from shoppulse.analytics.journeys import VISIT_GAP_S, join_visit_parts
 from shoppulse.functions.fields import holds
 from shoppulse.functions.hashing import POSITION_BITS, bitmap_position
 from shoppulse.functions.time import HOUR, local_day, window_end
@@ -174,11 +177,15 @@ def visit_sessions(job: StreamJob, behavior: Source, *, gap_s: int = VISIT_GAP_S
 
     Writes a visit to `visits` once, when no event within the delay can extend it any more. A later
     one starts a visit of its own, or goes to `too_late` if that would have ended too.
+
+    Without a delay, no visit ends before the input does, and a micro-batch may be the whole feed.
+    Session windows would make a task hold and sort every event that it reads. So events are instead
+    totalled per user in panes too short to hold two visits, which are joined when they close.
     """
+    events, write = _visitor_events(job, behavior), appending(job, "visits")
 
-    def visits(events: DataFrame) -> DataFrame:
-        visit = F.session_window(clock.EVENT_TIME, f"{gap_s} seconds")
-        return events.groupBy("user_id", visit).agg(
+    def totals(windows: list[Column], timed: DataFrame) -> DataFrame:
+        return timed.groupBy("user_id", *windows).agg(
             F.min("epoch_s").alias("start_ts"),
             F.max("epoch_s").alias("end_ts"),
             F.count("*").alias("event_cnt"),
@@ -186,11 +193,19 @@ def visit_sessions(job: StreamJob, behavior: Source, *, gap_s: int = VISIT_GAP_S
             F.count_if(holds("behavior", traffic.PURCHASE)).alias("buys"),
         )
 
-    # Only gaps matter here, so a replay moves to mid-clock, where times before 1970 fit as well.
-    # A live visit stays open for one second more, since an event at its very end extends it.
-    shift_s = clock.LAST_S // 2 if job.max_delay_s is None else 1
-    events, write = _visitor_events(job, behavior), appending(job, "visits")
-    on_event_time(job, events, visits, lambda time: time + gap_s, write, shift_s=shift_s)
+    def write_joined(parts: Results) -> None:
+        write(replace(parts, rows=join_visit_parts(parts.rows, gap_s)))
+
+    if job.max_delay_s is None:
+        pane_s = gap_s + 1
+        # This tells panes beyond the clock's range apart, and cannot overflow on the least time.
+        start = F.try_subtract("epoch_s", F.pmod("epoch_s", F.lit(pane_s))).alias("pane_start")
+        panes = partial(totals, [F.window(clock.EVENT_TIME, f"{pane_s} seconds"), start])
+        on_event_time(job, events, panes, tumbling_end(pane_s), write_joined)
+    else:
+        visits = partial(totals, [F.session_window(clock.EVENT_TIME, f"{gap_s} seconds")])
+        # A live visit stays open for one second more, since an event at its very end extends it.
+        on_event_time(job, events, visits, lambda time: time + gap_s, write, shift_s=1)
 
 
 def dedup_behavior(job: StreamJob, behavior: Source, *, keep_s: int | None = None) -> None:

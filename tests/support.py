@@ -106,9 +106,9 @@ def executed_plan(result: DataFrame) -> str:
 
 
 @contextmanager
-def rows_moved(spark: SparkSession) -> Iterator[Counter]:
-    """Counts the rows that Spark's stages have read, shuffled and written within the block."""
-    context, moved = spark._jsc.sc(), Counter()
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """Gathers the metrics of the stages that Spark has run within the block."""
+    context, run = spark._jsc.sc(), []
 
     def newest_first() -> Iterator:
         context.listenerBus().waitUntilEmpty()
@@ -118,10 +118,20 @@ def rows_moved(spark: SparkSession) -> Iterator[Counter]:
             yield stages.next()
 
     last_before = next((stage.stageId() for stage in newest_first()), -1)
-    yield moved
+    yield run
     for stage in newest_first():
         if stage.stageId() <= last_before:
             break
+        run.append(stage)
+
+
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """Counts the rows that Spark's stages have read, shuffled and written within the block."""
+    moved = Counter()
+    with stages_run(spark) as stages:
+        yield moved
+    for stage in stages:
         moved["read"] += stage.inputRecords()
         moved["shuffled"] += stage.shuffleWriteRecords()
         moved["written"] += stage.outputRecords()

@@ -22,7 +22,7 @@ from shoppulse.sources.feeds import (
 )
 from shoppulse.streaming import items, ledger, logins, marketing, orders, traffic, urls
 from shoppulse.streaming.job import FOLLOW_DELAY_S, Mode, Source, StreamJob
-from tests.support import add_file, failure, numbered, rows_moved, rows_of, view
+from tests.support import add_file, failure, numbered, rows_moved, rows_of, stages_run, view
 
 
 def test_a_window_is_written_once_the_delay_has_passed(run, tmp_path):
@@ -46,6 +46,58 @@ def test_a_late_event_joins_two_visits_at_exactly_the_gap(run, tmp_path):
     assert rows_of(visits) == [(1, 100, 3700, 3, 2, 1), (1, 5501, 5501, 1, 1, 0)]
 
 
+def test_more_events_in_the_same_visits_take_no_more_memory(spark, tmp_path):
+    def held_bytes(every_s):
+        folder, cnt = tmp_path / str(every_s), 200_000 // every_s
+        views = spark.range(10 * cnt, numPartitions=1).selectExpr(
+            "id AS seq", "id % 10 AS user_id", "'pv' AS behavior", f"id div 10 * {every_s} epoch_s"
+        )
+        views.write.parquet(str(folder / "in"))
+        job = StreamJob(spark, str(folder / "out"))
+        with stages_run(spark) as stages:
+            job.run(traffic.visit_sessions, Source(str(folder / "in")))
+        expected = [(user, 0, 200_000 - every_s, cnt, cnt, 0) for user in range(10)]
+        assert rows_of(job.result("visits")) == expected
+        return max(stage.peakExecutionMemory() for stage in stages)
+
+    assert held_bytes(every_s=1) < 1.25 * held_bytes(every_s=1000)
+
+
+@pytest.mark.parametrize("origin", [-(2**63), -40, 10**15])
+def test_visits_end_only_at_a_longer_silence_wherever_they_lie(run, tmp_path, origin):
+    starts = {user: origin + user for user in range(12)}
+    steps = [(0, "pv"), (0, "pv"), (10, None), (20, "buy"), (31, "PV"), (42, "buy"), (43, "pv")]
+    rows = [(user, 1, 1, kind, at + after) for after, kind in steps for user, at in starts.items()]
+    add_file(tmp_path, BEHAVIOR, numbered(rows[::-1]))
+    visits = run(traffic.visit_sessions, BEHAVIOR, gap_s=10).result("visits")
+    assert rows_of(visits) == [
+        (user, at + first, at + last, *counts)
+        for user, at in starts.items()
+        for first, last, *counts in [(0, 20, 4, 2, 1), (31, 31, 1, 0, 0), (42, 43, 2, 1, 1)]
+    ]
+
+
+def test_visits_are_written_once_despite_a_failure_and_a_run_after_the_end(
+    run, tmp_path, monkeypatch
+):
+    add_file(tmp_path, BEHAVIOR, [view(1, 1, 100), view(2, 1, 1900), view(3, 1, 3701)])
+    commit = AppendTable.commit
+
+    def fail_afterwards(table, rows, batch_id):
+        commit(table, rows, batch_id)
+        if not rows.isEmpty():
+            raise OSError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(AppendTable, "commit", fail_afterwards)
+        run(traffic.visit_sessions, BEHAVIOR)
+    run(traffic.visit_sessions, BEHAVIOR)
+    add_file(tmp_path, BEHAVIOR, [view(4, 1, 2000)])
+    job = run(traffic.visit_sessions, BEHAVIOR)
+    assert rows_of(job.result("visits")) == [(1, 100, 1900, 2, 2, 0), (1, 3701, 3701, 1, 1, 0)]
+    assert rows_of(job.result("too_late").select("seq")) == [(4,)]
+
+
 def test_a_burst_waits_for_its_period_and_too_late_events_are_kept_apart(run, tmp_path):
     def after(*rows):
         add_file(tmp_path, LOGINS, rows)
