@@ -23,6 +23,8 @@ from shoppulse.session import shuffle_partitions
 
 # With more windows than this per event, a second pass to prune a ranking pays for itself.
 LONG_OVERLAP = 16
+# Nearly every span crosses from one block into the next, but few leave a stretch of this many.
+BLOCKS_PER_STRETCH = 24
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,17 @@ class Sliding:
     def _block_s(self) -> int:
         return math.ceil(self.size_s / self.slide_s) * self.slide_s
 
+    @property
+    def _is_costly_to_expand(self) -> bool:
+        return self.size_s // self.slide_s > LONG_OVERLAP
+
+    @property
+    def _stretch_s(self) -> int:
+        # A tumbling span stays in its block, and pruning a ranking needs its runs spread by block.
+        if self.size_s == self.slide_s or self._is_costly_to_expand:
+            return self._block_s
+        return BLOCKS_PER_STRETCH * self._block_s
+
     def _end_at_or_before(self, time: Column | str, step: int) -> Column:
         offset = self.size_s % self.slide_s
         if not offset:
@@ -86,7 +99,9 @@ class Sliding:
         seen_again = F.lead("first_end").over(
             Window.partitionBy(*keys, member).orderBy("first_end")
         )
-        last_end = F.least(seen_again - self.slide_s, self.last_end("_latest"))
+        # If the slide divides the size, any time in it will do, so `_latest` is never shuffled.
+        latest = "_latest" if self.size_s % self.slide_s else F.col("first_end") - 1
+        last_end = F.least(seen_again - self.slide_s, self.last_end(latest))
         return (
             seen.withColumn("last_end", last_end)
             .groupBy(*keys, "first_end", "last_end")
@@ -98,39 +113,47 @@ class Sliding:
     ) -> DataFrame:
         """Add up each key's overlapping spans into disjoint ones with a positive first measure.
 
-        The running sum restarts in each `block` of one window length, so the rows sorted together
-        are bounded by the overlap, however hot a key is and however long the data runs.
+        No run leaves its `block` of one window length. Spans are shuffled whole, by key and
+        `stretch` of a few blocks, and the running sum restarts in each stretch. So the rows sorted
+        together are bounded by the overlap, however hot a key is and however long the data runs.
         """
-        stop = F.col("last_end") + self.slide_s
-        next_block = self._end_at_or_before("first_end", self._block_s) + self._block_s
-        edges = F.array(
-            _edge(F.col("first_end"), 1),
-            _edge(F.when(stop > next_block, next_block), 1),
-            _edge(F.when(stop != next_block, stop), -1),
-        )
+        gathered = _spread(self._per_period(spans, "stretch", self._stretch_s), *keys, "stretch")
+        edges = F.array(_edge(F.col("first_end"), 1), _edge(F.col("last_end") + self.slide_s, -1))
         changes = (
-            spans.select(*keys, *measures, F.inline(edges))
-            .where(F.col("_at").isNotNull())
-            .withColumn("block", self._end_at_or_before("_at", self._block_s) + self._block_s)
+            self._inside_period(gathered, "stretch", self._stretch_s)
+            .select(*keys, "stretch", *measures, F.inline(edges))
+            .where(F.col("_at") < F.col("stretch"))
         )
-        in_order = Window.partitionBy(*keys, "block").orderBy("_at")
+        in_order = Window.partitionBy(*keys, "stretch").orderBy("_at")
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        next_change = F.coalesce(F.lead("_at").over(in_order), F.col("block"))
+        next_change = F.coalesce(F.lead("_at").over(in_order), F.col("stretch"))
         sums = (F.sum(F.col(name) * F.col("_sign")).over(so_far).alias(name) for name in measures)
-        ends = F.col("_at").alias("first_end"), (next_change - self.slide_s).alias("last_end")
-        return (
-            _spread(changes, *keys, "block")
-            .select(*keys, "block", *ends, *sums)
+        last_end = (next_change - self.slide_s).alias("last_end")
+        runs = (
+            changes.select(*keys, "stretch", "_at", last_end, *sums)
+            .withColumnsRenamed({"stretch": "block", "_at": "first_end"})
             .where((F.col("first_end") <= F.col("last_end")) & (F.col(measures[0]) > 0))
         )
+        if self._stretch_s == self._block_s:
+            return runs
+        per_block = self._per_period(runs, "block", self._block_s)
+        return self._inside_period(per_block, "block", self._block_s)
+
+    def _per_period(self, spans: DataFrame, name: str, length_s: int) -> DataFrame:
+        """Each span once per period of `length_s` that it touches, with that period's end."""
+        first, last = F.col("first_end"), F.col("last_end")
+        ends = (self._end_at_or_before(end, length_s) + length_s for end in (first, last))
+        periods = F.when(first <= last, F.sequence(*ends, F.lit(length_s)))
+        return spans.withColumn(name, F.explode(periods))
+
+    def _inside_period(self, spans: DataFrame, name: str, length_s: int) -> DataFrame:
+        """The part of each span that lies in the period of `length_s` that ends at `name`."""
+        return _between(spans, F.col(name) - length_s, F.col(name) - self.slide_s)
 
     def clip(self, spans: DataFrame, after: int, through: int) -> DataFrame:
         """The parts of `spans` whose windows end after `after` and no later than `through`."""
-        bounds = {
-            "first_end": F.greatest("first_end", self.first_end(F.lit(after).cast("long"))),
-            "last_end": F.least("last_end", self.last_closed(F.lit(through).cast("long"))),
-        }
-        return spans.withColumns(bounds).where(F.col("first_end") <= F.col("last_end"))
+        first = self.first_end(F.lit(after).cast("long"))
+        return _between(spans, first, self.last_closed(F.lit(through).cast("long")))
 
     def expand(self, spans: DataFrame) -> DataFrame:
         """One row per span and window in it."""
@@ -153,12 +176,11 @@ class Sliding:
         block no longer depends on the number of keys.
         """
         order, block = [F.desc(by), key], [*within, "block"]
-        is_costly_to_expand = self.size_s // self.slide_s > LONG_OVERLAP
-        if is_costly_to_expand:
+        if self._is_costly_to_expand:
             runs = runs.withColumn("_low", self._low_in_block([*within, key], by))
         contenders = top_n(runs, [*within, "first_end", "last_end"], order, n).drop("rank")
         contenders = _spread(contenders, *block)
-        if is_costly_to_expand:
+        if self._is_costly_to_expand:
             contenders = _clearing_the_bar(contenders, block, key, by, n)
         return top_n(self.expand(contenders), ["window_end", *block], order, n).drop("block")
 
@@ -185,6 +207,11 @@ def _clearing_the_bar(runs: DataFrame, block: list[str], key: str, by: str, n: i
     )
 
 
+def _between(spans: DataFrame, first: Column, last: Column) -> DataFrame:
+    bounds = {"first_end": F.greatest("first_end", first), "last_end": F.least("last_end", last)}
+    return spans.withColumns(bounds).where(F.col("first_end") <= F.col("last_end"))
+
+
 def _edge(at: Column, sign: int) -> Column:
     return F.struct(at.alias("_at"), F.lit(sign).alias("_sign"))
 
