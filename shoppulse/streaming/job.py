@@ -227,6 +227,13 @@ class StreamJob:
         """Whether a job with a memory gets all its input at once, and so has nothing to recall."""
         return self._has_ended() and not self.memory_changes.folder.exists()
 
+    def ends_with_first_batch(self) -> bool:
+        """Whether the input has finished and `STEP_QUERY` has never started. Ask while setting up.
+
+        A query that has started may retry a micro-batch that was planned before the input's end.
+        """
+        return self._has_ended() and not (self.checkpoint / f"query/{STEP_QUERY}").exists()
+
     def refuse_if_never_due(self) -> None:
         """Stop a run in which results that wait for event time could never be written."""
         if self.mode is Mode.FOLLOW and self.max_delay_s is None:

@@ -47,19 +47,25 @@ def in_time_order(
     if idle_s is not None and (idle_s < 1 or job.max_delay_s is None or memory):
         raise ValueError("an idle time is positive, and needs a maximum delay and no memory")
     time = F.col("epoch_s")
+    is_all_due_at_once = job.ends_with_first_batch() and not job.can_meet_late_events
 
     def take_turn(turn: Handover, arrived: DataFrame, batch_id: int) -> None:
         since, now = turn.before.time, job.batch_times(batch_id).now
         is_early = job.is_too_early(time, now)
         is_late = (time <= since) & ~is_early
         feeds = range(0 if job.max_delay_s is None else len(streams))
-        has_ended, late, early, last, *summaries = arrived.agg(
-            F.bool_or(_is_end()),
-            F.count_if(is_late),
-            F.count_if(is_early),
-            F.max(F.when(~is_early, time)),
-            *(summarize(F.when((F.col("_stream") == feed) & ~is_early, time)) for feed in feeds),
-        ).first()
+        feed_times = (F.when((F.col("_stream") == feed) & ~is_early, time) for feed in feeds)
+        if is_all_due_at_once and batch_id == 0:
+            # Nothing is late, early or left waiting, so the batch need not be read to find out.
+            has_ended, late, early, last, summaries = True, 0, 0, None, []
+        else:
+            has_ended, late, early, last, *summaries = arrived.agg(
+                F.bool_or(_is_end()),
+                F.count_if(is_late),
+                F.count_if(is_early),
+                F.max(F.when(~is_early, time)),
+                *map(summarize, feed_times),
+            ).first()
         until = END_OF_TIME if has_ended else since
         if summaries:
             frontiers = job.frontiers.advance(batch_id, summaries, now)[1]

@@ -5,13 +5,15 @@ from datetime import UTC, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from shoppulse.operators.arrival import END_OF_TIME, START_OF_TIME
 from shoppulse.operators.sequences import Pattern, Step, match_repeats
 from shoppulse.sources.feeds import AD_CLICKS
 from shoppulse.streaming.job import Mode, Source, StreamJob
 from shoppulse.streaming.sequences import match_sequences
-from tests.support import add_file, chunks, frame, in_order, numbered, rows_of
+from tests.support import add_file, chunks, frame, in_order, numbered, rows_moved, rows_of
 
 # Each step lists the cities that meet it, behind '!' if it must come next.
 ROUTES = ["a", "a b", "a !b c", "ab !ab !ab", "a bc !a c !ab ac"]
@@ -87,6 +89,46 @@ def test_a_stream_gives_them_too_and_carries_only_open_ones(route, tmp_path, sid
     side_by_side(check)
 
 
+def test_a_complete_input_is_read_only_to_quarantine_to_find_hot_keys_and_to_match(
+    spark, run, tmp_path
+):
+    add_file(tmp_path, AD_CLICKS, clicks())
+    with rows_moved(spark) as moved:
+        run(match_sequences, AD_CLICKS, feed=AD_CLICKS, pattern=pattern_of("a !b c"))
+    assert moved["read"] // len(clicks()) == 3
+
+
+def test_a_complete_input_may_have_nulls_repeats_and_impossible_times(run, tmp_path):
+    rows = sorted([*clicks(), *clicks()[:60]], key=lambda row: row[0])
+    strays = [(1, 7, "north", "a", at) for at in (START_OF_TIME, END_OF_TIME + 1)]
+    add_file(tmp_path, AD_CLICKS, [*rows, *numbered(strays, start=1000)])
+    job = run(match_sequences, AD_CLICKS, feed=AD_CLICKS, pattern=pattern_of("a !b c"))
+    assert rows_of(job.result("matched", "timeout")) == plain_attempts(rows, "a !b c")
+    unusable = [row for row in rows if None in (row[1], row[5])]
+    assert rows_of(job.result("quarantine/ad_click_log").drop("reason")) == unusable
+
+
+def test_an_empty_input_gives_empty_outputs(run, tmp_path):
+    add_file(tmp_path, AD_CLICKS, [])
+    job = run(match_sequences, AD_CLICKS, feed=AD_CLICKS, pattern=pattern_of("a !b c"))
+    assert job.result("matched", "timeout").isEmpty()
+
+
+def test_a_retried_first_batch_is_not_taken_for_the_whole_input(run, tmp_path, monkeypatch):
+    def fail(*_, **__):
+        raise OSError("the disk is full")
+
+    first, second = chunks(clicks(), 2)
+    rules = {"feed": AD_CLICKS, "pattern": pattern_of("a !b c")}
+    add_file(tmp_path, AD_CLICKS, first)
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr("shoppulse.streaming.carry.Handover.hold", fail)
+        run(match_sequences, AD_CLICKS, mode=Mode.CATCH_UP, **rules)
+    add_file(tmp_path, AD_CLICKS, second)
+    found = run(match_sequences, AD_CLICKS, **rules).result("matched", "timeout")
+    assert rows_of(found) == plain_attempts(clicks(), "a !b c")
+
+
 @pytest.mark.parametrize("times", [2, 5])
 def test_repeats_are_the_matches_of_equal_adjacent_steps(spark, tiny_pieces, times):
     attempts = plain_attempts(clicks(), " !".join(["ab"] * times))
