rising_items: copy counts to the next hour after the shuffle

Symptom: rising_items shuffled 168 MB to rank 0.04 GB of behavior (4.6 million rows).
Evidence: Its 1.9 million counts per item and slide (17 MB) were copied for the following hour and cut into edges before the running sum's shuffle, which so carried 10.9 million rows and 145 MB.
Fix: Each count is shuffled once with the new Sliding.gather and copied to the following hour where it lands. The gathering column is now named _stretch, so it cannot collide with a caller's key. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 428 -> 378 s, shuffle 2.05 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 1622 -> 1143 s, shuffle 11.87 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 27 -> 11 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 380 -> 316 s, shuffle 1.78 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoppulse.analytics.traffic import filter_page_views
 from shoppulse.functions.fields import present
 from shoppulse.functions.time import HOUR, MINUTE
-from shoppulse.operators.windows import Sliding
+from shoppulse.operators.windows import STRETCH, Sliding
 
 ITEM_WINDOWS = Sliding(size_s=HOUR, slide_s=5 * MINUTE)
 
@@ -147,7 +147,9 @@ def rising_items(behavior: DataFrame, n: int = 5, windows: Sliding = ITEM_WINDOW
         shifted(0, cnt=views, previous_cnt=none),
         shifted(windows.size_s, cnt=none, previous_cnt=views),
     )
-    spans = _view_spans(behavior, windows).select("item_id", F.inline(now_and_later))
+    # Each count is shuffled once, and only then copied to the windows one length later.
+    gathered = windows.gather(_view_spans(behavior, windows), ["item_id"], reach_s=windows.size_s)
+    spans = gathered.select("item_id", STRETCH, F.inline(now_and_later))
     gains = (
         windows.runs(spans, ["item_id"], ["cnt", "previous_cnt"])
         .withColumn("gain", F.col("cnt") - F.col("previous_cnt"))

@@ -25,6 +25,8 @@ from shoppulse.session import shuffle_partitions
 LONG_OVERLAP = 16
 # Nearly every span crosses from one block into the next, but few leave a stretch of this many.
 BLOCKS_PER_STRETCH = 24
+# The column of gathered spans that holds the end of their stretch.
+STRETCH = "_stretch"
 
 
 @dataclass(frozen=True)
@@ -108,30 +110,37 @@ class Sliding:
             .agg(F.count("*").alias("cnt"))
         )
 
+    def gather(self, spans: DataFrame, keys: Sequence[str], reach_s: int = 0) -> DataFrame:
+        """Shuffle spans whole to where `runs` sums them, by key and `STRETCH` of a few blocks.
+
+        Copies that keep this column may lie up to `reach_s` later, and are not shuffled again.
+        """
+        return _spread(self._per_period(spans, STRETCH, self._stretch_s, reach_s), *keys, STRETCH)
+
     def runs(
         self, spans: DataFrame, keys: Sequence[str], measures: Sequence[str] = ("cnt",)
     ) -> DataFrame:
         """Add up each key's overlapping spans into disjoint ones with a positive first measure.
 
-        No run leaves its `block` of one window length. Spans are shuffled whole, by key and
-        `stretch` of a few blocks, and the running sum restarts in each stretch. So the rows sorted
-        together are bounded by the overlap, however hot a key is and however long the data runs.
+        No run leaves its `block` of one window length. Spans are gathered, unless they have been,
+        and the running sum restarts in each stretch. So the rows sorted together are bounded by the
+        overlap, however hot a key is and however long the data runs.
         """
-        gathered = _spread(self._per_period(spans, "stretch", self._stretch_s), *keys, "stretch")
+        gathered = spans if STRETCH in spans.columns else self.gather(spans, keys)
         edges = F.array(_edge(F.col("first_end"), 1), _edge(F.col("last_end") + self.slide_s, -1))
         changes = (
-            self._inside_period(gathered, "stretch", self._stretch_s)
-            .select(*keys, "stretch", *measures, F.inline(edges))
-            .where(F.col("_at") < F.col("stretch"))
+            self._inside_period(gathered, STRETCH, self._stretch_s)
+            .select(*keys, STRETCH, *measures, F.inline(edges))
+            .where(F.col("_at") < F.col(STRETCH))
         )
-        in_order = Window.partitionBy(*keys, "stretch").orderBy("_at")
+        in_order = Window.partitionBy(*keys, STRETCH).orderBy("_at")
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        next_change = F.coalesce(F.lead("_at").over(in_order), F.col("stretch"))
+        next_change = F.coalesce(F.lead("_at").over(in_order), F.col(STRETCH))
         sums = (F.sum(F.col(name) * F.col("_sign")).over(so_far).alias(name) for name in measures)
         last_end = (next_change - self.slide_s).alias("last_end")
         runs = (
-            changes.select(*keys, "stretch", "_at", last_end, *sums)
-            .withColumnsRenamed({"stretch": "block", "_at": "first_end"})
+            changes.select(*keys, STRETCH, "_at", last_end, *sums)
+            .withColumnsRenamed({STRETCH: "block", "_at": "first_end"})
             .where((F.col("first_end") <= F.col("last_end")) & (F.col(measures[0]) > 0))
         )
         if self._stretch_s == self._block_s:
@@ -139,9 +148,11 @@ class Sliding:
         per_block = self._per_period(runs, "block", self._block_s)
         return self._inside_period(per_block, "block", self._block_s)
 
-    def _per_period(self, spans: DataFrame, name: str, length_s: int) -> DataFrame:
-        """Each span once per period of `length_s` that it touches, with that period's end."""
-        first, last = F.col("first_end"), F.col("last_end")
+    def _per_period(
+        self, spans: DataFrame, name: str, length_s: int, reach_s: int = 0
+    ) -> DataFrame:
+        """Each span once per period of `length_s` that it reaches, with that period's end."""
+        first, last = F.col("first_end"), F.col("last_end") + reach_s
         ends = (self._end_at_or_before(end, length_s) + length_s for end in (first, last))
         periods = F.when(first <= last, F.sequence(*ends, F.lit(length_s)))
         return spans.withColumn(name, F.explode(periods))

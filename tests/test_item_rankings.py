@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoppulse.analytics import items
-from shoppulse.operators.windows import Sliding
+from shoppulse.operators.windows import Sliding, sliding_counts
 from shoppulse.sources.feeds import BEHAVIOR
 from tests.support import executed_plan, frame, in_order, numbered, rows_moved, rows_of
 
@@ -63,6 +63,36 @@ def test_category_rankings_equal_a_plain_count_of_viewers(windows, side_by_side)
     side_by_side(check)
 
 
+@pytest.mark.parametrize("windows", WINDOWS, ids=str)
+def test_rising_items_equal_a_plain_comparison_of_windows(windows, side_by_side):
+    def check(spark, windows):
+        views = Counter((end, item) for end, _, item, _ in windowed_views(windows))
+        before = Counter({(end + windows.size_s, item): n for (end, item), n in views.items()})
+        expected = [
+            (end, rank, item, views[end, item], before[end, item], gain)
+            for end, rank, item, gain in leaders(views - before, 2)
+        ]
+        ranked = items.rising_items(frame(spark, BEHAVIOR, dirty_behavior()), 2, windows)
+        assert rows_of(ranked) == expected
+        assert items.rising_items(frame(spark, BEHAVIOR, []), 2, windows).isEmpty()
+
+    side_by_side(check)
+
+
+def test_rising_items_shuffle_a_count_about_once_to_compare_it(spark):
+    views = spark.range(2000).selectExpr("id AS item_id", "'pv' AS behavior", "id % 12 AS epoch_s")
+    with rows_moved(spark) as moved:
+        items.rising_items(views).collect()
+    # Once to count, once to compare, and a few leaders to rank.
+    assert moved["shuffled"] < 2 * 2000 + 500
+
+
+def test_a_key_may_be_named_stretch(spark):
+    rows = spark.createDataFrame([("north", 1)], "stretch string, at long")
+    counts = sliding_counts(rows, ["stretch"], "at", 10, 5)
+    assert rows_of(counts) == [("north", 5, 1), ("north", 10, 1)]
+
+
 def test_runs_keep_null_keys_and_skip_spans_without_windows(spark):
     rows = [(None, -2, 1, 5), (None, 0, 0, 1), (1, None, None, 3), (1, 0, -1, 3)]
     spans = spark.createDataFrame(rows, "key long, first_end long, last_end long, cnt long")
